@@ -1,0 +1,58 @@
+"""Sort keys that keep nearby points together, and search in sorted array columns.
+
+Both take several dependent steps. Each step is a projection of its own, because as one expression they would
+double in size with every step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CURVE_KEY = ("curve_high", "curve_low")
+
+# Coordinates become 62-bit fixed-point numbers: 25 bits before the point and 37 after it.
+_FRACTION_BITS = 37
+# Shifts and masks that put a zero between the bits of a 31-bit number.
+_SPREAD_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+
+
+def with_curve_key(points: DataFrame) -> DataFrame:
+    """Add ``CURVE_KEY``, each point's place on a Z-order curve.
+
+    The key is wide enough for degrees and for metres, so it needs no pass over the data to find an extent.
+    Positions beyond its range share the key of the range's edge.
+    """
+    halves = {}
+    for axis in "xy":
+        scaled = f"floor({axis} * {2.0**_FRACTION_BITS}D)"
+        fixed = f"(greatest({-(2**61)}L, least({2**61 - 1}L, {scaled})) + {2**61}L)"
+        halves[f"_{axis}_high"] = F.expr(f"shiftright({fixed}, 31)")
+        halves[f"_{axis}_low"] = F.expr(f"{fixed} & {2**31 - 1}L")
+    points = points.withColumns(halves)
+    for shift, mask in _SPREAD_STEPS:
+        points = points.withColumns({h: F.expr(f"({h} | shiftleft({h}, {shift})) & {mask}L") for h in halves})
+    words = [F.expr(f"shiftleft(_x_{half}, 1) | _y_{half}") for half in ("high", "low")]
+    return points.withColumns(dict(zip(CURVE_KEY, words))).drop(*halves)
+
+
+def with_count_at_or_below(rows: DataFrame, array: str, max_length: int, **values: str) -> DataFrame:
+    """For each ``result=value`` pair of names, count the items of a sorted array that are at most the value.
+
+    This is a binary search, so a row costs ``log2(max_length)`` comparisons.
+    """
+    rows = rows.withColumns({result: F.lit(0) for result in values})
+    for step in (1 << bit for bit in reversed(range(max_length.bit_length()))):
+        rows = rows.withColumns(
+            {
+                result: F.expr(f"{result} + IF(get({array}, {result} + {step - 1}) <= {value}, {step}, 0)")
+                for result, value in values.items()
+            }
+        )
+    return rows

@@ -1,0 +1,144 @@
+"""Summaries of nearby sites at ever coarser levels, for distance queries that no one tile size would suit.
+
+Sites are sorted along a space-filling curve and numbered. Every 16 consecutive sites form a block, every 16
+blocks a block of the next level, and so on. Each level is a table of counts and bounding boxes. A query is a chain
+of equi-joins from the coarsest level down, in which a probe follows only the blocks that can matter to it.
+
+Blocks are equal in count, not in size. So a join key never has more than 16 partners, whether the sites lie in open
+country or a third of them share one street corner, and the number of joins grows with the logarithm of the count.
+"""
+
+from __future__ import annotations
+
+import itertools
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tilewright.functions.ordering import CURVE_KEY, with_curve_key
+from tilewright.plans.joins import Sized, row_bytes, row_spread, shuffle_width
+from tilewright.plans.scratch import materialize
+
+BLOCK_BITS = 4
+# monotonically_increasing_id puts the partition above this many bits of row number.
+_ROW_NUMBER_BITS = 33
+
+
+@dataclass(frozen=True)
+class Space:
+    """The columns that distances are measured on.
+
+    A probe is a point with one column per axis. A site is a box with a low and a high column per axis, which are
+    the same for a point. Both also have ``x`` and ``y``, by which they are sorted.
+    """
+
+    axes: tuple[str, ...]
+    lows: tuple[str, ...]
+    highs: tuple[str, ...]
+
+    @classmethod
+    def of_points(cls, *axes: str) -> Space:
+        return cls(axes, axes, axes)
+
+    @property
+    def probe_axes(self) -> tuple[str, ...]:
+        return tuple(f"probe_{axis}" for axis in self.axes)
+
+    @property
+    def of_blocks(self) -> Space:
+        return Space(self.axes, *(tuple(f"{end}_{axis}" for axis in self.axes) for end in ("low", "high")))
+
+    def nearest(self) -> Column:
+        """Squared distance from a probe to the nearest position of a site."""
+        gaps = [
+            f"({low} - {p})" if low == high else f"greatest({low} - {p}, 0D, {p} - {high})"
+            for p, low, high in zip(self.probe_axes, self.lows, self.highs)
+        ]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    def farthest(self) -> Column:
+        """Squared distance from a probe to the farthest position of a site.
+
+        Floating-point operations keep order, so the computed distance of a site lies between the nearest and
+        farthest computed distances of its block. Skipping blocks by them is exact and needs no tolerance.
+        """
+        gaps = [f"greatest({p} - {low}, {high} - {p})" for p, low, high in zip(self.probe_axes, self.lows, self.highs)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+
+PLANE = Space.of_points("x", "y")
+
+
+def number_sites(sites: DataFrame) -> Sized:
+    """Add ``slot``, which numbers the sites from 0 along the curve."""
+    return number_sites_and_probes(sites, sites.select("x", "y").limit(0))[0]
+
+
+def number_sites_and_probes(sites: DataFrame, probes: DataFrame) -> tuple[Sized, DataFrame]:
+    """Sort both along the curve. Sites get their ``slot``; probes a unique ``probe`` and the next slot, ``home``."""
+    both = sites.withColumn("_is_site", F.lit(True)).unionByName(
+        probes.withColumn("_is_site", F.lit(False)), allowMissingColumns=True
+    )
+    order = [*CURVE_KEY, "x", "y"]
+    ordered = (
+        with_curve_key(both.withColumn("_spread", row_spread(both)))
+        .repartitionByRange(shuffle_width(sites.sparkSession), *order, "_spread")
+        .sortWithinPartitions(*order)
+        .select(*both.columns, F.monotonically_increasing_id().alias("probe"))
+    )
+    # The checkpoint fixes the order of the rows, so that numbering them gives the same result on every read.
+    ordered = materialize(ordered).withColumn("_range", F.shiftright("probe", _ROW_NUMBER_BITS).cast("int"))
+    only_sites, only_probes = ordered.where("_is_site"), ordered.where("NOT _is_site")
+
+    ranges = only_sites.groupBy("_range").agg(F.count("*"), F.sum(row_bytes(sites))).collect()
+    counts = [0] * shuffle_width(sites.sparkSession)
+    for index, count, _ in ranges:
+        counts[index] = count
+    starts = ",".join(map(str, itertools.accumulate(counts, initial=0)))
+    start = F.split(F.lit(starts), ",").cast("array<bigint>")[F.col("_range")]
+    row_id = F.monotonically_increasing_id()
+    slot = start + row_id.bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
+    # A probe's place among all rows, less its place among the probes, is the number of sites before it.
+    home = start + F.col("probe") - row_id
+    return (
+        Sized(only_sites.select(*sites.columns, slot.alias("slot")), sum(counts), sum(size for *_, size in ranges)),
+        only_probes.select(*probes.columns, "probe", home.alias("home")),
+    )
+
+
+class Blocks:
+    """The levels of blocks over numbered sites. Each level's rows are keyed by ``parent``, the block above."""
+
+    def __init__(self, sites: Sized, space: Space = PLANE, lowest: str | None = None) -> None:
+        """``sites.n_rows`` exceeds every slot. Blocks also carry the minimum of the site column ``lowest``."""
+        self.space = space.of_blocks
+        self.sites = sites.narrowed(sites.rows.withColumn("parent", F.shiftright("slot", BLOCK_BITS)))
+        self.depth = max(-(-(sites.n_rows - 1).bit_length() // BLOCK_BITS) - 1, 1)
+
+        def summary(of: Space, n_sites: Column, lowest_column: str | None) -> list[Column]:
+            return [
+                F.sum(n_sites).alias("n_sites"),
+                *(F.min(low).alias(name) for low, name in zip(of.lows, self.space.lows)),
+                *(F.max(high).alias(name) for high, name in zip(of.highs, self.space.highs)),
+                *([F.min(lowest_column).alias("lowest")] if lowest_column else []),
+            ]
+
+        finest = self.sites.rows.groupBy("parent").agg(*summary(space, F.lit(1), lowest))
+        self._summaries = materialize(
+            finest.withColumn("level", F.expr(f"explode(sequence(0, {self.depth - 1}))"))
+            .groupBy("level", F.expr(f"shiftright(parent, level * {BLOCK_BITS}) AS block"))
+            .agg(*summary(self.space, F.col("n_sites"), lowest and "lowest"))
+        )
+
+    def top_parent(self, slot: str) -> Column:
+        """The ``parent`` with which a probe enters the coarsest level, given any slot."""
+        return F.shiftright(slot, BLOCK_BITS * (self.depth + 2))
+
+    def levels(self) -> list[Sized]:
+        """From coarse to fine: ``parent``, ``block``, ``n_sites`` and the bounds named by ``space``."""
+        keyed = self._summaries.withColumn("parent", F.shiftright("block", BLOCK_BITS))
+        return [
+            Sized.at_most(keyed.where(f"level = {level}").drop("level"), (self.sites.n_rows >> BLOCK_BITS * (level + 1)) + 1)
+            for level in reversed(range(self.depth))
+        ]

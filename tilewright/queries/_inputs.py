@@ -1,0 +1,64 @@
+"""The input tables in the library's column conventions, and the parameters that several queries share."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tilewright.functions.clock import Period
+from tilewright.functions.geometry import BOUNDS, Box, rects_from_corners
+from tilewright.operators.cube import Cube
+from tilewright.operators.grid import CITY_GRID, daily_cube, day_of_month_cube, trip_events
+from tilewright.plans.scratch import scratch_folder
+from tilewright.sources.csv_files import read_points, restore_files
+from tilewright.sources.tables import read_table
+
+SEARCH_WINDOW = Box.between(x1=35.08, x2=32.99, y1=-113.79, y2=-109.73)
+SEARCH_POINT = (35.08, -113.79)
+N_NEIGHBORS = 5
+FIRST_QUARTER = Period(date(2015, 1, 1), date(2015, 3, 31))
+REPLAY_BATCHES = 3
+
+
+def landmarks(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
+    return read_table(spark, data_dir, "landmarks").select("point_id", "x", "y", *payload)
+
+
+def postal_areas(spark: SparkSession, data_dir: str, *payload: str) -> DataFrame:
+    return rects_from_corners(read_table(spark, data_dir, "postal_areas")).select("rect_id", *BOUNDS, *payload)
+
+
+def query_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rects_from_corners(read_table(spark, data_dir, "query_windows"))
+
+
+def city_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = read_table(spark, data_dir, "city_zones")
+    return rects_from_corners(zones, "lat1", "lon1", "lat2", "lon2").select("zone_id", *BOUNDS)
+
+
+def pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip record, repeats and revisions included, as an event at its pickup."""
+    return trip_events(read_table(spark, data_dir, "taxi_trips"))
+
+
+def pickup_cube(spark: SparkSession, data_dir: str) -> Cube:
+    """Pickups per city cell and day of the month."""
+    return day_of_month_cube(pickups(spark, data_dir), CITY_GRID)
+
+
+def daily_pickup_cube(spark: SparkSession, data_dir: str) -> Cube:
+    """Pickups per city cell and date of the first quarter."""
+    return daily_cube(pickups(spark, data_dir), CITY_GRID, FIRST_QUARTER)
+
+
+def delivered_files(spark: SparkSession, data_dir: str, archive: str) -> str:
+    """Restore the CSV files kept in an archive table to a scratch folder, and return that folder."""
+    folder = f"{scratch_folder(spark, archive)}/files"
+    restore_files(read_table(spark, data_dir, archive), folder)
+    return folder
+
+
+def delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_points(spark, delivered_files(spark, data_dir, "point_lines")).rows

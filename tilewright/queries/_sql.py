@@ -1,0 +1,122 @@
+"""Common table expressions from which the queries' SQL definitions are put together."""
+
+from __future__ import annotations
+
+
+def finite(*names: str) -> str:
+    return " AND ".join(f"isfinite({name})" for name in names)
+
+
+def number(text: str) -> str:
+    pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+
+
+def in_city(end: str = "pickup") -> str:
+    return f"{end}_lat BETWEEN 40.5e0 AND 40.9e0 AND {end}_lon BETWEEN -74.25e0 AND -73.7e0"
+
+
+def place(end: str = "pickup", step: str = "0.01e0") -> str:
+    return (
+        f"floor(({end}_lat - 40.5e0) / {step})::INT AS lat_idx, "
+        f"floor(({end}_lon + 74.25e0) / {step})::INT AS lon_idx"
+    )
+
+
+def rects_of(source: str, x1: str = "x1", y1: str = "y1", x2: str = "x2", y2: str = "y2") -> str:
+    return f"""rects AS (
+    SELECT *, least({x1}, {x2}) AS xmin, least({y1}, {y2}) AS ymin,
+           greatest({x1}, {x2}) AS xmax, greatest({y1}, {y2}) AS ymax
+    FROM {source} WHERE {finite(x1, y1, x2, y2)})"""
+
+
+def distance2(a: str, b: str) -> str:
+    return f"({a}.x - {b}.x) * ({a}.x - {b}.x) + ({a}.y - {b}.y) * ({a}.y - {b}.y)"
+
+
+IN_RECT = "x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax"
+IN_WINDOW = "x BETWEEN 32.99e0 AND 35.08e0 AND y BETWEEN -113.79e0 AND -109.73e0"
+OVERLAP = "a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
+FROM_SEARCH_POINT = "(x - 35.08e0) * (x - 35.08e0) + (y + 113.79e0) * (y + 113.79e0)"
+GI_STAR = "(s - mean * w) / nullif(sd * sqrt((size::DOUBLE * w - w * w) / nullif(size - 1, 0)), 0)"
+
+POINTS = f"points AS (SELECT * FROM landmarks WHERE {finite('x', 'y')})"
+AREAS = rects_of("postal_areas")
+WINDOWS = rects_of("query_windows")
+ZONES = rects_of("city_zones", "lat1", "lon1", "lat2", "lon2")
+PICKUP_POINTS = "points AS (SELECT *, pickup_lat AS x, pickup_lon AS y FROM taxi_trips)"
+
+FILE_POINTS = f"""points AS (
+    SELECT {number('f[1]')} AS x, {number('f[2]')} AS y
+    FROM (SELECT string_split(line, ',') AS f FROM point_lines) WHERE {finite('x', 'y')})"""
+
+FILE_RECTS = f"""corners AS (
+    SELECT {number('f[1]')} AS x1, {number('f[2]')} AS y1, {number('f[3]')} AS x2, {number('f[4]')} AS y2
+    FROM (SELECT string_split(line, ',') AS f FROM rect_lines)),
+{rects_of('corners')}"""
+
+FILE_TRIPS = rf"""trips AS (
+    SELECT *, {number('f[6]')} AS pickup_lon, {number('f[7]')} AS pickup_lat,
+           regexp_split_to_array(f[2], '-|/|\s+')[3] AS token,
+           CASE WHEN regexp_full_match(token, '\+?[0-9]+') THEN TRY_CAST(token AS INT) END AS day_number
+    FROM (SELECT *, string_split(line, ',') AS f FROM trip_lines))"""
+
+FILE_PICKUPS = f"""{FILE_TRIPS},
+pickups AS (
+    SELECT {place()}, day_number - 1 AS day_idx
+    FROM trips WHERE f[1] <> 'VendorID' AND day_number BETWEEN 1 AND 31 AND {in_city()})"""
+
+PICKUPS = f"""pickups AS (
+    SELECT *, {place()}, (day(pickup_ts) - 1)::INT AS day_idx,
+           (pickup_ts::DATE - DATE '2015-01-01')::INT AS quarter_day
+    FROM taxi_trips WHERE pickup_ts IS NOT NULL AND {in_city()})"""
+
+DAILY_COUNTS = f"""{PICKUPS},
+occupied AS (
+    SELECT lat_idx, lon_idx, quarter_day, count(*) AS n FROM pickups WHERE quarter_day BETWEEN 0 AND 89 GROUP BY ALL),
+daily AS (
+    SELECT lat_idx, lon_idx, quarter_day::INT AS quarter_day, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT lat_idx, lon_idx, unnest(range(90)) AS quarter_day FROM occupied)
+    LEFT JOIN occupied USING (lat_idx, lon_idx, quarter_day))"""
+
+CHANGED_POINTS = f"""winners AS (
+    SELECT * FROM landmark_changes
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY changed_ts DESC, change_id DESC) = 1),
+changed_points AS (
+    SELECT * FROM (
+        SELECT point_id, x, y, category, title FROM landmarks ANTI JOIN winners USING (point_id)
+        UNION ALL SELECT point_id, x, y, category, title FROM winners WHERE NOT is_delete)
+    WHERE {finite('x', 'y')})"""
+
+
+def scores(counts: str, shapes: str = "SELECT 0, 40, 55, 31", wraps: bool = False) -> str:
+    """``cells`` and their Gi* ``scores``, from ``counts (cube_id, i, j, t, n)`` and ``shapes (cube_id, a, b, c)``."""
+    neighbor_t = "(t + dt + c) % c" if wraps else "t + dt"
+    return f"""counts(cube_id, i, j, t, n) AS ({counts}),
+shapes(cube_id, a, b, c) AS ({shapes}),
+grid AS (
+    SELECT cube_id, c, (id // (b * c))::INT AS i, (id // c % b)::INT AS j, (id % c)::INT AS t
+    FROM (SELECT *, unnest(range(a * b * c)) AS id FROM shapes)),
+cells AS (SELECT grid.*, coalesce(n, 0)::BIGINT AS n FROM grid LEFT JOIN counts USING (cube_id, i, j, t)),
+moments AS (SELECT cube_id, count(*) AS size, avg(n) AS mean, stddev_pop(n) AS sd FROM cells GROUP BY cube_id),
+blocks AS (
+    SELECT cube_id, i + di AS i, j + dj AS j, {neighbor_t} AS t, sum(n)::BIGINT AS s, count(*)::INT AS w
+    FROM cells, range(-1, 2) r1(di), range(-1, 2) r2(dj), range(-1, 2) r3(dt) GROUP BY 1, 2, 3, 4),
+scores AS (
+    SELECT *, row_number() OVER (PARTITION BY cube_id ORDER BY z DESC, i, j, t)::INT AS rank
+    FROM (SELECT cells.*, size, mean, sd, s, w, {GI_STAR} AS z
+          FROM cells JOIN blocks USING (cube_id, i, j, t) JOIN moments USING (cube_id)))"""
+
+
+DAY_COUNTS = "SELECT 0, lat_idx, lon_idx, day_idx, count(*) FROM pickups GROUP BY ALL"
+PICKUP_SCORES = f"{PICKUPS},\n{scores(DAY_COUNTS)}"
+DAY_CELL = "i AS lat_idx, j AS lon_idx, t AS day_idx"
+TOP_50 = "rank <= 50 AND z IS NOT NULL"
+
+
+def lowest_linked(nodes: str, links: str) -> str:
+    """Recursive ``labels (node, label)``: the lowest node reached from each over the two-way ``links (a, b)``."""
+    return f"""reached(node, label) AS (
+    SELECT node, node FROM ({nodes}) seeds(node) WHERE node NOT IN (SELECT a FROM {links} WHERE b < a)
+    UNION SELECT b, label FROM reached JOIN {links} ON a = node WHERE label < b),
+labels AS (SELECT node, min(label) AS label FROM reached GROUP BY node)"""
