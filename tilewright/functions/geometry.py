@@ -60,13 +60,15 @@ def located(points: DataFrame) -> DataFrame:
     return points.where(is_finite("x", "y"))
 
 
-def rects_from_corners(
-    rows: DataFrame, x1: str = "x1", y1: str = "y1", x2: str = "x2", y2: str = "y2"
-) -> DataFrame:
-    """Replace any two opposite corners by ordered bounds, leaving out rows without four finite values."""
-    bounds = dict(zip(BOUNDS, (F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))))
-    corners = {x1, y1, x2, y2}
-    return rows.where(is_finite(x1, y1, x2, y2)).withColumns(bounds).drop(*corners.difference(BOUNDS))
+def ordered_bounds(x1: str, y1: str, x2: str, y2: str) -> dict[str, Column]:
+    """The bounds of the rectangle between any two opposite corners."""
+    return dict(zip(BOUNDS, (F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))))
+
+
+def rects_from_corners(rows: DataFrame, x1: str = "x1", y1: str = "y1", x2: str = "x2", y2: str = "y2") -> DataFrame:
+    """Replace two opposite corners by ordered bounds, leaving out rows without four finite values."""
+    corners = (x1, y1, x2, y2)
+    return rows.where(is_finite(*corners)).withColumns(ordered_bounds(*corners)).drop(*set(corners).difference(BOUNDS))
 
 
 def rect_holds_point() -> Column:

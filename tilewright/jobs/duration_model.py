@@ -65,8 +65,8 @@ def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
         raise FileNotFoundError(f"no duration model has been published in {model_path}")
     terms = [f"{model['intercept']!r}D", *(f"{w!r}D * ({_FEATURES[name]})" for name, w in model["weights"].items())]
     predicted = F.expr(f"least(greatest(exp({' + '.join(terms)}), {SHORTEST_SECONDS}), {LONGEST_SECONDS})")
-    baseline = F.lit(model["median_seconds"]).cast("double")
-    return _with_route(trips).select(*trips.columns, predicted.alias("predicted_seconds"), baseline.alias("baseline_seconds"))
+    baseline = F.lit(model["median_seconds"]).cast("double").alias("baseline_seconds")
+    return _with_route(trips).select(*trips.columns, predicted.alias("predicted_seconds"), baseline)
 
 
 def _with_route(trips: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tilewright.operators.cube import Cube
 from tilewright.operators.grid import CITY_GRID, DAY_OF_MONTH, Grid
 from tilewright.operators.hotspots import TOP_CELLS, hottest_cells
 from tilewright.plans.scratch import materialize, materialize_with, scratch_folder
-from tilewright.sources.csv_files import TRIP_FIELDS, Paths, parse_pickups, read_fields
+from tilewright.sources.csv_files import Parsed, Paths, read_pickup_days
 from tilewright.sources.filesystem import FileSystem
 from tilewright.sources.store import TableStore
 
@@ -48,15 +48,17 @@ def write_hotspot_report(
     A cell is named by its south-west corner and its day of the month from 0. Malformed lines are set aside in a
     store at ``<output_file>.rejected``. With ``strict`` they raise ``MalformedInputError`` and nothing is written.
     """
-    lines = parse_pickups(read_fields(spark.read, input_paths, TRIP_FIELDS))
-    tallies, seen = materialize_with(_tally(lines, grid), n_malformed=F.expr("sum(IF(cell IS NULL, n, 0))"))
+    tallies, seen = materialize_with(
+        _tally(read_pickup_days(spark.read, input_paths), grid), n_malformed=F.expr("sum(IF(good, 0, n))")
+    )
     n_malformed = seen["n_malformed"] or 0
-    malformed = tallies.where("cell IS NULL").select("malformed.*", F.col("n").alias("n_lines"))
+    malformed = tallies.where("NOT good").select("rejection.*", F.col("n").alias("n_lines"))
     if strict and n_malformed:
         example = malformed.first()
-        raise MalformedInputError(f"{n_malformed} malformed lines, such as one in {example.file_name}: {example.reason}")
+        raise MalformedInputError(f"{n_malformed} malformed lines, such as in {example.file_name}: {example.reason}")
 
-    cube = Cube(tallies.where("cell IS NOT NULL").select("cell.*", "n"), (*grid.axes, DAY_OF_MONTH))
+    axes = (*grid.axes, DAY_OF_MONTH)
+    cube = Cube(tallies.where("good").select(*(axis.name for axis in axes), "n"), axes)
     summary = cube.summary().first()
     lat, lon = grid.corner()
     hotspots = materialize(hottest_cells(cube, k).select("rank", lat.alias("lat"), lon.alias("lon"), "day_idx", "z"))
@@ -69,17 +71,12 @@ def write_hotspot_report(
     return report
 
 
-def _tally(lines: DataFrame, grid: Grid) -> DataFrame:
-    """Count lines per ``cell`` or per ``malformed`` text in one aggregation, so that the files are parsed once."""
-    counted = F.col("usable") & grid.area.holds_point()
-    is_malformed = ~F.col("fault").isin("header", "blank")
-    cell = F.struct(*(value.alias(name) for name, value in grid.cell().items()), DAY_OF_MONTH.name)
-    text = F.struct("file_name", "line", F.col("fault").alias("reason"))
-    return (
-        lines.where(counted | is_malformed)
-        .groupBy(F.when(counted, cell).alias("cell"), F.when(~counted, text).alias("malformed"))
-        .agg(F.count("*").alias("n"))
-    )
+def _tally(parsed: Parsed, grid: Grid) -> DataFrame:
+    """Count good lines per cell and bad ones per text in one aggregation, so that the files are parsed once."""
+    good = F.col("good")
+    place = (F.when(good, index).alias(name) for name, index in grid.cell().items())
+    counted = parsed.lines.where(~good | grid.area.holds_point())
+    return counted.groupBy(good, *place, DAY_OF_MONTH.name, "rejection").agg(F.count("*").alias("n"))
 
 
 def _write_csv_file(single_partition: DataFrame, output_file: str) -> None:

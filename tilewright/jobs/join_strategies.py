@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import located
 from tilewright.jobs.point_index import PointIndex
-from tilewright.operators.containment import RectCounter, join_points_to_rects, join_without_tiles
-from tilewright.operators.tiling import BalancedTiling, EqualTiling, Spread, Tiling
+from tilewright.operators.containment import DistinctRectCounter, RectLookup, join_without_tiles
+from tilewright.operators.tiling import BalancedTiling, EqualTiling, Spread, Tiling, strips_for
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import scratch_folder
 from tilewright.sources.store import TableStore
@@ -32,23 +32,30 @@ log = logging.getLogger(__name__)
 STRATEGIES = ("cartesian", "equal_grid", "equal_grid_indexed", "balanced_grid")
 TIMINGS = "timings"
 
+# Most equal tiles are empty, so they need a lower average than balanced ones.
+_POINTS_PER_EQUAL_TILE = 4
+_POINTS_PER_BALANCED_TILE = 32
+# Few rectangles need few tiles, however many points there are.
+_MAX_TILES_PER_RECT = 64
+
 
 def join_with(points: DataFrame, rects: DataFrame, strategy: str, index_path: str | None = None) -> DataFrame:
     """One row per rectangle and point inside it. An index is kept at ``index_path``, or else is temporary."""
+    stored = Sized.store(rects)
     if strategy == "cartesian":
-        return join_without_tiles(points, rects)
-    points, tiling = _tiled(points, rects, strategy, index_path)
-    return join_points_to_rects(points, rects, tiling)
+        return join_without_tiles(points, stored)
+    points, tiling = _tiled(points, stored, strategy, index_path)
+    return RectLookup(stored, tiling).match(points)
 
 
 def count_with(points: DataFrame, rects: DataFrame, strategy: str, index_path: str | None = None) -> Sized:
     """The distinct rows of ``rects`` that hold points, with ``n_points``. Their number is logged and returned."""
-    points, rects = points.select("x", "y"), rects.distinct()
+    points, stored = points.select("x", "y"), Sized.store(rects.distinct())
     if strategy == "cartesian":
-        counts = join_without_tiles(points, rects).groupBy(*rects.columns).agg(F.count("*").alias("n_points"))
+        counts = join_without_tiles(points, stored).groupBy(*rects.columns).agg(F.count("*").alias("n_points"))
     else:
-        points, tiling = _tiled(points, rects, strategy, index_path)
-        counts = RectCounter(rects, tiling).count_matched(points)
+        points, tiling = _tiled(points, stored, strategy, index_path)
+        counts = DistinctRectCounter(stored, tiling).count_matched(points)
     matched = Sized.store(counts)
     log.info("%s join: %d rectangles hold points", strategy, matched.n_rows)
     return matched
@@ -76,13 +83,17 @@ def compare_strategies(points: DataFrame, rects: DataFrame, store_path: str) ->
     return store.read(TIMINGS)
 
 
-def _tiled(points: DataFrame, rects: DataFrame, strategy: str, index_path: str | None) -> tuple[DataFrame, Tiling]:
-    points = located(points)
-    if strategy == "equal_grid":
-        return points, EqualTiling.for_spread(Spread.of(points))
+def _tiled(points: DataFrame, rects: Sized, strategy: str, index_path: str | None) -> tuple[DataFrame, Tiling]:
+    """The points to join and the tiling derived from them."""
+    points, most_tiles = located(points), _MAX_TILES_PER_RECT * rects.n_rows
     if strategy == "balanced_grid":
-        return points, BalancedTiling.fit(points)
-    if strategy == "equal_grid_indexed":
+        n_points = points.count()
+        return points, BalancedTiling.fit(points, n_points, min(n_points / _POINTS_PER_BALANCED_TILE, most_tiles))
+    if strategy == "equal_grid":
+        spread = Spread.of(points)
+    elif strategy == "equal_grid_indexed":
         index = PointIndex.build(points, index_path or scratch_folder(points.sparkSession, "index"))
-        return index.points_near(rects), EqualTiling.for_spread(index.shape.spread)
-    raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
+        points, spread = index.points_near(rects.rows), index.shape.spread
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
+    return points, EqualTiling.over(spread.box, strips_for(min(spread.n_points / _POINTS_PER_EQUAL_TILE, most_tiles)))

@@ -18,19 +18,19 @@ def load_point_files(
     spark: SparkSession, paths: Paths, store_path: str, offset: int = 0, keep_extra: bool = False
 ) -> DataFrame:
     """The points of the files. Their bad lines become the table ``rejected_lines`` at ``store_path``."""
-    return _set_aside_rejected(csv_files.read_points(spark, paths, offset, keep_extra), store_path)
+    return _set_aside_rejected(csv_files.read_points(spark.read, paths, offset, keep_extra), store_path)
 
 
 def load_rect_files(
     spark: SparkSession, paths: Paths, store_path: str, offset: int = 0, keep_extra: bool = False
 ) -> DataFrame:
     """The rectangles of the files. Their bad lines become the table ``rejected_lines`` at ``store_path``."""
-    return _set_aside_rejected(csv_files.read_rects(spark, paths, offset, keep_extra), store_path)
+    return _set_aside_rejected(csv_files.read_rects(spark.read, paths, offset, keep_extra), store_path)
 
 
 def load_trip_files(spark: SparkSession, paths: Paths, store_path: str) -> DataFrame:
     """Publish the tables ``pickups`` and ``rejected_lines``, replacing earlier ones, and read the pickups back."""
-    parsed = csv_files.read_trips(spark, paths)
+    parsed = csv_files.read_trips(spark.read, paths).stored()
     store = TableStore(spark, store_path)
     with store.commit() as draft:
         draft.replace(PICKUPS, parsed.rows)
@@ -40,12 +40,13 @@ def load_trip_files(spark: SparkSession, paths: Paths, store_path: str) -> DataF
 
 def audit_trip_lines(lines: DataFrame, area: Box) -> DataFrame:
     """``n_lines`` per ``file_name`` and ``status``: ``kept`` by the hot-spot job, ``outside`` the area, or a fault."""
-    pickups = csv_files.parse_pickups(csv_files.split_fields(lines, csv_files.LAT_FIELD + 1))
+    pickups = csv_files.with_pickup_faults(lines)
     status = F.coalesce("fault", F.when(area.holds_point(), "kept").otherwise("outside"))
     return pickups.groupBy("file_name", status.alias("status")).agg(F.count("*").alias("n_lines"))
 
 
 def _set_aside_rejected(parsed: Parsed, store_path: str) -> DataFrame:
-    with TableStore(parsed.rows.sparkSession, store_path).commit() as draft:
+    parsed = parsed.stored()
+    with TableStore(parsed.lines.sparkSession, store_path).commit() as draft:
         draft.replace(REJECTED_LINES, parsed.rejected)
     return parsed.rows

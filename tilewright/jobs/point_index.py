@@ -24,9 +24,8 @@ from tilewright.functions.geometry import (
     squared_distance_to_rect,
 )
 from tilewright.operators.search import nearest_points
-from tilewright.operators.tiling import TILE, EqualAxis, EqualTiling, Spread
+from tilewright.operators.tiling import TILE, EqualAxis, EqualTiling, Spread, strips_for
 from tilewright.operators.versions import latest_states, states_after
-from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.sources.store import Layout, TableStore
 
 POINTS = "points"
@@ -92,7 +91,8 @@ class PointIndex:
     def build(cls, points: DataFrame, path: str, tiling: EqualTiling | None = None) -> PointIndex:
         """Index points with all their columns. An earlier index at ``path`` stays in use until this one is whole."""
         spread = Spread.of(located(points))
-        shape = IndexShape(tiling or EqualTiling.for_spread(spread, _POINTS_PER_TILE), spread)
+        tiling = tiling or EqualTiling.over(spread.box, strips_for(spread.n_points / _POINTS_PER_TILE))
+        shape = IndexShape(tiling, spread)
         with TableStore(points.sparkSession, path).commit() as draft:
             draft.properties["shape"] = astuple(shape)
             draft.replace(POINTS, shape.place(points), shape.layout)
@@ -148,18 +148,9 @@ class PointIndex:
         Every row remembers its last change, and a deleted point stays as a row without a position. So changes may
         arrive in any order and any number of times.
         """
-        updates = Sized.store(self.shape.place(latest_states(states_after(changes))))
-        ids = updates.narrowed(updates.rows.select("point_id"))
-        homes = skew_safe_join(self._store.read(POINTS).select("point_id", "region"), ids, ["point_id"], "left_semi")
-        touched = homes.select("region").union(updates.rows.select("region")).distinct()
-        regions = [row.region for row in touched.collect()]
-
-        stored = self._store.read(POINTS, regions)
-        contested = skew_safe_join(stored, ids, ["point_id"], "left_semi")
-        winners = latest_states(contested.unionByName(updates.rows, allowMissingColumns=True))
-        merged = skew_safe_join(stored, ids, ["point_id"], "left_anti").unionByName(winners, allowMissingColumns=True)
+        updates = self.shape.place(states_after(changes))
         with self._store.commit() as draft:
-            draft.replace(POINTS, merged, self.shape.layout, regions)
+            regions = draft.upsert(POINTS, updates, "point_id", latest_states, self.shape.layout, keys_move=True)
             unchanged = draft.read(CATALOGUE).where(~F.col("region").isin(regions))
             draft.replace(CATALOGUE, unchanged.unionByName(_catalogue_of(draft.read(POINTS, regions))))
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewright.operators.cube import Cube
 from tilewright.operators.grid import CITY_GRID, DAY_OF_MONTH, Grid
 from tilewright.operators.versions import current_trips
-from tilewright.sources.csv_files import TRIP_FIELDS, parse_pickups, read_fields
+from tilewright.sources.csv_files import read_pickup_days
+from tilewright.sources.filesystem import literal_path
 from tilewright.sources.store import TableStore, layout_by_id
 
 TRIPS = "trips"
@@ -26,10 +27,12 @@ def merge_trip_records(records: DataFrame, store_path: str) -> None:
     an old copy behind. Merging the same records again changes nothing.
     """
     with TableStore(records.sparkSession, store_path).commit() as draft:
-        draft.merge(TRIPS, records, current_trips, layout_by_id("trip_id"))
+        draft.upsert(TRIPS, records, "trip_id", current_trips, layout_by_id("trip_id"))
 
 
-def load_new_trip_files(spark: SparkSession, paths: Sequence[str], store_path: str, grid: Grid = CITY_GRID) -> list[str]:
+def load_new_trip_files(
+    spark: SparkSession, paths: Sequence[str], store_path: str, grid: Grid = CITY_GRID
+) -> list[str]:
     """Add the trips of files not loaded yet to the table ``cube``, and return the names of those files.
 
     A file is known by its name, whichever folder it is delivered to. The counts and the table ``loaded_files`` are
@@ -43,10 +46,11 @@ def load_new_trip_files(spark: SparkSession, paths: Sequence[str], store_path: s
 
     new = sorted(by_name)
     if new and store.has(LOADED_FILES):
-        new = sorted(row.file_name for row in as_table(new).join(store.read(LOADED_FILES), "file_name", "anti").collect())
-    if new:
-        lines = parse_pickups(read_fields(spark.read, [by_name[name] for name in new], TRIP_FIELDS))
-        cube = Cube.of(grid.bin(lines.where("usable")), (*grid.axes, DAY_OF_MONTH))
+        unseen = as_table(new).join(store.read(LOADED_FILES), "file_name", "left_anti")
+        new = sorted(row.file_name for row in unseen.collect())
+    if new or not store.has(CUBE):
+        pickups = read_pickup_days(spark.read, [literal_path(by_name[name]) for name in new]).rows
+        cube = Cube.of(grid.bin(pickups), (*grid.axes, DAY_OF_MONTH))
         with store.commit() as draft:
             draft.add_counts(CUBE, cube.counts, "n")
             draft.append(LOADED_FILES, as_table(new).coalesce(1))

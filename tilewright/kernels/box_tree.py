@@ -1,0 +1,139 @@
+"""Distance searches among the sites of one task, for many probes at once.
+
+Coordinates are arrays with one row per axis. All distances are squared. Floating-point operations keep order, so a
+site's computed distance always lies between the computed nearest and farthest distances of any box around it, and
+skipping boxes needs no tolerance.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+_LEAF_SIZE = 8
+_PAIRS_PER_STEP = 1 << 15
+
+
+class Level(NamedTuple):
+    """Boxes with the total ``weight`` and lowest ``label`` of their sites, indexed by (child number, parent)."""
+
+    low: np.ndarray
+    high: np.ndarray
+    weight: np.ndarray
+    label: np.ndarray
+
+
+class Step(NamedTuple):
+    """Some probes, each paired with a box of the level above, and its distances to that box's children."""
+
+    level: Level
+    probe: np.ndarray
+    parent: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
+
+
+class BoxTree:
+    """Sites, which are boxes or points, halved again and again along their longest side."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, weight: np.ndarray, label: np.ndarray) -> None:
+        self._size = size = low.shape[1]
+        depth = max(math.ceil(math.log2(size / _LEAF_SIZE)), 0)
+        self._leaf_size = math.ceil(size / 2**depth)
+        self._is_points = np.array_equal(low, high)
+
+        def padded(values: np.ndarray, filler: float) -> np.ndarray:
+            shape = (*values.shape[:-1], (self._leaf_size << depth) - size)
+            return np.concatenate([values, np.full(shape, filler, values.dtype)], axis=-1)
+
+        # Padding is NaN, which sorts last and is never within any distance.
+        centre = padded(low / 2 + high / 2, np.nan)
+        order, self._splits = np.arange(centre.shape[1]), []
+        for n_boxes in (1 << level for level in range(depth)):
+            order = order.reshape(n_boxes, -1)
+            centres, half = centre.take(order, axis=1), order.shape[1] // 2
+            axis = np.argmax(np.fmax.reduce(centres, axis=2) - np.fmin.reduce(centres, axis=2), axis=0)
+            order = np.take_along_axis(order, np.argpartition(centres[axis, np.arange(n_boxes)], half), axis=1)
+            self._splits.append((axis, centre[axis, order[:, half]]))
+        self._order = order[order < size]
+        self._low, self._high = low[:, self._order], high[:, self._order]
+
+        boxes = (
+            padded(self._low, np.nan),
+            padded(self._high, np.nan),
+            padded(weight[self._order], 0),
+            padded(label[self._order], label.max()),
+        )
+        self._levels: list[Level] = []
+        for fan in [self._leaf_size, *[4] * (depth // 2), *[2] * (depth % 2)]:
+            level = Level(*(values.reshape(*values.shape[:-1], -1, fan).swapaxes(-1, -2).copy() for values in boxes))
+            self._levels.insert(0, level)
+            merges = (np.fmin, np.fmax, np.add, np.minimum)
+            boxes = tuple(merge.reduce(values, axis=-2) for merge, values in zip(merges, level))
+
+    def walk(self, points: np.ndarray, opens: Callable[[Step], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Follow the boxes that ``opens`` selects, and yield (probe, site, distance) for the selected sites.
+
+        The work is done in batches of bounded size. Probes come in ascending order, each within one batch.
+        """
+        pending = [(0, np.arange(points.shape[1]), np.zeros(points.shape[1], np.int64))]
+        while pending:
+            depth, probe, parent = pending.pop()
+            level = self._levels[depth]
+            fan = len(level.weight)
+            if len(probe) * fan > _PAIRS_PER_STEP and probe[0] != probe[-1]:
+                cut = np.searchsorted(probe, max(probe[len(probe) // 2], probe[0] + 1))
+                pending += [(depth, probe[cut:], parent[cut:]), (depth, probe[:cut], parent[:cut])]
+                continue
+            at_sites = depth == len(self._levels) - 1
+            low = level.low.take(parent, axis=2)
+            high = low if at_sites and self._is_points else level.high.take(parent, axis=2)
+            near, far = _distances(points.take(probe, axis=1)[:, None], low, high)
+            pair, child = np.divmod(np.flatnonzero(opens(Step(level, probe, parent, near, far)).T), fan)
+            if at_sites:
+                yield probe[pair], self._order[parent[pair] * fan + child], near[child, pair]
+            else:
+                pending.append((depth + 1, probe[pair], parent[pair] * fan + child))
+
+    def contenders(self, points: np.ndarray, k: np.ndarray, bound: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """``walk`` to the sites within ``bound`` that could make up each probe's nearest ``k`` units of weight."""
+        bound = np.minimum(bound, self._first_bound(points, k))
+
+        def opens(step: Step) -> np.ndarray:
+            holds_enough = step.level.weight.take(step.parent, axis=1) >= k[step.probe]
+            np.minimum.at(bound, step.probe, np.where(holds_enough, step.far, np.inf).min(axis=0))
+            return step.near <= bound[step.probe]
+
+        return self.walk(points, opens)
+
+    def _first_bound(self, points: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """The k-th distance among the sites stored around the leaf that each probe falls in."""
+        probes = np.arange(points.shape[1])
+        leaf = np.zeros_like(probes)
+        for axis, cut in self._splits:
+            leaf = 2 * leaf + (points[axis[leaf], probes] >= cut[leaf])
+        bound = np.full(len(probes), np.inf)
+        for wanted in np.unique(k[k <= self._size]):
+            width = min(2 * wanted + self._leaf_size, self._size)
+            alike = np.flatnonzero(k == wanted)
+            for batch in np.array_split(alike, math.ceil(len(alike) * width / _PAIRS_PER_STEP)):
+                first = np.clip(leaf[batch] * self._leaf_size - wanted, 0, self._size - width)
+                sites = first[:, None] + np.arange(width)
+                low = self._low.take(sites, axis=1)
+                high = low if self._is_points else self._high.take(sites, axis=1)
+                bound[batch] = np.sort(_distances(points[:, batch, None], low, high)[1])[:, wanted - 1]
+        return bound
+
+
+def _distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The squared distances to the nearest and to the farthest position of each box."""
+    below = low - points
+    if low is high:
+        distance = (below * below).sum(axis=0)
+        return distance, distance
+    above = points - high
+    near, far = np.maximum(np.maximum(below, above), 0.0), np.minimum(below, above)
+    return (near * near).sum(axis=0), (far * far).sum(axis=0)

@@ -1,0 +1,234 @@
+"""What probes look for among the sites of one patch. ``tilewright.operators.patches`` brings the two together."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tilewright.kernels.box_tree import BoxTree, Step
+
+
+class Space(NamedTuple):
+    """The columns that distances are measured on: a probe's ``axes``, and a site's bounds on each of them."""
+
+    axes: tuple[str, ...]
+    lows: tuple[str, ...]
+    highs: tuple[str, ...]
+
+
+PLANE = Space(("x", "y"), ("x", "y"), ("x", "y"))
+
+
+class Visits(NamedTuple):
+    """Rows of probes, and for each the position in the catalogue of another patch that it has to search."""
+
+    probes: pa.Table
+    patch: np.ndarray
+
+
+class Search(ABC):
+    """A search that is run in a probe's home patch, and then in whichever others could add to its findings."""
+
+    space: Space = PLANE
+    probe_key: str = "seeker"
+
+    @abstractmethod
+    def in_patch(self, probes: pa.Table, sites: pa.Table) -> pa.Table:
+        """The findings of some probes among some sites."""
+
+    @abstractmethod
+    def at_home(self, probes: pa.Table, sites: pa.Table, catalogue: BoxTree, home: int) -> tuple[pa.Table, Visits]:
+        """The findings in patch ``home``, which may have no sites, and the visits that remain to be made."""
+
+
+def search_at_home(
+    search: Search, catalogue: BoxTree, patches: np.ndarray, probes: pa.Table, sites: pa.Table
+) -> pa.Table:
+    """``Search.at_home`` as one table: findings, marked ``_open`` if more may follow, and visits with their ``_patch``.
+
+    ``patches`` lists the catalogue's patch numbers in ascending order.
+    """
+    home = np.searchsorted(patches, sites["_patch"][0].as_py()) if len(sites) else -1
+    findings, visits = search.at_home(probes.drop_columns("_patch"), sites, catalogue, home)
+    is_open = pc.is_in(findings[search.probe_key], visits.probes[search.probe_key])
+    onward = visits.probes.append_column("_patch", pa.array(patches[visits.patch]))
+    return pa.concat_tables([findings.append_column("_open", is_open), onward], promote_options="default")
+
+
+def tree_of(sites: pa.Table, space: Space) -> BoxTree:
+    """Sites weigh 1 and have the label 0, unless they have the columns ``_weight`` and ``_label``."""
+    weight, label = (
+        sites[name].to_numpy() if name in sites.column_names else np.full(len(sites), default)
+        for name, default in (("_weight", 1), ("_label", 0))
+    )
+    return BoxTree(_coordinates(sites, space.lows), _coordinates(sites, space.highs), weight, label)
+
+
+class Nearest(Search):
+    """Each probe's ``_k`` nearest sites within its ``_bound``, with their ``rank`` and squared ``dist``.
+
+    The findings have the listed columns of both sides, of which the first is that side's unique key. Equal distances
+    are ordered by the sites' key. With ``skip_self``, a probe never finds the site that has its own key.
+    """
+
+    def __init__(
+        self, space: Space, probe_columns: Sequence[str], site_columns: Sequence[str], skip_self: bool = False
+    ) -> None:
+        self.space, self.probe_key, self._skip_self = space, probe_columns[0], skip_self
+        self._probe_columns, self._site_columns = list(probe_columns), list(site_columns)
+
+    def in_patch(self, probes: pa.Table, sites: pa.Table) -> pa.Table:
+        return self._findings(probes, sites, *self._match(probes, sites))
+
+    def at_home(self, probes: pa.Table, sites: pa.Table, catalogue: BoxTree, home: int) -> tuple[pa.Table, Visits]:
+        probe, _, distance, rank = matches = self._match(probes, sites)
+        bound = probes["_bound"].to_numpy().copy()
+        is_last = rank == probes["_k"].to_numpy()[probe]
+        bound[probe[is_last]] = distance[is_last]
+        batches = catalogue.contenders(_coordinates(probes, self.space.axes), self._needed(probes), bound)
+        visitor, patch, _ = map(np.concatenate, zip(*batches))
+        bounded = probes.drop_columns("_bound").append_column("_bound", pa.array(bound))
+        visits = Visits(bounded.take(visitor[patch != home]), patch[patch != home])
+        return self._findings(probes, sites, *matches), visits
+
+    def _needed(self, probes: pa.Table) -> np.ndarray:
+        return probes["_k"].to_numpy().astype(np.int64) + self._skip_self
+
+    def _match(self, probes: pa.Table, sites: pa.Table) -> tuple[np.ndarray, ...]:
+        """Row numbers of probes and sites, with the distance and rank of each pair."""
+        if not len(sites):
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int)
+        keys, needed = sites[self._site_columns[0]].to_numpy(), self._needed(probes)
+        points, bound = _coordinates(probes, self.space.axes), probes["_bound"].to_numpy()
+
+        # Probes that ask the same question share one search.
+        by_question, places = _sorted_into_runs(np.vstack([needed, bound, points]))
+        askers, question = by_question[places == 1], np.cumsum(places == 1) - 1
+        asked, site, distance = self._search(points[:, askers], needed[askers], bound[askers], sites, keys)
+        n_found = np.bincount(asked, minlength=len(askers))
+        probe = np.repeat(by_question, n_found[question])
+        answer = np.repeat((np.cumsum(n_found) - n_found)[question], n_found[question]) + _places(probe[None]) - 1
+
+        if self._skip_self:
+            is_other = keys[site[answer]] != probes[self.probe_key].to_numpy()[probe]
+            probe, answer = probe[is_other], answer[is_other]
+        rank = _places(probe[None])
+        kept = rank <= probes["_k"].to_numpy()[probe]
+        return probe[kept], site[answer[kept]], distance[answer[kept]], rank[kept]
+
+    def _search(
+        self, points: np.ndarray, k: np.ndarray, bound: np.ndarray, sites: pa.Table, keys: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The point, site and distance of each point's ``k`` best matches, in the order of points and then of rank."""
+        # Of the sites at one position only the lowest keys can be chosen. Without this cut, ties would be quadratic.
+        position = _coordinates(sites, list(dict.fromkeys(self.space.lows + self.space.highs)))
+        by_position, places = _sorted_into_runs(position, keys)
+        eligible, matches = by_position[places <= k.max()], []
+        for point, site, distance in tree_of(sites.take(eligible), self.space).contenders(points, k, bound):
+            order = np.lexsort((keys[eligible[site]], distance, point))
+            best = order[_places(point[None]) <= k[point]]
+            matches.append((point[best], eligible[site[best]], distance[best]))
+        return map(np.concatenate, zip(*matches))
+
+    def _findings(self, probes: pa.Table, sites: pa.Table, *matches: np.ndarray) -> pa.Table:
+        probe, site, distance, rank = matches
+        columns = {name: probes[name].take(probe) for name in self._probe_columns}
+        columns |= {name: sites[name].take(site) for name in self._site_columns}
+        return pa.table(columns | {"rank": rank.astype(np.int32), "dist": distance})
+
+
+def nearest_of_few(sites: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each point of each batch, the key (the first column) of its nearest site and its true ``dist``."""
+    key = sites.column_names[0]
+    search = Nearest(PLANE, ["x"], [key])
+    for batch in batches:
+        wishes = {"_k": np.ones(len(batch), int), "_bound": np.full(len(batch), np.inf)}
+        found = search.in_patch(pa.table({"x": batch["x"], "y": batch["y"], **wishes}), sites)
+        yield from pa.table({key: found[key], "dist": pc.sqrt(found["dist"])}).to_batches()
+
+
+class WithinReach(Search):
+    """A search for the sites within a fixed radius that takes whole boxes of them where it can.
+
+    Its findings are pairs of a probe's ``seeker`` and an integer, ``found``.
+    """
+
+    def __init__(self, radius: float) -> None:
+        self._limit = radius * radius
+
+    @abstractmethod
+    def _gather(self, probes: pa.Table, tree: BoxTree) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The findings, and the pairs of a probe and a site that it reaches but cannot take whole."""
+
+    def in_patch(self, probes: pa.Table, sites: pa.Table) -> pa.Table:
+        return self._gather(probes, tree_of(sites, PLANE))[0]
+
+    def at_home(self, probes: pa.Table, sites: pa.Table, catalogue: BoxTree, home: int) -> tuple[pa.Table, Visits]:
+        findings, visitor, patch = self._gather(probes, catalogue)
+        if len(sites):
+            findings = pa.concat_tables([findings, self.in_patch(probes.take(visitor[patch == home]), sites)])
+        return findings, Visits(probes.take(visitor[patch != home]), patch[patch != home])
+
+
+class WeightWithinReach(WithinReach):
+    """The values ``found`` for a probe add up to the weight of the sites within reach, or to at least ``enough``."""
+
+    def __init__(self, radius: float, enough: float = np.inf) -> None:
+        super().__init__(radius)
+        self._enough = enough
+
+    def _gather(self, probes: pa.Table, tree: BoxTree) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        totals = np.zeros(len(probes), np.int64)
+
+        def opens(step: Step) -> np.ndarray:
+            whole = step.far <= self._limit
+            np.add.at(totals, step.probe, (step.level.weight.take(step.parent, axis=1) * whole).sum(axis=0))
+            return (step.near <= self._limit) & ~whole & (totals[step.probe] < self._enough)
+
+        probe, site, _ = map(np.concatenate, zip(*tree.walk(_coordinates(probes, PLANE.axes), opens)))
+        return pa.table({"seeker": probes["seeker"], "found": totals}).filter(totals > 0), probe, site
+
+
+class LabelsWithinReach(WithinReach):
+    """Labels of sites within reach: at least one for each group of such sites that are within reach of each other."""
+
+    def _gather(self, probes: pa.Table, tree: BoxTree) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        seekers, contacts = probes["seeker"].to_numpy(), []
+
+        def opens(step: Step) -> np.ndarray:
+            sides = step.level.high.take(step.parent, axis=2) - step.level.low.take(step.parent, axis=2)
+            whole = (step.far <= self._limit) & ((sides * sides).sum(axis=0) <= self._limit)
+            child, pair = np.nonzero(whole)
+            contacts.append(_distinct_pairs(seekers[step.probe[pair]], step.level.label[child, step.parent[pair]]))
+            return (step.near <= self._limit) & ~whole
+
+        probe, site, _ = map(np.concatenate, zip(*tree.walk(_coordinates(probes, PLANE.axes), opens)))
+        seeker, found = _distinct_pairs(*map(np.concatenate, zip(*contacts)))
+        return pa.table({"seeker": seeker, "found": found}), probe, site
+
+
+def _coordinates(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in names])
+
+
+def _sorted_into_runs(groups: np.ndarray, *then_by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal columns together, and in that order each one's place in its run."""
+    order = np.lexsort((*then_by, *groups))
+    return order, _places(groups[:, order])
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Number each run of equal columns from 1."""
+    positions = np.arange(groups.shape[1])
+    run_starts = positions * (groups != np.roll(groups, 1, axis=1)).any(axis=0)
+    return positions - np.maximum.accumulate(run_starts) + 1
+
+
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct = pa.table({"a": a, "b": b}).group_by(["a", "b"], use_threads=False).aggregate([])
+    return distinct["a"].to_numpy(), distinct["b"].to_numpy()

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import Box, located
+from tilewright.functions.geometry import located
+from tilewright.kernels.searches import nearest_of_few
 from tilewright.operators.nearest import nearest_join
-from tilewright.operators.tiling import TILE, EqualTiling
-from tilewright.plans.joins import Sized
-from tilewright.plans.scratch import with_columns_once
+from tilewright.plans.scratch import materialize
 
-MAX_LISTED_SITES = 4096
-_REFINEMENTS = (4, 4, 4)
+MAX_SHIPPED_SITES = 10_000
 
 
-def catchments(points: DataFrame, sites: DataFrame, area: Box, key: str) -> DataFrame:
-    """Give each point in ``area`` to its nearest site, or to the lowest ``key`` among equally near ones.
+def catchments(points: DataFrame, sites: DataFrame, key: str, max_shipped: int = MAX_SHIPPED_SITES) -> DataFrame:
+    """Give each point to its nearest site, or to the lowest ``key`` among equally near ones.
 
-    Returns for every site its key, ``n_points``, and their ``mean_dist`` and ``max_dist``.
+    Returns for every site its key, ``n_points``, and their ``mean_dist`` and ``max_dist``. Up to ``max_shipped``
+    sites are sent to the tasks that read the points, so that no point is shuffled. More are searched by patches.
     """
-    points = points.where(area.holds_point()).select("x", "y")
-    placed = located(sites).select(key, "x", "y")
-    assigned = _assign_by_shortlist(points, placed, area, key)
-    if assigned is None:
-        assigned = nearest_join(points.groupBy("x", "y").agg(F.count("*").alias("n")), placed, 1, key)
+    points, placed = located(points).select("x", "y"), located(sites).select(key, "x", "y")
+    few = placed.limit(max_shipped + 1).toArrow()
+    if 0 < len(few) <= max_shipped:
+        schema = placed.select(key, F.col("x").alias("dist")).schema
+        assigned = points.mapInArrow(partial(nearest_of_few, few), schema).withColumn("n", F.lit(1))
+    else:
+        positions = points.groupBy("x", "y").agg(F.count("*").alias("n"))
+        numbered = materialize(positions.withColumn("position", F.monotonically_increasing_id()))
+        assigned = nearest_join(numbered, placed, 1, "position", key).select(key, "dist", "n")
     return (
-        assigned.select(key, "n", "dist")
-        .unionByName(sites.select(key, F.lit(0).alias("n")), allowMissingColumns=True)
+        assigned.unionByName(sites.select(key, F.lit(0).alias("n")), allowMissingColumns=True)
         .groupBy(key)
         .agg(
             F.sum("n").alias("n_points"),
@@ -35,38 +39,3 @@ def catchments(points: DataFrame, sites: DataFrame, area: Box, key: str) -> Data
             F.max("dist").alias("max_dist"),
         )
     )
-
-
-def _assign_by_shortlist(points: DataFrame, sites: DataFrame, area: Box, key: str) -> DataFrame | None:
-    """Assign the points where they lie, from a broadcast of the few sites that can be nearest in each tile.
-
-    Returns None if there are too many sites for that.
-    """
-    if not 0 < sites.count() <= MAX_LISTED_SITES:
-        return None
-    lists = sites.agg(F.collect_list(F.struct(key, "x", "y")).alias("sites"))
-    lists = lists.withColumns({name: F.lit(0).cast("bigint") for name in TILE})
-    per_axis = 1
-    for factor in _REFINEMENTS:
-        per_axis *= factor
-        width, height = (area.xmax - area.xmin) / per_axis, (area.ymax - area.ymin) / per_axis
-        for name in TILE:
-            lists = lists.withColumn(name, F.expr(f"explode(sequence({name} * {factor}, ({name} + 1) * {factor} - 1))"))
-        from_centre = (
-            f"hypot(site.x - ({area.xmin!r}D + (tile_x + 0.5D) * {width!r}D),"
-            f" site.y - ({area.ymin!r}D + (tile_y + 0.5D) * {height!r}D))"
-        )
-        # Within a tile, a site's lead over another changes by at most the tile's diagonal.
-        limit = f"(array_min(transform(sites, site -> {from_centre})) + hypot({width!r}D, {height!r}D)) * 1.000001D"
-        lists = with_columns_once(lists, limit=F.expr(limit))
-        lists = with_columns_once(lists, kept=F.expr(f"filter(sites, site -> {from_centre} <= limit)"))
-        lists = lists.select(*TILE, F.col("kept").alias("sites"))
-    shortlists = Sized.store(lists)
-    if not shortlists.broadcastable:
-        return None
-    distance2 = "(x - site.x) * (x - site.x) + (y - site.y) * (y - site.y)"
-    best = F.expr(f"array_min(transform(sites, site -> struct({distance2} AS distance2, site.`{key}` AS key)))")
-    joined = EqualTiling.over(area, per_axis).label(points).join(shortlists.hinted(), list(TILE))
-    return with_columns_once(joined, best=best).select(
-        F.col("best.key").alias(key), F.lit(1).alias("n"), F.sqrt("best.distance2").alias("dist")
-    )

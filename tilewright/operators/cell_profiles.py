@@ -36,5 +36,6 @@ def quantiles_per_cell(
 ) -> DataFrame:
     """Per cell, the number ``n`` of finite values and their named quantiles, each a value that occurs there."""
     sketch = F.percentile_approx(value, list(quantiles.values()), int(1 / rank_error))
-    cells = grid.bin(points.where(is_finite(value))).groupBy(*grid.names).agg(F.count("*").alias("n"), sketch.alias("at"))
+    binned = grid.bin(points.where(is_finite(value)))
+    cells = binned.groupBy(*grid.names).agg(F.count("*").alias("n"), sketch.alias("at"))
     return cells.select(*grid.names, "n", *(F.col("at")[i].alias(name) for i, name in enumerate(quantiles)))

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilewright.kernels.leaders import propose_leaders
 from tilewright.plans.joins import Sized, skew_safe_join
 
 LINKS_PER_TASK = 1_000_000
@@ -71,24 +69,5 @@ def _renamed(rows: DataFrame, column: str, merge: Sized) -> DataFrame:
 
 def _proposed_leaders(shares: DataFrame, priority_a: Column, priority_b: Column) -> DataFrame:
     """For each ``node`` in a partition, as its ``leader`` the node of lowest priority connected to it there."""
-
-    # A nested function is shipped by value, so executors do not need this package.
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, *priorities = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        by_priority = np.argsort(np.concatenate(priorities)[first_seen], kind="stable")
-        nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-        leader = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
-            ends = leader[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
-
     ranked = shares.select("a", "b", priority_a.alias("priority_a"), priority_b.alias("priority_b"))
-    return ranked.mapInArrow(propose, "node bigint, leader bigint")
+    return ranked.mapInArrow(propose_leaders, "node bigint, leader bigint")

@@ -26,10 +26,9 @@ MAX_UNTILED_RECTS = 10_000
 class RectLookup:
     """Rectangles prepared once for matching against any number of point sets."""
 
-    def __init__(self, rects: DataFrame, tiling: Tiling | None = None) -> None:
-        stored = Sized.store(rects)
-        self._tiling = tiling or EdgeTiling.fit(stored)
-        self._tiles = sized_tiles(stored.rows, self._tiling, F.sequence("first_y", "last_y"))
+    def __init__(self, rects: Sized, tiling: Tiling | None = None) -> None:
+        self._tiling = tiling or EdgeTiling.fit(rects)
+        self._tiles = sized_tiles(rects.rows, self._tiling)
 
     def match(self, points: DataFrame) -> DataFrame:
         """One row per rectangle and point inside it, with the columns of both."""
@@ -37,58 +36,70 @@ class RectLookup:
         return candidates.where(rect_holds_point()).drop(*TILE)
 
 
-class RectCounter:
-    """Rectangles prepared once for counting the points of any number of point sets.
+class DistinctRectCounter:
+    """Distinct rows of rectangles, prepared once for counting the points of any number of point sets.
 
     Points are compared with a rectangle only in the tiles along its edges. The tiles wholly inside it are counted
-    from running totals, at two rows per strip. So the cost follows a rectangle's perimeter and not the number of
-    points it holds, and equal rectangles are counted once.
+    from running totals, at two rows per strip. So the cost follows a rectangle's perimeter, and not the number of
+    points it holds.
     """
 
-    def __init__(self, rects: DataFrame, tiling: Tiling | None = None) -> None:
-        self._rects = rects
-        self._boxes = Sized.store(rects.select(*BOUNDS).distinct())
-        self._tiling = tiling or EdgeTiling.fit(self._boxes)
-        edge_tiles = F.when(_has_inner_tiles(), F.array("first_y", "last_y")).otherwise(F.sequence("first_y", "last_y"))
-        self._edge_tiles = sized_tiles(self._boxes.rows, self._tiling, edge_tiles)
-
-    def count(self, points: DataFrame, weight: str | None = None) -> DataFrame:
-        """Every rectangle with ``n_points``: its number of points, or their total of an integer ``weight``."""
-        return self._with_counts(self._count_per_box(points, weight), "left").fillna(0, "n_points")
+    def __init__(self, rects: Sized, tiling: Tiling | None = None) -> None:
+        self._rects = rects.rows
+        self._tiling = tiling or EdgeTiling.fit(rects)
+        ends, everything = F.array("first_y", "last_y"), F.sequence("first_y", "last_y")
+        self._edge_tiles = sized_tiles(rects.rows, self._tiling, F.when(_has_inner_tiles(), ends).otherwise(everything))
 
     def count_matched(self, points: DataFrame, weight: str | None = None) -> DataFrame:
-        """``count`` without the rectangles whose ``n_points`` is 0."""
-        return self._with_counts(self._count_per_box(points, weight).where("n_points != 0"), "inner")
-
-    def _with_counts(self, per_box: DataFrame, how: str) -> DataFrame:
-        counts = Sized.at_most(per_box, self._boxes.n_rows)
-        if not counts.broadcastable:
-            counts = Sized.store(per_box)
-        return skew_safe_join(self._rects, counts, BOUNDS, how).select(*self._rects.columns, "n_points")
-
-    def _count_per_box(self, points: DataFrame, weight: str | None) -> DataFrame:
+        """The rectangles with ``n_points``, their number of points or total of an integer ``weight``, if not 0."""
         n_points = F.col(weight) if weight else F.lit(1)
         labelled = self._tiling.label(located(points).select("x", "y", n_points.cast("bigint").alias("n_points")))
         along_edges = skew_safe_join(labelled, self._edge_tiles, TILE).where(rect_holds_point())
-        terms = along_edges.select(*BOUNDS, "n_points").unionByName(self._inner_terms(labelled))
-        return terms.groupBy(*BOUNDS).agg(F.sum("n_points").alias("n_points"))
+        terms = along_edges.select(*self._rects.columns, "n_points").unionByName(self._inner_terms(labelled))
+        return terms.groupBy(*self._rects.columns).agg(F.sum("n_points").alias("n_points")).where("n_points != 0")
 
     def _inner_terms(self, labelled: DataFrame) -> DataFrame:
-        """Per box and strip, the running total at the last inner tile, and minus that before the first one."""
+        """Per rectangle and strip, the running total at the last inner tile, and minus that before the first."""
         tile_totals = labelled.groupBy(*TILE).agg(F.sum("n_points").alias("n_points"))
-        inner_runs = self._tiling.spans(self._boxes.rows).where(_has_inner_tiles())
-        readings = inner_runs.selectExpr(*BOUNDS, "tile_x", "stack(2, first_y, -1, last_y - 1, 1) AS (tile_y, sign)")
+        readings = (
+            self._tiling.spans(self._rects)
+            .where(_has_inner_tiles())
+            .select(*self._rects.columns, "tile_x", F.expr("stack(2, first_y, -1, last_y - 1, 1) AS (tile_y, sign)"))
+        )
         running_total = F.sum("n_points").over(Window.partitionBy("tile_x").orderBy("tile_y"))
         return (
             tile_totals.unionByName(readings, allowMissingColumns=True)
-            .select(*BOUNDS, (running_total * F.col("sign")).alias("n_points"))
+            .select(*self._rects.columns, (running_total * F.col("sign")).alias("n_points"))
             .where("n_points IS NOT NULL")
         )
 
 
+class RectCounter:
+    """A ``DistinctRectCounter`` for any rectangles. Equal bounds are counted once, however many rows have them."""
+
+    def __init__(self, rects: DataFrame, tiling: Tiling | None = None) -> None:
+        self._rects = rects
+        self._boxes = Sized.store(rects.select(*BOUNDS).distinct())
+        self._counter = DistinctRectCounter(self._boxes, tiling)
+
+    def count(self, points: DataFrame, weight: str | None = None) -> DataFrame:
+        """Every rectangle with ``n_points``: its number of points, or their total of an integer ``weight``."""
+        return self._with_counts(points, weight, "left").fillna(0, "n_points")
+
+    def count_matched(self, points: DataFrame, weight: str | None = None) -> DataFrame:
+        """``count`` without the rectangles whose ``n_points`` is 0."""
+        return self._with_counts(points, weight, "inner")
+
+    def _with_counts(self, points: DataFrame, weight: str | None, how: str) -> DataFrame:
+        counts = Sized.at_most(self._counter.count_matched(points, weight), self._boxes.n_rows)
+        if not counts.broadcastable:
+            counts = Sized.store(counts.rows)
+        return skew_safe_join(self._rects, counts, BOUNDS, how).select(*self._rects.columns, "n_points")
+
+
 def join_points_to_rects(points: DataFrame, rects: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """One row per rectangle and point inside it. The tiling affects only the speed."""
-    return RectLookup(rects, tiling).match(points)
+    return RectLookup(Sized.store(rects), tiling).match(points)
 
 
 def count_in_rects(points: DataFrame, rects: DataFrame, weight: str | None = None) -> DataFrame:
@@ -96,15 +107,14 @@ def count_in_rects(points: DataFrame, rects: DataFrame, weight: str | None = Non
     return RectCounter(rects).count(points, weight)
 
 
-def join_without_tiles(points: DataFrame, rects: DataFrame) -> DataFrame:
+def join_without_tiles(points: DataFrame, rects: Sized) -> DataFrame:
     """Test every point against every one of a few rectangles: the baseline for the tiled joins.
 
     More than ``MAX_UNTILED_RECTS`` rectangles would make this quadratic, so they are joined over tiles instead.
     """
-    few = Sized.measure(rects)
-    if few.n_rows > MAX_UNTILED_RECTS or not few.broadcastable:
-        return join_points_to_rects(points, rects)
-    return located(points).join(few.hinted(), rect_holds_point())
+    if rects.n_rows > MAX_UNTILED_RECTS or not rects.broadcastable:
+        return RectLookup(rects).match(points)
+    return located(points).join(rects.hinted(), rect_holds_point())
 
 
 def join_within_radius(probes: DataFrame, points: DataFrame, radius: str = "radius") -> DataFrame:
@@ -124,8 +134,9 @@ def join_within_radius(probes: DataFrame, points: DataFrame, radius: str = "radi
     return pairs.withColumn("dist", F.sqrt(distance2)).drop(*BOUNDS)
 
 
-def sized_tiles(rects: DataFrame, tiling: Tiling, tiles: Column) -> Sized:
-    """One row per rectangle and each of its ``tiles`` in a strip, measured before they are expanded."""
+def sized_tiles(rects: DataFrame, tiling: Tiling, tiles: Column | None = None) -> Sized:
+    """``Tiling.cover``, or only the given array of ``tiles`` of each span, measured before it is expanded."""
+    tiles = F.sequence("first_y", "last_y") if tiles is None else tiles
     spans = tiling.spans(rects)
     n_tiles = F.size(tiles).cast("bigint")
     n_rows, n_bytes = spans.agg(F.sum(n_tiles), F.sum(n_tiles * (row_bytes(rects) + len(TILE) * FIELD_BYTES))).first()

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewright.operators.cube import Cube
+from tilewright.operators.cube import Axis, Cube, all_cells
 from tilewright.plans.joins import Sized
 
 WEEK = 7
-# Made-up counts that pull a weekday's factor towards 1, and a place's recent level towards its long-run one.
+# Prior counts that pull a weekday's factor towards 1, and a place's recent level towards its long-run one.
 _WEEKDAY_PRIOR = 100
 _LEVEL_PRIOR = 50
 
@@ -20,45 +20,52 @@ def forecast_counts(cube: Cube, n_training_days: int, half_life_days: float = 14
     Each cell has its ``actual`` count, the ``predicted`` one, and as a ``baseline`` the place's training mean.
     """
     *place, day = cube.index
-    if not WEEK <= n_training_days < cube.axes[-1].size:
-        raise ValueError(f"training needs at least a week and must leave a day to forecast, not {n_training_days} days")
+    n_days = cube.axes[-1].size
+    if not WEEK <= n_training_days < n_days:
+        raise ValueError(f"training needs a week and must leave a day to forecast, so not {n_training_days} days")
     weekday = F.col(day) % WEEK
+    recency = F.pow(F.lit(0.5), (n_training_days - F.col(day)) / half_life_days)
     training = cube.counts.where(F.col(day) < n_training_days).withColumn("weekday", weekday)
-    factors = Sized.at_most(_weekday_factors(training, n_training_days), WEEK).hinted()
+    calendar = all_cells(cube.counts.sparkSession, [Axis(day, n_training_days)])
+    pattern = _weekly_pattern(training, calendar.withColumns({"weekday": weekday, "recency": recency}))
+    pattern = Sized.at_most(pattern, WEEK).hinted()
 
-    decay = 0.5 ** (1 / half_life_days)
-    recency = F.pow(F.lit(decay), n_training_days - 1 - F.col(day)) * ((1 - decay) / (1 - decay**n_training_days))
-    mean = F.col("baseline")
+    mean, total = F.col("baseline"), F.sum("n")
     # A one-off event must not lift the level for weeks.
-    ordinary = F.least(F.col("n") / F.col("factor"), 2 * mean + 4 * F.sqrt(mean) + 1)
-    places = (
-        training.join(factors, "weekday")
-        .withColumn("baseline", F.sum("n").over(Window.partitionBy(*place)) / n_training_days)
+    usual = mean * F.col("factor")
+    ordinary = F.least("n", 2 * usual + 4 * F.sqrt(usual) + 1)
+    recent = F.sum(ordinary * recency / F.col("exposure"))
+    levels = (
+        training.join(pattern, "weekday")
+        .withColumn("baseline", total.over(Window.partitionBy(*place)) / n_training_days)
         .groupBy(*place, "baseline")
-        .agg(F.sum(ordinary * recency).alias("recent"), (F.sum("n") / (F.sum("n") + _LEVEL_PRIOR)).alias("trust"))
+        .agg((mean + (recent - mean) * total / (total + _LEVEL_PRIOR)).alias("level"))
     )
 
-    future = F.sequence(F.lit(n_training_days), F.lit(cube.axes[-1].size - 1))
-    rate = (mean + F.col("trust") * (F.col("recent") - mean)) * F.col("factor")
     # The typical count is about a sixth below the rate of a Poisson variable, and near 0 where events are rare.
+    rate = F.col("level") * F.col("factor")
     typical = rate * rate / (rate + 1 / 6)
     return (
-        places.withColumn(day, F.explode(future))
+        levels.withColumn(day, F.explode(F.sequence(F.lit(n_training_days), F.lit(n_days - 1))))
         .withColumn("weekday", weekday)
-        .join(factors, "weekday")
+        .join(pattern, "weekday")
         .join(cube.counts, cube.index, "left")
         .select(*cube.index, F.coalesce("n", F.lit(0)).alias("actual"), typical.alias("predicted"), "baseline")
     )
 
 
-def _weekday_factors(training: DataFrame, n_days: int) -> DataFrame:
-    """For each ``weekday``, the ``factor`` by which its demand differs from that of an average day."""
-    days = training.sparkSession.range(0, n_days, 1, 1).selectExpr(f"id % {WEEK} AS weekday", "0L AS n", "1 AS days")
+def _weekly_pattern(training: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each ``weekday``, the ``factor`` by which its demand differs from that of an average day.
+
+    ``exposure`` is the recency-weighted total that a place of level 1 would have over the training days.
+    """
     per_weekday = (
-        training.selectExpr("weekday", "n", "0 AS days")
-        .unionByName(days)
+        training.unionByName(calendar.withColumn("n", F.lit(0)), allowMissingColumns=True)
         .groupBy("weekday")
-        .agg(F.sum("n").alias("n"), F.sum("days").alias("days"))
+        .agg(F.sum("n").alias("n"), F.count("recency").alias("days"), F.sum("recency").alias("recency"))
     )
-    expected = F.sum("n").over(Window.partitionBy()) * F.col("days") / n_days
-    return per_weekday.select("weekday", ((F.col("n") + _WEEKDAY_PRIOR) / (expected + _WEEKDAY_PRIOR)).alias("factor"))
+    whole_week = Window.partitionBy()
+    expected = F.sum("n").over(whole_week) * F.col("days") / F.sum("days").over(whole_week)
+    factors = per_weekday.withColumn("factor", (F.col("n") + _WEEKDAY_PRIOR) / (expected + _WEEKDAY_PRIOR))
+    exposure = F.sum(F.col("factor") * F.col("recency")).over(whole_week)
+    return factors.select("weekday", "factor", exposure.alias("exposure"))

@@ -83,7 +83,8 @@ def daily_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:
 
 def hourly_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:
     """Places by the wall-clock hours of a period, as ``hour_idx``. Every day has 24."""
-    cells = grid.bin(events.where(period.holds("ts"))).withColumn("hour_idx", period.day_index("ts") * 24 + F.hour("ts"))
+    hour = period.day_index("ts") * 24 + F.hour("ts")
+    cells = grid.bin(events.where(period.holds("ts"))).withColumn("hour_idx", hour)
     return Cube.of(cells, (*grid.axes, Axis("hour_idx", period.n_days * 24)))
 
 

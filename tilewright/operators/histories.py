@@ -5,6 +5,8 @@ These work on cell counts, so a place's group never has more rows than the axis
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from tilewright.functions.statistics import (
     mann_kendall_z,
     scaled_variance,
 )
-from tilewright.operators.cube import Cube
+from tilewright.operators.cube import Axis, Cube
 from tilewright.operators.hotspots import hot_cells, score_all_cells
+from tilewright.plans.expressions import with_columns_once
 from tilewright.plans.joins import shuffle_width
-from tilewright.plans.scratch import with_columns_once
 
 
 def hot_episodes(cube: Cube, min_z: float = Z_95) -> DataFrame:
@@ -43,7 +45,7 @@ def hot_episodes(cube: Cube, min_z: float = Z_95) -> DataFrame:
 def count_trends(cube: Cube, min_z: float = Z_95) -> DataFrame:
     """The Mann-Kendall test of each occupied place's counts: ``s``, ``z`` and the ``trend`` they show."""
     *place, _ = cube.index
-    return _with_trend(_series(cube, cube.counts, "n"), min_z).select(*place, "s", "z", "trend")
+    return _with_trend(_series(cube.counts, place, cube.axes[-1], "n"), min_z).select(*place, "s", "z", "trend")
 
 
 def surges(cube: Cube, history: int, deviations: int, min_count: int) -> DataFrame:
@@ -62,12 +64,20 @@ def surges(cube: Cube, history: int, deviations: int, min_count: int) -> DataFra
     return (
         cells.where((F.col(step) >= history) & (F.col("n") >= min_count))
         .where((excess > 0) & (exact_product(excess, excess) > variance * deviations**2))
-        .select(*cube.index, "n", (F.col("total") / history).alias("base_mean"), (F.sqrt(variance) / history).alias("base_sd"))
+        .withColumns({"base_mean": F.col("total") / history, "base_sd": F.sqrt(variance) / history})
+        .select(*cube.index, "n", "base_mean", "base_sd")
     )
 
 
-def emerging_patterns(cube: Cube, min_z: float = Z_95, lasting_share: float = 0.9) -> DataFrame:
-    """Classify every place by its history of Gi* scores, as a ``kind`` (hot or cold) and a ``pattern``.
+def emerging_patterns(cube: Cube, min_z: float = Z_95) -> DataFrame:
+    """``classify_histories`` of the Gi* scores of every place of a cube."""
+    return classify_histories(score_all_cells(cube), cube.index[:-1], cube.axes[-1], min_z)
+
+
+def classify_histories(
+    scores: DataFrame, place: Sequence[str], time: Axis, min_z: float = Z_95, lasting_share: float = 0.9
+) -> DataFrame:
+    """Classify each place by its history of scores ``z``, as a ``kind`` (hot or cold) and a ``pattern``.
 
     For hot spots, where *lasting* means hot in at least ``lasting_share`` of the steps:
 
@@ -84,16 +94,13 @@ def emerging_patterns(cube: Cube, min_z: float = Z_95, lasting_share: float = 0.
 
     The first line that fits applies. Cold spots mirror hot ones, and other places have ``none`` in both columns.
     """
-    *place, _ = cube.index
-    n_steps = cube.axes[-1].size
-    scores = score_all_cells(cube).select(*cube.index, F.coalesce("z", F.lit(0.0)).alias("score"))
-    places = _with_trend(_series(cube, scores, "score"), min_z)
+    places = _with_trend(_series(scores, place, time, "z"), min_z)
     states = f"transform(series, z -> CASE WHEN z > {min_z}D THEN 'H' WHEN z < -{min_z}D THEN 'C' ELSE '.' END)"
     places = with_columns_once(places, history=F.expr(f"array_join({states}, '')"))
     history = F.col("history")
 
     def pattern(own: str, opposite: str, stronger: str) -> Column:
-        lasting = F.regexp_count(history, F.lit(own)) / n_steps >= lasting_share
+        lasting = F.regexp_count(history, F.lit(own)) / time.size >= lasting_share
         return (
             F.when(~history.endswith(own), F.when(lasting, "historical"))
             .when(lasting & (F.col("trend") == stronger), "intensifying")
@@ -119,13 +126,12 @@ def emerging_patterns(cube: Cube, min_z: float = Z_95, lasting_share: float = 0.
     )
 
 
-def _series(cube: Cube, cells: DataFrame, value: str) -> DataFrame:
-    """One row per place, with its values in time order as the array ``series``. Missing steps are 0."""
-    *place, step = cube.index
+def _series(cells: DataFrame, place: Sequence[str], time: Axis, value: str) -> DataFrame:
+    """One row per place, with its values in time order as the array ``series``. Missing and null values are 0."""
     # The rows are few but each is costly to test, so they are spread out by hand.
-    spread = cells.repartition(shuffle_width(cells.sparkSession), *place)
-    by_step = spread.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct(step, value))).alias("by_step"))
-    series = F.expr(f"transform(sequence(0, {cube.axes[-1].size - 1}), step -> coalesce(by_step[step], 0))")
+    places = cells.repartition(shuffle_width(cells.sparkSession), *place).groupBy(*place)
+    by_step = places.agg(F.map_from_entries(F.collect_list(F.struct(time.name, value))).alias("by_step"))
+    series = F.expr(f"transform(sequence(0, {time.size - 1}), step -> coalesce(by_step[step], 0))")
     return with_columns_once(by_step, series=series).drop("by_step")
 
 

@@ -6,17 +6,21 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.sampling import in_sample
 from tilewright.functions.statistics import exact_product, gi_star, population_moments
-from tilewright.operators.cube import Axis, Cube
+from tilewright.operators.cube import Cube, all_cells
+from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize_with
 from tilewright.plans.windows import top_rows
 
 TOP_CELLS = 50
 
+_BLOCK_SIDE = 4
+_FULLEST_CELLS_PER_RANK = 100
+
 
 def score_all_cells(cube: Cube) -> DataFrame:
     """Every cell, empty ones included, with ``n``, ``neighbor_sum``, ``neighbor_count`` and the score ``z``."""
@@ -35,49 +39,61 @@ def hottest_cells(cube: Cube, k: int = TOP_CELLS) -> DataFrame:
 
     Empty cells compete too, although the grid is never listed. A cube whose cells are all equal gives no rows.
     """
+    if cube.by:
+        cube = cube.stored()
     return _ranked(_scored(cube, cube.neighborhoods(also=_quiet_contenders(cube, k))), cube.index, k, cube.by)
 
 
+def hottest_cells_of_sparse_cube(cube: Cube, k: int = TOP_CELLS) -> DataFrame:
+    """``hottest_cells`` for one huge cube with scattered events, where most neighbourhoods are not worth summing.
+
+    The fullest cells alone show a score that the k-th cell reaches at least. Blocks of cells that fall short of it even
+    if all counts in and around them met in one neighbourhood are then left out, which cannot change the result.
+    """
+    if cube.by or any(axis.wraps or axis.size < 2 * _BLOCK_SIDE for axis in cube.axes):
+        return hottest_cells(cube, k)
+    cube = cube.stored()
+    fullest = replace(cube, counts=cube.counts.orderBy(F.desc("n")).limit(_FULLEST_CELLS_PER_RANK * k))
+    reached = _ranked(_scored(cube, fullest.neighborhoods()), cube.index, k, by=()).where(F.col("rank") == k).first()
+    if reached is None or reached.z <= 0:
+        return hottest_cells(cube, k)
+
+    in_blocks, blocks, fewest = cube.counts, [f"block_{name}" for name in cube.index], []
+    for axis, block in zip(cube.axes, blocks):
+        first, last = (f"CAST(({axis.name} + {step}) DIV {_BLOCK_SIDE} AS INT)" for step in (-1, 1))
+        in_blocks = in_blocks.withColumn(block, F.expr(f"explode(sequence({first}, {last}))"))
+        fewest.append(f"IF({block} IN (0, {(axis.size - 1) // _BLOCK_SIDE}), 2, 3)")
+    totals = cube.with_moments(in_blocks.groupBy(*blocks).agg(F.sum("n").alias("total")))
+    promising = Sized.store(totals.where(gi_star("total", " * ".join(fewest)) >= reached.z).select(*blocks))
+    relevant = skew_safe_join(in_blocks, promising, blocks, "left_semi").select(*cube.counts.columns).distinct()
+    return _ranked(_scored(cube, replace(cube, counts=relevant).neighborhoods()), cube.index, k, by=())
+
+
 def hottest_cells_by_window(cube: Cube, length: int, last_steps: Sequence[int], k: int = TOP_CELLS) -> DataFrame:
     """``hottest_cells`` of many overlapping windows along a cube's last axis, each scored as a cube of its own.
 
     A window has ``length`` steps, at least two, and is named by its ``last_step``. Its steps count from 0.
 
-    A cell's neighbourhood sum is the same in all windows, except where its step is the first or the last. So each
-    step's leading places are found once per role, and only those are copied into the windows.
+    A cell's neighbourhood is the same in all windows, except where its step is the first or the last. So each step's
+    leading places are found once for each of these three roles, and only those are copied into the windows.
     """
     if length < 2:
         raise ValueError(f"a window needs at least two steps, not {length}")
-    *space, time = cube.axes
-    places, step = [axis.name for axis in space], time.name
-    slices = Cube(cube.counts, tuple(space), by=(step,))
-    steps = cube.counts.sparkSession.range(time.size).selectExpr(f"CAST(id AS INT) AS {step}")
-    in_slice = slices.neighborhoods(also=_quiet_contenders(slices, k, steps))
-
-    def at(offset: int) -> Column:
-        frame = Window.partitionBy(*places).orderBy(step).rangeBetween(offset, offset)
-        return F.coalesce(F.sum("neighbor_sum").over(frame), F.lit(0))
-
-    # Each role, with the positions in a window that have it and the neighbourhood it gives.
-    roles = f"""stack(3,
-        0, 0, neighbor_sum + after, neighbor_count * 2,
-        1, {length - 2}, before + neighbor_sum + after, neighbor_count * 3,
-        {length - 1}, {length - 1}, before + neighbor_sum, neighbor_count * 2
-    ) AS (first_position, last_position, total, count)"""
-    by_role = in_slice.withColumns({"before": at(-1), "after": at(1)}).selectExpr(*places, step, roles)
-    by_role = by_role.where("first_position <= last_position")
-    leaders = top_rows(by_role, [F.desc("total"), *places], k, by=[step, "first_position", "count"]).drop("rank")
+    step = cube.index[-1]
 
     def into_windows(rows: DataFrame, first: str, last: str) -> DataFrame:
         placed = rows.withColumn("position", F.expr(f"explode(sequence({first}, {last}))"))
         windows = placed.withColumn("last_step", F.expr(f"{step} - position + {length - 1}"))
-        return windows.where(F.array_contains(F.expr(f"array({', '.join(map(str, last_steps))})"), F.col("last_step")))
+        return windows.where(F.col("last_step").isin(*last_steps))
 
     per_step = cube.counts.groupBy(step).agg(F.sum("n").alias("n"), F.sum(exact_product("n", "n")).alias("squares"))
-    moments = population_moments(slices.n_cells() * length, F.sum("n"), F.sum("squares")).alias("moments")
+    n_cells = F.lit(math.prod(axis.size for axis in cube.axes[:-1]) * length)
+    moments = population_moments(n_cells, F.sum("n"), F.sum("squares")).alias("moments")
     per_window = into_windows(per_step, "0", str(length - 1)).groupBy("last_step").agg(moments)
-    cells = into_windows(leaders, "first_position", "last_position").join(per_window, "last_step")
-    scored = cells.select("last_step", *places, F.col("position").alias(step), gi_star("total", "count").alias("z"))
+    cells = into_windows(_leaders_by_role(cube, length, k), "first_position", "last_position")
+    scored = cells.join(Sized.at_most(per_window, len(last_steps), n_values=4).hinted(), "last_step").select(
+        "last_step", *cube.index[:-1], F.col("position").alias(step), gi_star().alias("z")
+    )
     return _ranked(scored, cube.index, k, by=["last_step"])
 
 
@@ -94,12 +110,13 @@ def hottest_cells_from_sample(
     ``identity`` tells the events apart. The sample is accepted once its sampling noise is small against the spread
     of the counts and against the excess of every listed cell. Until then it grows, in the end to all events.
     """
+    excess = F.expr("greatest(abs(neighbor_sum - moments.mean * neighbor_count), 1)")
     fraction = min(1.0, first_sample / max(events.count(), 1))
     while fraction < 1:
         cube = cube_of(events.where(in_sample(fraction, *identity))).stored()
         top, noise = materialize_with(
             cube.with_moments(hottest_cells(cube, k)),
-            in_sums=F.expr("max(try_divide(sqrt(neighbor_sum + 1), abs(neighbor_sum - moments.mean * neighbor_count)))"),
+            in_sums=F.max(F.sqrt(F.col("neighbor_sum") + 1) / excess),
             in_spread=F.expr("max(moments.mean / (moments.stddev * moments.stddev))"),
         )
         # Five standard errors of a neighbourhood sum, plus what sampling adds to the variance of the counts.
@@ -117,6 +134,28 @@ def _ranked(scored: DataFrame, index: Sequence[str], k: int, by: Sequence[str])
     return top_rows(scored, [F.desc("z"), *index], k, by).where("z IS NOT NULL")
 
 
+def _leaders_by_role(cube: Cube, length: int, k: int) -> DataFrame:
+    """Per step, role and neighbourhood size, the ``k`` best places. A role is a range of positions in a window."""
+    *space, time = cube.axes
+    places, step = cube.index[:-1], time.name
+    slices = Cube(cube.counts, tuple(space), by=(step,))
+    every_step = all_cells(cube.counts.sparkSession, [time])
+    in_slice = slices.neighborhoods(also=_quiet_contenders(slices, k, every_step))
+    in_adjacent_slices = Cube(in_slice, (time,)).to_neighbors(in_slice)
+    sums = in_adjacent_slices.groupBy(*cube.index, "neighbor_count").agg(
+        F.expr(f"sum(IF(from_{step} >= {step}, neighbor_sum, 0)) AS as_first"),
+        F.expr("sum(neighbor_sum) AS as_middle"),
+        F.expr(f"sum(IF(from_{step} <= {step}, neighbor_sum, 0)) AS as_last"),
+    )
+    roles = f"""stack(3,
+        0, 0, as_first, neighbor_count * 2,
+        1, {length - 2}, as_middle, neighbor_count * 3,
+        {length - 1}, {length - 1}, as_last, neighbor_count * 2
+    ) AS (first_position, last_position, neighbor_sum, neighbor_count)"""
+    by_role = sums.selectExpr(*cube.index, roles).where("first_position <= last_position")
+    return top_rows(by_role, [F.desc("neighbor_sum"), *places], k, by=[step, "first_position", "neighbor_count"])
+
+
 def _quiet_contenders(cube: Cube, k: int, groups: DataFrame | None = None) -> DataFrame:
     """The only cells that can be in the top ``k`` with nothing in their neighbourhood.
 

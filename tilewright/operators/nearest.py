@@ -1,47 +1,40 @@
-"""Exact nearest-neighbour joins, without a distance limit.
+"""Nearest-neighbour joins without a distance limit.
 
-A probe's neighbours along a space-filling curve give a first upper bound on its k-th distance. It then follows
-the blocks within that bound, level by level, and tightens the bound from their counts and boxes on the way. Most
-probes follow two or three blocks per level, and one that is far from every site follows few more.
+The results have the columns of both sides except their coordinates, and ``rank`` from 1 and ``dist``. Both sides need
+a unique key, and equal distances are ordered by that of the side being searched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilewright.functions.geometry import BOUNDS, Box, located
-from tilewright.operators.blocks import BLOCK_BITS, PLANE, Blocks, Space, number_sites_and_probes
-from tilewright.plans.joins import shuffle_width
+from tilewright.kernels.searches import PLANE, Nearest, Space
+from tilewright.operators.patches import Patches
 from tilewright.plans.windows import top_rows
 
 EARTH_RADIUS_KM = 6371.0
 GLOBE = Box(-90.0, -180.0, 90.0, 180.0)
 
-_UNIT_SPHERE = Space.of_points("unit_x", "unit_y", "unit_z")
+_UNIT_AXES = ("unit_x", "unit_y", "unit_z")
+_UNIT_SPHERE = Space(_UNIT_AXES, _UNIT_AXES, _UNIT_AXES)
 _RECTANGLES = Space(("x", "y"), ("xmin", "ymin"), ("xmax", "ymax"))
-_PROBE_RUN_BITS = 8
-
 
-def nearest_join(probes: DataFrame, points: DataFrame, k: int | Column, key: str = "point_id") -> DataFrame:
-    """Each probe's ``k`` nearest points, with ``rank`` and ``dist``. Equal distances are ordered by ``key``.
-
-    ``k`` may be a column of the probes. The result has the columns of both sides except ``x`` and ``y``.
-    """
-    return _nearest_sites(located(probes), located(points), k, key, PLANE)
 
-
-def nearest_other_points(points: DataFrame, k: int, key: str = "point_id", keep_unmatched: bool = False) -> DataFrame:
-    """Each point's ``k`` nearest other points: ``key``, ``neighbor_id``, ``rank`` and ``dist``.
-
-    With ``keep_unmatched``, a point that is all alone gets one row of nulls.
-    """
-    probes = located(points).select(key, "x", "y")
-    sites = probes.withColumnRenamed(key, "neighbor_id")
-    return _nearest_sites(probes, sites, k, "neighbor_id", PLANE, key, keep_unmatched)
+def nearest_join(
+    probes: DataFrame, points: DataFrame, k: int | Column, probe_key: str = "probe_id", point_key: str = "point_id"
+) -> DataFrame:
+    """Each probe's ``k`` nearest points, or all of them if there are fewer. ``k`` may be a column of the probes."""
+    return _nearest_sites(located(probes), located(points), k, probe_key, point_key)
 
 
-def nearest_join_on_globe(probes: DataFrame, points: DataFrame, k: int | Column, key: str = "point_id") -> DataFrame:
+def nearest_join_on_globe(
+    probes: DataFrame, points: DataFrame, k: int | Column, probe_key: str = "probe_id", point_key: str = "point_id"
+) -> DataFrame:
     """``nearest_join`` by great-circle distance ``dist_km``, with ``x`` as latitude and ``y`` as longitude.
 
     The search runs on straight lines through the globe. They order points as arcs do, and need no special case
@@ -51,22 +44,35 @@ def nearest_join_on_globe(probes: DataFrame, points: DataFrame, k: int | Column,
     def on_sphere(rows: DataFrame) -> DataFrame:
         lat, lon = F.radians("x"), F.radians("y")
         unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-        return rows.where(GLOBE.holds_point()).withColumns(dict(zip(_UNIT_SPHERE.axes, unit)))
+        return rows.where(GLOBE.holds_point()).withColumns(dict(zip(_UNIT_AXES, unit)))
 
-    chords = _nearest_sites(on_sphere(probes), on_sphere(points), k, key, _UNIT_SPHERE)
+    chords = _nearest_sites(on_sphere(probes), on_sphere(points), k, probe_key, point_key, _UNIT_SPHERE)
     arc = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("dist") / 2, F.lit(1.0)))
     return chords.withColumn("dist_km", arc).drop("dist")
 
 
-def nearest_rects(
-    points: DataFrame, rects: DataFrame, k: int | Column = 1, key: str = "rect_id", keep_unmatched: bool = False
+def nearest_other_points(
+    points: DataFrame, k: int, key: str = "point_id", keep_unmatched: bool = False, tolerance: float = 0.0
 ) -> DataFrame:
-    """``nearest_join`` from points to rectangles. ``dist`` is 0 for a rectangle that holds the point.
+    """Each point's ``k`` nearest other points, as ``neighbor_id``.
 
-    With ``keep_unmatched``, each point gets one row of nulls if there are no rectangles.
+    With ``keep_unmatched``, a point that is all alone gets one row of nulls. A ``tolerance`` is the share of rows that
+    may name a farther point than they should. If the search can keep to it in one pass, it skips the second.
     """
+    probes = located(points).select(key, "x", "y")
+    sites = probes.withColumnRenamed(key, "neighbor_id")
+    return _nearest_sites(
+        probes, sites, k, key, "neighbor_id", skip_self=True, keep_unmatched=keep_unmatched, tolerance=tolerance
+    )
+
+
+def nearest_rects(
+    points: DataFrame, rects: DataFrame, k: int | Column = 1, point_key: str = "point_id", rect_key: str = "rect_id"
+) -> DataFrame:
+    """Each point's ``k`` nearest rectangles, at distance 0 if they hold it. Without rectangles, one row of nulls."""
     centres = {axis: F.col(low) / 2 + F.col(high) / 2 for axis, low, high in zip("xy", BOUNDS[:2], BOUNDS[2:])}
-    return _nearest_sites(located(points), rects.withColumns(centres), k, key, _RECTANGLES, None, keep_unmatched)
+    sites = rects.withColumns(centres)
+    return _nearest_sites(located(points), sites, k, point_key, rect_key, _RECTANGLES, keep_unmatched=True)
 
 
 def vote_labels(points: DataFrame, label: Column, k: int, key: str = "point_id") -> DataFrame:
@@ -74,94 +80,54 @@ def vote_labels(points: DataFrame, label: Column, k: int, key: str = "point_id")
 
     The label with the most ``votes`` wins, and among those the one with the nearest voter.
     """
-    labelled = located(points).select(key, "x", "y", label.alias("label"))
-    unknown = labelled.where("label IS NULL").drop("label")
-    voters = labelled.where("label IS NOT NULL").withColumnRenamed(key, "voter_id")
-    ballots = _nearest_sites(unknown, voters, k, "voter_id", PLANE, keep_unmatched=True)
-    tally = ballots.groupBy(key, "label").agg(F.count("label").cast("int").alias("votes"), F.min("rank").alias("first"))
-    winners = top_rows(tally, [F.desc("votes"), "first"], 1, by=[key])
-    return winners.select(key, F.col("label").alias("predicted"), "votes")
+    labelled = located(points).select(key, "x", "y", label.alias("predicted"))
+    unknown = labelled.where("predicted IS NULL").drop("predicted")
+    voters = labelled.where("predicted IS NOT NULL").withColumnRenamed(key, "voter_id")
+    ballots = _nearest_sites(unknown, voters, k, key, "voter_id", keep_unmatched=True).repartition(key)
+    votes = F.count("predicted").cast("int").alias("votes")
+    tally = ballots.groupBy(key, "predicted").agg(votes, F.min("rank").alias("first_voter"))
+    return top_rows(tally, [F.desc("votes"), "first_voter"], 1, by=[key]).select(key, "predicted", "votes")
 
 
 def _nearest_sites(
     probes: DataFrame,
     sites: DataFrame,
     k: int | Column,
-    key: str,
-    space: Space,
-    own_key: str | None = None,
+    probe_key: str,
+    site_key: str,
+    space: Space = PLANE,
+    *,
+    skip_self: bool = False,
     keep_unmatched: bool = False,
+    tolerance: float = 0.0,
 ) -> DataFrame:
-    """The join behind all of the above.
-
-    A probe never matches the site whose ``key`` equals its ``own_key``. With ``keep_unmatched``, probes get one
-    row of nulls when there is no site for them.
-    """
-    coordinates = {"x", "y", *space.axes, *space.lows, *space.highs}
-    probe_payload = [name for name in probes.columns if name not in coordinates]
-    site_payload = [name for name in sites.columns if name not in coordinates]
+    def payload(rows: DataFrame, key: str) -> T.StructType:
+        dropped = {key, "x", "y", *space.axes, *space.lows, *space.highs}
+        return T.StructType([rows.schema[key], *(field for field in rows.schema if field.name not in dropped)])
 
     probes = probes.withColumn("_k", F.lit(k)).where("_k > 0")
-    largest_k = k if isinstance(k, int) else probes.agg(F.max("_k")).first()[0] or 0
-    skipped = 1 if own_key else 0
-    # Of sites at one position, only those with the lowest keys can ever be chosen.
-    position = list(dict.fromkeys(space.lows + space.highs))
-    eligible = top_rows(sites, [key], max(largest_k, 0) + skipped, by=position).drop("rank")
-    numbered, probes = number_sites_and_probes(eligible, probes)
-    if numbered.n_rows <= skipped:
-        nulls = {**{name: sites.schema[name].dataType for name in site_payload}, "rank": "int", "dist": "double"}
-        unmatched = probes.select(*probe_payload, *(F.lit(None).cast(kind).alias(name) for name, kind in nulls.items()))
-        return unmatched if keep_unmatched else unmatched.limit(0)
-
-    blocks = Blocks(numbered, space)
-    # Runs of consecutive probes stay together, so that a task keeps visiting the same few blocks.
-    probes = probes.select(
-        *probe_payload,
-        *(F.col(axis).alias(name) for axis, name in zip(space.axes, space.probe_axes)),
-        F.shiftright("probe", _PROBE_RUN_BITS).alias("_run"),
-        "probe",
-        "home",
-        "_k",
-        F.least(F.col("_k").cast("bigint") + skipped, F.lit(numbered.n_rows)).alias("_needed"),
-    ).repartition(shuffle_width(probes.sparkSession), "_run")
-
-    frontier = _with_first_bound(probes, blocks, space).withColumn("parent", blocks.top_parent("home")).drop("home")
-    carried = [name for name in frontier.columns if name != "parent"]
-    for level in blocks.levels():
-        reached = frontier.join(level.hinted(), "parent").where(blocks.space.nearest() <= F.col("_bound"))
-        frontier = _tightened(reached, blocks.space).select(*carried, F.col("block").alias("parent"))
-
-    candidates = frontier.join(blocks.sites.hinted(), "parent").withColumn("dist", space.nearest())
-    candidates = candidates.where("dist <= _bound")
-    if own_key:
-        candidates = candidates.where(F.col(key) != F.col(own_key))
-    ranked = candidates.withColumn("rank", F.row_number().over(_per_probe().orderBy("dist", key))).where("rank <= _k")
-    return ranked.select(*probe_payload, *site_payload, "rank", F.sqrt("dist").alias("dist"))
-
-
-def _with_first_bound(probes: DataFrame, blocks: Blocks, space: Space) -> DataFrame:
-    """Add ``_bound``: the k-th smallest squared distance among the sites on both sides of a probe on the curve."""
-    first, last = "greatest(home - _needed, 0)", "home + _needed - 1"
-    parents = f"sequence(shiftright({first}, {BLOCK_BITS}), shiftright({last}, {BLOCK_BITS}))"
-    return (
-        probes.withColumn("parent", F.explode(F.expr(parents)))
-        .join(blocks.sites.hinted(), "parent")
-        .where(f"slot >= {first} AND slot <= {last}")
-        .select(*probes.columns, space.nearest().alias("_bound"))
-        .withColumn("_place", F.row_number().over(_per_probe().orderBy("_bound")))
-        .where("_place = _needed")
-        .drop("_place")
-    )
-
-
-def _tightened(reached: DataFrame, space: Space) -> DataFrame:
-    """Lower each probe's bound to the smallest distance within which whole blocks hold enough sites."""
-    reached = reached.withColumn("_far", space.farthest())
-    sites_within = F.sum("n_sites").over(_per_probe().orderBy("_far").rowsBetween(Window.unboundedPreceding, 0))
-    enough = reached.withColumn("_far", F.when(sites_within >= F.col("_needed"), F.col("_far")))
-    bounded = enough.withColumn("_bound", F.least("_bound", F.min("_far").over(_per_probe())))
-    return bounded.where(space.nearest() <= F.col("_bound"))
-
-
-def _per_probe() -> WindowSpec:
-    return Window.partitionBy("_run", "probe")
+    of_probe, of_site = payload(probes, probe_key), payload(sites, site_key)
+    of_match = [*of_site, T.StructField("rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
+
+    def condense(rows: DataFrame) -> DataFrame:
+        """Of the sites at one position, only those with the lowest keys can ever be chosen."""
+        largest_k = probes.agg(F.max("_k")).first()[0] or 0
+        position = list(dict.fromkeys(space.lows + space.highs))
+        return top_rows(rows, [site_key], largest_k + skip_self, by=position).drop("rank")
+
+    patches = Patches.cut(probes.withColumn("_bound", F.lit(math.inf)), sites, space, condense)
+    if patches.n_sites <= skip_self:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in of_match)
+        return probes.select(*of_probe.names, *nulls).where(F.lit(keep_unmatched)).drop("_k")
+
+    search = Nearest(space, of_probe.names, of_site.names, skip_self)
+    home = patches.search_at_home(search, T.StructType([*of_probe, *of_match]))
+    all_served = isinstance(k, int) and home.n_findings == patches.n_probes * k
+    if all_served and home.n_open <= tolerance * home.n_findings:
+        matches = home.findings.drop("_open")
+    else:
+        contenders = home.findings.where("_open").drop("_open").unionByName(patches.search_on_visits(search, home))
+        rank = F.row_number().over(Window.partitionBy(probe_key).orderBy("dist", site_key))
+        settled = home.findings.where("NOT _open").drop("_open")
+        matches = settled.unionByName(contenders.withColumn("rank", rank).where("rank <= _k"))
+    return matches.withColumn("dist", F.sqrt("dist")).drop("_k")

@@ -29,7 +29,7 @@ def overlapping_pairs(rects: DataFrame, key: str) -> DataFrame:
         return tiles.withColumnsRenamed({name: name + suffix for name in cornered.columns})
 
     first_strips = tiles_of_spans(tiling.spans(cornered).where("tile_x = first_x"))
-    all_tiles = sized_tiles(cornered, tiling, F.sequence("first_y", "last_y"))
+    all_tiles = sized_tiles(cornered, tiling)
     return (
         skew_safe_join(suffixed(first_strips, "_a"), all_tiles.narrowed(suffixed(all_tiles.rows, "_b")), TILE)
         .where("xmin_a <= xmax_b AND ymin_a <= ymax_b AND ymin_b <= ymax_a")

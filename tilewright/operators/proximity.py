@@ -1,27 +1,32 @@
 """Points within a fixed distance of each other: neighbour counts and density-based clusters.
 
-Neither forms all close pairs, which are quadratic in a dense place. A block of points that lies wholly within
-reach is taken as one row, and only the blocks that a point's circle cuts through are opened.
+Neither forms all close pairs, which are quadratic in a dense place. A box of points that lies wholly within reach is
+taken at once, and only the boxes that a point's circle cuts are opened.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilewright.functions.geometry import located, power_of_two_below, snapped
-from tilewright.operators.blocks import PLANE, Blocks, number_sites
+from tilewright.kernels.searches import PLANE, LabelsWithinReach, WeightWithinReach, WithinReach
 from tilewright.operators.components import connected_components
+from tilewright.operators.patches import Patches
 from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize
 
+_FINDINGS = T.StructType([T.StructField(name, T.LongType()) for name in ("seeker", "found")])
+_SQUARE = ["square_x", "square_y"]
+
 
 def neighbor_counts(points: DataFrame, radius: float, key: str = "point_id") -> DataFrame:
-    """``key`` and ``n_neighbors``, the number of other points within ``radius``, coincident ones included."""
-    sites = number_sites(located(points).select(key, "x", "y"))
-    return _close_counts(sites, radius).select(key, (F.col("n_close") - 1).alias("n_neighbors"))
+    """The integer ``key`` and ``n_neighbors``, the number of other points within ``radius``."""
+    found = _search(_self_patches(_seekers(points, key)), WeightWithinReach(radius))
+    return found.groupBy(F.col("seeker").alias(key)).agg((F.sum("found") - 1).alias("n_neighbors"))
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int, key: str = "point_id") -> DataFrame:
@@ -30,72 +35,55 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, key: str
     A ``core`` point has at least ``min_points`` points within ``radius``, itself included. Chains of close core
     points form a cluster, named by its lowest core key. A ``border`` point is close to a core point and joins the
     lowest such cluster. The rest is ``noise``, without a cluster.
+
+    The graph that is searched for chains has a node per *clique*, not per point: the core points of a square so small
+    that they are all close to each other. A clique has a few dozen links at most, however dense it is.
     """
-    sites = number_sites(located(points).select(key, "x", "y"))
-    counted = materialize(_close_counts(sites, radius))
-    cores = materialize(_with_clique(counted.where(F.col("n_close") >= min_points), radius, key))
-    others = counted.where(F.col("n_close") < min_points)
-
-    # A core point searches on behalf of its clique, and any other point for itself.
-    seekers = cores.select("slot", "x", "y", F.col("clique").alias("seeker"), F.lit(True).alias("is_core")).unionByName(
-        others.where("n_close > 1").select("slot", "x", "y", F.col(key).alias("seeker"), F.lit(False).alias("is_core"))
-    )
-    blocks = Blocks(sites.narrowed(cores.select("slot", "x", "y", F.col("clique").alias("lowest"))), lowest="lowest")
-    contacts = _within_reach(seekers, blocks, radius, F.col("lowest"), F.col("lowest"), compact_only=True)
-    contacts = materialize(contacts.select("seeker", "is_core", F.col("found").alias("clique")).distinct())
-    components = connected_components(contacts.where("is_core").select("seeker", "clique"))
-
-    memberships = (
-        cores.select(key, F.lit(True).alias("is_core"), "clique")
-        .unionByName(contacts.where("NOT is_core").withColumnRenamed("seeker", key))
-        .withColumnRenamed("clique", "node")
-    )
-    clustered = skew_safe_join(memberships, components, ["node"], "left")
+    probes = _seekers(points, key)
+    patches = _self_patches(probes)
+    counted = materialize(
+        _search(patches, WeightWithinReach(radius, enough=min_points))
+        .unionByName(probes, allowMissingColumns=True)
+        .groupBy("seeker")
+        .agg(F.sum("found").alias("n_close"), F.max("x").alias("x"), F.max("y").alias("y"))
+    ).withColumn("is_core", F.col("n_close") >= min_points)
+
+    side = power_of_two_below(radius / math.sqrt(2))
+    cores = counted.where("is_core").withColumns({name: snapped(axis, side) for name, axis in zip(_SQUARE, "xy")})
+    cliques = Sized.store(cores.groupBy(*_SQUARE).agg(F.min("seeker").alias("node")))
+    cores = materialize(skew_safe_join(cores, cliques, _SQUARE).select("seeker", "node", "x", "y"))
+
+    # Core points search on behalf of their clique, and the others for themselves.
+    others = counted.where("NOT is_core AND n_close > 1").select(*probes.columns)
+    seekers = cores.selectExpr("node AS seeker", "x", "y").unionByName(others)
+    sites = cores.selectExpr("x", "y", "node AS _label")
+    patches = Patches.cut(seekers, sites, PLANE, lambda rows: rows.distinct(), patches.tiling)
+    contacts = materialize(_search(patches, LabelsWithinReach(radius)))
+    names = cliques.narrowed(cliques.rows.selectExpr("node AS seeker"))
+    components = connected_components(skew_safe_join(contacts, names, ["seeker"], "left_semi"))
+
+    # A clique's contacts all lie in its own cluster, so they do no harm to the core point that it is named after.
+    ties = cores.select("seeker", "node").unionByName(contacts.withColumnRenamed("found", "node"))
     role = F.when(F.max("is_core"), "core").when(F.count("node") > 0, "border").otherwise("noise")
     return (
-        clustered.unionByName(others.select(key), allowMissingColumns=True)
-        .groupBy(key)
+        skew_safe_join(ties, components, ["node"], "left")
+        .unionByName(counted.select("seeker", "is_core"), allowMissingColumns=True)
+        .groupBy(F.col("seeker").alias(key))
         .agg(role.alias("role"), F.min(F.coalesce("component", "node")).alias("cluster_id"))
     )
 
 
-def _close_counts(sites: Sized, radius: float) -> DataFrame:
-    """Add ``n_close``, the number of sites within ``radius``, to each site."""
-    reached = _within_reach(sites.rows, Blocks(sites), radius, F.col("n_sites"), F.lit(1))
-    return reached.groupBy(*sites.rows.columns).agg(F.sum("found").alias("n_close"))
+def _seekers(points: DataFrame, key: str) -> DataFrame:
+    return located(points).select(F.col(key).cast("bigint").alias("seeker"), "x", "y")
 
 
-def _with_clique(cores: DataFrame, radius: float, key: str) -> DataFrame:
-    """Add ``clique``, the lowest key in a square so small that all its points are close to each other."""
-    side = power_of_two_below(radius / math.sqrt(2))
-    square = {"square_x": snapped("x", side), "square_y": snapped("y", side)}
-    in_squares = cores.withColumns(square)
-    cliques = Sized.store(in_squares.groupBy(*square).agg(F.min(key).alias("clique")))
-    return skew_safe_join(in_squares, cliques, list(square)).drop(*square)
+def _self_patches(seekers: DataFrame) -> Patches:
+    def weighted(sites: DataFrame) -> DataFrame:
+        return sites.groupBy("x", "y").agg(F.count("*").alias("_weight"))
 
+    return Patches.cut(seekers, seekers.select("x", "y"), PLANE, weighted)
 
-def _within_reach(
-    probes: DataFrame, blocks: Blocks, radius: float, of_block: Column, of_site: Column, compact_only: bool = False
-) -> DataFrame:
-    """Split the sites within ``radius`` of each probe into whole blocks and single sites, one row for each.
 
-    ``found`` is the integer ``of_block`` or ``of_site``. With ``compact_only``, a block is taken whole only if
-    its sites are also within ``radius`` of each other.
-    """
-    limit = radius * radius
-    renamed = {name: f"probe_{name}" for name in probes.columns}
-    frontier = probes.withColumnsRenamed(renamed).withColumns(
-        {"open": blocks.top_parent("probe_slot"), "found": F.lit(None).cast("bigint")}
-    )
-    whole = blocks.space.farthest() <= limit
-    if compact_only:
-        whole &= F.expr("(high_x - low_x) * (high_x - low_x) + (high_y - low_y) * (high_y - low_y)") <= limit
-    steps = [(level, blocks.space, F.when(whole, of_block), F.col("block")) for level in blocks.levels()]
-    for level, space, value, child in [*steps, (blocks.sites, PLANE, of_site, F.col("slot"))]:
-        in_reach = (F.col("open") == F.col("parent")) & (space.nearest() <= limit)
-        joined = frontier.join(level.hinted(), in_reach, "left").where("coalesce(found, parent) IS NOT NULL")
-        settled = joined.withColumn("found", F.coalesce("found", value))
-        # Settled rows ride through the remaining joins on keys that match nothing and do not pile up.
-        still_open = F.when(F.col("found").isNull(), child).otherwise(-1 - F.col("probe_slot"))
-        frontier = settled.select(*renamed.values(), "found", still_open.alias("open"))
-    return frontier.select(*(F.col(new).alias(old) for old, new in renamed.items()), "found")
+def _search(patches: Patches, search: WithinReach) -> DataFrame:
+    home = patches.search_at_home(search, _FINDINGS)
+    return home.findings.drop("_open").unionByName(patches.search_on_visits(search, home))

@@ -8,10 +8,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewright.functions.ordering import with_count_at_or_below
 from tilewright.functions.statistics import two_sided_p_value
 from tilewright.operators.cube import Cube
 from tilewright.operators.hotspots import score_all_cells
+from tilewright.plans.expressions import with_count_at_or_below
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import materialize
 from tilewright.plans.windows import with_running_total
@@ -41,7 +41,8 @@ def permutation_p_values(cube: Cube, draws: int = 9999, seed: int = 0) -> DataFr
     """
     cube = cube.stored()
     members = materialize(_random_neighborhoods(cube, draws, seed))
-    totals = members.where("position = size - 1").groupBy("size").agg(F.sort_array(F.collect_list("total")).alias("totals"))
+    one_per_draw = members.where("position = size - 1")
+    totals = one_per_draw.groupBy("size").agg(F.sort_array(F.collect_list("total")).alias("totals"))
     own_draws = members.groupBy("cell", "size").agg(F.collect_list("total").alias("own_totals"))
 
     cells = cube.neighborhoods(also=cube.all_cells()).select(

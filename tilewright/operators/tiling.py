@@ -4,6 +4,8 @@ Every tiling cuts x into *strips* (``tile_x``) and each strip into tiles (``tile
 has a smaller tile number, and the outer tiles are unbounded. A point has one tile, and a rectangle has all tiles
 from that of its lower bounds to that of its upper bounds. So the two meet in exactly one tile if the rectangle
 holds the point, and a join needs no step to remove duplicates.
+
+Tile numbers are 32-bit integers wherever they are bounded, because Spark packs two of those into one fast join key.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import Box, point_bounds
-from tilewright.functions.ordering import with_count_at_or_below
+from tilewright.plans.expressions import with_count_at_or_below
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import materialize
 
@@ -27,7 +29,6 @@ TILE = ("tile_x", "tile_y")
 SPAN = ("first_x", "last_x", "first_y", "last_y")
 
 MAX_STRIPS = 1 << 15
-_SAMPLED_POINTS_PER_TILE = 8
 
 
 class Tiling(ABC):
@@ -89,10 +90,8 @@ class EqualAxis:
     bounded: bool = True
 
     def step_of(self, value: Column) -> Column:
-        if self.high == self.low:
-            return F.floor(value * 0.0)
-        step = F.floor((value - self.low) / (self.high - self.low) * self.count)
-        return F.greatest(F.least(step, F.lit(self.count - 1)), F.lit(0)) if self.bounded else step
+        step = F.floor((value - self.low) / (self.high - self.low or math.inf) * self.count)
+        return F.greatest(F.least(step, F.lit(self.count - 1)), F.lit(0)).cast("int") if self.bounded else step
 
     def start_of(self, step: Column) -> Column:
         return step * (self.high / self.count - self.low / self.count) + self.low
@@ -115,15 +114,6 @@ class EqualTiling(Tiling):
         axis = EqualAxis(0.0, side, 1, bounded=False)
         return cls(axis, axis)
 
-    @classmethod
-    def for_spread(cls, spread: Spread, points_per_tile: int = 4) -> EqualTiling:
-        """Tiles over the bulk of the points, as many as give the wanted average load."""
-        return cls.over(spread.box, strips_for(spread.n_points / points_per_tile))
-
-    @property
-    def bounded(self) -> bool:
-        return self.x_axis.bounded and self.y_axis.bounded
-
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
         return rows.withColumns({result: self.x_axis.step_of(F.col(x)) for result, x in x_columns.items()})
 
@@ -143,10 +133,10 @@ class BalancedTiling(Tiling):
     """One row per strip: ``tile_x`` and the sorted array ``y_cuts``."""
 
     @classmethod
-    def fit(cls, points: DataFrame, points_per_tile: int = 32) -> BalancedTiling:
-        """Choose the number of tiles from the number of points, and the cuts from a sample."""
-        per_axis = strips_for(points.count() / points_per_tile)
-        fraction = min(1.0, _SAMPLED_POINTS_PER_TILE / points_per_tile)
+    def fit(cls, points: DataFrame, n_points: int, n_tiles: float, samples_per_tile: int = 8) -> BalancedTiling:
+        """About ``n_tiles`` tiles, with cuts taken from a sample of the ``n_points`` points."""
+        per_axis = strips_for(n_tiles)
+        fraction = min(1.0, samples_per_tile * per_axis**2 / max(n_points, 1))
         return cls.with_strips(points.select("x", "y").sample(fraction, seed=0), per_axis)
 
     @classmethod
@@ -156,7 +146,7 @@ class BalancedTiling(Tiling):
             raise ValueError(f"a balanced tiling needs at least two strips, not {per_axis}")
         x_cuts = points.agg(_quantiles("x", per_axis)).first()[0] or [0.0] * (per_axis - 1)
         in_strips = _with_buckets(points, x_cuts, tile_x="x").select("tile_x", "y")
-        every_strip = points.sparkSession.range(per_axis, numPartitions=1).toDF("tile_x")
+        every_strip = points.sparkSession.range(per_axis, numPartitions=1).selectExpr("CAST(id AS INT) AS tile_x")
         y_cuts = (
             in_strips.unionByName(every_strip, allowMissingColumns=True)
             .groupBy("tile_x")
@@ -165,11 +155,15 @@ class BalancedTiling(Tiling):
         # Sketches depend on the order of merging, and both sides of a join must see the very same cuts.
         return cls(x_cuts, Sized.at_most(materialize(y_cuts), per_axis, n_values=per_axis))
 
+    @property
+    def per_axis(self) -> int:
+        return len(self.x_cuts) + 1
+
     def tiles(self) -> DataFrame:
         """Every tile with its ``x_from``, ``x_to``, ``y_from`` and ``y_to``, which are null where unbounded."""
         x_cuts = _double_array(self.x_cuts)
-        tiles = self.y_cuts.rows.withColumn("tile_y", F.expr("explode(sequence(0L, size(y_cuts)))"))
-        x, y = (F.col(name).cast("int") for name in TILE)
+        tiles = self.y_cuts.rows.withColumn("tile_y", F.expr("explode(sequence(0, size(y_cuts)))"))
+        x, y = map(F.col, TILE)
         return tiles.select(
             *TILE,
             F.get(x_cuts, x - 1).alias("x_from"),
@@ -183,8 +177,7 @@ class BalancedTiling(Tiling):
 
     def _with_tiles_in_strip(self, rows: DataFrame, **y_columns: str) -> DataFrame:
         with_cuts = rows.join(self.y_cuts.hinted(), "tile_x")
-        tiles = with_count_at_or_below(with_cuts, "y_cuts", len(self.x_cuts), **y_columns).drop("y_cuts")
-        return tiles.withColumns({result: F.col(result).cast("bigint") for result in y_columns})
+        return with_count_at_or_below(with_cuts, "y_cuts", len(self.x_cuts), **y_columns).drop("y_cuts")
 
 
 @dataclass(frozen=True)
@@ -249,5 +242,5 @@ def _with_buckets(rows: DataFrame, cuts: Sequence[float], **columns: str) -> Dat
         with_repeats = _double_array([0, *(bisect.bisect_right(cuts, cut) for cut in distinct)])
         numbers = {result: F.get(with_repeats, number.cast("int")) for result, number in numbers.items()}
     # A key that cannot be null spares a join the null check, which would run the search a second time.
-    numbers = {result: F.coalesce(number.cast("bigint"), F.lit(-1)) for result, number in numbers.items()}
+    numbers = {result: F.coalesce(number.cast("int"), F.lit(-1)) for result, number in numbers.items()}
     return bucketizer.transform(rows).withColumns(numbers)

@@ -20,6 +20,9 @@ BROADCAST_BYTES_SETTING = "spark.tilewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 8
 
+# Slices are placed by a hash, so several small ones fill the tasks more evenly than one of full size.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -110,15 +113,17 @@ def salted_join(
     # Each side has fewer hot keys than the shuffle has tasks.
     slices = F.broadcast(left.sparkSession.createDataFrame(pa.table(table)))
 
+    salt_keys = ["_left_salt", "_right_salt"]
+
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         salts = {
             f"_{own}_salt": F.pmod(row_spread(rows), F.expr(f"coalesce(_{own}_slices, 1)")),
             f"_{other}_salt": F.expr(f"explode(sequence(0, coalesce(_{other}_slices, 1) - 1))"),
         }
-        keyed = rows.withColumn("_key", F.xxhash64(*keys))
-        return keyed.join(slices, "_key", "left").withColumns(salts).drop(*table)
+        sliced = rows.withColumn("_key", F.xxhash64(*keys)).join(slices, "_key", "left").withColumns(salts)
+        # Equal rows compress so well that adaptive execution would merge the slices again, unless their number is set.
+        return sliced.drop(*table).repartition(shuffle_width(rows.sparkSession), *keys, *salt_keys)
 
-    salt_keys = ["_left_salt", "_right_salt"]
     partner = salted(right, "right", "left").hint("merge")
     return salted(left, "left", "right").join(partner, [*keys, *salt_keys], how).drop(*salt_keys)
 
@@ -135,4 +140,5 @@ def _slices_per_hot_key(rows: DataFrame, keys: Sequence[str], sample_fraction: f
     # The roll-up adds the size of the whole sample under the key None.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(width + 1).collect())
     total = counts.pop(None, 0)
-    return {key: math.ceil(count * width / total) for key, count in counts.items() if count * width > total}
+    loads = {key: count * width / total for key, count in counts.items()}
+    return {key: math.ceil(load * _SLICES_PER_TASK) for key, load in loads.items() if load > 1}

@@ -6,7 +6,6 @@ import tempfile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tilewright.sources.filesystem import FileSystem
 
@@ -44,13 +43,3 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
-
-
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    After ``withColumns``, the optimizer copies an expression into every later filter that uses it. It never
-    does that with the output of a generator.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))

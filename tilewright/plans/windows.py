@@ -41,7 +41,8 @@ def with_running_total(rows: DataFrame, position: str, value: str, result: str)
     """Add the total of ``value`` up to each row. ``position`` holds distinct, non-negative integers."""
     rows = rows.withColumn("_stretch", F.expr(f"{position} DIV {_POSITIONS_PER_TASK}"))
     totals = rows.groupBy("_stretch").agg(F.sum(value).alias("_total"))
-    offsets = totals.select("_stretch", (F.sum("_total").over(Window.orderBy("_stretch")) - F.col("_total")).alias("_offset"))
+    before = F.sum("_total").over(Window.orderBy("_stretch")) - F.col("_total")
+    offsets = totals.select("_stretch", before.alias("_offset"))
     within = F.sum(value).over(Window.partitionBy("_stretch").orderBy(position))
     return rows.join(offsets, "_stretch").withColumn(result, F.col("_offset") + within).drop("_stretch", "_offset")
 

@@ -61,4 +61,4 @@ def delivered_files(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 
 def delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_points(spark, delivered_files(spark, data_dir, "point_lines")).rows
+    return read_points(spark.read, delivered_files(spark, data_dir, "point_lines")).rows

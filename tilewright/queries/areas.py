@@ -31,7 +31,7 @@ QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {_AREA}, rect_id) = 1
 def nearest_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest postal area of each landmark that lies in none."""
     points, rects = inputs.landmarks(spark, data_dir), inputs.postal_areas(spark, data_dir)
-    found = nearest_rects(points, rects, keep_unmatched=True)
+    found = nearest_rects(points, rects)
     return found.where("dist IS DISTINCT FROM 0").select("point_id", "rect_id", "dist")
 
 
@@ -114,7 +114,8 @@ SELECT rect_id, n AS n_points, w AS neighbor_count, s AS neighbor_sum, {sql.GI_S
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and passengers between every two city zones. An end that lies in no zone has a null one."""
     ends = {"from_zone": ("pickup_lat", "pickup_lon"), "to_zone": ("dropoff_lat", "dropoff_lon")}
-    trips = areas.with_zones(read_table(spark, data_dir, "taxi_trips"), inputs.city_zones(spark, data_dir), "zone_id", ends)
+    trips = read_table(spark, data_dir, "taxi_trips")
+    trips = areas.with_zones(trips, inputs.city_zones(spark, data_dir), "zone_id", ends)
     return trips.groupBy(*ends).agg(
         F.count("*").alias("n_trips"), F.sum(F.greatest("passengers", F.lit(0))).alias("passengers")
     )

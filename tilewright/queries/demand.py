@@ -45,7 +45,7 @@ FROM (FROM range(200) a(i), range(275) b(j)) LEFT JOIN sums USING (i, j)
 def nearest_stand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxi stand's demand and reach, if each pickup in the city went to the nearest stand."""
     stands = read_table(spark, data_dir, "taxi_stands").selectExpr("stand_id", "lat AS x", "lon AS y")
-    demand = catchments(inputs.pickups(spark, data_dir), stands, CITY_AREA, "stand_id")
+    demand = catchments(inputs.pickups(spark, data_dir).where(CITY_AREA.holds_point()), stands, "stand_id")
     return demand.withColumnRenamed("n_points", "n_pickups")
 
 
@@ -53,7 +53,8 @@ NEAREST_STAND_DEMAND_SQL = f"""
 WITH pickups AS (
     SELECT row_number() OVER () AS pickup, pickup_lat AS x, pickup_lon AS y FROM taxi_trips WHERE {sql.in_city()}),
 stands AS (SELECT stand_id, lat AS x, lon AS y FROM taxi_stands WHERE {sql.finite('lat', 'lon')}),
-best AS (SELECT min({{'d2': {sql.distance2('p', 's')}, 'id': stand_id}}) AS stand FROM pickups p, stands s GROUP BY pickup)
+best AS (
+    SELECT min({{'d2': {sql.distance2('p', 's')}, 'id': stand_id}}) AS stand FROM pickups p, stands s GROUP BY pickup)
 SELECT stand_id, count(stand.id) AS n_pickups, avg(sqrt(stand.d2)) AS mean_dist, max(sqrt(stand.d2)) AS max_dist
 FROM taxi_stands LEFT JOIN best ON stand_id = stand.id GROUP BY stand_id
 """

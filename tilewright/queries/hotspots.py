@@ -13,7 +13,12 @@ from tilewright.jobs.hotspot_report import write_hotspot_report
 from tilewright.operators import grid
 from tilewright.operators.cube import Cube
 from tilewright.operators.grid import CITY_AREA, CITY_GRID, Grid
-from tilewright.operators.hotspots import TOP_CELLS, hottest_cells, hottest_cells_from_sample
+from tilewright.operators.hotspots import (
+    TOP_CELLS,
+    hottest_cells,
+    hottest_cells_from_sample,
+    hottest_cells_of_sparse_cube,
+)
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import _inputs as inputs
@@ -63,7 +68,7 @@ FROM pickups JOIN scores ON lat_idx = i AND lon_idx = j AND day_idx = t WHERE {s
 def hotspots_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot spots by street and hour: cells of 0.001 degrees over the first quarter, 475 million in all."""
     cube = grid.hourly_cube(inputs.pickups(spark, data_dir), replace(CITY_GRID, step=0.001), inputs.FIRST_QUARTER)
-    return hottest_cells(cube).select("rank", *cube.index, "z")
+    return hottest_cells_of_sparse_cube(cube).select("rank", *cube.index, "z")
 
 
 # The grid is too large to list. Among cells with nothing around them, corners score highest and edges next.

@@ -18,7 +18,7 @@ from tilewright.sources.csv_files import read_rects
 def _join_files(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     # The points are read more than once, and parsing them is the costly part.
     points = materialize(inputs.delivered_points(spark, data_dir))
-    rects = read_rects(spark, inputs.delivered_files(spark, data_dir, "rect_lines")).rows
+    rects = read_rects(spark.read, inputs.delivered_files(spark, data_dir, "rect_lines")).rows
     return count_with(points, rects, strategy).rows
 
 

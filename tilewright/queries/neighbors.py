@@ -41,8 +41,9 @@ KNN_SEARCH_INDEXED_SQL = KNN_SEARCH_SQL
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every probe, as many nearest landmarks as it asks for, or five if it does not say."""
+    probes = read_table(spark, data_dir, "query_points").drop("radius")
     k = F.coalesce("k", F.lit(inputs.N_NEIGHBORS))
-    found = nearest.nearest_join(read_table(spark, data_dir, "query_points"), inputs.landmarks(spark, data_dir), k)
+    found = nearest.nearest_join(probes, inputs.landmarks(spark, data_dir), k)
     return found.select("probe_id", "rank", "point_id", "dist")
 
 
@@ -61,14 +62,15 @@ def knn_join_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("probe_id", "rank", "point_id", "dist_km")
 
 
-KNN_JOIN_GREAT_CIRCLE_SQL = """
+KNN_JOIN_GREAT_CIRCLE_SQL = f"""
 SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY dist_km, point_id)::INT AS rank, point_id, dist_km
 FROM (SELECT probe_id, point_id,
              2 * 6371 * asin(least(1, sqrt(
                  sin(radians(p.x - q.x) / 2) ** 2
                  + cos(radians(p.x)) * cos(radians(q.x)) * sin(radians(p.y - q.y) / 2) ** 2))) AS dist_km
       FROM query_points q, landmarks p
-      WHERE abs(q.x) <= 90 AND abs(q.y) <= 180 AND abs(p.x) <= 90 AND abs(p.y) <= 180)
+      WHERE {sql.finite('q.x', 'q.y', 'p.x', 'p.y')}
+        AND abs(q.x) <= 90 AND abs(q.y) <= 180 AND abs(p.x) <= 90 AND abs(p.y) <= 180)
 QUALIFY rank <= 5
 """
 
@@ -103,8 +105,8 @@ SELECT point_id, other.id AS nearest_id, sqrt(other.d2) AS dist FROM points LEFT
 
 
 def knn_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links from every landmark to five others, nearly all of which are among its five nearest."""
-    found = nearest.nearest_other_points(inputs.landmarks(spark, data_dir), inputs.N_NEIGHBORS)
+    """Links from every landmark to five others, at least nine in ten of which go to one of its five nearest."""
+    found = nearest.nearest_other_points(inputs.landmarks(spark, data_dir), inputs.N_NEIGHBORS, tolerance=0.1)
     return found.select("point_id", "rank", "neighbor_id", "dist")
 
 

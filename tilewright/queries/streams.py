@@ -8,7 +8,7 @@ from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import _inputs as inputs
 from tilewright.queries import _sql as sql
 from tilewright.queries.hotspots import HOTSPOTS_SQL
-from tilewright.sources.csv_files import parse_points, read_fields
+from tilewright.sources.csv_files import read_points
 from tilewright.sources.replay import replay_lines, replay_parquet
 from tilewright.sources.store import TableStore
 from tilewright.sources.tables import SCHEMAS, read_table, table_path
@@ -75,7 +75,7 @@ def stream_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of all standing range requests, kept current as point files arrive."""
     path = scratch_folder(spark, "window-counts")
     reader, folder = replay_lines(read_table(spark, data_dir, "point_lines"), inputs.REPLAY_BATCHES)
-    arriving = parse_points(read_fields(reader, folder, width=2)).rows
+    arriving = read_points(reader, folder).rows
     points.count_in_windows(arriving, inputs.query_windows(spark, data_dir), path).awaitTermination()
     return TableStore(spark, path).read(points.WINDOW_COUNTS)
 

@@ -20,6 +20,10 @@ _NO_EXTENT = Box(0.0, 0.0, 0.0, 0.0)
 _EXTENT = "extent AS (SELECT min(x) AS x_low, max(x) AS x_high, min(y) AS y_low, max(y) AS y_high FROM points)"
 
 
+def _with_wide_tiles(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast("bigint") for name in TILE})
+
+
 def _tile_sql(value: str, axis: str) -> str:
     share = f"({value} - {axis}_low) / ({axis}_high - {axis}_low)"
     return f"CASE WHEN {axis}_high = {axis}_low THEN 0 ELSE least(255, floor({share} * 256))::BIGINT END"
@@ -29,7 +33,7 @@ def tile_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landmark's tile in a grid of 256 by 256 equal tiles over their extent."""
     points = located(inputs.landmarks(spark, data_dir))
     tiling = EqualTiling.over(extent_of(points) or _NO_EXTENT, UNIFORM_TILES_PER_AXIS)
-    return tiling.label(points).select("point_id", *TILE)
+    return _with_wide_tiles(tiling.label(points).select("point_id", *TILE))
 
 
 TILE_UNIFORM_SQL = f"""
@@ -42,7 +46,8 @@ def tile_rects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles of the landmarks' equal grid that each postal area overlaps."""
     extent = extent_of(located(inputs.landmarks(spark, data_dir)))
     rects = inputs.postal_areas(spark, data_dir).where(extent.meets_rect() if extent else F.lit(False))
-    return EqualTiling.over(extent or _NO_EXTENT, UNIFORM_TILES_PER_AXIS).cover(rects).select("rect_id", *TILE)
+    tiling = EqualTiling.over(extent or _NO_EXTENT, UNIFORM_TILES_PER_AXIS)
+    return _with_wide_tiles(tiling.cover(rects).select("rect_id", *TILE))
 
 
 TILE_RECTS_SQL = f"""
@@ -62,7 +67,7 @@ def tile_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     points = located(inputs.landmarks(spark, data_dir))
     tiling = BalancedTiling.with_strips(points, BALANCED_TILES_PER_AXIS)
     counts = tiling.label(points).groupBy(*TILE).agg(F.count("*").alias("n_points"))
-    return tiling.tiles().join(counts, list(TILE), "left").fillna(0, "n_points")
+    return _with_wide_tiles(tiling.tiles().join(counts, list(TILE), "left").fillna(0, "n_points"))
 
 
 def quadtree_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

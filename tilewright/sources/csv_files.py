@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tilewright.functions.geometry import BOUNDS, is_finite, rects_from_corners
+from tilewright.functions.geometry import is_finite, ordered_bounds
 from tilewright.functions.parsing import day_number, decimal_number, wall_clock_time
-from tilewright.plans.scratch import with_columns_once
+from tilewright.plans.expressions import with_columns_once
+from tilewright.plans.scratch import materialize
 
 # The trip file format: what a header starts with, the number of fields, and the positions of those in use.
 TRIP_HEADER = "VendorID"
@@ -29,10 +30,23 @@ Paths = str | list[str]
 
 @dataclass(frozen=True)
 class Parsed:
-    """The typed ``rows`` of the good lines, and the ``file_name``, ``line`` and ``reason`` of the others."""
+    """One row per line: its typed values, whether it is ``good``, and if it is not, its ``rejection``."""
 
-    rows: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed values of the good lines."""
+        return self.lines.where("good").drop("good", "rejection")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The ``file_name``, ``line`` and ``reason`` of the other lines."""
+        return self.lines.where("NOT good").select("rejection.*")
+
+    def stored(self) -> Parsed:
+        """The same from a checkpoint, so that using both halves parses the files only once."""
+        return Parsed(materialize(self.lines))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -44,107 +58,122 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
-def read_fields(reader: DataFrameReader | DataStreamReader, paths: Paths, width: int) -> DataFrame:
-    """The first ``width`` fields of each non-blank line, with the whole ``line`` and its ``file_name``.
-
-    Empty and missing fields are null. A path that does not exist raises at once.
-    """
-    names = [_field_name(position) for position in range(width)]
-    fields = (
-        reader.schema(", ".join(f"{name} string" for name in [*names, "_misfit"]))
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", quote="", escape="")
-        .options(maxColumns=_MAX_FIELDS_PER_LINE, recursiveFileLookup=True)
-        .csv(paths)
-    )
-    # Spark keeps the text of a line that has more or fewer fields than declared. Any other is its fields.
-    line = F.coalesce("_misfit", F.array_join(F.array(*names), ",", ""))
-    return fields.select(*names, line.alias("line"), _file_name().alias("file_name"))
-
-
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every ``line`` of the files, blank ones included, with its ``file_name``."""
     text = spark.read.text(paths, recursiveFileLookup=True)
-    return text.select(_file_name().alias("file_name"), F.col("value").alias("line"))
-
-
-def split_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add the first ``width`` fields to rows that hold a whole ``line``."""
-    split = lines.withColumn("_fields", F.split("line", ",", width + 1))
-    return split.withColumns({_field_name(i): F.get("_fields", i) for i in range(width)}).drop("_fields")
+    return text.select(_file_name("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def parse_points(fields: DataFrame, offset: int = 0, keep_extra: bool = False) -> Parsed:
-    """Take ``x`` and ``y`` from the two fields at ``offset``."""
-    return _parse_coordinates(fields, ("x", "y"), offset, keep_extra)
+def read_points(
+    reader: DataFrameReader | DataStreamReader, paths: Paths, offset: int = 0, keep_extra: bool = False
+) -> Parsed:
+    """Read ``x`` and ``y`` from the two fields at ``offset``. ``keep_extra`` adds later fields as the array ``extra``.
 
-
-def read_points(spark: SparkSession, paths: Paths, offset: int = 0, keep_extra: bool = False) -> Parsed:
-    """Read points from the two fields at ``offset``. ``keep_extra`` adds later fields as the array ``extra``."""
-    return parse_points(read_fields(spark.read, paths, offset + 2), offset, keep_extra)
+    ``reader`` is ``spark.read`` or ``spark.readStream``. A path that does not exist raises at once.
+    """
+    return _read_coordinates(reader, paths, ("x", "y"), [F.col("x"), F.col("y")], offset, keep_extra)
 
 
-def read_rects(spark: SparkSession, paths: Paths, offset: int = 0, keep_extra: bool = False) -> Parsed:
-    """Read rectangles from the four fields at ``offset``, which hold any two opposite corners."""
-    fields = read_fields(spark.read, paths, offset + 4)
-    corners = _parse_coordinates(fields, ("x1", "y1", "x2", "y2"), offset, keep_extra)
-    extra = ["extra"] if keep_extra else []
-    return Parsed(rects_from_corners(corners.rows).select(*BOUNDS, *extra), corners.rejected)
+def read_rects(
+    reader: DataFrameReader | DataStreamReader, paths: Paths, offset: int = 0, keep_extra: bool = False
+) -> Parsed:
+    """Read rectangles from the four fields at ``offset``, which hold any two opposite corners as x, y, x, y."""
+    corners = ("x1", "y1", "x2", "y2")
+    bounds = [value.alias(name) for name, value in ordered_bounds(*corners).items()]
+    return _read_coordinates(reader, paths, corners, bounds, offset, keep_extra)
 
 
-def read_trips(spark: SparkSession, paths: Paths) -> Parsed:
+def read_trips(reader: DataFrameReader | DataStreamReader, paths: Paths) -> Parsed:
     """Read ``vendor``, ``pickup_ts``, ``lon`` and ``lat``. Headers are skipped wherever they stand."""
-    fields = read_fields(spark.read, paths, TRIP_FIELDS).where(~_is_header())
     lines = with_columns_once(
-        fields,
+        _read_fields(reader, paths, TRIP_FIELDS).where(~_is_header()),
         pickup_ts=wall_clock_time(_field(TIME_FIELD)),
         lon=decimal_number(_field(LON_FIELD)),
         lat=decimal_number(_field(LAT_FIELD)),
     )
-    good = is_finite("lon", "lat") & F.col("pickup_ts").isNotNull()
-    reason = F.when(is_finite("lon", "lat"), "bad_time").otherwise(_coordinate_fault(LAT_FIELD + 1))
-    return Parsed(
-        lines.where(good).select(_field(VENDOR_FIELD).alias("vendor"), "pickup_ts", "lon", "lat"),
-        lines.where(~good).select("file_name", "line", reason.alias("reason")),
-    )
+    placed = is_finite("lon", "lat")
+    reason = F.when(placed, "bad_time").otherwise(_coordinate_fault(_whole_line(TRIP_FIELDS), LAT_FIELD + 1))
+    values = [_field(VENDOR_FIELD).alias("vendor"), "pickup_ts", "lon", "lat"]
+    return _parsed(lines, TRIP_FIELDS, values, placed & F.col("pickup_ts").isNotNull(), reason)
 
 
-def parse_pickups(fields: DataFrame) -> DataFrame:
-    """Read from trip fields what the hot-spot job needs, which of the time is only the day of the month.
+def read_pickup_days(reader: DataFrameReader | DataStreamReader, paths: Paths) -> Parsed:
+    """Read from trip files only what a day-of-month cube needs: ``x`` (latitude), ``y`` and ``day_idx`` (from 0).
 
-    Adds ``x`` (latitude), ``y`` (longitude), ``day_idx`` (from 0), whether the line is ``usable``, and if it is
-    not, its ``fault``: ``blank``, ``header``, ``short``, ``bad_coordinate`` or ``bad_day``.
+    This takes more lines than ``read_trips``, because the rest of the time is not checked.
     """
-    lines = with_columns_once(
-        fields,
-        x=decimal_number(_field(LAT_FIELD)),
-        y=decimal_number(_field(LON_FIELD)),
-        day_idx=day_number(_field(TIME_FIELD)) - 1,
-    )
-    usable = ~_is_header() & is_finite("x", "y") & F.expr("day_idx IS NOT NULL AND day_idx >= 0 AND day_idx <= 30")
+    lines = _with_pickup_day(_read_fields(reader, paths, TRIP_FIELDS).where(~_is_header()))
+    reason = _pickup_day_fault(_whole_line(TRIP_FIELDS))
+    return _parsed(lines, TRIP_FIELDS, ["x", "y", "day_idx"], _has_pickup_day(), reason)
+
+
+def with_pickup_faults(lines: DataFrame) -> DataFrame:
+    """Check each whole ``line`` as ``read_pickup_days`` would, adding its columns and a ``fault`` or null.
+
+    The faults are ``blank``, ``header``, ``short``, ``bad_coordinate`` and ``bad_day``; the first that applies counts.
+    """
+    split = lines.withColumn("_fields", F.split("line", ",", LAT_FIELD + 2))
+    fields = split.withColumns({_field_name(i): F.get("_fields", i) for i in range(LAT_FIELD + 1)})
     fault = (
-        F.when(F.col("line").rlike(r"^\s*+\z"), "blank")
-        .when(_is_header(), "header")
-        .when(is_finite("x", "y"), "bad_day")
-        .otherwise(_coordinate_fault(LAT_FIELD + 1))
+        F.when(_is_header(), "header")
+        .when(_has_pickup_day(), None)
+        .when(F.col("line").rlike(r"^\s*+\z"), "blank")
+        .otherwise(_pickup_day_fault(F.col("line")))
     )
-    return lines.withColumns({"usable": usable, "fault": F.when(~usable, fault)})
+    return _with_pickup_day(fields).select(*lines.columns, "x", "y", "day_idx", fault.alias("fault"))
 
 
-def _parse_coordinates(fields: DataFrame, names: Sequence[str], offset: int, keep_extra: bool) -> Parsed:
+def _read_fields(reader: DataFrameReader | DataStreamReader, paths: Paths, width: int) -> DataFrame:
+    """The first ``width`` fields of each non-blank line. Empty and missing fields are null."""
+    names = [*map(_field_name, range(width)), "_misfit"]
+    fields = (
+        reader.schema(", ".join(f"{name} string" for name in names))
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", quote="", escape="")
+        .options(maxColumns=_MAX_FIELDS_PER_LINE, recursiveFileLookup=True)
+        .csv(paths)
+    )
+    return fields.select(*names, F.col("_metadata.file_path").alias("_path"))
+
+
+def _read_coordinates(
+    reader: DataFrameReader | DataStreamReader,
+    paths: Paths,
+    names: Sequence[str],
+    values: Sequence[Column],
+    offset: int,
+    keep_extra: bool,
+) -> Parsed:
     if offset < 0:
         raise ValueError(f"the column offset must not be negative, but is {offset}")
     width = offset + len(names)
-    lines = with_columns_once(fields, **{n: decimal_number(_field(i)) for i, n in enumerate(names, offset)})
-    good = is_finite(*names)
-    extra = [F.slice(F.split("line", ","), width + 1, _MAX_FIELDS_PER_LINE).alias("extra")] if keep_extra else []
-    return Parsed(
-        lines.where(good).select(*names, *extra),
-        lines.where(~good).select("file_name", "line", _coordinate_fault(width).alias("reason")),
-    )
+    numbers = {name: decimal_number(_field(position)) for position, name in enumerate(names, offset)}
+    lines, line = with_columns_once(_read_fields(reader, paths, width), **numbers), _whole_line(width)
+    if keep_extra:
+        values = [*values, F.slice(F.split(line, ","), width + 1, _MAX_FIELDS_PER_LINE).alias("extra")]
+    return _parsed(lines, width, values, is_finite(*names), _coordinate_fault(line, width))
+
+
+def _parsed(lines: DataFrame, width: int, values: Sequence[Column | str], good: Column, reason: Column) -> Parsed:
+    details = {"file_name": _file_name("_path"), "line": _whole_line(width), "reason": reason}
+    rejection = F.struct(*(value.alias(name) for name, value in details.items()))
+    return Parsed(lines.select(*values, good.alias("good"), F.when(~good, rejection).alias("rejection")))
 
 
-def _coordinate_fault(width: int) -> Column:
-    return F.when(F.size(F.split("line", ",", width)) < width, "short").otherwise("bad_coordinate")
+def _with_pickup_day(fields: DataFrame) -> DataFrame:
+    x, y = decimal_number(_field(LAT_FIELD)), decimal_number(_field(LON_FIELD))
+    return with_columns_once(fields, x=x, y=y, day_idx=F.try_subtract(day_number(_field(TIME_FIELD)), F.lit(1)))
+
+
+def _has_pickup_day() -> Column:
+    return is_finite("x", "y") & F.expr("day_idx IS NOT NULL AND day_idx >= 0 AND day_idx <= 30")
+
+
+def _pickup_day_fault(line: Column) -> Column:
+    return F.when(is_finite("x", "y"), "bad_day").otherwise(_coordinate_fault(line, LAT_FIELD + 1))
+
+
+def _coordinate_fault(line: Column, width: int) -> Column:
+    return F.when(F.size(F.split(line, ",", width)) < width, "short").otherwise("bad_coordinate")
 
 
 def _is_header() -> Column:
@@ -159,9 +188,17 @@ def _field(position: int) -> Column:
     return F.col(_field_name(position))
 
 
-def _file_name() -> Column:
+def _whole_line(width: int) -> Column:
+    """Spark keeps the text of a line that has more or fewer fields than declared. Any other line is its fields."""
+    return F.coalesce("_misfit", F.array_join(F.array(*map(_field_name, range(width))), ",", ""))
+
+
+def _file_name(uri: str) -> Column:
     """The name of a plain file, or the name in the folder that ``restore_files`` made for it."""
-    restored = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
-    # The name is percent-encoded twice, as a folder name and as part of a URI. Neither encodes a plus sign.
-    decoded = F.url_decode(F.url_decode(F.replace(restored, F.lit("+"), F.lit("%252B"))))
-    return F.when(restored == "", F.col("_metadata.file_name")).otherwise(decoded)
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    restored = F.regexp_extract(uri, r"/file_name=([^/]+)/[^/]+$", 1)
+    # A restored name is percent-encoded twice: as a folder name, and as part of a URI.
+    return F.when(restored == "", decoded(F.substring_index(uri, "/", -1))).otherwise(decoded(decoded(restored)))

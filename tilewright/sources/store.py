@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilewright.plans.joins import row_spread
+from tilewright.plans.joins import Sized, row_spread, skew_safe_join
 from tilewright.plans.scratch import materialize_with
 from tilewright.sources.filesystem import FileSystem
 
 _WHOLE_TABLE = ""
+_Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class Snapshot:
         tables = self._state["tables"]
         return sorted(f"{self.root}/{f}" for table in tables for part in self._folders(table).values() for f in part)
 
-    def _folders(self, table: str) -> dict[str, list[str]]:
+    def _folders(self, table: str) -> _Folders:
         return self._state["tables"][table]["folders"] if self.has(table) else {}
 
 
@@ -94,8 +95,7 @@ class Draft(Snapshot):
         self, table: str, rows: DataFrame, layout: Layout | None = None, parts: Iterable[object] | None = None
     ) -> None:
         """Make ``rows`` the content of the whole table, or of the given parts."""
-        kept = {} if parts is None else {**self._folders(table), **{str(part): [] for part in parts}}
-        self._write(table, rows, layout, kept)
+        self._write(table, rows, layout, {} if parts is None else self._without(table, parts))
 
     def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         self._write(table, rows, layout, self._folders(table))
@@ -113,16 +113,54 @@ class Draft(Snapshot):
             touched = seen["parts"]
         self.replace(table, combine(self.read(table, touched).unionByName(updates)), layout, touched)
 
+    def upsert(
+        self,
+        table: str,
+        updates: DataFrame,
+        key: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        layout: Layout,
+        keys_move: bool = False,
+    ) -> list[object]:
+        """``merge`` for a table with one row per integer ``key``, where ``resolve`` picks among a key's rows.
+
+        If the updated keys are few enough to broadcast, all other rows are copied without a shuffle. With
+        ``keys_move``, an update may take a key to another part. Returns the parts that were rewritten.
+        """
+        if not self.has(table):
+            self.replace(table, resolve(updates), layout)
+            return sorted(self.parts(table))
+        updates, seen = materialize_with(updates, parts=F.collect_set(layout.part), n_rows=F.count("*"))
+        keys, touched = Sized.at_most(updates.select(key), seen["n_rows"]), seen["parts"]
+        if keys_move and (elsewhere := self.parts(table).difference(map(str, touched))):
+            homes = skew_safe_join(self.read(table, elsewhere).select(key, layout.part), keys, [key], "left_semi")
+            touched = [*touched, *(part for (part,) in homes.drop(key).distinct().collect())]
+
+        contested, untouched = self.read(table, touched), None
+        if keys.broadcastable:
+            contested, untouched = (contested.join(keys.hinted(), key, how) for how in ("left_semi", "left_anti"))
+        winners = resolve(contested.unionByName(updates, allowMissingColumns=True))
+        self._write(table, winners, layout, self._without(table, touched), untouched)
+        return touched
+
     def add_counts(self, table: str, counts: DataFrame, value: str, layout: Layout | None = None) -> None:
         """Add column ``value`` to the stored totals. All other columns are the key."""
-        keys = [name for name in counts.columns if name != value]
-        self.merge(table, counts, lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value)), layout)
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout | None, kept: dict[str, list[str]]) -> None:
+        def added_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.drop(value).columns).agg(F.sum(value).alias(value)).select(*rows.columns)
+
+        self.merge(table, counts, added_up, layout)
+
+    def _without(self, table: str, parts: Iterable[object]) -> _Folders:
+        return {**self._folders(table), **{str(part): [] for part in parts}}
+
+    def _write(
+        self, table: str, rows: DataFrame, layout: Layout | None, kept: _Folders, copied: DataFrame | None = None
+    ) -> None:
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if layout:
-            _arranged(rows, layout).write.partitionBy("part").parquet(path)
+            _arranged(rows, layout, copied).write.partitionBy("part").parquet(path)
             names = FileSystem(self.spark, path).list_names(path)
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         else:
@@ -160,13 +198,19 @@ class TableStore(Snapshot):
         return f"{self.root}/commits/{version:012d}.json"
 
 
-def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Gather each part into few files, while a large part is still written by many tasks."""
+def _arranged(rows: DataFrame, layout: Layout, copied: DataFrame | None) -> DataFrame:
+    """Gather each part into few files, while a large part is still written by many tasks.
+
+    Rows that are ``copied`` from the table's own files are gathered already.
+    """
     if "part" in rows.columns:
         raise ValueError("the column name 'part' is reserved for a table's folders")
-    labelled = rows.withColumn("part", layout.part)
-    if not layout.cluster_by:
-        return labelled.hint("rebalance", "part")
     order = ["part", *layout.cluster_by]
-    spread = labelled.withColumn("_spread", row_spread(rows)).repartitionByRange(*order, "_spread")
-    return spread.drop("_spread").sortWithinPartitions(*order)
+    gathered = rows.withColumn("part", layout.part)
+    if layout.cluster_by:
+        gathered = gathered.withColumn("_tie", row_spread(rows)).repartitionByRange(*order, "_tie").drop("_tie")
+    else:
+        gathered = gathered.hint("rebalance", "part")
+    if copied is not None:
+        gathered = gathered.unionByName(copied.withColumn("part", layout.part), allowMissingColumns=True)
+    return gathered.sortWithinPartitions(*order)

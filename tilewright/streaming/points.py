@@ -84,7 +84,7 @@ def report_fence_crossings(
     ``points`` is the state before any change. A change's events depend only on the position just before it. So a
     late change makes the events of one other change wrong, its successor's, and only those are derived again.
     """
-    fences = RectLookup(rects.select("rect_id", *BOUNDS))
+    fences = RectLookup(Sized.store(rects.select("rect_id", *BOUNDS)))
     by_month = Layout(month_start("changed_ts"))
 
     def update(batch: DataFrame, draft: Draft) -> None:

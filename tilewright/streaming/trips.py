@@ -19,6 +19,7 @@ from tilewright.functions.geometry import BOUNDS, is_finite
 from tilewright.operators.containment import RectLookup
 from tilewright.operators.grid import CITY_GRID, Grid, day_of_month_cube, trip_events
 from tilewright.operators.hotspots import TOP_CELLS, hottest_cells
+from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import materialize_with
 from tilewright.sources.store import Draft, Layout
 from tilewright.streaming.sink import stream_into
@@ -80,7 +81,7 @@ def count_zones_by_window(
     """Keep ``n_pickups`` per ``zone_id`` and sliding window in the table ``zone_counts``."""
     if window_minutes % slide_minutes or 24 * 60 % slide_minutes:
         raise ValueError("the slide must divide both the window and the day")
-    lookup = RectLookup(zones.select("zone_id", *BOUNDS))
+    lookup = RectLookup(Sized.store(zones.select("zone_id", *BOUNDS)))
 
     def count_batch(batch: DataFrame, draft: Draft) -> None:
         pickups = lookup.match(trip_events(batch).select("x", "y", "ts").where("ts IS NOT NULL"))
@@ -117,6 +118,7 @@ def ingest_trips(
         if draft.has(ACCEPTED_TRIPS):
             fresh = fresh.join(draft.read(ACCEPTED_TRIPS, seen["weeks"]).hint("merge"), _RECORD_KEY, "left_anti")
         draft.append(ACCEPTED_TRIPS, fresh, by_week)
-        draft.append(QUARANTINED_TRIPS, events.select(*batch.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+        faulty = events.select(*batch.columns, reason.alias("reason")).where("reason IS NOT NULL")
+        draft.append(QUARANTINED_TRIPS, faulty)
 
     return stream_into(trips, store_path, ingest_batch, interval)
