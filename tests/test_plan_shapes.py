@@ -71,10 +71,11 @@ def test_running_total_across_stretches(spark):
     assert totals == [(i, i * (i + 1) // 2) for i in range(20)]
 
 
-def test_previous_row_of_a_key_that_spans_many_tasks(spark):
-    rows = spark.range(300).selectExpr("IF(id BETWEEN 50 AND 249, 50, id DIV 5 * 5) AS key", "id")
+@pytest.mark.parametrize("rows_per_task", [10, 1000])
+def test_previous_row_of_a_key_that_spans_many_tasks(spark, rows_per_task):
+    rows = Sized.store(spark.range(300).selectExpr("IF(id BETWEEN 50 AND 249, 50, id DIV 5 * 5) AS key", "id"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lagged = rows_of(with_previous(rows, "key", ["id"], ["id"]), "id", "key", "previous.id")
+        lagged = rows_of(with_previous(rows, "key", ["id"], ["id"], rows_per_task), "id", "key", "previous.id")
     assert [(i, previous) for i, _, previous in lagged] == [(i, None if i == key else i - 1) for i, key, _ in lagged]
     assert len(lagged) == 300
 

@@ -83,7 +83,9 @@ def test_the_tiling_never_changes_pairs_or_counts(spark, make_tiling):
     tiling = make_tiling(points)
     assert rows_of(join_points_to_rects(points, rects, tiling), "rect_id", "point_id") == pairs
     totals = [(box[0], sum(p for r, p in pairs if r == box[0])) for box in boxes]
-    assert rows_of(RectCounter(rects, tiling).count(points, weight="point_id"), "rect_id", "n_points") == totals
+    for few_rects in (0, len(boxes)):
+        counts = RectCounter(rects, tiling, few_rects).count(points, weight="point_id")
+        assert rows_of(counts, "rect_id", "n_points") == totals
 
 
 def test_balanced_tiles_even_out_what_equal_tiles_crowd(spark):

@@ -24,4 +24,5 @@ def wall_clock_time(text: Column) -> Column:
 
 def day_number(text: Column) -> Column:
     """The third token of a year-first date as an integer. The other tokens are not looked at."""
-    return F.get(F.split(text, _DATE_SEPARATOR, 4), 2).try_cast("int")
+    third_token = rf"^(?>.*?(?:{_DATE_SEPARATOR})){{2}}(.*?)(?:{_DATE_SEPARATOR}|\z)"
+    return F.regexp_extract(text, third_token, 1).try_cast("int")

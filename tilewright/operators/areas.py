@@ -79,7 +79,7 @@ def with_zones(rows: DataFrame, zones: DataFrame, key: str, positions: Mapping[s
     """
     stored = Sized.store(zones.select(key, *BOUNDS))
     tiling = EdgeTiling.fit(stored, tiles_per_rect=16)
-    tiles = sized_tiles(stored.rows, tiling)
+    tiles = sized_tiles(tiling.spans(stored.rows))
     candidates = F.sort_array(F.collect_list(F.struct(rect_area(), key, *BOUNDS))).alias("_zones")
     lists = tiles.narrowed(tiles.rows.groupBy(*TILE).agg(candidates))
     holds = "x >= zone.xmin AND x <= zone.xmax AND y >= zone.ymin AND y <= zone.ymax"

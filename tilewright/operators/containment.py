@@ -17,10 +17,11 @@ from tilewright.functions.geometry import (
     rect_holds_point,
     squared_distance,
 )
-from tilewright.operators.tiling import TILE, EdgeTiling, Tiling, tiles_of_spans
+from tilewright.operators.tiling import SPAN, TILE, EdgeTiling, Tiling, tiles_of_spans
 from tilewright.plans.joins import FIELD_BYTES, Sized, row_bytes, shuffle_width, skew_safe_join
 
 MAX_UNTILED_RECTS = 10_000
+_FEW_RECTS = 256
 
 
 class RectLookup:
@@ -28,12 +29,19 @@ class RectLookup:
 
     def __init__(self, rects: Sized, tiling: Tiling | None = None) -> None:
         self._tiling = tiling or EdgeTiling.fit(rects)
-        self._tiles = sized_tiles(rects.rows, self._tiling)
+        self._tiles = sized_tiles(self._tiling.spans(rects.rows))
 
     def match(self, points: DataFrame) -> DataFrame:
         """One row per rectangle and point inside it, with the columns of both."""
-        candidates = skew_safe_join(self._tiling.label(located(points)), self._tiles, TILE)
-        return candidates.where(rect_holds_point()).drop(*TILE)
+        return self._join(points, "inner")
+
+    def outside(self, points: DataFrame) -> DataFrame:
+        """The points that have a position and lie in no rectangle."""
+        return self._join(points, "left_anti")
+
+    def _join(self, points: DataFrame, how: str) -> DataFrame:
+        labelled = self._tiling.label(located(points))
+        return skew_safe_join(labelled, self._tiles, TILE, how, rect_holds_point()).drop(*TILE)
 
 
 class DistinctRectCounter:
@@ -41,35 +49,39 @@ class DistinctRectCounter:
 
     Points are compared with a rectangle only in the tiles along its edges. The tiles wholly inside it are counted
     from running totals, at two rows per strip. So the cost follows a rectangle's perimeter, and not the number of
-    points it holds.
+    points it holds. That takes a second scan of the points, which a few rectangles are not worth.
     """
 
-    def __init__(self, rects: Sized, tiling: Tiling | None = None) -> None:
-        self._rects = rects.rows
+    def __init__(self, rects: Sized, tiling: Tiling | None = None, few_rects: int = _FEW_RECTS) -> None:
+        self._columns = rects.rows.columns
         self._tiling = tiling or EdgeTiling.fit(rects)
-        ends, everything = F.array("first_y", "last_y"), F.sequence("first_y", "last_y")
-        self._edge_tiles = sized_tiles(rects.rows, self._tiling, F.when(_has_inner_tiles(), ends).otherwise(everything))
+        spans = self._tiling.spans(rects.rows)
+        self._inner_runs, compared = None, None
+        if rects.n_rows > few_rects:
+            has_inner_tiles = F.expr("tile_x > first_x AND tile_x < last_x AND last_y > first_y + 1")
+            self._inner_runs = spans.where(has_inner_tiles)
+            compared = F.when(has_inner_tiles, F.array("first_y", "last_y")).otherwise(F.sequence("first_y", "last_y"))
+        self._compared_tiles = sized_tiles(spans, compared)
 
     def count_matched(self, points: DataFrame, weight: str | None = None) -> DataFrame:
         """The rectangles with ``n_points``, their number of points or total of an integer ``weight``, if not 0."""
         n_points = F.col(weight) if weight else F.lit(1)
         labelled = self._tiling.label(located(points).select("x", "y", n_points.cast("bigint").alias("n_points")))
-        along_edges = skew_safe_join(labelled, self._edge_tiles, TILE).where(rect_holds_point())
-        terms = along_edges.select(*self._rects.columns, "n_points").unionByName(self._inner_terms(labelled))
-        return terms.groupBy(*self._rects.columns).agg(F.sum("n_points").alias("n_points")).where("n_points != 0")
+        matches = skew_safe_join(labelled, self._compared_tiles, TILE, condition=rect_holds_point())
+        terms = matches.select(*self._columns, "n_points")
+        if self._inner_runs is not None:
+            terms = terms.unionByName(self._inner_terms(labelled))
+        return terms.groupBy(*self._columns).agg(F.sum("n_points").alias("n_points")).where("n_points != 0")
 
     def _inner_terms(self, labelled: DataFrame) -> DataFrame:
         """Per rectangle and strip, the running total at the last inner tile, and minus that before the first."""
         tile_totals = labelled.groupBy(*TILE).agg(F.sum("n_points").alias("n_points"))
-        readings = (
-            self._tiling.spans(self._rects)
-            .where(_has_inner_tiles())
-            .select(*self._rects.columns, "tile_x", F.expr("stack(2, first_y, -1, last_y - 1, 1) AS (tile_y, sign)"))
-        )
+        both_ends = F.expr("stack(2, first_y, -1, last_y - 1, 1) AS (tile_y, sign)")
+        readings = self._inner_runs.select(*self._columns, "tile_x", both_ends)
         running_total = F.sum("n_points").over(Window.partitionBy("tile_x").orderBy("tile_y"))
         return (
             tile_totals.unionByName(readings, allowMissingColumns=True)
-            .select(*self._rects.columns, (running_total * F.col("sign")).alias("n_points"))
+            .select(*self._columns, (running_total * F.col("sign")).alias("n_points"))
             .where("n_points IS NOT NULL")
         )
 
@@ -77,10 +89,10 @@ class DistinctRectCounter:
 class RectCounter:
     """A ``DistinctRectCounter`` for any rectangles. Equal bounds are counted once, however many rows have them."""
 
-    def __init__(self, rects: DataFrame, tiling: Tiling | None = None) -> None:
+    def __init__(self, rects: DataFrame, tiling: Tiling | None = None, few_rects: int = _FEW_RECTS) -> None:
         self._rects = rects
         self._boxes = Sized.store(rects.select(*BOUNDS).distinct())
-        self._counter = DistinctRectCounter(self._boxes, tiling)
+        self._counter = DistinctRectCounter(self._boxes, tiling, few_rects)
 
     def count(self, points: DataFrame, weight: str | None = None) -> DataFrame:
         """Every rectangle with ``n_points``: its number of points, or their total of an integer ``weight``."""
@@ -134,20 +146,13 @@ def join_within_radius(probes: DataFrame, points: DataFrame, radius: str = "radi
     return pairs.withColumn("dist", F.sqrt(distance2)).drop(*BOUNDS)
 
 
-def sized_tiles(rects: DataFrame, tiling: Tiling, tiles: Column | None = None) -> Sized:
-    """``Tiling.cover``, or only the given array of ``tiles`` of each span, measured before it is expanded."""
-    tiles = F.sequence("first_y", "last_y") if tiles is None else tiles
-    spans = tiling.spans(rects)
-    n_tiles = F.size(tiles).cast("bigint")
-    n_rows, n_bytes = spans.agg(F.sum(n_tiles), F.sum(n_tiles * (row_bytes(rects) + len(TILE) * FIELD_BYTES))).first()
-    sized = Sized(tiles_of_spans(spans, tiles), n_rows or 0, n_bytes or 0)
+def sized_tiles(spans: DataFrame, tiles: Column | None = None) -> Sized:
+    """``tiles_of_spans``, measured before they are expanded."""
+    expanded = tiles_of_spans(spans, tiles)
+    n_tiles = (F.expr("last_y - first_y + 1") if tiles is None else F.size(tiles)).cast("bigint")
+    n_rows, n_bytes = spans.agg(F.sum(n_tiles), F.sum(n_tiles * (row_bytes(spans.drop(*SPAN)) + FIELD_BYTES))).first()
+    sized = Sized(expanded, n_rows or 0, n_bytes or 0)
     if sized.broadcastable:
         return sized
     # Dealing out the strips first keeps one task from expanding all of a huge rectangle.
-    dealt = spans.repartition(shuffle_width(rects.sparkSession), "tile_x", *rects.columns)
-    return sized.narrowed(tiles_of_spans(dealt, tiles))
-
-
-def _has_inner_tiles() -> Column:
-    """Whether a span has tiles that lie wholly inside its rectangle."""
-    return F.expr("tile_x > first_x AND tile_x < last_x AND last_y > first_y + 1")
+    return sized.narrowed(tiles_of_spans(spans.repartition(shuffle_width(spans.sparkSession), *spans.columns), tiles))

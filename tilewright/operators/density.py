@@ -12,10 +12,11 @@ from tilewright.functions.geometry import located
 from tilewright.operators.cube import all_cells
 from tilewright.operators.grid import Grid
 from tilewright.operators.tiling import TILE, EqualTiling
+from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.plans.scratch import materialize_with
 from tilewright.plans.windows import top_rows
 
-# A tile has at most 4 ** 8 descendants this many levels down, so one task can always hold them.
-_LEVELS_PER_SHUFFLE = 8
+_LEVELS_PER_PASS = 9
 
 
 def zoom_pyramid(points: DataFrame, max_zoom: int) -> DataFrame:
@@ -27,21 +28,25 @@ def split_crowded_tiles(points: DataFrame, capacity: int, max_depth: int) -> Dat
     """The leaves of a quadtree over unit squares: ``depth``, ``tile_x``, ``tile_y`` and ``n_points``.
 
     A tile is quartered while it holds more than ``capacity`` points, down to ``max_depth``. Counts only fall with
-    depth, so the leaves are the uncrowded tiles of crowded parents, and no loop over the points is needed.
+    depth, so the leaves are the uncrowded tiles of crowded parents. That settles many levels in one pass, and only
+    the points of tiles that are still crowded take part in the next.
     """
-    is_leaf = (F.col("n_points") <= capacity) | (F.col("depth") == max_depth)
-    counts, leaves = _tile_counts(points, max_depth), []
-    for bottom in range(max_depth, 0, -_LEVELS_PER_SHUFFLE):
-        top = max(bottom - _LEVELS_PER_SHUFFLE, 0)
-        root = {f"root_{name}": F.shiftright(name, bottom - top) for name in TILE}
-        families = counts.withColumns(root).withColumn("in_root", F.sum("n_points").over(Window.partitionBy(*root)))
-        tiles = _rolled_up(families.where(F.col("in_root") > capacity), bottom, top + 1, *root)
-        siblings = Window.partitionBy(*root, "depth", *(F.shiftright(name, 1) for name in TILE))
-        tiles = tiles.withColumn("in_parent", F.sum("n_points").over(siblings))
-        leaves.append(tiles.where(is_leaf & (F.col("in_parent") > capacity)).select("depth", *TILE, "n_points"))
-        counts = families.groupBy(*root).agg(F.sum("n_points")).toDF(*TILE, "n_points")
-    unit_squares = counts.select(F.lit(0).alias("depth"), *TILE, "n_points").where(is_leaf)
-    return reduce(DataFrame.unionByName, leaves, unit_squares)
+    remaining, leaves, top = located(points).select("x", "y"), [], 0
+    while True:
+        bottom = min(top + _LEVELS_PER_PASS - 1, max_depth)
+        tiles = _rolled_up(_tile_counts(remaining, bottom), bottom, top)
+        siblings = Window.partitionBy("depth", *(F.shiftright(name, 1) for name in TILE))
+        was_split_off = (F.col("depth") == 0) | (F.sum("n_points").over(siblings) > capacity)
+        is_leaf = (F.col("n_points") <= capacity) | (F.col("depth") == max_depth)
+        is_unsettled = ~is_leaf & (F.col("depth") == bottom)
+        reached = tiles.withColumn("reached", was_split_off).where("reached").drop("reached")
+        reached, seen = materialize_with(reached, n_unsettled=F.count_if(is_unsettled))
+        leaves.append(reached.where(is_leaf))
+        if not seen["n_unsettled"]:
+            return reduce(lambda a, b: a.unionByName(b), leaves)
+        unsettled = Sized.at_most(reached.where(is_unsettled).select(*TILE), seen["n_unsettled"])
+        labelled = EqualTiling.of_side(2.0**-bottom).label(located(points).select("x", "y"))
+        remaining, top = skew_safe_join(labelled, unsettled, TILE, "left_semi"), bottom + 1
 
 
 def thin_points(points: DataFrame, tile_side: float, per_tile: int, key: str = "point_id", seed: int = 0) -> DataFrame:
@@ -90,8 +95,8 @@ def _tile_counts(points: DataFrame, depth: int) -> DataFrame:
     return tiled.groupBy(*TILE).agg(F.count("*").alias("n_points"))
 
 
-def _rolled_up(counts: DataFrame, depth: int, lowest_depth: int, *keys: str) -> DataFrame:
+def _rolled_up(counts: DataFrame, depth: int, lowest_depth: int) -> DataFrame:
     """Turn tile counts of one depth into those of every depth from ``lowest_depth`` to that one."""
     ancestors = [F.expr(f"shiftright({name}, {depth} - depth)").alias(name) for name in TILE]
     by_depth = counts.withColumn("depth", F.explode(F.sequence(F.lit(lowest_depth), F.lit(depth))))
-    return by_depth.groupBy(*keys, "depth", *ancestors).agg(F.sum("n_points").alias("n_points"))
+    return by_depth.groupBy("depth", *ancestors).agg(F.sum("n_points").alias("n_points"))

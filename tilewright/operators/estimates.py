@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.geometry import BOUNDS, located, power_of_two_below, snapped
 from tilewright.functions.sampling import in_sample
 from tilewright.operators.containment import RectCounter
-from tilewright.operators.tiling import TILE, EdgeTiling
+from tilewright.operators.tiling import TILE, EdgeTiling, strips_for
 from tilewright.plans.joins import Sized
 
 # Five standard errors: the chance of a larger one is below one in a million.
@@ -46,16 +46,20 @@ def estimate_join_size(
     make most of the pairs cannot be missed.
     """
     points, stored = located(points), Sized.store(rects.select(*BOUNDS))
-    n_points = points.count()
-    tiling = EdgeTiling.fit(stored)
-    counter = RectCounter(stored.rows, tiling)
+    n_points, counter = points.count(), RectCounter(stored.rows)
     fraction = min(1.0, first_sample / max(n_points, 1))
-    needed = 0.0
-    if fraction < 1:
-        deepest = tiling.cover(stored.rows).groupBy(*TILE).count().agg(F.max("count")).first()[0] or 0
-        needed = deepest * (_SAFETY / error) ** 2
+    needed = _most_rects_per_tile(stored) * (_SAFETY / error) ** 2 if fraction < 1 else 0
     while True:
-        pairs = counter.count(points.where(in_sample(fraction, key))).agg(F.sum("n_points")).first()[0] or 0
+        sample = points.where(in_sample(fraction, key))
+        pairs = counter.count_matched(sample).agg(F.sum("n_points")).first()[0] or 0
         if pairs >= needed * (1 - fraction):
             return JoinSize(n_points, stored.n_rows, int(pairs / fraction + 0.5), fraction)
         fraction = min(1.0, fraction * max(2.0, 1.2 * needed / max(pairs, 1)))
+
+
+def _most_rects_per_tile(rects: Sized) -> int:
+    """The tiles are cut at the edges of rectangles picked by a hash. A sketch could cut them differently next time."""
+    picked = rects.rows.distinct().orderBy(F.xxhash64(*BOUNDS), *BOUNDS).take(strips_for(rects.n_rows))
+    x_cuts = sorted(x for rect in picked for x in (rect.xmin, rect.xmax))
+    y_cuts = sorted(y for rect in picked for y in (rect.ymin, rect.ymax))
+    return EdgeTiling(x_cuts, y_cuts).cover(rects.rows).groupBy(*TILE).count().agg(F.max("count")).first()[0] or 0

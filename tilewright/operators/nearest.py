@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 
 from tilewright.functions.geometry import BOUNDS, Box, located
 from tilewright.kernels.searches import PLANE, Nearest, Space
+from tilewright.operators.containment import RectLookup
 from tilewright.operators.patches import Patches
+from tilewright.plans.joins import Sized
+from tilewright.plans.scratch import materialize
 from tilewright.plans.windows import top_rows
 
 EARTH_RADIUS_KM = 6371.0
@@ -75,6 +78,12 @@ def nearest_rects(
     return _nearest_sites(located(points), sites, k, point_key, rect_key, _RECTANGLES, keep_unmatched=True)
 
 
+def nearest_rects_from_outside(points: DataFrame, rects: DataFrame) -> DataFrame:
+    """The nearest rectangle of each point that lies in none."""
+    stored = Sized.store(rects)
+    return nearest_rects(materialize(RectLookup(stored).outside(points)), stored.rows).drop("rank")
+
+
 def vote_labels(points: DataFrame, label: Column, k: int, key: str = "point_id") -> DataFrame:
     """For each point whose label is null: ``key``, and the label ``predicted`` by its ``k`` nearest labelled points.
 

@@ -21,15 +21,12 @@ def overlapping_pairs(rects: DataFrame, key: str) -> DataFrame:
     that starts later in x, that tile is in the first strip of ``a``, so only ``b`` is copied to all its tiles.
     """
     stored = Sized.store(rects)
-    tiling = EdgeTiling.fit(stored)
-    with_corner_tile = tiling.label(stored.rows.withColumns({"x": F.col("xmin"), "y": F.col("ymin")}))
-    cornered = with_corner_tile.select(*rects.columns, F.col("tile_y").alias("corner_y"))
+    spans = EdgeTiling.fit(stored).spans(stored.rows).withColumn("corner_y", F.col("first_y"))
+    first_strips, all_tiles = tiles_of_spans(spans.where("tile_x = first_x")), sized_tiles(spans)
 
     def suffixed(tiles: DataFrame, suffix: str) -> DataFrame:
-        return tiles.withColumnsRenamed({name: name + suffix for name in cornered.columns})
+        return tiles.withColumnsRenamed({name: name + suffix for name in [*rects.columns, "corner_y"]})
 
-    first_strips = tiles_of_spans(tiling.spans(cornered).where("tile_x = first_x"))
-    all_tiles = sized_tiles(cornered, tiling)
     return (
         skew_safe_join(suffixed(first_strips, "_a"), all_tiles.narrowed(suffixed(all_tiles.rows, "_b")), TILE)
         .where("xmin_a <= xmax_b AND ymin_a <= ymax_b AND ymin_b <= ymax_a")

@@ -137,7 +137,7 @@ class BalancedTiling(Tiling):
         """About ``n_tiles`` tiles, with cuts taken from a sample of the ``n_points`` points."""
         per_axis = strips_for(n_tiles)
         fraction = min(1.0, samples_per_tile * per_axis**2 / max(n_points, 1))
-        return cls.with_strips(points.select("x", "y").sample(fraction, seed=0), per_axis)
+        return cls.with_strips(Sized.store(points.select("x", "y").sample(fraction, seed=0)).rows, per_axis)
 
     @classmethod
     def with_strips(cls, points: DataFrame, per_axis: int) -> BalancedTiling:

@@ -20,6 +20,7 @@ BROADCAST_BYTES_SETTING = "spark.tilewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 8
 
+_ONE_TASK_BYTES = 1 << 20
 # Slices are placed by a hash, so several small ones fill the tasks more evenly than one of full size.
 _SLICES_PER_TASK = 4
 
@@ -41,7 +42,8 @@ class Sized:
     def store(cls, rows: DataFrame) -> Sized:
         """Checkpoint rows and measure them in the same pass."""
         stored, size = materialize_with(rows, **_size(rows))
-        return cls(stored, **size)
+        # Spark aggregates and sorts a declared single partition without a shuffle, which saves a job each time.
+        return cls(stored.coalesce(1) if size["n_bytes"] <= _ONE_TASK_BYTES else stored, **size)
 
     @classmethod
     def at_most(cls, rows: DataFrame, n_rows: int, n_values: int | None = None) -> Sized:
@@ -83,17 +85,27 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def skew_safe_join(left: DataFrame, right: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join without moving ``left`` if ``right`` is small, and with a salted shuffle otherwise."""
+def skew_safe_join(
+    left: DataFrame, right: Sized, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Join on equal ``keys`` and a further ``condition``, as an inner, left, left semi or left anti join.
+
+    If ``right`` is small, ``left`` does not move. Otherwise both are shuffled, with hot keys salted.
+    """
     if right.broadcastable:
-        return left.join(right.hinted(), list(keys), how)
-    return salted_join(left, right.rows, keys, how)
+        return _join(left, right.hinted(), keys, how, condition)
+    return salted_join(left, right.rows, keys, how, condition)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sample_fraction: float = 0.01
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    sample_fraction: float = 0.01,
 ) -> DataFrame:
-    """A shuffle join (inner, left, left semi or left anti) in which no key overloads a task.
+    """A shuffle join in which no key overloads a task.
 
     A sample of each side finds the keys with more than one task's share of its rows. The rows of such a key are
     dealt into slices, and the other side's rows are copied to each slice. The sample only steers the load;
@@ -103,7 +115,7 @@ def salted_join(
     right_slices = _slices_per_hot_key(right, keys, sample_fraction) if how == "inner" else {}
     hot = sorted(left_slices.keys() | right_slices.keys())
     if not hot:
-        return left.join(right.hint("merge"), list(keys), how)
+        return _join(left, right.hint("merge"), keys, how, condition)
 
     table = {
         "_key": hot,
@@ -125,7 +137,14 @@ def salted_join(
         return sliced.drop(*table).repartition(shuffle_width(rows.sparkSession), *keys, *salt_keys)
 
     partner = salted(right, "right", "left").hint("merge")
-    return salted(left, "left", "right").join(partner, [*keys, *salt_keys], how).drop(*salt_keys)
+    return _join(salted(left, "left", "right"), partner, [*keys, *salt_keys], how, condition).drop(*salt_keys)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    apart = {key: f"_partner_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` = `{partner}`" for key, partner in apart.items()))
+    on = equal if condition is None else equal & condition
+    return left.join(right.withColumnsRenamed(apart), on, how).drop(*apart.values())
 
 
 def row_spread(rows: DataFrame) -> Column:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewright.plans.joins import row_spread, shuffle_width
+from tilewright.plans.joins import Sized, row_spread, shuffle_width
 from tilewright.plans.scratch import materialize
 
-_POSITIONS_PER_TASK = 1 << 16
+_ROWS_PER_TASK = 1 << 16
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +39,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]
 
 def with_running_total(rows: DataFrame, position: str, value: str, result: str) -> DataFrame:
     """Add the total of ``value`` up to each row. ``position`` holds distinct, non-negative integers."""
-    rows = rows.withColumn("_stretch", F.expr(f"{position} DIV {_POSITIONS_PER_TASK}"))
+    rows = rows.withColumn("_stretch", F.expr(f"{position} DIV {_ROWS_PER_TASK}"))
     totals = rows.groupBy("_stretch").agg(F.sum(value).alias("_total"))
     before = F.sum("_total").over(Window.orderBy("_stretch")) - F.col("_total")
     offsets = totals.select("_stretch", before.alias("_offset"))
@@ -47,20 +47,24 @@ def with_running_total(rows: DataFrame, position: str, value: str, result: str)
     return rows.join(offsets, "_stretch").withColumn(result, F.col("_offset") + within).drop("_stretch", "_offset")
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: Sized, key: str, order: Sequence[str], columns: Sequence[str], rows_per_task: int = _ROWS_PER_TASK
+) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, or null for its first row.
 
-    The rows are cut into ranges of equal size, so one key may span many tasks. The last row of each range is
-    then lent to the next range, where it stands before that range's own rows.
+    More rows than one task should hold are cut into ranges of equal size, so one key may span many tasks. The last row
+    of each range is then lent to the next range, where it stands before that range's own rows.
     """
+    previous = F.lag(F.struct(*columns))
+    if rows.n_rows <= rows_per_task:
+        return rows.rows.withColumn("previous", previous.over(Window.partitionBy(key).orderBy(*order)))
     sort = [key, *order]
-    ranges = materialize(rows.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(rows.rows.repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()))
     last_rows = first_rows(ranges, [F.desc(name) for name in sort], by=["_range"])
-    lent = last_rows.withColumn("_range", F.lead("_range").over(Window.orderBy("_range")))
-    previous = F.lag(F.struct(*columns)).over(Window.partitionBy("_range", key).orderBy(*order))
+    lent = last_rows.withColumns({"_range": F.lead("_range").over(Window.orderBy("_range")), "_lent": F.lit(True)})
     return (
-        ranges.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
-        .withColumn("previous", previous)
-        .where(F.col("_lent").isNull())
+        ranges.unionByName(lent, allowMissingColumns=True)
+        .withColumn("previous", previous.over(Window.partitionBy("_range", key).orderBy(*order)))
+        .where("_lent IS NULL")
         .drop("_range", "_lent")
     )

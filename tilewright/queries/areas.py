@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators import areas, overlap
 from tilewright.operators.containment import count_in_rects
-from tilewright.operators.nearest import nearest_rects
+from tilewright.operators.nearest import nearest_rects_from_outside
 from tilewright.queries import _inputs as inputs
 from tilewright.queries import _sql as sql
 from tilewright.sources.tables import read_table
@@ -30,9 +30,7 @@ QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {_AREA}, rect_id) = 1
 
 def nearest_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest postal area of each landmark that lies in none."""
-    points, rects = inputs.landmarks(spark, data_dir), inputs.postal_areas(spark, data_dir)
-    found = nearest_rects(points, rects)
-    return found.where("dist IS DISTINCT FROM 0").select("point_id", "rect_id", "dist")
+    return nearest_rects_from_outside(inputs.landmarks(spark, data_dir), inputs.postal_areas(spark, data_dir))
 
 
 NEAREST_AREA_SQL = f"""

@@ -11,9 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches and passes repeat the same plans, which together outnumber the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Checkpoints are intermediate results, which Spark may discard once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression slows down building a plan severalfold.
+    # Recording a Python call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tilewright.plans.scratch import scratch_folder
 
+_FILES_PER_BATCH = 2
+
 
 def replay_parquet(spark: SparkSession, path: str, schema: str, n_batches: int) -> DataFrame:
     """A Parquet table as a stream of about ``n_batches`` batches.
@@ -18,7 +20,7 @@ def replay_parquet(spark: SparkSession, path: str, schema: str, n_batches: int)
     A table with enough files is streamed where it lies. Otherwise it is first copied into smaller files.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(n_batches, 2):
+    if len(table.inputFiles()) < _FILES_PER_BATCH * n_batches:
         path = _copy_in_pieces(table, "parquet", n_batches)
     return _stream_reader(spark, path, n_batches).schema(schema).parquet(path)
 
@@ -38,9 +40,10 @@ def split_by_time(rows: DataFrame, time: str, n_batches: int) -> list[DataFrame]
     return [rows.where(~start & end) for start, end in itertools.pairwise([F.lit(False), *before, F.lit(True)])]
 
 
-def _copy_in_pieces(rows: DataFrame, file_format: str, n_pieces: int) -> str:
+def _copy_in_pieces(rows: DataFrame, file_format: str, n_batches: int) -> str:
     folder = f"{scratch_folder(rows.sparkSession, 'replay')}/files"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).format(file_format).save(folder)
+    rows_per_file = math.ceil(rows.count() / (_FILES_PER_BATCH * n_batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(folder)
     return folder
 
 

@@ -43,8 +43,8 @@ class Layout:
 
 
 def layout_by_id(name: str) -> Layout:
-    """Runs of a million ids, dealt into 256 parts. Where ids grow with time, a batch touches few of them."""
-    return Layout(F.pmod(F.shiftright(name, 20), 256))
+    """Runs of 131,072 ids, dealt into 256 parts. Where ids grow with time, a batch touches few of them."""
+    return Layout(F.pmod(F.shiftright(name, 17), 256))
 
 
 class Snapshot:

@@ -116,7 +116,8 @@ def _steps_to_derive(arrived: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy(*_STATE)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
-    return with_previous(timeline, "point_id", CHANGE_ORDER, ["x", "y", "is_new"]).where("is_new OR previous.is_new")
+    steps = with_previous(Sized.store(timeline), "point_id", CHANGE_ORDER, ["x", "y", "is_new"])
+    return steps.where("is_new OR previous.is_new")
 
 
 def _crossings(steps: DataFrame, fences: RectLookup) -> DataFrame:
