@@ -112,7 +112,9 @@ def test_index_answers_nearest_points_as_a_scan_does(index, lattice, x, y, k):
 def test_index_reads_only_the_files_near_a_query(spark, index):
     n_files = len(index.points().inputFiles())
     near_corner = index.points_near(frame(spark, RECTS, [(1, 0, 0, 1, 1)]))
-    for answer in (index.points_in_window(Box(0, 0, 1, 1)), index.nearest_points(0.0, 0.0, 3), near_corner):
+    one_tile = index.points_in_tile(4, 7)
+    assert one_tile.count() == 9
+    for answer in (index.points_in_window(Box(0, 0, 1, 1)), index.nearest_points(0.0, 0.0, 3), near_corner, one_tile):
         assert 0 < len(answer.inputFiles()) <= n_files / 4
 
 

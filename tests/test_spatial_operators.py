@@ -194,11 +194,12 @@ def test_thinning_does_not_favour_low_ids(spark):
 
 def test_join_size_comes_from_a_sample_where_that_is_safe(spark):
     points, positions = scattered(spark, 40_000)
-    size = estimate_join_size(points, frame(spark, RECTS, [(0, 0, 0, 0.5, 1), (1, 0, 0, 1, 0.5)]), first_sample=1000)
+    size = estimate_join_size(points, frame(spark, RECTS, [(0, 0, 0, 0.5, 1), (1, 0, 0, 1, 0.5)]))
     assert size.fraction < 0.5 and size.est_pairs == pytest.approx((positions <= 0.5).sum(), rel=0.1)
 
 
-def test_join_size_does_not_miss_one_point_that_makes_most_pairs(spark):
-    points, [(x, y), *_] = scattered(spark, 5000)
-    rects = frame(spark, RECTS, [(i, x, y, x, y) for i in range(900)])
-    assert estimate_join_size(points, rects, first_sample=100).est_pairs == 900
+@pytest.mark.parametrize(("n_rects", "error"), [(900, 0), (30_000, 0.1)])
+def test_join_size_does_not_miss_one_point_that_makes_all_pairs(spark, n_rects, error):
+    points, [(x, y), *_] = scattered(spark, 40_000)
+    rects = frame(spark, RECTS, [(i, x, y, x, y) for i in range(n_rects)])
+    assert estimate_join_size(points, rects).est_pairs == pytest.approx(n_rects, rel=error)

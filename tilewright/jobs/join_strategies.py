@@ -33,8 +33,8 @@ STRATEGIES = ("cartesian", "equal_grid", "equal_grid_indexed", "balanced_grid")
 TIMINGS = "timings"
 
 # Most equal tiles are empty, so they need a lower average than balanced ones.
-_POINTS_PER_EQUAL_TILE = 4
-_POINTS_PER_BALANCED_TILE = 32
+_POINTS_PER_EQUAL_TILE = 16
+_POINTS_PER_BALANCED_TILE = 64
 # Few rectangles need few tiles, however many points there are.
 _MAX_TILES_PER_RECT = 64
 

@@ -111,6 +111,9 @@ class PointIndex:
         """The rows set aside for having no usable position."""
         return self._store.read(POINTS, [_NOWHERE]).drop("region", *TILE)
 
+    def points_in_tile(self, tile_x: int, tile_y: int) -> DataFrame:
+        return self._read_tiles((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y))
+
     def points_in_window(self, window: Box) -> DataFrame:
         return self._read_tiles(window.meets_rect()).where(window.holds_point())
 

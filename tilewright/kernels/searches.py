@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,11 @@ class Space(NamedTuple):
     lows: tuple[str, ...]
     highs: tuple[str, ...]
 
+    @property
+    def position(self) -> list[str]:
+        """The columns in which two sites must agree to coincide."""
+        return list(dict.fromkeys(self.lows + self.highs))
+
 
 PLANE = Space(("x", "y"), ("x", "y"), ("x", "y"))
 
@@ -34,8 +39,8 @@ class Visits(NamedTuple):
 class Search(ABC):
     """A search that is run in a probe's home patch, and then in whichever others could add to its findings."""
 
-    space: Space = PLANE
-    probe_key: str = "seeker"
+    probe_key: str
+    """The column that ties a finding to its probe."""
 
     @abstractmethod
     def in_patch(self, probes: pa.Table, sites: pa.Table) -> pa.Table:
@@ -91,7 +96,7 @@ class Nearest(Search):
         is_last = rank == probes["_k"].to_numpy()[probe]
         bound[probe[is_last]] = distance[is_last]
         batches = catalogue.contenders(_coordinates(probes, self.space.axes), self._needed(probes), bound)
-        visitor, patch, _ = map(np.concatenate, zip(*batches))
+        visitor, patch, _ = _joined(batches)
         bounded = probes.drop_columns("_bound").append_column("_bound", pa.array(bound))
         visits = Visits(bounded.take(visitor[patch != home]), patch[patch != home])
         return self._findings(probes, sites, *matches), visits
@@ -109,7 +114,7 @@ class Nearest(Search):
         # Probes that ask the same question share one search.
         by_question, places = _sorted_into_runs(np.vstack([needed, bound, points]))
         askers, question = by_question[places == 1], np.cumsum(places == 1) - 1
-        asked, site, distance = self._search(points[:, askers], needed[askers], bound[askers], sites, keys)
+        asked, site, distance = _best_matches(points[:, askers], needed[askers], bound[askers], sites, self.space, keys)
         n_found = np.bincount(asked, minlength=len(askers))
         probe = np.repeat(by_question, n_found[question])
         answer = np.repeat((np.cumsum(n_found) - n_found)[question], n_found[question]) + _places(probe[None]) - 1
@@ -121,20 +126,6 @@ class Nearest(Search):
         kept = rank <= probes["_k"].to_numpy()[probe]
         return probe[kept], site[answer[kept]], distance[answer[kept]], rank[kept]
 
-    def _search(
-        self, points: np.ndarray, k: np.ndarray, bound: np.ndarray, sites: pa.Table, keys: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """The point, site and distance of each point's ``k`` best matches, in the order of points and then of rank."""
-        # Of the sites at one position only the lowest keys can be chosen. Without this cut, ties would be quadratic.
-        position = _coordinates(sites, list(dict.fromkeys(self.space.lows + self.space.highs)))
-        by_position, places = _sorted_into_runs(position, keys)
-        eligible, matches = by_position[places <= k.max()], []
-        for point, site, distance in tree_of(sites.take(eligible), self.space).contenders(points, k, bound):
-            order = np.lexsort((keys[eligible[site]], distance, point))
-            best = order[_places(point[None]) <= k[point]]
-            matches.append((point[best], eligible[site[best]], distance[best]))
-        return map(np.concatenate, zip(*matches))
-
     def _findings(self, probes: pa.Table, sites: pa.Table, *matches: np.ndarray) -> pa.Table:
         probe, site, distance, rank = matches
         columns = {name: probes[name].take(probe) for name in self._probe_columns}
@@ -145,11 +136,25 @@ class Nearest(Search):
 def nearest_of_few(sites: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each point of each batch, the key (the first column) of its nearest site and its true ``dist``."""
     key = sites.column_names[0]
-    search = Nearest(PLANE, ["x"], [key])
-    for batch in batches:
-        wishes = {"_k": np.ones(len(batch), int), "_bound": np.full(len(batch), np.inf)}
-        found = search.in_patch(pa.table({"x": batch["x"], "y": batch["y"], **wishes}), sites)
-        yield from pa.table({key: found[key], "dist": pc.sqrt(found["dist"])}).to_batches()
+    keys = sites[key].to_numpy()
+    for batch in filter(len, batches):
+        k, bound = np.ones(len(batch), int), np.full(len(batch), np.inf)
+        _, site, distance = _best_matches(_coordinates(batch, PLANE.axes), k, bound, sites, PLANE, keys)
+        yield from pa.table({key: sites[key].take(site), "dist": np.sqrt(distance)}).to_batches()
+
+
+def _best_matches(
+    points: np.ndarray, k: np.ndarray, bound: np.ndarray, sites: pa.Table, space: Space, keys: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The point, site and distance of each point's ``k`` best matches, in the order of points and then of rank."""
+    # Of the sites at one position only the lowest keys can be chosen. Without this cut, ties would be quadratic.
+    by_position, places = _sorted_into_runs(_coordinates(sites, space.position), keys)
+    eligible, matches = by_position[places <= k.max()], []
+    for point, site, distance in tree_of(sites.take(eligible), space).contenders(points, k, bound):
+        order = np.lexsort((keys[eligible[site]], distance, point))
+        best = order[_places(point[None]) <= k[point]]
+        matches.append((point[best], eligible[site[best]], distance[best]))
+    return _joined(matches)
 
 
 class WithinReach(Search):
@@ -158,6 +163,8 @@ class WithinReach(Search):
     Its findings are pairs of a probe's ``seeker`` and an integer, ``found``.
     """
 
+    probe_key = "seeker"
+
     def __init__(self, radius: float) -> None:
         self._limit = radius * radius
 
@@ -190,7 +197,7 @@ class WeightWithinReach(WithinReach):
             np.add.at(totals, step.probe, (step.level.weight.take(step.parent, axis=1) * whole).sum(axis=0))
             return (step.near <= self._limit) & ~whole & (totals[step.probe] < self._enough)
 
-        probe, site, _ = map(np.concatenate, zip(*tree.walk(_coordinates(probes, PLANE.axes), opens)))
+        probe, site, _ = _joined(tree.walk(_coordinates(probes, PLANE.axes), opens))
         return pa.table({"seeker": probes["seeker"], "found": totals}).filter(totals > 0), probe, site
 
 
@@ -207,12 +214,17 @@ class LabelsWithinReach(WithinReach):
             contacts.append(_distinct_pairs(seekers[step.probe[pair]], step.level.label[child, step.parent[pair]]))
             return (step.near <= self._limit) & ~whole
 
-        probe, site, _ = map(np.concatenate, zip(*tree.walk(_coordinates(probes, PLANE.axes), opens)))
-        seeker, found = _distinct_pairs(*map(np.concatenate, zip(*contacts)))
+        probe, site, _ = _joined(tree.walk(_coordinates(probes, PLANE.axes), opens))
+        seeker, found = _distinct_pairs(*_joined(contacts))
         return pa.table({"seeker": seeker, "found": found}), probe, site
 
 
-def _coordinates(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+def _joined(batches: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Batches of parallel arrays as one set of arrays."""
+    return tuple(map(np.concatenate, zip(*batches)))
+
+
+def _coordinates(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.stack([table[name].to_numpy() for name in names])
 
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import BOUNDS, located, power_of_two_below, snapped
-from tilewright.functions.sampling import in_sample
-from tilewright.operators.containment import RectCounter
-from tilewright.operators.tiling import TILE, EdgeTiling, strips_for
-from tilewright.plans.joins import Sized
+from tilewright.functions.geometry import BOUNDS, located, power_of_two_below, rect_holds_point, snapped
+from tilewright.operators.containment import sized_tiles
+from tilewright.operators.tiling import TILE, EdgeTiling
+from tilewright.plans.joins import Sized, skew_safe_join
 
 # Five standard errors: the chance of a larger one is below one in a million.
 _SAFETY = 5.0
+# An attempt aims at this many times the pairs it needs, so that a second one is rare.
+_HEADROOM = 4
 
 
 def point_histogram(points: DataFrame, max_shift: float) -> DataFrame:
@@ -28,7 +29,7 @@ def point_histogram(points: DataFrame, max_shift: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class JoinSize:
-    """The exact sizes of both sides, the estimated number of pairs, and the share of the points it is based on."""
+    """The exact sizes of both sides, the estimated number of pairs, and the share of them that was counted."""
 
     n_points: int
     n_rects: int
@@ -37,29 +38,26 @@ class JoinSize:
 
 
 def estimate_join_size(
-    points: DataFrame, rects: DataFrame, key: str = "point_id", error: float = 0.1, first_sample: int = 100_000
+    points: DataFrame, rects: DataFrame, point_key: str = "point_id", rect_key: str = "rect_id", error: float = 0.1
 ) -> JoinSize:
-    """Estimate the number of point-in-rectangle pairs to within the relative ``error``, without forming any.
+    """Estimate the number of point-in-rectangle pairs to within the relative ``error``, the same on every run.
 
-    The pairs of a repeatable sample of the points are counted. No point is in more rectangles than its tile has,
-    which bounds the variance of that count. The sample grows until the bound meets ``error``, so a few points that
-    make most of the pairs cannot be missed.
+    Both sides are dealt into classes by a hash of their keys, and only the pairs within a class are counted. Whether
+    one pair is counted says nothing about any other, even of the same point or rectangle. So the error depends only on
+    how many were counted, whereas a sample of either side could miss the one row that makes most of the pairs.
     """
-    points, stored = located(points), Sized.store(rects.select(*BOUNDS))
-    n_points, counter = points.count(), RectCounter(stored.rows)
-    fraction = min(1.0, first_sample / max(n_points, 1))
-    needed = _most_rects_per_tile(stored) * (_SAFETY / error) ** 2 if fraction < 1 else 0
+    points, stored = located(points), Sized.store(rects.select(rect_key, *BOUNDS))
+    n_points, needed = points.count(), (_SAFETY / error) ** 2
+    n_classes = max(int(max(n_points, stored.n_rows) / (_HEADROOM * needed)), 1)
     while True:
-        sample = points.where(in_sample(fraction, key))
-        pairs = counter.count_matched(sample).agg(F.sum("n_points")).first()[0] or 0
-        if pairs >= needed * (1 - fraction):
-            return JoinSize(n_points, stored.n_rows, int(pairs / fraction + 0.5), fraction)
-        fraction = min(1.0, fraction * max(2.0, 1.2 * needed / max(pairs, 1)))
-
-
-def _most_rects_per_tile(rects: Sized) -> int:
-    """The tiles are cut at the edges of rectangles picked by a hash. A sketch could cut them differently next time."""
-    picked = rects.rows.distinct().orderBy(F.xxhash64(*BOUNDS), *BOUNDS).take(strips_for(rects.n_rows))
-    x_cuts = sorted(x for rect in picked for x in (rect.xmin, rect.xmax))
-    y_cuts = sorted(y for rect in picked for y in (rect.ymin, rect.ymax))
-    return EdgeTiling(x_cuts, y_cuts).cover(rects.rows).groupBy(*TILE).count().agg(F.max("count")).first()[0] or 0
+        tiling = EdgeTiling.fit(stored, n_classes)
+        labelled = tiling.label(points.select("x", "y", _class_of("point", point_key, n_classes)))
+        tiles = sized_tiles(tiling.spans(stored.rows.select(*BOUNDS, _class_of("rect", rect_key, n_classes))))
+        counted = skew_safe_join(labelled, tiles, [*TILE, "class"], condition=rect_holds_point()).count()
+        if counted >= needed or n_classes == 1:
+            return JoinSize(n_points, stored.n_rows, counted * n_classes, 1 / n_classes)
+        n_classes = max(int(n_classes * counted / (_HEADROOM * needed)), 1)
+
+
+def _class_of(side: str, key: str, n_classes: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(side), key), n_classes).alias("class")

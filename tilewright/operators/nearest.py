@@ -121,8 +121,7 @@ def _nearest_sites(
     def condense(rows: DataFrame) -> DataFrame:
         """Of the sites at one position, only those with the lowest keys can ever be chosen."""
         largest_k = probes.agg(F.max("_k")).first()[0] or 0
-        position = list(dict.fromkeys(space.lows + space.highs))
-        return top_rows(rows, [site_key], largest_k + skip_self, by=position).drop("rank")
+        return top_rows(rows, [site_key], largest_k + skip_self, by=space.position).drop("rank")
 
     patches = Patches.cut(probes.withColumn("_bound", F.lit(math.inf)), sites, space, condense)
     if patches.n_sites <= skip_self:

@@ -16,11 +16,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import Box, point_bounds
+from tilewright.functions.geometry import BOUNDS, Box, point_bounds
 from tilewright.plans.expressions import with_count_at_or_below
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import materialize
@@ -30,6 +31,12 @@ SPAN = ("first_x", "last_x", "first_y", "last_y")
 
 MAX_STRIPS = 1 << 15
 
+_EDGE_TILES_PER_RECT = (16, 4, 1, 1 / 4)
+# With MAX_STRIPS, this bounds the collected sample at about 17 MB.
+_SAMPLED_RECTS_PER_STRIP = 16
+# A grid is cheap enough if it stays within either number of copies.
+_COPIES_PER_RECT, _COPIES_IN_ALL = 4, 20_000
+
 
 class Tiling(ABC):
     """A division of the whole plane into numbered tiles."""
@@ -191,11 +198,23 @@ class EdgeTiling(Tiling):
     y_cuts: Sequence[float]
 
     @classmethod
-    def fit(cls, rects: Sized, tiles_per_rect: int = 4) -> EdgeTiling:
-        per_axis = strips_for(rects.n_rows * tiles_per_rect)
-        corners = rects.rows.selectExpr("stack(2, xmin, ymin, xmax, ymax) AS (x, y)")
-        x_cuts, y_cuts = corners.agg(_quantiles("x", per_axis), _quantiles("y", per_axis)).first()
-        return cls(x_cuts or [], y_cuts or [])
+    def fit(cls, rects: Sized, n_classes: int = 1) -> EdgeTiling:
+        """The finest of a few grids that copies the average rectangle only a few times, going by a sample.
+
+        If a point can meet only one in ``n_classes`` rectangles anyway, the tiles are that much larger.
+        """
+        choices = [strips_for(rects.n_rows * tiles / n_classes) for tiles in _EDGE_TILES_PER_RECT]
+        fraction = min(1.0, (_SAMPLED_RECTS_PER_STRIP * choices[0] + 4096) / max(rects.n_rows, 1))
+        sample = rects.rows.select(*BOUNDS).sample(fraction, seed=0).toArrow()
+        if not len(sample):
+            return cls([], [])
+        edges = [np.array([sample[low], sample[high]]) for low, high in zip(BOUNDS[:2], BOUNDS[2:])]
+        for per_axis in choices:
+            cuts = [np.quantile(axis, np.arange(1, per_axis) / per_axis, method="lower") for axis in edges]
+            tiles_x, tiles_y = (np.ptp(np.searchsorted(c, e, "right"), axis=0) + 1 for c, e in zip(cuts, edges))
+            if np.mean(tiles_x * tiles_y) <= max(_COPIES_PER_RECT, _COPIES_IN_ALL / rects.n_rows):
+                break
+        return cls(*(axis.tolist() for axis in cuts))
 
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
         return _with_buckets(rows, _distinct_cuts(self.x_cuts), **x_columns)

@@ -124,7 +124,6 @@ def salted_join(
     }
     # Each side has fewer hot keys than the shuffle has tasks.
     slices = F.broadcast(left.sparkSession.createDataFrame(pa.table(table)))
-
     salt_keys = ["_left_salt", "_right_salt"]
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:

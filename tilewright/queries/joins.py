@@ -109,7 +109,7 @@ SELECT count(DISTINCT rect_id) AS n_rects, count(*) AS n_pairs FROM rects JOIN p
 
 
 def join_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of pairs that ``join_pairs`` would give, to within a tenth, from a sample of the landmarks."""
+    """The number of pairs that ``join_pairs`` would give, to within a tenth, from a sample of them."""
     size = estimate_join_size(inputs.landmarks(spark, data_dir), inputs.postal_areas(spark, data_dir))
     figures = {"n_points": size.n_points, "n_rects": size.n_rects, "est_pairs": size.est_pairs}
     return spark.range(0, 1, 1, 1).select(*(F.lit(n).cast("bigint").alias(name) for name, n in figures.items()))

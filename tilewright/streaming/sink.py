@@ -22,9 +22,9 @@ def stream_into(
     A batch's number is committed together with its changes. If Spark repeats the batch after a stop, it is
     recognized and skipped. Starting again with the same ``store_path`` resumes the query.
     """
+    store = TableStore(stream.sparkSession, store_path)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, store_path)
         if batch_id <= store.properties.get("last_batch", -1):
             # Spark commits a query's own state only for batches that were read to the end.
             batch.write.format("noop").mode("append").save()
