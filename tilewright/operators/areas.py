@@ -10,11 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import BOUNDS, located, rect_area
-from tilewright.operators.containment import join_points_to_rects, sized_tiles
+from tilewright.functions.geometry import BOUNDS, Box, is_finite, located, rect_area
+from tilewright.operators.containment import join_points_to_rects
 from tilewright.operators.tiling import TILE, EdgeTiling
 from tilewright.plans.joins import Sized, skew_safe_join
 
+# The edges of this many zones make at most a million tiles.
+_FEW_ZONES = 500
+
 
 def members_of_rects(
     points: DataFrame, rects: DataFrame, point_key: str = "point_id", rect_key: str = "rect_id", pages: int = 1
@@ -72,26 +75,24 @@ def smallest_rects(
 
 
 def with_zones(rows: DataFrame, zones: DataFrame, key: str, positions: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For each ``result: (x, y)`` in ``positions``, add the key of the smallest zone that holds that position.
+    """For each ``result: (x, y)`` in ``positions``, add the integer key of the smallest zone that holds that position.
 
-    While the zones are few, each tile's candidates are broadcast as a list, smallest first, and the rows are
-    labelled where they lie. Otherwise the distinct positions are labelled and joined back.
+    A few zones are cut along all of their edges, so that each tile has one answer. That table is broadcast, and the
+    rows are labelled where they lie. With more zones, the distinct positions are labelled and joined back.
     """
-    stored = Sized.store(zones.select(key, *BOUNDS))
-    tiling = EdgeTiling.fit(stored)
-    tiles = sized_tiles(tiling.spans(stored.rows))
-    candidates = F.sort_array(F.collect_list(F.struct(rect_area(), key, *BOUNDS))).alias("_zones")
-    lists = tiles.narrowed(tiles.rows.groupBy(*TILE).agg(candidates))
-    holds = "x >= zone.xmin AND x <= zone.xmax AND y >= zone.ymin AND y <= zone.ymax"
+    stored, lookup = Sized.store(zones.select(key, *BOUNDS)), None
+    if stored.n_rows <= _FEW_ZONES:
+        tiling = EdgeTiling.at_every_edge([Box(*zone) for zone in stored.rows.select(*BOUNDS).collect()])
+        best = tiling.cover(stored.rows).groupBy(*TILE).agg(F.min(F.struct(rect_area(), key))[key].alias(key))
+        lookup = Sized.store(best)
 
     for result, (x, y) in positions.items():
         points = rows.select(F.struct("*").alias("_row"), F.col(x).alias("x"), F.col(y).alias("y"))
-        if lists.broadcastable:
-            labelled = tiling.label(points).join(lists.hinted(), list(TILE), "left")
-            zone = F.expr(f"get(filter(_zones, zone -> {holds}), 0)")[key]
+        if lookup and lookup.broadcastable:
+            labelled = skew_safe_join(tiling.label(points), lookup, TILE, "left", is_finite("x", "y"))
         else:
             places = located(points).select("x", "y").distinct().withColumn("place", F.struct("x", "y"))
             best = smallest_rects(places, stored.rows, "place", key).where("n_areas > 0").select("place.*", key)
-            labelled, zone = skew_safe_join(points, Sized.store(best), ["x", "y"], "left"), F.col(key)
-        rows = labelled.select("_row.*", zone.alias(result))
+            labelled = skew_safe_join(points, Sized.store(best), ["x", "y"], "left")
+        rows = labelled.select("_row.*", F.col(key).alias(result))
     return rows

@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilewright.kernels.searches import Search, Space, search_at_home, tree_of
 from tilewright.operators.tiling import BalancedTiling
@@ -133,10 +132,9 @@ class Patches:
         # Both sides may stem from one table. Fresh aliases keep Spark from confusing their columns.
         probes, sites = (rows.toDF(*rows.columns) for rows in (probes, sites))
         schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
-        empty = to_arrow_schema(schema).empty_table()
 
         def in_group(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
-            return work(probe_rows, site_rows).select(empty.column_names) if len(probe_rows) else empty
+            return work(probe_rows, site_rows).select(list(types)) if len(probe_rows) else pa.table({})
 
         return probes.groupBy(*keys).cogroup(sites.groupBy(*keys)).applyInArrow(in_group, schema)
 

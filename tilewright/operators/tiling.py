@@ -216,6 +216,13 @@ class EdgeTiling(Tiling):
                 break
         return cls(*(axis.tolist() for axis in cuts))
 
+    @classmethod
+    def at_every_edge(cls, boxes: Sequence[Box]) -> EdgeTiling:
+        """The grid in which each tile lies wholly inside or wholly outside each of a few boxes."""
+        x_cuts = [cut for box in boxes for cut in (box.xmin, math.nextafter(box.xmax, math.inf))]
+        y_cuts = [cut for box in boxes for cut in (box.ymin, math.nextafter(box.ymax, math.inf))]
+        return cls(x_cuts, y_cuts)
+
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
         return _with_buckets(rows, _distinct_cuts(self.x_cuts), **x_columns)
 

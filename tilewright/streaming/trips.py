@@ -20,7 +20,7 @@ from tilewright.operators.containment import RectLookup
 from tilewright.operators.grid import CITY_GRID, Grid, day_of_month_cube, trip_events
 from tilewright.operators.hotspots import TOP_CELLS, hottest_cells
 from tilewright.plans.joins import Sized
-from tilewright.plans.scratch import materialize_with
+from tilewright.plans.windows import first_rows
 from tilewright.sources.store import Draft, Layout
 from tilewright.streaming.sink import stream_into
 
@@ -113,10 +113,10 @@ def ingest_trips(
     def ingest_batch(batch: DataFrame, draft: Draft) -> None:
         events = trip_events(batch)
         accepted = grid.bin_events(events).drop("x", "y", "ts")
-        accepted, seen = materialize_with(accepted, weeks=F.collect_set(by_week.part))
-        fresh = accepted.dropDuplicates(_RECORD_KEY)
+        fresh = first_rows(accepted, ["received_ts"], by=_RECORD_KEY)
         if draft.has(ACCEPTED_TRIPS):
-            fresh = fresh.join(draft.read(ACCEPTED_TRIPS, seen["weeks"]).hint("merge"), _RECORD_KEY, "left_anti")
+            weeks = accepted.agg(F.collect_set(by_week.part)).first()[0]
+            fresh = fresh.join(draft.read(ACCEPTED_TRIPS, weeks).hint("merge"), _RECORD_KEY, "left_anti")
         draft.append(ACCEPTED_TRIPS, fresh, by_week)
         faulty = events.select(*batch.columns, reason.alias("reason")).where("reason IS NOT NULL")
         draft.append(QUARANTINED_TRIPS, faulty)
