@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, database
-from tilewright.queries import _sql as sql
-from tilewright.queries import cubes, demand, hotspots, joins, neighbors, ranges, statistics, tiles
+from tilewright.queries import cubes, demand, hotspots, joins, neighbors, ranges, sql, statistics, tiles
+from tilewright.queries.catalog import all_queries
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -28,6 +28,17 @@ def assert_is_quantile(value, values, share, error):
     assert np.mean(values < value) <= share + error and np.mean(values <= value) >= share - error
 
 
+@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if not query.sql])
+def test_empty_tables_give_only_the_rows_that_always_exist(spark, empty_tables, name):
+    always = {
+        "tile_balanced": 64,
+        "join_size_estimate": 1,
+        "hotspot_permutation_test": 40 * 55 * 31,
+        "emerging_hotspot_patterns": 40 * 55,
+    }
+    assert len(all_queries()[name].run(spark, empty_tables).collect()) == always.get(name, 0)
+
+
 def test_range_estimates_lie_between_the_shrunk_and_the_grown_window(spark, data_dir):
     _, x, y = landmark_arrays(data_dir)
     windows = fetch(data_dir, f"WITH {sql.WINDOWS} SELECT window_id, xmin, ymin, xmax, ymax FROM rects")

@@ -146,6 +146,15 @@ def test_sites_that_no_cut_can_part_are_still_searched_exactly(spark):
     assert found == [(i, abs(i - 1)) for i in range(200)]
 
 
+@pytest.mark.parametrize("position", [(0.5, 0.5), (-40.0, 0.3)])
+def test_a_lone_probe_finds_its_neighbors_among_many_patches(spark, position):
+    points, positions = scattered(spark, 3000)
+    probe = frame(spark, "probe_id bigint, x double, y double", [(0, *position)])
+    with settings(spark, {PATCH_ROWS_SETTING: "20"}):
+        found = rows_of(nearest.nearest_join(probe, points, 50), "rank", "point_id")
+    assert found == list(enumerate(((positions - position) ** 2).sum(axis=1).argsort()[:50], 1))
+
+
 def test_a_border_point_joins_the_lower_cluster_and_links_none(spark):
     xs = {9: -1.0, 8: -1.5, 7: -1.5, 6: -2.0, 0: 0.0, 5: 1.0, 4: 1.5, 3: 1.5, 2: 2.0, 1: 9.0}
     clusters = proximity.density_clusters(frame(spark, POINTS, [(i, x, 0.0) for i, x in xs.items()]), 1.0, 4)

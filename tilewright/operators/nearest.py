@@ -80,8 +80,8 @@ def nearest_rects(
 
 def nearest_rects_from_outside(points: DataFrame, rects: DataFrame) -> DataFrame:
     """The nearest rectangle of each point that lies in none."""
-    stored = Sized.store(rects)
-    return nearest_rects(materialize(RectLookup(stored).outside(points)), stored.rows).drop("rank")
+    outside = RectLookup(Sized.store(rects.select(*BOUNDS).distinct())).outside(points)
+    return nearest_rects(materialize(outside), rects).drop("rank")
 
 
 def vote_labels(points: DataFrame, label: Column, k: int, key: str = "point_id") -> DataFrame:

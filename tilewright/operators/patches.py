@@ -6,14 +6,15 @@ The *sites* being searched are cut into *patches* of similar count, small in a t
    it which other patches could add to its findings. For most probes there are none.
 2. The others are sent to just those patches.
 
-So the probes are shuffled once and the sites twice, however dense, sparse or distant they are. A task holds one patch
-and a bounded number of probes: a patch that too many probes want is copied, and they are dealt among the copies.
+So the probes are shuffled once and the sites at most twice, however dense, sparse or distant they are. A task holds
+one patch and a bounded number of probes: a patch that too many probes want is copied, and they are dealt among the
+copies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,9 +44,10 @@ class HomeSearch:
 
     findings: DataFrame
     visits: DataFrame
-    n_findings: int
-    n_open: int
-    n_visits: int
+    n_findings: int = 0
+    n_open: int = 0
+    n_visits: int = 0
+    visited_patches: Sequence[int] = ()
 
 
 class Patches:
@@ -54,8 +56,9 @@ class Patches:
     def __init__(self, probes: DataFrame, sites: DataFrame, space: Space, tiling: BalancedTiling) -> None:
         self.tiling, self._probes, self._sites, self._space = tiling, probes, sites, space
         self._census = _take_census(probes, sites, space)
-        self.n_probes, self.n_sites = (pc.sum(self._census[n], min_count=0).as_py() for n in ("n_probes", "n_sites"))
-        self.largest = pc.max(self._census["n_sites"]).as_py() or 0
+        self._probe_loads, self._site_loads = _loads(self._census, "n_probes"), _loads(self._census, "n_sites")
+        self.n_probes, self.n_sites = sum(self._probe_loads.values()), sum(self._site_loads.values())
+        self.largest = max(self._site_loads.values(), default=0)
         self._usual_rows = max(_patch_rows(sites), self.n_sites // tiling.per_axis**2)
 
     @classmethod
@@ -71,64 +74,80 @@ class Patches:
 
         No cut can part sites that share a position. If they overfill a patch, ``condense`` is asked to reduce them.
         """
-        tiling = tiling or _fit_tiling(sites)
-        patches = cls(_with_patch(probes, tiling), _with_patch(sites, tiling), space, tiling)
-        if patches.largest > _OVERLOAD * patches._usual_rows:
-            sites = materialize(condense(sites))
-            tiling = _fit_tiling(sites)
-            patches = cls(_with_patch(probes, tiling), _with_patch(sites, tiling), space, tiling)
-        if crowded := patches._pieces(patches._census, "n_sites"):
-            offset = F.pmod(F.xxhash64(*sites.columns), F.col("_pieces")) * tiling.per_axis**2
-            dealt = _with_pieces(patches._sites, crowded).withColumn("_patch", F.col("_patch") + offset)
-            patches = cls(patches._probes, dealt.drop("_pieces"), space, tiling)
-        return patches
+
+        def with_tiling(sites: DataFrame, tiling: BalancedTiling) -> Patches:
+            return cls(_with_patch(probes, tiling), _with_patch(sites, tiling), space, tiling)
+
+        patches = with_tiling(sites, tiling or _fit_tiling(sites))
+        if patches._is_overfull:
+            condensed = materialize(condense(sites))
+            patches = with_tiling(condensed, _fit_tiling(condensed))
+        return patches._with_overfull_dealt_out() if patches._is_overfull else patches
 
     def search_at_home(self, search: Search, schema: T.StructType) -> HomeSearch:
         """Run the first step of a search whose findings have the given schema."""
         if not self.n_sites:
             nothing = self._probes.limit(0)
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return HomeSearch(nothing.select(*nulls, F.lit(False).alias("_open")), nothing, 0, 0, 0)
+            return HomeSearch(nothing.select(*nulls, F.lit(False).alias("_open")), nothing)
         patches = self._census.filter(pc.field("n_sites") > 0)
         catalogue = tree_of(patches, _patch_space(self._space))
         work = partial(search_at_home, search, catalogue, patches["_patch"].to_numpy())
         # Findings and visits come back as rows of one table. A visit is a probe with the patch that it must go to.
         types = {field.name: field.dataType for field in [*self._probes.schema, *schema]} | {"_open": T.BooleanType()}
-        rows, counts = materialize_with(
-            self._meet(self._probes, self._pieces(self._census, "n_probes"), work, types),
+        rows, tallies = materialize_with(
+            self._meet(self._probes, self._probe_loads, work, types),
             n_findings=F.count("_open"),
             n_open=F.count_if("_open"),
             n_visits=F.count("_patch"),
+            visited_patches=F.collect_set("_patch"),
         )
         findings = rows.where("_patch IS NULL").select(*schema.names, "_open")
-        return HomeSearch(findings, rows.where("_patch IS NOT NULL").select(*self._probes.columns), **counts)
+        return HomeSearch(findings, rows.where("_patch IS NOT NULL").select(*self._probes.columns), **tallies)
 
     def search_on_visits(self, search: Search, home: HomeSearch) -> DataFrame:
         """Run the second step, giving what the probes find outside their home patch."""
-        popular = {}
-        if home.n_visits > _OVERLOAD * self._usual_rows:
-            popular = self._pieces(home.visits.groupBy("_patch").count().toArrow(), "count")
+        loads = dict.fromkeys(home.visited_patches, home.n_visits)
+        if self._pieces_for(home.n_visits) > 1:
+            loads = _loads(home.visits.groupBy("_patch").count().toArrow(), "count")
         types = {field.name: field.dataType for field in home.findings.drop("_open").schema}
-        return self._meet(home.visits, popular, search.in_patch, types)
+        return self._meet(home.visits, loads, search.in_patch, types)
+
+    @property
+    def _is_overfull(self) -> bool:
+        return self._pieces_for(self.largest) > 1
+
+    def _pieces_for(self, n_rows: int) -> int:
+        return math.ceil(n_rows / self._usual_rows) if n_rows > _OVERLOAD * self._usual_rows else 1
 
-    def _pieces(self, loads: pa.Table, count: str) -> dict[int, int]:
-        """For each patch whose ``count`` is too high, the number of pieces that bring it down to the usual size."""
-        over = loads.filter(pc.field(count) > _OVERLOAD * self._usual_rows).to_pydict()
-        return {patch: math.ceil(n / self._usual_rows) for patch, n in zip(over["_patch"], over[count])}
+    def _with_pieces(self, rows: DataFrame, loads: Mapping[int, int]) -> DataFrame:
+        """Keep the rows of the listed patches, and add the number of ``_pieces`` that their patch's load needs."""
+        table = pa.table({"_patch": list(loads), "_pieces": list(map(self._pieces_for, loads.values()))})
+        pieces = rows.sparkSession.createDataFrame(table, "_patch bigint, _pieces bigint")
+        return rows.join(Sized.at_most(pieces, len(loads)).hinted(), "_patch")
+
+    def _with_overfull_dealt_out(self) -> Patches:
+        """The last resort for distinct sites that no cut parts: several patches that cover the same ground."""
+        offset = F.pmod(F.xxhash64(*self._sites.columns), F.col("_pieces")) * self.tiling.per_axis**2
+        dealt = self._with_pieces(self._sites, self._site_loads).withColumn("_patch", F.col("_patch") + offset)
+        return Patches(self._probes, dealt.drop("_pieces"), self._space, self.tiling)
 
     def _meet(
         self,
         probes: DataFrame,
-        popular: Mapping[int, int],
+        loads: Mapping[int, int],
         work: Callable[[pa.Table, pa.Table], pa.Table],
         types: Mapping[str, T.DataType],
     ) -> DataFrame:
-        """Apply ``work`` to the probes and sites of each patch, using several copies of the ``popular`` ones."""
+        """Apply ``work`` to the probes and sites of each patch, given at most how many probes each patch has.
+
+        A popular patch is copied. If most patches have no probes at all, their sites are not shuffled.
+        """
         sites, keys = self._sites, ["_patch"]
-        if popular:
+        if self._pieces_for(max(loads.values(), default=0)) > 1 or 2 * len(loads) < len(self._site_loads):
             keys.append("_copy")
-            probes = _with_pieces(probes, popular).withColumn("_copy", F.pmod(row_spread(probes), F.col("_pieces")))
-            sites = _with_pieces(sites, popular).withColumn("_copy", F.expr("explode(sequence(0, _pieces - 1))"))
+            probes = self._with_pieces(probes, loads).withColumn("_copy", F.pmod(row_spread(probes), F.col("_pieces")))
+            sites = self._with_pieces(sites, loads).withColumn("_copy", F.expr("explode(sequence(0, _pieces - 1))"))
         # Both sides may stem from one table. Fresh aliases keep Spark from confusing their columns.
         probes, sites = (rows.toDF(*rows.columns) for rows in (probes, sites))
         schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
@@ -180,6 +199,6 @@ def _take_census(probes: DataFrame, sites: DataFrame, space: Space) -> pa.Table:
     return both.groupBy("_patch").agg(*summary).toArrow().sort_by("_patch")
 
 
-def _with_pieces(rows: DataFrame, pieces: Mapping[int, int]) -> DataFrame:
-    table = rows.sparkSession.createDataFrame(pa.table({"_patch": list(pieces), "_pieces": list(pieces.values())}))
-    return rows.join(Sized.at_most(table, len(pieces)).hinted(), "_patch", "left").fillna(1, "_pieces")
+def _loads(counts: pa.Table, name: str) -> dict[int, int]:
+    """The patches whose count in the named column is not 0, with that count."""
+    return {patch: n for patch, n in zip(counts["_patch"].to_pylist(), counts[name].to_pylist()) if n}

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tilewright.operators import areas, overlap
 from tilewright.operators.containment import count_in_rects
 from tilewright.operators.nearest import nearest_rects_from_outside
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
 _AREA = "(xmax - xmin) * (ymax - ymin)"

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewright.operators.grid import CITY_AREA, CITY_GRID
 from tilewright.operators.hotspots import score_all_cells
 from tilewright.operators.search import points_in_window
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 
 
 def study_area(spark: SparkSession, data_dir: str) -> DataFrame:

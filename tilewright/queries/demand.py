@@ -17,8 +17,7 @@ from tilewright.operators.density import kernel_density
 from tilewright.operators.forecast import forecast_counts
 from tilewright.operators.grid import CITY_AREA, CITY_GRID
 from tilewright.plans.scratch import materialize, scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
 FIRST_FORECAST_DATE = date(2015, 3, 18)

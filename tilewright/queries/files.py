@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewright.jobs import loading
 from tilewright.operators.grid import CITY_AREA
 from tilewright.plans.scratch import scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
 

@@ -21,8 +21,7 @@ from tilewright.operators.hotspots import (
 )
 from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.store import TableStore
 from tilewright.sources.tables import read_table
 

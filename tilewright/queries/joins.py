@@ -10,8 +10,7 @@ from tilewright.operators.areas import members_of_rects
 from tilewright.operators.containment import RectCounter, join_points_to_rects
 from tilewright.operators.estimates import estimate_join_size
 from tilewright.plans.scratch import materialize, scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.csv_files import read_rects
 
 

@@ -10,8 +10,7 @@ from tilewright.operators import nearest, proximity
 from tilewright.operators.containment import join_within_radius
 from tilewright.operators.search import nearest_points
 from tilewright.plans.scratch import materialize, scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
 CLOSE_DEGREES = 0.003

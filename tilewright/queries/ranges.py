@@ -9,8 +9,7 @@ from tilewright.operators import search
 from tilewright.operators.containment import count_in_rects
 from tilewright.operators.estimates import point_histogram
 from tilewright.plans.scratch import materialize, scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.store import TableStore
 
 ESTIMATE_MARGIN_DEGREES = 0.02

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators import autocorrelation, histories, significance
 from tilewright.operators.regions import summarize_hot_regions
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 
 _NEIGHBOR_PAIRS = """pairs AS (
     SELECT a, b FROM (

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.plans.scratch import scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.queries.hotspots import HOTSPOTS_SQL
 from tilewright.sources.csv_files import read_points
 from tilewright.sources.replay import replay_lines, replay_parquet

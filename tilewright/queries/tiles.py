@@ -10,8 +10,7 @@ from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import density
 from tilewright.operators.tiling import TILE, BalancedTiling, EqualTiling, extent_of
 from tilewright.plans.scratch import scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 
 UNIFORM_TILES_PER_AXIS = 256
 BALANCED_TILES_PER_AXIS = 8

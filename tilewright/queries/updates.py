@@ -11,8 +11,7 @@ from tilewright.jobs.area_counts import AreaCounts
 from tilewright.jobs.point_index import PointIndex
 from tilewright.operators.tiling import TILE, EqualTiling
 from tilewright.plans.scratch import scratch_folder
-from tilewright.queries import _inputs as inputs
-from tilewright.queries import _sql as sql
+from tilewright.queries import inputs, sql
 from tilewright.sources.filesystem import FileSystem
 from tilewright.sources.replay import split_by_time
 from tilewright.sources.store import TableStore
