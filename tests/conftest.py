@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up_tables
-from tests.support import settings
+from tests.support import database, settings
 from tilewright.operators.patches import PATCH_ROWS_SETTING
 from tilewright.plans.joins import BROADCAST_BYTES_SETTING
 from tilewright.session import build_session
@@ -30,6 +30,12 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def release_databases() -> Iterator[None]:
+    yield
+    database.cache_clear()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

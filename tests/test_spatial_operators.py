@@ -17,6 +17,7 @@ from tilewright.operators.containment import RectCounter, join_points_to_rects,
 from tilewright.operators.estimates import estimate_join_size
 from tilewright.operators.patches import PATCH_ROWS_SETTING, Patches
 from tilewright.operators.tiling import TILE, BalancedTiling, EdgeTiling, EqualTiling
+from tilewright.plans.joins import Sized
 
 HAND_POINTS = [(1, 0, 0), (2, 1, 1), (3, 1, 1), (4, 2, 1), (5, 2, 2), (6, -1, -1), (7, 5, 5), (8, None, 1)]
 HAND_CORNERS = [(10, 0, 0, 2, 2), (11, 3, 3, 2, 1), (12, 1, 1, 1, 1), (13, 8, 8, 9, 9), (14, -2, -2, 0, 0)]
@@ -97,6 +98,14 @@ def test_balanced_tiles_even_out_what_equal_tiles_crowd(spark):
     assert fullest(BalancedTiling.with_strips(points, 8)) <= 105 < 3000 < fullest(EqualTiling.over(Box(0, 0, 1, 1), 8))
 
 
+def test_a_much_repeated_rectangle_shares_no_tile_with_points_outside_it(spark):
+    boxes = [(i, 40.25, 40.25, 40.5, 40.5) if i % 3 == 0 else (i, i, i, i + 1, i + 1) for i in range(90)]
+    rects = frame(spark, RECTS, boxes)
+    tiling = EdgeTiling.fit(Sized.store(rects))
+    points = tiling.label(frame(spark, POINTS, [(1, 40.5, 40.5), (2, 40.500001, 40.5), (3, 40.25, 40.249999)]))
+    assert rows_of(tiling.cover(rects.where("rect_id = 0")).join(points, list(TILE)), "point_id") == [(1,)]
+
+
 def test_member_lists_can_be_paged(points, rects):
     pages = areas.members_of_rects(points, rects, pages=3).collect()
     assert len(pages) > len(HAND_MEMBERS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -209,8 +210,10 @@ class EdgeTiling(Tiling):
         if not len(sample):
             return cls([], [])
         edges = [np.array([sample[low], sample[high]]) for low, high in zip(BOUNDS[:2], BOUNDS[2:])]
+        # With cuts just above upper edges, a much-repeated rectangle fills its tiles and meets no point outside it.
+        lines = [np.array([low, np.nextafter(high, sys.float_info.max)]) for low, high in edges]
         for per_axis in choices:
-            cuts = [np.quantile(axis, np.arange(1, per_axis) / per_axis, method="lower") for axis in edges]
+            cuts = [np.quantile(axis, np.arange(1, per_axis) / per_axis, method="lower") for axis in lines]
             tiles_x, tiles_y = (np.ptp(np.searchsorted(c, e, "right"), axis=0) + 1 for c, e in zip(cuts, edges))
             if np.mean(tiles_x * tiles_y) <= max(_COPIES_PER_RECT, _COPIES_IN_ALL / rects.n_rows):
                 break

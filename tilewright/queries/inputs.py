@@ -10,7 +10,7 @@ from tilewright.functions.clock import Period
 from tilewright.functions.geometry import BOUNDS, Box, rects_from_corners
 from tilewright.operators.cube import Cube
 from tilewright.operators.grid import CITY_GRID, daily_cube, day_of_month_cube, trip_events
-from tilewright.plans.scratch import scratch_folder
+from tilewright.plans.scratch import materialize, scratch_folder
 from tilewright.sources.csv_files import read_points, restore_files
 from tilewright.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def delivered_files(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 def delivered_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_points(spark.read, delivered_files(spark, data_dir, "point_lines")).rows
+
+
+def parsed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``delivered_points`` for queries that read them more than once, since parsing is the costly part."""
+    return materialize(delivered_points(spark, data_dir))

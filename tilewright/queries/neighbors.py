@@ -9,7 +9,7 @@ from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import nearest, proximity
 from tilewright.operators.containment import join_within_radius
 from tilewright.operators.search import nearest_points
-from tilewright.plans.scratch import materialize, scratch_folder
+from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``knn_search`` answered from a point index, which skips the tiles too distant to matter."""
-    index = PointIndex.build(materialize(inputs.delivered_points(spark, data_dir)), scratch_folder(spark, "index"))
+    index = PointIndex.build(inputs.parsed_points(spark, data_dir), scratch_folder(spark, "index"))
     return index.nearest_points(*inputs.SEARCH_POINT, inputs.N_NEIGHBORS).select("rank", "x", "y", "dist")
 
 

@@ -8,7 +8,7 @@ from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import search
 from tilewright.operators.containment import count_in_rects
 from tilewright.operators.estimates import point_histogram
-from tilewright.plans.scratch import materialize, scratch_folder
+from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.sources.store import TableStore
 
@@ -38,7 +38,7 @@ def range_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_count_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``range_count`` answered from a point index, which reads points only along the window's edges."""
-    index = PointIndex.build(materialize(inputs.delivered_points(spark, data_dir)), scratch_folder(spark, "index"))
+    index = PointIndex.build(inputs.parsed_points(spark, data_dir), scratch_folder(spark, "index"))
     return index.count_in_window(inputs.SEARCH_WINDOW)
 
 
