@@ -11,11 +11,7 @@ from tilewright.sources.store import Draft, TableStore
 
 
 def stream_into(
-    stream: DataFrame,
-    store_path: str,
-    apply_batch: Callable[[DataFrame, Draft], None],
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store_path: str, apply_batch: Callable[[DataFrame, Draft], None], interval: str | None = None
 ) -> StreamingQuery:
     """Start a query that applies each batch to the store, every ``interval`` or else until the input runs out.
 
@@ -26,13 +22,11 @@ def stream_into(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.properties.get("last_batch", -1):
-            # Spark commits a query's own state only for batches that were read to the end.
-            batch.write.format("noop").mode("append").save()
             return
         with store.commit() as draft:
             apply_batch(batch, draft)
             draft.properties["last_batch"] = batch_id
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store_path}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{store_path}/progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(apply_once).start()

@@ -1,8 +1,7 @@
 """Streaming jobs over the trip feed.
 
 The feed may repeat a record or deliver it weeks late, and none of these jobs may drop it for that. A watermark
-would. So state that has no fixed size lives in the stored tables, of which a batch reads and rewrites only the
-periods it touches.
+would. So their state lives in the stored tables, of which a batch reads and rewrites only the periods it touches.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from tilewright.plans.windows import first_rows
 from tilewright.sources.store import Draft, Layout
 from tilewright.streaming.sink import stream_into
 
+CUBE = "cube"
 HOTSPOTS = "hotspots"
 CELL_COUNTS = "cell_counts"
 LATE_TRIPS = "late_trips"
@@ -37,14 +37,15 @@ _RECORD_KEY = ["trip_id", "revision"]
 def publish_hotspots(
     trips: DataFrame, store_path: str, grid: Grid = CITY_GRID, k: int = TOP_CELLS, interval: str | None = None
 ) -> StreamingQuery:
-    """Replace the table ``hotspots`` after each batch. The cube has a fixed size, so it is Spark's own state."""
-    running = day_of_month_cube(trip_events(trips), grid)
+    """Add each batch's counts to the table ``cube``, and replace the table ``hotspots`` by its hottest cells."""
 
-    def rank_cells(counts: DataFrame, draft: Draft) -> None:
-        cube = replace(running, counts=counts).stored()
+    def rank_cells(batch: DataFrame, draft: Draft) -> None:
+        arrived = day_of_month_cube(trip_events(batch), grid)
+        draft.add_counts(CUBE, arrived.counts, "n")
+        cube = replace(arrived, counts=draft.read(CUBE))
         draft.replace(HOTSPOTS, hottest_cells(cube, k).select("rank", *cube.index, "z"))
 
-    return stream_into(running.counts, store_path, rank_cells, interval, output_mode="complete")
+    return stream_into(trips, store_path, rank_cells, interval)
 
 
 def count_cells_by_hour(
