@@ -29,11 +29,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     merges = []
     for seed in itertools.count():
         n_tasks = max(math.ceil(remaining.n_rows / links_per_task), 1)
-        shares = remaining.rows.repartitionByRange(n_tasks, "a", "b")
         if n_tasks == 1:
-            merges.append(Sized.store(_proposed_leaders(shares, F.col("a"), F.col("b"))))
+            merges.append(Sized.store(_proposed_leaders(remaining.rows.coalesce(1), F.col("a"), F.col("b"))))
             break
-        merges.append(_merge_into_leaders(shares, seed))
+        merges.append(_merge_into_leaders(remaining.rows.repartitionByRange(n_tasks, "a", "b"), seed))
         remaining = Sized.store(_distinct_links(_renamed(_renamed(remaining.rows, "a", merges[-1]), "b", merges[-1])))
 
     final = merges.pop()
