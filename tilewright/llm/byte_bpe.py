@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tilewright.llm.arrays import list_parts, lists_from, offsets_of, runs_within, string_parts, strings_from
+from tilewright.llm.arrays import list_parts, lists_from, offsets_of, string_parts, strings_from
 from tilewright.llm.columns import text_or_empty, with_batch_columns
+from tilewright.llm.memo import Memo
 
 # The bytes that are printable characters in Latin-1 and so spell themselves. The others take characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -31,8 +32,6 @@ _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.
 _IS_ASCII_SPACE = np.isin(np.arange(0x100), list(b" \t\n\v\f\r"))
 # U+3000 is the last white-space character of Unicode.
 _MAY_END_SPACE = np.isin(np.arange(0x100), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
-_BYTES_PER_CALL = 1 << 14
-_MEMO_BYTES = 8 << 20
 
 
 @functools.lru_cache(maxsize=4)
@@ -78,31 +77,16 @@ class BatchEncoder:
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
         lengths = pc.binary_length(token_bytes(tokenizer)).fill_null(0).to_numpy()
         self._shared = spark.sparkContext.broadcast((tokenizer, lengths))
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = Memo(pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, text_offsets = string_parts(texts)
         cuts = chunk_offsets(data, text_offsets)
         chunks = strings_from(data, cuts).dictionary_encode()
-        ids, id_offsets = list_parts(self._recall(chunks.dictionary).take(chunks.indices))
+        ids, id_offsets = list_parts(self._memo.apply(self._encode_chunks, chunks.dictionary).take(chunks.indices))
         return lists_from(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _recall(self, chunks: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self._known, chunks)
-        places = np.full(len(chunks), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known) + np.arange(len(unknown))
-        new = chunks.take(unknown)
-        runs = runs_within(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        ids = pa.concat_arrays([self._known_ids, *(self._encode_chunks(new[run]) for run in runs)])
-        # Frequent chunks are met early, so a full memory keeps what it has.
-        if self._known.nbytes + new.nbytes <= _MEMO_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
-
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         tokenizer, lengths = self._shared.value
         words = chunks.to_numpy(zero_copy_only=False).tolist()

@@ -16,28 +16,30 @@ from tilewright.plans.windows import first_rows
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int, extra: Sequence[Column] = ()
-) -> pa.Table:
-    """A seeded random sample of at most ``max_rows`` labelled documents with at most ``max_bytes`` of whole texts.
+    documents: DataFrame, labels: DataFrame, max_rows: int, seed: int, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """A seeded random sample of at most ``max_rows`` labelled documents, whichever way they are partitioned.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and rows without an id, are ignored. A document
     labelled both ways counts as 1, and an id that repeats counts once, with its first text in sort order. The result
-    has ``text``, ``label`` and the ``extra`` columns, in random order.
+    has a random integer ``lot``, ``label``, the whole ``text`` and the ``extra`` columns.
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).orderBy("lot").limit(max_rows)
     content = documents.select("doc_id", F.struct(text_or_empty().alias("text"), *extra).alias("content"))
-    joined = content.where(F.octet_length("content.text") <= max_bytes).join(
-        Sized.at_most(drawn, max_rows).hinted(), "doc_id"
-    )
-    sample = materialize(first_rows(joined, ["content"], ["doc_id"]).select("lot", "label", "content.*"))
+    joined = content.join(Sized.at_most(drawn, max_rows).hinted(), "doc_id")
+    return materialize(first_rows(joined, ["content"], ["doc_id"]).select("lot", "label", "content.*"))
 
+
+def collect_within(sample: DataFrame, max_bytes: int) -> pa.Table:
+    """The documents of a sample in the order of their lots, as many as have ``max_bytes`` of text together."""
+    sample = sample.where(F.octet_length("text") <= max_bytes)
     sizes = sample.select("lot", F.octet_length("text").alias("size")).toArrow().sort_by("lot")
     n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64), max_bytes, side="right")
     if n_fitting < len(sizes):
         sample = sample.where(F.col("lot") < sizes["lot"][n_fitting].as_py())
-    return sample.toArrow().sort_by("lot").drop_columns("lot")
+    return sample.toArrow().sort_by("lot")
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import list_sums, numbered, offsets_of, ranges, runs_within
 from tilewright.llm.columns import SLICE_BYTES, text_or_empty, with_batch_columns
-from tilewright.llm.labelled import labelled_sample, logistic
+from tilewright.llm.labelled import collect_within, labelled_sample, logistic
 from tilewright.llm.text_statistics import STATISTIC_NAMES, statistic_vectors, text_counts
 from tilewright.llm.words import Words, string_hashes
 
@@ -110,8 +110,8 @@ def train_quality_model(
     ``metadata`` are further categorical inputs, for which null is a category. Without any labelled document, the
     machine scores everything 0.5. The same documents, labels and seed give the same machine in any session.
     """
-    extra = [_hashed(metadata).alias("metadata")]
-    sample = labelled_sample(documents, labels, training.max_rows, training.max_bytes, training.seed, extra)
+    drawn = labelled_sample(documents, labels, training.max_rows, training.seed, [_hashed(metadata).alias("metadata")])
+    sample = collect_within(drawn, training.max_bytes)
     shape = (_FIRST_HASHED + training.n_buckets, training.rank)
     weights = np.zeros(shape[0], np.float32)
     if not len(sample):

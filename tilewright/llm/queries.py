@@ -20,6 +20,7 @@ from tilewright.llm.quality_classifier import train_quality_model, with_quality_
 from tilewright.llm.quality_rules import with_text_statistics, with_verdicts
 from tilewright.llm.sharding import write_shards
 from tilewright.llm.top_k_search import quantized_vectors, top_k_search
+from tilewright.llm.toxicity import train_toxicity_model, with_toxicity_scores
 from tilewright.llm.url_filter import judge_urls
 from tilewright.plans.scratch import materialize, scratch_folder
 from tilewright.sources.tables import table_path
@@ -27,6 +28,7 @@ from tilewright.sources.tables import table_path
 RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
 N_SHARDS = 24
 QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
 TRAINING_MIX = Recipe(volume=1.5, max_epochs=2)
 URL_RULES = """
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
@@ -139,9 +141,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(read_corpus_table(spark, data_dir, "documents"), data_dir), QUALITY_THRESHOLD)
 
 
-def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity_model(documents, training_labels(spark, data_dir, "toxic"))
+    return _predictions(with_toxicity_scores(documents, model), TOXICITY_THRESHOLD)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), *more)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
