@@ -28,7 +28,7 @@ from tilewright.llm.labelled import labelled_sample, logistic
 from tilewright.llm.memo import Memo
 from tilewright.llm.words import Words
 from tilewright.plans.joins import Sized, skew_safe_join
-from tilewright.plans.scratch import materialize
+from tilewright.plans.scratch import materialize_with
 
 GAIN_THRESHOLDS = (0.3, 0.5, 0.7)
 
@@ -36,6 +36,8 @@ GAIN_THRESHOLDS = (0.3, 0.5, 0.7)
 _OPENING, _CLOSING = b"<(", b")>"
 # zstandard stores tiny inputs as they are, and looks for no match near an input's end.
 _PADDING = bytes(32)
+# The last bytes of a dictionary are not indexed, so bytes that are not UTF-8 stand there.
+_MARGIN = b"\xff" * 8
 _RIDGE = 0.1
 
 
@@ -43,7 +45,8 @@ _RIDGE = 0.1
 class Training:
     """How the model is made from a labelled sample of at most ``max_rows`` documents.
 
-    A word sets toxic text apart if ``min_documents`` toxic documents hold it and are ``min_purity`` of all that do.
+    Words in fewer than ``min_documents`` are ignored. A word sets toxic text apart if ``min_purity`` of the documents
+    that hold it are toxic, and these are so many that chance alone is not expected to give even one such word.
     Each toxic document shares one unit of credit among such words, and a word needs ``min_credit``. That keeps out the
     rare words of a toxic text that was copied many times.
     """
@@ -115,13 +118,16 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> Dictionaries:
     occurrences = listed.select("lot", "label", F.explode("terms").alias("term")).where(
         F.octet_length("term").between(1, training.dictionary_bytes // 64)
     )
-    counts = materialize(
+    counts, totals = materialize_with(
         occurrences.groupBy("term")
-        .agg(F.sum("label").alias("n_toxic"), F.sum(1 - F.col("label")).alias("n_ordinary"))
-        .where(F.greatest("n_toxic", "n_ordinary") >= training.min_documents)
+        .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
+        .where(F.col("n") >= training.min_documents),
+        n_terms=F.count("*"),
+        toxic_share=F.try_divide(F.sum("n_toxic"), F.sum("n")),
     )
-    is_telling = F.col("n_toxic") >= training.min_purity * (F.col("n_toxic") + F.col("n_ordinary"))
-    telling = Sized.measure(counts.where(is_telling).select("term"))
+    is_toxic = F.col("n_toxic") >= training.min_purity * F.col("n")
+    expected_by_chance = totals["n_terms"] * F.pow(F.lit(totals["toxic_share"] or 0.0), "n_toxic")
+    telling = Sized.measure(counts.where(is_toxic & (expected_by_chance < 1)).select("term"))
     credits = (
         skew_safe_join(occurrences.where("label = 1"), telling, ["term"])
         .withColumn("share", (1 / F.count("*").over(Window.partitionBy("lot"))).cast("decimal(12, 9)"))
@@ -129,7 +135,7 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> Dictionaries:
         .agg(F.sum("share").alias("merit"))
         .where(F.col("merit") >= training.min_credit)
     )
-    common = counts.where(~is_telling).selectExpr("term", "n_ordinary AS merit")
+    common = counts.where(~is_toxic).selectExpr("term", "n - n_toxic AS merit")
     return Dictionaries(_content(credits, training.dictionary_bytes), _content(common, training.dictionary_bytes))
 
 
@@ -150,8 +156,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         search_log=5,
         write_content_size=False,
     )
-    # The last bytes of a dictionary are not indexed.
-    dictionary = zstandard.ZstdCompressionDict(content + b"\xff" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _MARGIN, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
