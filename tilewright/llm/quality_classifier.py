@@ -56,7 +56,7 @@ class Features(NamedTuple):
         """``metadata`` holds equally many hashes for each text. Words count once each and together have length 1."""
         words = Words.of(texts)
         distinct, positions = words.distinct()
-        statistics = statistic_vectors(text_counts(texts, words, positions, distinct))
+        statistics = statistic_vectors(text_counts(texts, words, positions))
         tags = metadata.flatten().to_numpy().reshape(len(texts), -1) % n_buckets + _FIRST_HASHED
         n_fixed = _FIRST_HASHED + tags.shape[1]
         offsets = offsets_of(distinct.counts + n_fixed)

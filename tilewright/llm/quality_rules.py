@@ -65,8 +65,8 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
 
     def measure(texts: pa.Array) -> dict[str, object]:
         words = Words.of(texts)
-        distinct, positions = words.distinct()
-        counts = text_counts(texts, words, positions, distinct)
+        _, positions = words.distinct()
+        counts = text_counts(texts, words, positions)
         return {**counts, "statistics": lists_from(statistic_vectors(counts).ravel(), np.arange(len(texts) + 1) * _N)}
 
     schema = ", ".join([*(f"{name} bigint" for name in COUNT_NAMES), "statistics array<double>"])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tilewright.llm.arrays import list_sums, numbered, string_parts
+from tilewright.llm.arrays import list_sums, numbered, offsets_of, ranges, string_parts
 from tilewright.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
@@ -18,16 +18,19 @@ COUNT_NAMES = (
     "n_repeat_words",
     "n_lines",
     "n_upper_words",
-    "n_distinct_words",
+    "n_fresh_words",
 )
 STATISTIC_NAMES = ("word_length", "symbols", "dup_lines", "repeats", "capitals", "variety")
 
+_PASSAGE_WORDS = 64
 
-def text_counts(texts: pa.Array, words: Words, positions: np.ndarray, distinct: Words) -> dict[str, np.ndarray]:
-    """The counts of ``COUNT_NAMES`` for each text, given its words and the result of ``Words.distinct``.
+
+def text_counts(texts: pa.Array, words: Words, positions: np.ndarray) -> dict[str, np.ndarray]:
+    """The counts of ``COUNT_NAMES`` for each text, given its words and their positions from ``Words.distinct``.
 
     ``word_chars`` are code points in words. ``n_lines`` are the lines that hold a word, and ``n_dup_lines`` those of
     them that equal an earlier line. ``n_repeat_words`` lie in a run of three words that the text holds more than once.
+    ``n_fresh_words`` are the first of their spelling in their passage, when the text is cut into passages of 64 words.
     """
     spelling, entry_offsets = string_parts(words.vocabulary)
     is_symbol = np.isin(spelling, np.frombuffer(SYMBOLS, np.uint8), kind="table")
@@ -40,14 +43,14 @@ def text_counts(texts: pa.Array, words: Words, positions: np.ndarray, distinct:
         "n_repeat_words": list_sums(_in_repeated_triple(positions), words.offsets, np.int64),
         "n_lines": n_lines,
         "n_upper_words": words.total(pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)),
-        "n_distinct_words": distinct.counts,
+        "n_fresh_words": _fresh_word_counts(words),
     }
 
 
 def statistic_vectors(counts: dict[str, np.ndarray]) -> np.ndarray:
     """A row of ``STATISTIC_NAMES`` for each text, on scales where ordinary texts are close to normally distributed.
 
-    Shares go through the arcsine of their root. ``variety`` is Herdan's C, log distinct words over log words.
+    Shares that are mostly near 0 go through the arcsine of their root. None of them drifts with a text's length.
     """
 
     def share(part: str, whole: str) -> np.ndarray:
@@ -60,7 +63,7 @@ def statistic_vectors(counts: dict[str, np.ndarray]) -> np.ndarray:
             share("n_dup_lines", "n_lines"),
             share("n_repeat_words", "n_words"),
             share("n_upper_words", "n_words"),
-            np.log(counts["n_distinct_words"] + 2) / np.log(counts["n_words"] + 2),
+            (counts["n_fresh_words"] + 1) / (counts["n_words"] + 1),
         ]
     )
 
@@ -75,6 +78,14 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owners, minlength=len(texts)), np.bincount(distinct // size, minlength=len(texts))
 
 
+def _fresh_word_counts(words: Words) -> np.ndarray:
+    passage_offsets = offsets_of(-(-words.counts // _PASSAGE_WORDS))
+    passages = np.full((passage_offsets[-1], _PASSAGE_WORDS), -1, np.int32)
+    passages.ravel()[ranges(passage_offsets[:-1] * _PASSAGE_WORDS, words.counts)] = words.codes
+    passages.sort()
+    return list_sums(np.count_nonzero(np.diff(passages, prepend=-1), axis=1), passage_offsets)
+
+
 def _in_repeated_triple(positions: np.ndarray) -> np.ndarray:
     """Texts share no positions, so a triple that reaches into the next text occurs only once."""
     n_words = len(positions)
