@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, database, settings
 from tilewright.queries import cubes, demand, hotspots, joins, neighbors, ranges, sql, statistics, tiles
 from tilewright.queries.catalog import all_queries
 
@@ -58,7 +58,7 @@ def test_join_size_is_estimated_within_a_tenth(spark, data_dir):
     assert estimate.est_pairs == pytest.approx(n_pairs, rel=0.1)
 
 
-def test_neighbor_graph_is_nearly_exact(spark, data_dir):
+def test_neighbor_graph_is_exact(spark, data_dir):
     ids, x, y = landmark_arrays(data_dir)
     links, position = defaultdict(list), {point_id: i for i, point_id in enumerate(ids)}
     for link in sorted(neighbors.knn_graph_approx(spark, data_dir).collect()):
@@ -70,7 +70,16 @@ def test_neighbor_graph_is_nearly_exact(spark, data_dir):
         assert len({link.neighbor_id for link in own} - {point_id}) == 5
         assert all(link.dist == distances[position[link.neighbor_id]] for link in own)
         n_right += sum(link.dist <= np.partition(distances, 5)[5] for link in own)
-    assert n_right >= 0.9 * 5 * len(ids)
+    assert n_right == 5 * len(ids)
+
+
+def test_neighbor_graph_does_not_depend_on_the_shuffle_partitions(spark, data_root):
+    def graph(n_partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            links = neighbors.knn_graph_approx(spark, str(data_root / "sf0.1")).toArrow()
+        return links.sort_by([("point_id", "ascending"), ("rank", "ascending")])
+
+    assert graph("4").equals(graph("200"))
 
 
 def test_balanced_tiles_cover_the_plane_with_even_loads(spark, data_dir):

@@ -184,6 +184,17 @@ def test_duration_model_without_training_trips_still_predicts(spark, tmp_path):
     assert 60 < duration_model.predict_durations(trips, str(tmp_path)).first().predicted_seconds < 10_800
 
 
+def test_duration_model_learns_from_differences_between_very_similar_trips(spark, tmp_path):
+    trips = spark.range(200).selectExpr(
+        "TIMESTAMP_NTZ '2015-01-05 08:00:00' AS pickup_ts",
+        *("40.7D AS pickup_lat", "-74D AS pickup_lon", "40.738D + id / 50000 AS dropoff_lat", "-74D AS dropoff_lon"),
+        "600 + id AS actual_seconds",
+    )
+    duration_model.train_duration_model(trips, str(tmp_path))
+    predicted = duration_model.predict_durations(trips, str(tmp_path)).collect()
+    assert all(row.predicted_seconds == pytest.approx(row.actual_seconds, rel=0.02) for row in predicted)
+
+
 def test_evaluation_reports_both_errors(spark):
     result = evaluate(frame(spark, "a int, p double, b double", [(0, 1, 3), (0, -7, 3)]), "a", "p", "b")
     assert (result.model_mae, result.model_rmse, result.baseline_mae, result.baseline_rmse) == (4, 5, 3, 3)

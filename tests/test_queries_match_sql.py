@@ -55,7 +55,6 @@ def test_streaming_query(spark, data_dir, name):
     "name",
     [
         "join_pairs",
-        "join_cartesian",
         "join_balanced_grid",
         "range_count_batch",
         "area_overlap_components",

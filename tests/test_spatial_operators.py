@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import POINTS, RECTS, assert_same_rows, frame, rows_of, settings
+from tests.support import POINTS, RECTS, assert_same_rows, final_plan, frame, rows_of, settings
 from tilewright.functions.geometry import Box, rects_from_corners
 from tilewright.jobs.join_strategies import STRATEGIES, join_with
 from tilewright.kernels.searches import PLANE
@@ -55,6 +55,17 @@ def test_every_strategy_finds_the_same_pairs(points, rects, strategy):
     assert rows_of(join_with(points, rects, strategy), "rect_id", "point_id") == expected
 
 
+def test_the_cartesian_strategy_tests_every_pair_however_many_rectangles(spark, points):
+    many = frame(spark, RECTS, [(i, i, i, i, i) for i in range(10_001)])
+    assert "BroadcastNestedLoopJoin" in final_plan(join_with(points, many, "cartesian"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_cartesian_strategy_refuses_rectangles_that_it_cannot_broadcast(points, rects):
+    with pytest.raises(ValueError, match="use a tiled join"):
+        join_with(points, rects, "cartesian")
+
+
 def test_an_unknown_strategy_is_refused(points, rects):
     with pytest.raises(ValueError, match="unknown strategy"):
         join_with(points, rects, "guess")
@@ -128,15 +139,6 @@ def test_the_globe_has_no_edge_at_the_date_line_or_the_poles(spark):
     assert_same_rows(found, [(1, 1, one_degree), (2, 3, one_degree)])
 
 
-@pytest.mark.parametrize(("tolerance", "is_exact"), [(0.0, True), (0.5, False)])
-def test_a_tolerance_bounds_the_share_of_wrong_neighbors(spark, tolerance, is_exact):
-    points, positions = scattered(spark, 2000)
-    fifth = np.sort(np.sqrt(((positions[:, None] - positions) ** 2).sum(axis=2)))[:, 5]
-    found = nearest.nearest_other_points(points, 5, tolerance=tolerance).collect()
-    wrong = np.mean([row.dist > fifth[row.point_id] for row in found])
-    assert len(found) == 10_000 and wrong <= tolerance and (wrong == 0) == is_exact
-
-
 @pytest.mark.parametrize("crowd", [{"x": 0.5}, {"y": 0.5}, {"x": 0.5, "y": 0.5}, {"x": 1e300}])
 def test_patches_stay_small_when_a_third_of_the_sites_share_a_coordinate(spark, crowd):
     in_crowd = F.col("point_id") < 1000

@@ -51,7 +51,7 @@ def train_duration_model(training: DataFrame, model_path: str) -> None:
     median = training.agg(F.median("actual_seconds")).first()[0]
     intercept, weights = math.log(SHORTEST_SECONDS * LONGEST_SECONDS) / 2, {}
     if median is not None:
-        fitted = LinearRegression(solver="normal", regParam=1e-3, weightCol="n_trips").fit(_examples(training))
+        fitted = LinearRegression(solver="normal", regParam=1e-3).fit(_examples(training))
         intercept, weights = fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist()))
     with TableStore(training.sparkSession, model_path).commit() as draft:
         draft.properties["duration_model"] = {"intercept": intercept, "weights": weights, "median_seconds": median}
@@ -69,17 +69,9 @@ def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
 
 
 def _examples(training: DataFrame) -> DataFrame:
-    """The mean features and label of each of a few thousand groups of similar trips.
-
-    A linear model fits weighted means as well as it fits the trips, so the fit costs the same for any number of them.
-    """
-    similar = [F.expr(key) for key in ("hour", _FEATURES["weekend"], "floor(4 * ln(km))", "floor(4 * north_km / km)")]
-    means = _with_route(training).groupBy(*similar).agg(
-        F.expr(f"array({', '.join(f'avg({feature})' for feature in _FEATURES.values())}) AS means"),
-        F.avg(F.ln("actual_seconds")).alias("label"),
-        F.count("*").alias("n_trips"),
-    )
-    return Sized.store(means.select("means", "label", "n_trips")).rows.withColumn("features", array_to_vector("means"))
+    """The ``features`` and ``label`` of every trip. The solver adds up their products in one distributed pass."""
+    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES.values())})"))
+    return _with_route(training).select(features.alias("features"), F.ln("actual_seconds").alias("label"))
 
 
 def _with_route(trips: DataFrame) -> DataFrame:

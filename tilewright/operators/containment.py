@@ -18,9 +18,8 @@ from tilewright.functions.geometry import (
     squared_distance,
 )
 from tilewright.operators.tiling import SPAN, TILE, EdgeTiling, Tiling, tiles_of_spans
-from tilewright.plans.joins import FIELD_BYTES, Sized, row_bytes, shuffle_width, skew_safe_join
+from tilewright.plans.joins import BROADCAST_BYTES_SETTING, FIELD_BYTES, Sized, row_bytes, shuffle_width, skew_safe_join
 
-MAX_UNTILED_RECTS = 10_000
 _FEW_RECTS = 256
 
 
@@ -120,12 +119,15 @@ def count_in_rects(points: DataFrame, rects: DataFrame, weight: str | None = Non
 
 
 def join_without_tiles(points: DataFrame, rects: Sized) -> DataFrame:
-    """Test every point against every one of a few rectangles: the baseline for the tiled joins.
+    """Test every point against every rectangle: the baseline for the tiled joins.
 
-    More than ``MAX_UNTILED_RECTS`` rectangles would make this quadratic, so they are joined over tiles instead.
+    Raises ``ValueError`` if the rectangles are too many to broadcast.
     """
-    if rects.n_rows > MAX_UNTILED_RECTS or not rects.broadcastable:
-        return RectLookup(rects).match(points)
+    if not rects.broadcastable:
+        raise ValueError(
+            f"{rects.n_rows} rectangles take {rects.n_bytes} bytes, too many to send to every task; "
+            f"use a tiled join or raise {BROADCAST_BYTES_SETTING}"
+        )
     return located(points).join(rects.hinted(), rect_holds_point())
 
 

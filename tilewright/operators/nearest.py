@@ -54,19 +54,14 @@ def nearest_join_on_globe(
     return chords.withColumn("dist_km", arc).drop("dist")
 
 
-def nearest_other_points(
-    points: DataFrame, k: int, key: str = "point_id", keep_unmatched: bool = False, tolerance: float = 0.0
-) -> DataFrame:
+def nearest_other_points(points: DataFrame, k: int, key: str = "point_id", keep_unmatched: bool = False) -> DataFrame:
     """Each point's ``k`` nearest other points, as ``neighbor_id``.
 
-    With ``keep_unmatched``, a point that is all alone gets one row of nulls. A ``tolerance`` is the share of rows that
-    may name a farther point than they should. If the search can keep to it in one pass, it skips the second.
+    With ``keep_unmatched``, a point that is all alone gets one row of nulls.
     """
     probes = located(points).select(key, "x", "y")
     sites = probes.withColumnRenamed(key, "neighbor_id")
-    return _nearest_sites(
-        probes, sites, k, key, "neighbor_id", skip_self=True, keep_unmatched=keep_unmatched, tolerance=tolerance
-    )
+    return _nearest_sites(probes, sites, k, key, "neighbor_id", skip_self=True, keep_unmatched=keep_unmatched)
 
 
 def nearest_rects(
@@ -108,7 +103,6 @@ def _nearest_sites(
     *,
     skip_self: bool = False,
     keep_unmatched: bool = False,
-    tolerance: float = 0.0,
 ) -> DataFrame:
     def payload(rows: DataFrame, key: str) -> T.StructType:
         dropped = {key, "x", "y", *space.axes, *space.lows, *space.highs}
@@ -130,12 +124,9 @@ def _nearest_sites(
 
     search = Nearest(space, of_probe.names, of_site.names, skip_self)
     home = patches.search_at_home(search, T.StructType([*of_probe, *of_match]))
-    all_served = isinstance(k, int) and home.n_findings == patches.n_probes * k
-    if all_served and home.n_open <= tolerance * home.n_findings:
-        matches = home.findings.drop("_open")
-    else:
+    matches = home.findings.where("NOT _open").drop("_open")
+    if home.n_visits:
         contenders = home.findings.where("_open").drop("_open").unionByName(patches.search_on_visits(search, home))
         rank = F.row_number().over(Window.partitionBy(probe_key).orderBy("dist", site_key))
-        settled = home.findings.where("NOT _open").drop("_open")
-        matches = settled.unionByName(contenders.withColumn("rank", rank).where("rank <= _k"))
+        matches = matches.unionByName(contenders.withColumn("rank", rank).where("rank <= _k"))
     return matches.withColumn("dist", F.sqrt("dist")).drop("_k")

@@ -44,8 +44,6 @@ class HomeSearch:
 
     findings: DataFrame
     visits: DataFrame
-    n_findings: int = 0
-    n_open: int = 0
     n_visits: int = 0
     visited_patches: Sequence[int] = ()
 
@@ -57,7 +55,7 @@ class Patches:
         self.tiling, self._probes, self._sites, self._space = tiling, probes, sites, space
         self._census = _take_census(probes, sites, space)
         self._probe_loads, self._site_loads = _loads(self._census, "n_probes"), _loads(self._census, "n_sites")
-        self.n_probes, self.n_sites = sum(self._probe_loads.values()), sum(self._site_loads.values())
+        self.n_sites = sum(self._site_loads.values())
         self.largest = max(self._site_loads.values(), default=0)
         self._usual_rows = max(_patch_rows(sites), self.n_sites // tiling.per_axis**2)
 
@@ -97,8 +95,6 @@ class Patches:
         types = {field.name: field.dataType for field in [*self._probes.schema, *schema]} | {"_open": T.BooleanType()}
         rows, tallies = materialize_with(
             self._meet(self._probes, self._probe_loads, work, types),
-            n_findings=F.count("_open"),
-            n_open=F.count_if("_open"),
             n_visits=F.count("_patch"),
             visited_patches=F.collect_set("_patch"),
         )

@@ -104,8 +104,8 @@ SELECT point_id, other.id AS nearest_id, sqrt(other.d2) AS dist FROM points LEFT
 
 
 def knn_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links from every landmark to five others, at least nine in ten of which go to one of its five nearest."""
-    found = nearest.nearest_other_points(inputs.landmarks(spark, data_dir), inputs.N_NEIGHBORS, tolerance=0.1)
+    """Links from every landmark to its five nearest. A few misses would do, but an exact search is repeatable."""
+    found = nearest.nearest_other_points(inputs.landmarks(spark, data_dir), inputs.N_NEIGHBORS)
     return found.select("point_id", "rank", "neighbor_id", "dist")
 
 
