@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clutter_is_intact, with_clutter
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 from tilewright.llm import queries
 from tilewright.llm.sharding import assign_shards, write_shards
 
@@ -41,6 +41,10 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(skewed):
     assert first == rows_of(assign_shards(skewed.repartition(5), 7)) != rows_of(assign_shards(skewed, 7, seed=1))
 
 
+def test_whole_rows_are_shuffled_once(skewed):
+    assert final_plan(assign_shards(skewed, 7)).count("- Exchange") == 1
+
+
 def test_files_hold_the_slots_in_order(skewed, tmp_path):
     write_shards(skewed, str(tmp_path / "out"), 2)
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))

@@ -4,73 +4,90 @@ The documents of each source are shuffled and ranked. Rank r of n becomes the fr
 is spread evenly over [0, 1) and sorting by that fraction interleaves the sources in proportion. Any stretch of that
 order, be it a shard or a training batch, then has the mixture of the whole. Each source has a random phase of its own,
 which keeps the documents of many tiny sources from meeting in the middle.
+
+Only ids are ranked across the cluster. A *piece* of a shard takes one run of each source's shuffled order, so the ends
+of those runs, whose number does not grow with the corpus, suffice to send every text straight to its piece.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tilewright.llm.columns import group_key, unused_name
-from tilewright.llm.lookups import look_up
+from tilewright.llm.columns import group_key, unpack, unused_name
 from tilewright.llm.ranking import random_fraction, with_total_before
-from tilewright.plans.joins import Sized, shuffle_width
+from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
 from tilewright.sources.filesystem import literal_path
 
 
 def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0, by: str = "source") -> DataFrame:
-    """Add ``shard``, from 0, and ``slot``, the gapless position in it from 0. Shard sizes differ by one at most.
+    """Add ``shard``, from 0, and ``slot``, the gapless position in it from 0, and bring the rows into that order.
 
-    Only ``doc_id`` and ``by`` are ranked, so the texts, which may be null or of any length, have no influence. Null
-    is a source like any other. Rows that agree in both columns, null included, are one document and share its slot.
-    With fewer documents than shards, some shards are empty.
+    Shard sizes differ by one at most. Only ``doc_id`` and ``by`` decide, so the texts may be null or of any length.
+    Null is a source like any other. Rows that agree in both columns, null included, are one document and share its
+    slot. With fewer documents than shards, some shards are empty.
     """
-    places = _places(documents, n_shards, seed, by)
-    return look_up(documents, group_key(by, "doc_id"), places.narrowed(places.rows.drop("progress")))
+    if n_shards < 1:
+        raise ValueError(f"n_shards must be positive, but is {n_shards}")
+    n_pieces = n_shards * math.ceil(shuffle_width(documents.sparkSession) / n_shards)
+    keys = {"stratum": group_key(by), "key": group_key(by, "doc_id")}
+    packed = documents.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
+    shuffled = packed.withColumn("lot", random_fraction(seed, "key"))
+
+    runs = _runs(shuffled.drop("row").distinct(), n_shards, n_pieces, seed)
+    in_run = F.struct("lot", "key").between(F.col("first"), F.col("last"))
+    routed = skew_safe_join(
+        shuffled.withColumn("zone", F.floor(F.col("lot") * n_pieces)), runs, ["stratum", "zone"], condition=in_run
+    )
+    in_source = Window.partitionBy("piece", "stratum").orderBy("lot", "key")
+    interleaved = Window.partitionBy("piece").orderBy("fraction", "key")
+    place = F.struct("shard", (F.col("first_slot") + F.dense_rank().over(interleaved) - 1).alias("slot"))
+    ranked = routed.repartitionById(n_pieces, "piece").withColumn(
+        "rank", F.col("first_rank") + F.dense_rank().over(in_source) - 1
+    )
+    holder = unused_name(documents)
+    placed = _with_fraction(ranked, seed).select("row", place.alias(holder)).select("row.*", holder)
+    return unpack(placed, holder).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(documents: DataFrame, path: str, n_shards: int, seed: int = 0, by: str = "source") -> DataFrame:
     """Write the result of ``assign_shards`` as Parquet to a new folder, and return what was written.
 
-    Each shard is a folder ``shard=<n>`` whose files, in the order of their names, hold its slots in order. All tasks
-    take part in the write, however few shards there are.
+    Each shard is a folder ``shard=<n>`` whose files, in the order of their numbers, hold its slots in order. All tasks
+    take part in the write, however few shards there are. An empty shard has no folder.
     """
-    spark, progress = documents.sparkSession, unused_name(documents)
-    places = _places(documents, n_shards, seed, by)
-    placed = look_up(documents, group_key(by, "doc_id"), places.narrowed(places.rows.withColumnRenamed("progress", progress)))
-    files_per_shard = math.ceil(shuffle_width(spark) / n_shards)
-    file_number = F.col("shard") * files_per_shard + F.floor(F.col(progress) * files_per_shard)
-    ordered = (
-        placed.repartitionById(n_shards * files_per_shard, file_number.cast("int"))
-        .drop(progress)
-        .sortWithinPartitions("shard", "slot")
-    )
-    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
-    return read_shards(spark, path, ordered.schema)
+    placed = assign_shards(documents, n_shards, seed, by)
+    placed.write.partitionBy("shard").parquet(path, compression="zstd")
+    return documents.sparkSession.read.schema(placed.schema).parquet(literal_path(path))
 
 
-def read_shards(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The shards in a folder. A corpus without rows has no files, and can be read only with its ``schema``."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(literal_path(path))
+def _runs(shuffled: DataFrame, n_shards: int, n_pieces: int, seed: int) -> Sized:
+    """For each ``piece`` and ``stratum``, its ``first`` and ``last`` document, once for each ``zone`` of lots between."""
+    ranked = with_total_before(materialize(shuffled), "rank", F.lit(1), ["lot", "key"], by=["stratum"])
+    fractions = materialize(_with_fraction(ranked.withColumnRenamed("group_total", "stratum_size"), seed))
+    positions = with_total_before(fractions, "position", F.lit(1), ["fraction", "key"])
 
+    def start(part: str, n_parts: int) -> str:
+        return f"({part} * group_total + {n_parts - 1}) DIV {n_parts}"
 
-def _places(documents: DataFrame, n_shards: int, seed: int, by: str) -> Sized:
-    """For each document's ``key``, its ``shard``, its ``slot``, and as ``progress`` the share of the shard before it."""
-    if n_shards < 1:
-        raise ValueError(f"n_shards must be positive, but is {n_shards}")
-    keys = documents.select(group_key(by).alias("stratum"), group_key(by, "doc_id").alias("key")).distinct()
-    shuffled = materialize(keys.withColumn("lot", random_fraction(seed, "key")))
-    ranked = with_total_before(shuffled, "rank", F.lit(1), ["lot", "key"], by=["stratum"])
-    fraction = (F.col("rank") + random_fraction(seed, "stratum")) / F.col("group_total")
-    interleaved = materialize(ranked.select("key", fraction.alias("fraction")))
-    cut = with_total_before(interleaved, "position", F.lit(1), ["fraction", "key"]).selectExpr(
-        "key",
-        f"CAST(position * {n_shards} DIV group_total AS int) AS shard",
-        f"position * {n_shards} % group_total DIV {n_shards} AS slot",
-        f"position * {n_shards} % group_total / group_total AS progress",
+    runs = positions.groupBy(
+        F.expr(f"CAST(position * {n_shards} DIV group_total AS int) AS shard"),
+        F.expr(f"CAST(position * {n_pieces} DIV group_total AS int) AS piece"),
+        "stratum",
+        "stratum_size",
+        "group_total",
+    ).agg(
+        F.min(F.struct("lot", "key")).alias("first"),
+        F.max(F.struct("lot", "key")).alias("last"),
+        F.min("rank").alias("first_rank"),
     )
-    return Sized.store(cut)
+    first_slot = F.expr(f"{start('piece', n_pieces)} - {start('shard', n_shards)}")
+    zones = F.expr(f"explode(sequence(floor(first.lot * {n_pieces}), floor(last.lot * {n_pieces})))")
+    return Sized.store(runs.withColumns({"first_slot": first_slot, "zone": zones}).drop("group_total"))
+
+
+def _with_fraction(ranked: DataFrame, seed: int) -> DataFrame:
+    return ranked.withColumn("fraction", (F.col("rank") + random_fraction(seed, "stratum")) / F.col("stratum_size"))
