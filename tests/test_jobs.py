@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.made_up_tables import awkward_rows
 from tests.support import POINTS, RECTS, frame, rows_of, stopped_at_commit, trip_line, write_lines
 from tilewright.functions.clock import Period
 from tilewright.functions.geometry import Box
@@ -18,6 +20,7 @@ from tilewright.jobs.hotspot_report import MalformedInputError, write_hotspot_re
 from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import search
 from tilewright.operators.tiling import EqualTiling
+from tilewright.sources.filesystem import FileSystem
 from tilewright.sources.store import TableStore
 
 CHANGES = "change_id bigint, point_id bigint, changed_ts timestamp_ntz, is_delete boolean, x double, y double"
@@ -63,6 +66,35 @@ def test_a_report_that_fails_writes_nothing(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["trips.csv"]
 
 
+def test_a_strict_report_fails_on_a_blank_line(spark, tmp_path):
+    trips = write_lines(tmp_path / "trips.csv", [trip_line(), "", trip_line()])
+    with pytest.raises(MalformedInputError, match="trips.csv: blank"):
+        write_hotspot_report(spark, trips, str(tmp_path / "top.csv"), strict=True)
+
+
+def test_a_stop_during_the_write_leaves_the_earlier_report_whole(spark, tmp_path):
+    trips, output = write_lines(tmp_path / "trips.csv", [trip_line()]), write_lines(tmp_path / "top.csv", ["earlier"])
+    with mock.patch.object(FileSystem, "_rename_over", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        write_hotspot_report(spark, trips, output)
+    assert Path(output).read_text() == "earlier\n"
+
+
+@pytest.mark.parametrize(
+    ("load", "archive"),
+    [
+        (loading.load_point_files, "point_lines"),
+        (loading.load_rect_files, "rect_lines"),
+        (loading.load_trip_files, "trip_lines"),
+    ],
+)
+def test_every_line_is_good_a_header_or_rejected(spark, tmp_path, load, archive):
+    lines = [line for *_, line in awkward_rows()[archive]]
+    n_good = load(spark, write_lines(tmp_path / "in.csv", lines), str(tmp_path / "store")).count()
+    rejected = rows_of(TableStore(spark, str(tmp_path / "store")).read(loading.REJECTED_LINES), "line", "reason")
+    assert n_good + sum(line.split(",")[0] == "VendorID" for line in lines) + len(rejected) == len(lines)
+    assert [line for line, reason in rejected if reason == "blank"] == sorted(filter(lambda line: not line.strip(), lines))
+
+
 def test_a_report_never_replaces_a_folder(spark, tmp_path):
     trips = write_lines(tmp_path / "in" / "trips.csv", [trip_line()])
     with pytest.raises(IsADirectoryError):

@@ -35,11 +35,11 @@ def test_rectangle_corners_may_come_in_any_order(spark, tmp_path):
 
 
 def test_trip_headers_are_skipped_wherever_they_stand(spark, tmp_path):
-    lines = ["VendorID,a", trip_line(vendor=""), "", "VendorID", trip_line("1/15/2015"), trip_line(lat="no fix"), "1,2"]
+    lines = ["VendorID,a", trip_line(vendor=""), "VendorID", "", trip_line("1/15/2015"), trip_line(lat="no fix"), "1,2"]
     parsed = csv_files.read_trips(spark.read, write_lines(tmp_path / "t.csv", lines))
     assert rows_of(parsed.rows) == [(None, datetime(2015, 1, 15, 19, 5, 39), -73.985, 40.755)]
-    reasons = ["bad_time", "bad_coordinate", "short"]
-    assert rows_of(parsed.rejected, "line", "reason") == sorted(zip(lines[4:], reasons))
+    reasons = ["blank", "bad_time", "bad_coordinate", "short"]
+    assert rows_of(parsed.rejected, "line", "reason") == sorted(zip(lines[3:], reasons))
 
 
 def test_windows_line_ends(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_a_missing_path_fails_at_once(spark, tmp_path):
 def test_restored_files_keep_their_names_and_lines(spark, tmp_path):
     lines = [(name, line) for name in ["a.csv", "b c+d%20.csv", "../e=[1]*", "_é"] for line in ["", ' "1", 2 ']]
     csv_files.restore_files(frame(spark, "file_name string, line string", lines), str(tmp_path / "files"))
-    assert rows_of(csv_files.read_lines(spark, str(tmp_path / "files"))) == sorted(lines)
+    assert rows_of(csv_files.read_lines(spark.read, str(tmp_path / "files"))) == sorted(lines)
 
 
 def test_a_failed_commit_publishes_nothing(spark, tmp_path):

@@ -51,7 +51,7 @@ def _hotspots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print, per trip file, how many lines the hot-spot job would use and why not the others."""
-    audit = audit_trip_lines(read_lines(spark, args.input), CITY_AREA)
+    audit = audit_trip_lines(read_lines(spark.read, args.input), CITY_AREA)
     for row in audit.orderBy("file_name", "status").toLocalIterator():
         print(*row, sep=",")
 

@@ -1,7 +1,8 @@
 """Headerless, positional CSV files of points, rectangles and taxi trips.
 
 Lines are split at every comma, and quotes mean nothing. Every field is declared as text and checked afterwards,
-so that a bad line can be set aside with a reason and never fails a job by accident.
+so that a bad line can be set aside with a reason and never fails a job by accident. The CSV parser is applied to
+lines read as text, because Spark's CSV source would drop the blank ones unseen.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,14 +19,13 @@ from tilewright.functions.parsing import day_number, decimal_number, wall_clock_
 from tilewright.plans.expressions import with_columns_once
 from tilewright.plans.scratch import materialize
 
-# The trip file format: what a header starts with, the number of fields, and the positions of those in use.
+# The trip file format: what a header starts with, the fields that a line needs, and the positions of those in use.
 TRIP_HEADER = "VendorID"
-TRIP_FIELDS = 14
+TRIP_FIELDS = 7
 VENDOR_FIELD, TIME_FIELD, LON_FIELD, LAT_FIELD = 0, 1, 5, 6
 
-_MAX_FIELDS_PER_LINE = 1 << 20
-
 Paths = str | list[str]
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -58,104 +58,86 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every ``line`` of the files, blank ones included, with its ``file_name``."""
-    text = spark.read.text(paths, recursiveFileLookup=True)
-    return text.select(_file_name("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-
-
-def read_points(
-    reader: DataFrameReader | DataStreamReader, paths: Paths, offset: int = 0, keep_extra: bool = False
-) -> Parsed:
-    """Read ``x`` and ``y`` from the two fields at ``offset``. ``keep_extra`` adds later fields as the array ``extra``.
+def read_lines(reader: Reader, paths: Paths) -> DataFrame:
+    """Every ``line`` of the files, blank ones included, with its ``file_name``.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. A path that does not exist raises at once.
     """
+    return _read_text(reader, paths).select(_file_name("_path").alias("file_name"), "line")
+
+
+def read_points(reader: Reader, paths: Paths, offset: int = 0, keep_extra: bool = False) -> Parsed:
+    """Read ``x`` and ``y`` from the two fields at ``offset``. ``keep_extra`` adds later ones as the array ``extra``."""
     return _read_coordinates(reader, paths, ("x", "y"), [F.col("x"), F.col("y")], offset, keep_extra)
 
 
-def read_rects(
-    reader: DataFrameReader | DataStreamReader, paths: Paths, offset: int = 0, keep_extra: bool = False
-) -> Parsed:
+def read_rects(reader: Reader, paths: Paths, offset: int = 0, keep_extra: bool = False) -> Parsed:
     """Read rectangles from the four fields at ``offset``, which hold any two opposite corners as x, y, x, y."""
     corners = ("x1", "y1", "x2", "y2")
     bounds = [value.alias(name) for name, value in ordered_bounds(*corners).items()]
     return _read_coordinates(reader, paths, corners, bounds, offset, keep_extra)
 
 
-def read_trips(reader: DataFrameReader | DataStreamReader, paths: Paths) -> Parsed:
+def read_trips(reader: Reader, paths: Paths) -> Parsed:
     """Read ``vendor``, ``pickup_ts``, ``lon`` and ``lat``. Headers are skipped wherever they stand."""
     lines = with_columns_once(
-        _read_fields(reader, paths, TRIP_FIELDS).where(~_is_header()),
+        _with_fields(_read_text(reader, paths), TRIP_FIELDS).where(~_is_header()),
         pickup_ts=wall_clock_time(_field(TIME_FIELD)),
         lon=decimal_number(_field(LON_FIELD)),
         lat=decimal_number(_field(LAT_FIELD)),
     )
     placed = is_finite("lon", "lat")
-    reason = F.when(placed, "bad_time").otherwise(_coordinate_fault(_whole_line(TRIP_FIELDS), LAT_FIELD + 1))
+    reason = F.when(placed, "bad_time").otherwise(_coordinate_fault(TRIP_FIELDS))
     values = [_field(VENDOR_FIELD).alias("vendor"), "pickup_ts", "lon", "lat"]
-    return _parsed(lines, TRIP_FIELDS, values, placed & F.col("pickup_ts").isNotNull(), reason)
+    return _parsed(lines, values, placed & F.col("pickup_ts").isNotNull(), reason)
 
 
-def read_pickup_days(reader: DataFrameReader | DataStreamReader, paths: Paths) -> Parsed:
+def read_pickup_days(reader: Reader, paths: Paths) -> Parsed:
     """Read from trip files only what a day-of-month cube needs: ``x`` (latitude), ``y`` and ``day_idx`` (from 0).
 
     This takes more lines than ``read_trips``, because the rest of the time is not checked.
     """
-    lines = _with_pickup_day(_read_fields(reader, paths, TRIP_FIELDS).where(~_is_header()))
-    reason = _pickup_day_fault(_whole_line(TRIP_FIELDS))
-    return _parsed(lines, TRIP_FIELDS, ["x", "y", "day_idx"], _has_pickup_day(), reason)
+    lines = _with_pickup_day(_with_fields(_read_text(reader, paths), TRIP_FIELDS).where(~_is_header()))
+    return _parsed(lines, ["x", "y", "day_idx"], _has_pickup_day(), _pickup_day_fault())
 
 
 def with_pickup_faults(lines: DataFrame) -> DataFrame:
     """Check each whole ``line`` as ``read_pickup_days`` would, adding its columns and a ``fault`` or null.
 
-    The faults are ``blank``, ``header``, ``short``, ``bad_coordinate`` and ``bad_day``; the first that applies counts.
+    The faults are ``header``, ``blank``, ``short``, ``bad_coordinate`` and ``bad_day``; the first that applies counts.
     """
-    split = lines.withColumn("_fields", F.split("line", ",", LAT_FIELD + 2))
-    fields = split.withColumns({_field_name(i): F.get("_fields", i) for i in range(LAT_FIELD + 1)})
-    fault = (
-        F.when(_is_header(), "header")
-        .when(_has_pickup_day(), None)
-        .when(F.col("line").rlike(r"^\s*+\z"), "blank")
-        .otherwise(_pickup_day_fault(F.col("line")))
-    )
-    return _with_pickup_day(fields).select(*lines.columns, "x", "y", "day_idx", fault.alias("fault"))
+    fault = F.when(_is_header(), "header").when(~_has_pickup_day(), _pickup_day_fault())
+    checked = _with_pickup_day(_with_fields(lines, TRIP_FIELDS))
+    return checked.select(*lines.columns, "x", "y", "day_idx", fault.alias("fault"))
 
 
-def _read_fields(reader: DataFrameReader | DataStreamReader, paths: Paths, width: int) -> DataFrame:
-    """The first ``width`` fields of each non-blank line. Empty and missing fields are null."""
-    names = [*map(_field_name, range(width)), "_misfit"]
-    fields = (
-        reader.schema(", ".join(f"{name} string" for name in names))
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", quote="", escape="")
-        .options(maxColumns=_MAX_FIELDS_PER_LINE, recursiveFileLookup=True)
-        .csv(paths)
-    )
-    return fields.select(*names, F.col("_metadata.file_path").alias("_path"))
+def _read_text(reader: Reader, paths: Paths) -> DataFrame:
+    return reader.text(paths, recursiveFileLookup=True).selectExpr("value AS line", "_metadata.file_path AS _path")
+
+
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add the first ``width`` fields of each ``line``. Empty and missing fields are null."""
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    # With exactly the declared number of fields, no line takes the parser's slow path for malformed records.
+    declared = F.substring_index(F.concat("line", F.lit("," * width)), ",", width)
+    return with_columns_once(lines, _fields=F.from_csv(declared, schema, {"quote": "", "escape": ""}))
 
 
 def _read_coordinates(
-    reader: DataFrameReader | DataStreamReader,
-    paths: Paths,
-    names: Sequence[str],
-    values: Sequence[Column],
-    offset: int,
-    keep_extra: bool,
+    reader: Reader, paths: Paths, names: Sequence[str], values: Sequence[Column], offset: int, keep_extra: bool
 ) -> Parsed:
     if offset < 0:
         raise ValueError(f"the column offset must not be negative, but is {offset}")
     width = offset + len(names)
     numbers = {name: decimal_number(_field(position)) for position, name in enumerate(names, offset)}
-    lines, line = with_columns_once(_read_fields(reader, paths, width), **numbers), _whole_line(width)
+    lines = with_columns_once(_with_fields(_read_text(reader, paths), width), **numbers)
     if keep_extra:
-        values = [*values, F.slice(F.split(line, ","), width + 1, _MAX_FIELDS_PER_LINE).alias("extra")]
-    return _parsed(lines, width, values, is_finite(*names), _coordinate_fault(line, width))
+        values = [*values, F.slice(F.split("line", ","), width + 1, F.length("line")).alias("extra")]
+    return _parsed(lines, values, is_finite(*names), _coordinate_fault(width))
 
 
-def _parsed(lines: DataFrame, width: int, values: Sequence[Column | str], good: Column, reason: Column) -> Parsed:
-    details = {"file_name": _file_name("_path"), "line": _whole_line(width), "reason": reason}
-    rejection = F.struct(*(value.alias(name) for name, value in details.items()))
+def _parsed(lines: DataFrame, values: Sequence[Column | str], good: Column, reason: Column) -> Parsed:
+    rejection = F.struct(_file_name("_path").alias("file_name"), "line", reason.alias("reason"))
     return Parsed(lines.select(*values, good.alias("good"), F.when(~good, rejection).alias("rejection")))
 
 
@@ -168,29 +150,21 @@ def _has_pickup_day() -> Column:
     return is_finite("x", "y") & F.expr("day_idx IS NOT NULL AND day_idx >= 0 AND day_idx <= 30")
 
 
-def _pickup_day_fault(line: Column) -> Column:
-    return F.when(is_finite("x", "y"), "bad_day").otherwise(_coordinate_fault(line, LAT_FIELD + 1))
+def _pickup_day_fault() -> Column:
+    return F.when(is_finite("x", "y"), "bad_day").otherwise(_coordinate_fault(TRIP_FIELDS))
 
 
-def _coordinate_fault(line: Column, width: int) -> Column:
-    return F.when(F.size(F.split(line, ",", width)) < width, "short").otherwise("bad_coordinate")
+def _coordinate_fault(width: int) -> Column:
+    is_blank, is_short = F.col("line").rlike(r"^\s*+\z"), F.size(F.split("line", ",", width)) < width
+    return F.when(is_blank, "blank").when(is_short, "short").otherwise("bad_coordinate")
 
 
 def _is_header() -> Column:
     return _field(VENDOR_FIELD).eqNullSafe(TRIP_HEADER)
 
 
-def _field_name(position: int) -> str:
-    return f"field_{position}"
-
-
 def _field(position: int) -> Column:
-    return F.col(_field_name(position))
-
-
-def _whole_line(width: int) -> Column:
-    """Spark keeps the text of a line that has more or fewer fields than declared. Any other line is its fields."""
-    return F.coalesce("_misfit", F.array_join(F.array(*map(_field_name, range(width))), ",", ""))
+    return F.col(f"_fields.field_{position}")
 
 
 def _file_name(uri: str) -> Column:

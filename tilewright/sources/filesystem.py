@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path
@@ -42,7 +44,7 @@ class FileSystem:
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear with all of its content at once. Fails if the name is taken."""
         target = self._path(path)
-        draft = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
+        draft = self._draft_beside(target)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -52,12 +54,16 @@ class FileSystem:
             raise FileExistsError(path)
 
     def copy_in(self, source: str, target: str) -> None:
-        """Copy a file from any file system to ``target``, which may be an earlier file but not a folder."""
+        """Copy a file from any file system to ``target``, which may be an earlier file but not a folder.
+
+        The copy is made beside the target and then renamed, so a stop leaves the earlier file whole.
+        """
         origin, destination = self._path(source), self._path(target)
         if self._fs.isDirectory(destination):
             raise IsADirectoryError(target)
-        origin_fs = origin.getFileSystem(self._settings)
-        self._hadoop.FileUtil.copy(origin_fs, origin, self._fs, destination, False, self._settings)
+        draft = self._draft_beside(destination)
+        self._hadoop.FileUtil.copy(origin.getFileSystem(self._settings), origin, self._fs, draft, False, self._settings)
+        self._rename_over(draft, destination)
 
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Make a folder with a fresh name, which is removed again when this application ends."""
@@ -65,3 +71,14 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    def _draft_beside(self, target: JavaObject) -> JavaObject:
+        return self._path(self._fs.makeQualified(target).getParent(), f"_{uuid.uuid4().hex}")
+
+    def _rename_over(self, draft: JavaObject, target: JavaObject) -> None:
+        """A plain rename replaces a local file in one step. HDFS and object stores have to be told to overwrite."""
+        if self._fs.getUri().getScheme() == "file" and self._fs.rename(draft, target):
+            return
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings).rename(draft, target, options)
