@@ -99,7 +99,9 @@ class Mix:
         ``shard``, in the pass ``epoch`` over its ``source``. Slots are gapless from 0. Only the last block of a pass
         may be short.
         """
-        joined = self._packed_blocks().join(self._slots(), ["source_number", "block"]).where("offset < room")
+        # The slots grow out of a tiny plan, so Spark would take them for small and broadcast them.
+        slots = self._slots().hint("merge")
+        joined = self._packed_blocks().join(slots, ["source_number", "block"]).where("offset < room")
         return joined.selectExpr(
             "shard", "slot", "offset", "source", "epoch", "doc_id", "start", "least(length, room - offset) AS length"
         )
