@@ -9,16 +9,17 @@ from tests.support import POINTS, RECTS, assert_same_rows, final_plan, frame, ro
 from tilewright.functions.geometry import Box, rects_from_corners
 from tilewright.jobs.join_strategies import STRATEGIES, join_with
 from tilewright.kernels.searches import PLANE
-from tilewright.operators import areas, density, nearest, proximity, search
+from tilewright.operators import areas, density, nearest, overlap, proximity, search
 from tilewright.operators.catchments import catchments
 from tilewright.operators.centers import find_centers
 from tilewright.operators.components import connected_components
 from tilewright.operators.containment import RectCounter, join_points_to_rects, join_within_radius
 from tilewright.operators.estimates import estimate_join_size
 from tilewright.operators.patches import PATCH_ROWS_SETTING, Patches
-from tilewright.operators.tiling import TILE, BalancedTiling, EdgeTiling, EqualTiling
+from tilewright.operators.tiling import MAX_COPIES_PER_RECT, TILE, BalancedTiling, EdgeTiling, EqualTiling
 from tilewright.plans.joins import Sized
 
+SITES = "site bigint, x double, y double"
 HAND_POINTS = [(1, 0, 0), (2, 1, 1), (3, 1, 1), (4, 2, 1), (5, 2, 2), (6, -1, -1), (7, 5, 5), (8, None, 1)]
 HAND_CORNERS = [(10, 0, 0, 2, 2), (11, 3, 3, 2, 1), (12, 1, 1, 1, 1), (13, 8, 8, 9, 9), (14, -2, -2, 0, 0)]
 HAND_MEMBERS = {10: [1, 2, 3, 4, 5], 11: [4, 5], 12: [2, 3], 14: [1, 6]}
@@ -39,6 +40,12 @@ def scattered(spark, count, seed=0):
     return frame(spark, POINTS, [(i, *position) for i, position in enumerate(positions.tolist())]), positions
 
 
+def pile(spark, count):
+    """Unit squares that are all slightly shifted, and all overlap."""
+    corners = spark.range(count).selectExpr("id AS rect_id", f"id / {count} AS xmin", f"id * 7919 % {count} / {count} AS ymin")
+    return corners.selectExpr("*", "xmin + 1 AS xmax", "ymin + 1 AS ymax")
+
+
 def test_window_includes_its_edges(points):
     assert rows_of(search.points_in_window(points, Box.between(2, 0, 1, 0)), "point_id") == [(1,), (2,), (3,), (4,)]
 
@@ -78,6 +85,7 @@ def test_an_unknown_strategy_is_refused(points, rects):
         lambda points: EqualTiling.over(Box(-3, -3, 3, 3), 24),
         lambda points: EqualTiling.over(Box(-1e308, 0, 1e308, 1), 8),
         lambda points: BalancedTiling.with_strips(points, 13),
+        lambda points: BalancedTiling.with_strips(points, 13, n_steps=3),
         lambda points: EdgeTiling([-2.0, 0.0, 0.0, 1.0, 2.0], [-1.0, -0.0, 0.5, 3.0]),
         lambda points: None,
     ],
@@ -117,6 +125,45 @@ def test_a_much_repeated_rectangle_shares_no_tile_with_points_outside_it(spark):
     assert rows_of(tiling.cover(rects.where("rect_id = 0")).join(points, list(TILE)), "point_id") == [(1,)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_billion_balanced_tiles_label_points_without_a_shuffle(spark):
+    points = scattered(spark, 6400)[0]
+    tiling = BalancedTiling.fit(points, 6400, n_tiles=1e9)
+    assert tiling.per_axis**2 >= 1e9 and "partitioning" not in final_plan(tiling.label(points))
+
+
+def test_piled_rectangles_get_few_copies_each(spark):
+    rects = Sized.store(pile(spark, 20_000))
+    assert EdgeTiling.fit(rects).cover(rects.rows).count() <= MAX_COPIES_PER_RECT * 20_000
+
+
+def test_the_pairs_of_a_few_rectangles_come_from_several_tasks(spark):
+    per_task = overlap.overlap_areas(pile(spark, 300)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 4 and sum(n_pairs for _, n_pairs in per_task) == 300 * 299 // 2
+
+
+def test_a_pile_is_connected_by_about_one_link_per_rectangle(spark):
+    assert overlap.spanning_links(pile(spark, 20_000).withColumnRenamed("rect_id", "node")).count() < 21_000
+    assert set(rows_of(overlap.overlap_components(pile(spark, 20_000)), "component_id", "n_rects")) == {(0, 20_000)}
+
+
+def test_components_follow_the_members_of_a_cross_and_not_its_outline(spark):
+    cross = [(1, -3, -0.25, 3, 0.25), (2, -0.125, -3, 0.125, 3)]
+    others = [(3, 1, 1, 2, 2), (4, 0.125, 2.5, 0.5, 2.75)]
+    found = rows_of(overlap.overlap_components(frame(spark, RECTS, cross + others)), "rect_id", "component_id")
+    assert found == [(1, 1), (2, 1), (3, 3), (4, 1)]
+
+
+def test_a_long_member_list_is_sorted_by_several_tasks_and_returned_whole(spark):
+    points = scattered(spark, 20_000)[0].withColumn("point_id", F.xxhash64("point_id"))
+    rects = frame(spark, RECTS, [(1, 0, 0, 1, 1), (2, 0, 0, 1, 1)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = areas.member_pieces(points, rects).select(F.spark_partition_id(), F.size("ids")).collect()
+    assert len(dict(pieces)) > 4 and sum(size for _, size in pieces) == 20_000 > 8 * max(size for _, size in pieces)
+    ids = [point_id for (point_id,) in rows_of(points, "point_id")]
+    assert rows_of(areas.members_of_rects(points, rects)) == [(1, 20_000, ids), (2, 20_000, ids)]
+
+
 def test_member_lists_can_be_paged(points, rects):
     pages = areas.members_of_rects(points, rects, pages=3).collect()
     assert len(pages) > len(HAND_MEMBERS)
@@ -181,13 +228,22 @@ def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark):
     assert rows_of(components.rows) == [(node, node // 1000 * 1000) for node in range(3000)]
 
 
-def test_catchments_are_the_same_with_too_many_sites_to_ship(spark, points):
-    sites = frame(spark, "site bigint, x double, y double", [(3, 0, 0), (2, 2, 2), (1, 2, 2), (0, None, 0)])
+def test_catchments_are_the_same_with_too_many_sites_for_the_grid(spark, points):
+    sites = frame(spark, SITES, [(3, 0, 0), (2, 2, 2), (1, 2, 2), (0, None, 0)])
     root2 = math.sqrt(2)
     expected = [(0, 0, None, None), (2, 0, None, None)]
     expected += [(1, 5, (5 * root2 + 1) / 5, 3 * root2), (3, 2, root2 / 2, root2)]
-    for max_shipped in (100, 1):
-        assert_same_rows(catchments(points, sites, "site", max_shipped).collect(), expected)
+    for max_gridded in (100, 1):
+        assert_same_rows(catchments(points, sites, "site", Box(-1, -1, 5, 5), max_gridded).collect(), expected)
+
+
+def test_catchments_on_cell_borders_with_tied_coincident_and_outside_sites(spark):
+    positions = np.indices((33, 33)).reshape(2, -1).T / 32
+    sites = np.array([(0.75, 0.5), (0.25, 0.5), (0.25, 0.5), (0.5, 0.25), (-0.125, 1.125), (1e6, 0)])
+    points, listed = ([(i, *place) for i, place in enumerate(places.tolist())] for places in (positions, sites))
+    found = catchments(frame(spark, POINTS, [*points, (-1, 2, 2)]), frame(spark, SITES, listed), "site", Box(0, 0, 1, 1))
+    expected = np.bincount(((positions[:, None] - sites) ** 2).sum(axis=2).argmin(axis=1), minlength=len(sites))
+    assert rows_of(found, "site", "n_points") == list(enumerate(expected)) and expected[4] > 0
 
 
 @pytest.mark.parametrize(("n_positions", "spacing"), [(1, 0.1), (4, 0.2), (4, 1e-9), (30, 1e-9)])

@@ -86,6 +86,11 @@ def point_bounds() -> list[Column]:
     return [F.min("x").alias("xmin"), F.min("y").alias("ymin"), F.max("x").alias("xmax"), F.max("y").alias("ymax")]
 
 
+def rect_bounds() -> list[Column]:
+    """Aggregates that give the smallest rectangle around a group of rectangles."""
+    return [extreme(name).alias(name) for extreme, name in zip((F.min, F.min, F.max, F.max), BOUNDS)]
+
+
 def squared_distance(x: Column | float, y: Column | float) -> Column:
     """Squared distance from the row's point to ``(x, y)``."""
     dx, dy = F.col("x") - x, F.col("y") - y

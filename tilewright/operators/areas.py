@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import BOUNDS, Box, is_finite, located, rect_area
-from tilewright.operators.containment import join_points_to_rects
-from tilewright.operators.tiling import TILE, EdgeTiling
-from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.operators.containment import RectLookup, join_points_to_rects
+from tilewright.operators.tiling import TILE, EdgeTiling, with_buckets
+from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
+from tilewright.plans.scratch import materialize
 
 # The edges of this many zones make at most a million tiles.
 _FEW_ZONES = 500
+_IDS_PER_PIECE, _SAMPLED_PER_PIECE = 1024, 8
 
 
 def members_of_rects(
@@ -24,14 +26,32 @@ def members_of_rects(
 ) -> DataFrame:
     """Per rectangle that holds points: ``n_points`` and their keys in ascending order, as ``point_ids``.
 
+    ``point_key`` is an integer. A long list is sorted in pieces by many tasks, and these are only put end to end.
     A whole list has to fit in one row. Where it might not, ``pages`` deals each list into up to that many rows,
     told apart by ``page``.
     """
-    pairs = join_points_to_rects(points.select(point_key, "x", "y"), rects.select(rect_key, *BOUNDS))
-    page = [F.pmod(F.xxhash64(point_key), pages).alias("page")] if pages > 1 else []
-    return pairs.groupBy(rect_key, *page).agg(
-        F.count("*").alias("n_points"), F.sort_array(F.collect_list(point_key)).alias("point_ids")
-    )
+    rects, page = Sized.store(rects.select(rect_key, *BOUNDS)), ["page"] if pages > 1 else []
+    pieces = member_pieces(points, rects.rows, point_key, pages)
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "ids")))["ids"])
+    lists = pieces.groupBy(*BOUNDS, *page).agg(F.sum(F.size("ids")).alias("n_points"), whole.alias("point_ids"))
+    return skew_safe_join(lists, rects, BOUNDS).select(rect_key, *page, "n_points", "point_ids")
+
+
+def member_pieces(points: DataFrame, rects: DataFrame, point_key: str = "point_id", pages: int = 1) -> DataFrame:
+    """For distinct bounds and each ``page``, the sorted ``ids`` of the points inside, in ascending ``piece`` numbers.
+
+    A sample finds the long lists and the ranges of keys that cut them evenly. It only steers the load.
+    """
+    points, n_ranges = points.select(F.col(point_key).alias("id"), "x", "y"), 4 * shuffle_width(points.sparkSession)
+    lookup = RectLookup(Sized.store(rects.select(*BOUNDS).distinct()))
+    sample = materialize(points.sample(_SAMPLED_PER_PIECE / _IDS_PER_PIECE, seed=0))
+    cuts = sample.approxQuantile("id", [i / n_ranges for i in range(1, n_ranges)], 0.1 / n_ranges)
+    n_pieces = F.expr(f"count(*) DIV {_SAMPLED_PER_PIECE} AS n_pieces")
+    long_lists = Sized.store(lookup.match(sample).groupBy(*BOUNDS).agg(n_pieces).where("n_pieces > 1"))
+    pairs = skew_safe_join(lookup.match(with_buckets(points, cuts, id_range="id")), long_lists, BOUNDS, "left")
+    piece = F.expr(f"id_range * coalesce(n_pieces, 1) DIV {n_ranges} AS piece")
+    page = F.pmod(F.xxhash64("id"), pages).alias("page")
+    return pairs.groupBy(*BOUNDS, page, piece).agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
 def profile_rects(points: DataFrame, rects: DataFrame, category: str = "category") -> DataFrame:

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from functools import partial
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import located
-from tilewright.kernels.searches import nearest_of_few
+from tilewright.functions.geometry import Box, located
 from tilewright.operators.nearest import nearest_join
+from tilewright.operators.tiling import TILE, EqualTiling
+from tilewright.plans.expressions import with_columns_once
+from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
 
-MAX_SHIPPED_SITES = 10_000
+MAX_GRIDDED_SITES = 10_000
+_CELLS_PER_AXIS = (4, 16, 64, 256)
 
 
-def catchments(points: DataFrame, sites: DataFrame, key: str, max_shipped: int = MAX_SHIPPED_SITES) -> DataFrame:
-    """Give each point to its nearest site, or to the lowest ``key`` among equally near ones.
+def catchments(
+    points: DataFrame, sites: DataFrame, key: str, area: Box, max_gridded: int = MAX_GRIDDED_SITES
+) -> DataFrame:
+    """Give each point in ``area`` to its nearest site, wherever that lies, or to the lowest ``key`` among equals.
 
-    Returns for every site its key, ``n_points``, and their ``mean_dist`` and ``max_dist``. Up to ``max_shipped``
-    sites are sent to the tasks that read the points, so that no point is shuffled. More are searched by patches.
+    Returns for every site its key, ``n_points``, and their ``mean_dist`` and ``max_dist``. With up to ``max_gridded``
+    sites, a point looks up the few that can be nearest in its cell of a grid, and is never shuffled. More sites are
+    searched by patches, with the same result.
     """
-    points, placed = located(points).select("x", "y"), located(sites).select(key, "x", "y")
-    few = placed.limit(max_shipped + 1).toArrow()
-    if 0 < len(few) <= max_shipped:
-        schema = placed.select(key, F.col("x").alias("dist")).schema
-        assigned = points.mapInArrow(partial(nearest_of_few, few), schema).withColumn("n", F.lit(1))
+    points, placed = points.where(area.holds_point()).select("x", "y"), located(sites).select(key, "x", "y")
+    if math.isfinite(area.xmax - area.xmin + area.ymax - area.ymin) and placed.count() <= max_gridded:
+        labelled = EqualTiling.over(area, _CELLS_PER_AXIS[-1]).label(points)
+        squared = "(x - site.x) * (x - site.x) + (y - site.y) * (y - site.y)"
+        best = f"array_min(transform(sites, site -> struct({squared} AS squared, site.`{key}`)))"
+        looked_up = skew_safe_join(labelled, _contenders(placed, area), TILE).selectExpr(f"inline(array({best}))")
+        assigned = looked_up.selectExpr(f"`{key}`", "sqrt(squared) AS dist", "1 AS n")
     else:
         positions = points.groupBy("x", "y").agg(F.count("*").alias("n"))
         numbered = materialize(positions.withColumn("position", F.monotonically_increasing_id()))
@@ -39,3 +47,27 @@ def catchments(points: DataFrame, sites: DataFrame, key: str, max_shipped: int =
             F.max("dist").alias("max_dist"),
         )
     )
+
+
+def _contenders(sites: DataFrame, area: Box) -> Sized:
+    """For each cell of the finest grid, the ``sites`` that are no farther from it than some site is from all of it.
+
+    Each grid narrows down the lists of the coarser one before. Cells are taken slightly too large, so that rounding
+    cannot put a point outside its cell.
+    """
+    cells = sites.agg(F.collect_list(F.struct("*")).alias("sites")).where("size(sites) > 0")
+    cells, coarser = cells.withColumns(dict.fromkeys(TILE, F.lit(0))), 1
+    nearest = " + ".join(f"pow(greatest({v}min - site.{v}, 0, site.{v} - {v}max), 2)" for v in "xy")
+    farthest = " + ".join(f"pow(greatest(site.{v} - {v}min, {v}max - site.{v}), 2)" for v in "xy")
+    for per_axis in _CELLS_PER_AXIS:
+        grid, factor = EqualTiling.over(area, per_axis), per_axis // coarser
+        for v, axis in (("x", grid.x_axis), ("y", grid.y_axis)):
+            tile, margin = F.col(f"tile_{v}"), 1e-12 * max(abs(axis.low), abs(axis.high))
+            cells = cells.withColumn(f"tile_{v}", F.explode(F.sequence(tile * factor, (tile + 1) * factor - 1)))
+            low, high = axis.start_of(tile) - margin, axis.start_of(tile + 1) + margin
+            cells = cells.withColumns({f"{v}min": low, f"{v}max": high})
+        if coarser == 1:
+            cells = cells.repartition(shuffle_width(sites.sparkSession), *TILE)
+        cells = with_columns_once(cells, reach=F.expr(f"array_min(transform(sites, site -> {farthest})) * (1 + 1e-12)"))
+        cells, coarser = cells.selectExpr(*TILE, f"filter(sites, site -> {nearest} <= reach) AS sites"), per_axis
+    return Sized.store(cells)

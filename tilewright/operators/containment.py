@@ -38,6 +38,12 @@ class RectLookup:
         """The points that have a position and lie in no rectangle."""
         return self._join(points, "left_anti")
 
+    def touched(self, boxes: DataFrame) -> DataFrame:
+        """The distinct rows of other rectangles that share a position with at least one of these."""
+        covered = self._tiling.cover(boxes.select(F.struct("*").alias("_box"), *BOUNDS)).drop(*BOUNDS)
+        meets = F.expr("_box.xmin <= xmax AND xmin <= _box.xmax AND _box.ymin <= ymax AND ymin <= _box.ymax")
+        return skew_safe_join(covered, self._tiles, TILE, "left_semi", meets).select("_box.*").distinct()
+
     def _join(self, points: DataFrame, how: str) -> DataFrame:
         labelled = self._tiling.label(located(points))
         return skew_safe_join(labelled, self._tiles, TILE, how, rect_holds_point()).drop(*TILE)
@@ -53,7 +59,7 @@ class DistinctRectCounter:
 
     def __init__(self, rects: Sized, tiling: Tiling | None = None, few_rects: int = _FEW_RECTS) -> None:
         self._columns = rects.rows.columns
-        self._tiling = tiling or EdgeTiling.fit(rects)
+        self._tiling = tiling or EdgeTiling.fit(rects, hollow=rects.n_rows > few_rects)
         spans = self._tiling.spans(rects.rows)
         self._inner_runs, compared = None, None
         if rects.n_rows > few_rects:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,26 @@ from tilewright.operators.cube import Axis, Cube, all_cells
 from tilewright.plans.joins import Sized
 
 WEEK = 7
+HALF_LIVES = (7.0, 14.0, 28.0, 56.0)
 # Prior counts that pull a weekday's factor towards 1, and a place's recent level towards its long-run one.
 _WEEKDAY_PRIOR = 100
 _LEVEL_PRIOR = 50
 
 
-def forecast_counts(cube: Cube, n_training_days: int, half_life_days: float = 14.0) -> DataFrame:
+def choose_half_life(cube: Cube, n_training_days: int, n_trial_days: int = 2 * WEEK) -> float:
+    """The one of ``HALF_LIVES`` that best forecasts the last training days from those before. No later day is read."""
+    *places, days = cube.axes
+    training = Cube(cube.counts.where(F.col(days.name) < n_training_days), (*places, Axis(days.name, n_training_days)))
+    trials = (
+        forecast_counts(training, n_training_days - n_trial_days, half_life).withColumn("half_life", F.lit(half_life))
+        for half_life in HALF_LIVES
+    )
+    errors = reduce(DataFrame.union, trials).groupBy("half_life").agg(F.expr("avg(abs(predicted - actual)) AS error"))
+    best = errors.orderBy("error", "half_life").first()
+    return best.half_life if best else HALF_LIVES[-1]
+
+
+def forecast_counts(cube: Cube, n_training_days: int, half_life_days: float) -> DataFrame:
     """Learn from the first days of a daily cube and forecast the rest, for every place seen in training.
 
     Each cell has its ``actual`` count, the ``predicted`` one, and as a ``baseline`` the place's training mean.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.geometry import BOUNDS
+from tilewright.functions.geometry import BOUNDS, rect_area, rect_bounds
 from tilewright.functions.statistics import exact_product, gi_star, population_moments
 from tilewright.operators.components import connected_components
 from tilewright.operators.containment import sized_tiles
 from tilewright.operators.tiling import TILE, EdgeTiling, tiles_of_spans
-from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
 
 
@@ -22,7 +22,9 @@ def overlapping_pairs(rects: DataFrame, key: str) -> DataFrame:
     """
     stored = Sized.store(rects)
     spans = EdgeTiling.fit(stored).spans(stored.rows).withColumn("corner_y", F.col("first_y"))
-    first_strips, all_tiles = tiles_of_spans(spans.where("tile_x = first_x")), sized_tiles(spans)
+    # Even a few rectangles can make many pairs, so all tasks take part.
+    dealt = spans.where("tile_x = first_x").repartition(shuffle_width(rects.sparkSession), key)
+    first_strips, all_tiles = tiles_of_spans(dealt), sized_tiles(spans)
 
     def suffixed(tiles: DataFrame, suffix: str) -> DataFrame:
         return tiles.withColumnsRenamed({name: name + suffix for name in [*rects.columns, "corner_y"]})
@@ -46,10 +48,50 @@ def overlap_areas(rects: DataFrame, key: str = "rect_id") -> DataFrame:
     )
 
 
+def spanning_links(boxes: DataFrame) -> DataFrame:
+    """Links between values of the unique ``node`` that connect the same rectangles as all overlaps would, but are few.
+
+    Every rectangle has an *anchor*, a position in it with as few binary digits as its size allows. The rectangles of one
+    anchor all overlap, so they form a *clique* and are linked to one of them. A pile has only a few anchors, however deep
+    it is. Two cliques are linked at once if their largest members overlap, and only otherwise compared member by member.
+    """
+    anchor = ["anchor_x", "anchor_y"]
+    anchored = boxes.select("node", *BOUNDS, *(_anchor(v).alias(name) for v, name in zip("xy", anchor)))
+    cliques = Sized.store(
+        anchored.groupBy(*anchor).agg(
+            F.min("node").alias("clique"),
+            F.count("*").alias("size"),
+            F.max_by(F.struct(*BOUNDS), rect_area()).alias("largest"),
+            *rect_bounds(),
+        )
+    )
+    names = cliques.narrowed(cliques.rows.select(*anchor, "clique"))
+    members = Sized.store(skew_safe_join(anchored, names, anchor).drop(*anchor))
+    near = materialize(
+        overlapping_pairs(cliques.rows.drop(*anchor), "clique").selectExpr(
+            "IF(size_a <= size_b, clique_a, clique_b) AS smaller",
+            "IF(size_a <= size_b, clique_b, clique_a) AS larger",
+            f"{_overlap('largest_a.', 'largest_b.')} AS is_sure",
+        )
+    )
+    doubtful = near.where("NOT is_sure").selectExpr("smaller AS clique", "larger")
+    askers = skew_safe_join(doubtful, members, ["clique"]).select(
+        F.col("clique").alias("smaller"), F.col("larger").alias("clique"), F.struct(*BOUNDS).alias("own")
+    )
+    spread = askers.repartition(shuffle_width(boxes.sparkSession), "own")
+    confirmed = skew_safe_join(spread, members, ["clique"], "left_semi", F.expr(_overlap("own.", "")))
+    return (
+        members.rows.where("node != clique")
+        .select("node", "clique")
+        .union(near.where("is_sure").select("smaller", "larger"))
+        .union(confirmed.select("smaller", "clique"))
+    )
+
+
 def overlap_components(rects: DataFrame, key: str = "rect_id") -> DataFrame:
     """Add ``component_id``, the lowest key among all rectangles linked by a chain of overlaps, and ``n_rects``."""
     boxes = materialize(_distinct_boxes(rects, key))
-    links = overlapping_pairs(boxes.drop("copies"), "node").select("node_a", "node_b")
+    links = spanning_links(boxes)
     labelled = materialize(
         skew_safe_join(boxes, connected_components(links), ["node"], "left").select(
             *BOUNDS, "copies", F.coalesce("component", "node").alias("component_id")
@@ -84,6 +126,18 @@ def overlap_gi_star(rects: DataFrame, value: str, key: str = "rect_id") -> DataF
     return skew_safe_join(rects, Sized.at_most(scores, boxes.n_rows), BOUNDS)
 
 
+def _anchor(axis: str) -> Column:
+    """A multiple, between the bounds, of the largest power of two that is no longer than the side."""
+    low, high = F.col(f"{axis}min"), F.col(f"{axis}max")
+    step = F.pow(F.lit(2.0), F.floor(F.log2(high - low)))
+    return F.greatest(F.least(F.floor(F.try_divide(high, step)) * step, high), low)
+
+
+def _overlap(a: str, b: str) -> str:
+    """Whether two rectangles share a position, given what stands before the names of their bounds."""
+    return " AND ".join(f"{a}{v}min <= {b}{v}max AND {b}{v}min <= {a}{v}max" for v in "xy")
+
+
 def _distinct_boxes(rects: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Equal rectangles as one row, named by their lowest key, so that they are never paired with each other."""
     return rects.groupBy(*BOUNDS).agg(F.min(key).alias("node"), F.count("*").alias("copies"), *aggregates)

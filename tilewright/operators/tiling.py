@@ -14,7 +14,7 @@ import bisect
 import math
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,10 @@ _EDGE_TILES_PER_RECT = (16, 4, 1, 1 / 4)
 _SAMPLED_RECTS_PER_STRIP = 16
 # A grid is cheap enough if it stays within either number of copies.
 _COPIES_PER_RECT, _COPIES_IN_ALL = 4, 20_000
+# Where rectangles overlap so much that no grid is cheap, it is coarsened until they have at most this many.
+MAX_COPIES_PER_RECT = 16
+# The cuts of this many strips take 8 MB, so they can always be broadcast.
+MAX_CUT_STRIPS = 1 << 10
 
 
 class Tiling(ABC):
@@ -134,26 +138,31 @@ class BalancedTiling(Tiling):
     """Tiles that hold similar numbers of points: strips at quantiles of x, each cut at its own quantiles of y.
 
     This is sort-tile packing (Leutenegger, Lopez and Edgington, 1997). A value on a cut belongs above it.
+
+    The cuts are few enough to broadcast, so labelling never shuffles. Where more tiles are wanted, the space between
+    two cuts is divided into ``n_steps`` equal steps.
     """
 
     x_cuts: Sequence[float]
-    y_cuts: Sized
+    y_cuts: DataFrame
     """One row per strip: ``tile_x`` and the sorted array ``y_cuts``."""
+    n_steps: int = 1
 
     @classmethod
     def fit(cls, points: DataFrame, n_points: int, n_tiles: float, samples_per_tile: int = 8) -> BalancedTiling:
         """About ``n_tiles`` tiles, with cuts taken from a sample of the ``n_points`` points."""
-        per_axis = strips_for(n_tiles)
+        n_steps = math.ceil(strips_for(n_tiles) / MAX_CUT_STRIPS)
+        per_axis = math.ceil(strips_for(n_tiles) / n_steps)
         fraction = min(1.0, samples_per_tile * per_axis**2 / max(n_points, 1))
-        return cls.with_strips(Sized.store(points.select("x", "y").sample(fraction, seed=0)).rows, per_axis)
+        return cls.with_strips(Sized.store(points.select("x", "y").sample(fraction, seed=0)).rows, per_axis, n_steps)
 
     @classmethod
-    def with_strips(cls, points: DataFrame, per_axis: int) -> BalancedTiling:
+    def with_strips(cls, points: DataFrame, per_axis: int, n_steps: int = 1) -> BalancedTiling:
         """Cut ``per_axis`` strips into ``per_axis`` tiles each."""
-        if per_axis < 2:
-            raise ValueError(f"a balanced tiling needs at least two strips, not {per_axis}")
+        if not 2 <= per_axis <= MAX_CUT_STRIPS:
+            raise ValueError(f"a balanced tiling has 2 to {MAX_CUT_STRIPS} strips, not {per_axis}")
         x_cuts = points.agg(_quantiles("x", per_axis)).first()[0] or [0.0] * (per_axis - 1)
-        in_strips = _with_buckets(points, x_cuts, tile_x="x").select("tile_x", "y")
+        in_strips = with_buckets(points, x_cuts, tile_x="x").select("tile_x", "y")
         every_strip = points.sparkSession.range(per_axis, numPartitions=1).selectExpr("CAST(id AS INT) AS tile_x")
         y_cuts = (
             in_strips.unionByName(every_strip, allowMissingColumns=True)
@@ -161,16 +170,18 @@ class BalancedTiling(Tiling):
             .agg(F.coalesce(_quantiles("y", per_axis), F.array_repeat(F.lit(0.0), per_axis - 1)).alias("y_cuts"))
         )
         # Sketches depend on the order of merging, and both sides of a join must see the very same cuts.
-        return cls(x_cuts, Sized.at_most(materialize(y_cuts), per_axis, n_values=per_axis))
+        return cls(x_cuts, materialize(y_cuts), n_steps)
 
     @property
     def per_axis(self) -> int:
-        return len(self.x_cuts) + 1
+        return (len(self.x_cuts) + 1) * self.n_steps
 
     def tiles(self) -> DataFrame:
         """Every tile with its ``x_from``, ``x_to``, ``y_from`` and ``y_to``, which are null where unbounded."""
+        if self.n_steps > 1:
+            raise ValueError("only the tiles of an undivided tiling can be listed")
         x_cuts = _double_array(self.x_cuts)
-        tiles = self.y_cuts.rows.withColumn("tile_y", F.expr("explode(sequence(0, size(y_cuts)))"))
+        tiles = self.y_cuts.withColumn("tile_y", F.expr("explode(sequence(0, size(y_cuts)))"))
         x, y = map(F.col, TILE)
         return tiles.select(
             *TILE,
@@ -181,11 +192,25 @@ class BalancedTiling(Tiling):
         )
 
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
-        return _with_buckets(rows, self.x_cuts, **x_columns)
+        return self._divided(with_buckets(rows, self.x_cuts, **x_columns), _double_array(self.x_cuts), x_columns)
 
     def _with_tiles_in_strip(self, rows: DataFrame, **y_columns: str) -> DataFrame:
-        with_cuts = rows.join(self.y_cuts.hinted(), "tile_x")
-        return with_count_at_or_below(with_cuts, "y_cuts", len(self.x_cuts), **y_columns).drop("y_cuts")
+        cuts = F.broadcast(self.y_cuts.withColumnRenamed("tile_x", "_strip"))
+        with_cuts = rows.join(cuts, F.expr(f"_strip = CAST(tile_x DIV {self.n_steps} AS INT)"))
+        tiles = with_count_at_or_below(with_cuts, "y_cuts", len(self.x_cuts), **y_columns)
+        return self._divided(tiles, F.col("y_cuts"), y_columns).drop("_strip", "y_cuts")
+
+    def _divided(self, rows: DataFrame, cuts: Column, columns: Mapping[str, str]) -> DataFrame:
+        """Turn the numbers of spaces between cuts into those of their steps. An unbounded space has only its first."""
+
+        def step(space: Column, value: Column) -> Column:
+            low, high = F.get(cuts, space - 1), F.get(cuts, space)
+            share = F.nanvl(F.coalesce(F.try_divide(value - low, high - low), F.lit(0.0)), F.lit(0.0))
+            return space * self.n_steps + F.least(F.floor(share * self.n_steps), F.lit(self.n_steps - 1)).cast("int")
+
+        if self.n_steps == 1:
+            return rows
+        return rows.withColumns({result: step(F.col(result), F.col(value)) for result, value in columns.items()})
 
 
 @dataclass(frozen=True)
@@ -199,10 +224,12 @@ class EdgeTiling(Tiling):
     y_cuts: Sequence[float]
 
     @classmethod
-    def fit(cls, rects: Sized, n_classes: int = 1) -> EdgeTiling:
-        """The finest of a few grids that copies the average rectangle only a few times, going by a sample.
+    def fit(cls, rects: Sized, n_classes: int = 1, hollow: bool = False) -> EdgeTiling:
+        """The finest of a few grids that copies the average rectangle only a few times.
 
-        If a point can meet only one in ``n_classes`` rectangles anyway, the tiles are that much larger.
+        The copies never exceed ``MAX_COPIES_PER_RECT`` on average, unless they are few in all. With ``hollow``, only
+        the tiles along a rectangle's edges count. If a point can meet only one in ``n_classes`` rectangles anyway,
+        the tiles are that much larger.
         """
         choices = [strips_for(rects.n_rows * tiles / n_classes) for tiles in _EDGE_TILES_PER_RECT]
         fraction = min(1.0, (_SAMPLED_RECTS_PER_STRIP * choices[0] + 4096) / max(rects.n_rows, 1))
@@ -212,12 +239,23 @@ class EdgeTiling(Tiling):
         edges = [np.array([sample[low], sample[high]]) for low, high in zip(BOUNDS[:2], BOUNDS[2:])]
         # With cuts just above upper edges, a much-repeated rectangle fills its tiles and meets no point outside it.
         lines = [np.array([low, np.nextafter(high, sys.float_info.max)]) for low, high in edges]
-        for per_axis in choices:
+
+        def copies(across: np.ndarray | Column, along: np.ndarray | Column) -> np.ndarray | Column:
+            return across + along - 1 if hollow else across * along
+
+        coarser = [strips_for(choices[-1] ** 2 / 2**halvings) for halvings in range(2 * choices[-1].bit_length())]
+        budgets = [*((n, _COPIES_PER_RECT) for n in choices), *((n, MAX_COPIES_PER_RECT) for n in coarser)]
+        for per_axis, per_rect in budgets:
             cuts = [np.quantile(axis, np.arange(1, per_axis) / per_axis, method="lower") for axis in lines]
-            tiles_x, tiles_y = (np.ptp(np.searchsorted(c, e, "right"), axis=0) + 1 for c, e in zip(cuts, edges))
-            if np.mean(tiles_x * tiles_y) <= max(_COPIES_PER_RECT, _COPIES_IN_ALL / rects.n_rows):
+            tiling, budget = cls(*(axis.tolist() for axis in cuts)), max(per_rect, _COPIES_IN_ALL / rects.n_rows)
+            sides = (np.ptp(np.searchsorted(np.unique(c), e, "right"), axis=0) + 1 for c, e in zip(cuts, edges))
+            if np.mean(copies(*sides)) > budget:
+                continue
+            # The sample may have missed a few huge rectangles.
+            true_mean = F.avg(copies(F.expr("last_x - first_x + 1"), F.expr("last_y - first_y + 1")))
+            if fraction == 1 or tiling._with_corner_tiles(rects.rows).agg(true_mean).first()[0] <= budget:
                 break
-        return cls(*(axis.tolist() for axis in cuts))
+        return tiling
 
     @classmethod
     def at_every_edge(cls, boxes: Sequence[Box]) -> EdgeTiling:
@@ -226,11 +264,15 @@ class EdgeTiling(Tiling):
         y_cuts = [cut for box in boxes for cut in (box.ymin, math.nextafter(box.ymax, math.inf))]
         return cls(x_cuts, y_cuts)
 
+    def _with_corner_tiles(self, rects: DataFrame) -> DataFrame:
+        strips = self._with_strips(rects.select(*BOUNDS), first_x="xmin", last_x="xmax")
+        return self._with_tiles_in_strip(strips, first_y="ymin", last_y="ymax")
+
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
-        return _with_buckets(rows, _distinct_cuts(self.x_cuts), **x_columns)
+        return with_buckets(rows, _distinct_cuts(self.x_cuts), **x_columns)
 
     def _with_tiles_in_strip(self, rows: DataFrame, **y_columns: str) -> DataFrame:
-        return _with_buckets(rows, _distinct_cuts(self.y_cuts), **y_columns)
+        return with_buckets(rows, _distinct_cuts(self.y_cuts), **y_columns)
 
 
 def extent_of(points: DataFrame) -> Box | None:
@@ -258,7 +300,7 @@ def _distinct_cuts(cuts: Sequence[float]) -> list[float]:
     return sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
 
 
-def _with_buckets(rows: DataFrame, cuts: Sequence[float], **columns: str) -> DataFrame:
+def with_buckets(rows: DataFrame, cuts: Sequence[float], **columns: str) -> DataFrame:
     """For each ``result=value`` pair of names, count the sorted ``cuts`` that are at most the value."""
     distinct = _distinct_cuts(cuts)
     # The search orders -0.0 before 0.0. With the cut at -0.0, both zeros belong above it.

@@ -1,4 +1,4 @@
-"""Ranking, running totals and lags that never gather a large group in one task."""
+"""Ranking, running totals, medians and lags that never gather a large group in one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewright.plans.joins import Sized, row_spread, shuffle_width
+from tilewright.plans.joins import Sized, row_spread, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
 
 _ROWS_PER_TASK = 1 << 16
@@ -47,6 +47,24 @@ def with_running_total(rows: DataFrame, position: str, value: str, result: str)
     return rows.join(offsets, "_stretch").withColumn(result, F.col("_offset") + within).drop("_stretch", "_offset")
 
 
+def exact_medians(rows: DataFrame, by: str, value: str, step: int) -> DataFrame:
+    """The ``median`` of integers in each group, where that of an even number is the mean of the middle two.
+
+    A histogram with bins of ``step`` finds the middle, and only the values there are counted one by one.
+    """
+
+    def in_the_middle(counts: DataFrame, order: str, *within: str) -> DataFrame:
+        through = F.col("_before") + F.sum("count").over(Window.partitionBy(by, *within).orderBy(order))
+        placed = counts.withColumn("_before", through - F.col("count"))
+        return placed.where("_before <= _total DIV 2 AND _before + count > (_total - 1) DIV 2").drop("count")
+
+    binned = rows.withColumn("_bin", F.expr(f"{value} DIV {step}"))
+    start = {"_before": F.lit(0), "_total": F.sum("count").over(Window.partitionBy(by))}
+    bins = Sized.store(in_the_middle(binned.groupBy(by, "_bin").count().withColumns(start), "_bin"))
+    values = skew_safe_join(binned, bins, [by, "_bin"]).groupBy(by, "_bin", *start, value).count()
+    return in_the_middle(values, value, "_bin").groupBy(by).agg(F.avg(value).alias("median"))
+
+
 def with_previous(
     rows: Sized, key: str, order: Sequence[str], columns: Sequence[str], rows_per_task: int = _ROWS_PER_TASK
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from tilewright.operators.catchments import catchments
 from tilewright.operators.cell_profiles import distinct_per_cell, quantiles_per_cell
 from tilewright.operators.centers import find_centers
 from tilewright.operators.density import kernel_density
-from tilewright.operators.forecast import forecast_counts
+from tilewright.operators.forecast import choose_half_life, forecast_counts
 from tilewright.operators.grid import CITY_AREA, CITY_GRID
+from tilewright.operators.versions import current_trips
+from tilewright.operators.waits import waits_by_zone
 from tilewright.plans.scratch import materialize, scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
@@ -44,7 +46,7 @@ FROM (FROM range(200) a(i), range(275) b(j)) LEFT JOIN sums USING (i, j)
 def nearest_stand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxi stand's demand and reach, if each pickup in the city went to the nearest stand."""
     stands = read_table(spark, data_dir, "taxi_stands").selectExpr("stand_id", "lat AS x", "lon AS y")
-    demand = catchments(inputs.pickups(spark, data_dir).where(CITY_AREA.holds_point()), stands, "stand_id")
+    demand = catchments(inputs.pickups(spark, data_dir), stands, "stand_id", CITY_AREA)
     return demand.withColumnRenamed("n_points", "n_pickups")
 
 
@@ -59,6 +61,30 @@ FROM taxi_stands LEFT JOIN best ON stand_id = stand.id GROUP BY stand_id
 """
 
 
+def cab_waits_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop-off zone, how long cabs wait for their next fare."""
+    return waits_by_zone(current_trips(read_table(spark, data_dir, "taxi_trips")), inputs.city_zones(spark, data_dir))
+
+
+CAB_WAITS_BY_ZONE_SQL = f"""
+WITH {sql.ZONES},
+gaps AS (
+    SELECT dropoff_lat AS x, dropoff_lon AS y,
+           (epoch_us(lead(pickup_ts) OVER cab) - epoch_us(dropoff_ts)) / 1e6 AS gap
+    FROM (SELECT DISTINCT ON (trip_id) * FROM taxi_trips ORDER BY trip_id, revision DESC)
+    WHERE cab_id IS NOT NULL AND dropoff_ts >= pickup_ts
+    WINDOW cab AS (PARTITION BY cab_id ORDER BY pickup_ts, trip_id)),
+zoned AS (
+    SELECT gap, if(gap BETWEEN 0 AND 14400, gap, NULL) AS wait,
+           (SELECT zone_id FROM rects WHERE {sql.IN_RECT}
+            ORDER BY (xmax - xmin) * (ymax - ymin), zone_id LIMIT 1) AS zone_id
+    FROM gaps WHERE gap IS NOT NULL)
+SELECT zone_id, count(*) FILTER (gap < 0) AS n_overlaps, count(*) FILTER (gap > 14400) AS n_breaks,
+       count(wait) AS n_waits, avg(wait) AS mean_wait, median(wait) AS median_wait
+FROM zoned GROUP BY zone_id
+"""
+
+
 def pickup_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty centres of pickup demand, free of any grid, as candidate sites for stands."""
     centers = find_centers(inputs.pickups(spark, data_dir), CITY_AREA, bands=(4, 5), tolerance=0.0005)
@@ -79,7 +105,8 @@ def cell_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's pickups in the last two weeks of March, forecast from the days before and set beside the truth."""
     cube = inputs.daily_pickup_cube(spark, data_dir).stored()
-    forecast = forecast_counts(cube, (FIRST_FORECAST_DATE - inputs.FIRST_QUARTER.first).days)
+    n_training_days = (FIRST_FORECAST_DATE - inputs.FIRST_QUARTER.first).days
+    forecast = forecast_counts(cube, n_training_days, choose_half_life(cube, n_training_days))
     pickup_date = inputs.FIRST_QUARTER.date_at("day_idx").alias("pickup_date")
     evaluation = evaluate(forecast, "actual", "predicted", "baseline")
     return evaluation.rows.select("lat_idx", "lon_idx", pickup_date, "actual", "predicted")
