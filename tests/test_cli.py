@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import trip_line, write_lines
+from tests.support import rows_of, trip_line, write_lines
 from tilewright.cli import main
 
 
@@ -50,6 +50,24 @@ def test_join(run, points, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(0.0, -4.0, 3.0, 0.0, 3)]
 
 
+def test_matched_rows_keep_their_further_fields_with_and_without_an_index(run, spark, tmp_path):
+    points = write_lines(tmp_path / "points.csv", ["0,0, a ,b", "1,1,", "9,9,far"])
+    rects = write_lines(tmp_path / "rects.csv", ["0,0,1,1,yard"])
+    run("index", points, tmp_path / "index", "--keep-extra")
+    for number, source in enumerate([[points], [tmp_path / "index", "--indexed"]]):
+        ranged, joined = tmp_path / f"range{number}", tmp_path / f"join{number}"
+        assert run("range", *source, "--keep-extra", "--window", 0, 1, 0, 1, "--output", ranged) == ["2"]
+        assert run("join", *source[::-1], rects, "--keep-extra", "--pairs", "--output", joined) == ["2"]
+        for output, name in ((ranged, None), (joined, "yard")):
+            expected = [(0, 0, 1, 1, name, 0, 0, " a ,b"), (0, 0, 1, 1, name, 1, 1, None)]
+            assert rows_of(spark.read.parquet(str(output))) == expected
+
+
+def test_a_missing_index_is_an_error(spark, points, tmp_path, capsys):
+    assert main(["join", str(tmp_path / "index"), points, "--indexed"]) == 1
+    assert "no point index" in capsys.readouterr().err
+
+
 def test_named_queries(run, awkward_tables):
     assert any(line.startswith("cube_moments: ") for line in run("list"))
     assert "n_occupied" in run("query", "cube_moments", awkward_tables)[1]

@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and how they behave when stopped or run again. Trip lines are made up."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -9,10 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.made_up_tables import awkward_rows
-from tests.support import POINTS, RECTS, frame, rows_of, stopped_at_commit, trip_line, write_lines
+from tests.support import POINTS, RECTS, final_plan, frame, rows_of, stopped_at_commit, trip_line, write_lines
 from tilewright.functions.clock import Period
 from tilewright.functions.geometry import Box
-from tilewright.jobs import duration_model, join_strategies, loading, trip_tables
+from tilewright.jobs import duration_model, join_strategies, loading, point_index, trip_tables
 from tilewright.jobs.area_counts import AreaCounts
 from tilewright.jobs.backfill import REPORTS, backfill_reports
 from tilewright.jobs.evaluation import evaluate
@@ -20,6 +21,7 @@ from tilewright.jobs.hotspot_report import MalformedInputError, write_hotspot_re
 from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import search
 from tilewright.operators.tiling import EqualTiling
+from tilewright.plans.joins import Sized
 from tilewright.sources.filesystem import FileSystem
 from tilewright.sources.store import TableStore
 
@@ -143,13 +145,47 @@ def test_index_answers_nearest_points_as_a_scan_does(index, lattice, x, y, k):
 
 def test_index_reads_only_the_files_near_a_query(spark, index):
     n_files = len(index.points().inputFiles())
-    near_corner = index.points_near(frame(spark, RECTS, [(1, 0, 0, 1, 1)]))
+    near_corner = index.points_near(Sized.measure(frame(spark, RECTS, [(1, 0, 0, 1, 1)])))
     one_tile = index.points_in_tile(4, 7)
     assert one_tile.count() == 9
     for answer in (index.points_in_window(Box(0, 0, 1, 1)), index.nearest_points(0.0, 0.0, 3), near_corner, one_tile):
         assert 0 < len(answer.inputFiles()) <= n_files / 4
 
 
+def test_a_join_reads_only_the_tiles_of_an_existing_index_that_it_touches(spark, index):
+    far = frame(spark, RECTS, [(1, 500, 500, 501, 501), (2, 0.7, 0, 0.9, 9)])
+    assert index.points_near(Sized.measure(far)).inputFiles() == []
+    small = frame(spark, RECTS, [(1, 0, 0, 0.1, 0.1), (2, 8.5, 8.5, 8.7, 9)])
+    near = index.points_near(Sized.measure(small))
+    assert near.count() == 3 * 9 and re.search(r"PushedFilters: \[Or\(And\(EqualTo\(tile_x", final_plan(near))
+    files = index.points().inputFiles()
+    counts = join_strategies.count_with(index, small.union(far), "equal_grid_indexed")
+    assert rows_of(counts.rows, "rect_id", "n_points") == [(1, 1), (2, 2)] and index.points().inputFiles() == files
+
+
+def test_a_window_over_more_tiles_than_can_be_listed(lattice, tmp_path):
+    index, window = PointIndex.build(lattice, str(tmp_path), EqualTiling.of_side(0.25)), Box(0.5, 0.5, 9, 9)
+    assert rows_of(index.points_in_window(window), *lattice.columns) == rows_of(search.points_in_window(lattice, window))
+
+
+def test_a_few_changes_rewrite_no_stored_points_and_many_compact_them(spark, tmp_path):
+    points = spark.range(3000).selectExpr("id AS point_id", "IF(id < 2000, id / 4000, id / 100) AS x", "id % 7 / 7 AS y")
+    index = PointIndex.build(points, str(tmp_path), EqualTiling.of_side(1.0))
+
+    def stored_rows():
+        return TableStore(spark, str(tmp_path)).read(point_index.POINTS)
+
+    before, few = set(stored_rows().inputFiles()), changes(spark, (1, 5, (25.5, 0.5)), (2, 2500, None), (3, 9999, (0.25, 0.5)))
+    index.merge(few)
+    after = set(stored_rows().inputFiles())
+    assert before < after and (stored_rows().count(), index.points().count()) == (3002, 3000)
+    index.merge(few)
+    assert set(stored_rows().inputFiles()) == after and index.count_in_window(Box(-9, -9, 99, 9)).first()[0] == 3000
+
+    index.merge(changes(spark, *((4, point_id, None) for point_id in range(1000, 2000))))
+    assert index.points().count() == 2000 >= stored_rows().count() - 1
+
+
 def test_a_stopped_build_leaves_the_earlier_index_in_use(spark, tmp_path):
     points = frame(spark, POINTS, [(1, 0.5, 0.5), (2, None, 0.0)])
     with stopped_at_commit():

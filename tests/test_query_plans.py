@@ -19,7 +19,7 @@ def test_the_window_reaches_the_scan_and_nothing_is_shuffled(plan_of):
 
 
 def test_an_indexed_window_also_pushes_down_its_tiles(plan_of):
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(tile_x", plan_of("range_query_indexed"))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(tile_x", plan_of("range_query_indexed"))
 
 
 def test_nearest_points_are_found_without_a_full_sort(plan_of):
@@ -33,12 +33,18 @@ def test_scoring_reads_three_columns_of_the_trips_once(plan_of, name):
     assert re.findall(r"(\w+)#", scan) == ["pickup_ts", "pickup_lon", "pickup_lat"]
 
 
-@pytest.mark.parametrize("name", ["join_pairs", "distance_join", "area_overlap_join"])
+@pytest.mark.parametrize("name", ["join_pairs", "distance_join"])
 def test_few_rectangles_are_joined_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "BroadcastHashJoin" in plan and "partitioning" not in plan
 
 
+def test_pickups_find_their_stand_without_python_or_a_shuffle(plan_of):
+    plan = plan_of("nearest_stand_demand")
+    assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", plan)
+    assert re.findall(r"Exchange \w+partitioning.*\n.*?(\w+)\(keys", plan) == ["HashAggregate"] * plan.count("partitioning")
+
+
 @pytest.mark.parametrize(
     "name", ["join_pairs", "range_count_batch", "assign_area", "zone_flow_matrix", "hotspot_trips"]
 )

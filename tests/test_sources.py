@@ -1,13 +1,14 @@
 """CSV files, the table store and replays. The file contents are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, trip_line, write_lines
-from tilewright.plans.windows import first_rows
 from tilewright.sources import csv_files
 from tilewright.sources.replay import split_by_time
 from tilewright.sources.store import Layout, TableStore
@@ -92,16 +93,27 @@ def test_only_touched_parts_are_rewritten_and_readers_keep_their_snapshot(spark,
     assert rows_of(before) == [(1, 5), (1, 15)]
 
 
-def test_an_upsert_can_empty_the_part_that_a_key_leaves(spark, tmp_path):
-    def highest(rows):
-        return first_rows(rows, [F.desc("value")], by=["key"])
-
+def test_appended_folders_are_merged_part_by_part(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    for updates in ([(1, 5), (2, 15), (3, 35)], [(1, 17), (1, 16)], []):
+    batches = [[(key, 5)] + [(key, 15)] * (key < 3) for key in range(9)]
+    for batch in batches:
+        with store.commit() as draft:
+            draft.append("t", pairs(spark, *batch), by_tens())
+    assert rows_of(store.read("t")) == sorted(sum(batches, []))
+    assert Counter(folder[-1] for folder in store.folders_in_use()) == {"0": 2, "1": 3}
+
+
+def test_only_outdated_files_of_the_same_run_expire(spark, tmp_path):
+    def publish(store, value):
         with store.commit() as draft:
-            draft.upsert("t", pairs(spark, *updates), "key", highest, by_tens(), keys_move=True)
-    assert rows_of(store.read("t")) == [(1, 17), (2, 15), (3, 35)]
-    assert store.read("t", [0]).isEmpty()
+            draft.replace("t", pairs(spark, (1, value)), by_tens())
+        store.expire(2)
+        return Path(store.folders_in_use()[0])
+
+    of_earlier_run, store = publish(TableStore(spark, str(tmp_path)), 1), TableStore(spark, str(tmp_path))
+    own = [publish(store, value) for value in (2, 3, 4)]
+    assert [folder.parent.exists() for folder in [of_earlier_run, *own]] == [True, False, True, True]
+    assert rows_of(TableStore(spark, str(tmp_path)).read("t")) == [(1, 4)]
 
 
 def test_time_batches_hold_every_row_once(spark):

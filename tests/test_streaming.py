@@ -1,17 +1,21 @@
 """The streaming jobs across restarts, stops and late data. All records are made up for the tests."""
 
 import itertools
+from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import POINTS, RECTS, arrow_table, frame, rows_of, stopped_at_commit, write_lines
+from tests.support import POINTS, RECTS, arrow_table, frame, rows_of, settings, stopped_at_commit, write_lines
+from tilewright.jobs.point_history import HISTORY
 from tilewright.sources.csv_files import read_points
 from tilewright.sources.replay import replay_parquet
-from tilewright.sources.store import TableStore
+from tilewright.sources.store import Snapshot, TableStore
 from tilewright.sources.tables import SCHEMAS, table_path
 from tilewright.streaming import points, trips
+from tilewright.streaming.sink import RETAINED_COMMITS_SETTING
 
 NOON = datetime(2015, 1, 15, 12, 5)
 
@@ -23,7 +27,7 @@ class Feed:
         self._spark, self._folder, self._schema = spark, tmp_path / "feed", SCHEMAS[table]
         self._folder.mkdir()
         self._numbers = itertools.count()
-        self.stream = spark.readStream.schema(self._schema).parquet(str(self._folder))
+        self.stream = spark.readStream.option("maxFilesPerTrigger", 1).schema(self._schema).parquet(str(self._folder))
         self.store = str(tmp_path / "store")
 
     def deliver(self, *rows):
@@ -157,3 +161,50 @@ def test_a_late_change_corrects_stored_fence_events(spark, change_feed):
     change_feed.deliver(change(2, 1, x=6.0), change(4, 1))
     run_with_stops(start)
     assert events() == [(2, 10, "exit"), (2, 20, "enter"), (4, 20, "exit")]
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """For each table, the names of the part folders that have been opened for reading."""
+    read, opened = Snapshot._read_folders, defaultdict(set)
+
+    def read_and_note(snapshot, table, folders):
+        opened[table].update(folder.rpartition("/")[2] for folder in folders)
+        return read(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_read_folders", read_and_note)
+    return opened
+
+
+@pytest.mark.parametrize("job", ["fences", "neighbors"])
+def test_a_small_late_batch_reads_only_the_history_of_its_own_points(spark, change_feed, tmp_path, parts_read, job):
+    ids, path = [part << 17 for part in range(4)], tmp_path / "origins.parquet"
+    pq.write_table(arrow_table(POINTS, [(point_id, 1.0 + point_id, 0.0) for point_id in ids]), path)
+    origins, fences = spark.read.parquet(str(path)), frame(spark, RECTS, [(10, 0, 0, 0.5, 1)])
+
+    def start():
+        if job == "fences":
+            return points.report_fence_crossings(change_feed.stream, origins, fences, change_feed.store)
+        return points.track_nearest_points(change_feed.stream, origins, 0.0, 0.0, 1, change_feed.store, reserve_size=2)
+
+    change_feed.deliver(change(5, ids[1], x=7.0), change(6, ids[3], x=8.0))
+    start().awaitTermination()
+    path.rename(tmp_path / "out_of_reach")
+    parts_read.clear()
+    change_feed.deliver(change(1, ids[2], x=0.25))
+    start().awaitTermination()
+    assert parts_read[HISTORY] <= {"part=2"}
+    assert change_feed.stored(points.FENCE_EVENTS if job == "fences" else points.NEIGHBORS, "point_id") == [(ids[2],)]
+
+
+def test_ingest_reads_only_its_own_week_and_keeps_few_folders_over_many_batches(spark, trip_feed, parts_read):
+    trip_feed.deliver(trip(0, pickup_ts=NOON - timedelta(weeks=1)))
+    trips.ingest_trips(trip_feed.stream, trip_feed.store).awaitTermination()
+    for trip_id in range(1, 18):
+        trip_feed.deliver(trip(trip_id), trip(1))
+    with settings(spark, {RETAINED_COMMITS_SETTING: "1"}):
+        trips.ingest_trips(trip_feed.stream, trip_feed.store).awaitTermination()
+    assert parts_read[trips.ACCEPTED_TRIPS] == {"part=2015-01-12"} and TableStore(spark, trip_feed.store).version == 18
+    assert trip_feed.stored(trips.ACCEPTED_TRIPS, "trip_id") == [(trip_id,) for trip_id in range(18)]
+    for folder in (trips.ACCEPTED_TRIPS, trips.QUARANTINED_TRIPS, "commits"):
+        assert len(list(Path(trip_feed.store, folder).glob("[!.]*"))) <= 5

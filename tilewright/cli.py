@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.functions.geometry import Box
+from tilewright.jobs import exports
 from tilewright.jobs.hotspot_report import write_hotspot_report
 from tilewright.jobs.join_strategies import STRATEGIES, count_with
 from tilewright.jobs.loading import audit_trip_lines
@@ -57,39 +58,49 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store point files as an index for later range and knn commands."""
-    PointIndex.build(materialize(read_points(spark.read, args.points, args.offset).rows), args.output)
+    """Store point files as an index for later range, knn and join commands."""
+    exports.index_point_files(spark, args.points, args.output, args.offset, args.keep_extra)
 
 
 def _range(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the number of points in a window."""
-    window = Box.between(*args.window)
-    if args.indexed:
-        count = PointIndex(spark, args.points).count_in_window(window)
+    points, window = _points(spark, args), Box.between(*args.window)
+    if args.output:
+        print(exports.export_window(points, window, args.output).count())
     else:
-        count = search.count_in_window(read_points(spark.read, args.points, args.offset).rows, window)
-    print(count.first().n_points)
+        print((points.count_in_window(window) if args.indexed else search.count_in_window(points, window)).first()[0])
 
 
 def _knn(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print rank, x, y and distance of the points nearest to a position."""
-    if args.indexed:
-        found = PointIndex(spark, args.points).nearest_points(*args.at, args.k)
-    else:
-        found = search.nearest_points(read_points(spark.read, args.points, args.offset).rows, *args.at, args.k)
-    for row in sorted(found.select("rank", "x", "y", "dist").take(args.k)):
-        print(*row, sep=",")
+    """Print rank, x, y, distance and any further fields of the points nearest to a position."""
+    points, request = _points(spark, args), (*args.at, args.k)
+    found = points.nearest_points(*request) if args.indexed else search.nearest_points(points, *request)
+    for row in sorted(found.take(args.k), key=lambda row: row.rank):
+        print(row.rank, row.x, row.y, row.dist, *row.asDict().get("extra", ()), sep=",")
 
 
 def _join(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the number of distinct rectangles that hold points."""
-    points = materialize(read_points(spark.read, args.points, args.offset).rows)
-    matched = count_with(points, read_rects(spark.read, args.rects, args.rect_offset).rows, args.strategy)
+    """Print the number of distinct rectangles that hold points, or with --pairs the number of pairs."""
+    if args.pairs and not args.output:
+        raise ValueError("--pairs needs --output")
+    points = _points(spark, args) if args.indexed else materialize(_points(spark, args))
+    rects = read_rects(spark.read, args.rects, args.rect_offset, args.keep_extra).rows
+    strategy = args.strategy or ("equal_grid_indexed" if args.indexed else "balanced_grid")
+    if args.pairs:
+        print(exports.export_join(points, rects, strategy, args.output).count())
+        return
+    matched = count_with(points, rects, strategy)
     if args.output:
         matched.rows.write.parquet(args.output)
     print(matched.n_rows)
 
 
+def _points(spark: SparkSession, args: argparse.Namespace) -> DataFrame | PointIndex:
+    if args.indexed:
+        return PointIndex(spark, args.points)
+    return read_points(spark.read, args.points, args.offset, args.keep_extra).rows
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of tables, and show or store its result."""
     result = all_queries()[args.name].run(spark, args.data_dir)
@@ -110,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         if "points" in paths:
             sub.add_argument("--offset", type=int, default=0, help="the field of a point line that holds x")
+            sub.add_argument("--keep-extra", action="store_true", help="keep the fields after the coordinates")
         return sub
 
     hotspots = command("hotspots", _hotspots, "input", "output")
@@ -126,16 +138,18 @@ def _parser() -> argparse.ArgumentParser:
     nearest = command("knn", _knn, "points")
     nearest.add_argument("--at", type=float, nargs=2, metavar=("X", "Y"), required=True)
     nearest.add_argument("-k", type=int, default=5)
-    for sub in (in_window, nearest):
-        sub.add_argument("--indexed", action="store_true", help="the points are an index, not CSV files")
 
     join = command("join", _join, "points", "rects")
     join.add_argument("--rect-offset", type=int, default=0, help="the field of a rectangle line that holds x1")
-    join.add_argument("--strategy", choices=STRATEGIES, default="balanced_grid")
+    join.add_argument("--strategy", choices=STRATEGIES, help="by default balanced_grid, or equal tiles on an index")
+    join.add_argument("--pairs", action="store_true", help="write every rectangle with every point in it, not counts")
+    for sub in (in_window, nearest, join):
+        sub.add_argument("--indexed", action="store_true", help="the points are an existing index, not CSV files")
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
-    for sub in (join, query):
+    for sub in (in_window, join, query):
         sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
     commands.add_parser("list", help="List the named queries.")

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import BOUNDS
+from tilewright.jobs.point_history import STATE, apply_changes, start_history
 from tilewright.operators.containment import RectCounter
-from tilewright.operators.versions import CHANGE_ORDER, latest_states, states_after
-from tilewright.plans.joins import Sized, skew_safe_join
-from tilewright.plans.scratch import materialize
 from tilewright.sources.store import TableStore, layout_by_id
 
 COUNTS = "counts"
-CHANGED_POINTS = "changed_points"
 
 
 class AreaCounts:
@@ -34,25 +31,21 @@ class AreaCounts:
             counts = self._counter.count(self._points).selectExpr("rect_id", "n_points AS n_initial", "n_points")
             with self._store.commit() as draft:
                 draft.replace(COUNTS, counts, layout_by_id("rect_id"))
+                start_history(draft, self._points)
 
     def refresh(self, changes: DataFrame) -> None:
         """Take each changed point out at its old position and put it in at its new one. No other point is joined.
 
-        A change that is not newer than the point's last one leaves both positions equal, so it cancels out.
+        A change that is not newer than the point's last one is ignored.
         """
-        self.initialize()
-        updates = Sized.store(latest_states(states_after(changes).select("point_id", "x", "y", *CHANGE_ORDER)))
-        known = self._points.unionByName(updates.rows.limit(0), allowMissingColumns=True)
-        if self._store.has(CHANGED_POINTS):
-            known = known.unionByName(self._store.read(CHANGED_POINTS))
-        before = latest_states(skew_safe_join(known, updates, ["point_id"], "left_semi"))
-        after = latest_states(before.unionByName(updates.rows))
-        moves = materialize(before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1))))
 
         def added_up(rows: DataFrame) -> DataFrame:
             return rows.groupBy("rect_id").agg(*(F.sum(name).alias(name) for name in ("n_initial", "n_points")))
 
-        deltas = self._counter.count_matched(moves, "sign").selectExpr("rect_id", "0L AS n_initial", "n_points")
+        self.initialize()
         with self._store.commit() as draft:
+            ends = apply_changes(draft, changes.select(*STATE, "is_delete")).rows.selectExpr(
+                "stack(2, x, y, 1, old.x, old.y, -1) AS (x, y, sign)"
+            )
+            deltas = self._counter.count_matched(ends, "sign").selectExpr("rect_id", "0L AS n_initial", "n_points")
             draft.merge(COUNTS, deltas, added_up, layout_by_id("rect_id"))
-            draft.merge(CHANGED_POINTS, updates.rows, latest_states, layout_by_id("point_id"))

@@ -5,9 +5,11 @@
 ``equal_grid``
     Tiles of equal size, laid over the points.
 ``equal_grid_indexed``
-    The same, read from a point index that is written first, skipping regions that no rectangle touches.
+    The same, read from a point index. Points that are not indexed yet get a temporary one.
 ``balanced_grid``
     Tiles that follow the density of the points.
+
+Every strategy also takes an existing ``PointIndex``, of which it reads only the tiles that a rectangle touches.
 """
 
 from __future__ import annotations
@@ -39,23 +41,22 @@ _POINTS_PER_BALANCED_TILE = 64
 _MAX_TILES_PER_RECT = 64
 
 
-def join_with(points: DataFrame, rects: DataFrame, strategy: str, index_path: str | None = None) -> DataFrame:
-    """One row per rectangle and point inside it. An index is kept at ``index_path``, or else is temporary."""
+def join_with(points: DataFrame | PointIndex, rects: DataFrame, strategy: str) -> DataFrame:
+    """One row per rectangle and point inside it."""
     stored = Sized.store(rects)
-    if strategy == "cartesian":
-        return join_without_tiles(points, stored)
-    points, tiling = _tiled(points, stored, strategy, index_path)
-    return RectLookup(stored, tiling).match(points)
+    points, tiling = _tiled(points, stored, strategy)
+    return RectLookup(stored, tiling).match(points) if tiling else join_without_tiles(points, stored)
 
 
-def count_with(points: DataFrame, rects: DataFrame, strategy: str, index_path: str | None = None) -> Sized:
+def count_with(points: DataFrame | PointIndex, rects: DataFrame, strategy: str) -> Sized:
     """The distinct rows of ``rects`` that hold points, with ``n_points``. Their number is logged and returned."""
-    points, stored = points.select("x", "y"), Sized.store(rects.distinct())
-    if strategy == "cartesian":
-        counts = join_without_tiles(points, stored).groupBy(*rects.columns).agg(F.count("*").alias("n_points"))
-    else:
-        points, tiling = _tiled(points, stored, strategy, index_path)
+    stored = Sized.store(rects.distinct())
+    points, tiling = _tiled(points if isinstance(points, PointIndex) else points.select("x", "y"), stored, strategy)
+    if tiling:
         counts = DistinctRectCounter(stored, tiling).count_matched(points)
+    else:
+        pairs = join_without_tiles(points.select("x", "y"), stored)
+        counts = pairs.groupBy(*rects.columns).agg(F.count("*").alias("n_points"))
     matched = Sized.store(counts)
     log.info("%s join: %d rectangles hold points", strategy, matched.n_rows)
     return matched
@@ -83,17 +84,22 @@ def compare_strategies(points: DataFrame, rects: DataFrame, store_path: str) ->
     return store.read(TIMINGS)
 
 
-def _tiled(points: DataFrame, rects: Sized, strategy: str, index_path: str | None) -> tuple[DataFrame, Tiling]:
-    """The points to join and the tiling derived from them."""
-    points, most_tiles = located(points), _MAX_TILES_PER_RECT * rects.n_rows
+def _tiled(points: DataFrame | PointIndex, rects: Sized, strategy: str) -> tuple[DataFrame, Tiling | None]:
+    """The points to join and the tiling derived from them, if the strategy has one."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
+    if strategy == "equal_grid_indexed" and not isinstance(points, PointIndex):
+        points = PointIndex.build(located(points), scratch_folder(points.sparkSession, "index"))
+    if isinstance(points, PointIndex):
+        points, spread = points.points_near(rects), points.shape.spread
+    else:
+        points, spread = located(points), None
+
+    most_tiles = _MAX_TILES_PER_RECT * rects.n_rows
+    if strategy == "cartesian":
+        return points, None
     if strategy == "balanced_grid":
         n_points = points.count()
         return points, BalancedTiling.fit(points, n_points, min(n_points / _POINTS_PER_BALANCED_TILE, most_tiles))
-    if strategy == "equal_grid":
-        spread = Spread.of(points)
-    elif strategy == "equal_grid_indexed":
-        index = PointIndex.build(points, index_path or scratch_folder(points.sparkSession, "index"))
-        points, spread = index.points_near(rects.rows), index.shape.spread
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
+    spread = spread or Spread.of(points)
     return points, EqualTiling.over(spread.box, strips_for(min(spread.n_points / _POINTS_PER_EQUAL_TILE, most_tiles)))

@@ -3,12 +3,16 @@
 The index is a Parquet table with a folder per *region*, a square of tiles. Within a region the files are split
 and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count
 and bounds.
+
+A change appends the point's new row, and notes its old one as *superseded*; reads leave those out. A region is rewritten
+only once a good share of it is superseded, so over time a batch costs in proportion to its own size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,22 +24,29 @@ from tilewright.functions.geometry import (
     is_finite,
     located,
     point_bounds,
+    rect_bounds,
     squared_distance_to_far_corner,
     squared_distance_to_rect,
 )
+from tilewright.jobs.point_history import apply_changes, start_history
+from tilewright.operators.containment import RectLookup
 from tilewright.operators.search import nearest_points
 from tilewright.operators.tiling import TILE, EqualAxis, EqualTiling, Spread, strips_for
-from tilewright.operators.versions import latest_states, states_after
-from tilewright.sources.store import Layout, TableStore
+from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.sources.store import Draft, Layout, Snapshot, TableStore
 
 POINTS = "points"
 CATALOGUE = "catalogue"
+SUPERSEDED = "superseded"
 
 _POINTS_PER_TILE = 1024
 _POINTS_PER_REGION = 4_000_000
 _MIN_REGIONS_PER_AXIS, _MAX_REGIONS_PER_AXIS = 3, 64
-# The region of rows without a position, deleted points among them.
+# The region of rows without a position.
 _NOWHERE = -1
+_MAX_SUPERSEDED_SHARE = 0.25
+# Up to this many tiles are named in the scan's filter. More are given as a range.
+_LISTED_TILES = 256
 
 
 @dataclass(frozen=True)
@@ -57,7 +68,7 @@ class IndexShape:
 
     @property
     def layout(self) -> Layout:
-        return Layout(F.col("region"), cluster_by=(*TILE, "x", "y"))
+        return Layout(F.col("region"), sort_by=(*TILE, "x", "y"), clustered=True)
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add each point's tile and ``region``. A tile belongs to the region that holds its lower corner."""
@@ -68,12 +79,6 @@ class IndexShape:
         region = F.when(placed, self._region_number(region_x, region_y)).otherwise(_NOWHERE)
         return self.tiling.label(points).withColumns({**tiles, "region": region})
 
-    def regions_under(self, rects: DataFrame) -> DataFrame:
-        """Each ``region`` that could hold a point of one of the rectangles."""
-        axes = (self.tiling.x_axis, self.tiling.y_axis) * 2
-        corners = rects.select(*(axis.start_of(axis.step_of(F.col(b))).alias(b) for axis, b in zip(axes, BOUNDS)))
-        return self.regions.cover(corners).select(self._region_number(*map(F.col, TILE)).alias("region")).distinct()
-
     def _region_number(self, region_x: Column, region_y: Column) -> Column:
         return region_x * self.regions.y_axis.count + region_y
 
@@ -105,11 +110,11 @@ class PointIndex:
 
     def points(self) -> DataFrame:
         """All points that have a position, with their tile."""
-        return self._store.read(POINTS, self._store.parts(POINTS) - {str(_NOWHERE)}).drop("region")
+        return _read_regions(self._store, self._store.parts(POINTS) - {str(_NOWHERE)}).drop("region")
 
     def unplaced(self) -> DataFrame:
         """The rows set aside for having no usable position."""
-        return self._store.read(POINTS, [_NOWHERE]).drop("region", *TILE)
+        return _read_regions(self._store, [_NOWHERE]).drop("region", *TILE)
 
     def points_in_tile(self, tile_x: int, tile_y: int) -> DataFrame:
         return self._read_tiles((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y))
@@ -140,29 +145,81 @@ class PointIndex:
                 break
         return nearest_points(self._read_tiles(squared_distance_to_rect(x, y) <= bound), x, y, k, ties)
 
-    def points_near(self, rects: DataFrame) -> DataFrame:
-        """The points of only those regions that a rectangle reaches into, ready for a join."""
-        regions = [row.region for row in self.shape.regions_under(rects).collect()]
-        return self._store.read(POINTS, regions).drop("region", *TILE)
+    def points_near(self, rects: Sized) -> DataFrame:
+        """The points of only those tiles whose bounds in the catalogue meet a rectangle, ready for a join."""
+        return _read_tiles(self._store, RectLookup(rects).touched(self._store.read(CATALOGUE))).drop("region", *TILE)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply inserts, moves and deletes by ``point_id``, rewriting only the regions that they touch.
+        """Apply inserts, moves and deletes by ``point_id``. Changes may arrive in any order and any number of times.
 
-        Every row remembers its last change, and a deleted point stays as a row without a position. So changes may
-        arrive in any order and any number of times.
+        The first merge reads all ids and positions once, to start the history by which later ones find a point.
         """
-        updates = self.shape.place(states_after(changes))
         with self._store.commit() as draft:
-            regions = draft.upsert(POINTS, updates, "point_id", latest_states, self.shape.layout, keys_move=True)
-            unchanged = draft.read(CATALOGUE).where(~F.col("region").isin(regions))
-            draft.replace(CATALOGUE, unchanged.unionByName(_catalogue_of(draft.read(POINTS, regions))))
+            start_history(draft, draft.read(POINTS))
+            moves = apply_changes(draft, changes)
+            if moves.n_rows:
+                arrivals = self.shape.place(located(moves.rows.drop("old")))
+                departures = self.shape.place(moves.rows.where("old IS NOT NULL").select("old.*"))
+                all_columns = draft.read(POINTS, []).unionByName(arrivals, allowMissingColumns=True)
+                draft.append(POINTS, all_columns, self.shape.layout)
+                draft.append(SUPERSEDED, departures.select("point_id", "change_id", "region"), Layout(F.col("region")))
+                per_region = dict(departures.groupBy(F.col("region").cast("string")).count().collect())
+                draft.properties[SUPERSEDED] = Counter(draft.properties.get(SUPERSEDED)) + Counter(per_region)
+                _update_catalogue(draft, arrivals, departures)
+                self._compact(draft)
+
+    def _compact(self, draft: Draft) -> None:
+        """Rewrite the regions that hold too many superseded rows."""
+        superseded = draft.properties[SUPERSEDED]
+        live = Counter(dict(draft.read(CATALOGUE).groupBy(F.col("region").cast("string")).sum("n_points").collect()))
+        worn = {region for region, n in superseded.items() if n > _MAX_SUPERSEDED_SHARE * live[region]}
+        if worn := worn - {str(_NOWHERE)}:
+            draft.replace(POINTS, _read_regions(draft, worn), self.shape.layout, worn)
+            draft.clear(SUPERSEDED, worn)
+            draft.properties[SUPERSEDED] = {region: n for region, n in superseded.items() if region not in worn}
 
     def _read_tiles(self, wanted: Column) -> DataFrame:
-        """Read the regions and the range of tiles that the wanted rows of the catalogue lie in."""
-        extremes = [extreme(name) for name in TILE for extreme in (F.min, F.max)]
-        regions, *ends = self._store.read(CATALOGUE).where(wanted).agg(F.collect_set("region"), *extremes).first()
-        in_range = F.col("tile_x").between(*ends[:2]) & F.col("tile_y").between(*ends[2:])
-        return self._store.read(POINTS, regions).where(in_range).drop("region")
+        return _read_tiles(self._store, self._store.read(CATALOGUE).where(wanted)).drop("region")
+
+
+def _read_tiles(snapshot: Snapshot, tiles: DataFrame) -> DataFrame:
+    """The points of some rows of the catalogue, with the tiles pushed into the scan."""
+    tiles = tiles.select("region", *TILE)
+    listed = tiles.take(_LISTED_TILES + 1)
+    if len(listed) <= _LISTED_TILES:
+        strips = defaultdict(list)
+        for tile in listed:
+            strips[tile.tile_x].append(str(tile.tile_y))
+        wanted = " OR ".join(f"tile_x = {strip} AND tile_y IN ({', '.join(own)})" for strip, own in strips.items())
+        return _read_regions(snapshot, (tile.region for tile in listed)).where(wanted or "false")
+    stored, extremes = Sized.store(tiles), [extreme(name) for name in TILE for extreme in (F.min, F.max)]
+    regions, *ends = stored.rows.agg(F.collect_set("region"), *extremes).first()
+    in_range = F.col("tile_x").between(*ends[:2]) & F.col("tile_y").between(*ends[2:])
+    return skew_safe_join(_read_regions(snapshot, regions).where(in_range), stored, TILE, "left_semi")
+
+
+def _read_regions(snapshot: Snapshot, regions: Iterable[object]) -> DataFrame:
+    """The rows of some regions that no later change has superseded."""
+    regions = set(map(str, regions))
+    rows, superseded = snapshot.read(POINTS, regions), snapshot.properties.get(SUPERSEDED, {})
+    if n_superseded := sum(superseded.get(region, 0) for region in regions):
+        outdated = snapshot.read(SUPERSEDED, regions).selectExpr("point_id", "change_id AS _outdated")
+        is_outdated = F.expr("change_id <=> _outdated")
+        return skew_safe_join(rows, Sized.at_most(outdated, n_superseded), ["point_id"], "left_anti", is_outdated)
+    return rows
+
+
+def _update_catalogue(draft: Draft, arrivals: DataFrame, departures: DataFrame) -> None:
+    """Add and subtract the changed points. A tile is read again only if a point has left its very edge."""
+    before, left = draft.read(CATALOGUE), _catalogue_of(departures)
+    outermost = left.select(*TILE, F.struct(*BOUNDS).alias("gone"))
+    lost_edge = " OR ".join(f"gone.{name} = {name}" for name in BOUNDS)
+    shrunk = Sized.store(before.join(outermost, list(TILE)).where(lost_edge).select("region", *TILE))
+    subtracted = left.selectExpr("region", *TILE, "-n_points AS n_points")
+    terms = before.unionByName(_catalogue_of(arrivals)).unionByName(subtracted, allowMissingColumns=True)
+    summed = terms.groupBy("region", *TILE).agg(F.sum("n_points").alias("n_points"), *rect_bounds())
+    recounted = _catalogue_of(_read_tiles(draft, shrunk.rows))
+    draft.replace(CATALOGUE, skew_safe_join(summed, shrunk, TILE, "left_anti").unionByName(recounted))
 
 
 def _catalogue_of(points: DataFrame) -> DataFrame:

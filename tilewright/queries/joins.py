@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.jobs import exports
 from tilewright.jobs.join_strategies import compare_strategies, count_with
+from tilewright.jobs.point_index import PointIndex
 from tilewright.operators.areas import members_of_rects
 from tilewright.operators.containment import RectCounter, join_points_to_rects
 from tilewright.operators.estimates import estimate_join_size
@@ -26,7 +28,7 @@ def join_equal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_equal_grid_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``join_equal_grid`` against a point index, which skips the regions that no rectangle touches."""
+    """``join_equal_grid`` against a point index, which skips the tiles that no rectangle touches."""
     return _join_files(spark, data_dir, "equal_grid_indexed")
 
 
@@ -44,6 +46,27 @@ JOIN_EQUAL_GRID_INDEXED_SQL = JOIN_EQUAL_GRID_SQL
 JOIN_BALANCED_GRID_SQL = JOIN_EQUAL_GRID_SQL
 
 
+def indexed_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the search window and the rectangle files match in a point index, with their further fields."""
+    folder = scratch_folder(spark, "export")
+    point_files, rect_files = (inputs.delivered_files(spark, data_dir, name) for name in ("point_lines", "rect_lines"))
+    exports.index_point_files(spark, point_files, f"{folder}/index", keep_extra=True)
+
+    index, rects = PointIndex(spark, f"{folder}/index"), read_rects(spark.read, rect_files, keep_extra=True).rows
+    in_window = exports.export_window(index, inputs.SEARCH_WINDOW, f"{folder}/range")
+    in_rects = exports.export_join(index, rects, "equal_grid_indexed", f"{folder}/join")
+    return in_window.selectExpr("'range' AS request", "*").union(in_rects.selectExpr("'join'", "*"))
+
+
+INDEXED_MATCH_EXPORT_SQL = f"""
+WITH {sql.FILE_POINTS}, {sql.FILE_RECTS},
+requests AS (
+    SELECT 'join' AS request, xmin, ymin, xmax, ymax, rect_extra FROM rects
+    UNION ALL SELECT 'range', 32.99e0, -113.79e0, 35.08e0, -109.73e0, NULL)
+SELECT requests.*, x, y, point_extra FROM requests JOIN points ON {sql.IN_RECT}
+"""
+
+
 def join_cartesian(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per city zone, found without tiles: the baseline for a few rectangles against many points."""
     matched = count_with(inputs.pickups(spark, data_dir), inputs.city_zones(spark, data_dir), "cartesian")

@@ -47,11 +47,12 @@ ZONES = rects_of("city_zones", "lat1", "lon1", "lat2", "lon2")
 PICKUP_POINTS = "points AS (SELECT *, pickup_lat AS x, pickup_lon AS y FROM taxi_trips)"
 
 FILE_POINTS = f"""points AS (
-    SELECT {number('f[1]')} AS x, {number('f[2]')} AS y
+    SELECT {number('f[1]')} AS x, {number('f[2]')} AS y, nullif(array_to_string(f[3:], ','), '') AS point_extra
     FROM (SELECT string_split(line, ',') AS f FROM point_lines) WHERE {finite('x', 'y')})"""
 
 FILE_RECTS = f"""corners AS (
-    SELECT {number('f[1]')} AS x1, {number('f[2]')} AS y1, {number('f[3]')} AS x2, {number('f[4]')} AS y2
+    SELECT {number('f[1]')} AS x1, {number('f[2]')} AS y1, {number('f[3]')} AS x2, {number('f[4]')} AS y2,
+           nullif(array_to_string(f[5:], ','), '') AS rect_extra
     FROM (SELECT string_split(line, ',') AS f FROM rect_lines)),
 {rects_of('corners')}"""
 

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder. A small JSON file, created last, lists the folders that make up
 each table, and readers follow the newest such file. So a job that stops midway changes nothing, a reader never
-sees half of an update, and nothing is overwritten or deleted::
+sees half of an update, and nothing is overwritten::
 
     <root>/commits/000000000002.json
     <root>/<table>/<write id>/part=<value>/*.parquet
@@ -14,7 +14,9 @@ touches. A store has one writer at a time.
 from __future__ import annotations
 
 import copy
+import itertools
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,6 +32,9 @@ from tilewright.plans.scratch import materialize_with
 from tilewright.sources.filesystem import FileSystem
 
 _WHOLE_TABLE = ""
+_FOLDERS_PER_MERGE = 8
+# Parquet skips whole pages, so small ones let a read of a few keys pass over most of a sorted file.
+_SORTED_PAGES = {"parquet.page.row.count.limit": "1024"}
 _Folders = dict[str, list[str]]
 
 
@@ -39,12 +44,14 @@ class Layout:
 
     part: Column
     """A non-null integer or date with at most some thousands of values."""
-    cluster_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    clustered: bool = False
+    """Whether the files of a part also hold separate ranges of ``sort_by``, which takes a sampling pass."""
 
 
 def layout_by_id(name: str) -> Layout:
     """Runs of 131,072 ids, dealt into 256 parts. Where ids grow with time, a batch touches few of them."""
-    return Layout(F.pmod(F.shiftright(name, 17), 256))
+    return Layout(F.pmod(F.shiftright(name, 17), 256), sort_by=[name])
 
 
 class Snapshot:
@@ -71,13 +78,9 @@ class Snapshot:
         """Read a table, or only the files of the given parts."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
         folders = self._folders(table)
         wanted = folders if parts is None else sorted({str(part) for part in parts})
-        paths = [f"{self.root}/{folder}" for part in wanted for folder in folders.get(part, ())]
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read_folders(table, [folder for part in wanted for folder in folders.get(part, ())])
 
     def folders_in_use(self) -> list[str]:
         """The data folders of this commit. Others hold older or abandoned writes, and may be expired."""
@@ -87,18 +90,46 @@ class Snapshot:
     def _folders(self, table: str) -> _Folders:
         return self._state["tables"][table]["folders"] if self.has(table) else {}
 
+    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
 
 class Draft(Snapshot):
     """Changes that are not published yet. Reading from a draft sees them."""
 
+    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]) -> None:
+        super().__init__(spark, root, state)
+        self.new_folders: list[str] = []
+
     def replace(
         self, table: str, rows: DataFrame, layout: Layout | None = None, parts: Iterable[object] | None = None
     ) -> None:
         """Make ``rows`` the content of the whole table, or of the given parts."""
         self._write(table, rows, layout, {} if parts is None else self._without(table, parts))
 
+    def clear(self, table: str, parts: Iterable[object]) -> None:
+        """Empty the given parts."""
+        self._state["tables"][table]["folders"] = self._without(table, parts)
+
     def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        self._write(table, rows, layout, self._folders(table))
+        """Add rows. Eight appended folders of a part are merged into one of the next *tier*, as digits carry.
+
+        So a part has at most seven folders per tier, and a row is rewritten once per tier.
+        """
+        for tier in itertools.count():
+            self._write(table, rows, layout, self._folders(table), prefix=f"{tier}-")
+            folders, full = self._folders(table), []
+            for part, own in folders.items():
+                peers = [folder for folder in own if folder.startswith(f"{table}/{tier}-")]
+                if len(peers) >= _FOLDERS_PER_MERGE:
+                    folders[part] = [folder for folder in own if folder not in peers]
+                    full += peers
+            if not full:
+                return
+            rows = self._read_folders(table, full)
 
     def merge(
         self, table: str, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], layout: Layout | None = None
@@ -114,34 +145,23 @@ class Draft(Snapshot):
         self.replace(table, combine(self.read(table, touched).unionByName(updates)), layout, touched)
 
     def upsert(
-        self,
-        table: str,
-        updates: DataFrame,
-        key: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        layout: Layout,
-        keys_move: bool = False,
-    ) -> list[object]:
+        self, table: str, updates: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame], layout: Layout
+    ) -> None:
         """``merge`` for a table with one row per integer ``key``, where ``resolve`` picks among a key's rows.
 
-        If the updated keys are few enough to broadcast, all other rows are copied without a shuffle. With
-        ``keys_move``, an update may take a key to another part. Returns the parts that were rewritten.
+        A key never changes its part. If the updated keys are few enough to broadcast, all other rows are copied
+        without a shuffle.
         """
         if not self.has(table):
             self.replace(table, resolve(updates), layout)
-            return sorted(self.parts(table))
+            return
         updates, seen = materialize_with(updates, parts=F.collect_set(layout.part), n_rows=F.count("*"))
         keys, touched = Sized.at_most(updates.select(key), seen["n_rows"]), seen["parts"]
-        if keys_move and (elsewhere := self.parts(table).difference(map(str, touched))):
-            homes = skew_safe_join(self.read(table, elsewhere).select(key, layout.part), keys, [key], "left_semi")
-            touched = [*touched, *(part for (part,) in homes.drop(key).distinct().collect())]
-
         contested, untouched = self.read(table, touched), None
         if keys.broadcastable:
             contested, untouched = (contested.join(keys.hinted(), key, how) for how in ("left_semi", "left_anti"))
         winners = resolve(contested.unionByName(updates, allowMissingColumns=True))
         self._write(table, winners, layout, self._without(table, touched), untouched)
-        return touched
 
     def add_counts(self, table: str, counts: DataFrame, value: str, layout: Layout | None = None) -> None:
         """Add column ``value`` to the stored totals. All other columns are the key."""
@@ -155,12 +175,19 @@ class Draft(Snapshot):
         return {**self._folders(table), **{str(part): [] for part in parts}}
 
     def _write(
-        self, table: str, rows: DataFrame, layout: Layout | None, kept: _Folders, copied: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout | None,
+        kept: _Folders,
+        copied: DataFrame | None = None,
+        prefix: str = "",
     ) -> None:
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = f"{table}/{prefix}{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if layout:
-            _arranged(rows, layout, copied).write.partitionBy("part").parquet(path)
+            options = _SORTED_PAGES if layout.sort_by else {}
+            _arranged(rows, layout, copied).write.options(**options).partitionBy("part").parquet(path)
             names = FileSystem(self.spark, path).list_names(path)
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         else:
@@ -168,6 +195,7 @@ class Draft(Snapshot):
             written = {_WHOLE_TABLE: folder}
         folders = {**kept, **{part: [*kept.get(part, ()), new] for part, new in written.items()}}
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        self.new_folders += [path, *(f"{self.root}/{new}" for new in written.values())]
 
 
 class TableStore(Snapshot):
@@ -176,6 +204,7 @@ class TableStore(Snapshot):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, {"tables": {}, "properties": {}})
         self._files = FileSystem(spark, root)
+        self._last_use: dict[str, int] = {}
         commits = f"{root}/commits"
         names = self._files.list_names(commits) if self._files.exists(commits) else []
         self.version = int(names[-1].removesuffix(".json")) if names else 0
@@ -189,10 +218,20 @@ class TableStore(Snapshot):
         Raises ``FileExistsError`` if another writer has committed since this store was opened.
         """
         state = copy.deepcopy(self._state)
-        yield Draft(self.spark, self.root, state)
+        draft = Draft(self.spark, self.root, state)
+        yield draft
         self._files.publish_text(self._commit_file(self.version + 1), json.dumps(state))
         self._state = state
         self.version += 1
+        in_use = {path for folder in self.folders_in_use() for path in (folder, posixpath.dirname(folder))}
+        current = [*draft.new_folders, self._commit_file(self.version), *in_use.intersection(self._last_use)]
+        self._last_use |= dict.fromkeys(current, self.version)
+
+    def expire(self, n_commits: int) -> None:
+        """Remove what this very object wrote and none of the last ``n_commits``, at least one, needs any more."""
+        for path in [path for path, version in self._last_use.items() if version <= self.version - max(n_commits, 1)]:
+            self._files.remove(path)
+            del self._last_use[path]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
@@ -205,9 +244,9 @@ def _arranged(rows: DataFrame, layout: Layout, copied: DataFrame | None) -> Data
     """
     if "part" in rows.columns:
         raise ValueError("the column name 'part' is reserved for a table's folders")
-    order = ["part", *layout.cluster_by]
+    order = ["part", *layout.sort_by]
     gathered = rows.withColumn("part", layout.part)
-    if layout.cluster_by:
+    if layout.clustered:
         gathered = gathered.withColumn("_tie", row_spread(rows)).repartitionByRange(*order, "_tie").drop("_tie")
     else:
         gathered = gathered.hint("rebalance", "part")

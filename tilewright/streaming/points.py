@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilewright.functions.clock import month_start
-from tilewright.functions.geometry import BOUNDS, located
+from tilewright.functions.geometry import BOUNDS, located, squared_distance
+from tilewright.jobs.point_history import (
+    HISTORY,
+    POSITION,
+    STATE,
+    apply_changes,
+    record_states,
+    start_history,
+    states_of,
+)
 from tilewright.operators.containment import RectCounter, RectLookup
 from tilewright.operators.search import nearest_points
 from tilewright.operators.versions import CHANGE_ORDER, latest_states, states_after
 from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize, materialize_with
 from tilewright.plans.windows import with_previous
-from tilewright.sources.store import Draft, Layout, layout_by_id
+from tilewright.sources.store import Draft, layout_by_id
 from tilewright.streaming.sink import stream_into
 
 WINDOW_COUNTS = "window_counts"
 NEIGHBORS = "neighbors"
-CHANGED_POINTS = "changed_points"
 RESERVE = "reserve"
-CHANGES = "changes"
 FENCE_EVENTS = "fence_events"
 
-_POSITION = ("point_id", "x", "y")
-_STATE = (*_POSITION, *CHANGE_ORDER)
-
 
 def count_in_windows(
     points: DataFrame, windows: DataFrame, store_path: str, interval: str | None = None
@@ -53,25 +56,38 @@ def track_nearest_points(
 ) -> StreamingQuery:
     """Publish the ``k`` points nearest to ``(x, y)`` as the table ``neighbors`` after each batch of changes.
 
-    ``points`` is the state before any change. The candidates are the changed points, and a reserve of the nearest
-    unchanged ones. ``points`` is read again only when changes have left fewer than ``k`` in the reserve.
+    ``points`` is the state before any change. A *reserve* holds every point, changed or not, up to a *horizon*: some
+    distance and id. A batch touches only the reserve and the history of its own points. All points are read again only
+    when changes have left fewer than ``k`` in the reserve.
     """
-    reserve_size = max(reserve_size, k)
+    reserve_size = max(reserve_size, k, 1)
+    order = F.struct(squared_distance(x, y).alias("squared"), "point_id")
+
+    def nearest_of(candidates: DataFrame, horizon: list | None) -> tuple[DataFrame, int, list | None]:
+        """A reserve, its size and its horizon. Without a horizon, it holds all points."""
+        nearest = nearest_points(candidates, x, y, reserve_size, ["point_id"]).select(*POSITION)
+        reserve, seen = materialize_with(nearest, n_points=F.count("*"), last=F.max(order))
+        return reserve, seen["n_points"], list(seen["last"]) if seen["n_points"] == reserve_size else horizon
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        draft.merge(CHANGED_POINTS, states_after(batch).select(*_STATE), latest_states, layout_by_id("point_id"))
-        changed = draft.read(CHANGED_POINTS).select(*_POSITION)
-        reserve = None
+        start_history(draft, points.limit(0))
+        moves, is_exhausted = apply_changes(draft, batch.select(*STATE, "is_delete")), True
         if draft.has(RESERVE):
-            stored = Sized.at_most(draft.read(RESERVE), reserve_size)
-            spent = stored.narrowed(changed.join(stored.hinted(), "point_id", "left_semi"))
-            reserve = Sized.store(stored.rows.join(spent.hinted(), "point_id", "left_anti"))
-        if reserve is None or (reserve.n_rows < k and not draft.properties["reserve_is_everything"]):
-            unchanged = skew_safe_join(points.select(*_POSITION), Sized.measure(changed), ["point_id"], "left_anti")
-            reserve = Sized.store(nearest_points(unchanged, x, y, reserve_size, ["point_id"]).select(*_POSITION))
-            draft.replace(RESERVE, reserve.rows)
-            draft.properties["reserve_is_everything"] = reserve.n_rows < reserve_size
-        draft.replace(NEIGHBORS, nearest_points(changed.unionByName(reserve.rows), x, y, k, ["point_id"]))
+            horizon, stored = draft.properties["horizon"], Sized.at_most(draft.read(RESERVE), reserve_size)
+            moved = moves.rows.select(*POSITION)
+            gone = stored.narrowed(moved.join(stored.hinted(), "point_id", "left_semi"))
+            if horizon:
+                moved = moved.where(order <= F.struct(F.lit(horizon[0]), F.lit(horizon[1]).cast("bigint")))
+            candidates = stored.rows.join(gone.hinted(), "point_id", "left_anti").unionByName(moved)
+            reserve, n_points, horizon = nearest_of(candidates, horizon)
+            is_exhausted = horizon and n_points < k
+        if is_exhausted:
+            changed = Sized.store(latest_states(draft.read(HISTORY)).select(*POSITION))
+            unchanged = skew_safe_join(points.select(*POSITION), changed, ["point_id"], "left_anti")
+            reserve, _, horizon = nearest_of(unchanged.unionByName(changed.rows), None)
+        draft.properties["horizon"] = horizon
+        draft.replace(RESERVE, reserve)
+        draft.replace(NEIGHBORS, nearest_points(reserve, x, y, k, ["point_id"]))
 
     return stream_into(changes, store_path, update, interval)
 
@@ -83,37 +99,35 @@ def report_fence_crossings(
 
     ``points`` is the state before any change. A change's events depend only on the position just before it. So a
     late change makes the events of one other change wrong, its successor's, and only those are derived again.
+    The first batch stores all positions by id. Later ones read only the history of their own points.
     """
     fences = RectLookup(Sized.store(rects.select("rect_id", *BOUNDS)))
-    by_month = Layout(month_start("changed_ts"))
+    by_change = layout_by_id("change_id")
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        arrived = states_after(batch).select(*_STATE)
-        known = arrived.limit(0).unionByName(located(points).select(*_POSITION), allowMissingColumns=True)
-        if draft.has(CHANGES):
-            known = known.unionByName(draft.read(CHANGES))
+        start_history(draft, located(points))
+        arrived = states_after(batch).select(*STATE)
         steps, stale = materialize_with(
-            _steps_to_derive(arrived, known),
+            _steps_to_derive(arrived, states_of(draft, arrived)),
             n_steps=F.count_if(~F.col("is_new")),
-            months=F.collect_set(F.when(~F.col("is_new"), by_month.part)),
+            parts=F.collect_set(F.when(~F.col("is_new"), by_change.part)),
         )
         if stale["n_steps"]:
             redone = Sized.at_most(steps.where("NOT is_new").select("change_id"), stale["n_steps"])
-            kept = skew_safe_join(draft.read(FENCE_EVENTS, stale["months"]), redone, ["change_id"], "left_anti")
-            draft.replace(FENCE_EVENTS, kept, by_month, stale["months"])
-        draft.append(FENCE_EVENTS, _crossings(steps, fences), by_month)
-        draft.append(CHANGES, steps.where("is_new").select(*_STATE))
+            kept = skew_safe_join(draft.read(FENCE_EVENTS, stale["parts"]), redone, ["change_id"], "left_anti")
+            draft.replace(FENCE_EVENTS, kept, by_change, stale["parts"])
+        draft.append(FENCE_EVENTS, _crossings(steps, fences), by_change)
+        record_states(draft, steps.where("is_new"))
 
     return stream_into(changes, store_path, update, interval)
 
 
 def _steps_to_derive(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The changes seen for the first time (``is_new``) and their successors, each with the ``previous`` position."""
-    moved = Sized.store(arrived.select("point_id").distinct())
     timeline = (
         arrived.withColumn("is_new", F.lit(True))
-        .unionByName(skew_safe_join(known, moved, ["point_id"], "left_semi").withColumn("is_new", F.lit(False)))
-        .groupBy(*_STATE)
+        .unionByName(known.withColumn("is_new", F.lit(False)))
+        .groupBy(*STATE)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
     steps = with_previous(Sized.store(timeline), "point_id", CHANGE_ORDER, ["x", "y", "is_new"])

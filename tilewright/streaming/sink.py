@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilewright.sources.store import Draft, TableStore
 
+RETAINED_COMMITS_SETTING = "spark.tilewright.retainedCommits"
+DEFAULT_RETAINED_COMMITS = 100
+
 
 def stream_into(
     stream: DataFrame, store_path: str, apply_batch: Callable[[DataFrame, Draft], None], interval: str | None = None
@@ -17,8 +20,11 @@ def stream_into(
 
     A batch's number is committed together with its changes. If Spark repeats the batch after a stop, it is
     recognized and skipped. Starting again with the same ``store_path`` resumes the query.
+
+    Files that this run wrote are removed once they are too many commits out of date, so readers must finish before.
     """
     store = TableStore(stream.sparkSession, store_path)
+    retained = int(stream.sparkSession.conf.get(RETAINED_COMMITS_SETTING, str(DEFAULT_RETAINED_COMMITS)))
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.properties.get("last_batch", -1):
@@ -26,6 +32,7 @@ def stream_into(
         with store.commit() as draft:
             apply_batch(batch, draft)
             draft.properties["last_batch"] = batch_id
+        store.expire(retained)
 
     writer = stream.writeStream.option("checkpointLocation", f"{store_path}/progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

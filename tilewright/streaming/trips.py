@@ -19,6 +19,7 @@ from tilewright.operators.containment import RectLookup
 from tilewright.operators.grid import CITY_GRID, Grid, day_of_month_cube, trip_events
 from tilewright.operators.hotspots import TOP_CELLS, hottest_cells
 from tilewright.plans.joins import Sized
+from tilewright.plans.scratch import materialize_with
 from tilewright.plans.windows import first_rows
 from tilewright.sources.store import Draft, Layout
 from tilewright.streaming.sink import stream_into
@@ -103,8 +104,9 @@ def ingest_trips(
     """Append each valid record once, with its cell, to ``accepted_trips``, and the others to ``quarantined_trips``.
 
     Copies of a record have the same pickup time, so a batch is checked only against the weeks it has records for.
+    Their keys are read where they lie, unless the batch itself is too large to broadcast.
     """
-    by_week = Layout(F.trunc(F.col("pickup_ts").cast("date"), "week"))
+    by_week = Layout(F.trunc(F.col("pickup_ts").cast("date"), "week"), sort_by=["trip_id"])
     reason = (
         F.when(F.col("ts").isNull(), "no_time")
         .when(~is_finite("x", "y"), "no_position")
@@ -114,10 +116,19 @@ def ingest_trips(
     def ingest_batch(batch: DataFrame, draft: Draft) -> None:
         events = trip_events(batch)
         accepted = grid.bin_events(events).drop("x", "y", "ts")
-        fresh = first_rows(accepted, ["received_ts"], by=_RECORD_KEY)
+        fresh, seen = materialize_with(
+            first_rows(accepted, ["received_ts"], by=_RECORD_KEY),
+            n_records=F.count("*"),
+            weeks=F.collect_set(by_week.part),
+            lowest=F.min("trip_id"),
+            highest=F.max("trip_id"),
+        )
         if draft.has(ACCEPTED_TRIPS):
-            weeks = accepted.agg(F.collect_set(by_week.part)).first()[0]
-            fresh = fresh.join(draft.read(ACCEPTED_TRIPS, weeks).hint("merge"), _RECORD_KEY, "left_anti")
+            in_range = F.col("trip_id").between(seen["lowest"], seen["highest"])
+            stored = draft.read(ACCEPTED_TRIPS, seen["weeks"]).where(in_range).select(*_RECORD_KEY)
+            keys = Sized.at_most(fresh.select(*_RECORD_KEY), seen["n_records"])
+            copies = keys.narrowed(stored.join(keys.hinted(), _RECORD_KEY, "left_semi"))
+            fresh = fresh.join(copies.hinted(), _RECORD_KEY, "left_anti")
         draft.append(ACCEPTED_TRIPS, fresh, by_week)
         faulty = events.select(*batch.columns, reason.alias("reason")).where("reason IS NOT NULL")
         draft.append(QUARANTINED_TRIPS, faulty)
