@@ -38,6 +38,8 @@ def release_databases() -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,13 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
+from tests import made_up_tables
 from tests.support import assert_same_rows, database, settings
-from tilewright.queries import cubes, demand, hotspots, joins, neighbors, ranges, sql, statistics, tiles
+from tilewright.jobs.event_sample import draw_sample
+from tilewright.queries import cubes, demand, hotspots, inputs, joins, neighbors, ranges, sql, statistics, tiles
 from tilewright.queries.catalog import all_queries
+from tilewright.sources.tables import table_path
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -113,6 +117,27 @@ def test_a_small_input_is_previewed_whole(spark, data_dir):
     assert_same_rows(hotspots.hotspots_sampled(spark, data_dir).collect(), fetch(data_dir, hotspots.HOTSPOTS_SQL))
 
 
+def test_a_large_input_is_previewed_from_a_sample_after_one_scan(spark, tmp_path, monkeypatch):
+    """The trips are made up: nearly all lie in two cells, and the others anywhere."""
+    trips = spark.range(800_000).selectExpr(
+        "id AS trip_id",
+        "TIMESTAMP_NTZ '2015-01-10 12:00:00' AS pickup_ts",
+        "IF(id % 9 = 0, 40.5 + id % 397 / 1000, 40.605D + id % 2 / 10) AS pickup_lat",
+        "IF(id % 9 = 0, -74.25 + id % 541 / 1000, -73.905D) AS pickup_lon",
+    )
+    trips.write.parquet(table_path(str(tmp_path), "taxi_trips"))
+    exact = {row[:3]: row.z for row in cubes.gi_star_scores(spark, str(tmp_path)).collect()}
+
+    def draw_and_take_the_trips_away(*arguments):
+        draw_sample(*arguments)
+        (tmp_path / "taxi_trips.parquet").rename(tmp_path / "out_of_reach")
+
+    monkeypatch.setattr(hotspots, "draw_sample", draw_and_take_the_trips_away)
+    preview = hotspots.hotspots_sampled(spark, str(tmp_path)).collect()
+    assert len(preview) == 50 and all(row.est_z != exact[row[1:4]] == pytest.approx(row.est_z, rel=0.1) for row in preview)
+    assert min(exact[row[1:4]] for row in preview) >= 0.9 * sorted(exact.values())[-50]
+
+
 def test_significant_cells_are_those_of_the_sorted_procedure(spark, data_dir):
     scores = fetch(data_dir, cubes.GI_STAR_SCORES_SQL)
     cells = [(math.erfc(abs(row[-1]) / math.sqrt(2)), *row[:3], row[-1]) for row in scores]
@@ -140,11 +165,18 @@ def test_emerging_patterns_agree_with_the_hot_episodes(spark, data_dir):
     for *place, _, last_date, n_days, _ in fetch(data_dir, statistics.HOTSPOT_EPISODES_SQL):
         hot_days[tuple(place)] += n_days
         hot_now |= {tuple(place)} if str(last_date) == "2015-03-31" else set()
-    places = statistics.emerging_hotspot_patterns(spark, data_dir).collect()
+    places = statistics.emerging_hotspot_patterns(spark, data_dir, inputs.FIRST_QUARTER).collect()
     assert len(places) == 40 * 55 and all(place.n_hot == hot_days[place[:2]] for place in places)
     assert {place[:2] for place in places if place.kind == "hot" and place.pattern != "historical"} == hot_now
 
 
+def test_emerging_patterns_cover_the_period_of_the_trips_and_count_the_rest(spark, tmp_path):
+    times = [None, datetime(2010, 1, 1), *(datetime(2020, 6, day) for day in (1, 2, 9, 12))]
+    trips = [{"pickup_ts": time, "pickup_lat": 40.7, "pickup_lon": -74.0} for time in times]
+    place = statistics.emerging_hotspot_patterns(spark, made_up_tables.write(tmp_path, {"taxi_trips": trips})).first()
+    assert (str(place.first_date), str(place.last_date), place.n_left_out) == ("2020-06-01", "2020-06-12", 2)
+
+
 def test_centers_are_settled_and_beat_the_regular_layout(spark, data_dir):
     pickups = np.array(fetch(data_dir, f"SELECT pickup_lat, pickup_lon FROM taxi_trips WHERE {sql.in_city()}"))
     result = sorted(demand.pickup_centers(spark, data_dir).collect())

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from tilewright.functions.sampling import in_sample
 from tilewright.operators import autocorrelation, histories, hotspots, significance
 from tilewright.operators.cube import Axis, Cube
-from tilewright.operators.forecast import forecast_counts
+from tilewright.operators.forecast import HALF_LIVES, choose_half_life, forecast_counts
 from tilewright.operators.grid import CITY_GRID, DAY_OF_MONTH
 
 
@@ -113,7 +114,8 @@ def test_a_sample_is_used_only_if_the_hot_spots_stand_out(spark, power, uses_sam
         return Cube.of(rows, [Axis(name, 8) for name in "ijt"])
 
     exact = {row[:3]: row for row in hotspots.score_all_cells(to_cube(events)).collect()}
-    preview = hotspots.hottest_cells_from_sample(events, ["id"], to_cube, k=5, first_sample=40_000).collect()
+    samples = (events.where(in_sample(size / events.count(), "id")) for size in (400, 40_000))
+    preview = hotspots.hottest_cells_from_samples(samples, events, to_cube, k=5).collect()
     assert len(preview) == 5 and all(row.z == pytest.approx(exact[row[:3]].z, rel=0.1) for row in preview)
     assert all((row.neighbor_sum < exact[row[:3]].neighbor_sum) == uses_sample for row in preview)
 
@@ -165,8 +167,15 @@ def test_every_emerging_pattern(spark, sign, kind):
 
 def test_forecast_learns_the_week_and_ignores_the_future(spark):
     counts = np.tile([400, 100, 100, 100, 100, 100, 0], 10).reshape(1, 1, -1) * np.array([1, 3]).reshape(1, -1, 1)
-    forecast = forecast_counts(cube_of(spark, counts), 60)
+    forecast = forecast_counts(cube_of(spark, counts), 60, 14.0)
     assert forecast.agg(F.max(F.abs(F.col("predicted") - F.col("actual")))).first()[0] < 0.05 * counts.max()
     counts[..., 60:] = 7
-    with_other_future = forecast_counts(cube_of(spark, counts), 60)
+    with_other_future = forecast_counts(cube_of(spark, counts), 60, 14.0)
     assert_same_rows(with_other_future.drop("actual").collect(), forecast.drop("actual").collect())
+
+
+@pytest.mark.parametrize("future", [100, 900])
+@pytest.mark.parametrize(("last_weeks", "expected"), [(180, min(HALF_LIVES)), (100, max(HALF_LIVES))])
+def test_the_half_life_is_chosen_by_the_last_training_days_alone(spark, last_weeks, expected, future):
+    counts = np.repeat([100, 180, last_weeks, future], [35, 14, 14, 14]).reshape(1, 1, -1)
+    assert choose_half_life(cube_of(spark, counts), 63) == expected

@@ -12,17 +12,27 @@ STREAMING = [name for name in QUERIES if name.startswith("stream_")]
 BATCH = [name for name, query in QUERIES.items() if query.sql and name not in STREAMING]
 # Among equally distant points on the globe, any choice is right.
 FREE_COLUMNS = {"knn_join_great_circle": {"point_id"}}
+SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def run(spark, name, data_dir):
     result = QUERIES[name].run(spark, data_dir)
-    return result.columns, result.collect()
+    return result.dtypes, result.collect()
 
 
-def assert_matches_sql(name, data_dir, columns, rows):
+def assert_matches_sql(name, data_dir, dtypes, rows):
     expected = database(data_dir).sql(QUERIES[name].sql)
-    assert columns == expected.columns
-    compared = [column for column in columns if column not in FREE_COLUMNS.get(name, ())]
+    assert dtypes == [(column, SPARK_TYPES.get(str(kind))) for column, kind in zip(expected.columns, expected.types)]
+    compared = [column for column in expected.columns if column not in FREE_COLUMNS.get(name, ())]
     assert_same_rows(([row[column] for column in compared] for row in rows), expected.select(*compared).fetchall())
 
 
@@ -66,6 +76,9 @@ def test_streaming_query(spark, data_dir, name):
         "point_neighbor_counts",
         "point_density_clusters",
         "point_index_upsert",
+        "join_grouped",
+        "join_equal_grid_indexed",
+        "category_colocation",
     ],
 )
 def test_with_the_plans_for_huge_inputs(spark, awkward_tables, name):

@@ -1,0 +1,37 @@
+"""A stored random sample of events, drawn in one scan, from which any number of previews are answered.
+
+The sample is divided into *levels*. Level 0 and all above it are the whole sample, and each next level with those above
+it is a quarter of that. So a preview reads only as large a sample as it needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tilewright.functions.sampling import in_sample
+from tilewright.sources.store import Layout, TableStore
+
+SAMPLE = "sample"
+_N_LEVELS = 12
+
+
+def draw_sample(events: DataFrame, identity: Sequence[Column | str], path: str, fraction: float = 1 / 16) -> None:
+    """Publish a repeatable sample of the events' places and times. ``identity`` tells the events apart."""
+    level = sum(in_sample(fraction / 4**depth, *identity).cast("int") for depth in range(1, _N_LEVELS))
+    drawn = events.where(in_sample(fraction, *identity)).select("x", "y", "ts", level.alias("level"))
+    with TableStore(events.sparkSession, path).commit() as draft:
+        draft.replace(SAMPLE, drawn, Layout(F.col("level")))
+        draft.properties["n_events"] = draft.read(SAMPLE).count()
+
+
+def growing_samples(spark: SparkSession, path: str, min_events: int = 20_000) -> Iterator[DataFrame]:
+    """The nested samples of about ``min_events`` or more, the smallest first."""
+    store = TableStore(spark, path)
+    if not store.has(SAMPLE):
+        raise FileNotFoundError(f"no sample has been published in {path}")
+    for level in reversed(range(_N_LEVELS)):
+        if store.properties["n_events"] / 4**level >= min_events:
+            yield store.read(SAMPLE, range(level, _N_LEVELS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +39,14 @@ class JoinSize:
 
 
 def estimate_join_size(
-    points: DataFrame, rects: DataFrame, point_key: str = "point_id", rect_key: str = "rect_id", error: float = 0.1
+    points: DataFrame,
+    rects: DataFrame,
+    point_key: str = "point_id",
+    rect_key: str = "rect_id",
+    error: float = 0.1,
+    slack: int = 100,
 ) -> JoinSize:
-    """Estimate the number of point-in-rectangle pairs to within the relative ``error``, the same on every run.
+    """Estimate the number of point-in-rectangle pairs to within the relative ``error`` or ``slack`` pairs, repeatably.
 
     Both sides are dealt into classes by a hash of their keys, and only the pairs within a class are counted. Whether
     one pair is counted says nothing about any other, even of the same point or rectangle. So the error depends only on
@@ -54,9 +60,14 @@ def estimate_join_size(
         labelled = tiling.label(points.select("x", "y", _class_of("point", point_key, n_classes)))
         tiles = sized_tiles(tiling.spans(stored.rows.select(*BOUNDS, _class_of("rect", rect_key, n_classes))))
         counted = skew_safe_join(labelled, tiles, [*TILE, "class"], condition=rect_holds_point()).count()
-        if counted >= needed or n_classes == 1:
+        if counted >= needed or n_classes == 1 or n_classes * _margin(counted) <= slack:
             return JoinSize(n_points, stored.n_rows, counted * n_classes, 1 / n_classes)
-        n_classes = max(int(n_classes * counted / (_HEADROOM * needed)), 1)
+        n_classes = max(int(n_classes * counted / (_HEADROOM * needed) if counted else slack / _margin(0)), 1)
+
+
+def _margin(counted: int) -> float:
+    """How far a count of rare pairs may be from its expectation. Even a count of 0 leaves room for about a dozen."""
+    return _SAFETY * math.sqrt(counted) + _SAFETY**2 / 2
 
 
 def _class_of(side: str, key: str, n_classes: int) -> Column:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.functions.clock import Period, hour_of_week, month_start
@@ -81,6 +81,17 @@ def daily_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:
     return Cube.of(cells, (*grid.axes, Axis("day_idx", period.n_days)))
 
 
+def covered_period(events: DataFrame, max_gap_days: int = 7) -> Period | None:
+    """The stretch of dates with the most events and no longer gap, which leaves out stray dates of reset clocks."""
+    days = events.where("ts IS NOT NULL").groupBy(F.col("ts").cast("date").alias("day")).count()
+    in_order = Window.orderBy("day")
+    marked = days.withColumn("opens", F.datediff("day", F.lag("day").over(in_order)) > max_gap_days)
+    stretches = marked.withColumn("stretch", F.count_if("opens").over(in_order)).groupBy("stretch")
+    spans = stretches.agg(F.min("day").alias("first"), F.max("day").alias("last"), F.sum("count").alias("n"))
+    busiest = spans.orderBy(F.desc("n"), "first").first()
+    return Period(busiest["first"], busiest["last"]) if busiest else None
+
+
 def hourly_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:
     """Places by the wall-clock hours of a period, as ``hour_idx``. Every day has 24."""
     hour = period.day_index("ts") * 24 + F.hour("ts")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.functions.sampling import in_sample
 from tilewright.functions.statistics import exact_product, gi_star, population_moments
 from tilewright.operators.cube import Cube, all_cells
 from tilewright.plans.joins import Sized, skew_safe_join
@@ -97,23 +96,21 @@ def hottest_cells_by_window(cube: Cube, length: int, last_steps: Sequence[int],
     return _ranked(scored, cube.index, k, by=["last_step"])
 
 
-def hottest_cells_from_sample(
+def hottest_cells_from_samples(
+    samples: Iterable[DataFrame],
     events: DataFrame,
-    identity: Sequence[Column | str],
     cube_of: Callable[[DataFrame], Cube],
     k: int = TOP_CELLS,
     error: float = 0.1,
-    first_sample: int = 1_000_000,
 ) -> DataFrame:
-    """``hottest_cells`` of a repeatable sample, with scores within the relative ``error`` of the true ones.
+    """``hottest_cells`` of the first of some growing samples whose scores are within the relative ``error``.
 
-    ``identity`` tells the events apart. The sample is accepted once its sampling noise is small against the spread
-    of the counts and against the excess of every listed cell. Until then it grows, in the end to all events.
+    A sample is accepted once its sampling noise is small against the spread of the counts and against the excess of
+    every listed cell. The ``events`` themselves are read only if none is.
     """
     excess = F.expr("greatest(abs(neighbor_sum - moments.mean * neighbor_count), 1)")
-    fraction = min(1.0, first_sample / max(events.count(), 1))
-    while fraction < 1:
-        cube = cube_of(events.where(in_sample(fraction, *identity))).stored()
+    for sample in samples:
+        cube = cube_of(sample).stored()
         top, noise = materialize_with(
             cube.with_moments(hottest_cells(cube, k)),
             in_sums=F.max(F.sqrt(F.col("neighbor_sum") + 1) / excess),
@@ -122,7 +119,6 @@ def hottest_cells_from_sample(
         # Five standard errors of a neighbourhood sum, plus what sampling adds to the variance of the counts.
         if noise["in_sums"] is not None and 5 * noise["in_sums"] + noise["in_spread"] <= error:
             return top.drop("moments")
-        fraction *= 8
     return hottest_cells(cube_of(events), k)
 
 

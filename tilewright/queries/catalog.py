@@ -36,7 +36,7 @@ class Query:
 def all_queries() -> dict[str, Query]:
     """Every public function of the topic modules, with the SQL that stands beside it."""
     return {
-        name: Query(function, inspect.getdoc(function), getattr(topic, f"{name.upper()}_SQL", None))
+        name: Query(function, inspect.getdoc(function).splitlines()[0], getattr(topic, f"{name.upper()}_SQL", None))
         for topic in _TOPICS
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")

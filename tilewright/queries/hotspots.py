@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.functions.clock import Period
 from tilewright.jobs.backfill import REPORTS, backfill_reports
+from tilewright.jobs.event_sample import draw_sample, growing_samples
 from tilewright.jobs.hotspot_report import write_hotspot_report
 from tilewright.operators import grid
 from tilewright.operators.cube import Cube
@@ -16,7 +18,7 @@ from tilewright.operators.grid import CITY_AREA, CITY_GRID, Grid
 from tilewright.operators.hotspots import (
     TOP_CELLS,
     hottest_cells,
-    hottest_cells_from_sample,
+    hottest_cells_from_samples,
     hottest_cells_of_sparse_cube,
 )
 from tilewright.plans.joins import Sized
@@ -179,9 +181,10 @@ def hotspots_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of ``hotspots`` from the smallest sample that puts the scores within a tenth of the true ones."""
     # A record's place in its file tells even exact repeats apart, so that they are sampled independently.
     trips = read_table(spark, data_dir, "taxi_trips").selectExpr("*", "_metadata.row_index AS row_index")
-    top = hottest_cells_from_sample(
-        grid.trip_events(trips), ["trip_id", "row_index"], lambda events: grid.day_of_month_cube(events, CITY_GRID)
-    )
+    events, path = grid.trip_events(trips), scratch_folder(spark, "sample")
+    draw_sample(events, ["trip_id", "row_index"], path)
+    cube_of = partial(grid.day_of_month_cube, grid=CITY_GRID)
+    top = hottest_cells_from_samples(growing_samples(spark, path), events, cube_of)
     return top.selectExpr("rank", "lat_idx", "lon_idx", "day_idx", "z AS est_z")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import nearest, proximity
+from tilewright.operators.colocation import participation
 from tilewright.operators.containment import join_within_radius
 from tilewright.operators.search import nearest_points
 from tilewright.plans.scratch import scratch_folder
@@ -142,8 +143,7 @@ FROM close_pairs LEFT JOIN labels ON node = b GROUP BY a
 
 def point_category_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing category of a landmark, predicted by its five nearest landmarks that have one."""
-    label = F.nullif(F.lower(F.trim("category")), F.lit(""))
-    return nearest.vote_labels(inputs.landmarks(spark, data_dir, "category"), label, inputs.N_NEIGHBORS)
+    return nearest.vote_labels(inputs.landmarks(spark, data_dir, "category"), _label(), inputs.N_NEIGHBORS)
 
 
 POINT_CATEGORY_VOTE_SQL = f"""
@@ -159,3 +159,27 @@ winners AS (
 SELECT point_id, predicted, coalesce(votes, 0)::INT AS votes
 FROM labelled LEFT JOIN winners USING (point_id) WHERE label IS NULL
 """
+
+
+def category_colocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of landmarks occur together: for two categories, the share of each that is close to the other."""
+    return participation(inputs.landmarks(spark, data_dir, "category").withColumn("label", _label()), CLOSE_DEGREES)
+
+
+CATEGORY_COLOCATION_SQL = f"""
+WITH {sql.POINTS}, {_CLOSE_PAIRS},
+labels AS (
+    SELECT point_id, label, count(*) OVER (PARTITION BY label) AS n
+    FROM (SELECT point_id, lower(trim(category, ' ')) AS label FROM points) WHERE label <> ''),
+sides AS (
+    SELECT p.label, q.label AS other, p.n, count(DISTINCT a) AS near
+    FROM close_pairs JOIN labels p ON a = p.point_id JOIN labels q ON b = q.point_id GROUP BY ALL)
+SELECT a.label AS label_a, b.label AS label_b, a.n AS n_a, a.near AS near_a, b.n AS n_b, b.near AS near_b,
+       least(a.near / a.n, b.near / b.n) AS participation
+FROM sides a JOIN sides b ON a.label = b.other AND a.other = b.label WHERE a.label < b.label
+"""
+
+
+def _label() -> Column:
+    """A landmark's category in lower case and without surrounding spaces, or null if nothing is left."""
+    return F.nullif(F.lower(F.trim("category")), F.lit(""))

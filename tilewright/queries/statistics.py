@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.functions.clock import Period
 from tilewright.operators import autocorrelation, histories, significance
+from tilewright.operators.grid import CITY_AREA, CITY_GRID, covered_period, daily_cube
 from tilewright.operators.regions import summarize_hot_regions
 from tilewright.queries import inputs, sql
 
@@ -98,9 +100,18 @@ FROM runs WHERE z > 1.96e0 GROUP BY i, j, breaks
 """
 
 
-def emerging_hotspot_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place's history of daily Gi* scores in the first quarter, classified as new, persistent and so on."""
-    return histories.emerging_patterns(inputs.daily_pickup_cube(spark, data_dir))
+def emerging_hotspot_patterns(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Every place's history of daily Gi* scores, classified as new, persistent and so on.
+
+    The period is by default the one that the trips cover. Each row gives it, and ``n_left_out``: the city's pickups
+    that have another date or none.
+    """
+    pickups = inputs.pickups(spark, data_dir).where(CITY_AREA.holds_point())
+    period = period or covered_period(pickups) or inputs.FIRST_QUARTER
+    n_left_out = pickups.where(~period.holds("ts") | F.isnull("ts")).count()
+    scope = {"first_date": F.lit(period.first), "last_date": F.lit(period.last)}
+    patterns = histories.emerging_patterns(daily_cube(pickups, CITY_GRID, period))
+    return patterns.withColumns({**scope, "n_left_out": F.lit(n_left_out).cast("bigint")})
 
 
 def cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
