@@ -11,12 +11,13 @@ from tests.support import rows_of
 from tilewright.llm import queries
 from tilewright.llm.byte_bpe import decode_tokens, encode_documents, load_tokenizer
 
-PIECES = ["a", "aa", "é", "à", " ", " ", "\n", "\t", "'", "s", "'re", "7", "…", "\u0085", "\u00a0", "\u2028", "\x1c", "𝒳"]
+PIECES = ["aa", "'re", *"aéà  \n\t's7…\u0085  \x1c𝒳"]
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, rank_file, yardstick):
     rng = random.Random(0)
-    texts = ODD_TEXTS * 2 + ["<|endoftext|>", " " * 999 + "a"] + ["".join(rng.choices(PIECES, k=30)) for _ in range(2000)]
+    scrambled = ["".join(rng.choices(PIECES, k=30)) for _ in range(2000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "<|endoftext|>", " " * 999 + "a", *scrambled]
     given = with_clutter(documents(spark, texts), "token_ids", "decoded_text")
     rows = sorted(decode_tokens(encode_documents(given, rank_file), rank_file).collect(), key=lambda row: row.doc_id)
     for row, text in zip(rows, (text or "" for text in texts), strict=True):

@@ -28,7 +28,8 @@ def insulting(seed):
 
 def held_out_cases(result, data_dir, label):
     rows = {row.doc_id: row for row in result.collect()}
-    assert all(row.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) and 0 <= row.score <= 1 for i, row in rows.items())
+    assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in rows.items())
+    assert all(0 <= row.score <= 1 for row in rows.values())
     assert len(rows) == pq.read_metadata(f"{data_dir}/documents.parquet").num_rows
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
     return np.array([(known[label], row.predicted) for known in labels if (row := rows[known["doc_id"]]).held_out]).T
@@ -62,12 +63,14 @@ def test_an_interaction_of_a_word_and_metadata_is_learnt(spark):
     known = frame(spark, DOCUMENTS, [(i, ["ping", "pong"][i % 2], [None, "xx"][i // 2 % 2], None) for i in range(48)])
     labels = [(i, int(i % 4 in (0, 3))) for i in range(48)]
     model = train_quality_model(known, frame(spark, LABELS, labels), ["lang"])
-    assert [(i, round(score)) for i, score in rows_of(with_quality_scores(known, model, ["lang"]), "doc_id", "score")] == labels
+    scores = rows_of(with_quality_scores(known, model, ["lang"]), "doc_id", "score")
+    assert [(doc_id, score > 0.5) for doc_id, score in scores] == labels
 
 
 def test_words_gain_by_the_dictionary_that_holds_them():
     dictionaries = Dictionaries(toxic=b"<(blarp)><(zorgnix)>", ordinary=b"<(window)><(garden)>")
-    toxic, alike, unknown, ordinary = dictionaries.gains(pa.array(["zorgnix", "zorgnixes", "pebble", "garden"])).to_pylist()
+    words = pa.array(["zorgnix", "zorgnixes", "pebble", "garden"])
+    toxic, alike, unknown, ordinary = dictionaries.gains(words).to_pylist()
     assert toxic > 0.7 > alike > unknown == 0 > -0.7 > ordinary
 
 

@@ -5,11 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clutter_is_intact, with_clutter, words_of
 from tests.support import frame, rows_of
 from tilewright.llm import queries
 from tilewright.llm.mixing import Mix, Recipe, capped_targets, draw_counts, permuted
+from tilewright.llm.words import word_array
 
 RECIPE = Recipe(volume=1.2, block_tokens=16, n_shards=5)
 WEIGHTS = {"a": 1, "b": 2, None: 9}
@@ -19,7 +21,8 @@ WEIGHTS = {"a": 1, "b": 2, None: 9}
 def corpus(spark):
     """Every word names its document and its place there."""
     sizes = [(i, ["a", "a", "b", "b", None, "unweighted"][i % 6], 900 if i == 2 else i % 40) for i in range(120)]
-    return frame(spark, DOCUMENTS, [(i, " ".join(f"{i}.{j}" for j in range(n)), None, source) for i, source, n in sizes])
+    rows = [(i, " ".join(f"{i}.{j}" for j in range(n)), None, source) for i, source, n in sizes]
+    return frame(spark, DOCUMENTS, rows)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +64,17 @@ def test_blocks_are_full_gapless_and_used_once_per_epoch(mix):
     assert max(Counter(block[0][1:] for block in blocks.values() if len(block) != RECIPE.block_tokens).values()) == 1
 
 
+@pytest.mark.parametrize("own_tokens", [False, True])
+def test_blocks_hold_the_tokens_of_their_spans_in_order(corpus, mix, own_tokens):
+    expected = defaultdict(list)
+    for shard, slot, _, source, _, doc_id, start, length in rows_of(mix.spans()):
+        places = range(start, start + length)
+        expected[shard, slot, source] += places if own_tokens else [f"{doc_id}.{place}" for place in places]
+    if own_tokens:
+        mix = Mix(corpus, WEIGHTS, RECIPE, tokens=F.transform(word_array(F.col("text")), lambda _, place: place))
+    assert {row[:3]: row.tokens for row in mix.blocks().collect()} == expected
+
+
 def test_mixed_documents_hold_exactly_the_words_of_the_spans(mix):
     expected = defaultdict(list)
     for doc_id, epoch, start, length in rows_of(mix.spans(), "doc_id", "epoch", "start", "length"):

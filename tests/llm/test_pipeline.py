@@ -42,7 +42,8 @@ def test_each_stage_makes_its_own_decisions(spark, data_dir, yardstick):
     assert distinct == Counter([*CLEAN, None])
     assert mixed == encoded and set(mixed) <= set(CLEAN) and max(mixed.values()) == 2
 
-    n_before, n_after = (sum(len(words_of(row.text)) for row in rows if row.doc_id is not None) for rows in results[2:4])
+    n_before = sum(len(words_of(row.text)) for row in results[2] if row.doc_id is not None)
+    n_after = sum(len(words_of(row.text)) for row in results[3])
     assert n_after == pytest.approx(1.5 * n_before, abs=1) and all(row.n_chars == len(row.text) for row in results[3])
     assert Counter(yardstick.decode(row.token_ids) for row in results[4]) == Counter(row.text for row in results[3])
     assert_clutter_is_intact(results[3])

@@ -58,8 +58,10 @@ def test_the_estimate_ignores_a_third_of_outliers_and_a_much_copied_vector(spark
 def test_a_text_is_judged_against_its_own_language_and_source(spark):
     quiet = [(i, prose(i), "xx", None) for i in range(30)]
     loud = [(100 + i, prose(i).upper(), None, "xx") for i in range(30)]
-    misfits = [(200, prose(99).upper(), "xx", None), (201, prose(99), None, "xx"), (202, prose(7).replace(" ", "### "), "xx", None)]
-    others = [(300, prose(1).upper(), "alone", "alone"), (None, prose(5, 400_000).replace("\n", " "), "xx", None), quiet[0]]
+    misfits = [(200, prose(99).upper(), "xx", None), (201, prose(99), None, "xx")]
+    misfits += [(202, prose(7).replace(" ", "### "), "xx", None)]
+    very_long = prose(5, 400_000).replace("\n", " ")
+    others = [(300, prose(1).upper(), "alone", "alone"), (None, very_long, "xx", None), quiet[0]]
     failing = [(400 + i, text, "xx", "scraps") for i, text in enumerate([*ODD_TEXTS, "buy it now " * 40])]
     given = quiet + loud + misfits + others + failing
     rows = judge_documents(with_clutter(frame(spark, DOCUMENTS, given), "kept", "N_WORDS", "statistics")).collect()

@@ -12,7 +12,7 @@ from tilewright.llm.sharding import assign_shards, write_shards
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    source = "CASE WHEN id < 1000 THEN 'hot' WHEN id < 1300 THEN NULL WHEN id < 2600 THEN id % 7 || '' ELSE id || '' END"
+    source = "CASE WHEN id < 1000 THEN 'hot' WHEN id >= 1300 THEN CAST(IF(id < 2600, id % 7, id) AS string) END"
     return spark.range(3001).selectExpr("id AS doc_id", f"{source} AS source")
 
 
@@ -54,7 +54,8 @@ def test_files_hold_the_slots_in_order(skewed, tmp_path):
 
 def test_odd_rows_are_all_written_and_repeated_ones_share_a_slot(spark, tmp_path):
     given = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", None, "a")] * 2
-    rows = write_shards(with_clutter(frame(spark, DOCUMENTS, given), "Shard", "slot"), str(tmp_path / "[1]"), 24).collect()
+    odd = with_clutter(frame(spark, DOCUMENTS, given), "Shard", "slot")
+    rows = write_shards(odd, str(tmp_path / "[1]"), 24).collect()
     assert Counter(row[:4] for row in rows) == Counter(given)
     assert_even_and_gapless(list(set(rows)), 24)
     assert_clutter_is_intact(rows)

@@ -49,7 +49,8 @@ def test_a_small_edit_of_a_very_long_text_encodes_little(spark, rank_file, yards
 def test_odd_edits_have_defined_results(spark, rank_file):
     given = [(i, "abc def", None, None) for i in (0, 1, 2, 3, 4, 4, None)] + [(5, None, None, None)]
     edits = [(0, -2, 3, None), (0, 99, 1, "!"), (1, 1, 4, "X"), (1, 2, 1, "Y"), (2, None, 1, "X"), (2, 0, None, "_")]
-    edits += [(3, 3, 0, "2"), (3, 3, 0, "1"), (3, 3, 0, "1"), (4, 0, 7, ""), (5, 0, 0, "new"), (None, 0, 1, ""), (9, 0, 1, "")]
+    edits += [(3, 3, 0, "2"), (3, 3, 0, "1"), (3, 3, 0, "1"), (4, 0, 7, ""), (5, 0, 0, "new")]
+    edits += [(None, 0, 1, ""), (9, 0, 1, "")]
     counted = count_tokens(with_clutter(frame(spark, DOCUMENTS, given), "edits", "n_tokens"), rank_file)
     edited = materialize(apply_edits(attach_edits(counted, frame(spark, EDITS, edits)), rank_file))
     expected = ["abc def", "bc def!", "aXYef", "_abc def", "abc12 def", "", "", "new"]
@@ -62,4 +63,5 @@ def test_odd_texts_and_no_texts(spark, rank_file, yardstick):
     for row in counted.collect():
         assert row.n_tokens == len(yardstick.encode_ordinary(row.text or ""))
         assert_sums_hold(row)
-    assert apply_edits(attach_edits(count_tokens(documents(spark, []), rank_file), frame(spark, EDITS, [])), rank_file).isEmpty()
+    nothing = attach_edits(count_tokens(documents(spark, []), rank_file), frame(spark, EDITS, []))
+    assert apply_edits(nothing, rank_file).isEmpty()

@@ -55,7 +55,8 @@ def test_a_query_on_one_topic_scores_few_of_the_blocks():
 
 def test_scores_beyond_the_precision_of_doubles_are_exact_or_refused():
     asked = table([(1, [0], [2**31 + 1])])
-    assert search_segment(table([(0, [0], [2**30 + 1])]), asked, 1, False, 8)["score"][0].as_py() == 2**61 + 3 * 2**30 + 1
+    [hit] = search_segment(table([(0, [0], [2**30 + 1])]), asked, 1, False, 8).to_pylist()
+    assert hit["score"] == 2**61 + 3 * 2**30 + 1
     with pytest.raises(OverflowError):
         search_segment(table([(0, [0], [2**40])]), asked, 1, False, 8)
 

@@ -42,7 +42,7 @@ def load_tokenizer(rank_file: str) -> Tokenizer:
     a whole is not taken apart. That gives the same ids as the ``tiktoken`` library.
     """
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
-    ranks = {base64.b64decode(token).decode("latin-1").translate(_CHARACTER_OF_BYTE): int(rank) for token, rank in lines}
+    ranks = {base64.b64decode(code).decode("latin-1").translate(_CHARACTER_OF_BYTE): int(rank) for code, rank in lines}
     if not all(chr(character) in ranks for character in _BYTE_OF_CHARACTER):
         raise ValueError(f"{rank_file} lacks a token for some single byte")
     halves = ((token[:cut], token[cut:]) for token in sorted(ranks, key=ranks.get) for cut in range(1, len(token)))
@@ -143,4 +143,5 @@ def decode_tokens(rows: DataFrame, rank_file: str) -> DataFrame:
         return {"decoded_bytes": decoded}
 
     decoded = with_batch_columns(rows, decode, [F.col("token_ids")], "decoded_bytes binary")
-    return decoded.drop("decoded_text").withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+    text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
+    return decoded.drop("decoded_text").withColumn("decoded_text", text)

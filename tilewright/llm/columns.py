@@ -71,7 +71,8 @@ def with_batch_columns(
         for batch in batches:
             for run in runs_within(_row_sizes(batch.field(0)), SLICE_BYTES):
                 result = compute(*batch[run].flatten())
-                yield pa.StructArray.from_arrays([_as(field.type, result[field.name]) for field in fields], fields=fields)
+                columns = [_as(field.type, result[field.name]) for field in fields]
+                yield pa.StructArray.from_arrays(columns, fields=fields)
 
     function = F.arrow_udf(in_slices, result_type)
     return with_fields(rows, function(F.struct(*(value.alias(f"input{i}") for i, value in enumerate(inputs)))))

@@ -79,7 +79,7 @@ class Similarity:
 
 
 class Tiles(NamedTuple):
-    """Several tiles inside a task. Member ``i`` is paired with ``n_partners[i]`` members from ``first_partner[i]`` on."""
+    """Several tiles in a task. Member ``i`` is paired with ``n_partners[i]`` members from ``first_partner[i]`` on."""
 
     members: pa.StructArray
     first_partner: np.ndarray
@@ -142,7 +142,8 @@ class JaccardJoin:
     def members(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``, the lowest id that has the same text."""
         copied = self._distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("representative"))
-        return self._for_all_documents(copied).selectExpr("doc_id", "coalesce(representative, doc_id) AS representative")
+        representative = F.coalesce("representative", "doc_id").alias("representative")
+        return self._for_all_documents(copied).select("doc_id", representative)
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, once: ``doc_id``, the higher ``other_id``, and ``jaccard``."""
@@ -174,7 +175,9 @@ class JaccardJoin:
         linked = facts.groupBy("doc_id").agg(F.min("component").alias("component"), F.sum("n_links").alias("n_links"))
         by_text = (
             self._distinct.join(linked, "doc_id", "left")
-            .selectExpr("digest", "coalesce(component, doc_id) AS class_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links")
+            .selectExpr(
+                "digest", "coalesce(component, doc_id) AS class_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
+            )
             .where("n_links > 0")
         )
         return self._for_all_documents(by_text).selectExpr(
@@ -202,7 +205,7 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, one row of the lowest id of each class of ``JaccardJoin``, and the rows without an id."""
+    """Keep, with all their columns, one row of the lowest id in each of ``JaccardJoin.classes``, and rows of no id."""
     named = one_row_per_id(documents, "doc_id", text_or_empty())
     classes = JaccardJoin(named, similarity).classes()
     surplus = Sized.store(classes.where("doc_id != class_id").selectExpr("doc_id AS key"))
@@ -226,7 +229,7 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     Texts whose lowest bucket mate is the same form a family, so most near copies meet in a single block.
     """
     width = similarity.band_size * _VALUE_BYTES
-    keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(similarity.n_bands))
+    keys = (f"xxhash64({i}, substring(signature, {i * width + 1}, {width}))" for i in range(similarity.n_bands))
     banded = distinct.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS bucket")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest")).where("size > 1")
     # A text lies in one bucket per band, which bounds its list.
@@ -245,7 +248,7 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare signatures in each bucket. Gives each text its ``block`` and each ``other_block`` with a likely partner."""
+    """Compare signatures by bucket. Gives each text its ``block`` and each ``other_block`` with a likely partner."""
     least_matches = similarity.least_matches()
 
     def compare(tiles: Tiles) -> Iterator[pa.RecordBatch]:
@@ -266,7 +269,8 @@ def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         {"block": _block_number(n_blocks), "other_block": F.explode(F.sequence(F.lit(0), n_blocks - 1))}
     )
     schema = "doc_id bigint, n_copies bigint, block bigint, other_block bigint"
-    return _in_tiles(visitors, ["bucket"], ["doc_id", "n_copies", "text_block", "signature"], compare, schema).distinct()
+    fields = ["doc_id", "n_copies", "text_block", "signature"]
+    return _in_tiles(visitors, ["bucket"], fields, compare, schema).distinct()
 
 
 def _block_number(n_blocks: Column) -> Column:
@@ -274,7 +278,11 @@ def _block_number(n_blocks: Column) -> Column:
 
 
 def _in_tiles(
-    visitors: DataFrame, keys: list[str], fields: list[str], compare: Callable[[Tiles], Iterator[pa.RecordBatch]], schema: str
+    visitors: DataFrame,
+    keys: list[str],
+    fields: list[str],
+    compare: Callable[[Tiles], Iterator[pa.RecordBatch]],
+    schema: str,
 ) -> DataFrame:
     """Gather rows by ``keys`` and their unordered pair of ``block`` and ``other_block``, and compare them there.
 
@@ -303,7 +311,10 @@ def _in_tiles(
         sided.repartition(shuffle_width(visitors.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
-            F.expr("concat(collect_list(IF(is_lower, member, NULL)), collect_list(IF(is_lower, NULL, member))) AS members"),
+            F.concat(
+                F.collect_list(F.when(F.col("is_lower"), F.col("member"))),
+                F.collect_list(F.when(~F.col("is_lower"), F.col("member"))),
+            ).alias("members"),
             F.count_if("is_lower").alias("n_lower"),
         )
         .where("lower = upper OR n_lower BETWEEN 1 AND size(members) - 1")

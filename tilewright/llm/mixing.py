@@ -6,7 +6,7 @@
    source, turns that number into the index of a block. No block returns before all others have been used.
 4. Slots are joined to the packed blocks by source and index.
 
-Only ids and sizes are shuffled. ``mixed_documents`` fetches the texts afterwards.
+Only ids and sizes are shuffled for that. ``Mix.blocks`` or ``Mix.mixed_documents`` fetch the content afterwards.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tilewright.llm.arrays import ranges, runs_within, scrambled
 from tilewright.llm.columns import group_key, unused_name, with_fields
 from tilewright.llm.lookups import look_up, one_row_per_id
 from tilewright.llm.ranking import random_fraction, with_total_before
-from tilewright.llm.words import WHITE_SPACE, word_count
+from tilewright.llm.words import WHITE_SPACE, word_array, word_count
 from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
 
@@ -50,7 +50,8 @@ class Recipe:
     max_plan_cells: int = 1 << 22
 
     def __post_init__(self) -> None:
-        if not (0 <= self.volume < math.inf and self.seed >= 0 and min(self.max_epochs, self.block_tokens, self.n_shards) > 0):
+        counts = (self.max_epochs, self.block_tokens, self.n_shards)
+        if not (0 <= self.volume < math.inf and self.seed >= 0 and min(counts) > 0):
             raise ValueError(f"invalid recipe: {self}")
 
     def blocks_for(self, n_tokens: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ class Recipe:
 
 
 class Mix:
-    """A seeded mix of documents, whose tokens are their words unless ``size`` counts others.
+    """A seeded mix of documents, whose tokens are their words unless the array ``tokens`` gives others.
 
     ``weights`` gives each source's weight, or is a function from the list of sources to that. A source without a
     weight is left out; null is a source like any other. Each source gives its target, rounded to a whole token.
@@ -71,12 +72,12 @@ class Mix:
         documents: DataFrame,
         weights: Weights | Callable[[list[str | None]], Weights],
         recipe: Recipe = Recipe(),
-        size: Column | None = None,
+        tokens: Column | None = None,
     ) -> None:
         spark = documents.sparkSession
-        self._recipe, self._counts_words = recipe, size is None
+        self._recipe, self._tokens = recipe, tokens
         self._documents = one_row_per_id(documents, "doc_id", "source", "text")
-        size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+        size = word_count(F.col("text")) if tokens is None else F.greatest(F.size(tokens), F.lit(0)).cast("bigint")
         self._sizes = materialize(
             self._documents.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
         ).withColumn("stratum", group_key("source"))
@@ -88,9 +89,10 @@ class Mix:
             raise ValueError(f"a plan for {recipe.n_shards} shards has room for {max_sources} sources at most")
         names, self._source_sizes = sources["source"].to_pylist(), sources["source_size"].to_numpy()
         weights = weights(names) if callable(weights) else weights
-        self._targets = capped_targets(self._source_sizes, np.array([weights.get(name, 0) for name in names], float), recipe)
+        self._targets = capped_targets(self._source_sizes, np.array([weights.get(name, 0) for name in names]), recipe)
         table = {"stratum": sources["stratum"], "source_size": self._source_sizes, "target": self._targets}
-        self._sources = Sized.measure(spark.createDataFrame(pa.table({**table, "source_number": np.arange(len(names))})))
+        numbered = pa.table({**table, "source_number": np.arange(len(names))})
+        self._sources = Sized.measure(spark.createDataFrame(numbered))
 
     def spans(self) -> DataFrame:
         """What the mix holds, as one row for each piece of a document in a slot.
@@ -114,14 +116,25 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
+    def blocks(self) -> DataFrame:
+        """For each ``shard`` and ``slot``, the ``source`` and the ``tokens`` of its block."""
+        tokens = word_array(F.col("text")) if self._tokens is None else self._tokens
+        span = F.struct("shard", "slot", "source", "offset", "start", "length")
+        wanted = Sized.store(self.spans().groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+        content = with_fields(self._documents, F.struct(tokens.alias("tokens"))).select("doc_id", "tokens")
+        filled = F.transform("spans", lambda own: own.withField("tokens", _tokens_of(own, F.col("tokens"))))
+        pieces = skew_safe_join(content, wanted, ["doc_id"]).select(F.inline(filled))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
+        return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
+
     def mixed_documents(self) -> DataFrame:
         """One row of each document, with all its columns, for each ``epoch`` that takes from it.
 
         ``text`` is cut down to the words taken, in their order and with the white space that follows each.
         """
-        if not self._counts_words:
+        if self._tokens is not None:
             raise ValueError("texts can be cut only if the tokens are words")
-        # Neighbouring pieces are distinct blocks of one document, so a list is far shorter than the document itself.
+        # A document has one piece per block, so its list is far shorter than the document itself.
         pieces = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
         takes = self.spans().groupBy("doc_id", "epoch").agg(pieces, F.sum("length").alias("taken"))
         take = unused_name(self._documents)
@@ -139,8 +152,10 @@ class Mix:
         return (
             skew_safe_join(laid_out, self._sources, ["stratum"])
             .withColumn("block", F.expr(f"explode(sequence(first DIV {n}, (first + size - 1) DIV {n}))"))
-            .withColumns({"start": F.expr(f"greatest(block * {n} - first, 0)"), "offset": F.expr(f"greatest(first - block * {n}, 0)")})
-            .selectExpr("source_number", "block", "source", "doc_id", "start", "offset", f"least(size - start, {n} - offset) AS length")
+            .selectExpr("*", f"greatest(block * {n} - first, 0) AS start")
+            .selectExpr("*", f"greatest(first - block * {n}, 0) AS offset")
+            .selectExpr("*", f"least(size - start, {n} - offset) AS length")
+            .select("source_number", "block", "source", "doc_id", "start", "offset", "length")
         )
 
     def _slots(self) -> DataFrame:
@@ -173,11 +188,12 @@ class Mix:
             .withColumn("count", F.expr(f"least(count - skipped, {_SLOTS_PER_RUN})"))
             .repartition(shuffle_width(spark), "shard", "source_number", "skipped")
         )
-        return runs.mapInArrow(fill, "shard int, slot bigint, source_number bigint, epoch int, block bigint, room bigint")
+        schema = "shard int, slot bigint, source_number bigint, epoch int, block bigint, room bigint"
+        return runs.mapInArrow(fill, schema)
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, recipe: Recipe) -> np.ndarray:
-    """Share the volume by weight. What exceeds a source's ``max_epochs`` is shared among the others, again by weight."""
+    """Share the volume by weight. What exceeds a source's ``max_epochs`` goes to the others, again by weight."""
     if not np.all(np.isfinite(weights) & (weights >= 0)):
         raise ValueError("weights must be finite and not negative")
     caps = np.where(weights > 0, recipe.max_epochs * sizes.astype(float), 0)
@@ -253,12 +269,16 @@ def _fill_slots(runs: pa.RecordBatch, recipe: Recipe) -> pa.RecordBatch:
     )
 
 
+def _tokens_of(span: Column, tokens: Column) -> Column:
+    return F.slice(tokens, (span.start + 1).cast("int"), span.length.cast("int"))
+
+
 def _cut(text: Column, pieces: Column) -> Column:
     """The words of a text that lie in the pieces. The outer ``transform`` makes sure that it is split only once."""
     spaced_words = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), 0)
 
     def joined(words: Column) -> Column:
-        parts = F.transform(pieces, lambda piece: F.slice(words, (piece.start + 1).cast("int"), piece.length.cast("int")))
+        parts = F.transform(pieces, lambda piece: _tokens_of(piece, words))
         return F.array_join(F.flatten(parts), "")
 
     return F.transform(F.array(spaced_words), joined)[0]

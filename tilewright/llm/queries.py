@@ -121,7 +121,8 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One kind of label, as ``label``, for the documents that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
 def score_quality(documents: DataFrame, data_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_token_digests(documents: DataFrame) -> DataFrame:
-    """Encode and decode. Adds ``token_ids``, ``n_tokens``, the ``encoded_chars`` they cover, and digests of both ways."""
+    """Encode and decode. Adds ``token_ids``, ``n_tokens``, the ``encoded_chars`` they cover, and the two digests."""
     ids = F.col("token_ids")
     encoded = encode_documents(documents, rank_file()).withColumns(
         {

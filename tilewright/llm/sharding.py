@@ -65,7 +65,7 @@ def write_shards(documents: DataFrame, path: str, n_shards: int, seed: int = 0,
 
 
 def _runs(shuffled: DataFrame, n_shards: int, n_pieces: int, seed: int) -> Sized:
-    """For each ``piece`` and ``stratum``, its ``first`` and ``last`` document, once for each ``zone`` of lots between."""
+    """For each ``piece`` and ``stratum``, its ``first`` and ``last`` document, once per ``zone`` of lots between."""
     ranked = with_total_before(materialize(shuffled), "rank", F.lit(1), ["lot", "key"], by=["stratum"])
     fractions = materialize(_with_fraction(ranked.withColumnRenamed("group_total", "stratum_size"), seed))
     positions = with_total_before(fractions, "position", F.lit(1), ["fraction", "key"])

@@ -59,7 +59,7 @@ def _shingle_sets(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndar
 
 
 def _shingle_places(words: Words, shingle_words: int) -> tuple[Iterator[np.ndarray], np.ndarray]:
-    """For each place in a shingle, the word codes plus 1 of all shingles, 0 past a text's end; and each text's offset."""
+    """For each place in a shingle, 1 + the word code there in every shingle, or 0 past the end; and text offsets."""
     counts = words.counts
     n_shingles = np.maximum(counts - shingle_words + 1, np.minimum(counts, 1))
     padded_offsets = offsets_of(np.maximum(counts, shingle_words))

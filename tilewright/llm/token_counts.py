@@ -98,7 +98,7 @@ class SegmentTree:
 def count_tokens(documents: DataFrame, rank_file: str, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """Add ``n_tokens`` of each whole text, and the tree that ``apply_edits`` needs.
 
-    Null and empty texts have no tokens. Every row is counted by itself, so repeated rows agree and no rows give no rows.
+    Null and empty texts have no tokens. Each row is counted by itself, so repeated rows agree and no rows give none.
     """
     encoder = BatchEncoder(documents.sparkSession, load_tokenizer(rank_file))
 

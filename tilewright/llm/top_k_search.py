@@ -68,7 +68,7 @@ def top_k_search(
     """For each query its ``k`` best documents, or all if there are fewer: ``query_id``, ``rank``, ``id`` and ``score``.
 
     Both sides are sparse vectors with an integer ``id`` and the integer arrays ``terms`` and ``weights``. Weights may
-    be negative, and those of a repeated term add up. An empty vector scores 0. Ties go to the smaller id. A row takes no
+    be negative, and those of a repeated term add up. An empty vector scores 0. Ties go to the lower id. A row takes no
     part if it holds a null or its arrays differ in length. Of rows that share an id, the first in sort order counts.
     Other columns are ignored, and an empty side gives no rows. Scores that might not fit in 63 bits are refused.
     """
@@ -80,12 +80,12 @@ def top_k_search(
 
     def by_tile(rows: DataFrame, n_others: int, tile: str) -> DataFrame:
         copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))
-        return copies.selectExpr(f"{tile} AS tile", "id", "terms", "weights").repartition(n_tiles * 2, "tile")
+        tiled = copies.selectExpr(f"{tile} AS tile", "id", "terms", "weights")
+        return tiled.repartition(2 * n_groups * n_segments, "tile")
 
     def search(group: pa.Table, segment: pa.Table) -> pa.Table:
         return search_segment(group, segment, k, exclude_own_id, block_size)
 
-    n_tiles = n_groups * n_segments
     asking = by_tile(groups, n_segments, f"part * {n_segments} + other").groupBy("tile")
     asked = by_tile(segments, n_groups, f"other * {n_segments} + part").groupBy("tile")
     hits = asking.cogroup(asked).applyInArrow(search, _HITS)
@@ -124,7 +124,8 @@ def search_segment(queries: pa.Table, segment: pa.Table, k: int, exclude_own_id:
 
 
 def _vectors(rows: pa.Table) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    return rows["id"].to_numpy(), list_parts(rows["terms"].combine_chunks()), list_parts(rows["weights"].combine_chunks())
+    terms, weights = (list_parts(rows[name].combine_chunks()) for name in ("terms", "weights"))
+    return rows["id"].to_numpy(), terms, weights
 
 
 def _exact_type(largest_query: float, segment: pa.Table) -> type:
@@ -153,7 +154,9 @@ def _blocks(segment: pa.Table, vocabulary: np.ndarray, block_size: int, number_t
     return blocks
 
 
-def _search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks: list[Block], k: int, exclude_own_id: bool) -> np.ndarray:
+def _search_blocks(
+    query_ids: np.ndarray, queries: np.ndarray, blocks: list[Block], k: int, exclude_own_id: bool
+) -> np.ndarray:
     """All queries walk down their own order of blocks in step, a growing wave of blocks at a time.
 
     A block whose bound equals the k-th score is still scored, since it may hold a tie with a smaller id.

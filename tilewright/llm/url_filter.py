@@ -56,7 +56,8 @@ class BloomFilter:
     def may_hold(self, key: Column) -> Column:
         def is_set(probe: Column) -> Column:
             bit = _probe(key, self.salt, probe, self.n_words)
-            return F.bit_get(F.get(self.words, F.floor(bit / _WORD_BITS).cast("int")), (bit % _WORD_BITS).cast("int")) == 1
+            word = F.get(self.words, F.floor(bit / _WORD_BITS).cast("int"))
+            return F.bit_get(word, (bit % _WORD_BITS).cast("int")) == 1
 
         return F.forall(F.lit(list(range(self.n_probes))), is_set)
 
@@ -91,7 +92,8 @@ class Cascade:
             if not found["n_mistaken"]:
                 return cls(tuple(levels))
             room = max_bytes - 8 * sum(level.n_words for level in levels)
-            levels.append(BloomFilter.of(unsettled.where(mistaken), found["n_mistaken"], _DEEP_PROBES, len(levels), room))
+            keys, n_keys = unsettled.where(mistaken), found["n_mistaken"]
+            levels.append(BloomFilter.of(keys, n_keys, _DEEP_PROBES, len(levels), room))
             unsettled = unsettled.where(levels[-1].may_hold(F.col("key")))
 
     def holds(self, key: Column) -> Column:
@@ -130,9 +132,11 @@ def judge_urls(
     blocks = Cascade.build(listed.where("blocks"), listed, totals["n_rules"], max_bytes)
 
     def longer_if_listed(best: Column, key: Column) -> Column:
-        return F.when((F.length(key) >= F.coalesce(F.length(best), F.lit(0))) & is_listed.holds(key), key).otherwise(best)
+        is_no_shorter = F.length(key) >= F.coalesce(F.length(best), F.lit(0))
+        return F.when(is_no_shorter & is_listed.holds(key), key).otherwise(best)
 
-    ruled = with_fields(split, F.struct(F.aggregate(candidates, F.lit(None).cast("string"), longer_if_listed).alias("rule")))
+    rule = F.aggregate(candidates, F.lit(None).cast("string"), longer_if_listed)
+    ruled = with_fields(split, F.struct(rule.alias("rule")))
     verdict = F.when(F.isnull("rule"), default).when(blocks.holds(F.col("rule")), "block").otherwise("allow")
     return with_fields(ruled, F.struct(verdict.alias("verdict")))
 

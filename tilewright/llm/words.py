@@ -16,9 +16,13 @@ from tilewright.llm.arrays import list_sums, numbered, offsets_of
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
+def word_array(text: Column) -> Column:
+    """The words of a text, none for null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+
+
 def word_count(text: Column) -> Column:
-    """The number of words in a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("bigint")
+    return F.size(word_array(text)).cast("bigint")
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
