@@ -134,7 +134,8 @@ def test_a_large_input_is_previewed_from_a_sample_after_one_scan(spark, tmp_path
 
     monkeypatch.setattr(hotspots, "draw_sample", draw_and_take_the_trips_away)
     preview = hotspots.hotspots_sampled(spark, str(tmp_path)).collect()
-    assert len(preview) == 50 and all(row.est_z != exact[row[1:4]] == pytest.approx(row.est_z, rel=0.1) for row in preview)
+    assert len(preview) == 50
+    assert all(row.est_z != exact[row[1:4]] == pytest.approx(row.est_z, rel=0.1) for row in preview)
     assert min(exact[row[1:4]] for row in preview) >= 0.9 * sorted(exact.values())[-50]
 
 

@@ -36,7 +36,8 @@ def data_dir(tmp_path_factory):
 
 
 def test_area_profile(spark, data_dir):
-    found = areas.area_profile(spark, data_dir).select("rect_id", "n_points", "density", "mean_x", "mean_y", "top_category")
+    columns = ["rect_id", "n_points", "density", "mean_x", "mean_y", "top_category"]
+    found = areas.area_profile(spark, data_dir).select(*columns)
     filled = [(1, 4, 2.0, 1.125, 0.6255, "park"), (2, 1, 1.0, 2.0, 1.0, None)]
     assert_same_rows(found.collect(), [*filled, (3, 0, 0.0, None, None, None), (4, 0, None, None, None, None)])
 

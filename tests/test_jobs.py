@@ -94,7 +94,8 @@ def test_every_line_is_good_a_header_or_rejected(spark, tmp_path, load, archive)
     n_good = load(spark, write_lines(tmp_path / "in.csv", lines), str(tmp_path / "store")).count()
     rejected = rows_of(TableStore(spark, str(tmp_path / "store")).read(loading.REJECTED_LINES), "line", "reason")
     assert n_good + sum(line.split(",")[0] == "VendorID" for line in lines) + len(rejected) == len(lines)
-    assert [line for line, reason in rejected if reason == "blank"] == sorted(filter(lambda line: not line.strip(), lines))
+    blank = sorted(line for line in lines if not line.strip())
+    assert blank and [line for line, reason in rejected if reason == "blank"] == blank
 
 
 def test_a_report_never_replaces_a_folder(spark, tmp_path):
@@ -165,17 +166,20 @@ def test_a_join_reads_only_the_tiles_of_an_existing_index_that_it_touches(spark,
 
 def test_a_window_over_more_tiles_than_can_be_listed(lattice, tmp_path):
     index, window = PointIndex.build(lattice, str(tmp_path), EqualTiling.of_side(0.25)), Box(0.5, 0.5, 9, 9)
-    assert rows_of(index.points_in_window(window), *lattice.columns) == rows_of(search.points_in_window(lattice, window))
+    expected = rows_of(search.points_in_window(lattice, window))
+    assert rows_of(index.points_in_window(window), *lattice.columns) == expected
 
 
 def test_a_few_changes_rewrite_no_stored_points_and_many_compact_them(spark, tmp_path):
-    points = spark.range(3000).selectExpr("id AS point_id", "IF(id < 2000, id / 4000, id / 100) AS x", "id % 7 / 7 AS y")
+    crowded_x = "IF(id < 2000, id / 4000, id / 100) AS x"
+    points = spark.range(3000).selectExpr("id AS point_id", crowded_x, "id % 7 / 7 AS y")
     index = PointIndex.build(points, str(tmp_path), EqualTiling.of_side(1.0))
 
     def stored_rows():
         return TableStore(spark, str(tmp_path)).read(point_index.POINTS)
 
-    before, few = set(stored_rows().inputFiles()), changes(spark, (1, 5, (25.5, 0.5)), (2, 2500, None), (3, 9999, (0.25, 0.5)))
+    before = set(stored_rows().inputFiles())
+    few = changes(spark, (1, 5, (25.5, 0.5)), (2, 2500, None), (3, 9999, (0.25, 0.5)))
     index.merge(few)
     after = set(stored_rows().inputFiles())
     assert before < after and (stored_rows().count(), index.points().count()) == (3002, 3000)

@@ -42,7 +42,8 @@ def test_few_rectangles_are_joined_without_a_shuffle(plan_of, name):
 def test_pickups_find_their_stand_without_python_or_a_shuffle(plan_of):
     plan = plan_of("nearest_stand_demand")
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", plan)
-    assert re.findall(r"Exchange \w+partitioning.*\n.*?(\w+)\(keys", plan) == ["HashAggregate"] * plan.count("partitioning")
+    shuffled = re.findall(r"Exchange \w+partitioning.*\n.*?(\w+)\(keys", plan)
+    assert shuffled == ["HashAggregate"] * plan.count("partitioning")
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,8 @@ def scattered(spark, count, seed=0):
 
 def pile(spark, count):
     """Unit squares that are all slightly shifted, and all overlap."""
-    corners = spark.range(count).selectExpr("id AS rect_id", f"id / {count} AS xmin", f"id * 7919 % {count} / {count} AS ymin")
+    shifts = [f"id / {count} AS xmin", f"id * 7919 % {count} / {count} AS ymin"]
+    corners = spark.range(count).selectExpr("id AS rect_id", *shifts)
     return corners.selectExpr("*", "xmin + 1 AS xmax", "ymin + 1 AS ymax")
 
 
@@ -241,7 +242,8 @@ def test_catchments_on_cell_borders_with_tied_coincident_and_outside_sites(spark
     positions = np.indices((33, 33)).reshape(2, -1).T / 32
     sites = np.array([(0.75, 0.5), (0.25, 0.5), (0.25, 0.5), (0.5, 0.25), (-0.125, 1.125), (1e6, 0)])
     points, listed = ([(i, *place) for i, place in enumerate(places.tolist())] for places in (positions, sites))
-    found = catchments(frame(spark, POINTS, [*points, (-1, 2, 2)]), frame(spark, SITES, listed), "site", Box(0, 0, 1, 1))
+    with_outsider = frame(spark, POINTS, [*points, (-1, 2, 2)])
+    found = catchments(with_outsider, frame(spark, SITES, listed), "site", Box(0, 0, 1, 1))
     expected = np.bincount(((positions[:, None] - sites) ** 2).sum(axis=2).argmin(axis=1), minlength=len(sites))
     assert rows_of(found, "site", "n_points") == list(enumerate(expected)) and expected[4] > 0
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tilewright.functions.clock import seconds_between
 from tilewright.functions.geometry import Box
 from tilewright.operators.versions import current_trips
-from tilewright.plans.joins import Sized
 from tilewright.sources.store import TableStore
 
 SHORTEST_SECONDS, LONGEST_SECONDS = 60, 3 * 60 * 60

@@ -4,7 +4,7 @@ The index is a Parquet table with a folder per *region*, a square of tiles. With
 and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count
 and bounds.
 
-A change appends the point's new row, and notes its old one as *superseded*; reads leave those out. A region is rewritten
+A change appends the point's new row and marks its old one *superseded*, which reads leave out. A region is rewritten
 only once a good share of it is superseded, so over time a batch costs in proportion to its own size.
 """
 

@@ -30,13 +30,14 @@ _SQUARE = ["square_x", "square_y"]
 def participation(points: DataFrame, radius: float) -> DataFrame:
     """One row for every two labels, ``label_a`` before ``label_b``, that have points within ``radius`` of each other.
 
-    Of the ``n_a`` points with the first ``label``, ``near_a`` are close to one with the second, and likewise ``n_b`` and
+    Of the ``n_a`` points with the first ``label``, ``near_a`` are close to one with the second; likewise ``n_b`` and
     ``near_b``. ``participation`` is the smaller of the two shares. Points without a label or a position are left out.
     """
     side = power_of_two_below(radius / math.sqrt(2))
     distinct = located(points).where("label IS NOT NULL").groupBy("x", "y", "label").agg(F.count("*").alias("n"))
     sites = Sized.measure(materialize(distinct.withColumns({f"square_{v}": snapped(v, side) for v in "xy"})))
-    groups = Sized.measure(materialize(sites.rows.groupBy(*_SQUARE, "label").agg(F.sum("n").alias("n"), *point_bounds())))
+    per_square = sites.rows.groupBy(*_SQUARE, "label").agg(F.sum("n").alias("n"), *point_bounds())
+    groups = Sized.measure(materialize(per_square))
 
     labels_here = groups.narrowed(groups.rows.select(*_SQUARE, F.col("label").alias("other")))
     in_own_square = skew_safe_join(groups.rows, labels_here, _SQUARE).select("label", "other", "n")
@@ -68,7 +69,8 @@ def _near_other_squares(sites: Sized, groups: Sized, radius: float, side: float)
 
     in_reach = squared_distance_to_rect(F.col("x"), F.col("y")) <= limit
     askers = skew_safe_join(sites.rows, wanted, _SQUARE, condition=in_reach)
-    asked = sites.rows.selectExpr("square_x AS from_x", "square_y AS from_y", "label AS other", "x AS to_x", "y AS to_y")
+    names = {"square_x": "from_x", "square_y": "from_y", "label": "other", "x": "to_x", "y": "to_y"}
+    asked = sites.rows.select(*names).withColumnsRenamed(names)
     is_close = squared_distance(F.col("to_x"), F.col("to_y")) <= limit
     found = skew_safe_join(askers, sites.narrowed(asked), ["from_x", "from_y", "other"], "left_semi", is_close)
     return found.select("x", "y", "label", "other", "n").distinct().drop("x", "y")

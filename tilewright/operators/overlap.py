@@ -51,9 +51,9 @@ def overlap_areas(rects: DataFrame, key: str = "rect_id") -> DataFrame:
 def spanning_links(boxes: DataFrame) -> DataFrame:
     """Links between values of the unique ``node`` that connect the same rectangles as all overlaps would, but are few.
 
-    Every rectangle has an *anchor*, a position in it with as few binary digits as its size allows. The rectangles of one
-    anchor all overlap, so they form a *clique* and are linked to one of them. A pile has only a few anchors, however deep
-    it is. Two cliques are linked at once if their largest members overlap, and only otherwise compared member by member.
+    Every rectangle has an *anchor*, a position in it with as few binary digits as its size allows. The rectangles of
+    one anchor all overlap, so they form a *clique* and are linked to one of them. Even a deep pile has few anchors.
+    Two cliques are linked at once if their largest members overlap, and only otherwise compared member by member.
     """
     anchor = ["anchor_x", "anchor_y"]
     anchored = boxes.select("node", *BOUNDS, *(_anchor(v).alias(name) for v, name in zip("xy", anchor)))

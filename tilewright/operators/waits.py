@@ -22,7 +22,8 @@ def waits_by_zone(trips: DataFrame, zones: DataFrame, longest_wait: int = LONGES
     impossible times are left out. Neither a busy cab nor a busy zone is ever gathered in one task.
     """
     end = ["dropoff_ts", "dropoff_lat", "dropoff_lon"]
-    usable = trips.where("cab_id IS NOT NULL AND dropoff_ts >= pickup_ts").select("cab_id", "pickup_ts", "trip_id", *end)
+    timed = trips.where("cab_id IS NOT NULL AND dropoff_ts >= pickup_ts")
+    usable = timed.select("cab_id", "pickup_ts", "trip_id", *end)
     steps = with_previous(Sized.store(usable), "cab_id", ["pickup_ts", "trip_id"], end).where("previous IS NOT NULL")
     gap = ((F.col("pickup_ts") - F.col("previous.dropoff_ts")).cast("decimal(19, 6)") * _MICROSECONDS).cast("bigint")
     zoned = with_zones(steps.select("previous.*", gap.alias("gap")), zones, "zone_id", {"zone_id": tuple(end[1:])})

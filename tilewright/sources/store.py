@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilewright.plans.joins import Sized, row_spread, skew_safe_join
+from tilewright.plans.joins import Sized, row_spread
 from tilewright.plans.scratch import materialize_with
 from tilewright.sources.filesystem import FileSystem
 
