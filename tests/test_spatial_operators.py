@@ -144,15 +144,22 @@ def test_the_pairs_of_a_few_rectangles_come_from_several_tasks(spark):
 
 
 def test_a_pile_is_connected_by_about_one_link_per_rectangle(spark):
-    assert overlap.spanning_links(pile(spark, 20_000).withColumnRenamed("rect_id", "node")).count() < 21_000
+    assert overlap.Cliques(pile(spark, 20_000).withColumnRenamed("rect_id", "node")).spanning_links().count() < 21_000
     assert set(rows_of(overlap.overlap_components(pile(spark, 20_000)), "component_id", "n_rects")) == {(0, 20_000)}
 
 
-def test_components_follow_the_members_of_a_cross_and_not_its_outline(spark):
+def test_the_neighborhoods_of_a_pile_are_summed_without_listing_its_five_billion_pairs(spark):
+    scores = overlap.overlap_gi_star(pile(spark, 100_000).withColumn("n", F.lit(2)), "n")
+    assert rows_of(scores.groupBy("neighbor_count", "neighbor_sum").count()) == [(100_000, 200_000, 100_000)]
+
+
+def test_overlaps_follow_the_members_of_a_cross_and_not_its_outline(spark):
     cross = [(1, -3, -0.25, 3, 0.25), (2, -0.125, -3, 0.125, 3)]
     others = [(3, 1, 1, 2, 2), (4, 0.125, 2.5, 0.5, 2.75)]
     found = rows_of(overlap.overlap_components(frame(spark, RECTS, cross + others)), "rect_id", "component_id")
     assert found == [(1, 1), (2, 1), (3, 3), (4, 1)]
+    sums = overlap.overlap_gi_star(frame(spark, RECTS, cross + others), "rect_id")
+    assert rows_of(sums, "rect_id", "neighbor_sum") == [(1, 3), (2, 7), (3, 3), (4, 6)]
 
 
 def test_a_long_member_list_is_sorted_by_several_tasks_and_returned_whole(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,50 +50,71 @@ def overlap_areas(rects: DataFrame, key: str = "rect_id") -> DataFrame:
     )
 
 
-def spanning_links(boxes: DataFrame) -> DataFrame:
-    """Links between values of the unique ``node`` that connect the same rectangles as all overlaps would, but are few.
+class Cliques:
+    """Rectangles with a unique ``node``, grouped so that the overlaps within a pile never have to be listed.
 
     Every rectangle has an *anchor*, a position in it with as few binary digits as its size allows. The rectangles of
-    one anchor all overlap, so they form a *clique* and are linked to one of them. Even a deep pile has few anchors.
-    Two cliques are linked at once if their largest members overlap, and only otherwise compared member by member.
+    one anchor all overlap, and form a clique. Even a deep pile has few anchors. Two cliques whose outlines overlap are
+    compared member by member only if their summaries leave the answer open.
     """
-    anchor = ["anchor_x", "anchor_y"]
-    anchored = boxes.select("node", *BOUNDS, *(_anchor(v).alias(name) for v, name in zip("xy", anchor)))
-    cliques = Sized.store(
-        anchored.groupBy(*anchor).agg(
-            F.min("node").alias("clique"),
-            F.count("*").alias("size"),
-            F.max_by(F.struct(*BOUNDS), rect_area()).alias("largest"),
-            *rect_bounds(),
+
+    def __init__(self, boxes: DataFrame, values: Sequence[str] = ()) -> None:
+        anchor, self._values = ["anchor_x", "anchor_y"], list(values)
+        anchored = boxes.select("node", *BOUNDS, *values, *(_anchor(v).alias(f"anchor_{v}") for v in "xy"))
+        core = (extreme(name).alias(name) for extreme, name in zip((F.max, F.max, F.min, F.min), BOUNDS))
+        self._summaries = Sized.store(
+            anchored.groupBy(*anchor).agg(
+                F.min("node").alias("clique"),
+                F.count("*").alias("size"),
+                F.max_by(F.struct(*BOUNDS), rect_area()).alias("largest"),
+                F.struct(*core).alias("core"),
+                *rect_bounds(),
+                *self._sums(),
+            )
         )
-    )
-    names = cliques.narrowed(cliques.rows.select(*anchor, "clique"))
-    members = Sized.store(skew_safe_join(anchored, names, anchor).drop(*anchor))
-    near = materialize(
-        overlapping_pairs(cliques.rows.drop(*anchor), "clique").selectExpr(
-            "IF(size_a <= size_b, clique_a, clique_b) AS smaller",
-            "IF(size_a <= size_b, clique_b, clique_a) AS larger",
-            f"{_overlap('largest_a.', 'largest_b.')} AS is_sure",
+        names = self._summaries.narrowed(self._summaries.rows.select(*anchor, "clique"))
+        self._members = Sized.store(skew_safe_join(anchored, names, anchor).drop(*anchor))
+        self._pairs = materialize(overlapping_pairs(self._summaries.rows.drop(*anchor), "clique"))
+
+    def spanning_links(self) -> DataFrame:
+        """Pairs of nodes that connect the same rectangles as all overlaps would."""
+        is_sure = _overlap("largest_a.", "largest_b.")
+        confirmed = self._member_pairs(self._pairs.where(~is_sure), "left_semi")
+        stars = self._members.rows.where("node != clique").select("node", "clique")
+        sure = self._pairs.where(is_sure).select("clique_a", "clique_b")
+        return stars.union(sure).union(confirmed.select("own.clique", "clique"))
+
+    def neighborhood_sums(self) -> DataFrame:
+        """Each rectangle's bounds, and the totals of the ``values`` over itself and all that it overlaps."""
+        values, all_overlap = self._values, _overlap("core_a.", "core_b.")
+        sure, listed = self._pairs.where(all_overlap), self._member_pairs(self._pairs.where(~all_overlap), "inner")
+        offers = [["clique" + own, *(name + other for name in values)] for own, other in (("_a", "_b"), ("_b", "_a"))]
+        per_clique = self._summaries.rows.select("clique", *values).union(_stacked(sure, *offers))
+        totals = self._summaries.narrowed(per_clique.groupBy("clique").agg(*self._sums()))
+        wholesale = skew_safe_join(self._members.rows.drop(*values), totals, ["clique"]).select(*BOUNDS, *values)
+        own_bounds, own_values = ([f"own.{name}" for name in names] for names in (BOUNDS, values))
+        one_by_one = _stacked(listed, [*own_bounds, *values], [*BOUNDS, *own_values])
+        return wholesale.union(one_by_one).groupBy(*BOUNDS).agg(*self._sums())
+
+    def _sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in self._values]
+
+    def _member_pairs(self, pairs: DataFrame, how: str) -> DataFrame:
+        """Join each member of a pair's smaller clique, as struct ``own``, to those of the larger that it overlaps."""
+        by_size = pairs.selectExpr(
+            "IF(size_a <= size_b, clique_a, clique_b) AS clique", "IF(size_a <= size_b, clique_b, clique_a) AS larger"
         )
-    )
-    doubtful = near.where("NOT is_sure").selectExpr("smaller AS clique", "larger")
-    askers = skew_safe_join(doubtful, members, ["clique"]).select(
-        F.col("clique").alias("smaller"), F.col("larger").alias("clique"), F.struct(*BOUNDS).alias("own")
-    )
-    spread = askers.repartition(shuffle_width(boxes.sparkSession), "own")
-    confirmed = skew_safe_join(spread, members, ["clique"], "left_semi", F.expr(_overlap("own.", "")))
-    return (
-        members.rows.where("node != clique")
-        .select("node", "clique")
-        .union(near.where("is_sure").select("smaller", "larger"))
-        .union(confirmed.select("smaller", "clique"))
-    )
+        askers = skew_safe_join(by_size, self._members, ["clique"]).select(
+            F.struct(*self._members.rows.columns).alias("own"), F.col("larger").alias("clique")
+        )
+        dealt = askers.repartition(shuffle_width(pairs.sparkSession), "own.node")
+        return skew_safe_join(dealt, self._members, ["clique"], how, _overlap("own.", ""))
 
 
 def overlap_components(rects: DataFrame, key: str = "rect_id") -> DataFrame:
     """Add ``component_id``, the lowest key among all rectangles linked by a chain of overlaps, and ``n_rects``."""
     boxes = materialize(_distinct_boxes(rects, key))
-    links = spanning_links(boxes)
+    links = Cliques(boxes).spanning_links()
     labelled = materialize(
         skew_safe_join(boxes, connected_components(links), ["node"], "left").select(
             *BOUNDS, "copies", F.coalesce("component", "node").alias("component_id")
@@ -109,18 +132,8 @@ def overlap_gi_star(rects: DataFrame, value: str, key: str = "rect_id") -> DataF
     """
     rects = materialize(rects)
     boxes = Sized.store(_distinct_boxes(rects, key, F.sum(value).alias("total")))
-    pairs = overlapping_pairs(boxes.rows, "node")
-
-    def side(own: str, other: str) -> str:
-        return ", ".join([*(f"{name}_{own}" for name in BOUNDS), f"copies_{other}", f"total_{other}"])
-
-    names = [*BOUNDS, "copies", "total"]
-    neighbors = pairs.selectExpr(f"stack(2, {side('a', 'b')}, {side('b', 'a')}) AS ({', '.join(names)})")
-    sums = (
-        neighbors.unionByName(boxes.rows.select(*names))
-        .groupBy(*BOUNDS)
-        .agg(F.sum("copies").alias("neighbor_count"), F.sum("total").alias("neighbor_sum"))
-    )
+    names = {"copies": "neighbor_count", "total": "neighbor_sum"}
+    sums = Cliques(boxes.rows, list(names)).neighborhood_sums().withColumnsRenamed(names)
     moments = rects.agg(population_moments(F.count("*"), F.sum(value), F.sum(exact_product(value, value))))
     scores = sums.withColumn("moments", moments.scalar()).withColumn("z", gi_star()).drop("moments")
     return skew_safe_join(rects, Sized.at_most(scores, boxes.n_rows), BOUNDS)
@@ -133,9 +146,14 @@ def _anchor(axis: str) -> Column:
     return F.greatest(F.least(F.floor(F.try_divide(high, step)) * step, high), low)
 
 
-def _overlap(a: str, b: str) -> str:
+def _overlap(a: str, b: str) -> Column:
     """Whether two rectangles share a position, given what stands before the names of their bounds."""
-    return " AND ".join(f"{a}{v}min <= {b}{v}max AND {b}{v}min <= {a}{v}max" for v in "xy")
+    return F.expr(" AND ".join(f"{a}{v}min <= {b}{v}max AND {b}{v}min <= {a}{v}max" for v in "xy"))
+
+
+def _stacked(rows: DataFrame, first: Sequence[str], second: Sequence[str]) -> DataFrame:
+    """Two rows for each row, one with each list of columns."""
+    return rows.selectExpr(f"stack(2, {', '.join([*first, *second])})")
 
 
 def _distinct_boxes(rects: DataFrame, key: str, *aggregates: Column) -> DataFrame:
