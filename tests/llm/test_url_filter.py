@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_clutter_is_intact, with_clutter
 from tests.support import final_plan, frame, rows_of
 from tilewright.llm import queries
-from tilewright.llm.url_filter import Cascade, judge_urls
+from tilewright.llm.url_filter import BloomFilter, Cascade, judge_urls
 
 PAGES = "page_id bigint, url string"
 RULES = "host string, path string, verdict string"
@@ -24,13 +24,14 @@ def test_a_cascade_is_exact_on_its_universe_where_one_filter_is_not(spark):
     assert 8 * sum(level.n_words for level in cascade.levels) < 2 * 3000
 
 
-def test_a_cascade_that_would_be_too_large_is_refused(spark):
-    keys = spark.range(1000).selectExpr("CAST(id AS string) AS key")
+def test_a_filter_that_would_be_too_large_is_refused(spark):
+    keys = spark.range(10**9).selectExpr("CAST(id AS string) AS key")
     with pytest.raises(ValueError, match="bytes"):
-        Cascade.build(keys, keys, 1000, max_bytes=100)
+        BloomFilter.of(keys, 10**9, n_probes=6, salt=0)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("rules_per_cascade", [100, 2])
+def test_the_longest_fitting_rule_decides(spark, rules_per_cascade):
     rules = [("test", "/", "block"), ("Shop.test", "/en/", "allow"), ("a.test", None, "allow"), ("test", "/a", "block")]
     rules += [("both.invalid", "/", "allow"), ("both.invalid", "/", "block"), (None, "/", "block"), ("x", "/", None)]
     cases = [
@@ -45,7 +46,7 @@ def test_the_longest_fitting_rule_decides(spark):
         *[(url, "", "", None, "allow") for url in (None, "", "shop.test/en/", None)],
     ]
     pages = with_clutter(frame(spark, PAGES, [(i, case[0]) for i, case in enumerate(cases)]), "host", "RULE", "verdict")
-    judged = judge_urls(pages, frame(spark, RULES, rules))
+    judged = judge_urls(pages, frame(spark, RULES, rules), rules_per_cascade=rules_per_cascade)
     assert [row[1:] for row in rows_of(judged, "page_id", "url", "host", "path", "rule", "verdict")] == cases
     assert_clutter_is_intact(judged.collect())
 

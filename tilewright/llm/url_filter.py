@@ -13,14 +13,17 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.llm.columns import with_fields
-from tilewright.plans.scratch import materialize_with
+from tilewright.plans.scratch import materialize, materialize_with
 
-MAX_CASCADE_BYTES = 32 << 20
+# A cascade takes 2 to 8 bytes per rule, depending on the size of the universe.
+RULES_PER_CASCADE = 1 << 20
+MAX_FILTER_BYTES = 32 << 20
 MAX_RULE_SHAPES = 10_000
 _WORD_BITS = 64
 # Every level after the first lets one key in 2 ** 6 through by mistake. Fewer probes save space but add levels.
@@ -37,11 +40,11 @@ class BloomFilter:
     salt: int
 
     @classmethod
-    def of(cls, keys: DataFrame, n_keys: int, n_probes: int, salt: int, max_bytes: int) -> BloomFilter:
+    def of(cls, keys: DataFrame, n_keys: int, n_probes: int, salt: int) -> BloomFilter:
         """A filter of the column ``key`` that errs on about one other key in ``2 ** n_probes``."""
         n_words = math.ceil(max(n_keys, 1) * n_probes / math.log(2) / _WORD_BITS)
-        if n_words * 8 > max_bytes:
-            raise ValueError(f"a filter of {n_keys} keys takes {n_words * 8} bytes, but only {max_bytes} are left")
+        if n_words * 8 > MAX_FILTER_BYTES:
+            raise ValueError(f"a filter of {n_keys} keys takes {n_words * 8} bytes, too many to send to every task")
         bits = F.array(*(_probe(F.col("key"), salt, probe, n_words) for probe in range(n_probes)))
         filled = (
             keys.select(F.explode(bits).alias("bit"))
@@ -69,9 +72,7 @@ class Cascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def build(
-        cls, members: DataFrame, universe: DataFrame, n_universe: int, max_bytes: int = MAX_CASCADE_BYTES
-    ) -> Cascade:
+    def build(cls, members: DataFrame, universe: DataFrame, n_universe: int) -> Cascade:
         """Tell the distinct ``members`` from the other keys of a ``universe``, both given as a column ``key``.
 
         ``n_universe`` estimates the universe's distinct keys. The first level is made so sharp that only about as many
@@ -79,7 +80,7 @@ class Cascade:
         """
         n_members = members.count()
         n_probes = max(_DEEP_PROBES, math.ceil(math.log2(max(n_universe, 1) / max(n_members, 1))))
-        levels = [BloomFilter.of(members, n_members, n_probes, 0, max_bytes)]
+        levels = [BloomFilter.of(members, n_members, n_probes, salt=0)]
         suspects = universe.where(levels[0].may_hold(F.col("key"))).select("key", F.lit(False).alias("member"))
         unsettled = (
             suspects.unionByName(members.select("key", F.lit(True).alias("member")))
@@ -91,9 +92,7 @@ class Cascade:
             unsettled, found = materialize_with(unsettled, n_mistaken=F.count_if(mistaken))
             if not found["n_mistaken"]:
                 return cls(tuple(levels))
-            room = max_bytes - 8 * sum(level.n_words for level in levels)
-            keys, n_keys = unsettled.where(mistaken), found["n_mistaken"]
-            levels.append(BloomFilter.of(keys, n_keys, _DEEP_PROBES, len(levels), room))
+            levels.append(BloomFilter.of(unsettled.where(mistaken), found["n_mistaken"], _DEEP_PROBES, len(levels)))
             unsettled = unsettled.where(levels[-1].may_hold(F.col("key")))
 
     def holds(self, key: Column) -> Column:
@@ -105,7 +104,7 @@ class Cascade:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", max_bytes: int = MAX_CASCADE_BYTES
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_cascade: int = RULES_PER_CASCADE
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` as host and path in one string, and ``verdict``, for each ``url``.
 
@@ -116,7 +115,9 @@ def judge_urls(
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case. The path follows, up
     to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row is judged by itself, so
-    repeated rows agree and no rows give no rows. Rules whose cascade would exceed ``max_bytes`` are refused.
+    repeated rows agree and no rows give no rows. Other columns stay, unless they bear the name of a result.
+
+    More than ``rules_per_cascade`` rules are dealt into several cascades, and the pages pass through one at a time.
     """
     if default not in ("allow", "block"):
         raise ValueError(f"the default must be allow or block, but is {default!r}")
@@ -128,17 +129,16 @@ def judge_urls(
     split, candidates = with_fields(pages, host_and_path(F.col("url"))), _candidate_keys(sorted(map(tuple, shapes)))
     universe = split.select(F.explode(candidates).alias("key"))
     n_universe = universe.agg(F.approx_count_distinct("key")).first()[0]
-    is_listed = Cascade.build(listed, universe, n_universe, max_bytes)
-    blocks = Cascade.build(listed.where("blocks"), listed, totals["n_rules"], max_bytes)
-
-    def longer_if_listed(best: Column, key: Column) -> Column:
-        is_no_shorter = F.length(key) >= F.coalesce(F.length(best), F.lit(0))
-        return F.when(is_no_shorter & is_listed.holds(key), key).otherwise(best)
-
-    rule = F.aggregate(candidates, F.lit(None).cast("string"), longer_if_listed)
-    ruled = with_fields(split, F.struct(rule.alias("rule")))
-    verdict = F.when(F.isnull("rule"), default).when(blocks.holds(F.col("rule")), "block").otherwise("allow")
-    return with_fields(ruled, F.struct(verdict.alias("verdict")))
+    n_shares = max(math.ceil(totals["n_rules"] / rules_per_cascade), 1)
+    judged = with_fields(split, F.struct(F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict")))
+    for share in range(n_shares):
+        in_share = partial(_in_share, share, n_shares)
+        own_rules, own_universe = (keys.where(in_share(F.col("key"))) for keys in (listed, universe))
+        is_listed = Cascade.build(own_rules, own_universe, n_universe // n_shares)
+        blocks = Cascade.build(own_rules.where("blocks"), own_rules, totals["n_rules"] // n_shares)
+        earlier = materialize(judged) if share else judged
+        judged = _overruled(earlier, F.filter(candidates, in_share), is_listed, blocks)
+    return judged
 
 
 def host_and_path(url: Column) -> Column:
@@ -147,6 +147,24 @@ def host_and_path(url: Column) -> Column:
     return F.struct(_ascii_lower(host).alias("host"), path.alias("path"))
 
 
+def _overruled(judged: DataFrame, candidates: Column, is_listed: Cascade, blocks: Cascade) -> DataFrame:
+    """Replace ``rule`` and ``verdict`` where a listed candidate is stronger."""
+
+    def strength(key: Column) -> Column:
+        return F.array(F.length(key), F.length(F.substring_index(key, "/", 1)))
+
+    def stronger_if_listed(best: Column, key: Column) -> Column:
+        verdict = F.when(blocks.holds(key), "block").otherwise("allow")
+        wins = (strength(key) > strength(F.coalesce(best.rule, F.lit("")))) & is_listed.holds(key)
+        return F.when(wins, F.struct(key.alias("rule"), verdict.alias("verdict"))).otherwise(best)
+
+    return with_fields(judged, F.aggregate(candidates, F.struct("rule", "verdict"), stronger_if_listed))
+
+
+def _in_share(share: int, n_shares: int, key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_shares)) == share
+
+
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = (host != "") & ~host.contains("/") & ((path == "") | path.startswith("/"))
