@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import BOUNDS, Box, is_finite, located, rect_area
+from tilewright.functions.sampling import in_sample
 from tilewright.operators.containment import RectLookup, join_points_to_rects
 from tilewright.operators.tiling import TILE, EdgeTiling, with_buckets
 from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
@@ -18,7 +19,7 @@ from tilewright.plans.scratch import materialize
 
 # The edges of this many zones make at most a million tiles.
 _FEW_ZONES = 500
-_IDS_PER_PIECE, _SAMPLED_PER_PIECE = 1024, 8
+_IDS_PER_PIECE, _SAMPLED_PER_PIECE = 1024, 16
 
 
 def members_of_rects(
@@ -44,7 +45,7 @@ def member_pieces(points: DataFrame, rects: DataFrame, point_key: str = "point_i
     """
     points, n_ranges = points.select(F.col(point_key).alias("id"), "x", "y"), 4 * shuffle_width(points.sparkSession)
     lookup = RectLookup(Sized.store(rects.select(*BOUNDS).distinct()))
-    sample = materialize(points.sample(_SAMPLED_PER_PIECE / _IDS_PER_PIECE, seed=0))
+    sample = materialize(points.where(in_sample(_SAMPLED_PER_PIECE / _IDS_PER_PIECE, "id")))
     cuts = sample.approxQuantile("id", [i / n_ranges for i in range(1, n_ranges)], 0.1 / n_ranges)
     n_pieces = F.expr(f"count(*) DIV {_SAMPLED_PER_PIECE} AS n_pieces")
     long_lists = Sized.store(lookup.match(sample).groupBy(*BOUNDS).agg(n_pieces).where("n_pieces > 1"))
