@@ -131,6 +131,7 @@ def with_quality_scores(
     """Add ``score``, the probability of label 1, from the whole text and the ``metadata`` that the model learnt with.
 
     Null is scored as the empty text. Every row is scored by itself, so repeated rows agree and no rows give no rows.
+    Other columns stay, unless they bear the name of a result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

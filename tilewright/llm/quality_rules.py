@@ -79,6 +79,7 @@ def with_verdicts(measured: DataFrame, rules: OutlierRules = OutlierRules()) ->
     Null and empty texts fail the base rules. Documents that fail them take no part in the fit, and ``distance`` is
     null in a group of nothing else. A null language or source is a group like any other. Repeated rows get the same
     verdict, a document alone in its group is kept, and so is one exactly at the cut-off. No rows give no rows.
+    Other columns stay, unless they bear the name of a result.
     """
     key, name = group_key(*rules.by), unused_name(measured)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

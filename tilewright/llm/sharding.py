@@ -29,6 +29,7 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0, by: str =
     Shard sizes differ by one at most. Only ``doc_id`` and ``by`` decide, so the texts may be null or of any length.
     Null is a source like any other. Rows that agree in both columns, null included, are one document and share its
     slot. With fewer documents than shards, some shards are empty.
+    Other columns stay, unless they bear the name of a result.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, but is {n_shards}")

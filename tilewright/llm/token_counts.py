@@ -99,6 +99,7 @@ def count_tokens(documents: DataFrame, rank_file: str, leaf_bytes: int = LEAF_BY
     """Add ``n_tokens`` of each whole text, and the tree that ``apply_edits`` needs.
 
     Null and empty texts have no tokens. Each row is counted by itself, so repeated rows agree and no rows give none.
+    Other columns stay, unless they bear the name of a result.
     """
     encoder = BatchEncoder(documents.sparkSession, load_tokenizer(rank_file))
 

@@ -103,6 +103,7 @@ def with_toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFram
 
     A text is as toxic as its worst window, however long it is. Null and empty texts score as texts without a suspect
     word. Every row is scored by itself, so repeated rows agree and no rows give no rows.
+    Other columns stay, unless they bear the name of a result.
     """
     terms = (weight * F.log1p(F.col("peaks")[i]) for i, weight in enumerate(model.weights))
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
