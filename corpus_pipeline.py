@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result is
 written as Parquet and read again by the next, so losing an executor never costs more than part of one stage. All
-stages but the last return the columns that they were given.
+stages but the last return the columns that they were given, whatever their names. Texts are taken whole however long
+they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
