@@ -203,7 +203,7 @@ def test_a_stopped_build_leaves_the_earlier_index_in_use(spark, tmp_path):
     assert (rows_of(index.points(), "point_id"), rows_of(index.unplaced())) == ([(1,)], [(2, None, 0.0)])
 
 
-def test_old_changes_do_not_undo_a_move_or_a_delete(spark, tmp_path):
+def test_only_a_new_build_undoes_a_move_or_a_delete(spark, tmp_path):
     points = frame(spark, POINTS, [(1, 0.5, 0.5), (2, 9.5, 9.5), (3, 9.25, 9.75)])
     index = PointIndex.build(points, str(tmp_path), EqualTiling.of_side(1.0))
     newer = changes(spark, (5, 1, (-3.5, 9.0)), (6, 2, None), (7, 4, None))
@@ -212,6 +212,7 @@ def test_old_changes_do_not_undo_a_move_or_a_delete(spark, tmp_path):
         index.merge(batch)
         assert rows_of(index.points(), "point_id", "x", "y") == [(1, -3.5, 9.0), (3, 9.25, 9.75)]
         assert rows_of(index.catalogue()) == [(-4, 9, 1, -3.5, 9.0, -3.5, 9.0), (9, 9, 1, 9.25, 9.75, 9.25, 9.75)]
+    assert rows_of(PointIndex.build(points, str(tmp_path)).points(), *points.columns) == rows_of(points)
 
 
 def test_refreshing_area_counts_twice_or_after_a_stop_gives_the_same_table(spark, tmp_path):

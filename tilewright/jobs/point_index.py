@@ -98,7 +98,7 @@ class PointIndex:
         spread = Spread.of(located(points))
         tiling = tiling or EqualTiling.over(spread.box, strips_for(spread.n_points / _POINTS_PER_TILE))
         shape = IndexShape(tiling, spread)
-        with TableStore(points.sparkSession, path).commit() as draft:
+        with TableStore(points.sparkSession, path).commit(afresh=True) as draft:
             draft.properties["shape"] = astuple(shape)
             draft.replace(POINTS, shape.place(points), shape.layout)
             draft.replace(CATALOGUE, _catalogue_of(draft.read(POINTS)))

@@ -31,6 +31,7 @@ from tilewright.plans.joins import Sized, row_spread
 from tilewright.plans.scratch import materialize_with
 from tilewright.sources.filesystem import FileSystem
 
+_EMPTY = {"tables": {}, "properties": {}}
 _WHOLE_TABLE = ""
 _FOLDERS_PER_MERGE = 8
 # Parquet skips whole pages, so small ones let a read of a few keys pass over most of a sorted file.
@@ -202,7 +203,7 @@ class TableStore(Snapshot):
     """The newest commit under ``root``, which is empty if there is none yet."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, {"tables": {}, "properties": {}})
+        super().__init__(spark, root, copy.deepcopy(_EMPTY))
         self._files = FileSystem(spark, root)
         self._last_use: dict[str, int] = {}
         commits = f"{root}/commits"
@@ -212,12 +213,13 @@ class TableStore(Snapshot):
             self._state = json.loads(self._files.read_text(self._commit_file(self.version)))
 
     @contextmanager
-    def commit(self) -> Iterator[Draft]:
+    def commit(self, afresh: bool = False) -> Iterator[Draft]:
         """Publish everything written to the draft when the block ends, and nothing if it raises.
 
+        With ``afresh``, the draft starts without any tables or properties.
         Raises ``FileExistsError`` if another writer has committed since this store was opened.
         """
-        state = copy.deepcopy(self._state)
+        state = copy.deepcopy(_EMPTY if afresh else self._state)
         draft = Draft(self.spark, self.root, state)
         yield draft
         self._files.publish_text(self._commit_file(self.version + 1), json.dumps(state))
