@@ -89,21 +89,26 @@ class BatchEncoder:
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         tokenizer, lengths = self._shared.value
-        words = chunks.to_numpy(zero_copy_only=False).tolist()
-        ids = np.array(tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
-        return lists_from(ids, np.searchsorted(offsets_of(lengths[ids]), string_parts(chunks)[1]))
+        data, borders = string_parts(chunks)
+        # The library is faster on a few long inputs, so chunks stay joined wherever it parts them by itself.
+        kept_apart = np.setdiff1d(borders, chunk_offsets(data, borders[:0]))
+        inputs = strings_from(data, kept_apart).to_pylist()
+        ids = np.array(tokenizer.encode(inputs, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+        return lists_from(ids, np.searchsorted(offsets_of(lengths[ids]), borders))
 
 
-def encode_documents(documents: DataFrame, rank_file: str, offsets: bool = True) -> DataFrame:
+def encode_documents(documents: DataFrame, rank_file: str, offsets: bool = True, decode: bool = False) -> DataFrame:
     """Add ``token_ids`` for each whole text and, with ``offsets``, ``token_starts`` and ``token_ends``.
 
     Offsets count code points from 0, the end excluded. Tokens that share a character each cover all of it. Null and
     empty texts have no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row is encoded by itself, so
-    repeated rows agree and no rows give no rows.
+    repeated rows agree and no rows give no rows. Other columns stay, unless they bear the name of a result.
+
+    ``decode`` also adds the ``decoded_bytes`` of ``decode_tokens``, without a second Python worker for each task.
     """
     tokenizer = load_tokenizer(rank_file)
-    encoder = BatchEncoder(documents.sparkSession, tokenizer)
-    data, token_offsets = string_parts(token_bytes(tokenizer).fill_null(b" "))
+    encoder, table = BatchEncoder(documents.sparkSession, tokenizer), token_bytes(tokenizer)
+    data, token_offsets = string_parts(table.fill_null(b" "))
     opens_character = (data & 0xC0) != 0x80
     n_opened = np.diff(offsets_of(opens_character)[token_offsets]).astype(np.int32)
     n_touched = n_opened + ~opens_character[token_offsets[:-1]]
@@ -116,10 +121,14 @@ def encode_documents(documents: DataFrame, rank_file: str, offsets: bool = True)
             ends = (opened[1:] - np.repeat(opened[id_offsets[:-1]], np.diff(id_offsets))).astype(np.int32)
             result["token_starts"] = lists_from(ends - n_touched[ids], id_offsets)
             result["token_ends"] = lists_from(ends, id_offsets)
+        if decode:
+            result["decoded_bytes"] = _decoded(result["token_ids"], table)
         return result
 
-    names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-    return with_batch_columns(documents, encode, [text_or_empty()], ", ".join(f"{name} array<int>" for name in names))
+    fields = ["token_ids array<int>"]
+    fields += ["token_starts array<int>", "token_ends array<int>"] if offsets else []
+    fields += ["decoded_bytes binary"] if decode else []
+    return with_batch_columns(documents, encode, [text_or_empty()], ", ".join(fields))
 
 
 def decode_tokens(rows: DataFrame, rank_file: str) -> DataFrame:
@@ -129,19 +138,24 @@ def decode_tokens(rows: DataFrame, rank_file: str) -> DataFrame:
     tokens. A character cut off at either end of the array stays in the bytes and is U+FFFD in the text. A null array
     is empty. An array that holds null or an id without a token decodes to null.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(token_bytes(load_tokenizer(rank_file)))
+    table = token_bytes(load_tokenizer(rank_file))
 
     def decode(id_lists: pa.Array) -> dict[str, pa.Array]:
-        table, ids = shared.value, id_lists.flatten().fill_null(-1).to_numpy()
-        id_offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        data, token_offsets = string_parts(tokens.fill_null(b""))
-        decoded = strings_from(data, token_offsets[id_offsets], binary=True)
-        if tokens.null_count:
-            n_unknown = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[id_offsets])
-            decoded = pc.if_else(n_unknown == 0, decoded, None)
-        return {"decoded_bytes": decoded}
+        return {"decoded_bytes": _decoded(id_lists, table)}
 
     decoded = with_batch_columns(rows, decode, [F.col("token_ids")], "decoded_bytes binary")
     text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return decoded.drop("decoded_text").withColumn("decoded_text", text)
+
+
+def _decoded(id_lists: pa.Array, table: pa.Array) -> pa.Array:
+    """The joined bytes of each list of ids, given the ``token_bytes``."""
+    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    id_offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+    data, token_offsets = string_parts(tokens.fill_null(b""))
+    decoded = strings_from(data, token_offsets[id_offsets], binary=True)
+    if not tokens.null_count:
+        return decoded
+    n_unknown = np.diff(offsets_of(tokens.is_null().to_numpy(zero_copy_only=False))[id_offsets])
+    return pc.if_else(n_unknown == 0, decoded, None)

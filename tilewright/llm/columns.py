@@ -18,7 +18,7 @@ from tilewright.llm.arrays import runs_within
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
 # Work arrays are some tens of times the size of their text, so a task takes this much text at a time.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 
@@ -73,6 +73,8 @@ def with_batch_columns(
                 result = compute(*batch[run].flatten())
                 columns = [_as(field.type, result[field.name]) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # The worker outlives the task, and would hold on to its largest batch while it waits for the next.
+        pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(in_slices, result_type)
     return with_fields(rows, function(F.struct(*(value.alias(f"input{i}") for i, value in enumerate(inputs)))))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.llm.byte_bpe import decode_tokens, encode_documents
+from tilewright.llm.byte_bpe import encode_documents
 from tilewright.llm.columns import text_or_empty
 from tilewright.llm.jaccard_join import JaccardJoin
 from tilewright.llm.mixing import Mix, Recipe, Weights
@@ -172,15 +172,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_token_digests(documents: DataFrame) -> DataFrame:
     """Encode and decode. Adds ``token_ids``, ``n_tokens``, the ``encoded_chars`` they cover, and the two digests."""
     ids = F.col("token_ids")
-    encoded = encode_documents(documents, rank_file()).withColumns(
+    encoded = encode_documents(documents, rank_file(), decode=True).withColumns(
         {
             "n_tokens": F.size(ids).cast("bigint"),
             "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
+            "decoded_sha256": F.sha2("decoded_bytes", 256),
             "encoded_chars": F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)),
         }
     )
-    decoded = decode_tokens(encoded.drop("token_starts", "token_ends"), rank_file())
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded_bytes", 256)).drop("decoded_bytes", "decoded_text")
+    return encoded.drop("token_starts", "token_ends", "decoded_bytes")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
