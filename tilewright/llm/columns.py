@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tilewright.llm.arrays import runs_within
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 2 << 20
 # Work arrays are some tens of times the size of their text, so a task takes this much text at a time.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from tilewright.llm.arrays import runs_within
 
-_MAX_KEY_BYTES = 8 << 20
+_MAX_KEY_BYTES = 4 << 20
 _BYTES_PER_CALL = 1 << 14
 
 
