@@ -19,7 +19,8 @@ def test_the_window_reaches_the_scan_and_nothing_is_shuffled(plan_of):
 
 
 def test_an_indexed_window_also_pushes_down_its_tiles(plan_of):
-    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(tile_x", plan_of("range_query_indexed"))
+    [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of("range_query_indexed"))
+    assert "(tile_x," in pushed and "(tile_y," in pushed
 
 
 def test_nearest_points_are_found_without_a_full_sort(plan_of):
