@@ -35,16 +35,35 @@ def min_hashes(words: Words, shingle_words: int, n_values: int, seed: int) -> np
 
 def exact_jaccard(words: Words, shingle_words: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The similarity of pairs of texts that have words, with ``left`` in order. Shingles are compared, not hashes."""
-    shingles, offsets, n_distinct = _shingle_sets(words, shingle_words)
+    shingles, set_offsets, n_distinct = _shingle_sets(words, shingle_words)
+    deviations, offsets = _deviations(shingles, set_offsets, n_distinct)
     sizes, in_left, n_common = np.diff(offsets), np.zeros(n_distinct, bool), np.zeros(len(left), np.int64)
     texts, starts, n_pairs = np.unique(left, return_index=True, return_counts=True)
     for text, start, stop in zip(texts, starts, starts + n_pairs):
-        own, partners = shingles[offsets[text] : offsets[text + 1]], right[start:stop]
+        own, partners = deviations[offsets[text] : offsets[text + 1]], right[start:stop]
         in_left[own] = True
-        found = in_left[shingles[ranges(offsets[partners], sizes[partners])]]
+        found = in_left[deviations[ranges(offsets[partners], sizes[partners])]]
         n_common[start:stop] = list_sums(found, offsets_of(sizes[partners]), np.int32)
         in_left[own] = False
-    return n_common / (sizes[left] + sizes[right] - n_common)
+    set_sizes = np.diff(set_offsets)
+    total, n_unshared = set_sizes[left] + set_sizes[right], sizes[left] + sizes[right] - 2 * n_common
+    return (total - n_unshared) / (total + n_unshared)
+
+
+def _deviations(shingles: np.ndarray, offsets: np.ndarray, n_distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles in which each set differs from those that most sets hold, and their offsets.
+
+    Two sets differ in the same shingles as their deviations do, and among near copies these are far shorter.
+    """
+    n_texts = len(offsets) - 1
+    owners = np.repeat(np.arange(n_texts), np.diff(offsets))
+    is_usual = 2 * np.bincount(shingles, minlength=n_distinct) > n_texts
+    usual, conforms = np.flatnonzero(is_usual), is_usual[shingles]
+    lacks = np.ones((n_texts, len(usual)), bool)
+    lacks[owners[conforms], np.searchsorted(usual, shingles[conforms])] = False
+    lacking, lacked = np.nonzero(lacks)
+    owners, deviations = np.append(owners[~conforms], lacking), np.append(shingles[~conforms], usual[lacked])
+    return deviations[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=n_texts))
 
 
 def _shingle_sets(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray, int]:
