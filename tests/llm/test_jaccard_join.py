@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, assert_clutter_is_intact, documents, prose, with_clutter, words_of
 from tests.support import frame, rows_of
-from tilewright.llm import queries
+from tilewright.llm import jaccard_join, queries
 from tilewright.llm.jaccard_join import JaccardJoin, Similarity, Tiles, drop_near_duplicates
+from tilewright.llm.shingles import exact_jaccard
 from tilewright.llm.words import Words
 
 
@@ -68,6 +71,14 @@ def test_signatures_agree_as_often_as_the_texts_overlap():
     assert shares.mean() == pytest.approx(0.8, abs=0.01) and shares.std() == pytest.approx(0.0316, abs=0.005)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("aab"), min_size=1, max_size=40).map(" ".join), min_size=2, max_size=7))
+def test_exact_similarity_equals_that_of_sets(phrases):
+    left, right = np.triu_indices(len(phrases), 1)
+    expected = [len(a & b) / len(a | b) for a, b in itertools.combinations(map(shingles, phrases), 2)]
+    assert exact_jaccard(Words.of(pa.array(phrases)), 5, left, right).tolist() == expected
+
+
 def test_pruning_drops_unlike_pairs_and_spares_those_at_the_threshold():
     similarity = Similarity()
     assert similarity.posterior(0, 0) == pytest.approx(0.2) and similarity.posterior(1, 1) == pytest.approx(0.36)
@@ -86,6 +97,34 @@ def test_links_and_classes_equal_brute_force_across_many_tiles(spark, texts):
     assert rows_of(join.pairs()) == list(brute_force_links({doc_id: text for text, doc_id in first_with.items()}))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_crowds_lose_no_link_and_no_straggler(spark):
+    """Each straggler is linked to a single member of a crowd, and the distant texts share its buckets but no link."""
+    crowd = [altered(prose(0, 200), seed, 1 + seed % 2) for seed in range(150)]
+    other_crowd = [altered(prose(1), seed, 1) for seed in range(100)]
+    stragglers = [f"{text} {stretch(100 * number, 44)}" for number, text in enumerate(crowd[:20])]
+    distant = [altered(prose(0, 200), seed, 8) for seed in range(500, 520)]
+    texts = dict(enumerate([*stragglers, *distant, *crowd, *other_crowd, *crowd[:3], None, "", prose(2)]))
+    join, expected = JaccardJoin(documents(spark, texts.values()), Similarity(block_rows=8)), brute_force_classes(texts)
+    assert rows_of(join.groups()) == [row[:2] for row in expected]
+    assert rows_of(join.classes()) == expected
+    first_with = {text: doc_id for doc_id, text in reversed(texts.items())}
+    assert rows_of(join.pairs()) == list(brute_force_links({doc_id: text for text, doc_id in first_with.items()}))
+
+
+def test_grouping_a_crowd_moves_a_bounded_number_of_rows_per_text(spark, monkeypatch):
+    in_tiles, n_moved = jaccard_join._in_tiles, []
+
+    def counting(visitors, *arguments):
+        n_moved.append(visitors.count())
+        return in_tiles(visitors, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_in_tiles", counting)
+    crowd = documents(spark, [altered(prose(0), seed, 1) for seed in range(2000)])
+    assert rows_of(drop_near_duplicates(crowd, Similarity(block_rows=16)), "doc_id") == [(0,)]
+    assert sum(n_moved) < 20 * 2000
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     staying = [(1, prose(0), None, None), (3, "a", None, "x"), (4, None, None, None), (None, prose(0), None, None)]
     going = [staying[0], (2, altered(prose(0), 0, 1), "xx", "y"), (3, "b", None, "x")]
@@ -99,5 +138,5 @@ def test_no_documents_give_no_classes(spark):
 
 
 def test_near_duplicate_classes_equal_brute_force(spark, sample_tables):
-    given = {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()}
-    assert rows_of(queries.near_duplicate_classes(spark, sample_tables)) == brute_force_classes(given)
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()}
+    assert rows_of(queries.near_duplicate_classes(spark, sample_tables)) == brute_force_classes(texts)

@@ -9,6 +9,10 @@
 Pairs never become rows on the way. Both comparisons run in *tiles*: a large bucket or family of near copies is cut
 into blocks of bounded size, and a tile compares one block with itself or with one other. A tile reports one row per
 document, so a family of n near copies moves n * n / block size rows and spreads over as many tasks as it needs.
+
+A *crowd* of many thousands of near copies would meet again in every band. So each of its blocks is first compared with
+the next one only, which links most of it into one *core*, and the buckets skip the pairs within a core. Those pairs are
+compared once if links are counted or listed, and not at all if only the groups are wanted.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +41,8 @@ from tilewright.plans.scratch import materialize
 
 _VALUE_BYTES = 2
 _PAIRS_AT_ONCE = 1 << 16
+# Up to this many blocks in a bucket, comparing them all costs less than another pass over the texts.
+_CROWD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -137,7 +144,9 @@ class JaccardJoin:
                 F.first("signature").alias("signature"),
             )
         )
-        self._visits = Sized.store(_prune(_candidates(self._distinct, similarity), similarity))
+        candidates = _with_family_blocks(self._with_cores(_candidates(self._distinct, similarity)), similarity)
+        self._in_cores = candidates.where("core IS NOT NULL")
+        self._outer_visits = _prune(candidates, similarity)
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``, the lowest id that has the same text."""
@@ -152,13 +161,43 @@ class JaccardJoin:
             ends = np.sort(tiles.column("doc_id")[np.stack([left, right])], axis=0)
             return {"doc_id": ends[0], "other_id": ends[1], "jaccard": jaccard}
 
-        return self._verify(report, "doc_id bigint, other_id bigint, jaccard double")
+        return self._verify(self._all_visits, report, "doc_id bigint, other_id bigint, jaccard double")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with ``class_id``, the lowest id that a chain of links leads to, and ``n_links``.
 
         ``n_links`` counts the other documents that reach the threshold with this one, copies included.
         """
+        return self._classes_from(self._leaders(self._all_visits))
+
+    def groups(self) -> DataFrame:
+        """Each ``doc_id`` with the ``class_id`` of ``classes``, at a cost that is linear in the size of a core.
+
+        No link is lost: a text outside a core is still compared with every text that shares a bucket with it.
+        """
+        settled = self._in_cores.selectExpr("doc_id", "core AS leader", "1L AS n_links")
+        return self._classes_from(self._leaders(Sized.store(self._outer_visits)).unionByName(settled)).drop("n_links")
+
+    @cached_property
+    def _all_visits(self) -> Sized:
+        return Sized.store(self._outer_visits.unionByName(_family_visits(self._in_cores, reach=F.col("n_blocks"))))
+
+    def _with_cores(self, candidates: DataFrame) -> DataFrame:
+        """Add ``core``, the lowest id of over a block of texts known to be linked, or null. A core is a ``family``."""
+        similarity = self._similarity
+        crowded = _crowded(candidates, similarity)
+        if crowded.isEmpty():
+            return candidates.withColumn("core", F.lit(None).cast("bigint"))
+        visits = _family_visits(_with_family_blocks(_as_families(crowded), similarity), reach=F.lit(1))
+        components = connected_components(self._leaders(Sized.store(visits)).select("doc_id", "leader")).rows
+        large = components.groupBy("component").count().where(F.col("count") > similarity.block_rows)
+        in_large = skew_safe_join(components, Sized.store(large), ["component"], "left_semi")
+        cores = Sized.store(in_large.selectExpr("node AS doc_id", "component AS core"))
+        family = F.expr("IF(core IS NULL, family, xxhash64(core))")
+        return materialize(skew_safe_join(candidates, cores, ["doc_id"], "left").withColumn("family", family))
+
+    def _leaders(self, visits: Sized) -> DataFrame:
+        """For each tile, every linked ``doc_id`` with the lowest id that it reaches there and its ``n_links`` there."""
 
         def report(tiles: Tiles, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
             ids, copies = tiles.column("doc_id"), tiles.column("n_copies")
@@ -167,7 +206,10 @@ class JaccardJoin:
             linked, leaders = (column.to_numpy() for column in next(propose_leaders([links])).columns)
             return {"doc_id": ids[linked], "leader": ids[leaders], "n_links": n_links[linked].astype(np.int64)}
 
-        reports = materialize(self._verify(report, "doc_id bigint, leader bigint, n_links bigint"))
+        return self._verify(visits, report, "doc_id bigint, leader bigint, n_links bigint")
+
+    def _classes_from(self, leaders: DataFrame) -> DataFrame:
+        reports = materialize(leaders)
         components = connected_components(reports.select("doc_id", "leader")).rows
         facts = reports.drop("leader").unionByName(
             components.selectExpr("node AS doc_id", "component"), allowMissingColumns=True
@@ -187,7 +229,7 @@ class JaccardJoin:
     def _for_all_documents(self, by_digest: DataFrame) -> DataFrame:
         return skew_safe_join(self._sketches.select("doc_id", "digest"), Sized.store(by_digest), ["digest"], "left")
 
-    def _verify(self, report: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
+    def _verify(self, visits: Sized, report: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
         """Send each text to the tiles where it has a surviving pair, and let ``report`` describe the true links."""
         similarity, least_matches = self._similarity, self._similarity.least_matches()
 
@@ -200,15 +242,15 @@ class JaccardJoin:
             if true.any():
                 yield pa.record_batch(report(tiles, left[true], right[true], jaccard[true]))
 
-        visitors = skew_safe_join(self._texts, self._visits, ["doc_id"])
+        visitors = skew_safe_join(self._texts, visits, ["doc_id"])
         return _in_tiles(visitors, [], ["doc_id", "n_copies", "text"], compare, schema)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all their columns, one row of the lowest id in each of ``JaccardJoin.classes``, and rows of no id."""
+    """Keep, with all their columns, one row of the lowest id in each of ``JaccardJoin.groups``, and rows of no id."""
     named = one_row_per_id(documents, "doc_id", text_or_empty())
-    classes = JaccardJoin(named, similarity).classes()
-    surplus = Sized.store(classes.where("doc_id != class_id").selectExpr("doc_id AS key"))
+    groups = JaccardJoin(named, similarity).groups()
+    surplus = Sized.store(groups.where("doc_id != class_id").selectExpr("doc_id AS key"))
     return look_up(named, F.col("doc_id"), surplus, "left_anti").union(documents.where(F.isnull("doc_id")))
 
 
@@ -224,9 +266,9 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share a bucket, each with these ``buckets`` and the ``text_block`` in which it is verified.
+    """The texts that share a bucket, each with these ``buckets``.
 
-    Texts whose lowest bucket mate is the same form a family, so most near copies meet in a single block.
+    Texts whose lowest bucket mate is the same form a ``family``, so most near copies meet in a single block.
     """
     width = similarity.band_size * _VALUE_BYTES
     keys = (f"xxhash64({i}, substring(signature, {i * width + 1}, {width}))" for i in range(similarity.n_bands))
@@ -238,39 +280,85 @@ def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("lowest").alias("family"), F.collect_list(F.struct("bucket", "size")).alias("buckets"))
     )
-    candidates = materialize(distinct.drop("digest").join(mates, "doc_id"))
+    return materialize(distinct.drop("digest").join(mates, "doc_id"))
+
+
+def _with_family_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``n_blocks`` that the texts of each ``family`` fill, and each text's own ``block_number``."""
     load = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / similarity.block_rows))
     large = candidates.groupBy("family").agg(F.ceil(F.sum(load)).alias("n_blocks")).where("n_blocks > 1")
-    text_block = F.xxhash64("family", _block_number(F.coalesce("n_blocks", F.lit(1))))
-    return skew_safe_join(candidates, Sized.store(large), ["family"], "left").select(
-        "doc_id", "n_copies", "signature", "buckets", text_block.alias("text_block")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    sized = skew_safe_join(candidates, Sized.store(large), ["family"], "left")
+    return sized.withColumns({"n_blocks": n_blocks, "block_number": _block_number(n_blocks)})
+
+
+def _family_visits(blocked: DataFrame, reach: Column) -> DataFrame:
+    """Give each text its ``block``, and as ``other_block`` each block of its family at most ``reach`` away."""
+    own = F.col("block_number")
+    within_reach = F.sequence(F.greatest(own - reach, F.lit(0)), F.least(own + reach, F.col("n_blocks") - 1))
+    return blocked.withColumn("visited", F.explode(within_reach)).selectExpr(
+        "doc_id", "n_copies", "xxhash64(family, block_number) AS block", "xxhash64(family, visited) AS other_block"
+    )
+
+
+def _crowded(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that lie in very large buckets, with the keys of these ``buckets``."""
+    large = F.filter("buckets", lambda bucket: bucket["size"] > _CROWD_BLOCKS * similarity.block_rows)["bucket"]
+    return candidates.select("doc_id", "n_copies", "n_bytes", large.alias("buckets")).where("size(buckets) > 0")
+
+
+def _as_families(crowded: DataFrame) -> DataFrame:
+    """Make one ``family`` of each crowd: the texts of large buckets that overlap."""
+    anchored = crowded.withColumn("node", F.array_min("buckets"))
+    crowds = connected_components(anchored.select("node", F.explode("buckets")))
+    return skew_safe_join(anchored, crowds, ["node"], "left").withColumn("family", F.coalesce("component", "node"))
+
+
+def _bucket_visits(candidates: DataFrame, block_rows: int) -> DataFrame:
+    """For each ``bucket`` of a text, its ``block`` there and each ``other_block`` that it has to meet.
+
+    In a bucket of several blocks, the members of the largest core are *settled*: their blocks never meet each other.
+    """
+    members = candidates.select("*", F.inline("buckets")).drop("buckets")
+    counts = members.where(F.isnotnull("core") & (F.col("size") > block_rows)).groupBy("bucket", "core").count()
+    largest = Sized.store(counts.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("largest")))
+    is_settled, n_settled = F.col("core") == F.col("largest.core"), F.coalesce("largest.count", F.lit(0))
+    n_open_blocks, n_settled_blocks = (F.ceil(n / block_rows) for n in (F.col("size") - n_settled, n_settled))
+    block = F.when(is_settled, n_open_blocks + _block_number(n_settled_blocks)).otherwise(_block_number(n_open_blocks))
+    n_visited = n_open_blocks + F.when(is_settled, 0).otherwise(n_settled_blocks)
+    return (
+        skew_safe_join(members, largest, ["bucket"], "left")
+        .where(n_open_blocks > 0)
+        .withColumns({"block": block, "other_block": F.explode(F.sequence(F.lit(0), n_visited - 1))})
     )
 
 
 def _prune(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare signatures by bucket. Gives each text its ``block`` and each ``other_block`` with a likely partner."""
+    """Compare signatures by bucket. Gives each text its ``block`` and each ``other_block`` with a likely partner.
+
+    Members of the same core do not count as partners.
+    """
     least_matches = similarity.least_matches()
 
     def compare(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         signatures = string_parts(tiles.members.field("signature"))[0].view(np.uint16).reshape(len(tiles.members), -1)
         ids, first_seen, texts = np.unique(tiles.column("doc_id"), return_index=True, return_inverse=True)
         block_names, blocks = np.unique(tiles.column("text_block"), return_inverse=True)
-        visits = [
-            np.unique(texts[np.concatenate(ends)] * len(block_names) + blocks[np.concatenate(ends[::-1])])
-            for ends in tiles.survivors(signatures, similarity.look_size, least_matches)
-        ]
+        parties, visits = tiles.column("party"), []
+        for left, right in tiles.survivors(signatures, similarity.look_size, least_matches):
+            ends = np.stack([left, right])[:, parties[left] != parties[right]]
+            visits.append(np.unique(texts[ends] * len(block_names) + blocks[ends[::-1]]))
         visitor, visited = np.divmod(np.unique(np.concatenate(visits)), len(block_names))
         member = first_seen[visitor]
         columns = [ids[visitor], tiles.column("n_copies")[member], block_names[blocks[member]], block_names[visited]]
         yield pa.record_batch(columns, names=["doc_id", "n_copies", "block", "other_block"])
 
-    n_blocks = F.ceil(F.col("size") / similarity.block_rows)
-    visitors = candidates.select("*", F.inline("buckets")).withColumns(
-        {"block": _block_number(n_blocks), "other_block": F.explode(F.sequence(F.lit(0), n_blocks - 1))}
+    named = candidates.withColumns(
+        {"text_block": F.xxhash64("family", "block_number"), "party": F.coalesce("core", "doc_id")}
     )
     schema = "doc_id bigint, n_copies bigint, block bigint, other_block bigint"
-    fields = ["doc_id", "n_copies", "text_block", "signature"]
-    return _in_tiles(visitors, ["bucket"], fields, compare, schema).distinct()
+    fields = ["doc_id", "n_copies", "party", "text_block", "signature"]
+    return _in_tiles(_bucket_visits(named, similarity.block_rows), ["bucket"], fields, compare, schema).distinct()
 
 
 def _block_number(n_blocks: Column) -> Column:
