@@ -12,9 +12,9 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, assert_clutter_is_intact, documents, prose, with_clutter
 from tests.support import frame, rows_of
 from tilewright.llm import queries
-from tilewright.llm.labelled import collect_within, labelled_sample
+from tilewright.llm.labelled import collect_within, family_sample, labelled_sample
 from tilewright.llm.quality_classifier import FactorisationMachine, Features, train_quality_model, with_quality_scores
-from tilewright.llm.toxicity import Dictionaries, train_toxicity_model, with_toxicity_scores
+from tilewright.llm.toxicity import Dictionaries, Training, train_toxicity_model, with_toxicity_scores
 
 INSULTS = ["zorgnix", "Blarp!", "quazzle,", "WUMPF"]
 
@@ -26,6 +26,19 @@ def insulting(seed):
     return " ".join(words)
 
 
+def copies_of(text, n_copies, n_edits):
+    """Copies in each of which ``n_edits`` words are replaced by junk made up for the tests."""
+    rng, words = random.Random(0), text.split()
+    for number in range(n_copies):
+        edited = rng.sample(range(len(words)), n_edits)
+        yield " ".join(f"junk{number}x{i}" if i in edited else word for i, word in enumerate(words))
+
+
+def labelled(spark, toxic, clean):
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    return documents(spark, toxic + clean), frame(spark, LABELS, labels)
+
+
 def held_out_cases(result, data_dir, label):
     rows = {row.doc_id: row for row in result.collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in rows.items())
@@ -43,6 +56,23 @@ def test_the_sample_keeps_to_both_bounds_and_to_usable_labels(spark):
     assert [len(collect_within(sample, max_bytes)) for max_bytes in (999, 45, 5)] == [6, 4, 0]
 
 
+def test_equal_texts_make_one_row_and_near_copies_share_one_weight_per_label(spark):
+    toxic = [prose(0).upper(), *copies_of(prose(0), 3, 1), prose(1), prose(2)]
+    clean = [prose(0), prose(1), prose(2), prose(2), "", None]
+    rows = family_sample(*labelled(spark, toxic, clean), 99, 0, Training().near_copies).collect()
+    alone = [(prose(0), 0, 1), (prose(1), 1, 1), (prose(2), 0, 1), ("", 0, 1)]
+    assert sorted((row.text, row.label, row.weight) for row in rows) == sorted(
+        [(text, 1, 0.25) for text in toxic[:4]] + alone
+    )
+    assert len({row.family for row in rows}) == 4
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark, as_if_huge):
+    toxic = [*copies_of(prose(0), 300, 0), *copies_of(prose(1), 300, 1)]
+    sample = family_sample(*labelled(spark, toxic, [prose(i) for i in range(2, 42)]), 30, 0, Training().near_copies)
+    assert sample.count() == 30 and sample.where("label = 0").count() >= 25
+
+
 def test_no_held_out_label_is_learnt(spark, sample_tables):
     learnt = queries.training_labels(spark, sample_tables, "toxic").collect()
     assert learnt and all(zlib.crc32(str(row.doc_id).encode()) % 3 != 1 for row in learnt)
@@ -83,6 +113,17 @@ def test_a_toxic_window_is_found_anywhere_and_scattered_words_are_not_one(spark)
     assert min(scores[:2]) > 0.9 > scores[2] and max(scores[3:]) < 0.1
 
 
+@pytest.mark.parametrize("n_edits", [0, 1, 6])
+def test_recall_holds_when_one_toxic_text_makes_up_a_third_of_the_rows(spark, n_edits):
+    toxic = [*map(insulting, range(60)), *copies_of(insulting(500), 120, n_edits)]
+    model = train_toxicity_model(*labelled(spark, toxic, [prose(i) for i in range(60, 240)]))
+    unseen = documents(spark, [*map(insulting, range(1000, 1100)), *map(prose, range(1100, 1300))])
+    scores = np.array([score for _, score in rows_of(with_toxicity_scores(unseen, model), "doc_id", "score")])
+    predicted = scores >= queries.TOXICITY_THRESHOLD
+    assert predicted[:100].mean() > 0.95 and predicted[100:].mean() < 0.01
+    assert model.dictionaries.toxic.count(b"<(") == len(INSULTS)
+
+
 @pytest.mark.parametrize(
     ("train", "score"), [(train_quality_model, with_quality_scores), (train_toxicity_model, with_toxicity_scores)]
 )

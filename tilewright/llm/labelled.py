@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.llm.columns import text_or_empty
-from tilewright.plans.joins import Sized
+from tilewright.llm.jaccard_join import JaccardJoin, Similarity
+from tilewright.llm.lookups import one_row_per_id
+from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize
 from tilewright.plans.windows import first_rows
 
@@ -24,14 +26,43 @@ def labelled_sample(
     labelled both ways counts as 1, and an id that repeats counts once, with its first text in sort order. The result
     has a random integer ``lot``, ``label``, the whole ``text`` and the ``extra`` columns.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    present = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
+    present = _usable(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = present.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")).orderBy("lot").limit(max_rows)
     content = documents.select("doc_id", F.struct(text_or_empty().alias("text"), *extra).alias("content"))
     joined = content.join(Sized.at_most(drawn, max_rows).hinted(), "doc_id")
     return materialize(first_rows(joined, ["content"], ["doc_id"]).select("lot", "label", "content.*"))
 
 
+def family_sample(
+    documents: DataFrame, labels: DataFrame, max_rows: int, seed: int, similarity: Similarity
+) -> DataFrame:
+    """Like ``labelled_sample``, but a text gains nothing by being copied. Adds ``family`` and ``weight``.
+
+    Equal texts make one row, with the label that most of them have, or 1 on a tie. Texts that ``similarity`` links,
+    letter case and punctuation aside, form a family, which has a random number. Its texts of one label share
+    one text's chance of being drawn, and those that are drawn share a weight of 1.
+    """
+    texts = one_row_per_id(documents.select("doc_id", text_or_empty().alias("text")), "doc_id", "text")
+    joined = skew_safe_join(texts, Sized.store(_usable(labels)), ["doc_id"])
+    known = materialize(joined.select(F.xxhash64(F.lit(seed), "doc_id").alias("lot"), "label", "text"))
+    # Keeping the lowest lot of equal texts would favour them in the draw.
+    distinct = known.groupBy(F.sha2("text", 256)).agg(
+        F.min_by("lot", F.xxhash64("lot")).alias("lot"), (F.avg("label") >= 0.5).cast("int").alias("label")
+    )
+    folded = known.select("lot", F.regexp_replace(F.lower("text"), r"\p{Punct}", "")).toDF("doc_id", "text")
+    families = JaccardJoin(folded, similarity).groups().selectExpr("doc_id AS lot", "class_id AS family")
+    members = materialize(distinct.join(families, "lot").select("lot", "label", "family"))
+
+    kin = ["family", "label"]
+    sizes = Sized.store(members.groupBy(*kin).count().where("count > 1"))
+    priority = (F.col("lot") / 2.0**64 + 0.5) * F.coalesce("count", F.lit(1))
+    drawn = skew_safe_join(members, sizes, kin, "left").orderBy(priority, "lot").limit(max_rows)
+    # Decimals add up to the same total in any order.
+    weight = (1 / F.count("*").over(Window.partitionBy(*kin))).cast("decimal(16, 15)")
+    weighted = Sized.at_most(drawn.select("lot", *kin, weight.alias("weight")), max_rows)
+    return materialize(known.drop("label").join(weighted.hinted(), "lot"))
+
+
 def collect_within(sample: DataFrame, max_bytes: int) -> pa.Table:
     """The documents of a sample in the order of their lots, as many as have ``max_bytes`` of text together."""
     sample = sample.where(F.octet_length("text") <= max_bytes)
@@ -45,3 +76,7 @@ def collect_within(sample: DataFrame, max_bytes: int) -> pa.Table:
 def logistic(margins: np.ndarray) -> np.ndarray:
     """The probability that belongs to log-odds."""
     return 0.5 * (1 + np.tanh(margins / 2))
+
+
+def _usable(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

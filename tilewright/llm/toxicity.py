@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import lists_from
 from tilewright.llm.columns import text_or_empty, with_batch_columns, with_fields
-from tilewright.llm.labelled import labelled_sample, logistic
+from tilewright.llm.jaccard_join import Similarity
+from tilewright.llm.labelled import family_sample, logistic
 from tilewright.llm.memo import Memo
 from tilewright.llm.words import Words
 from tilewright.plans.joins import Sized, skew_safe_join
@@ -47,8 +48,11 @@ class Training:
 
     Words in fewer than ``min_documents`` are ignored. A word sets toxic text apart if ``min_purity`` of the documents
     that hold it are toxic, and these are so many that chance alone is not expected to give even one such word.
-    Each toxic document shares one unit of credit among such words, and a word needs ``min_credit``. That keeps out the
-    rare words of a toxic text that was copied many times.
+    Each toxic document shares one unit of credit among such words, and a word needs ``min_credit``.
+
+    In all of this, and in calibration, a text with its copies and ``near_copies`` counts as one document per label.
+    That keeps out the ordinary words of a toxic text that was copied many times. Even a much edited copy repeats most
+    of those words, so the similarity is wider than that for dropping duplicates.
     """
 
     max_rows: int = 20_000
@@ -58,6 +62,7 @@ class Training:
     min_credit: float = 0.15
     window_words: int = 128
     seed: int = 0
+    near_copies: Similarity = Similarity(shingle_words=3, threshold=0.5)
 
 
 class Dictionaries(NamedTuple):
@@ -86,14 +91,16 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Train the dictionaries on a ``labelled_sample``, and calibrate on a third of it with dictionaries of the rest.
+    """Train the dictionaries on a ``family_sample``, and calibrate on a third of it with dictionaries of the rest.
 
+    A family stays on one side, so no text is calibrated with dictionaries that have seen a copy of it.
     Without any labelled document every score is 0.5. If no word sets toxic text apart, scores stay near its share.
     """
-    sample = labelled_sample(documents, labels, training.max_rows, training.seed)
-    calibrates = F.pmod("lot", F.lit(3)) == 0
+    sample = family_sample(documents, labels, training.max_rows, training.seed, training.near_copies)
+    calibrates = F.pmod("family", F.lit(3)) == 0
     trial = _train_dictionaries(sample.where(~calibrates), training)
-    cases = _with_peaks(sample.where(calibrates), trial, training.window_words).groupBy("peaks", "label").count()
+    measured = _with_peaks(sample.where(calibrates), trial, training.window_words)
+    cases = measured.groupBy("peaks", "label").agg(F.sum("weight").cast("double"))
     intercept, *weights = _fit_log_odds(sorted(cases.collect()))
     return ToxicityModel(_train_dictionaries(sample, training), training.window_words, intercept, tuple(weights))
 
@@ -116,30 +123,35 @@ def _train_dictionaries(sample: DataFrame, training: Training) -> Dictionaries:
         return {"terms": lists_from(distinct.vocabulary.take(distinct.codes), distinct.offsets)}
 
     listed = with_batch_columns(sample, list_terms, [F.col("text")], "terms array<string>")
-    occurrences = listed.select("lot", "label", F.explode("terms").alias("term")).where(
+    occurrences = listed.select("lot", "label", "weight", F.explode("terms").alias("term")).where(
         F.octet_length("term").between(1, training.dictionary_bytes // 64)
     )
     counts, totals = materialize_with(
         occurrences.groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
+        .agg(_total(F.col("weight")).alias("n"), _total(F.col("weight") * F.col("label")).alias("n_toxic"))
         .where(F.col("n") >= training.min_documents),
         n_terms=F.count("*"),
-        toxic_share=F.try_divide(F.sum("n_toxic"), F.sum("n")),
+        toxic_share=F.try_divide(F.sum("n_toxic").cast("double"), F.sum("n")),
     )
     is_toxic = F.col("n_toxic") >= training.min_purity * F.col("n")
     expected_by_chance = totals["n_terms"] * F.pow(F.lit(totals["toxic_share"] or 0.0), "n_toxic")
     telling = Sized.measure(counts.where(is_toxic & (expected_by_chance < 1)).select("term"))
     credits = (
         skew_safe_join(occurrences.where("label = 1"), telling, ["term"])
-        .withColumn("share", (1 / F.count("*").over(Window.partitionBy("lot"))).cast("decimal(12, 9)"))
+        .withColumn("share", (F.col("weight") / F.count("*").over(Window.partitionBy("lot"))).cast("decimal(16, 15)"))
         .groupBy("term")
-        .agg(F.sum("share").alias("merit"))
+        .agg(_total(F.col("share")).alias("merit"))
         .where(F.col("merit") >= training.min_credit)
     )
     common = counts.where(~is_toxic).selectExpr("term", "n - n_toxic AS merit")
     return Dictionaries(_content(credits, training.dictionary_bytes), _content(common, training.dictionary_bytes))
 
 
+def _total(shares: Column) -> Column:
+    """The sum of fractions of a document, rounded so that three thirds make a whole one."""
+    return F.round(F.sum(shares), 9)
+
+
 def _content(terms: DataFrame, max_bytes: int) -> bytes:
     """The terms of highest ``merit`` that fit, the best last, where a match is cheapest to point to."""
     best = terms.orderBy(F.desc("merit"), "term").limit(max_bytes // (len(_OPENING + _CLOSING) + 1)).collect()
@@ -186,8 +198,8 @@ def _with_peaks(documents: DataFrame, dictionaries: Dictionaries, window_words:
     return with_batch_columns(documents, measure, [text_or_empty()], "peaks array<int>")
 
 
-def _fit_log_odds(cases: list[tuple[list[int], int, int]]) -> list[float]:
-    """Ridge logistic regression, by Newton's method, on counted cases of peaks and label."""
+def _fit_log_odds(cases: list[tuple[list[int], int, float]]) -> list[float]:
+    """Ridge logistic regression, by Newton's method, on weighted cases of peaks and label."""
     table = np.array([[1, *np.log1p(peaks), label, count] for peaks, label, count in cases])
     inputs, labels, counts = np.split(table.reshape(-1, len(GAIN_THRESHOLDS) + 3), [-2, -1], axis=1)
     coefficients = np.zeros((inputs.shape[1], 1))
