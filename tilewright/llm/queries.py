@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as functions of ``(spark, data_dir)`` over whole Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
+``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and ``pages`` (page_id, url).
 """
 
 from __future__ import annotations
@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.byte_bpe import encode_documents
 from tilewright.llm.columns import text_or_empty
+from tilewright.llm.hamming_join import Hamming
 from tilewright.llm.jaccard_join import JaccardJoin
+from tilewright.llm.lexical_search import Ranking, search_documents
 from tilewright.llm.mixing import Mix, Recipe, Weights
 from tilewright.llm.quality_classifier import train_quality_model, with_quality_scores
 from tilewright.llm.quality_rules import with_text_statistics, with_verdicts
 from tilewright.llm.sharding import write_shards
+from tilewright.llm.simhash import SimHashJoin
 from tilewright.llm.top_k_search import quantized_vectors, top_k_search
 from tilewright.llm.toxicity import train_toxicity_model, with_toxicity_scores
 from tilewright.llm.url_filter import judge_urls
+from tilewright.llm.whitening import fit_whitening, is_usable, with_whitened
+from tilewright.plans.expressions import with_columns_once
 from tilewright.plans.scratch import materialize, scratch_folder
 from tilewright.sources.tables import table_path
 
@@ -187,3 +192,59 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of the bytes that they decode to."""
     digests = with_token_digests(read_corpus_table(spark, data_dir, "documents"))
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "encoded_chars")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/256, on the four leading components of the ``n`` distinct ones, at variance 1.
+
+    ``deviation`` is n² times the vector's squared distance from their mean. It is exact, or null beyond 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = embeddings.selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS steps")
+    model = fit_whitening(vectors, "steps", n_components=4)
+
+    n, sums = F.lit(model.n_rows).cast("bigint"), F.lit(model.sums.tolist()).cast("array<bigint>")
+    gaps = F.zip_with("steps", sums, lambda own, total: F.try_subtract(F.try_multiply(n, F.nvl(own, F.lit(0))), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = with_columns_once(with_whitened(vectors, "steps", model), deviation=deviation)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which are the first to check for leaks."""
+    items, documents = (read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return search_documents(items, documents, k=10, ranking=Ranking(k1_tenths=8, b_percent=90))
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                           '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+BENCHMARK_MATCHES_SQL = f"""
+    WITH sought AS (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark),
+    postings AS (
+        SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+               count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY doc_id, term
+    ), corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+    scored AS (
+        SELECT item_id, doc_id,
+               sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+                   * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms))))::BIGINT AS score
+        FROM sought JOIN postings USING (term), corpus GROUP BY item_id, doc_id
+    )
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and the lowest id that links of up to two bits lead to."""
+    join = SimHashJoin(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, hamming=Hamming(max_distance=2))
+    return join.components().withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
