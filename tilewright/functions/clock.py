@@ -12,6 +12,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Counting from here makes every real time positive, which Spark's watermarks rely on.
+_ORIGIN = "TIMESTAMP_NTZ '0000-01-01'"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -56,6 +59,16 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("bigint")
 
 
+def micros_of(ts: str) -> Column:
+    """A time as the exact number of microseconds since the start of year 0."""
+    return F.expr(f"CAST(CAST(`{ts}` - {_ORIGIN} AS DECIMAL(19, 6)) * 1000000 AS BIGINT)")
+
+
+def instant_of(ts: str) -> Column:
+    """A stand-in of type ``timestamp``, as streams need it, that has the same order and differences as the times."""
+    return F.timestamp_micros(micros_of(ts))
+
+
 def month_start(ts: str) -> Column:
     """The first date of the month that a time is in."""
     return F.trunc(F.col(ts).cast("date"), "month")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
+_CURVE_BITS = 30
+
 
 @dataclass(frozen=True)
 class Box:
@@ -130,3 +132,16 @@ def snapped(name: str, step: float) -> Column:
     """The multiple of ``step``, a power of two, nearest to a coordinate of any magnitude."""
     value = F.col(name)
     return F.when(F.abs(value) < step * 2.0**52, F.rint(value / step) * step).otherwise(value)
+
+
+def hilbert_index(focus: Box) -> Column:
+    """A point's place along a Hilbert curve that covers the whole plane, and is finest around the ``focus``."""
+    scale = max(focus.xmax / 2 - focus.xmin / 2, focus.ymax / 2 - focus.ymin / 2) or 1.0
+    centre = {"x": focus.xmin / 2 + focus.xmax / 2, "y": focus.ymin / 2 + focus.ymax / 2}
+    u, v = (f"floor((atan(({a} - {c!r}D) / {scale!r}D) / 4 + 0.5D) * {1 << _CURVE_BITS})" for a, c in centre.items())
+    # In the two lower quarters the curve is turned, which swaps the axes, and in the last one also mirrored.
+    quarter = "(3 * getbit(s.u, bit)) ^ getbit(s.v, bit)"
+    turned = "IF(getbit(s.v, bit) = 1, s.{0}, IF(getbit(s.u, bit) = 1, ~s.{1}, s.{1})) AS {0}"
+    step = f"struct({turned.format('u', 'v')}, {turned.format('v', 'u')}, s.place * 4 + ({quarter}) AS place)"
+    start = f"struct({u} AS u, {v} AS v, 0L AS place)"
+    return F.expr(f"aggregate(sequence({_CURVE_BITS - 1}, 0), {start}, (s, bit) -> {step}, s -> s.place)")

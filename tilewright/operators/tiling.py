@@ -264,6 +264,14 @@ class EdgeTiling(Tiling):
         y_cuts = [cut for box in boxes for cut in (box.ymin, math.nextafter(box.ymax, math.inf))]
         return cls(x_cuts, y_cuts)
 
+    def tile_bounds(self) -> dict[str, Column]:
+        """The ``x_from``, ``x_to``, ``y_from`` and ``y_to`` of a row's tile, which are infinite where unbounded."""
+        bounds = {}
+        for axis, cuts in (("x", self.x_cuts), ("y", self.y_cuts)):
+            lines, tile = _double_array([-math.inf, *_distinct_cuts(cuts), math.inf]), F.col(f"tile_{axis}")
+            bounds |= {f"{axis}_from": F.get(lines, tile), f"{axis}_to": F.get(lines, tile + 1)}
+        return bounds
+
     def _with_corner_tiles(self, rects: DataFrame) -> DataFrame:
         strips = self._with_strips(rects.select(*BOUNDS), first_x="xmin", last_x="xmax")
         return self._with_tiles_in_strip(strips, first_y="ymin", last_y="ymax")

@@ -6,7 +6,7 @@ Spark's own size estimates ignore ``explode``, which is how most join sides here
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -66,13 +66,19 @@ class Sized:
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes in a broadcast."""
-    size = F.lit(FIELD_BYTES * (1 + len(rows.columns))).cast("bigint")
-    for field in rows.schema:
+    return _struct_bytes(rows.schema, F.col)
+
+
+def _struct_bytes(schema: T.StructType, value_of: Callable[[str], Column]) -> Column:
+    size = F.lit(FIELD_BYTES * (1 + len(schema))).cast("bigint")
+    for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size += F.coalesce(F.octet_length(value_of(field.name)), F.lit(0))
+        elif isinstance(field.dataType, T.StructType):
+            size += _struct_bytes(field.dataType, value_of(field.name).getField)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType)):
             # A nested number takes at least two characters as text, and eight bytes in memory.
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)).cast("bigint") * 4
+            size += F.coalesce(F.octet_length(F.to_json(value_of(field.name))), F.lit(0)).cast("bigint") * 4
     return size
 
 

@@ -47,6 +47,35 @@ def with_running_total(rows: DataFrame, position: str, value: str, result: str)
     return rows.join(offsets, "_stretch").withColumn(result, F.col("_offset") + within).drop("_stretch", "_offset")
 
 
+def with_totals_in_order(rows: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+    """Add the named running totals over all rows, each row included. Rows that tie in ``order`` come in any order.
+
+    The rows are cut into ranges of equal size, even through a tie, and only one total per range is gathered.
+    """
+    tied = rows.withColumns({**values, "_tie": row_spread(rows)})
+    ranges = materialize(tied.repartitionByRange(*order, "_tie").withColumn("_range", F.spark_partition_id()))
+    before = [F.sum(F.sum(name)).over(Window.orderBy("_range")) - F.sum(name) for name in values]
+    offsets = ranges.groupBy("_range").agg(F.array(*before).alias("_before"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.withColumns({name: F.sum(name).over(so_far) for name in values})
+        .join(Sized.at_most(offsets, shuffle_width(rows.sparkSession), 2 + len(values)).hinted(), "_range")
+        .withColumns({name: F.col(name) + F.col("_before")[i] for i, name in enumerate(values)})
+        .drop("_range", "_tie", "_before")
+    )
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], result: str) -> Sized:
+    """Number all rows from 0 in an ``order`` without ties. Only one count per task is gathered."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    within_range = {"_range": F.spark_partition_id(), result: F.monotonically_increasing_id()}
+    stored = Sized.store(in_order.withColumns(within_range))
+    shift = F.sum(F.count("*")).over(Window.orderBy("_range")) - 1 - F.max(result)
+    shifts = Sized.at_most(stored.rows.groupBy("_range").agg(shift.alias("_shift")), shuffle_width(rows.sparkSession))
+    numbered = stored.rows.join(shifts.hinted(), "_range").withColumn(result, F.col(result) + F.col("_shift"))
+    return stored.narrowed(numbered.drop("_range", "_shift"))
+
+
 def exact_medians(rows: DataFrame, by: str, value: str, step: int) -> DataFrame:
     """The ``median`` of integers in each group, where that of an even number is the mean of the middle two.
 

@@ -6,7 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Sessions are then merged before the shuffle too, so a key with very many events sends few rows to its one task.
+SESSION_WINDOW_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# Spark's own limit of 64 MB lets batches of long texts fill the memory of the Python workers.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 RECOMMENDED_SETTINGS = {
+    **SESSION_WINDOW_SETTINGS,
+    **ARROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,3 +34,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session of the same application with some settings changed. The given one stays as it is."""
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for key, value in [*inherited, *settings.items()]:
+        own.conf.set(key, value)
+    return own
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session that was started elsewhere those of the settings that it has not chosen itself."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
