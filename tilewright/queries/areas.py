@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilewright.operators import areas, overlap
 from tilewright.operators.containment import count_in_rects
+from tilewright.operators.coverage import covered_areas
 from tilewright.operators.nearest import nearest_rects_from_outside
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
@@ -130,3 +131,26 @@ SELECT from_zone, to_zone, count(*) AS n_trips,
 FROM (SELECT {_zone_sql('pickup')} AS from_zone, {_zone_sql('dropoff')} AS to_zone, passengers FROM taxi_trips)
 GROUP BY from_zone, to_zone
 """
+
+
+def postal_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground that each postal code's areas cover together, and how much of it no other code covers."""
+    return covered_areas(inputs.postal_areas(spark, data_dir, "postal_code"), "postal_code")
+
+
+POSTAL_CODE_COVERAGE_SQL = f"""
+WITH {sql.AREAS},
+slabs AS (
+    SELECT x AS x_from, lead(x) OVER (ORDER BY x) AS x_to FROM (SELECT DISTINCT unnest([xmin, xmax]) AS x FROM rects)),
+strips AS (SELECT x_from, x_to, postal_code, ymin, ymax FROM slabs JOIN rects ON xmin <= x_from AND x_to <= xmax),
+cells AS (
+    SELECT x_from, y AS y_from, lead(y) OVER (PARTITION BY x_from ORDER BY y) AS y_to
+    FROM (SELECT DISTINCT x_from, unnest([ymin, ymax]) AS y FROM strips)),
+claims AS (
+    SELECT postal_code, max((x_to - x_from) * (y_to - y_from)) AS area,
+           count(*) OVER (PARTITION BY x_from, y_from) AS n_codes
+    FROM cells JOIN strips USING (x_from) WHERE ymin <= y_from AND y_to <= ymax GROUP BY postal_code, x_from, y_from)
+SELECT postal_code, count(*) FILTER (n_codes = 0) AS n_rects, sum(area) AS covered_area,
+       sum(if(n_codes = 1, area, 0)) AS exclusive_area
+FROM (FROM claims UNION ALL SELECT postal_code, 0, 0 FROM rects) GROUP BY postal_code
+"""
