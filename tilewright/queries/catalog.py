@@ -13,6 +13,7 @@ from tilewright.queries import (
     cubes,
     demand,
     files,
+    fleet,
     hotspots,
     joins,
     neighbors,
@@ -23,7 +24,7 @@ from tilewright.queries import (
     updates,
 )
 
-_TOPICS = (files, ranges, neighbors, tiles, joins, areas, cubes, hotspots, statistics, demand, updates, streams)
+_TOPICS = (files, ranges, neighbors, tiles, joins, areas, cubes, hotspots, statistics, demand, fleet, updates, streams)
 
 
 @dataclass(frozen=True)
