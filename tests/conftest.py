@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tests import made_up_tables
 from tests.support import database, settings
-from tilewright.operators.patches import PATCH_ROWS_SETTING
 from tilewright.plans.joins import BROADCAST_BYTES_SETTING
 from tilewright.session import build_session
 
@@ -60,6 +59,6 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones: no broadcasts, and many patches."""
-    with settings(spark, {BROADCAST_BYTES_SETTING: "-1", PATCH_ROWS_SETTING: "16"}):
+    """Make small inputs take the paths of huge ones: no broadcasts."""
+    with settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
         yield

@@ -1,4 +1,8 @@
-"""The in-task searches against brute force, on inputs that Hypothesis makes up."""
+"""The in-task steps against brute force, on inputs that Hypothesis makes up."""
+
+import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,99 +10,66 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import hull_of, lowest_connected
+from tilewright.kernels.box_scores import best_in_band, shuffled_counts
+from tilewright.kernels.hull_corners import keep_corners
 from tilewright.kernels.leaders import propose_leaders
-from tilewright.kernels.searches import PLANE, LabelsWithinReach, Nearest, Space, WeightWithinReach
-
-# Squares of the largest doubles overflow to infinity, here just as in the brute-force versions.
-pytestmark = pytest.mark.filterwarnings("ignore:overflow encountered")
 
-coordinates = st.integers(-4, 4).map(float) | st.floats(-9, 9) | st.floats(allow_nan=False, allow_infinity=False)
-positions = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=80)
 thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
-def table(points, key, **constants):
-    x, y = map(list, zip(*points))
-    repeated = {name: [value] * len(x) for name, value in constants.items()}
-    return pa.table({key: range(len(x)), "x": x, "y": y, **repeated})
-
-
-def distance2(a, b):
-    return (a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1])
-
-
 def as_rows(found):
     return sorted(zip(*found.to_pydict().values()))
 
 
-def ranked(probe, candidates, k):
-    return [(probe, site, rank, distance) for rank, (distance, site) in enumerate(sorted(candidates)[:k], 1)]
-
-
 @thorough
-@given(positions, positions, st.integers(1, 12))
-def test_nearest(probes, sites, k):
-    found = Nearest(PLANE, ["p"], ["s"]).in_patch(table(probes, "p", _k=k, _bound=np.inf), table(sites, "s"))
-    expected = [ranked(i, [(distance2(p, s), j) for j, s in enumerate(sites)], k) for i, p in enumerate(probes)]
-    assert as_rows(found) == sorted(sum(expected, []))
-
-
-@thorough
-@given(positions, st.integers(1, 4))
-def test_nearest_other(points, k):
-    found = Nearest(PLANE, ["p"], ["s"], True).in_patch(table(points, "p", _k=k, _bound=np.inf), table(points, "s"))
-    others = [[(distance2(p, s), j) for j, s in enumerate(points) if j != i] for i, p in enumerate(points)]
-    expected = [ranked(i, candidates, k) for i, candidates in enumerate(others)]
-    assert as_rows(found) == sorted(sum(expected, []))
-
-
-@thorough
-@given(positions, positions, positions)
-def test_nearest_rectangle(probes, corners, other_corners):
-    rects = [(*np.minimum(a, b).tolist(), *np.maximum(a, b).tolist()) for a, b in zip(corners, other_corners)]
-    sites = pa.table({"s": range(len(rects)), **dict(zip("abcd", map(list, zip(*rects))))})
-    search = Nearest(Space(("x", "y"), ("a", "b"), ("c", "d")), ["p"], ["s"])
-    expected = []
-    for i, (x, y) in enumerate(probes):
-        closest = [(min(max(x, a), c), min(max(y, b), d)) for a, b, c, d in rects]
-        expected += ranked(i, [(distance2((x, y), position), j) for j, position in enumerate(closest)], 2)
-    assert as_rows(search.in_patch(table(probes, "p", _k=2, _bound=np.inf), sites)) == sorted(expected)
-
-
-@thorough
-@given(positions, positions, st.sampled_from([0.0, 1.0, 5.0]))
-def test_weight_within_reach(probes, sites, radius):
-    found = WeightWithinReach(radius).in_patch(table(probes, "seeker"), table(sites, "s", _weight=2))
-    totals = [(i, 2 * sum(distance2(p, s) <= radius * radius for s in sites)) for i, p in enumerate(probes)]
-    assert as_rows(found) == [row for row in totals if row[1]]
+@given(st.lists(st.tuples(st.integers(-30, 30), st.integers(-30, 30)), min_size=1))
+def test_leaders_are_the_lowest_connected_nodes(links):
+    a, b = map(list, zip(*links))
+    [leaders] = propose_leaders(iter([pa.record_batch([a, b, a, b], names=list("abcd"))]))
+    assert as_rows(leaders) == lowest_connected(links)
 
 
-def lowest_connected(links):
-    label = {node: node for link in links for node in link}
-    while unequal := [(a, b) for a, b in links if label[a] != label[b]]:
-        for a, b in unequal:
-            label[a] = label[b] = min(label[a], label[b])
-    return sorted(label.items())
+lattice = st.integers(-3, 3) | st.integers(1 - 2**30, 2**30 - 1)
 
 
 @thorough
-@given(positions, st.sampled_from([0.0, 1.0, 5.0]))
-def test_labels_within_reach_connect_what_all_close_pairs_connect(points, radius):
-    found = as_rows(LabelsWithinReach(radius).in_patch(table(points, "seeker"), table(points, "_label")))
-    close = [(i, j) for i, p in enumerate(points) for j, q in enumerate(points) if distance2(p, q) <= radius * radius]
-    assert set(found) <= set(close) and lowest_connected(found) == lowest_connected(close)
+@given(st.lists(st.tuples(st.integers(0, 2), lattice, lattice), min_size=1).map(sorted), st.integers(1, 30))
+def test_hull_corners_do_not_depend_on_where_batches_end(points, batch_rows):
+    batches = pa.table(list(map(list, zip(*points))), names=["group", "u", "v"]).to_batches(batch_rows)
+    found = as_rows(pa.Table.from_batches(keep_corners(iter(batches))).drop_columns("on_lower"))
+    groups = itertools.groupby(points, lambda point: point[0])
+    assert found == sorted((group, *corner) for group, own in groups for corner in hull_of(point[1:] for point in own))
 
 
 @thorough
-@given(st.lists(st.tuples(st.integers(-30, 30), st.integers(-30, 30)), min_size=1))
-def test_leaders_are_the_lowest_connected_nodes(links):
-    a, b = map(list, zip(*links))
-    [leaders] = propose_leaders(iter([pa.record_batch([a, b, a, b], names=list("abcd"))]))
-    assert as_rows(leaders) == lowest_connected(links)
-
-
-def test_a_search_too_large_for_one_batch():
-    points = np.random.default_rng(0).normal(size=(3000, 2)) ** 3
-    found = Nearest(PLANE, ["p"], ["s"]).in_patch(table(points * 3, "p", _k=20, _bound=np.inf), table(points, "s"))
-    expected = ((points[:, None] * 3 - points) ** 2).sum(axis=2).argsort(axis=1)[:, :20]
-    assert found.sort_by([("p", "ascending"), ("rank", "ascending")])["s"].to_pylist() == expected.ravel().tolist()
+@given(st.integers(0, 2**32), st.sampled_from([0.3, 3, 1e6]), st.sampled_from([0, 0.5, 0.999, 1.001]))
+def test_pruning_never_loses_the_best_box_of_a_band(seed, mean, share_of_best):
+    random = np.random.default_rng(seed)
+    band = random.poisson(mean, (5, 7))
+    step_totals = band.sum(axis=0) + random.poisson(mean, 7) + (np.arange(7) == 0)
+    total, scores = int(step_totals.sum()), [0.0]
+    for (b, c), (s, t) in itertools.product(itertools.combinations(range(6), 2), itertools.combinations(range(8), 2)):
+        n, e = int(band[b:c, s:t].sum()), int(band[b:c].sum()) * int(step_totals[s:t].sum()) / total
+        if n > e:
+            scores.append(n * math.log(n / e) + (total - n) * math.log1p((e - n) / (total - e)))
+    table = np.pad(band.cumsum(axis=0).cumsum(axis=1), (1, 0)).astype(float)
+    spans, least = np.array(np.triu_indices(5)), share_of_best * max(scores)
+    found = [box[0] for box in best_in_band(table, np.append(0.0, step_totals.cumsum()), spans, [], least)]
+    assert max(found, default=0) == pytest.approx(max(scores) if share_of_best < 1 else 0)
+
+
+def test_shuffled_counts_are_distributed_as_if_the_events_were_permuted():
+    places, steps, random = [0, 0, 0, 1, 1, 2], [0, 0, 0, 1, 1, 2], np.random.default_rng(0)
+    cells = (np.bincount(3 * np.array(places) + order, minlength=9) for order in itertools.permutations(steps))
+    exact = Counter(map(tuple, cells))
+    totals = np.bincount(places), np.bincount(steps)
+    drawn = Counter(tuple(shuffled_counts(*totals, random).ravel()) for _ in range(5000))
+    assert drawn.keys() == exact.keys()
+    assert all(drawn[table] / 5000 == pytest.approx(n / 720, abs=0.02) for table, n in exact.items())
+
+
+def test_a_trillion_events_are_shuffled_with_their_totals_kept():
+    places, steps = np.array([7, 0, 10**12 - 7]), np.array([4 * 10**11, 0, 6 * 10**11])
+    counts = shuffled_counts(places, steps, np.random.default_rng(0))
+    assert counts.min() == 0 and (counts.sum(axis=1) == places).all() and (counts.sum(axis=0) == steps).all()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.support import POINTS, RECTS, assert_same_rows, final_plan, frame, rows_of, settings
 from tilewright.functions.geometry import Box, rects_from_corners
 from tilewright.jobs.join_strategies import STRATEGIES, join_with
-from tilewright.kernels.searches import PLANE
 from tilewright.operators import areas, density, nearest, overlap, proximity, search
 from tilewright.operators.catchments import catchments
 from tilewright.operators.centers import find_centers
@@ -200,8 +199,8 @@ def test_patches_stay_small_when_a_third_of_the_sites_share_a_coordinate(spark,
     moved = {axis: F.when(in_crowd, value).otherwise(F.col(axis)) for axis, value in crowd.items()}
     points = scattered(spark, 3000)[0].withColumns(moved)
     with settings(spark, {PATCH_ROWS_SETTING: "10"}):
-        patches = Patches.cut(points, points.select("x", "y"), PLANE, lambda sites: sites.distinct())
-    assert patches.largest <= 40
+        patches = Patches(points.select("x", "y"), lowest={})
+    assert [set(rows_of(level.rows, "n_sites")) for level in patches.levels] == [{(1000,)}, {(100,)}, {(10,)}, {(1,)}]
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -2,18 +2,20 @@
 
 The results have the columns of both sides except their coordinates, and ``rank`` from 1 and ``dist``. Both sides need
 a unique key, and equal distances are ordered by that of the side being searched.
+
+A probe is routed through ``Patches`` of the other side. At each level, its nearest patches that hold k sites bound its
+k-th distance by their far corners, and the patches that begin beyond that bound are dropped.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tilewright.functions.geometry import BOUNDS, Box, located
-from tilewright.kernels.searches import PLANE, Nearest, Space
 from tilewright.operators.containment import RectLookup
 from tilewright.operators.patches import Patches
 from tilewright.plans.joins import Sized
@@ -24,8 +26,11 @@ EARTH_RADIUS_KM = 6371.0
 GLOBE = Box(-90.0, -180.0, 90.0, 180.0)
 
 _UNIT_AXES = ("unit_x", "unit_y", "unit_z")
-_UNIT_SPHERE = Space(_UNIT_AXES, _UNIT_AXES, _UNIT_AXES)
-_RECTANGLES = Space(("x", "y"), ("xmin", "ymin"), ("xmax", "ymax"))
+# For each coordinate of a probe, the two columns that bound a site on that axis.
+_Space = Mapping[str, tuple[str, str]]
+_PLANE = {axis: (axis, axis) for axis in "xy"}
+_UNIT_SPHERE = {axis: (axis, axis) for axis in _UNIT_AXES}
+_RECTANGLES = {"x": ("xmin", "xmax"), "y": ("ymin", "ymax")}
 
 
 def nearest_join(
@@ -99,34 +104,43 @@ def _nearest_sites(
     k: int | Column,
     probe_key: str,
     site_key: str,
-    space: Space = PLANE,
+    space: _Space = _PLANE,
     *,
     skip_self: bool = False,
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    def payload(rows: DataFrame, key: str) -> T.StructType:
-        dropped = {key, "x", "y", *space.axes, *space.lows, *space.highs}
-        return T.StructType([rows.schema[key], *(field for field in rows.schema if field.name not in dropped)])
-
-    probes = probes.withColumn("_k", F.lit(k)).where("_k > 0")
-    of_probe, of_site = payload(probes, probe_key), payload(sites, site_key)
-    of_match = [*of_site, T.StructField("rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
-
-    def condense(rows: DataFrame) -> DataFrame:
-        """Of the sites at one position, only those with the lowest keys can ever be chosen."""
-        largest_k = probes.agg(F.max("_k")).first()[0] or 0
-        return top_rows(rows, [site_key], largest_k + skip_self, by=space.position).drop("rank")
-
-    patches = Patches.cut(probes.withColumn("_bound", F.lit(math.inf)), sites, space, condense)
+    position = list(dict.fromkeys(name for bounds in space.values() for name in bounds))
+    of_probe = [probe_key, *probes.drop(probe_key, "x", "y", *position).columns]
+    of_site = [site_key, *sites.drop(site_key, "x", "y", *position).columns]
+    probes = probes.withColumns({"_k": F.lit(k).cast("bigint"), "_bound": F.lit(math.inf)}).where("_k > 0")
+
+    # Of the sites at one position, only those with the lowest keys can ever be chosen.
+    largest_k = k if isinstance(k, int) else probes.agg(F.max("_k")).first()[0] or 0
+    eligible = materialize(top_rows(sites, [site_key], max(largest_k, 0) + skip_self, by=position).drop("rank"))
+    lowest = {f"_low_{axis}": F.col(low) for axis, (low, _) in space.items()}
+    patches = Patches(eligible, lowest, {f"_high_{axis}": F.col(high) for axis, (_, high) in space.items()})
     if patches.n_sites <= skip_self:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in of_match)
-        return probes.select(*of_probe.names, *nulls).where(F.lit(keep_unmatched)).drop("_k")
-
-    search = Nearest(space, of_probe.names, of_site.names, skip_self)
-    home = patches.search_at_home(search, T.StructType([*of_probe, *of_match]))
-    matches = home.findings.where("NOT _open").drop("_open")
-    if home.n_visits:
-        contenders = home.findings.where("_open").drop("_open").unionByName(patches.search_on_visits(search, home))
-        rank = F.row_number().over(Window.partitionBy(probe_key).orderBy("dist", site_key))
-        matches = matches.unionByName(contenders.withColumn("rank", rank).where("rank <= _k"))
-    return matches.withColumn("dist", F.sqrt("dist")).drop("_k")
+        types = {**{name: sites.schema[name].dataType for name in of_site}, "rank": "int", "dist": "double"}
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in types.items())
+        return probes.select(*of_probe, *nulls).where(F.lit(keep_unmatched))
+
+    def squared(gap: str) -> Column:
+        return F.expr(" + ".join(f"{gap} * {gap}".format(axis) for axis in space))
+
+    near = squared("greatest(_low_{0} - {0}, 0D, {0} - _high_{0})")
+    far = squared("greatest({0} - _low_{0}, _high_{0} - {0})")
+    outwards = Window.partitionBy(probe_key).orderBy("_far")
+
+    def within_bound(visits: DataFrame) -> DataFrame:
+        n_passed = F.sum("n_sites").over(outwards.rowsBetween(Window.unboundedPreceding, 0))
+        enough = visits.withColumn("_far", far).withColumn("_enough", n_passed >= F.col("_k") + int(skip_self))
+        everywhere = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        bound = F.least("_bound", F.min(F.expr("IF(_enough, _far, NULL)")).over(everywhere))
+        return enough.withColumn("_bound", bound).where(near <= F.col("_bound"))
+
+    visits = patches.route(probes, [probe_key], near <= F.col("_bound"), within_bound)
+    pairs = visits.select(*of_probe, *(F.col("site")[name].alias(name) for name in of_site), "_k", near.alias("_near"))
+    if skip_self:
+        pairs = pairs.where(F.col(probe_key) != F.col(site_key))
+    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(probe_key).orderBy("_near", site_key)))
+    return ranked.where("rank <= _k").select(*of_probe, *of_site, "rank", F.sqrt("_near").alias("dist"))

@@ -1,200 +1,75 @@
-"""Exact distance searches between two large point sets, for which no one tile size would do.
+"""Searches without a distance limit between two large point sets, for which no one tile size would do.
 
-The *sites* being searched are cut into *patches* of similar count, small in a town and large in open country.
+The *sites* being searched are sorted along a Hilbert curve and cut into *patches* of equal count, small in a town and
+large in open country. Runs of patches are summed up in coarser ones, until a handful is left. A *probe* is joined to
+the summaries of these, keeps the patches that could matter to it, and is joined to their parts in turn.
 
-1. Every *probe* is shuffled to the patch it lies in, and searches that. A catalogue of the patches' bounds then tells
-   it which other patches could add to its findings. For most probes there are none.
-2. The others are sent to just those patches.
-
-So the probes are shuffled once and the sites at most twice, however dense, sparse or distant they are. A task holds
-one patch and a bounded number of probes: a patch that too many probes want is copied, and they are dealt among the
-copies.
+Patches are cut by row number, so no crowd can overfill one. The coarse summaries are small and are broadcast. The
+others, once too large for that, are joined by a shuffle in which popular patches are salted.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tilewright.kernels.searches import Search, Space, search_at_home, tree_of
-from tilewright.operators.tiling import BalancedTiling
-from tilewright.plans.joins import Sized, row_spread, shuffle_width
-from tilewright.plans.scratch import materialize, materialize_with
+from tilewright.functions.geometry import hilbert_index
+from tilewright.operators.tiling import Spread
+from tilewright.plans.expressions import with_columns_once
+from tilewright.plans.joins import Sized, row_spread, shuffle_width, skew_safe_join
+from tilewright.plans.scratch import materialize
+from tilewright.plans.windows import with_row_numbers
 
 PATCH_ROWS_SETTING = "spark.tilewright.patchRows"
-DEFAULT_PATCH_ROWS = 1 << 15
-
-# Beyond this many the patches grow instead, so that the catalogue sent to the executors stays under 64 MB.
-_MAX_PATCHES = 1 << 18
-# A group may be this many times the usual size before it is split.
-_OVERLOAD = 4
-
-
-@dataclass(frozen=True)
-class HomeSearch:
-    """The outcome of the first step: ``findings``, which are ``_open`` if their probe has ``visits`` to make."""
-
-    findings: DataFrame
-    visits: DataFrame
-    n_visits: int = 0
-    visited_patches: Sequence[int] = ()
+DEFAULT_PATCH_ROWS = 16
 
 
 class Patches:
-    """Probes and sites labelled with their ``_patch``, and a census of every patch."""
-
-    def __init__(self, probes: DataFrame, sites: DataFrame, space: Space, tiling: BalancedTiling) -> None:
-        self.tiling, self._probes, self._sites, self._space = tiling, probes, sites, space
-        self._census = _take_census(probes, sites, space)
-        self._probe_loads, self._site_loads = _loads(self._census, "n_probes"), _loads(self._census, "n_sites")
-        self.n_sites = sum(self._site_loads.values())
-        self.largest = max(self._site_loads.values(), default=0)
-        self._usual_rows = max(_patch_rows(sites), self.n_sites // tiling.per_axis**2)
-
-    @classmethod
-    def cut(
-        cls,
-        probes: DataFrame,
-        sites: DataFrame,
-        space: Space,
-        condense: Callable[[DataFrame], DataFrame],
-        tiling: BalancedTiling | None = None,
-    ) -> Patches:
-        """Cut the sites into patches of bounded size, trying a given ``tiling`` first.
-
-        No cut can part sites that share a position. If they overfill a patch, ``condense`` is asked to reduce them.
-        """
-
-        def with_tiling(sites: DataFrame, tiling: BalancedTiling) -> Patches:
-            return cls(_with_patch(probes, tiling), _with_patch(sites, tiling), space, tiling)
-
-        patches = with_tiling(sites, tiling or _fit_tiling(sites))
-        if patches._is_overfull:
-            condensed = materialize(condense(sites))
-            patches = with_tiling(condensed, _fit_tiling(condensed))
-        return patches._with_overfull_dealt_out() if patches._is_overfull else patches
-
-    def search_at_home(self, search: Search, schema: T.StructType) -> HomeSearch:
-        """Run the first step of a search whose findings have the given schema."""
-        if not self.n_sites:
-            nothing = self._probes.limit(0)
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return HomeSearch(nothing.select(*nulls, F.lit(False).alias("_open")), nothing)
-        patches = self._census.filter(pc.field("n_sites") > 0)
-        catalogue = tree_of(patches, _patch_space(self._space))
-        work = partial(search_at_home, search, catalogue, patches["_patch"].to_numpy())
-        # Findings and visits come back as rows of one table. A visit is a probe with the patch that it must go to.
-        types = {field.name: field.dataType for field in [*self._probes.schema, *schema]} | {"_open": T.BooleanType()}
-        rows, tallies = materialize_with(
-            self._meet(self._probes, self._probe_loads, work, types),
-            n_visits=F.count("_patch"),
-            visited_patches=F.collect_set("_patch"),
-        )
-        findings = rows.where("_patch IS NULL").select(*schema.names, "_open")
-        return HomeSearch(findings, rows.where("_patch IS NOT NULL").select(*self._probes.columns), **tallies)
-
-    def search_on_visits(self, search: Search, home: HomeSearch) -> DataFrame:
-        """Run the second step, giving what the probes find outside their home patch."""
-        loads = dict.fromkeys(home.visited_patches, home.n_visits)
-        if self._pieces_for(home.n_visits) > 1:
-            loads = _loads(home.visits.groupBy("_patch").count().toArrow(), "count")
-        types = {field.name: field.dataType for field in home.findings.drop("_open").schema}
-        return self._meet(home.visits, loads, search.in_patch, types)
-
-    @property
-    def _is_overfull(self) -> bool:
-        return self._pieces_for(self.largest) > 1
-
-    def _pieces_for(self, n_rows: int) -> int:
-        return math.ceil(n_rows / self._usual_rows) if n_rows > _OVERLOAD * self._usual_rows else 1
-
-    def _with_pieces(self, rows: DataFrame, loads: Mapping[int, int]) -> DataFrame:
-        """Keep the rows of the listed patches, and add the number of ``_pieces`` that their patch's load needs."""
-        table = pa.table({"_patch": list(loads), "_pieces": list(map(self._pieces_for, loads.values()))})
-        pieces = rows.sparkSession.createDataFrame(table, "_patch bigint, _pieces bigint")
-        return rows.join(Sized.at_most(pieces, len(loads)).hinted(), "_patch")
-
-    def _with_overfull_dealt_out(self) -> Patches:
-        """The last resort for distinct sites that no cut parts: several patches that cover the same ground."""
-        offset = F.pmod(F.xxhash64(*self._sites.columns), F.col("_pieces")) * self.tiling.per_axis**2
-        dealt = self._with_pieces(self._sites, self._site_loads).withColumn("_patch", F.col("_patch") + offset)
-        return Patches(self._probes, dealt.drop("_pieces"), self._space, self.tiling)
-
-    def _meet(
-        self,
-        probes: DataFrame,
-        loads: Mapping[int, int],
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        types: Mapping[str, T.DataType],
+    """Points in nested patches, each summed up by ``n_sites`` and some lowest and highest values."""
+
+    def __init__(
+        self, sites: DataFrame, lowest: Mapping[str, Column], highest: Mapping[str, Column] | None = None
+    ) -> None:
+        highest = highest or {}
+        self._n_parts = n_parts = int(sites.sparkSession.conf.get(PATCH_ROWS_SETTING, str(DEFAULT_PATCH_ROWS)))
+        if n_parts < 2:
+            raise ValueError(f"{PATCH_ROWS_SETTING} must be at least 2, but is {n_parts}")
+        on_curve = with_columns_once(sites, _index=hilbert_index(Spread.of(sites).box), _tie=row_spread(sites))
+        numbered = with_row_numbers(on_curve, ["_index", "_tie"], "_part")
+        self.n_sites = numbered.n_rows
+
+        own = [value.alias(name) for name, value in {**lowest, **highest, "n_sites": F.lit(1).cast("bigint")}.items()]
+        summary = [F.min(name).alias(name) for name in lowest] + [F.max(name).alias(name) for name in highest]
+        summary.append(F.sum("n_sites").alias("n_sites"))
+        self.levels = [Sized.store(numbered.rows.select("_part", *own, F.struct(*sites.columns).alias("site")))]
+        """From the coarsest patches to the single sites. Part ``p`` lies in patch ``p DIV n`` of the level before."""
+        while self.levels[0].n_rows > n_parts:
+            parts = self.levels[0].rows.groupBy(F.expr(f"_part DIV {n_parts} AS _part"))
+            self.levels.insert(0, Sized.store(parts.agg(*summary)))
+
+    def route(
+        self, probes: DataFrame, key: Sequence[str], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Apply ``work`` to the probes and sites of each patch, given at most how many probes each patch has.
+        """Pair each probe, which has a unique ``key``, with the summary and the ``site`` struct of the sites it needs.
 
-        A popular patch is copied. If most patches have no probes at all, their sites are not shuffled.
+        A site counts as a patch of one. At each level, a probe is joined to the patches whose summary is ``wanted``.
+        Then ``narrow`` may drop some of these visits, or change the probe's columns, in the light of its other visits.
         """
-        sites, keys = self._sites, ["_patch"]
-        if self._pieces_for(max(loads.values(), default=0)) > 1 or 2 * len(loads) < len(self._site_loads):
-            keys.append("_copy")
-            probes = self._with_pieces(probes, loads).withColumn("_copy", F.pmod(row_spread(probes), F.col("_pieces")))
-            sites = self._with_pieces(sites, loads).withColumn("_copy", F.expr("explode(sequence(0, _pieces - 1))"))
-        # Both sides may stem from one table. Fresh aliases keep Spark from confusing their columns.
-        probes, sites = (rows.toDF(*rows.columns) for rows in (probes, sites))
-        schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
-
-        def in_group(probe_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
-            return work(probe_rows, site_rows).select(list(types)) if len(probe_rows) else pa.table({})
-
-        return probes.groupBy(*keys).cogroup(sites.groupBy(*keys)).applyInArrow(in_group, schema)
-
-
-def _patch_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(PATCH_ROWS_SETTING, str(DEFAULT_PATCH_ROWS)))
-
-
-def _fit_tiling(sites: DataFrame) -> BalancedTiling:
-    n_sites, patch_rows = sites.count(), _patch_rows(sites)
-    # A small input gets smaller patches, so that every task has one.
-    n_tiles = max(n_sites / patch_rows, min(shuffle_width(sites.sparkSession), 8 * n_sites / patch_rows))
-    return BalancedTiling.fit(sites.withColumns(_slanted()), n_sites, min(n_tiles, _MAX_PATCHES), samples_per_tile=256)
-
-
-def _slanted() -> dict[str, Column]:
-    """Slightly turned axes, on which cuts can part the points of a line of constant x or y."""
-    return {"x": F.expr("x + y * 1e-7"), "y": F.expr("y + x * 1e-7")}
-
-
-def _with_patch(rows: DataFrame, tiling: BalancedTiling) -> DataFrame:
-    labelled = tiling.label(rows.withColumns({"_x": F.col("x"), "_y": F.col("y"), **_slanted()}))
-    restored = labelled.withColumns({"x": F.col("_x"), "y": F.col("_y")})
-    return restored.select(*rows.columns, F.expr(f"tile_x * {tiling.per_axis}L + tile_y AS _patch"))
-
-
-def _patch_space(space: Space) -> Space:
-    return Space(space.axes, *(tuple(f"{end}_{axis}" for axis in space.axes) for end in ("low", "high")))
-
-
-def _take_census(probes: DataFrame, sites: DataFrame, space: Space) -> pa.Table:
-    """One row per patch, with its numbers of probes and sites and a summary of those sites."""
-    bounds = _patch_space(space)
-    summary = [
-        F.count("_is_probe").alias("n_probes"),
-        F.count("x").alias("n_sites"),
-        (F.sum("_weight") if "_weight" in sites.columns else F.count("x")).alias("_weight"),
-        *([F.min("_label").alias("_label")] if "_label" in sites.columns else []),
-        *(F.min(low).alias(name) for low, name in zip(space.lows, bounds.lows)),
-        *(F.max(high).alias(name) for high, name in zip(space.highs, bounds.highs)),
-    ]
-    both = sites.unionByName(probes.select("_patch", F.lit(True).alias("_is_probe")), allowMissingColumns=True)
-    return both.groupBy("_patch").agg(*summary).toArrow().sort_by("_patch")
-
 
-def _loads(counts: pa.Table, name: str) -> dict[int, int]:
-    """The patches whose count in the named column is not 0, with that count."""
-    return {patch: n for patch, n in zip(counts["_patch"].to_pylist(), counts[name].to_pylist()) if n}
+        def by_probe(rows: DataFrame) -> DataFrame:
+            return rows.repartition(shuffle_width(rows.sparkSession), *key)
+
+        coarsest, *finer = self.levels
+        every_patch = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1).cast("bigint")))
+        visits = by_probe(probes).withColumn("_part", every_patch).join(F.broadcast(coarsest.rows), "_part")
+        visits = narrow(visits.where(wanted))
+        for level in finer:
+            onward = visits.select(*probes.columns, F.col("_part").alias("_patch"))
+            parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
+            # A salted join reads its input twice.
+            onward = onward if parts.broadcastable else materialize(onward)
+            visits = narrow(skew_safe_join(onward, parts, ["_patch"], condition=wanted))
+        return visits.drop("_patch", "_part")

@@ -1,32 +1,42 @@
-"""Points within a fixed distance of each other: neighbour counts and density-based clusters.
+"""Points within a fixed distance of each other: neighbour counts, linked groups and density-based clusters.
 
-Neither forms all close pairs, which are quadratic in a dense place. A box of points that lies wholly within reach is
-taken at once, and only the boxes that a point's circle cuts are opened.
+None of them lists all close pairs, which are quadratic in a dense place. A crowd within reach is taken at once. And the
+graph that is searched for chains has a node per *clique*, not per point: the points of a square so small that they are
+all close to each other. A clique has a few dozen links at most, however dense it is.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tilewright.functions.geometry import located, power_of_two_below, snapped
-from tilewright.kernels.searches import PLANE, LabelsWithinReach, WeightWithinReach, WithinReach
 from tilewright.operators.components import connected_components
-from tilewright.operators.patches import Patches
+from tilewright.operators.encounters import find_encounters
 from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize
 
-_FINDINGS = T.StructType([T.StructField(name, T.LongType()) for name in ("seeker", "found")])
 _SQUARE = ["square_x", "square_y"]
 
 
 def neighbor_counts(points: DataFrame, radius: float, key: str = "point_id") -> DataFrame:
     """The integer ``key`` and ``n_neighbors``, the number of other points within ``radius``."""
-    found = _search(_self_patches(_seekers(points, key)), WeightWithinReach(radius))
-    return found.groupBy(F.col("seeker").alias(key)).agg((F.sum("found") - 1).alias("n_neighbors"))
+    counted = _with_close_counts(_seekers(points, key), radius)
+    return counted.select(F.col("seeker").alias(key), (F.col("n_close") - 1).alias("n_neighbors"))
+
+
+def linked_groups(points: DataFrame, radius: float, by: Sequence[str] = (), key: str = "point_id") -> DataFrame:
+    """The integer ``key`` and ``group_id``, the lowest key that a chain of links leads to, itself included.
+
+    Two points are linked if they are within ``radius`` and agree in the columns ``by``, which must not be null.
+    """
+    members, _ = _in_cliques(_seekers(points, key, *by), radius, by)
+    contacts = _contacts(members.select(F.col("node").alias("seeker"), "x", "y", *by), members, radius, by)
+    joined = skew_safe_join(members, connected_components(contacts), ["node"], "left")
+    return joined.select(F.col("seeker").alias(key), F.coalesce("component", "node").alias("group_id"))
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int, key: str = "point_id") -> DataFrame:
@@ -35,30 +45,14 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, key: str
     A ``core`` point has at least ``min_points`` points within ``radius``, itself included. Chains of close core
     points form a cluster, named by its lowest core key. A ``border`` point is close to a core point and joins the
     lowest such cluster. The rest is ``noise``, without a cluster.
-
-    The graph that is searched for chains has a node per *clique*, not per point: the core points of a square so small
-    that they are all close to each other. A clique has a few dozen links at most, however dense it is.
     """
-    probes = _seekers(points, key)
-    patches = _self_patches(probes)
-    counted = materialize(
-        _search(patches, WeightWithinReach(radius, enough=min_points))
-        .unionByName(probes, allowMissingColumns=True)
-        .groupBy("seeker")
-        .agg(F.sum("found").alias("n_close"), F.max("x").alias("x"), F.max("y").alias("y"))
-    ).withColumn("is_core", F.col("n_close") >= min_points)
-
-    side = power_of_two_below(radius / math.sqrt(2))
-    cores = counted.where("is_core").withColumns({name: snapped(axis, side) for name, axis in zip(_SQUARE, "xy")})
-    cliques = Sized.store(cores.groupBy(*_SQUARE).agg(F.min("seeker").alias("node")))
-    cores = materialize(skew_safe_join(cores, cliques, _SQUARE).select("seeker", "node", "x", "y"))
+    counted = materialize(_with_close_counts(_seekers(points, key), radius))
+    counted = counted.withColumn("is_core", F.col("n_close") >= min_points)
+    cores, cliques = _in_cliques(counted.where("is_core"), radius)
 
     # Core points search on behalf of their clique, and the others for themselves.
-    others = counted.where("NOT is_core AND n_close > 1").select(*probes.columns)
-    seekers = cores.selectExpr("node AS seeker", "x", "y").unionByName(others)
-    sites = cores.selectExpr("x", "y", "node AS _label")
-    patches = Patches.cut(seekers, sites, PLANE, lambda rows: rows.distinct(), patches.tiling)
-    contacts = materialize(_search(patches, LabelsWithinReach(radius)))
+    others = counted.where("NOT is_core AND n_close > 1").select("seeker", "x", "y")
+    contacts = materialize(_contacts(cores.selectExpr("node AS seeker", "x", "y").unionByName(others), cores, radius))
     names = cliques.narrowed(cliques.rows.selectExpr("node AS seeker"))
     components = connected_components(skew_safe_join(contacts, names, ["seeker"], "left_semi"))
 
@@ -73,17 +67,25 @@ def density_clusters(points: DataFrame, radius: float, min_points: int, key: str
     )
 
 
-def _seekers(points: DataFrame, key: str) -> DataFrame:
-    return located(points).select(F.col(key).cast("bigint").alias("seeker"), "x", "y")
+def _seekers(points: DataFrame, key: str, *others: str) -> DataFrame:
+    return located(points).select(F.col(key).cast("bigint").alias("seeker"), "x", "y", *others)
 
 
-def _self_patches(seekers: DataFrame) -> Patches:
-    def weighted(sites: DataFrame) -> DataFrame:
-        return sites.groupBy("x", "y").agg(F.count("*").alias("_weight"))
+def _with_close_counts(seekers: DataFrame, radius: float) -> DataFrame:
+    found = find_encounters(seekers, seekers.selectExpr("x", "y", "1L AS n"), radius).findings("n", F.sum)
+    return found.groupBy("seeker").agg(F.sum("found").alias("n_close"), F.max("x").alias("x"), F.max("y").alias("y"))
 
-    return Patches.cut(seekers, seekers.select("x", "y"), PLANE, weighted)
+
+def _in_cliques(seekers: DataFrame, radius: float, by: Sequence[str] = ()) -> tuple[DataFrame, Sized]:
+    """The seekers with ``node``, the lowest seeker of their clique, and the cliques."""
+    side = power_of_two_below(radius / math.sqrt(2))
+    squared = seekers.withColumns({name: snapped(axis, side) for name, axis in zip(_SQUARE, "xy")})
+    cliques = Sized.store(squared.groupBy(*by, *_SQUARE).agg(F.min("seeker").alias("node")))
+    members = skew_safe_join(squared, cliques, [*by, *_SQUARE]).select("seeker", "node", "x", "y", *by)
+    return materialize(members), cliques
 
 
-def _search(patches: Patches, search: WithinReach) -> DataFrame:
-    home = patches.search_at_home(search, _FINDINGS)
-    return home.findings.drop("_open").unionByName(patches.search_on_visits(search, home))
+def _contacts(seekers: DataFrame, members: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
+    """For each ``seeker``, at least one node ``found`` of each group of close members within its reach."""
+    met = find_encounters(seekers, members.select("node", "x", "y", *by), radius, by, close_knit=True)
+    return met.findings("node", F.min).select("seeker", "found").distinct()
