@@ -79,6 +79,8 @@ def test_streaming_query(spark, data_dir, name):
         "join_grouped",
         "join_equal_grid_indexed",
         "category_colocation",
+        "postal_code_coverage",
+        "spatial_skyline",
     ],
 )
 def test_with_the_plans_for_huge_inputs(spark, awkward_tables, name):

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewright.jobs.conflation import conflate_register, places_of_points
 from tilewright.jobs.point_index import PointIndex
 from tilewright.operators import nearest, proximity
 from tilewright.operators.colocation import participation
 from tilewright.operators.containment import join_within_radius
 from tilewright.operators.search import nearest_points
+from tilewright.operators.skyline import skyline
 from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
 CLOSE_DEGREES = 0.003
 MIN_CLUSTER_POINTS = 5
+SKYLINE_POSITIONS = {"a": (35.08, -113.79), "b": (32.99, -109.73), "c": (35.08, -109.73)}
 
 
 def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +185,48 @@ FROM sides a JOIN sides b ON a.label = b.other AND a.other = b.label WHERE a.lab
 """
 
 
+def spatial_skyline(
+    spark: SparkSession, data_dir: str, positions: Mapping[str, tuple[float, float]] = SKYLINE_POSITIONS
+) -> DataFrame:
+    """The best compromises between several positions: the landmarks that no other beats on distance to all of them."""
+    return skyline(inputs.landmarks(spark, data_dir), positions)
+
+
+_SQUARED_DISTANCES = ", ".join(
+    f"(x - {x}e0) * (x - {x}e0) + (y - {y}e0) * (y - {y}e0) AS {name}" for name, (x, y) in SKYLINE_POSITIONS.items()
+)
+SPATIAL_SKYLINE_SQL = f"""
+WITH {sql.POINTS}, costs AS (SELECT point_id, x, y, {_SQUARED_DISTANCES} FROM points)
+SELECT point_id, x, y, sqrt(a) AS dist_a, sqrt(b) AS dist_b, sqrt(c) AS dist_c
+FROM costs p ANTI JOIN costs q ON q.a <= p.a AND q.b <= p.b AND q.c <= p.c AND (q.a < p.a OR q.b < p.b OR q.c < p.c)
+"""
+
+
+def landmark_conflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landmark with its place, after nearby entries of the same name have been merged into one place each."""
+    path = scratch_folder(spark, "places")
+    conflate_register(read_table(spark, data_dir, "landmarks"), path, CLOSE_DEGREES)
+    return places_of_points(spark, path).select("point_id", "place_id", "x", "y", "n_entries", "category")
+
+
+_FOLDED = "nullif(translate(trim({}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+LANDMARK_CONFLATION_SQL = f"""
+WITH RECURSIVE {sql.POINTS},
+named AS (SELECT point_id, x, y, {_FOLDED.format('title')} AS name, {_FOLDED.format('category')} AS kind FROM points),
+links AS (
+    SELECT p.point_id AS a, q.point_id AS b FROM named p JOIN named q USING (name)
+    WHERE {sql.distance2('p', 'q')} <= 0.003e0 * 0.003e0),
+{sql.lowest_linked('SELECT point_id FROM points', 'links')},
+kinds AS (
+    SELECT label, kind FROM labels JOIN named ON node = point_id WHERE kind IS NOT NULL GROUP BY label, kind
+    QUALIFY row_number() OVER (PARTITION BY label ORDER BY count(*) DESC, kind) = 1)
+SELECT own.point_id, label AS place_id, founder.x, founder.y, count(label) OVER (PARTITION BY label) AS n_entries,
+       kind AS category
+FROM landmarks own LEFT JOIN labels ON node = own.point_id LEFT JOIN kinds USING (label)
+LEFT JOIN points founder ON founder.point_id = label
+"""
+
+
 def _label() -> Column:
     """A landmark's category in lower case and without surrounding spaces, or null if nothing is left."""
     return F.nullif(F.lower(F.trim("category")), F.lit(""))
