@@ -13,7 +13,7 @@ from tests.made_up_tables import awkward_rows
 from tests.support import POINTS, RECTS, final_plan, frame, rows_of, stopped_at_commit, trip_line, write_lines
 from tilewright.functions.clock import Period
 from tilewright.functions.geometry import Box
-from tilewright.jobs import duration_model, join_strategies, loading, point_index, trip_tables
+from tilewright.jobs import conflation, duration_model, join_strategies, loading, point_index, trip_tables
 from tilewright.jobs.area_counts import AreaCounts
 from tilewright.jobs.backfill import REPORTS, backfill_reports
 from tilewright.jobs.evaluation import evaluate
@@ -170,24 +170,33 @@ def test_a_window_over_more_tiles_than_can_be_listed(lattice, tmp_path):
     assert rows_of(index.points_in_window(window), *lattice.columns) == expected
 
 
-def test_a_few_changes_rewrite_no_stored_points_and_many_compact_them(spark, tmp_path):
-    crowded_x = "IF(id < 2000, id / 4000, id / 100) AS x"
-    points = spark.range(3000).selectExpr("id AS point_id", crowded_x, "id % 7 / 7 AS y")
-    index = PointIndex.build(points, str(tmp_path), EqualTiling.of_side(1.0))
+def test_many_scattered_rectangles_are_joined_on_the_stored_tiles_and_still_skip_files(spark, lattice, tmp_path):
+    index = PointIndex.build(lattice, str(tmp_path), EqualTiling.over(Box(0, 0, 10, 10), 40))
+    along_two_sides = lattice.where("x < 1.5 OR x > 8")
+    rects = along_two_sides.selectExpr("point_id AS rect_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
+    near = index.points_near(Sized.measure(rects))
+    regions = {Path(file).parent for file in near.inputFiles()}
+    in_same_regions = [file for file in index.points().inputFiles() if Path(file).parent in regions]
+    assert near.count() == 300 and len(near.inputFiles()) < len(in_same_regions)
+
+    finer = index.shape.grid(160**2).label(index.points().selectExpr("x", "y", "tile_x AS own_x", "tile_y AS own_y"))
+    assert finer.where("tile_x DIV 4 = own_x AND tile_y DIV 4 = own_y").count() == 900
+    pairs = join_strategies.join_with(index, rects, "equal_grid_indexed")
+    assert rows_of(pairs, "rect_id", "point_id") == rows_of(along_two_sides, "point_id", "point_id")
+
 
-    def stored_rows():
-        return TableStore(spark, str(tmp_path)).read(point_index.POINTS)
+def test_changes_rewrite_only_their_own_regions_and_a_replay_nothing(spark, lattice, tmp_path):
+    index = PointIndex.build(lattice, str(tmp_path), EqualTiling.of_side(1.0))
 
-    before = set(stored_rows().inputFiles())
-    few = changes(spark, (1, 5, (25.5, 0.5)), (2, 2500, None), (3, 9999, (0.25, 0.5)))
-    index.merge(few)
-    after = set(stored_rows().inputFiles())
-    assert before < after and (stored_rows().count(), index.points().count()) == (3002, 3000)
-    index.merge(few)
-    assert set(stored_rows().inputFiles()) == after and index.count_in_window(Box(-9, -9, 99, 9)).first()[0] == 3000
+    def folders():
+        return {Path(file).parent for file in TableStore(spark, str(tmp_path)).read(point_index.POINTS).inputFiles()}
 
-    index.merge(changes(spark, *((4, point_id, None) for point_id in range(1000, 2000))))
-    assert index.points().count() == 2000 >= stored_rows().count() - 1
+    before, batch = folders(), changes(spark, (1, 0, (9.5, 9.5)), (2, 1, None), (3, 9999, (0.25, 0.5)))
+    index.merge(batch)
+    after = folders()
+    assert (len(before), len(after), len(before & after)) == (9, 9, 7)
+    index.merge(batch)
+    assert folders() == after and index.count_in_window(Box(-9, -9, 99, 99)).first()[0] == index.points().count() == 900
 
 
 def test_a_stopped_build_leaves_the_earlier_index_in_use(spark, tmp_path):
@@ -227,6 +236,18 @@ def test_refreshing_area_counts_twice_or_after_a_stop_gives_the_same_table(spark
         assert rows_of(counts.read()) == [(1, 2, 1), (2, 0, 2)]
 
 
+def test_a_register_is_conflated_along_chains_and_published_as_a_whole(spark, tmp_path):
+    chain = [(5, 0, 0, "Park", "Mill"), (3, 1, 0, "lake ", " MILL"), (4, 2, 0, "", "mill"), (9, 3.5, 0, None, "mill")]
+    apart = [(1, 0, 0, None, "École"), (2, 0, 0, "x", "école"), (6, 0, 0, None, " "), (7, 0, 0, None, " ")]
+    register = frame(spark, f"{POINTS}, category string, title string", [*chain, *apart, (8, None, 0, "x", "mill")])
+    conflation.conflate_register(register, str(tmp_path), radius=1.0)
+    store = TableStore(spark, str(tmp_path))
+    places = rows_of(store.read(conflation.PLACES), "place_id", "n_entries", "category")
+    assert places == [(1, 1, None), (2, 1, "x"), (3, 3, "lake"), (6, 1, None), (7, 1, None), (9, 1, None)]
+    assert rows_of(store.read(conflation.PLACE_OF_POINT).where("point_id != place_id")) == [(4, 3), (5, 3)]
+    assert rows_of(store.read(conflation.QUARANTINED_POINTS), "point_id") == [(8,)] and store.version == 1
+
+
 def test_backfill_resumes_and_redoes_single_dates(spark, tmp_path):
     def run(first, last, lat, **options):
         events = frame(spark, "x double, y double, ts timestamp_ntz", [(lat, -74.0, datetime(2015, 2, 2))])

@@ -93,27 +93,15 @@ def test_only_touched_parts_are_rewritten_and_readers_keep_their_snapshot(spark,
     assert rows_of(before) == [(1, 5), (1, 15)]
 
 
-def test_appended_folders_are_merged_part_by_part(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    batches = [[(key, 5)] + [(key, 15)] * (key < 3) for key in range(9)]
+def test_appended_folders_can_be_gathered_by_a_plain_rewrite(spark, tmp_path):
+    store, batches = TableStore(spark, str(tmp_path)), [[(key, 5), (key, 15)] for key in range(3)]
     for batch in batches:
         with store.commit() as draft:
             draft.append("t", pairs(spark, *batch), by_tens())
+    with store.commit() as draft:
+        draft.replace("t", draft.read("t", [0]), by_tens(), parts=[0])
     assert rows_of(store.read("t")) == sorted(sum(batches, []))
-    assert Counter(folder[-1] for folder in store.folders_in_use()) == {"0": 2, "1": 3}
-
-
-def test_only_outdated_files_of_the_same_run_expire(spark, tmp_path):
-    def publish(store, value):
-        with store.commit() as draft:
-            draft.replace("t", pairs(spark, (1, value)), by_tens())
-        store.expire(2)
-        return Path(store.folders_in_use()[0])
-
-    of_earlier_run, store = publish(TableStore(spark, str(tmp_path)), 1), TableStore(spark, str(tmp_path))
-    own = [publish(store, value) for value in (2, 3, 4)]
-    assert [folder.parent.exists() for folder in [of_earlier_run, *own]] == [True, False, True, True]
-    assert rows_of(TableStore(spark, str(tmp_path)).read("t")) == [(1, 4)]
+    assert Counter(folder[-1] for folder in store.folders_in_use()) == {"0": 1, "1": 3}
 
 
 def test_time_batches_hold_every_row_once(spark):

@@ -5,7 +5,8 @@
 ``equal_grid``
     Tiles of equal size, laid over the points.
 ``equal_grid_indexed``
-    The same, read from a point index. Points that are not indexed yet get a temporary one.
+    The tiles of a point index, halved as often as the join needs. Points that are not indexed yet get a
+    temporary one.
 ``balanced_grid``
     Tiles that follow the density of the points.
 
@@ -40,18 +41,21 @@ _POINTS_PER_BALANCED_TILE = 64
 # Few rectangles need few tiles, however many points there are.
 _MAX_TILES_PER_RECT = 64
 
+# Points that are already measured spare the balanced grid a count.
+Points = DataFrame | Sized | PointIndex
 
-def join_with(points: DataFrame | PointIndex, rects: DataFrame, strategy: str) -> DataFrame:
+
+def join_with(points: Points, rects: DataFrame, strategy: str) -> DataFrame:
     """One row per rectangle and point inside it."""
     stored = Sized.store(rects)
     points, tiling = _tiled(points, stored, strategy)
     return RectLookup(stored, tiling).match(points) if tiling else join_without_tiles(points, stored)
 
 
-def count_with(points: DataFrame | PointIndex, rects: DataFrame, strategy: str) -> Sized:
+def count_with(points: Points, rects: DataFrame, strategy: str) -> Sized:
     """The distinct rows of ``rects`` that hold points, with ``n_points``. Their number is logged and returned."""
     stored = Sized.store(rects.distinct())
-    points, tiling = _tiled(points if isinstance(points, PointIndex) else points.select("x", "y"), stored, strategy)
+    points, tiling = _tiled(points.select("x", "y") if isinstance(points, DataFrame) else points, stored, strategy)
     if tiling:
         counts = DistinctRectCounter(stored, tiling).count_matched(points)
     else:
@@ -84,22 +88,26 @@ def compare_strategies(points: DataFrame, rects: DataFrame, store_path: str) ->
     return store.read(TIMINGS)
 
 
-def _tiled(points: DataFrame | PointIndex, rects: Sized, strategy: str) -> tuple[DataFrame, Tiling | None]:
+def _tiled(points: Points, rects: Sized, strategy: str) -> tuple[DataFrame, Tiling | None]:
     """The points to join and the tiling derived from them, if the strategy has one."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
-    if strategy == "equal_grid_indexed" and not isinstance(points, PointIndex):
-        points = PointIndex.build(located(points), scratch_folder(points.sparkSession, "index"))
+    n_points, spread, most_tiles = None, None, _MAX_TILES_PER_RECT * rects.n_rows
+    if isinstance(points, Sized):
+        points, n_points = points.rows, points.n_rows
+    if strategy == "equal_grid_indexed":
+        if not isinstance(points, PointIndex):
+            points = PointIndex.build(located(points), scratch_folder(points.sparkSession, "index"))
+        n_tiles = min(points.shape.spread.n_points / _POINTS_PER_EQUAL_TILE, most_tiles)
+        return points.points_near(rects), points.shape.grid(n_tiles)
     if isinstance(points, PointIndex):
         points, spread = points.points_near(rects), points.shape.spread
-    else:
-        points, spread = located(points), None
 
-    most_tiles = _MAX_TILES_PER_RECT * rects.n_rows
+    points = located(points)
     if strategy == "cartesian":
         return points, None
     if strategy == "balanced_grid":
-        n_points = points.count()
+        n_points = points.count() if n_points is None else n_points
         return points, BalancedTiling.fit(points, n_points, min(n_points / _POINTS_PER_BALANCED_TILE, most_tiles))
     spread = spread or Spread.of(points)
     return points, EqualTiling.over(spread.box, strips_for(min(spread.n_points / _POINTS_PER_EQUAL_TILE, most_tiles)))

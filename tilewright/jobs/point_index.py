@@ -1,19 +1,16 @@
 """Points stored by position, so that a query reads only the data near its target.
 
 The index is a Parquet table with a folder per *region*, a square of tiles. Within a region the files are split
-and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count
-and bounds.
-
-A change appends the point's new row and marks its old one *superseded*, which reads leave out. A region is rewritten
-only once a good share of it is superseded, so over time a batch costs in proportion to its own size.
+and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count,
+bounds and files. A batch of changes rewrites the regions that its points leave or enter, and no others.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +21,6 @@ from tilewright.functions.geometry import (
     is_finite,
     located,
     point_bounds,
-    rect_bounds,
     squared_distance_to_far_corner,
     squared_distance_to_rect,
 )
@@ -32,20 +28,19 @@ from tilewright.jobs.point_history import apply_changes, start_history
 from tilewright.operators.containment import RectLookup
 from tilewright.operators.search import nearest_points
 from tilewright.operators.tiling import TILE, EqualAxis, EqualTiling, Spread, strips_for
+from tilewright.operators.versions import CHANGE_ORDER
 from tilewright.plans.joins import Sized, skew_safe_join
-from tilewright.sources.store import Draft, Layout, Snapshot, TableStore
+from tilewright.sources.store import Layout, TableStore
 
 POINTS = "points"
 CATALOGUE = "catalogue"
-SUPERSEDED = "superseded"
 
 _POINTS_PER_TILE = 1024
 _POINTS_PER_REGION = 4_000_000
 _MIN_REGIONS_PER_AXIS, _MAX_REGIONS_PER_AXIS = 3, 64
 # The region of rows without a position.
 _NOWHERE = -1
-_MAX_SUPERSEDED_SHARE = 0.25
-# Up to this many tiles are named in the scan's filter. More are given as a range.
+# Up to this many tiles are named in the scan's filter. More are picked by a join.
 _LISTED_TILES = 256
 
 
@@ -66,6 +61,16 @@ class IndexShape:
         per_axis = math.ceil(math.sqrt(self.spread.n_points / _POINTS_PER_REGION))
         return EqualTiling.over(self.spread.box, min(max(per_axis, _MIN_REGIONS_PER_AXIS), _MAX_REGIONS_PER_AXIS))
 
+    def grid(self, n_tiles: float = 0) -> EqualTiling:
+        """The stored tiles, halved on both axes until there are about ``n_tiles``. Halving moves no border.
+
+        Tiles without end could not cover a large rectangle, so they give way to those of an ordinary index.
+        """
+        stored = self.tiling if self.tiling.x_axis.bounded and self.tiling.y_axis.bounded else _tiling_for(self.spread)
+        axes = (stored.x_axis, stored.y_axis)
+        halvings = max(round(math.log2(strips_for(n_tiles) / max(axis.count for axis in axes))), 0)
+        return EqualTiling(*(replace(axis, count=axis.count << halvings) for axis in axes))
+
     @property
     def layout(self) -> Layout:
         return Layout(F.col("region"), sort_by=(*TILE, "x", "y"), clustered=True)
@@ -96,8 +101,7 @@ class PointIndex:
     def build(cls, points: DataFrame, path: str, tiling: EqualTiling | None = None) -> PointIndex:
         """Index points with all their columns. An earlier index at ``path`` stays in use until this one is whole."""
         spread = Spread.of(located(points))
-        tiling = tiling or EqualTiling.over(spread.box, strips_for(spread.n_points / _POINTS_PER_TILE))
-        shape = IndexShape(tiling, spread)
+        shape = IndexShape(tiling or _tiling_for(spread), spread)
         with TableStore(points.sparkSession, path).commit(afresh=True) as draft:
             draft.properties["shape"] = astuple(shape)
             draft.replace(POINTS, shape.place(points), shape.layout)
@@ -106,15 +110,15 @@ class PointIndex:
 
     def catalogue(self) -> DataFrame:
         """One row per non-empty tile, with ``n_points`` and the bounds of those points."""
-        return self._store.read(CATALOGUE).drop("region")
+        return self._store.read(CATALOGUE).drop("region", "files")
 
     def points(self) -> DataFrame:
         """All points that have a position, with their tile."""
-        return _read_regions(self._store, self._store.parts(POINTS) - {str(_NOWHERE)}).drop("region")
+        return self._store.read(POINTS, self._store.parts(POINTS) - {str(_NOWHERE)}).drop("region")
 
     def unplaced(self) -> DataFrame:
         """The rows set aside for having no usable position."""
-        return _read_regions(self._store, [_NOWHERE]).drop("region", *TILE)
+        return self._store.read(POINTS, [_NOWHERE]).drop("region", *TILE)
 
     def points_in_tile(self, tile_x: int, tile_y: int) -> DataFrame:
         return self._read_tiles((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y))
@@ -147,7 +151,8 @@ class PointIndex:
 
     def points_near(self, rects: Sized) -> DataFrame:
         """The points of only those tiles whose bounds in the catalogue meet a rectangle, ready for a join."""
-        return _read_tiles(self._store, RectLookup(rects).touched(self._store.read(CATALOGUE))).drop("region", *TILE)
+        touched = RectLookup(rects, self.shape.grid()).touched(self._store.read(CATALOGUE))
+        return self._read_listed(touched).drop(*TILE)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, moves and deletes by ``point_id``. Changes may arrive in any order and any number of times.
@@ -157,71 +162,46 @@ class PointIndex:
         with self._store.commit() as draft:
             start_history(draft, draft.read(POINTS))
             moves = apply_changes(draft, changes)
-            if moves.n_rows:
-                arrivals = self.shape.place(located(moves.rows.drop("old")))
-                departures = self.shape.place(moves.rows.where("old IS NOT NULL").select("old.*"))
-                all_columns = draft.read(POINTS, []).unionByName(arrivals, allowMissingColumns=True)
-                draft.append(POINTS, all_columns, self.shape.layout)
-                draft.append(SUPERSEDED, departures.select("point_id", "change_id", "region"), Layout(F.col("region")))
-                per_region = dict(departures.groupBy(F.col("region").cast("string")).count().collect())
-                draft.properties[SUPERSEDED] = Counter(draft.properties.get(SUPERSEDED)) + Counter(per_region)
-                _update_catalogue(draft, arrivals, departures)
-                self._compact(draft)
-
-    def _compact(self, draft: Draft) -> None:
-        """Rewrite the regions that hold too many superseded rows."""
-        superseded = draft.properties[SUPERSEDED]
-        live = Counter(dict(draft.read(CATALOGUE).groupBy(F.col("region").cast("string")).sum("n_points").collect()))
-        worn = {region for region, n in superseded.items() if n > _MAX_SUPERSEDED_SHARE * live[region]}
-        if worn := worn - {str(_NOWHERE)}:
-            draft.replace(POINTS, _read_regions(draft, worn), self.shape.layout, worn)
-            draft.clear(SUPERSEDED, worn)
-            draft.properties[SUPERSEDED] = {region: n for region, n in superseded.items() if region not in worn}
+            if not moves.n_rows:
+                return
+            arrivals = self.shape.place(located(moves.rows.drop("old", *CHANGE_ORDER)))
+            departures = self.shape.place(moves.rows.where("old IS NOT NULL").select("old.*"))
+            touched = arrivals.select("region").union(departures.select("region"))
+            regions = touched.agg(F.collect_set("region")).first()[0]
+            moved = Sized.at_most(moves.rows.select("point_id"), moves.n_rows)
+            staying = skew_safe_join(draft.read(POINTS, regions), moved, ["point_id"], "left_anti")
+            draft.replace(POINTS, staying.unionByName(arrivals, allowMissingColumns=True), self.shape.layout, regions)
+            untouched = draft.read(CATALOGUE).where(~F.col("region").isin(regions))
+            draft.replace(CATALOGUE, untouched.unionByName(_catalogue_of(draft.read(POINTS, regions))))
 
     def _read_tiles(self, wanted: Column) -> DataFrame:
-        return _read_tiles(self._store, self._store.read(CATALOGUE).where(wanted)).drop("region")
-
-
-def _read_tiles(snapshot: Snapshot, tiles: DataFrame) -> DataFrame:
-    """The points of some rows of the catalogue, with the tiles pushed into the scan."""
-    tiles = tiles.select("region", *TILE)
-    listed = tiles.take(_LISTED_TILES + 1)
-    if len(listed) <= _LISTED_TILES:
-        strips = defaultdict(list)
-        for tile in listed:
-            strips[tile.tile_x].append(str(tile.tile_y))
-        wanted = " OR ".join(f"tile_x = {strip} AND tile_y IN ({', '.join(own)})" for strip, own in strips.items())
-        return _read_regions(snapshot, (tile.region for tile in listed)).where(wanted or "false")
-    stored, extremes = Sized.store(tiles), [extreme(name) for name in TILE for extreme in (F.min, F.max)]
-    regions, *ends = stored.rows.agg(F.collect_set("region"), *extremes).first()
-    in_range = F.col("tile_x").between(*ends[:2]) & F.col("tile_y").between(*ends[2:])
-    return skew_safe_join(_read_regions(snapshot, regions).where(in_range), stored, TILE, "left_semi")
-
-
-def _read_regions(snapshot: Snapshot, regions: Iterable[object]) -> DataFrame:
-    """The rows of some regions that no later change has superseded."""
-    regions = set(map(str, regions))
-    rows, superseded = snapshot.read(POINTS, regions), snapshot.properties.get(SUPERSEDED, {})
-    if n_superseded := sum(superseded.get(region, 0) for region in regions):
-        outdated = snapshot.read(SUPERSEDED, regions).selectExpr("point_id", "change_id AS _outdated")
-        is_outdated = F.expr("change_id <=> _outdated")
-        return skew_safe_join(rows, Sized.at_most(outdated, n_superseded), ["point_id"], "left_anti", is_outdated)
-    return rows
-
-
-def _update_catalogue(draft: Draft, arrivals: DataFrame, departures: DataFrame) -> None:
-    """Add and subtract the changed points. A tile is read again only if a point has left its very edge."""
-    before, left = draft.read(CATALOGUE), _catalogue_of(departures)
-    outermost = left.select(*TILE, F.struct(*BOUNDS).alias("gone"))
-    lost_edge = " OR ".join(f"gone.{name} = {name}" for name in BOUNDS)
-    shrunk = Sized.store(before.join(outermost, list(TILE)).where(lost_edge).select("region", *TILE))
-    subtracted = left.selectExpr("region", *TILE, "-n_points AS n_points")
-    terms = before.unionByName(_catalogue_of(arrivals)).unionByName(subtracted, allowMissingColumns=True)
-    summed = terms.groupBy("region", *TILE).agg(F.sum("n_points").alias("n_points"), *rect_bounds())
-    recounted = _catalogue_of(_read_tiles(draft, shrunk.rows))
-    draft.replace(CATALOGUE, skew_safe_join(summed, shrunk, TILE, "left_anti").unionByName(recounted))
-
-
-def _catalogue_of(points: DataFrame) -> DataFrame:
-    placed = points.where(F.col("region") != _NOWHERE)
-    return placed.groupBy("region", *TILE).agg(F.count("*").alias("n_points"), *point_bounds())
+        return self._read_listed(self._store.read(CATALOGUE).where(wanted))
+
+    def _read_listed(self, tiles: DataFrame) -> DataFrame:
+        """The points of some rows of the catalogue, from only the files that hold them."""
+        tiles = tiles.select(*TILE, "files")
+        listed = tiles.take(_LISTED_TILES + 1)
+        if len(listed) <= _LISTED_TILES:
+            strips = defaultdict(list)
+            for tile_x, tile_y in sorted({tile[:2] for tile in listed}):
+                strips[tile_x].append(str(tile_y))
+            wanted = " OR ".join(f"tile_x = {strip} AND tile_y IN ({', '.join(own)})" for strip, own in strips.items())
+            files = sorted({file for tile in listed for file in tile.files})
+            return self._store.read_paths(POINTS, files).where(wanted or "false").drop("region")
+        stored, extremes = Sized.store(tiles), [extreme(name) for name in TILE for extreme in (F.min, F.max)]
+        files, *ends = stored.rows.withColumn("file", F.explode("files")).agg(F.collect_set("file"), *extremes).first()
+        in_range = F.col("tile_x").between(*ends[:2]) & F.col("tile_y").between(*ends[2:])
+        points = self._store.read_paths(POINTS, sorted(files)).where(in_range).drop("region")
+        return skew_safe_join(points, Sized.at_most(stored.rows.select(*TILE), stored.n_rows), TILE, "left_semi")
+
+
+def _tiling_for(spread: Spread) -> EqualTiling:
+    return EqualTiling.over(spread.box, strips_for(spread.n_points / _POINTS_PER_TILE))
+
+
+def _catalogue_of(stored: DataFrame) -> DataFrame:
+    """Files are named by table, write, part and file, so that an index can be moved."""
+    file = F.substring_index(F.input_file_name(), "/", -4)
+    placed = stored.where(F.col("region") != _NOWHERE).withColumn("file", file)
+    summary = [F.count("*").alias("n_points"), *point_bounds(), F.collect_set("file").alias("files")]
+    return placed.groupBy("region", *TILE).agg(*summary)

@@ -39,10 +39,10 @@ class RectLookup:
         return self._join(points, "left_anti")
 
     def touched(self, boxes: DataFrame) -> DataFrame:
-        """The distinct rows of other rectangles that share a position with at least one of these."""
+        """Other rectangles that share a position with at least one of these, once for each tile where they may."""
         covered = self._tiling.cover(boxes.select(F.struct("*").alias("_box"), *BOUNDS)).drop(*BOUNDS)
         meets = F.expr("_box.xmin <= xmax AND xmin <= _box.xmax AND _box.ymin <= ymax AND ymin <= _box.ymax")
-        return skew_safe_join(covered, self._tiles, TILE, "left_semi", meets).select("_box.*").distinct()
+        return skew_safe_join(covered, self._tiles, TILE, "left_semi", meets).select("_box.*")
 
     def _join(self, points: DataFrame, how: str) -> DataFrame:
         labelled = self._tiling.label(located(points))

@@ -11,13 +11,14 @@ from tilewright.jobs.point_index import PointIndex
 from tilewright.operators.areas import members_of_rects
 from tilewright.operators.containment import RectCounter, join_points_to_rects
 from tilewright.operators.estimates import estimate_join_size
+from tilewright.plans.joins import Sized
 from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.sources.csv_files import read_rects
 
 
 def _join_files(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
-    points = inputs.parsed_points(spark, data_dir)
+    points = Sized.store(inputs.delivered_points(spark, data_dir))
     rects = read_rects(spark.read, inputs.delivered_files(spark, data_dir, "rect_lines")).rows
     return count_with(points, rects, strategy).rows
 

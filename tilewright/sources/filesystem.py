@@ -65,10 +65,6 @@ class FileSystem:
         self._hadoop.FileUtil.copy(origin.getFileSystem(self._settings), origin, self._fs, draft, False, self._settings)
         self._rename_over(draft, destination)
 
-    def remove(self, own_path: str) -> None:
-        """Remove a file or folder that the caller has made itself."""
-        self._fs.delete(self._path(own_path), True)
-
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Make a folder with a fresh name, which is removed again when this application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

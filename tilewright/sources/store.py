@@ -14,9 +14,7 @@ touches. A store has one writer at a time.
 from __future__ import annotations
 
 import copy
-import itertools
 import json
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -33,7 +31,6 @@ from tilewright.sources.filesystem import FileSystem
 
 _EMPTY = {"tables": {}, "properties": {}}
 _WHOLE_TABLE = ""
-_FOLDERS_PER_MERGE = 8
 # Parquet skips whole pages, so small ones let a read of a few keys pass over most of a sorted file.
 _SORTED_PAGES = {"parquet.page.row.count.limit": "1024"}
 _Folders = dict[str, list[str]]
@@ -81,7 +78,14 @@ class Snapshot:
             raise FileNotFoundError(f"no table {table!r} has been published in {self.root}")
         folders = self._folders(table)
         wanted = folders if parts is None else sorted({str(part) for part in parts})
-        return self._read_folders(table, [folder for part in wanted for folder in folders.get(part, ())])
+        return self.read_paths(table, [folder for part in wanted for folder in folders.get(part, ())])
+
+    def read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Read some folders or files of a table, given relative to the root."""
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
     def folders_in_use(self) -> list[str]:
         """The data folders of this commit. Others hold older or abandoned writes, and may be expired."""
@@ -91,46 +95,19 @@ class Snapshot:
     def _folders(self, table: str) -> _Folders:
         return self._state["tables"][table]["folders"] if self.has(table) else {}
 
-    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
 
 class Draft(Snapshot):
     """Changes that are not published yet. Reading from a draft sees them."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]) -> None:
-        super().__init__(spark, root, state)
-        self.new_folders: list[str] = []
-
     def replace(
         self, table: str, rows: DataFrame, layout: Layout | None = None, parts: Iterable[object] | None = None
     ) -> None:
         """Make ``rows`` the content of the whole table, or of the given parts."""
         self._write(table, rows, layout, {} if parts is None else self._without(table, parts))
 
-    def clear(self, table: str, parts: Iterable[object]) -> None:
-        """Empty the given parts."""
-        self._state["tables"][table]["folders"] = self._without(table, parts)
-
     def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Add rows. Eight appended folders of a part are merged into one of the next *tier*, as digits carry.
-
-        So a part has at most seven folders per tier, and a row is rewritten once per tier.
-        """
-        for tier in itertools.count():
-            self._write(table, rows, layout, self._folders(table), prefix=f"{tier}-")
-            folders, full = self._folders(table), []
-            for part, own in folders.items():
-                peers = [folder for folder in own if folder.startswith(f"{table}/{tier}-")]
-                if len(peers) >= _FOLDERS_PER_MERGE:
-                    folders[part] = [folder for folder in own if folder not in peers]
-                    full += peers
-            if not full:
-                return
-            rows = self._read_folders(table, full)
+        """Add rows in a new folder. To gather many small ones, ``replace`` the table by what it reads."""
+        self._write(table, rows, layout, self._folders(table))
 
     def merge(
         self, table: str, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], layout: Layout | None = None
@@ -176,15 +153,9 @@ class Draft(Snapshot):
         return {**self._folders(table), **{str(part): [] for part in parts}}
 
     def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        layout: Layout | None,
-        kept: _Folders,
-        copied: DataFrame | None = None,
-        prefix: str = "",
+        self, table: str, rows: DataFrame, layout: Layout | None, kept: _Folders, copied: DataFrame | None = None
     ) -> None:
-        folder = f"{table}/{prefix}{uuid.uuid4().hex}"
+        folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if layout:
             options = _SORTED_PAGES if layout.sort_by else {}
@@ -196,7 +167,6 @@ class Draft(Snapshot):
             written = {_WHOLE_TABLE: folder}
         folders = {**kept, **{part: [*kept.get(part, ()), new] for part, new in written.items()}}
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": folders}
-        self.new_folders += [path, *(f"{self.root}/{new}" for new in written.values())]
 
 
 class TableStore(Snapshot):
@@ -205,7 +175,6 @@ class TableStore(Snapshot):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, copy.deepcopy(_EMPTY))
         self._files = FileSystem(spark, root)
-        self._last_use: dict[str, int] = {}
         commits = f"{root}/commits"
         names = self._files.list_names(commits) if self._files.exists(commits) else []
         self.version = int(names[-1].removesuffix(".json")) if names else 0
@@ -225,15 +194,6 @@ class TableStore(Snapshot):
         self._files.publish_text(self._commit_file(self.version + 1), json.dumps(state))
         self._state = state
         self.version += 1
-        in_use = {path for folder in self.folders_in_use() for path in (folder, posixpath.dirname(folder))}
-        current = [*draft.new_folders, self._commit_file(self.version), *in_use.intersection(self._last_use)]
-        self._last_use |= dict.fromkeys(current, self.version)
-
-    def expire(self, n_commits: int) -> None:
-        """Remove what this very object wrote and none of the last ``n_commits``, at least one, needs any more."""
-        for path in [path for path, version in self._last_use.items() if version <= self.version - max(n_commits, 1)]:
-            self._files.remove(path)
-            del self._last_use[path]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"

@@ -9,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilewright.sources.store import Draft, TableStore
 
-RETAINED_COMMITS_SETTING = "spark.tilewright.retainedCommits"
-DEFAULT_RETAINED_COMMITS = 100
+LAST_BATCH = "last_batch"
+
+
+def progress_folder(store_path: str) -> str:
+    """Where Spark keeps the offsets and the state of the stream that writes to a store."""
+    return f"{store_path}/progress"
 
 
 def stream_into(
@@ -20,20 +24,18 @@ def stream_into(
 
     A batch's number is committed together with its changes. If Spark repeats the batch after a stop, it is
     recognized and skipped. Starting again with the same ``store_path`` resumes the query.
-
-    Files that this run wrote are removed once they are too many commits out of date, so readers must finish before.
     """
     store = TableStore(stream.sparkSession, store_path)
-    retained = int(stream.sparkSession.conf.get(RETAINED_COMMITS_SETTING, str(DEFAULT_RETAINED_COMMITS)))
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.properties.get("last_batch", -1):
+        if batch_id <= store.properties.get(LAST_BATCH, -1):
+            # Spark's own state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             return
         with store.commit() as draft:
             apply_batch(batch, draft)
-            draft.properties["last_batch"] = batch_id
-        store.expire(retained)
+            draft.properties[LAST_BATCH] = batch_id
 
-    writer = stream.writeStream.option("checkpointLocation", f"{store_path}/progress")
+    writer = stream.writeStream.option("checkpointLocation", progress_folder(store_path))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(apply_once).start()
