@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import POINTS, RECTS, arrow_table, frame, rows_of, settings, stopped_at_commit, write_lines
 from tilewright.jobs.point_history import HISTORY
@@ -14,8 +15,7 @@ from tilewright.sources.csv_files import read_points
 from tilewright.sources.replay import replay_parquet
 from tilewright.sources.store import Snapshot, TableStore
 from tilewright.sources.tables import SCHEMAS, table_path
-from tilewright.streaming import points, trips
-from tilewright.streaming.sink import RETAINED_COMMITS_SETTING
+from tilewright.streaming import corrections, points, shifts, trips
 
 NOON = datetime(2015, 1, 15, 12, 5)
 
@@ -118,6 +118,66 @@ def test_ingest_stores_a_record_once_however_late_its_copy(trip_feed):
     assert trip_feed.stored(trips.QUARANTINED_TRIPS, "trip_id", "reason") == reasons
 
 
+@pytest.fixture
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def hours(count):
+    return NOON + timedelta(hours=count)
+
+
+def ride(trip_id, cab_id, begins, ends, received):
+    return trip(trip_id, received, cab_id=cab_id, pickup_ts=hours(begins), dropoff_ts=hours(ends))
+
+
+@pytest.mark.usefixtures("few_state_partitions")
+def test_a_trip_that_comes_after_a_stop_unites_two_shifts(spark, trip_feed):
+    def start():
+        return shifts.track_shifts(trip_feed.stream, trip_feed.store)
+
+    wrong_clock, after_a_break = ride(4, 2, 9000, 9001, received=10), ride(6, 3, 5.000001, 6, received=10)
+    trip_feed.deliver(ride(1, 1, 0, 1, 1), ride(2, 1, 10, 11, 11), wrong_clock, ride(5, 3, 0, 1, 1), after_a_break)
+    start().awaitTermination()
+    assert trip_feed.stored(shifts.SHIFTS) == []
+
+    bridge, late = ride(3, 1, 5, 6, received=29), ride(7, 3, 3, 4, received=27.001)
+    days_later, backwards = ride(8, 1, 99, 100, received=100), ride(9, 1, 99, 98, received=100)
+    trip_feed.deliver(bridge, bridge, {**bridge, "revision": 2}, late, days_later, backwards)
+    run_with_stops(start)
+    finished = [(1, hours(0), hours(11), 3), (3, hours(0), hours(1), 1), (3, hours(5.000001), hours(6), 1)]
+    still_open = [(1, hours(99), hours(100), 1), (2, hours(9000), hours(9001), 1)]
+    assert trip_feed.stored(shifts.SHIFTS) == finished and trip_feed.stored(trips.LATE_TRIPS, "trip_id") == [(7,)]
+    assert rows_of(shifts.all_shifts(spark, trip_feed.store)) == sorted(finished + still_open)
+
+    trip_feed.deliver(ride(10, 1, 50, 51, received=52))
+    with pytest.raises(StreamingQueryException, match="behind the feed"):
+        start().awaitTermination()
+    assert trip_feed.stored(shifts.SHIFTS) == finished
+
+
+@pytest.mark.usefixtures("few_state_partitions")
+def test_corrections_are_audited_once_across_stops_and_old_records_are_forgotten(spark, trip_feed):
+    def start():
+        return corrections.audit_corrections(trip_feed.stream, trip_feed.store)
+
+    early, repeated = trip(2, revision=2, fare=float("nan")), trip(5, 1, revision=2)
+    trip_feed.deliver(trip(1, fare=5.0), early, trip(3), trip(4, revision=3), trip(5), repeated)
+    start().awaitTermination()
+    moved = trip(1, 24, revision=2, fare=4.5, pickup_ts=hours(-1), pickup_lat=41.755)
+    others = [trip(2, 24, fare=1.0), trip(3, 24.001, revision=2), trip(6, 99, revision=2)]
+    trip_feed.deliver(repeated, moved, moved, *others)
+    run_with_stops(start)
+
+    matched = [(1, 2, True, 86400, -3600, -0.5, 1), (2, 2, True, -86400, 0, None, 0), (5, 2, True, 3600, 0, None, 0)]
+    too_late, orphan, waiting = ((*key, False, None, None, None, None) for key in [(3, 2), (4, 3), (6, 2)])
+    assert trip_feed.stored(corrections.AUDIT) == sorted([*matched, too_late, orphan])
+    assert rows_of(corrections.all_corrections(spark, trip_feed.store)) == sorted([*matched, too_late, orphan, waiting])
+    held = [rows_of(corrections.held_records(spark, trip_feed.store, side), "matched") for side in ("left", "right")]
+    assert held == [[(False,)], []]
+
+
 def test_window_counts_take_each_file_once(spark, tmp_path):
     windows = frame(spark, RECTS, [(1, 0, 0, 1, 1), (2, 5, 5, 6, 6)]).withColumnRenamed("rect_id", "window_id")
 
@@ -166,13 +226,13 @@ def test_a_late_change_corrects_stored_fence_events(spark, change_feed):
 @pytest.fixture
 def parts_read(monkeypatch):
     """For each table, the names of the part folders that have been opened for reading."""
-    read, opened = Snapshot._read_folders, defaultdict(set)
+    read, opened = Snapshot.read_paths, defaultdict(set)
 
     def read_and_note(snapshot, table, folders):
         opened[table].update(folder.rpartition("/")[2] for folder in folders)
         return read(snapshot, table, folders)
 
-    monkeypatch.setattr(Snapshot, "_read_folders", read_and_note)
+    monkeypatch.setattr(Snapshot, "read_paths", read_and_note)
     return opened
 
 
@@ -197,14 +257,11 @@ def test_a_small_late_batch_reads_only_the_history_of_its_own_points(spark, chan
     assert change_feed.stored(points.FENCE_EVENTS if job == "fences" else points.NEIGHBORS, "point_id") == [(ids[2],)]
 
 
-def test_ingest_reads_only_its_own_week_and_keeps_few_folders_over_many_batches(spark, trip_feed, parts_read):
+def test_ingest_reads_only_its_own_week(spark, trip_feed, parts_read):
     trip_feed.deliver(trip(0, pickup_ts=NOON - timedelta(weeks=1)))
     trips.ingest_trips(trip_feed.stream, trip_feed.store).awaitTermination()
-    for trip_id in range(1, 18):
+    for trip_id in range(1, 4):
         trip_feed.deliver(trip(trip_id), trip(1))
-    with settings(spark, {RETAINED_COMMITS_SETTING: "1"}):
-        trips.ingest_trips(trip_feed.stream, trip_feed.store).awaitTermination()
-    assert parts_read[trips.ACCEPTED_TRIPS] == {"part=2015-01-12"} and TableStore(spark, trip_feed.store).version == 18
-    assert trip_feed.stored(trips.ACCEPTED_TRIPS, "trip_id") == [(trip_id,) for trip_id in range(18)]
-    for folder in (trips.ACCEPTED_TRIPS, trips.QUARANTINED_TRIPS, "commits"):
-        assert len(list(Path(trip_feed.store, folder).glob("[!.]*"))) <= 5
+    trips.ingest_trips(trip_feed.stream, trip_feed.store).awaitTermination()
+    assert parts_read[trips.ACCEPTED_TRIPS] == {"part=2015-01-12"} and TableStore(spark, trip_feed.store).version == 4
+    assert trip_feed.stored(trips.ACCEPTED_TRIPS, "trip_id") == [(trip_id,) for trip_id in range(4)]

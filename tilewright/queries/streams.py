@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.plans.scratch import scratch_folder
 from tilewright.queries import inputs, sql
 from tilewright.queries.hotspots import HOTSPOTS_SQL
 from tilewright.sources.csv_files import read_points
-from tilewright.sources.replay import replay_lines, replay_parquet
+from tilewright.sources.replay import replay_in_order, replay_lines, replay_parquet
 from tilewright.sources.store import TableStore
 from tilewright.sources.tables import SCHEMAS, read_table, table_path
-from tilewright.streaming import points, trips
+from tilewright.streaming import corrections, points, shifts, trips
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,6 +72,46 @@ WITH {sql.PICKUPS} SELECT DISTINCT trip_id, revision, pickup_ts, lat_idx, lon_id
 """
 
 
+def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cab's streaming trips as shifts, split by breaks of over four hours, without records over a day late."""
+    path, feed = scratch_folder(spark, "shifts"), read_table(spark, data_dir, "taxi_trips")
+    replay_in_order(feed, "received_ts", inputs.REPLAY_BATCHES, partial(shifts.track_shifts, store_path=path))
+    return shifts.all_shifts(spark, path)
+
+
+STREAM_CAB_SHIFTS_SQL = """
+WITH used AS (
+    SELECT *, row_number() OVER (PARTITION BY cab_id ORDER BY pickup_ts) AS place FROM taxi_trips
+    WHERE received_ts <= pickup_ts + INTERVAL 24 HOUR AND cab_id IS NOT NULL AND dropoff_ts >= pickup_ts),
+marked AS (
+    SELECT *, pickup_ts > max(dropoff_ts) OVER earlier + INTERVAL 4 HOUR AS opens FROM used
+    WINDOW earlier AS (PARTITION BY cab_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT cab_id, min(pickup_ts) AS shift_start, max(dropoff_ts) AS shift_end, count(DISTINCT trip_id) AS n_trips
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY cab_id ORDER BY place) AS shift FROM marked)
+GROUP BY cab_id, shift
+"""
+
+
+def stream_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streaming trip correction with what it changed, or as unmatched if no original came within a day of it."""
+    path, feed = scratch_folder(spark, "corrections"), read_table(spark, data_dir, "taxi_trips")
+    audit = partial(corrections.audit_corrections, store_path=path)
+    replay_in_order(feed, "received_ts", inputs.REPLAY_BATCHES, audit)
+    return corrections.all_corrections(spark, path)
+
+
+STREAM_CORRECTION_AUDIT_SQL = f"""
+WITH records AS (SELECT DISTINCT *, pickup_lat AS x, pickup_lon AS y FROM taxi_trips)
+SELECT c.trip_id, c.revision, o.trip_id IS NOT NULL AS matched,
+       (epoch_us(c.received_ts) - epoch_us(o.received_ts)) / 1e6 AS lag_seconds,
+       (epoch_us(c.pickup_ts) - epoch_us(o.pickup_ts)) / 1e6 AS pickup_shift_seconds,
+       if({sql.finite('c.fare', 'o.fare')}, c.fare - o.fare, NULL) AS fare_change,
+       if({sql.finite('c.x', 'c.y', 'o.x', 'o.y')}, sqrt({sql.distance2('c', 'o')}), NULL) AS moved_dist
+FROM (FROM records WHERE revision > 1) c LEFT JOIN (FROM records WHERE revision = 1) o
+  ON c.trip_id = o.trip_id AND abs(epoch_us(c.received_ts) - epoch_us(o.received_ts)) <= 86400000000
+"""
+
+
 def stream_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of all standing range requests, kept current as point files arrive."""
     path = scratch_folder(spark, "window-counts")

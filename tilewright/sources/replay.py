@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tilewright.plans.joins import shuffle_width
 from tilewright.plans.scratch import scratch_folder
+from tilewright.session import SESSION_WINDOW_SETTINGS, session_with
 
 _FILES_PER_BATCH = 2
+# Every partition of a state store writes files in every batch, so a short feed gets few of them.
+_ROWS_PER_STATE_PARTITION = 20_000
 
 
 def replay_parquet(spark: SparkSession, path: str, schema: str, n_batches: int) -> DataFrame:
@@ -31,6 +36,23 @@ def replay_lines(lines: DataFrame, n_batches: int) -> tuple[DataStreamReader, st
     return _stream_reader(lines.sparkSession, folder, n_batches), folder
 
 
+def replay_in_order(rows: DataFrame, time: str, n_batches: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Deliver rows in about ``n_batches`` that follow each other in ``time``, and run a job to its end after each.
+
+    Spark orders files only by their modification times. So a job that relies on a watermark must not be shown a later
+    delivery before it has finished the earlier one. ``start`` gets the stream, and resumes from its own checkpoint.
+    """
+    n_partitions = min(rows.count() // _ROWS_PER_STATE_PARTITION + 2, shuffle_width(rows.sparkSession))
+    settings = {**SESSION_WINDOW_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
+    spark = session_with(rows.sparkSession, settings)
+    folder, deliveries = scratch_folder(spark, "replay"), split_by_time(rows, time, n_batches)
+    for delivery in deliveries:
+        # State that one delivery leaves outdated is cleared with the next, so only the last needs a batch for that.
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", delivery is deliveries[-1])
+        delivery.write.mode("append").parquet(folder)
+        start(spark.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
+
+
 def split_by_time(rows: DataFrame, time: str, n_batches: int) -> list[DataFrame]:
     """Consecutive batches of similar size, which together hold every row once. ``time`` is never null."""
     shares = [i / n_batches for i in range(1, n_batches)]
