@@ -9,7 +9,7 @@ import pytest
 
 from tests import made_up_tables
 from tests.support import assert_same_rows, database, settings
-from tilewright.jobs.event_sample import draw_sample
+from tilewright.operators.hotspots import hottest_cells_from_samples
 from tilewright.queries import cubes, demand, hotspots, inputs, joins, neighbors, ranges, sql, statistics, tiles
 from tilewright.queries.catalog import all_queries
 from tilewright.sources.tables import table_path
@@ -128,11 +128,11 @@ def test_a_large_input_is_previewed_from_a_sample_after_one_scan(spark, tmp_path
     trips.write.parquet(table_path(str(tmp_path), "taxi_trips"))
     exact = {row[:3]: row.z for row in cubes.gi_star_scores(spark, str(tmp_path)).collect()}
 
-    def draw_and_take_the_trips_away(*arguments):
-        draw_sample(*arguments)
+    def take_the_trips_away_and_rank(*arguments):
         (tmp_path / "taxi_trips.parquet").rename(tmp_path / "out_of_reach")
+        return hottest_cells_from_samples(*arguments)
 
-    monkeypatch.setattr(hotspots, "draw_sample", draw_and_take_the_trips_away)
+    monkeypatch.setattr(hotspots, "hottest_cells_from_samples", take_the_trips_away_and_rank)
     preview = hotspots.hotspots_sampled(spark, str(tmp_path)).collect()
     assert len(preview) == 50
     assert all(row.est_z != exact[row[1:4]] == pytest.approx(row.est_z, rel=0.1) for row in preview)
@@ -171,11 +171,15 @@ def test_emerging_patterns_agree_with_the_hot_episodes(spark, data_dir):
     assert {place[:2] for place in places if place.kind == "hot" and place.pattern != "historical"} == hot_now
 
 
-def test_emerging_patterns_cover_the_period_of_the_trips_and_count_the_rest(spark, tmp_path):
+def test_emerging_patterns_cover_both_sides_of_a_long_gap_and_count_the_rest(spark, tmp_path):
     times = [None, datetime(2010, 1, 1), *(datetime(2020, 6, day) for day in (1, 2, 9, 12))]
-    trips = [{"pickup_ts": time, "pickup_lat": 40.7, "pickup_lon": -74.0} for time in times]
-    place = statistics.emerging_hotspot_patterns(spark, made_up_tables.write(tmp_path, {"taxi_trips": trips})).first()
-    assert (str(place.first_date), str(place.last_date), place.n_left_out) == ("2020-06-01", "2020-06-12", 2)
+    trips = [{"pickup_ts": time, "pickup_lat": 40.705, "pickup_lon": -73.995} for time in times]
+    trips.append({"pickup_ts": datetime(2020, 8, 1), "pickup_lat": 40.805, "pickup_lon": -73.995})
+    data_dir = made_up_tables.write(tmp_path, {"taxi_trips": trips})
+    places = statistics.emerging_hotspot_patterns(spark, data_dir).collect()
+    in_june, in_august = (next(place for place in places if place[:2] == (lat_idx, 25)) for lat_idx in (20, 30))
+    assert (str(in_june.first_date), str(in_june.last_date), in_june.n_left_out) == ("2020-06-01", "2020-08-01", 2)
+    assert (in_june.n_hot, in_june.pattern, in_august.n_hot, in_august.pattern) == (9, "sporadic", 2, "consecutive")
 
 
 def test_centers_are_settled_and_beat_the_regular_layout(spark, data_dir):

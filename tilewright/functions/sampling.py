@@ -13,3 +13,8 @@ def in_sample(fraction: float, *identity: Column | str, seed: int = 0) -> Column
     if fraction >= 1:
         return F.lit(True)
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_RESOLUTION)) < int(fraction * _RESOLUTION)
+
+
+def sample_level(*identity: Column | str, seed: int = 0) -> Column:
+    """A random level from 0 for each value of ``identity``. A quarter of those that reach a level go higher."""
+    return F.floor(F.log(4.0, _RESOLUTION / (F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_RESOLUTION)) + 1)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.clock import Period, hour_of_week, month_start
@@ -81,15 +82,20 @@ def daily_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:
     return Cube.of(cells, (*grid.axes, Axis("day_idx", period.n_days)))
 
 
-def covered_period(events: DataFrame, max_gap_days: int = 7) -> Period | None:
-    """The stretch of dates with the most events and no longer gap, which leaves out stray dates of reset clocks."""
-    days = events.where("ts IS NOT NULL").groupBy(F.col("ts").cast("date").alias("day")).count()
-    in_order = Window.orderBy("day")
-    marked = days.withColumn("opens", F.datediff("day", F.lag("day").over(in_order)) > max_gap_days)
-    stretches = marked.withColumn("stretch", F.count_if("opens").over(in_order)).groupBy("stretch")
-    spans = stretches.agg(F.min("day").alias("first"), F.max("day").alias("last"), F.sum("count").alias("n"))
-    busiest = spans.orderBy(F.desc("n"), "first").first()
-    return Period(busiest["first"], busiest["last"]) if busiest else None
+def covered_dates_cube(events: DataFrame, grid: Grid, max_gap_days: int = 7) -> tuple[Cube, list[date]]:
+    """Places by all dates that have events, as ``day_idx``, and those dates in order.
+
+    The empty dates of a short gap count too. A longer gap is closed up, so one stray date adds one step and not years.
+    """
+    dated = grid.bin_events(events).withColumn("day", F.col("ts").cast("date"))
+    counts = Cube.of(dated, grid.axes, by=["day"]).stored()
+    dates: list[date] = []
+    for (day,) in sorted(counts.counts.select("day").distinct().collect()):
+        gap = (day - dates[-1]).days if dates else 1
+        dates += Period(day - timedelta(gap - 1), day).dates() if gap <= max_gap_days else [day]
+    index = F.array_position(F.split(F.lit(",".join(map(str, dates))), ","), F.col("day").cast("string")) - 1
+    cells = counts.counts.select(*grid.names, index.cast("int").alias("day_idx"), "n")
+    return Cube(cells, (*grid.axes, Axis("day_idx", max(len(dates), 1)))), dates
 
 
 def hourly_cube(events: DataFrame, grid: Grid, period: Period) -> Cube:

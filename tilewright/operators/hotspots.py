@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -96,21 +96,22 @@ def hottest_cells_by_window(cube: Cube, length: int, last_steps: Sequence[int],
     return _ranked(scored, cube.index, k, by=["last_step"])
 
 
-def hottest_cells_from_samples(
-    samples: Iterable[DataFrame],
-    events: DataFrame,
-    cube_of: Callable[[DataFrame], Cube],
-    k: int = TOP_CELLS,
-    error: float = 0.1,
-) -> DataFrame:
-    """``hottest_cells`` of the first of some growing samples whose scores are within the relative ``error``.
+def hottest_cells_from_samples(levels: Cube, min_events: int, k: int = TOP_CELLS, error: float = 0.1) -> DataFrame:
+    """``hottest_cells`` of the smallest sample of ``min_events`` or more that is right within the relative ``error``.
 
-    A sample is accepted once its sampling noise is small against the spread of the counts and against the excess of
-    every listed cell. The ``events`` themselves are read only if none is.
+    ``levels`` is a stored cube for each ``sample_level``. A sample is accepted once its noise is small against the
+    spread of the counts and against the excess of every listed cell. If none is, all events are used.
     """
-    excess = F.expr("greatest(abs(neighbor_sum - moments.mean * neighbor_count), 1)")
-    for sample in samples:
-        cube = cube_of(sample).stored()
+
+    def from_level(lowest: int) -> Cube:
+        return Cube.of(levels.counts.where(F.col(*levels.by) >= lowest), levels.axes, weight="n")
+
+    excess, n_events = F.expr("greatest(abs(neighbor_sum - moments.mean * neighbor_count), 1)"), 0
+    for level, n in sorted(levels.counts.groupBy(*levels.by).sum("n").collect(), reverse=True)[:-1]:
+        n_events += n
+        if n_events < min_events:
+            continue
+        cube = from_level(level)
         top, noise = materialize_with(
             cube.with_moments(hottest_cells(cube, k)),
             in_sums=F.max(F.sqrt(F.col("neighbor_sum") + 1) / excess),
@@ -119,7 +120,7 @@ def hottest_cells_from_samples(
         # Five standard errors of a neighbourhood sum, plus what sampling adds to the variance of the counts.
         if noise["in_sums"] is not None and 5 * noise["in_sums"] + noise["in_spread"] <= error:
             return top.drop("moments")
-    return hottest_cells(cube_of(events), k)
+    return hottest_cells(from_level(0), k)
 
 
 def _scored(cube: Cube, neighborhoods: DataFrame) -> DataFrame:

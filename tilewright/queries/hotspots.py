@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewright.functions.clock import Period
+from tilewright.functions.sampling import sample_level
 from tilewright.jobs.backfill import REPORTS, backfill_reports
-from tilewright.jobs.event_sample import draw_sample, growing_samples
 from tilewright.jobs.hotspot_report import write_hotspot_report
 from tilewright.operators import grid
 from tilewright.operators.cube import Cube
@@ -177,14 +176,16 @@ SELECT DATE '2015-01-31' + cube_id::INT AS report_date, rank, {sql.DAY_CELL}, z
 """
 
 
-def hotspots_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of ``hotspots`` from the smallest sample that puts the scores within a tenth of the true ones."""
+def hotspots_sampled(spark: SparkSession, data_dir: str, min_events: int = 20_000) -> DataFrame:
+    """A preview of ``hotspots`` from the smallest sample that puts the scores within a tenth of the true ones.
+
+    Samples of fewer than ``min_events`` are not tried, so a small table is used whole.
+    """
     # A record's place in its file tells even exact repeats apart, so that they are sampled independently.
-    trips = read_table(spark, data_dir, "taxi_trips").selectExpr("*", "_metadata.row_index AS row_index")
-    events, path = grid.trip_events(trips), scratch_folder(spark, "sample")
-    draw_sample(events, ["trip_id", "row_index"], path)
-    cube_of = partial(grid.day_of_month_cube, grid=CITY_GRID)
-    top = hottest_cells_from_samples(growing_samples(spark, path), events, cube_of)
+    level = sample_level("trip_id", "_metadata.row_index")
+    trips = read_table(spark, data_dir, "taxi_trips").withColumn("level", level)
+    levels = Cube.of(CITY_GRID.bin_events(grid.trip_events(trips)), (*CITY_GRID.axes, grid.DAY_OF_MONTH), by=["level"])
+    top = hottest_cells_from_samples(levels.stored(), min_events)
     return top.selectExpr("rank", "lat_idx", "lon_idx", "day_idx", "z AS est_z")
 
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.clock import Period
 from tilewright.operators import autocorrelation, histories, significance
-from tilewright.operators.grid import CITY_AREA, CITY_GRID, covered_period, daily_cube
+from tilewright.operators.grid import CITY_AREA, CITY_GRID, covered_dates_cube, daily_cube
 from tilewright.operators.regions import summarize_hot_regions
+from tilewright.operators.scan import scan_for_surplus
 from tilewright.queries import inputs, sql
 
+RESET_CLOCK_DATES = (date(2010, 1, 1),)
+"""What a meter shows after its clock has been reset."""
+
 _NEIGHBOR_PAIRS = """pairs AS (
     SELECT a, b FROM (
         SELECT a, i + di AS i, j + dj AS j, t + dt AS t
@@ -28,6 +35,13 @@ def hotspot_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.permutation_p_values(inputs.pickup_cube(spark, data_dir))
 
 
+def space_time_scan(
+    spark: SparkSession, data_dir: str, n_boxes: int = 5, n_shuffles: int = 19, seed: int = 0
+) -> DataFrame:
+    """The boxes of cells and days, of any size, with the most unexpected surplus of pickups, and their p-values."""
+    return scan_for_surplus(inputs.pickup_cube(spark, data_dir), n_boxes, n_shuffles, seed)
+
+
 def global_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether pickups cluster in space and time at all, by Moran's I and Geary's C."""
     return autocorrelation.global_statistics(inputs.pickup_cube(spark, data_dir))
@@ -100,18 +114,23 @@ FROM runs WHERE z > 1.96e0 GROUP BY i, j, breaks
 """
 
 
-def emerging_hotspot_patterns(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def emerging_hotspot_patterns(
+    spark: SparkSession, data_dir: str, period: Period | None = None, reset_dates: Sequence[date] = RESET_CLOCK_DATES
+) -> DataFrame:
     """Every place's history of daily Gi* scores, classified as new, persistent and so on.
 
-    The period is by default the one that the trips cover. Each row gives it, and ``n_left_out``: the city's pickups
-    that have another date or none.
+    Without a ``period``, the history has every date of a pickup but the ``reset_dates``. Each row gives its first and
+    last date, and ``n_left_out``: the city's pickups that have a date outside the history, or none.
     """
     pickups = inputs.pickups(spark, data_dir).where(CITY_AREA.holds_point())
-    period = period or covered_period(pickups) or inputs.FIRST_QUARTER
-    n_left_out = pickups.where(~period.holds("ts") | F.isnull("ts")).count()
-    scope = {"first_date": F.lit(period.first), "last_date": F.lit(period.last)}
-    patterns = histories.emerging_patterns(daily_cube(pickups, CITY_GRID, period))
-    return patterns.withColumns({**scope, "n_left_out": F.lit(n_left_out).cast("bigint")})
+    if period:
+        cube, dates = daily_cube(pickups, CITY_GRID, period).stored(), period.dates()
+    else:
+        cube, dates = covered_dates_cube(pickups.where(~F.col("ts").cast("date").isin(list(reset_dates))), CITY_GRID)
+    n_left_out = pickups.count() - cube.summary().first()["total"]
+    ends = {"first_date": min(dates, default=None), "last_date": max(dates, default=None)}
+    scope = {name: F.lit(day).cast("date") for name, day in ends.items()}
+    return histories.emerging_patterns(cube).withColumns({**scope, "n_left_out": F.lit(n_left_out).cast("bigint")})
 
 
 def cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
