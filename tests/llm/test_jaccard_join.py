@@ -14,6 +14,7 @@ from tests.support import frame, rows_of
 from tilewright.llm import jaccard_join, queries
 from tilewright.llm.jaccard_join import JaccardJoin, Similarity, Tiles, drop_near_duplicates
 from tilewright.llm.shingles import exact_jaccard
+from tilewright.llm.toxicity import Training
 from tilewright.llm.words import Words
 
 
@@ -71,6 +72,15 @@ def test_signatures_agree_as_often_as_the_texts_overlap():
     assert shares.mean() == pytest.approx(0.8, abs=0.01) and shares.std() == pytest.approx(0.0316, abs=0.005)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Training().near_copies], ids=lambda own: str(own.threshold))
+def test_pairs_just_at_the_threshold_share_a_band(similarity):
+    shift = round(90 * (1 - similarity.threshold) / (1 + similarity.threshold))
+    lengths = [(1000 * i + start, 90 + similarity.shingle_words - 5) for i in range(500) for start in (0, shift)]
+    signatures = similarity.signatures(Words.of(pa.array(itertools.starmap(stretch, lengths), pa.string())))
+    equal = (signatures[::2] == signatures[1::2])[:, : similarity.n_bands * similarity.band_size]
+    assert equal.reshape(500, similarity.n_bands, -1).all(axis=2).any(axis=1).mean() >= 0.99
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("aab"), min_size=1, max_size=40).map(" ".join), min_size=2, max_size=7))
 def test_exact_similarity_equals_that_of_sets(phrases):
@@ -126,13 +136,21 @@ def test_grouping_a_crowd_moves_a_bounded_number_of_rows_per_text(spark, monkeyp
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    staying = [(1, prose(0), None, None), (3, "a", None, "x"), (4, None, None, None), (None, prose(0), None, None)]
-    going = [staying[0], (2, altered(prose(0), 0, 1), "xx", "y"), (3, "b", None, "x")]
+    staying = [(1, prose(0), None, None), (3, "a", None, "x"), (3, "b", None, "x"), (4, None, None, None)]
+    staying += [(None, prose(1), None, None)]
+    going = [staying[0], staying[-1], (2, altered(prose(0), 0, 1), "xx", "y"), (None, prose(0), None, None)]
     rows = drop_near_duplicates(with_clutter(frame(spark, DOCUMENTS, going + staying), "class_id", "digest")).collect()
     assert Counter(row[:4] for row in rows) == Counter(staying)
     assert_clutter_is_intact(rows)
 
 
+def test_rows_that_share_an_id_or_have_none_are_classed_by_their_texts(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (2, "b"), (2, "c"), (None, "d")]
+    found = rows_of(JaccardJoin(frame(spark, "doc_id bigint, text string", rows)).classes())
+    assert Counter(row for row in found if row[2]) == {(1, 1, 2): 2, (None, 1, 2): 1}
+    assert Counter(row[0] for row in found) == Counter(row[0] for row in rows) and len({row[1] for row in found}) == 4
+
+
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin(documents(spark, [])).classes().isEmpty()
 

@@ -52,8 +52,8 @@ def test_the_search_equals_brute_force_on_odd_rows(spark, ranking):
     texts = [skewed_text(rng, rng.randrange(1, 80)) for _ in range(200)] + ODD_TEXTS
     texts += [texts[0]] * 100 + [skewed_text(rng, 300_000) + "needle", "ÉCOLE école a1b 1_2"]
     documents = [*enumerate(texts), (3, texts[3]), (4, "another text"), (None, texts[5]), (None, "needle needle")]
-    items = list(enumerate([skewed_text(rng, 12) for _ in range(30)] + texts[:6] * 2 + ODD_TEXTS + ["unheard", "ÉCOLE"]))
-    items += [(0, "needle"), (None, "another"), (None, "a1b")]
+    sought = [skewed_text(rng, 12) for _ in range(30)] + texts[:6] * 2 + ODD_TEXTS + ["unheard", "ÉCOLE"]
+    items = [*enumerate(sought), (0, "needle"), (None, "another"), (None, "a1b")]
 
     found = search_documents(
         with_clutter(frame(spark, ITEMS, items), "terms", "doc_id"),

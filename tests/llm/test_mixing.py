@@ -11,6 +11,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clutter_is_intact, wit
 from tests.support import frame, rows_of
 from tilewright.llm import queries
 from tilewright.llm.mixing import Mix, Recipe, capped_targets, draw_counts, permuted
+from tilewright.llm.ranking import random_fraction
 from tilewright.llm.words import word_array
 
 RECIPE = Recipe(volume=1.2, block_tokens=16, n_shards=5)
@@ -88,12 +89,28 @@ def test_the_mix_does_not_depend_on_the_partitioning(corpus, mix):
     assert rows_of(Mix(corpus.repartition(3), WEIGHTS, RECIPE).spans()) == rows_of(mix.spans())
 
 
-def test_odd_rows_come_through_whole_and_once_per_epoch(spark):
-    given = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)]
-    odd = with_clutter(frame(spark, DOCUMENTS, [*given, *given, (None, "no id", None, None)]), "size", "epoch")
-    rows = Mix(odd, {None: 1}, Recipe(volume=9)).mixed_documents().collect()
-    assert Counter(row.text for row in rows) == {text: 2 for text in ODD_TEXTS if words_of(text)}
+def test_every_slot_holds_a_block_of_the_sources_laid_end_to_end(corpus, mix):
+    streams, n = defaultdict(list), RECIPE.block_tokens
+    for row in corpus.orderBy(random_fraction(RECIPE.seed, "doc_id")).collect():
+        streams[row.source] += words_of(row.text)
+    uses = Counter()
+    for block in mix.blocks().collect():
+        start = streams[block.source].index(block.tokens[0])
+        assert start % n == 0 and block.tokens == streams[block.source][start : start + len(block.tokens)]
+        uses[block.source, start] += 1
+    assert all(np.ptp([uses[source, start] for start in range(0, len(own), n)]) <= 1 for source, own in streams.items())
+
+
+def test_odd_repeated_and_nameless_rows_all_come_through_once_per_epoch(spark):
+    given = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)] * 2
+    given += [(None, "no id", None, None), (None, "none either", None, None), (3, "a shared id", None, None)]
+    mix = Mix(with_clutter(frame(spark, DOCUMENTS, given), "size", "epoch"), {None: 1}, Recipe(volume=9))
+    rows, sizes = mix.mixed_documents().collect(), [(doc_id, len(words_of(text))) for doc_id, text, *_ in given]
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(row[:2] for row in given * 2 if words_of(row[1]))
     assert_clutter_is_intact(rows)
+    total = sum(size for _, size in sizes)
+    usage = rows_of(mix.usage(), "doc_id", "size", "source_size", "taken")
+    assert Counter(usage) == Counter((doc_id, size, total, 2 * size) for doc_id, size in sizes)
 
 
 def test_no_documents_give_an_empty_mix(spark):

@@ -34,19 +34,42 @@ def test_each_stage_makes_its_own_decisions(spark, data_dir, yardstick):
     docs, results = spark.read.parquet(f"{data_dir}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES:
         given, docs = docs, materialize(stage(spark, docs, data_dir))
-        assert docs.dtypes == given.dtypes or stage is corpus_pipeline.encode_tokens
+        assert docs.dtypes[: len(given.columns)] == given.dtypes or stage is corpus_pipeline.encode_tokens
         results.append(docs.collect())
     ruled, classified, distinct, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in results)
     assert ruled == Counter([*CLEAN, *SPAM, *COPIES, 5, None])
     assert classified == Counter([*CLEAN, *COPIES, 5, None])
-    assert distinct == Counter([*CLEAN, None])
+    assert distinct == Counter(CLEAN)
     assert mixed == encoded and set(mixed) <= set(CLEAN) and max(mixed.values()) == 2
 
-    n_before = sum(len(words_of(row.text)) for row in results[2] if row.doc_id is not None)
+    n_before = sum(len(words_of(row.text)) for row in results[2])
     n_after = sum(len(words_of(row.text)) for row in results[3])
     assert n_after == pytest.approx(1.5 * n_before, abs=1) and all(row.n_chars == len(row.text) for row in results[3])
     assert Counter(yardstick.decode(row.token_ids) for row in results[4]) == Counter(row.text for row in results[3])
     assert_clutter_is_intact(results[3])
+    assert [len(rows[0]) - len(results[0][0]) for rows in results[:4]] == [0, 0, 0, len(corpus_pipeline.PLACE)]
+    places = [{(row.shard, row.slot, row.offset): row.doc_id for row in rows} for rows in results[3:]]
+    assert places[0] == places[1] and len(places[0]) == mixed.total() and len({shard for shard, *_ in places[0]}) > 1
+
+
+WORDY = [text for text in ODD_TEXTS if words_of(text)]
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "near_duplicates", "source_mix", "byte_bpe"])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, yardstick, name):
+    """Every text is there twice: under an id that all share, and without one."""
+    data_dir = write_tables(spark, tmp_path, [(i, text, None, None) for text in ODD_TEXTS for i in (7, None)], [])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()
+    if name == "byte_bpe":
+        assert Counter(yardstick.decode(row.token_ids) for row in rows) == Counter(text or "" for text in ODD_TEXTS * 2)
+        return
+    assert_clutter_is_intact(rows)
+    if name == "source_mix":
+        assert sum(len(words_of(row.text)) for row in rows) == 3 * len(words_of(" ".join(WORDY)))
+    else:
+        gone = Counter(WORDY if name == "near_duplicates" else [])
+        assert Counter(row.text for row in rows) == Counter(ODD_TEXTS * 2) - gone
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

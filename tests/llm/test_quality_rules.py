@@ -10,9 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clutter_is_intact, prose, with_clutter, words_of
-from tests.support import frame
+from tests.support import frame, rows_of
 from tilewright.llm import queries
-from tilewright.llm.quality_rules import OutlierRules, chi_square_quantile, fit_estimates, judge_documents
+from tilewright.llm.quality_rules import (
+    OutlierRules,
+    chi_square_cdf,
+    chi_square_quantile,
+    fit_estimates,
+    judge_documents,
+    with_verdicts,
+)
 from tilewright.llm.text_statistics import text_counts
 from tilewright.llm.words import Words
 
@@ -55,6 +62,30 @@ def test_the_estimate_ignores_a_third_of_outliers_and_a_much_copied_vector(spark
     assert found / found.diagonal().mean() == pytest.approx(scatter, abs=0.1)
 
 
+def test_distances_and_verdicts_equal_plain_concentration_steps(spark):
+    rng, rules = np.random.default_rng(1), OutlierRules(by=(), tolerance=1e-4)
+    vectors = np.vstack([rng.normal(0, 0.05, (700, 6)), rng.normal(0.3, 0.3, (300, 6))])
+    consistency = rules.support / chi_square_cdf(chi_square_quantile(rules.support, 6), 8)
+    center, scatter = np.median(vectors.round(2), axis=0), np.diag(rules.least_spreads) ** 2
+    for _ in range(30):
+        squared = ((vectors - center) @ np.linalg.inv(scatter) * (vectors - center)).sum(axis=1)
+        inner = vectors[squared.argsort()[:600]]
+        center = inner.mean(axis=0)
+        scatter = consistency * np.cov(inner.T, bias=True) + np.diag(rules.least_spreads) ** 2
+
+    measured = spark.createDataFrame(pa.table({"doc_id": range(1000), "statistics": vectors.tolist()}))
+    judged = with_verdicts(measured.selectExpr("*", "99 AS n_words", "0 AS n_repeat_words"), rules)
+    _, distances, kept = zip(*rows_of(judged, "doc_id", "distance", "kept"))
+    assert distances == pytest.approx(np.sqrt(squared), rel=0.02, abs=0.02)
+    assert np.mean(kept == (squared <= chi_square_quantile(1 - rules.tail, 6))) > 0.995 > np.mean(kept)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, caplog):
+    vectors = spark.createDataFrame(pa.table({"key": ["all"], "statistics": [[0.0] * 6]}))
+    fit_estimates(vectors, OutlierRules(max_steps=1))
+    assert "1 groups were still changing after 1 steps" in caplog.text
+
+
 def test_a_text_is_judged_against_its_own_language_and_source(spark):
     quiet = [(i, prose(i), "xx", None) for i in range(30)]
     loud = [(100 + i, prose(i).upper(), None, "xx") for i in range(30)]

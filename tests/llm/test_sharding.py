@@ -7,6 +7,8 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_clutter_is_intact, with_clutter
 from tests.support import final_plan, frame, rows_of
 from tilewright.llm import queries
+from tilewright.llm.columns import group_key
+from tilewright.llm.ranking import random_fraction
 from tilewright.llm.sharding import assign_shards, write_shards
 
 
@@ -52,12 +54,27 @@ def test_files_hold_the_slots_in_order(skewed, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(1500))
 
 
-def test_odd_rows_are_all_written_and_repeated_ones_share_a_slot(spark, tmp_path):
-    given = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", None, "a")] * 2
+def test_shards_equal_a_plain_interleaving_of_the_same_lots(skewed):
+    key, stratum = group_key("source", "doc_id"), group_key("source")
+    by_source = defaultdict(list)
+    lots = skewed.select("source", random_fraction(0, key), random_fraction(0, stratum), "doc_id")
+    for source, *row in sorted(lots.collect(), key=lambda row: row[1]):
+        by_source[source].append(row)
+    ranked = (((rank + row[1]) / len(own), row[2]) for own in by_source.values() for rank, row in enumerate(own))
+    shards = defaultdict(list)
+    for position, (_, doc_id) in enumerate(sorted(ranked)):
+        shards[position * 7 // 3001].append(doc_id)
+    expected = [(doc_id, shard, slot) for shard, own in shards.items() for slot, doc_id in enumerate(own)]
+    assert rows_of(assign_shards(skewed, 7), "doc_id", "shard", "slot") == sorted(expected)
+
+
+def test_odd_repeated_and_nameless_rows_each_get_a_slot_of_their_own(spark, tmp_path):
+    given = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", None, "a")] * 30
+    given += [(doc_id, str(number), None, "a") for doc_id in (None, 3) for number in range(40)] + given[:1] * 20
     odd = with_clutter(frame(spark, DOCUMENTS, given), "Shard", "slot")
     rows = write_shards(odd, str(tmp_path / "[1]"), 24).collect()
     assert Counter(row[:4] for row in rows) == Counter(given)
-    assert_even_and_gapless(list(set(rows)), 24)
+    assert_even_and_gapless(rows, 24)
     assert_clutter_is_intact(rows)
 
 

@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -9,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clutter
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from tilewright.llm import queries
+from tilewright.llm import top_k_search as search_module
 from tilewright.llm.top_k_search import quantized_vectors, search_segment, top_k_search
 
 VECTORS = "id bigint, terms array<bigint>, weights array<bigint>"
@@ -64,10 +67,23 @@ def test_scores_beyond_the_precision_of_doubles_are_exact_or_refused():
 def test_many_segments_and_query_groups_with_odd_rows(spark):
     rng = random.Random(0)
     good = [(i, rng.sample(range(12), 4), rng.choices(range(-2, 3), k=4)) for i in range(120)] + [(120, [], [])]
-    odd = [(None, [1], [9]), (200, None, [9]), (201, [1], [None]), (202, [1, 2], [9]), good[5], (6, [99], [9])]
+    odd = [(None, [1], [9]), (200, None, [9]), (201, [1], [None]), (202, [1, 2], [9])]
+    good += [good[5], (6, [99], [9])]
     vectors = with_clutter(spark.createDataFrame(table(good + odd), VECTORS), "part", "tile", "score")
     found = top_k_search(vectors, vectors, 3, exclude_own_id=True, block_size=4, postings_per_task=300)
-    assert rows_of(found) == list(brute_force(good, good, 3, exclude_own_id=True))
+    assert rows_of(found) == sorted(brute_force(good, good, 3, exclude_own_id=True))
+
+
+def test_queries_on_one_topic_skip_the_other_segments(spark):
+    asked = [(i, [i // 100, 1000], [5 + i % 7, 1]) for i in range(3200)]
+    asking = [(topic, [topic, 1000], [3, 1]) for topic in range(32)]
+    with mock.patch.object(search_module, "_in_tiles", wraps=search_module._in_tiles) as in_tiles:
+        sides = (spark.createDataFrame(table(side), VECTORS) for side in (asking, asked))
+        found = top_k_search(*sides, 5, postings_per_task=480)
+    assert rows_of(found) == list(brute_force(asking, asked, 5))
+    first_visits, further_visits = (call.args[0].count() for call in in_tiles.call_args_list)
+    assert first_visits == 32 and further_visits < 20
+    assert set(re.findall(r"hashpartitioning\(segment#\w+, group#\w+, (\d+)\)", final_plan(found))) == {"8"}
 
 
 def test_an_empty_side_finds_nothing(spark):

@@ -1,5 +1,6 @@
 """All hosts and rules are made up for the tests."""
 
+import random
 import re
 
 import duckdb
@@ -51,6 +52,23 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_cascade):
     assert_clutter_is_intact(judged.collect())
 
 
+def test_verdicts_equal_trying_every_rule_on_every_url(spark):
+    rng = random.Random(0)
+
+    def address():
+        return ".".join(rng.choices("abc", k=rng.randint(1, 4))), "/" + "".join(rng.choices("xy/", k=rng.randint(0, 3)))
+
+    rules, pages = {address(): rng.choice(["allow", "block"]) for _ in range(150)}, [address() for _ in range(1500)]
+    expected = []
+    for number, (host, path) in enumerate(pages):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        expected.append((number, best and "".join(best), rules.get(best, "allow")))
+    urls = frame(spark, PAGES, [(number, f"http://{host}{path}") for number, (host, path) in enumerate(pages)])
+    judged = judge_urls(urls, frame(spark, RULES, [(*rule, verdict) for rule, verdict in rules.items()]))
+    assert rows_of(judged, "page_id", "rule", "verdict") == expected
+
+
 def test_without_rules_or_without_pages(spark):
     pages, rules = frame(spark, PAGES, [(None, "http://a.test/")]), frame(spark, RULES, [("test", "/", "allow")])
     assert rows_of(judge_urls(pages, rules.limit(0), default="block"), "rule", "verdict") == [(None, "block")]

@@ -155,7 +155,7 @@ def group_correlated_bits(moments: np.ndarray, n_parts: int) -> list[list[int]]:
 
 
 def allocate_thresholds(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest thresholds by (part, fingerprint) and their total cost, from costs by (part, threshold, fingerprint).
+    """The cheapest thresholds by (part, fingerprint) and their totals, from costs by (part, threshold, fingerprint).
 
     The thresholds on offer are 0 to d, and -1, which costs nothing. Raised by one, they must add up to d + 1.
     """
@@ -180,7 +180,7 @@ def cheapest_part_count(n_rows: int, hamming: Hamming) -> int:
 
     def cost(n_parts: int) -> float:
         widths = map(len, np.array_split(range(N_BITS), n_parts))
-        costs = [_ball_sizes(width, hamming.max_distance) * (hamming.probe_cost + n_rows / 2**width) for width in widths]
+        costs = [_ball_sizes(bits, hamming.max_distance) * (hamming.probe_cost + n_rows / 2**bits) for bits in widths]
         return allocate_thresholds(np.stack(costs)[:, :, None])[1].item()
 
     return min(range(1, hamming.max_distance + 2), key=cost)

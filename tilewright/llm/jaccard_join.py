@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tilewright.kernels.leaders import propose_leaders
 from tilewright.llm.arrays import list_sums, offsets_of, ranges, runs_within, string_parts, strings_from
 from tilewright.llm.columns import SLICE_BYTES, text_or_empty, with_batch_columns
-from tilewright.llm.lookups import look_up, one_row_per_id
+from tilewright.llm.lookups import RowKeys, look_up
 from tilewright.llm.shingles import exact_jaccard, min_hashes
 from tilewright.llm.words import Words
 from tilewright.operators.components import connected_components
@@ -51,14 +51,15 @@ class Similarity:
 
     No false link is ever reported. A pair at the threshold shares no band with probability
     ``(1 - threshold ** band_size) ** n_bands``, and is dropped with about ``tolerance`` at each look at another
-    ``look_size`` values. With the defaults, about one such pair in 100,000 is missed, and far fewer above it.
-    A block holds about ``block_rows`` documents or ``block_bytes`` of text at most.
+    ``look_size`` values. The ``n_values`` of a signature are cut into the longest bands that keep the first chance
+    below ``max_band_miss``, or else into single values. With the defaults, about one such pair in 100,000 is missed,
+    and far fewer above it. A block holds about ``block_rows`` documents or ``block_bytes`` of text at most.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    n_bands: int = 32
-    band_size: int = 5
+    n_values: int = 160
+    max_band_miss: float = 1e-5
     look_size: int = 32
     tolerance: float = 1e-6
     block_rows: int = 1024
@@ -66,12 +67,21 @@ class Similarity:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        sizes = (self.shingle_words, self.n_bands, self.band_size, self.look_size, self.block_rows, self.block_bytes)
+        sizes = (self.shingle_words, self.n_values, self.look_size, self.block_rows, self.block_bytes)
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1 and min(sizes) > 0):
             raise ValueError(f"invalid similarity: {self}")
 
+    @cached_property
+    def band_size(self) -> int:
+        misses = {size: (1 - self.threshold**size) ** (self.n_values // size) for size in range(1, self.n_values + 1)}
+        return max((size for size, miss in misses.items() if miss <= self.max_band_miss), default=1)
+
+    @property
+    def n_bands(self) -> int:
+        return self.n_values // self.band_size
+
     def signatures(self, words: Words) -> np.ndarray:
-        return min_hashes(words, self.shingle_words, self.n_bands * self.band_size, self.seed)
+        return min_hashes(words, self.shingle_words, self.n_values, self.seed)
 
     def posterior(self, n_equal: int, n_seen: int) -> float:
         """P(similarity >= threshold) under a uniform prior. This tail of a beta distribution is a binomial sum."""
@@ -80,8 +90,7 @@ class Similarity:
 
     def least_matches(self) -> list[int]:
         """For each look, the fewest equal values with which a pair goes on."""
-        n_values = self.n_bands * self.band_size
-        seen = [min(start + self.look_size, n_values) for start in range(0, n_values, self.look_size)]
+        seen = [min(start + self.look_size, self.n_values) for start in range(0, self.n_values, self.look_size)]
         return [next((m for m in range(n) if self.posterior(m, n) >= self.tolerance), n) for n in seen]
 
 
@@ -125,14 +134,15 @@ class JaccardJoin:
     """The similarity join of documents with themselves. Words are compared as they are written, in whole texts.
 
     A text with fewer words than a shingle is one shingle. Null, empty and blank texts have none and are linked to
-    nothing. A similarity of exactly the threshold links. Rows without a ``doc_id`` take no part, and of rows that
-    share one, the first text in sort order counts. Other columns are ignored, and no rows give no rows.
+    nothing. A similarity of exactly the threshold links. Every row is a document. One whose ``doc_id`` is null, or
+    already names another row, comes after all ids: a class of only such rows is named by a number above them.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()) -> None:
         self._similarity = similarity
-        texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-        self._texts = one_row_per_id(texts, "doc_id", "text")
+        self._keys = keys = RowKeys(documents, "doc_id")
+        self._texts = keys.rows.select(keys.key.alias("doc_id"), text_or_empty().alias("text"))
         self._sketches = materialize(_sketch(self._texts, similarity))
         self._distinct = materialize(
             self._sketches.where("has_words")
@@ -152,7 +162,7 @@ class JaccardJoin:
         """Each ``doc_id`` with its ``representative``, the lowest id that has the same text."""
         copied = self._distinct.where("n_copies > 1").select("digest", F.col("doc_id").alias("representative"))
         representative = F.coalesce("representative", "doc_id").alias("representative")
-        return self._for_all_documents(copied).select("doc_id", representative)
+        return self._keys.as_ids(self._for_all_documents(copied).select("doc_id", representative), "doc_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, once: ``doc_id``, the higher ``other_id``, and ``jaccard``."""
@@ -168,13 +178,21 @@ class JaccardJoin:
 
         ``n_links`` counts the other documents that reach the threshold with this one, copies included.
         """
-        return self._classes_from(self._leaders(self._all_visits))
+        return self._keys.as_ids(self._classes_from(self._leaders(self._all_visits)), "doc_id")
 
     def groups(self) -> DataFrame:
         """Each ``doc_id`` with the ``class_id`` of ``classes``, at a cost that is linear in the size of a core.
 
         No link is lost: a text outside a core is still compared with every text that shares a bucket with it.
         """
+        return self._keys.as_ids(self._groups(), "doc_id")
+
+    def first_of_each_group(self) -> DataFrame:
+        """The row that each of the ``groups`` is named after, with all its columns."""
+        surplus = Sized.store(self._groups().where("doc_id != class_id").selectExpr("doc_id AS key"))
+        return self._keys.without_keys(look_up(self._keys.rows, self._keys.key, surplus, "left_anti"))
+
+    def _groups(self) -> DataFrame:
         settled = self._in_cores.selectExpr("doc_id", "core AS leader", "1L AS n_links")
         return self._classes_from(self._leaders(Sized.store(self._outer_visits)).unionByName(settled)).drop("n_links")
 
@@ -247,11 +265,8 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all their columns, one row of the lowest id in each of ``JaccardJoin.groups``, and rows of no id."""
-    named = one_row_per_id(documents, "doc_id", text_or_empty())
-    groups = JaccardJoin(named, similarity).groups()
-    surplus = Sized.store(groups.where("doc_id != class_id").selectExpr("doc_id AS key"))
-    return look_up(named, F.col("doc_id"), surplus, "left_anti").union(documents.where(F.isnull("doc_id")))
+    """Keep one whole row of each group of copies and near copies, that of the lowest id. Only the texts decide."""
+    return JaccardJoin(documents, similarity).first_of_each_group()
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

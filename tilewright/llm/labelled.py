@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.columns import text_or_empty
 from tilewright.llm.jaccard_join import JaccardJoin, Similarity
-from tilewright.llm.lookups import one_row_per_id
 from tilewright.plans.joins import Sized, skew_safe_join
 from tilewright.plans.scratch import materialize
 from tilewright.plans.windows import first_rows
@@ -34,28 +33,27 @@ def labelled_sample(
 
 
 def family_sample(
-    documents: DataFrame, labels: DataFrame, max_rows: int, seed: int, similarity: Similarity
+    documents: DataFrame, labels: DataFrame, max_rows: int, seed: int, similarity: Similarity, pool_rows: int = 40_000
 ) -> DataFrame:
     """Like ``labelled_sample``, but a text gains nothing by being copied. Adds ``family`` and ``weight``.
 
-    Equal texts make one row, with the label that most of them have, or 1 on a tie. Texts that ``similarity`` links,
-    letter case and punctuation aside, form a family, which has a random number. Its texts of one label share
-    one text's chance of being drawn, and those that are drawn share a weight of 1.
+    Equal texts make one row, with the label that most of them have, or 1 on a tie. A label holds for every text of its
+    id. The sample is drawn from a random pool of at most ``pool_rows`` such rows, which bounds all further work. Texts
+    of the pool that ``similarity`` links, letter case and punctuation aside, form a family, which has a random number.
+    Its texts of one label share one text's chance of being drawn, and those that are drawn share a weight of 1.
     """
-    texts = one_row_per_id(documents.select("doc_id", text_or_empty().alias("text")), "doc_id", "text")
-    joined = skew_safe_join(texts, Sized.store(_usable(labels)), ["doc_id"])
-    known = materialize(joined.select(F.xxhash64(F.lit(seed), "doc_id").alias("lot"), "label", "text"))
-    # Keeping the lowest lot of equal texts would favour them in the draw.
-    distinct = known.groupBy(F.sha2("text", 256)).agg(
-        F.min_by("lot", F.xxhash64("lot")).alias("lot"), (F.avg("label") >= 0.5).cast("int").alias("label")
-    )
+    texts = documents.select("doc_id", text_or_empty().alias("text")).withColumn("lot", F.xxhash64(F.lit(seed), "text"))
+    labelled = skew_safe_join(texts.drop("text"), Sized.store(_usable(labels)), ["doc_id"])
+    distinct = labelled.groupBy("lot").agg(F.min("doc_id").alias("doc_id"), F.expr("int(avg(label) >= 0.5) AS label"))
+    pool = Sized.store(distinct.orderBy("lot").limit(pool_rows))
+    known = materialize(first_rows(skew_safe_join(texts, pool, ["doc_id", "lot"]), ["text"], ["lot"]).drop("doc_id"))
     folded = known.select("lot", F.regexp_replace(F.lower("text"), r"\p{Punct}", "")).toDF("doc_id", "text")
     families = JaccardJoin(folded, similarity).groups().selectExpr("doc_id AS lot", "class_id AS family")
-    members = materialize(distinct.join(families, "lot").select("lot", "label", "family"))
+    members = materialize(pool.rows.join(families, "lot").select("lot", "label", "family"))
 
     kin = ["family", "label"]
     sizes = Sized.store(members.groupBy(*kin).count().where("count > 1"))
-    priority = (F.col("lot") / 2.0**64 + 0.5) * F.coalesce("count", F.lit(1))
+    priority = (F.xxhash64("lot") / 2.0**64 + 0.5) * F.coalesce("count", F.lit(1))
     drawn = skew_safe_join(members, sizes, kin, "left").orderBy(priority, "lot").limit(max_rows)
     # Decimals add up to the same total in any order.
     weight = (1 / F.count("*").over(Window.partitionBy(*kin))).cast("decimal(16, 15)")

@@ -203,11 +203,12 @@ def _item_terms(items: DataFrame) -> DataFrame:
 
 
 def _postings(texts: DataFrame, sought: pa.Array) -> DataFrame:
-    """The documents that have terms, with their ``length``, the numbers of the sought ``terms`` and their ``counts``."""
+    """The documents that have terms, with their ``length``, the numbers of the sought ``terms``, and ``counts``."""
 
     def count(batch: pa.Array) -> dict[str, object]:
         words = terms_of(batch)
-        numbers = pc.index_in(words.vocabulary, sought.cast(words.vocabulary.type)).fill_null(-1).to_numpy()[words.codes]
+        of_entries = pc.index_in(words.vocabulary, sought.cast(words.vocabulary.type))
+        numbers = of_entries.fill_null(-1).to_numpy()[words.codes]
         keys, counts = np.unique((words.owners * len(sought) + numbers)[numbers >= 0], return_counts=True)
         owners, terms = np.divmod(keys, len(sought))
         offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
@@ -244,7 +245,8 @@ def _search_batch(batch: pa.Table, texts: DataFrame, k: int, ranking: Ranking) -
                 best = _leading_hits(pa.concat_tables([best, found]), k, least)
         yield from best.to_batches()
 
-    names = texts.sparkSession.createDataFrame(pa.table({"item": np.arange(graph.n_items), "item_id": items.dictionary}))
+    numbered = pa.table({"item": np.arange(graph.n_items), "item_id": items.dictionary})
+    names = texts.sparkSession.createDataFrame(numbered)
     hits = postings.mapInArrow(best_in_task, "item bigint, doc_id bigint, score bigint")
     return hits.join(Sized(names, graph.n_items, batch.nbytes).hinted(), "item").drop("item")
 

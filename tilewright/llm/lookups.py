@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.columns import unpack, unused_name
 from tilewright.plans.joins import Sized, skew_safe_join
-from tilewright.plans.windows import first_rows
+from tilewright.plans.windows import with_row_numbers
 
 
 def look_up(rows: DataFrame, key: Column, table: Sized, how: str = "left") -> DataFrame:
@@ -24,16 +24,39 @@ def look_up(rows: DataFrame, key: Column, table: Sized, how: str = "left") -> Da
     return unpack(joined.select("_row.*", F.struct(*added).alias(holder)), holder)
 
 
-def one_row_per_id(rows: DataFrame, id_column: str, *preference: Column | str) -> DataFrame:
-    """Leave out the rows without an id, and of those that share an id keep the first in the order of ``preference``.
+class RowKeys:
+    """A unique integer ``key`` for each of the ``rows``, whatever their ids are.
 
-    Only the ids are read to find that out, and only rows that share one are shuffled.
+    The key is the row's id. A row without one, and each further row of a shared id, gets a number above all ids, in an
+    order that depends only on the rows' content. Only the ids are read to find such rows, and only they are shuffled.
     """
-    rows, key = rows.where(F.col(id_column).isNotNull()), F.col(id_column)
-    shared = Sized.store(rows.groupBy(key.alias("key")).count().where("count > 1").select("key"))
-    if not shared.n_rows:
-        return rows
-    rivals = look_up(rows, key, shared, "left_semi").select(
-        F.struct("*").alias("_row"), key.alias("key"), F.struct(*preference).alias("preference")
-    )
-    return look_up(rows, key, shared, "left_anti").union(first_rows(rivals, ["preference"], ["key"]).select("_row.*"))
+
+    def __init__(self, rows: DataFrame, id_column: str) -> None:
+        self._name, own = unused_name(rows), F.col(id_column).cast("bigint")
+        self.key, self.rows, self._renamed = F.col(self._name), rows.withColumn(self._name, own), None
+        contested = Sized.store(rows.groupBy(own.alias("key")).count().where("count > 1 OR key IS NULL").select("key"))
+        if not contested.n_rows:
+            return
+        named = rows.where(own.isNotNull())
+        rivals = look_up(named, own, contested, "left_semi").union(rows.where(own.isNull()))
+        packed = rivals.select(F.struct("*").alias("row"), own.alias("id"), F.spark_partition_id().alias("task"))
+        digested = packed.withColumn("digest", F.xxhash64(F.to_json("row")))
+        numbered = with_row_numbers(digested, ["id", "digest", "task"], "number")
+        firsts = Sized.at_most(numbered.rows.groupBy("id").agg(F.min("number").alias("first")), contested.n_rows)
+        highest = named.agg(F.max(own)).first()[0] or 0
+        key = F.expr(f"IF(number = first, id, {highest}L + 1 + number)")
+        keyed = skew_safe_join(numbered.rows, firsts, ["id"], "left").withColumn("key", key)
+        self._renamed = Sized.at_most(keyed.where("NOT key <=> id").select("key", "id"), numbered.n_rows)
+        uncontested = look_up(named, own, contested, "left_anti").withColumn(self._name, own)
+        self.rows = uncontested.union(keyed.select("row.*", "key"))
+
+    def without_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self._name)
+
+    def as_ids(self, results: DataFrame, *columns: str) -> DataFrame:
+        """Turn the keys in some columns back into the ids of their rows."""
+        for name in columns if self._renamed else ():
+            ids = self._renamed.rows.select(F.col("key").alias(name), F.struct("id").alias("_own"))
+            joined = skew_safe_join(results, self._renamed.narrowed(ids), [name], "left")
+            results = joined.withColumn(name, F.expr(f"IF(_own IS NULL, `{name}`, _own.id)")).select(*results.columns)
+        return results

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import ranges, runs_within, scrambled
 from tilewright.llm.columns import group_key, unused_name, with_fields
-from tilewright.llm.lookups import look_up, one_row_per_id
+from tilewright.llm.lookups import RowKeys, look_up
 from tilewright.llm.ranking import random_fraction, with_total_before
 from tilewright.llm.words import WHITE_SPACE, word_array, word_count
 from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
@@ -63,8 +63,8 @@ class Mix:
 
     ``weights`` gives each source's weight, or is a function from the list of sources to that. A source without a
     weight is left out; null is a source like any other. Each source gives its target, rounded to a whole token.
-    Null and empty texts have size 0 and give nothing, and a long text spans as many blocks as it needs. Rows without
-    a ``doc_id`` take no part. Of rows that share one, the first by source and text counts. No rows give no rows.
+    Null and empty texts have size 0 and give nothing, and a long text spans as many blocks as it needs. Every row is a
+    document, even if it repeats another or its ``doc_id`` is shared or null. No rows give no rows.
     """
 
     def __init__(
@@ -76,10 +76,10 @@ class Mix:
     ) -> None:
         spark = documents.sparkSession
         self._recipe, self._tokens = recipe, tokens
-        self._documents = one_row_per_id(documents, "doc_id", "source", "text")
+        self._keys = keys = RowKeys(documents, "doc_id")
         size = word_count(F.col("text")) if tokens is None else F.greatest(F.size(tokens), F.lit(0)).cast("bigint")
         self._sizes = materialize(
-            self._documents.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
+            keys.rows.select(keys.key.alias("key"), F.col("source").cast("string").alias("source"), size.alias("size"))
         ).withColumn("stratum", group_key("source"))
 
         max_sources = recipe.max_plan_cells // recipe.n_shards
@@ -101,53 +101,58 @@ class Mix:
         ``shard``, in the pass ``epoch`` over its ``source``. Slots are gapless from 0. Only the last block of a pass
         may be short.
         """
-        # The slots grow out of a tiny plan, so Spark would take them for small and broadcast them.
-        slots = self._slots().hint("merge")
-        joined = self._packed_blocks().join(slots, ["source_number", "block"]).where("offset < room")
-        return joined.selectExpr(
-            "shard", "slot", "offset", "source", "epoch", "doc_id", "start", "least(length, room - offset) AS length"
-        )
+        return self._keys.as_ids(self._spans().withColumnRenamed("key", "doc_id"), "doc_id")
 
     def usage(self) -> DataFrame:
         """Each ``doc_id`` with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
-        taken = self.spans().groupBy("doc_id").agg(F.sum("length").alias("taken"))
-        planned = skew_safe_join(self._sizes, self._sources, ["stratum"])
-        return planned.join(taken, "doc_id", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
-        )
+        taken = self._spans().groupBy("key").agg(F.sum("length").alias("taken"))
+        planned = skew_safe_join(self._sizes, self._sources, ["stratum"]).join(taken, "key", "left")
+        columns = ["key AS doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"]
+        return self._keys.as_ids(planned.selectExpr(*columns), "doc_id")
 
     def blocks(self) -> DataFrame:
         """For each ``shard`` and ``slot``, the ``source`` and the ``tokens`` of its block."""
         tokens = word_array(F.col("text")) if self._tokens is None else self._tokens
         span = F.struct("shard", "slot", "source", "offset", "start", "length")
-        wanted = Sized.store(self.spans().groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
-        content = with_fields(self._documents, F.struct(tokens.alias("tokens"))).select("doc_id", "tokens")
+        wanted = Sized.store(self._spans().groupBy("key").agg(F.collect_list(span).alias("spans")))
+        content = self._keys.rows.select(self._keys.key.alias("key"), F.explode(F.array(tokens)).alias("tokens"))
         filled = F.transform("spans", lambda own: own.withField("tokens", _tokens_of(own, F.col("tokens"))))
-        pieces = skew_safe_join(content, wanted, ["doc_id"]).select(F.inline(filled))
+        pieces = skew_safe_join(content, wanted, ["key"]).select(F.inline(filled))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
         return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
 
     def mixed_documents(self) -> DataFrame:
         """One row of each document, with all its columns, for each ``epoch`` that takes from it.
 
-        ``text`` is cut down to the words taken, in their order and with the white space that follows each.
+        ``text`` is cut down to the words taken, in their order and with the white space that follows each. The row
+        stands in the mix where its first word does: at ``offset`` in ``slot`` of ``shard``.
         """
         if self._tokens is not None:
             raise ValueError("texts can be cut only if the tokens are words")
         # A document has one piece per block, so its list is far shorter than the document itself.
         pieces = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("pieces")
-        takes = self.spans().groupBy("doc_id", "epoch").agg(pieces, F.sum("length").alias("taken"))
-        take = unused_name(self._documents)
-        table = takes.join(self._sizes, "doc_id").selectExpr(
-            "doc_id AS key", f"struct(epoch, IF(taken = size, NULL, pieces) AS pieces) AS {take}"
+        place = F.min_by(F.struct("shard", "slot", "offset"), "start").alias("place")
+        takes = self._spans().groupBy("key", "epoch").agg(pieces, place, F.sum("length").alias("taken"))
+        take = unused_name(self._keys.rows)
+        table = takes.join(self._sizes, "key").selectExpr(
+            "key", f"struct(epoch, place.*, IF(taken = size, NULL, pieces) AS pieces) AS {take}"
         )
-        rows = look_up(self._documents, F.col("doc_id"), Sized.store(table), "inner")
+        rows = self._keys.without_keys(look_up(self._keys.rows, self._keys.key, Sized.store(table), "inner"))
         text = F.when(F.isnull(f"{take}.pieces"), F.col("text")).otherwise(_cut(F.col("text"), F.col(f"{take}.pieces")))
-        return with_fields(rows, F.struct(text.alias("text"), f"{take}.epoch")).drop(take)
+        added = (f"{take}.{name}" for name in ("epoch", "shard", "slot", "offset"))
+        return with_fields(rows, F.struct(text.alias("text"), *added)).drop(take)
+
+    def _spans(self) -> DataFrame:
+        # The slots grow out of a tiny plan, so Spark would take them for small and broadcast them.
+        slots = self._slots().hint("merge")
+        joined = self._packed_blocks().join(slots, ["source_number", "block"]).where("offset < room")
+        return joined.selectExpr(
+            "shard", "slot", "offset", "source", "epoch", "key", "start", "least(length, room - offset) AS length"
+        )
 
     def _packed_blocks(self) -> DataFrame:
-        filled = self._sizes.where("size > 0").withColumn("lot", random_fraction(self._recipe.seed, "doc_id"))
-        laid_out = with_total_before(filled, "first", F.col("size"), ["lot", "doc_id"], by=["stratum"])
+        filled = self._sizes.where("size > 0").withColumn("lot", random_fraction(self._recipe.seed, "key"))
+        laid_out = with_total_before(filled, "first", F.col("size"), ["lot", "key"], by=["stratum"])
         n = self._recipe.block_tokens
         return (
             skew_safe_join(laid_out, self._sources, ["stratum"])
@@ -155,7 +160,7 @@ class Mix:
             .selectExpr("*", f"greatest(block * {n} - first, 0) AS start")
             .selectExpr("*", f"greatest(first - block * {n}, 0) AS offset")
             .selectExpr("*", f"least(size - start, {n} - offset) AS length")
-            .select("source_number", "block", "source", "doc_id", "start", "offset", "length")
+            .select("source_number", "block", "source", "key", "start", "offset", "length")
         )
 
     def _slots(self) -> DataFrame:

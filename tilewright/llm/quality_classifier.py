@@ -30,13 +30,16 @@ _LEAST_SPREAD = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. ``max_rows`` and ``max_bytes`` bound the labelled sample that it learns from."""
+    """How the machine is fitted. ``max_rows`` and ``max_bytes`` bound the labelled sample that it learns from.
+
+    It takes ``min_steps`` steps, or as many more as it needs to see every row of the sample.
+    """
 
     max_rows: int = 10_000
     max_bytes: int = 32 << 20
     n_buckets: int = 1 << 17
     rank: int = 8
-    steps: int = 400
+    min_steps: int = 400
     batch_rows: int = 48
     learning_rate: float = 0.2
     factor_rate: float = 0.02
@@ -161,7 +164,8 @@ def _descend(
     """Update the model in place. A step touches only the features of its batch."""
     rates = np.array([training.learning_rate] + [training.factor_rate] * training.rank)
     history = np.full((len(model.weights), len(rates)), 1e-4, np.float32)
-    order = np.resize(random.permutation(len(labels)), (training.steps, min(training.batch_rows, len(labels))))
+    n_steps = max(training.min_steps, -(-len(labels) // training.batch_rows))
+    order = np.resize(random.permutation(len(labels)), (n_steps, min(training.batch_rows, len(labels))))
     for rows in order:
         batch = features.take(rows)
         owners = np.repeat(np.arange(len(rows)), np.diff(batch.offsets))

@@ -9,6 +9,7 @@ share of its statistic vectors, which junk outside that share cannot distort. It
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from tilewright.llm.text_statistics import COUNT_NAMES, STATISTIC_NAMES, statist
 from tilewright.llm.words import Words
 from tilewright.plans.joins import Sized, skew_safe_join
 
+log = logging.getLogger(__name__)
+
 _N = len(STATISTIC_NAMES)
 _PAIRS = list(itertools.combinations_with_replacement(range(_N), 2))
 _ESTIMATE = "struct<center: array<double>, whitening: array<double>, log_determinant: double>"
@@ -37,7 +40,7 @@ class OutlierRules:
     ``support`` is the share of a group that its estimate describes. ``least_spreads`` are standard deviations that the
     ``STATISTIC_NAMES`` are granted on top of their own; repetition gets much room, as good texts repeat a line now and
     then and the base rules limit it already. A normally distributed group loses ``tail`` of its documents.
-    The fit ends when no group's log-determinant falls by ``tolerance`` any more, or after ``max_steps``.
+    The fit ends when no group's log-determinant falls by ``tolerance`` any more, or with a warning after ``max_steps``.
     """
 
     by: tuple[str, ...] = ("lang", "source")
@@ -106,8 +109,10 @@ def fit_estimates(vectors: DataFrame, rules: OutlierRules = OutlierRules()) -> S
     estimates = Sized.store(vectors.groupBy("key").agg(start.alias("estimate")))
     for _ in range(rules.max_steps):
         estimates = Sized.store(_concentrate(vectors, estimates, rules))
-        if estimates.rows.where(F.col("gain") > rules.tolerance).isEmpty():
-            break
+        unsettled = estimates.rows.where(F.col("gain") > rules.tolerance)
+        if unsettled.isEmpty():
+            return estimates
+    log.warning("the estimates of %d groups were still changing after %d steps", unsettled.count(), rules.max_steps)
     return estimates
 
 

@@ -28,6 +28,7 @@ from tilewright.llm.url_filter import judge_urls
 from tilewright.llm.whitening import fit_whitening, is_usable, with_whitened
 from tilewright.plans.expressions import with_columns_once
 from tilewright.plans.scratch import materialize, scratch_folder
+from tilewright.session import ARROW_SETTINGS, apply_defaults
 from tilewright.sources.tables import table_path
 
 RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +43,8 @@ URL_RULES = """
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, and make the session's Arrow batches small enough for its texts, unless it has set a size."""
+    apply_defaults(spark, ARROW_SETTINGS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -155,6 +158,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    """A score exactly at the threshold predicts label 1."""
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -174,24 +178,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mix(read_corpus_table(spark, data_dir, "documents"), cycling_weights, TRAINING_MIX).usage()
 
 
-def with_token_digests(documents: DataFrame) -> DataFrame:
-    """Encode and decode. Adds ``token_ids``, ``n_tokens``, the ``encoded_chars`` they cover, and the two digests."""
+def with_token_digests(documents: DataFrame, offsets: bool = False) -> DataFrame:
+    """Encode and decode. Adds the columns of ``encode_documents``, ``n_tokens`` and the two digests."""
     ids = F.col("token_ids")
-    encoded = encode_documents(documents, rank_file(), decode=True).withColumns(
+    encoded = encode_documents(documents, rank_file(), offsets, decode=True).withColumns(
         {
             "n_tokens": F.size(ids).cast("bigint"),
             "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
             "decoded_sha256": F.sha2("decoded_bytes", 256),
-            "encoded_chars": F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)),
         }
     )
-    return encoded.drop("token_starts", "token_ends", "decoded_bytes")
+    return encoded.drop("decoded_bytes")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of the bytes that they decode to."""
-    digests = with_token_digests(read_corpus_table(spark, data_dir, "documents"))
-    return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "encoded_chars")
+    digests = with_token_digests(read_corpus_table(spark, data_dir, "documents"), offsets=True)
+    covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0))
+    return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", covered.alias("encoded_chars"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n, sums = F.lit(model.n_rows).cast("bigint"), F.lit(model.sums.tolist()).cast("array<bigint>")
     gaps = F.zip_with("steps", sums, lambda own, total: F.try_subtract(F.try_multiply(n, F.nvl(own, F.lit(0))), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     measured = with_columns_once(with_whitened(vectors, "steps", model), deviation=deviation)
     return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
@@ -246,5 +250,6 @@ BENCHMARK_MATCHES_SQL = f"""
 
 def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the lowest id that links of up to two bits lead to."""
-    join = SimHashJoin(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, hamming=Hamming(max_distance=2))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    join = SimHashJoin(documents, shingle_words=3, hamming=Hamming(max_distance=2))
     return join.components().withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.llm.columns import group_key, unpack, unused_name
+from tilewright.llm.lookups import RowKeys
 from tilewright.llm.ranking import random_fraction, with_total_before
 from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
@@ -26,19 +27,20 @@ from tilewright.sources.filesystem import literal_path
 def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0, by: str = "source") -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless position in it from 0, and bring the rows into that order.
 
-    Shard sizes differ by one at most. Only ``doc_id`` and ``by`` decide, so the texts may be null or of any length.
-    Null is a source like any other. Rows that agree in both columns, null included, are one document and share its
-    slot. With fewer documents than shards, some shards are empty.
+    Shard sizes differ by one at most. The order follows from ``doc_id`` and ``by``, so the texts may be null or of any
+    length. Null is a source like any other. Every row has a slot of its own, even if it repeats another or its id is
+    shared or null. With fewer documents than shards, some shards are empty.
     Other columns stay, unless they bear the name of a result.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, but is {n_shards}")
     n_pieces = n_shards * math.ceil(shuffle_width(documents.sparkSession) / n_shards)
-    keys = {"stratum": group_key(by), "key": group_key(by, "doc_id")}
-    packed = documents.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
-    shuffled = packed.withColumn("lot", random_fraction(seed, "key"))
+    keys = RowKeys(documents, "doc_id")
+    packed = keys.rows.select(F.struct("*").alias("row"), F.col(by).alias("source"), keys.key.alias("id"))
+    named = packed.select("row", group_key("source").alias("stratum"), group_key("source", "id").alias("key"))
+    shuffled = named.withColumn("lot", random_fraction(seed, "key"))
 
-    runs = _runs(shuffled.drop("row").distinct(), n_shards, n_pieces, seed)
+    runs = _runs(shuffled.drop("row"), n_shards, n_pieces, seed)
     in_run = F.struct("lot", "key").between(F.col("first"), F.col("last"))
     routed = skew_safe_join(
         shuffled.withColumn("zone", F.floor(F.col("lot") * n_pieces)), runs, ["stratum", "zone"], condition=in_run
@@ -49,9 +51,9 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0, by: str =
     ranked = routed.repartitionById(n_pieces, "piece").withColumn(
         "rank", F.col("first_rank") + F.dense_rank().over(in_source) - 1
     )
-    holder = unused_name(documents)
+    holder = unused_name(keys.rows)
     placed = _with_fraction(ranked, seed).select("row", place.alias(holder)).select("row.*", holder)
-    return unpack(placed, holder).sortWithinPartitions("shard", "slot")
+    return unpack(keys.without_keys(placed), holder).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(documents: DataFrame, path: str, n_shards: int, seed: int = 0, by: str = "source") -> DataFrame:

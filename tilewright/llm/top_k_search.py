@@ -4,8 +4,9 @@ Documents are cut into blocks of consecutive ids. A block keeps the extreme weig
 of any document in it, and a forward index of its own. A query visits the blocks in the order of their bounds, and stops
 when the next bound is below its k-th score.
 
-Spark cuts the documents into segments and the queries into groups, both of bounded size, searches every segment for
-every group in a task of its own, and merges the winners. Neither side is broadcast.
+Spark does the same one level up. *Segments* of many blocks have extreme weights too, and a join on terms bounds every
+query in every segment. A query first searches the segment of its highest bound. It then takes its k-th score to just
+those segments whose bounds reach it, and these report only the documents that do.
 """
 
 from __future__ import annotations
@@ -15,20 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tilewright.llm.arrays import list_parts, list_sums, offsets_of
-from tilewright.llm.lookups import one_row_per_id
-from tilewright.plans.scratch import materialize_with
-from tilewright.plans.windows import top_rows
+from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
+from tilewright.plans.scratch import materialize, materialize_with
+from tilewright.plans.windows import first_rows, top_rows, with_totals_in_order
 
 BLOCK_SIZE = 32
 POSTINGS_PER_TASK = 1 << 19
 # Queries are searched in chunks whose weights, bounds and results each fill at most this many cells.
 _CELLS = 1 << 21
 _NO_SCORE = np.iinfo(np.int64).min
-_HITS = "query_id bigint, id bigint, score bigint, blocks_scored bigint"
+_HITS = "query_id bigint, id bigint, score bigint, blocks_scored bigint, number bigint"
 
 
 class Block(NamedTuple):
@@ -69,44 +70,90 @@ def top_k_search(
 
     Both sides are sparse vectors with an integer ``id`` and the integer arrays ``terms`` and ``weights``. Weights may
     be negative, and those of a repeated term add up. An empty vector scores 0. Ties go to the lower id. A row takes no
-    part if it holds a null or its arrays differ in length. Of rows that share an id, the first in sort order counts.
+    part if it holds a null or its arrays differ in length. Rows that share an id are separate queries or documents.
     Other columns are ignored, and an empty side gives no rows. Scores that might not fit in 63 bits are refused.
     """
     if min(k, block_size, postings_per_task) < 1:
         raise ValueError("k, block_size and postings_per_task must be positive")
-    # A query also takes room for its results, and ids of one block stay together.
-    groups, n_groups = _dealt(queries, F.col("id"), k, postings_per_task)
-    segments, n_segments = _dealt(documents, F.expr(f"id DIV {block_size}"), 1, postings_per_task)
-
-    def by_tile(rows: DataFrame, n_others: int, tile: str) -> DataFrame:
-        copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_others - 1))))
-        tiled = copies.selectExpr(f"{tile} AS tile", "id", "terms", "weights")
-        return tiled.repartition(2 * n_groups * n_segments, "tile")
-
-    def search(group: pa.Table, segment: pa.Table) -> pa.Table:
-        return search_segment(group, segment, k, exclude_own_id, block_size)
-
-    asking = by_tile(groups, n_segments, f"part * {n_segments} + other").groupBy("tile")
-    asked = by_tile(segments, n_groups, f"other * {n_segments} + part").groupBy("tile")
-    hits = asking.cogroup(asked).applyInArrow(search, _HITS)
-    return top_rows(hits, [F.desc("score"), "id"], k, by=["query_id"]).select("query_id", "rank", "id", "score")
-
-
-def _dealt(vectors: DataFrame, unit: Column, row_postings: int, postings_per_task: int) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of their ``part``, and how many parts there are."""
+    # A query also takes room for its results.
+    asking, _ = _in_id_order(queries, k)
+    asked, n_postings = _in_id_order(documents, 1)
+    segments = asked.withColumn("segment", F.expr(f"(number - 1) DIV {postings_per_task}"))
+    bounds = materialize(_segment_bounds(asking, segments, math.ceil(n_postings / postings_per_task)))
+
+    def search(visits: DataFrame) -> DataFrame:
+        def in_tile(group: pa.Table, segment: pa.Table) -> pa.Table:
+            return search_segment(group, segment, k, exclude_own_id, block_size)
+
+        visitors, copies = _in_tiles(visits.join(asking, "number"), segments, postings_per_task)
+        return visitors.cogroup(copies).applyInArrow(in_tile, _HITS)
+
+    first_visits = materialize(first_rows(bounds, [F.desc("bound"), "segment"], ["number"]))
+    first_hits = materialize(search(first_visits.withColumn("least", F.lit(_NO_SCORE))))
+    kth = first_hits.groupBy("number").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS least"))
+    known = first_visits.selectExpr("number", "segment AS visited").join(kth, "number", "left")
+    further = bounds.join(known, "number").withColumn("least", F.coalesce("least", F.lit(_NO_SCORE)))
+    hits = first_hits.unionByName(search(further.where("segment != visited AND bound >= least")))
+    return top_rows(hits, [F.desc("score"), "id"], k, by=["number"]).select("query_id", "rank", "id", "score")
+
+
+def _in_id_order(vectors: DataFrame, row_postings: int) -> tuple[DataFrame, int]:
+    """The usable vectors with their ``load`` in postings and a unique ``number``, its running total; and the total."""
     typed = vectors.selectExpr(
         "CAST(id AS bigint) AS id", "CAST(terms AS array<bigint>) AS terms", "CAST(weights AS array<bigint>) AS weights"
     )
     whole = typed.where("size(terms) = size(weights) AND size(array_compact(concat(terms, weights))) = 2 * size(terms)")
-    stored, size = materialize_with(whole, postings=F.sum(F.size("terms") + row_postings))
-    n_parts = max(math.ceil((size["postings"] or 0) / postings_per_task), 1)
-    distinct = one_row_per_id(stored, "id", "terms", "weights")
-    return distinct.withColumn("part", F.pmod(F.xxhash64(unit), F.lit(n_parts))), n_parts
+    loaded = whole.where("id IS NOT NULL").withColumn("load", F.size("terms") + row_postings)
+    stored, size = materialize_with(with_totals_in_order(loaded, ["id"], number=F.col("load")), total=F.max("number"))
+    return stored, size["total"] or 0
+
+
+def _segment_bounds(queries: DataFrame, segments: DataFrame, n_segments: int) -> DataFrame:
+    """For each query ``number`` and ``segment``, a ``bound`` on the scores. The small extra share covers rounding."""
+    schema = "term bigint, low double, high double, segment bigint"
+    ranges = segments.groupBy("segment").applyInArrow(_extreme_weights, schema)
+    postings = queries.selectExpr("number", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+    shares = skew_safe_join(postings, Sized.store(ranges), ["term"]).selectExpr(
+        "number", "segment", "greatest(weight * low, weight * high) AS share"
+    )
+    # Where a query has no term in common with a segment, all documents score 0 and may still be among its best.
+    zeros = queries.selectExpr("number", f"explode(sequence(0L, {max(n_segments - 1, 0)}L)) AS segment", "0D AS share")
+    return shares.union(zeros).groupBy("number", "segment").agg(F.expr("sum(share + 1e-9 * abs(share)) AS bound"))
+
+
+def _extreme_weights(segment: pa.Table) -> pa.Table:
+    """Each term's ``low`` and ``high`` weight in the documents of a segment, of which those without it give it 0."""
+    _, (terms, offsets), (weights, _) = _vectors(segment)
+    postings = pa.table({"term": terms, "owner": np.repeat(np.arange(len(segment)), np.diff(offsets)), "w": weights})
+    summed = postings.group_by(["term", "owner"], use_threads=False).aggregate([("w", "sum")])
+    found = summed.group_by("term", use_threads=False).aggregate([("w_sum", name) for name in ("min", "max", "count")])
+    low, high, is_everywhere = found["w_sum_min"], found["w_sum_max"], np.equal(found["w_sum_count"], len(segment))
+    low, high = np.where(is_everywhere, [low, high], [np.minimum(low, 0), np.maximum(high, 0)]).astype(float)
+    own = pa.repeat(segment["segment"][0], len(found))
+    return pa.table({"term": found["term"], "low": low, "high": high, "segment": own})
+
+
+def _in_tiles(visitors: DataFrame, segments: DataFrame, postings_per_task: int) -> list[GroupedData]:
+    """Deal each segment's visitors into groups of bounded load, and give every group a copy of the segment."""
+    n_groups = F.ceil(F.sum("load") / postings_per_task).alias("n_groups")
+    demand = Sized.store(visitors.groupBy("segment").agg(n_groups))
+    sides = [(visitors, "pmod(xxhash64(number), n_groups)"), (segments, "explode(sequence(0L, n_groups - 1))")]
+    dealt = (skew_safe_join(rows, demand, ["segment"]).withColumn("group", F.expr(group)) for rows, group in sides)
+    # Both sides may stem from one table. Fresh aliases keep Spark from confusing their columns.
+    width, tile = shuffle_width(segments.sparkSession), ["segment", "group"]
+    return [rows.toDF(*rows.columns).repartition(width, *tile).groupBy(*tile) for rows in dealt]
 
 
 def search_segment(queries: pa.Table, segment: pa.Table, k: int, exclude_own_id: bool, block_size: int) -> pa.Table:
-    """The best documents of one segment for each query, with the number of blocks that the query had to score."""
-    found = [np.zeros((4, 0), np.int64)]
+    """The best documents of one segment for each query, with the number of blocks that the query had to score.
+
+    A query may have a ``least`` score that a document must reach, and a ``number`` that is handed on to its hits.
+    """
+    numbers, least = (
+        queries[name].to_numpy() if name in queries.column_names else np.full(len(queries), _NO_SCORE)
+        for name in ("number", "least")
+    )
+    found = [np.zeros((5, 0), np.int64)]
     if len(queries) and len(segment):
         query_ids, (terms, offsets), (weights, _) = _vectors(queries)
         vocabulary, k = np.unique(terms), min(k, len(segment))
@@ -119,8 +166,9 @@ def search_segment(queries: pa.Table, segment: pa.Table, k: int, exclude_own_id:
             postings = slice(offsets[start], offsets[start + len(ids)])
             dense = np.zeros((len(ids), len(vocabulary)), number_type)
             np.add.at(dense, (owners[postings] - start, columns[postings]), weights[postings])
-            found.append(_search_blocks(ids, dense, blocks, k, exclude_own_id))
-    return pa.table(dict(zip(["query_id", "id", "score", "blocks_scored"], np.hstack(found))))
+            rows, *hits = _search_blocks(ids, dense, least[start : start + chunk, None], blocks, k, exclude_own_id)
+            found.append(np.vstack([ids[rows], *hits, numbers[start + rows]]))
+    return pa.table(dict(zip(["query_id", "id", "score", "blocks_scored", "number"], np.hstack(found))))
 
 
 def _vectors(rows: pa.Table) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
@@ -155,7 +203,7 @@ def _blocks(segment: pa.Table, vocabulary: np.ndarray, block_size: int, number_t
 
 
 def _search_blocks(
-    query_ids: np.ndarray, queries: np.ndarray, blocks: list[Block], k: int, exclude_own_id: bool
+    query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, blocks: list[Block], k: int, exclude_own_id: bool
 ) -> np.ndarray:
     """All queries walk down their own order of blocks in step, a growing wave of blocks at a time.
 
@@ -166,7 +214,7 @@ def _search_blocks(
     best, n_scored, done = Leaders(len(queries), k), np.zeros(len(queries), np.int64), 0
     while done < len(blocks):
         wave = order[:, done : 2 * done + 1]
-        askers, steps = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= best.scores[:, -1:])
+        askers, steps = np.nonzero(np.take_along_axis(bounds, wave, axis=1) >= np.maximum(best.scores[:, -1:], least))
         if not len(askers):
             break
         visited = wave[askers, steps]
@@ -174,6 +222,7 @@ def _search_blocks(
         for number in np.flatnonzero(np.diff(starts)):
             block, rows = blocks[number], by_block[starts[number] : starts[number + 1]]
             scores = (queries[np.ix_(rows, block.terms)] @ block.weights).astype(np.int64)
+            scores[scores < least[rows]] = _NO_SCORE
             if exclude_own_id:
                 scores[query_ids[rows, None] == block.ids] = _NO_SCORE
             best.offer(rows, block.ids, scores)
@@ -181,7 +230,7 @@ def _search_blocks(
         n_scored += np.bincount(askers, minlength=len(queries))
         done += wave.shape[1]
     rows, places = np.nonzero(best.scores > _NO_SCORE)
-    return np.vstack([query_ids[rows], best.ids[rows, places], best.scores[rows, places], n_scored[rows]])
+    return np.vstack([rows, best.ids[rows, places], best.scores[rows, places], n_scored[rows]])
 
 
 class Leaders:

@@ -44,10 +44,11 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is made from a labelled sample of at most ``max_rows`` documents.
+    """How the model is made from a labelled sample of at most ``max_rows`` documents, out of ``pool_rows``.
 
-    Words in fewer than ``min_documents`` are ignored. A word sets toxic text apart if ``min_purity`` of the documents
-    that hold it are toxic, and these are so many that chance alone is not expected to give even one such word.
+    No dictionary holds a word that is in fewer than ``min_documents`` or would fill over 1/64 of it, though such words
+    are scored. A word sets toxic text apart if ``min_purity`` of the documents that hold it are toxic, and these are so
+    many that chance alone is not expected to give even one such word.
     Each toxic document shares one unit of credit among such words, and a word needs ``min_credit``.
 
     In all of this, and in calibration, a text with its copies and ``near_copies`` counts as one document per label.
@@ -56,13 +57,14 @@ class Training:
     """
 
     max_rows: int = 20_000
+    pool_rows: int = 40_000
     dictionary_bytes: int = 1 << 15
     min_documents: int = 3
     min_purity: float = 0.9
     min_credit: float = 0.15
     window_words: int = 128
     seed: int = 0
-    near_copies: Similarity = Similarity(shingle_words=3, threshold=0.5)
+    near_copies: Similarity = Similarity(shingle_words=3, threshold=0.5, max_band_miss=0.01)
 
 
 class Dictionaries(NamedTuple):
@@ -96,7 +98,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
     A family stays on one side, so no text is calibrated with dictionaries that have seen a copy of it.
     Without any labelled document every score is 0.5. If no word sets toxic text apart, scores stay near its share.
     """
-    sample = family_sample(documents, labels, training.max_rows, training.seed, training.near_copies)
+    sample = family_sample(
+        documents, labels, training.max_rows, training.seed, training.near_copies, training.pool_rows
+    )
     calibrates = F.pmod("family", F.lit(3)) == 0
     trial = _train_dictionaries(sample.where(~calibrates), training)
     measured = _with_peaks(sample.where(calibrates), trial, training.window_words)

@@ -110,8 +110,9 @@ def judge_urls(
 
     ``rules`` has ``host``, ``path`` and ``verdict``, which is ``allow`` or ``block``. A rule fits its host and all
     subdomains, if the URL's path starts with the rule's. The longest rule wins, then the one with the longer host.
-    A rule listed both ways blocks, one with a null path fits every path, and one without a host or a verdict is
-    ignored. Where none fits, ``rule`` is null and the verdict is ``default``.
+    A rule listed both ways blocks, and one with a null or empty path fits every path. A rule is ignored if it has no
+    host or no verdict, a ``/`` in its host, or a path that does not start with one.
+    Where none fits, ``rule`` is null and the verdict is ``default``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case. The path follows, up
     to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row is judged by itself, so
