@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result is
 written as Parquet and read again by the next, so losing an executor never costs more than part of one stage. All
-stages but the last return the columns that they were given, whatever their names. Texts are taken whole however long
-they are, and an empty table stays empty.
+stages but the last return the columns that they were given, whatever their names, and the mix adds each row's
+``PLACE``. Texts are taken whole however long they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -12,16 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.llm import queries
+from tilewright.llm.columns import unpack, unused_name
 from tilewright.llm.jaccard_join import drop_near_duplicates
 from tilewright.llm.mixing import Mix
-from tilewright.llm.quality_rules import judge_documents
+from tilewright.llm.quality_rules import with_text_statistics, with_verdicts
 from tilewright.plans.scratch import scratch_folder
+from tilewright.session import ARROW_SETTINGS, apply_defaults
 from tilewright.sources.filesystem import literal_path
 
+PLACE = ("shard", "slot", "offset")
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and outlying texts, null and empty ones included. Repeated rows stay or go together."""
-    return judge_documents(_set_aside(docs, "text", "lang", "source")).where("kept").select("document.*")
+    # Each text is measured once. The fit then reads only the narrow columns of the stored table.
+    measured = with_text_statistics(_set_aside(docs, "text", "lang", "source")).drop("text")
+    stored = _stored(measured, f"{scratch_folder(spark, 'corpus')}/measured", "snappy")
+    return with_verdicts(stored).where("kept").select("document.*")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,26 +42,29 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the lowest id, of each group of copies and near copies. Rows without an id or words all stay."""
-    return drop_near_duplicates(docs)
+    """Keep one row, of the lowest id, of each group of copies and near copies. Rows without words all stay."""
+    return drop_near_duplicates(_set_aside(docs, "doc_id", "text")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every time that the mix takes from it, with ``text`` and ``n_chars`` of that part.
+    """Give each row once for every time that the mix takes from it, with ``text`` and ``n_chars`` of that part.
 
-    Rows without an id or words are not taken, a repeated id counts once, and null is a source like any other.
+    Sorting a shard by ``slot`` and ``offset`` gives its training order. These three replace columns of the same names.
+    Rows without words are not taken. Repeated rows and those without an id are, and null is a source like any other.
     """
     mix = Mix(_set_aside(docs, "doc_id", "source", "text"), queries.cycling_weights, queries.TRAINING_MIX)
-    cut = F.col("document").withField("text", F.col("text"))
+    cut, place = F.col("document").withField("text", F.col("text")), unused_name(docs)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mix.mixed_documents().select(cut.alias("document")).select("document.*")
+    mixed = mix.mixed_documents().select(cut.alias("document"), F.struct(*PLACE).alias(place))
+    return unpack(mixed.select("document.*", place), place)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, with digests of them and of what they decode to. A null text has no tokens."""
-    encoded = queries.with_token_digests(docs.select("doc_id", "source", "text"))
-    return encoded.select("doc_id", "source", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
+    kept = ["doc_id", "source", *(name for name in PLACE if name in docs.columns)]
+    encoded = queries.with_token_digests(_set_aside(docs, *kept, "text"))
+    return encoded.select(*kept, "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
 STAGES = [
@@ -70,11 +80,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Their results lie in the shared folder while the session lasts."""
     folder, docs = scratch_folder(spark, "corpus"), queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
+        docs = _stored(stage(spark, docs, sf_dir), f"{folder}/{name}", "zstd")
     return docs
 
 
+def _stored(rows: DataFrame, path: str, compression: str) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def _set_aside(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs, and the whole row as the struct ``document``, where no result can replace a column."""
+    """An operator's inputs, and the whole row as the struct ``document``, where no result can replace a column.
+
+    A stage may be run alone in any session, so this also makes sure of small Arrow batches.
+    """
+    apply_defaults(docs.sparkSession, ARROW_SETTINGS)
     return docs.select(F.struct("*").alias("document"), *inputs)
