@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.made_up_tables import awkward_rows
-from tests.support import POINTS, RECTS, final_plan, frame, rows_of, stopped_at_commit, trip_line, write_lines
+from tests.support import POINTS, RECTS, final_plan, frame, rows_of, settings, stopped_at_commit, trip_line, write_lines
 from tilewright.functions.clock import Period
 from tilewright.functions.geometry import Box
 from tilewright.jobs import conflation, duration_model, join_strategies, loading, point_index, trip_tables
@@ -171,7 +171,9 @@ def test_a_window_over_more_tiles_than_can_be_listed(lattice, tmp_path):
 
 
 def test_many_scattered_rectangles_are_joined_on_the_stored_tiles_and_still_skip_files(spark, lattice, tmp_path):
-    index = PointIndex.build(lattice, str(tmp_path), EqualTiling.over(Box(0, 0, 10, 10), 40))
+    small_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, small_files):
+        index = PointIndex.build(lattice, str(tmp_path), EqualTiling.over(Box(0, 0, 10, 10), 40))
     along_two_sides = lattice.where("x < 1.5 OR x > 8")
     rects = along_two_sides.selectExpr("point_id AS rect_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
     near = index.points_near(Sized.measure(rects))

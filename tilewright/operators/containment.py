@@ -40,9 +40,11 @@ class RectLookup:
 
     def touched(self, boxes: DataFrame) -> DataFrame:
         """Other rectangles that share a position with at least one of these, once for each tile where they may."""
-        covered = self._tiling.cover(boxes.select(F.struct("*").alias("_box"), *BOUNDS)).drop(*BOUNDS)
-        meets = F.expr("_box.xmin <= xmax AND xmin <= _box.xmax AND _box.ymin <= ymax AND ymin <= _box.ymax")
-        return skew_safe_join(covered, self._tiles, TILE, "left_semi", meets).select("_box.*")
+        apart = {name: f"_own_{name}" for name in boxes.columns}
+        covered = self._tiling.cover(boxes.select(*BOUNDS, *(F.col(name).alias(own) for name, own in apart.items())))
+        meets = F.expr("_own_xmin <= xmax AND xmin <= _own_xmax AND _own_ymin <= ymax AND ymin <= _own_ymax")
+        found = skew_safe_join(covered.drop(*BOUNDS), self._tiles, TILE, "left_semi", meets)
+        return found.select(*apart.values()).toDF(*apart)
 
     def _join(self, points: DataFrame, how: str) -> DataFrame:
         labelled = self._tiling.label(located(points))
