@@ -22,37 +22,48 @@ def best_in_band(
     whole cube over time, both with a leading 0. ``spans`` are the first and last columns to try. No box overlaps a
     ``blocked`` one. Equal scores go to the narrowest box, then to the first.
 
-    A surplus s over e scores at most s² (1 / 2e + 1 / (total - e)). So a span is skipped for each duration at which
-    even its largest surplus of any duration falls short.
+    A surplus s over e scores at most (e + s) ln(1 + s / e) - s + s² / (total - e), and the first two terms make at most
+    s² / 2e. So most spans are skipped for their largest surplus of any duration, and most others for that of this one.
     """
-    total = step_totals[-1]
-    running = table[spans[1] + 1] - table[spans[0]]
-    excess = running - running[:, -1:] * (step_totals / total)
-    # The extra half event covers all rounding.
-    most = (excess - np.minimum.accumulate(excess, axis=1)).max(axis=1) + 0.5
+    total, by_step = step_totals[-1], np.ascontiguousarray(table.T)
+    span_totals = by_step[-1, spans[1] + 1] - by_step[-1, spans[0]]
+    centred = by_step - np.outer(step_totals / total, by_step[-1])
+    excess, rounding = centred.take(spans[1] + 1, axis=1) - centred.take(spans[0], axis=1), 1e-12 * total
+    most, lowest = np.zeros((2, len(span_totals)))
+    for step in excess:
+        most, lowest = np.maximum(most, step - lowest), np.minimum(lowest, step)
+    most = np.square(most + rounding) / np.maximum(span_totals, 1)
+
     for duration in range(1, len(step_totals)):
         in_period = step_totals[duration:] - step_totals[:-duration]
-        low, high = (running[:, -1] * (n / total) for n in (in_period[in_period > 0].min(), in_period.max()))
-        tried = np.flatnonzero(most * most * (total - high + 2 * low) >= least * 2 * low * (total - high))
+        shares = in_period[(0 < in_period) & (in_period < total)] / total
+        if not len(shares):
+            continue
+        low, high = shares.min(), shares.max()
+        outside = total - high * by_step[-1, -1]
+        tried = np.flatnonzero((most * (0.5 / low + span_totals / outside) >= least) & (span_totals > 0))
         if not len(tried):
             continue
-        rows, (first, last), starts = running[tried], spans[:, tried], np.arange(len(in_period))
-        n, products = rows[:, duration:] - rows[:, :-duration], rows[:, -1:] * in_period
-        surplus, expected = n - products / total, products / total
-        competes = (n * total > products) & (
-            (surplus + 0.5) ** 2 * (total + expected) >= least * 2 * expected * (total - expected)
-        )
+        own, e = excess.take(tried, axis=1), low * span_totals[tried]
+        s = (own[duration:] - own[:-duration]).max(axis=0, initial=0) + rounding
+        first, last = spans[:, tried[(e + s) * np.log1p(s / e) - s + s * s / outside >= least]]
+        if not len(first):
+            continue
+
+        running, starts = table[last + 1] - table[first], np.arange(len(in_period))
+        n, products = running[:, duration:] - running[:, :-duration], running[:, -1:] * in_period
+        competes = n * total > products
         for first_column, last_column, first_step, last_step in blocked:
             in_time = (starts <= last_step) & (starts + duration > first_step)
             competes[np.ix_((first <= last_column) & (last >= first_column), in_time)] = False
-        span, start = np.nonzero(competes)
-        scores = likelihood_ratio(n[competes], expected[competes], total)
+        scores = likelihood_ratio(n[competes], products[competes] / total, total)
         if len(scores) and scores.max() >= least:
             least = scores.max()
-            span, start = span[scores == least], start[scores == least]
+            span, start = np.argwhere(competes)[scores == least].T
             pick = np.lexsort((start, first[span], (last - first)[span]))[0]
-            box = span[pick], start[pick]
-            yield least, first[box[0]], last[box[0]], box[1], box[1] + duration - 1, n[box], expected[box]
+            span, start = span[pick], start[pick]
+            bounds = first[span], last[span], start, start + duration - 1
+            yield least, *bounds, n[span, start], products[span, start] / total
 
 
 def tight_spans(first_row: np.ndarray, last_row: np.ndarray, band: np.ndarray) -> np.ndarray:
