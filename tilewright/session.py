@@ -39,8 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A further session of the same application with some settings changed. The given one stays as it is."""
     own = spark.newSession()
-    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
-    for key, value in [*inherited, *settings.items()]:
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key) or key.startswith("spark.tilewright."):
+            own.conf.set(key, value)
+    for key, value in settings.items():
         own.conf.set(key, value)
     return own
 

@@ -45,7 +45,7 @@ def replay_in_order(rows: DataFrame, time: str, n_batches: int, start: Callable[
     n_partitions = min(rows.count() // _ROWS_PER_STATE_PARTITION + 2, shuffle_width(rows.sparkSession))
     settings = {**SESSION_WINDOW_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
     spark = session_with(rows.sparkSession, settings)
-    folder, deliveries = scratch_folder(spark, "replay"), split_by_time(rows, time, n_batches)
+    folder, deliveries = scratch_folder(rows.sparkSession, "replay"), split_by_time(rows, time, n_batches)
     for delivery in deliveries:
         # State that one delivery leaves outdated is cleared with the next, so only the last needs a batch for that.
         spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", delivery is deliveries[-1])
