@@ -2,19 +2,30 @@
 
 import itertools
 import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, assert_clutter_is_intact, documents, prose, with_clutter
+import xxhash
+
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    assert_clutter_is_intact,
+    documents,
+    prose,
+    with_clutter,
+    words_of,
+)
 from tests.support import frame, rows_of
-from tilewright.llm import queries
+from tilewright.llm import queries, toxicity
 from tilewright.llm.labelled import collect_within, family_sample, labelled_sample
 from tilewright.llm.quality_classifier import FactorisationMachine, Features, train_quality_model, with_quality_scores
-from tilewright.llm.toxicity import Dictionaries, Training, train_toxicity_model, with_toxicity_scores
+from tilewright.llm.toxicity import Training, train_toxicity_model, with_toxicity_scores
 
 INSULTS = ["zorgnix", "Blarp!", "quazzle,", "WUMPF"]
 
@@ -97,11 +108,39 @@ def test_an_interaction_of_a_word_and_metadata_is_learnt(spark):
     assert [(doc_id, score > 0.5) for doc_id, score in scores] == labels
 
 
-def test_words_gain_by_the_dictionary_that_holds_them():
-    dictionaries = Dictionaries(toxic=b"<(blarp)><(zorgnix)>", ordinary=b"<(window)><(garden)>")
-    words = pa.array(["zorgnix", "zorgnixes", "pebble", "garden"])
-    toxic, alike, unknown, ordinary = dictionaries.gains(words).to_pylist()
-    assert toxic > 0.7 > alike > unknown == 0 > -0.7 > ordinary
+def code_of(word):
+    return xxhash.xxh3_64_intdigest(word.strip(string.punctuation).lower().encode()).to_bytes(8, "little")
+
+
+def plain_toxicity(text, model):
+    codes, width = list(map(code_of, words_of(text))), model.training.window_words
+    toxic, ordinary = (toxicity.compressor(content).compress for content in model.dictionaries)
+    gains = [0]
+    for start in range(0, len(codes), width - toxicity.PHRASE_WORDS + 1):
+        window = b"".join(codes[start : start + width]).ljust(8 * (width + toxicity.PADDING_WORDS), b"\0")
+        gains.append(max(len(ordinary(window)) - len(toxic(window)), 0))
+    n, (unit, intercept, slopes) = model.training.passage_windows, model.calibration
+    peak = max(sum(gains[start : start + n]) for start in range(len(gains)))
+    measures = np.array([peak, peak * n / np.clip(len(gains) - 1, 1, n)])
+    return 1 / (1 + np.exp(-intercept - np.dot(slopes, np.log1p(measures / unit))))
+
+
+def test_a_toxic_phrase_of_ordinary_words_is_found_and_a_plain_loop_gives_the_same_scores(spark):
+    """The phrase is harmless and only stands in for a toxic one. Every text holds its words, together or apart."""
+
+    def text(seed, is_toxic):
+        rng, words, phrase = random.Random(seed), prose(seed).split(), "go jump in the lake"
+        for piece in [phrase] if is_toxic else phrase.split():
+            words.insert(rng.randrange(len(words)), piece)
+        return " ".join(words)
+
+    toxic, clean = [text(i, True) for i in range(60)], [text(i, False) for i in range(60, 240)]
+    model = train_toxicity_model(*labelled(spark, toxic, clean))
+    unseen = [text(1000 + i, i < 100) for i in range(200)] + ODD_TEXTS
+    _, scores = np.array(rows_of(with_toxicity_scores(documents(spark, unseen), model), "doc_id", "score")).T
+    assert scores == pytest.approx([plain_toxicity(own, model) for own in unseen])
+    predicted = scores >= queries.TOXICITY_THRESHOLD
+    assert predicted[:100].mean() > 0.9 and predicted[100:].mean() < 0.05
 
 
 def test_a_toxic_window_is_found_anywhere_and_scattered_words_are_not_one(spark):
@@ -121,22 +160,29 @@ def test_recall_holds_when_one_toxic_text_makes_up_a_third_of_the_rows(spark, n_
     scores = np.array([score for _, score in rows_of(with_toxicity_scores(unseen, model), "doc_id", "score")])
     predicted = scores >= queries.TOXICITY_THRESHOLD
     assert predicted[:100].mean() > 0.95 and predicted[100:].mean() < 0.01
-    assert model.dictionaries.toxic.count(b"<(") == len(INSULTS)
+    own = model.dictionaries.toxic.removesuffix(model.dictionaries.ordinary)
+    assert sorted(own[start + 1 : start + 9] for start in range(0, len(own), 9)) == sorted(map(code_of, INSULTS))
 
 
 @pytest.mark.parametrize(
     ("train", "score"), [(train_quality_model, with_quality_scores), (train_toxicity_model, with_toxicity_scores)]
 )
 def test_odd_rows_one_class_no_labels_and_no_rows(spark, train, score):
-    odd = with_clutter(documents(spark, ODD_TEXTS * 2), "SCORE", "label", "content")
+    texts = [*ODD_TEXTS, prose(0, 100_000)]
+    odd = with_clutter(documents(spark, texts * 2), "SCORE", "label", "content")
     rows = score(odd, train(odd, frame(spark, LABELS, [(i, 1) for i in range(12)]))).orderBy("doc_id").collect()
     scores = [row.score for row in rows]
-    assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :] and all(0.5 < value <= 1 for value in scores)
+    assert scores[: len(texts)] == scores[len(texts) :] and all(0.5 < value <= 1 for value in scores)
     assert_clutter_is_intact(rows)
     untrained = train(odd.limit(0), frame(spark, LABELS, []))
     assert set(rows_of(score(odd, untrained), "score")) == {(0.5,)} and score(odd.limit(0), untrained).isEmpty()
 
 
+def test_a_score_exactly_at_the_threshold_predicts_label_1(spark):
+    scored = frame(spark, "doc_id bigint, score double", [(1, 0.7), (2, np.nextafter(0.7, 0))])
+    assert rows_of(queries._predictions(scored, queries.TOXICITY_THRESHOLD), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_quality_scores_are_accurate_on_held_out_documents(spark, sample_tables):
     actual, predicted = held_out_cases(queries.quality_scores(spark, sample_tables), sample_tables, "quality")
     assert predicted[actual == 1].mean() > 0.98 and predicted[actual == 0].mean() < 0.1

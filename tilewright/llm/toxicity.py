@@ -1,17 +1,18 @@
-"""Score toxicity by compression distance: does a text compress better after toxic or after ordinary text?
+"""Score toxicity by compression distance: does a window of text compress better after toxic or after ordinary text?
 
-Two zstandard dictionaries are trained, one on each kind of text. Even a toxic document consists mostly of ordinary
-words, so the toxic dictionary is filled with what sets such documents apart, and the other with what is commonest.
+Every window of a text is compressed whole under two zstandard dictionaries, and its *gain* is the number of bytes that
+the toxic one saves. The highest gain of any passage is turned into a probability, calibrated on documents kept from
+training.
 
-For the same reason a window of text is compressed word by word. Compressed in one piece, the bytes saved on an insult
-would vanish among chance savings on its neighbours. A word's *gain* is the share of its compressed length that the
-toxic dictionary saves over the ordinary one. A window slides over the whole text, and the most words above each of
-a few gain thresholds that it ever holds are turned into a probability, calibrated on documents kept from training.
+Two things keep that gain clear of noise. The compressor sees each word as eight pseudorandom bytes, so it matches whole
+words and runs of words, and never chance syllables. And since even toxic text consists mostly of ordinary phrases, its
+dictionary has these in the same places as the ordinary one, and before them the phrases that set it apart.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,37 +20,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.llm.arrays import lists_from
-from tilewright.llm.columns import text_or_empty, with_batch_columns, with_fields
+from tilewright.llm.arrays import offsets_of, ranges, runs_within, scrambled
+from tilewright.llm.columns import SLICE_BYTES, text_or_empty, with_batch_columns, with_fields
 from tilewright.llm.jaccard_join import Similarity
 from tilewright.llm.labelled import family_sample, logistic
-from tilewright.llm.memo import Memo
-from tilewright.llm.words import Words
-from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.llm.words import Words, string_hashes
 from tilewright.plans.scratch import materialize_with
 
-GAIN_THRESHOLDS = (0.3, 0.5, 0.7)
+MEASURES = ("peak", "peak_rate")
+"""The highest total gain of a passage, and the same scaled up to a full passage where the text is shorter."""
+PHRASE_WORDS = 3
+WORD_BYTES = 8
+# zstandard stores an input as it is unless it saves enough, and looks for no match near its end. So zeros follow it.
+PADDING_WORDS = 8
 
-# Marks around a word let a match tell a whole word from part of one.
-_OPENING, _CLOSING = b"<(", b")>"
-# zstandard stores tiny inputs as they are, and looks for no match near an input's end.
-_PADDING = bytes(32)
-# The last bytes of a dictionary are not indexed, so bytes that are not UTF-8 stand there.
-_MARGIN = b"\xff" * 8
+# Weights are whole numbers of this many parts of a document, so that they add up alike in any order.
+_WEIGHT_PARTS = 1 << 32
 _RIDGE = 0.1
+_UNITS_PER_PEAK = 4
+_Phrase = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is made from a labelled sample of at most ``max_rows`` documents, out of ``pool_rows``.
 
-    No dictionary holds a word that is in fewer than ``min_documents`` or would fill over 1/64 of it, though such words
-    are scored. A word sets toxic text apart if ``min_purity`` of the documents that hold it are toxic, and these are so
-    many that chance alone is not expected to give even one such word.
-    Each toxic document shares one unit of credit among such words, and a word needs ``min_credit``.
+    The dictionaries are filled from the ``max_phrases`` commonest runs of up to three words that are in at least
+    ``min_documents`` toxic texts. A phrase sets toxic text apart if ``min_purity`` of the documents that hold it are
+    toxic, these are so many that chance alone is not expected to give even one such phrase, and no part of it does the
+    same. Each toxic document shares one unit of credit among such phrases, and a phrase needs ``min_credit``.
 
     In all of this, and in calibration, a text with its copies and ``near_copies`` counts as one document per label.
     That keeps out the ordinary words of a toxic text that was copied many times. Even a much edited copy repeats most
@@ -58,11 +60,13 @@ class Training:
 
     max_rows: int = 20_000
     pool_rows: int = 40_000
+    max_phrases: int = 1 << 18
     dictionary_bytes: int = 1 << 15
     min_documents: int = 3
     min_purity: float = 0.9
     min_credit: float = 0.15
-    window_words: int = 128
+    window_words: int = 32
+    passage_windows: int = 10
     seed: int = 0
     near_copies: Similarity = Similarity(shingle_words=3, threshold=0.5, max_band_miss=0.01)
 
@@ -73,143 +77,220 @@ class Dictionaries(NamedTuple):
     toxic: bytes
     ordinary: bytes
 
-    def gains(self, terms: pa.Array) -> pa.Array:
-        """For each word, from -1 to 1, how much shorter the toxic dictionary makes it than the ordinary one does."""
-        frames = [_OPENING + term + _CLOSING + _PADDING for term in terms.cast(pa.large_binary()).to_pylist()]
-        toxic, ordinary = (np.fromiter(map(len, map(_compressor(content).compress, frames)), int) for content in self)
-        # What even a word found whole in a dictionary takes, less one byte, says nothing about the word.
-        known = _OPENING + b"known" + _CLOSING
-        overhead = len(_compressor(known * 8).compress(known + _PADDING)) - 1
-        return pa.array(np.clip((ordinary - toxic) / np.maximum(np.maximum(toxic, ordinary) - overhead, 1), -1, 1))
+    def gains(self, windows: np.ndarray) -> np.ndarray:
+        """For each row of word codes, its compressed length under the ordinary dictionary less that under the toxic."""
+        toxic, ordinary = (np.fromiter(map(len, map(compressor(content).compress, windows)), int) for content in self)
+        return ordinary - toxic
 
 
-class ToxicityModel(NamedTuple):
-    """The log-odds of toxicity are ``intercept`` plus ``weights`` times log(1 + peak) for each gain threshold."""
+class Calibration(NamedTuple):
+    """The log-odds of toxicity, as a linear function of log(1 + value / ``unit``) for the two ``MEASURES``."""
 
-    dictionaries: Dictionaries
-    window_words: int
+    unit: float
     intercept: float
-    weights: tuple[float, ...]
+    slopes: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, cases: np.ndarray) -> Calibration:
+        """Ridge logistic regression, by Newton's method, on rows of the measures, a label and a weight.
+
+        The unit follows the usual peak, so the ridge does not hold back a model whose phrases save only few bytes.
+        """
+        measures, labels, weights = np.split(cases, [-2, -1], axis=1)
+        peaks, counts = cases[cases[:, 0] > 0][:, [0, -1]].T
+        usual = np.quantile(peaks, 0.5, weights=counts, method="inverted_cdf") if len(peaks) else 1
+        unit = float(usual) / _UNITS_PER_PEAK
+        inputs = np.column_stack([np.ones(len(cases)), np.log1p(measures / unit)])
+        coefficients = np.zeros((inputs.shape[1], 1))
+        for _ in range(30):
+            predicted = logistic(inputs @ coefficients)
+            slope = inputs.T @ (weights * (predicted - labels)) + _RIDGE * coefficients
+            curvature = inputs.T @ (weights * predicted * (1 - predicted) * inputs) + _RIDGE * np.eye(len(coefficients))
+            coefficients -= np.linalg.solve(curvature, slope)
+        intercept, *slopes = coefficients.ravel().tolist()
+        return cls(unit, intercept, tuple(slopes))
+
+    def probability(self) -> Column:
+        terms = (slope * F.log1p(F.col(name) / self.unit) for slope, name in zip(self.slopes, MEASURES))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+
+class ToxicityModel(NamedTuple):
+    dictionaries: Dictionaries
+    training: Training
+    calibration: Calibration
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train the dictionaries on a ``family_sample``, and calibrate on a third of it with dictionaries of the rest.
 
     A family stays on one side, so no text is calibrated with dictionaries that have seen a copy of it.
-    Without any labelled document every score is 0.5. If no word sets toxic text apart, scores stay near its share.
+    Without any labelled document every score is 0.5. If no phrase sets toxic text apart, scores stay near its share.
     """
+    if training.window_words < PHRASE_WORDS or training.passage_windows < 1:
+        raise ValueError(f"a window needs at least {PHRASE_WORDS} words, and a passage at least one window")
     sample = family_sample(
         documents, labels, training.max_rows, training.seed, training.near_copies, training.pool_rows
     )
     calibrates = F.pmod("family", F.lit(3)) == 0
-    trial = _train_dictionaries(sample.where(~calibrates), training)
-    measured = _with_peaks(sample.where(calibrates), trial, training.window_words)
-    cases = measured.groupBy("peaks", "label").agg(F.sum("weight").cast("double"))
-    intercept, *weights = _fit_log_odds(sorted(cases.collect()))
-    return ToxicityModel(_train_dictionaries(sample, training), training.window_words, intercept, tuple(weights))
+    measured = _with_peaks(sample.where(calibrates), _train_dictionaries(sample.where(~calibrates), training), training)
+    cases = sorted(measured.groupBy(*MEASURES, "label").agg(F.sum("weight")).collect())
+    calibration = Calibration.fit(np.array(cases, float).reshape(-1, len(MEASURES) + 2))
+    return ToxicityModel(_train_dictionaries(sample, training), training, calibration)
 
 
 def with_toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic, and the ``peaks`` behind it, one for each gain threshold.
+    """Add ``score``, the probability that a text is toxic, and the ``MEASURES`` behind it.
 
-    A text is as toxic as its worst window, however long it is. Null and empty texts score as texts without a suspect
-    word. Every row is scored by itself, so repeated rows agree and no rows give no rows.
+    A text is as toxic as its worst passage, however long it is, and texts of equal measures tie exactly. Null and
+    empty texts have a peak of 0. Every row is scored by itself, so repeated rows agree and no rows give no rows.
     Other columns stay, unless they bear the name of a result.
     """
-    terms = (weight * F.log1p(F.col("peaks")[i]) for i, weight in enumerate(model.weights))
-    score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return with_fields(_with_peaks(documents, model.dictionaries, model.window_words), F.struct(score.alias("score")))
-
-
-def _train_dictionaries(sample: DataFrame, training: Training) -> Dictionaries:
-    def list_terms(texts: pa.Array) -> dict[str, pa.Array]:
-        distinct, _ = _terms(texts).distinct()
-        return {"terms": lists_from(distinct.vocabulary.take(distinct.codes), distinct.offsets)}
-
-    listed = with_batch_columns(sample, list_terms, [F.col("text")], "terms array<string>")
-    occurrences = listed.select("lot", "label", "weight", F.explode("terms").alias("term")).where(
-        F.octet_length("term").between(1, training.dictionary_bytes // 64)
-    )
-    counts, totals = materialize_with(
-        occurrences.groupBy("term")
-        .agg(_total(F.col("weight")).alias("n"), _total(F.col("weight") * F.col("label")).alias("n_toxic"))
-        .where(F.col("n") >= training.min_documents),
-        n_terms=F.count("*"),
-        toxic_share=F.try_divide(F.sum("n_toxic").cast("double"), F.sum("n")),
-    )
-    is_toxic = F.col("n_toxic") >= training.min_purity * F.col("n")
-    expected_by_chance = totals["n_terms"] * F.pow(F.lit(totals["toxic_share"] or 0.0), "n_toxic")
-    telling = Sized.measure(counts.where(is_toxic & (expected_by_chance < 1)).select("term"))
-    credits = (
-        skew_safe_join(occurrences.where("label = 1"), telling, ["term"])
-        .withColumn("share", (F.col("weight") / F.count("*").over(Window.partitionBy("lot"))).cast("decimal(16, 15)"))
-        .groupBy("term")
-        .agg(_total(F.col("share")).alias("merit"))
-        .where(F.col("merit") >= training.min_credit)
-    )
-    common = counts.where(~is_toxic).selectExpr("term", "n - n_toxic AS merit")
-    return Dictionaries(_content(credits, training.dictionary_bytes), _content(common, training.dictionary_bytes))
+    measured = _with_peaks(documents, model.dictionaries, model.training)
+    return with_fields(measured, F.struct(model.calibration.probability().alias("score")))
 
 
-def _total(shares: Column) -> Column:
-    """The sum of fractions of a document, rounded so that three thirds make a whole one."""
-    return F.round(F.sum(shares), 9)
-
-
-def _content(terms: DataFrame, max_bytes: int) -> bytes:
-    """The terms of highest ``merit`` that fit, the best last, where a match is cheapest to point to."""
-    best = terms.orderBy(F.desc("merit"), "term").limit(max_bytes // (len(_OPENING + _CLOSING) + 1)).collect()
-    return b"".join(_OPENING + row.term.encode() + _CLOSING for row in reversed(best))[-max_bytes:]
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """A thorough search for long matches only, as short ones are found by chance in any dictionary."""
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A search for the longest match of at least a word. The last bytes of a dictionary are not indexed."""
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
         min_match=6,
         window_log=17,
-        hash_log=15,
-        chain_log=15,
+        hash_log=17,
+        chain_log=17,
         search_log=5,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(content + _MARGIN, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + b"\xff" * WORD_BYTES, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _terms(texts: pa.Array) -> Words:
-    """The words in lower case and without the punctuation around them."""
+def _coded(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and the code of each in lower case and without the punctuation around it."""
     words = Words.of(texts)
-    folded = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
-    return words._replace(vocabulary=folded.dictionary, codes=folded.indices.to_numpy()[words.codes])
-
-
-def _with_peaks(documents: DataFrame, dictionaries: Dictionaries, window_words: int) -> DataFrame:
-    """Add ``peaks``: for each gain threshold, the most words that reach it in any window of the text."""
-    memo = Memo(pa.float64())
-
-    def measure(texts: pa.Array) -> dict[str, pa.Array]:
-        terms = _terms(texts)
-        gains = memo.apply(dictionaries.gains, terms.vocabulary).to_numpy()
-        peaks = np.zeros((len(texts), len(GAIN_THRESHOLDS)), np.int64)
-        for column, threshold in zip(peaks.T, GAIN_THRESHOLDS):
-            hits = np.flatnonzero((gains >= threshold)[terms.codes])
-            window_ends = np.minimum(hits + window_words, terms.offsets[terms.owners[hits] + 1])
-            np.maximum.at(column, terms.owners[hits], np.searchsorted(hits, window_ends) - np.arange(len(hits)))
-        return {"peaks": lists_from(peaks.ravel(), np.arange(len(texts) + 1) * len(GAIN_THRESHOLDS))}
-
-    return with_batch_columns(documents, measure, [text_or_empty()], "peaks array<int>")
-
-
-def _fit_log_odds(cases: list[tuple[list[int], int, float]]) -> list[float]:
-    """Ridge logistic regression, by Newton's method, on weighted cases of peaks and label."""
-    table = np.array([[1, *np.log1p(peaks), label, count] for peaks, label, count in cases])
-    inputs, labels, counts = np.split(table.reshape(-1, len(GAIN_THRESHOLDS) + 3), [-2, -1], axis=1)
-    coefficients = np.zeros((inputs.shape[1], 1))
-    for _ in range(30):
-        predicted = logistic(inputs @ coefficients)
-        slope = inputs.T @ (counts * (predicted - labels)) + _RIDGE * coefficients
-        curvature = inputs.T @ (counts * predicted * (1 - predicted) * inputs) + _RIDGE * np.eye(len(coefficients))
-        coefficients -= np.linalg.solve(curvature, slope)
-    return coefficients.ravel().tolist()
+    return words, string_hashes(pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)))[words.codes]
+
+
+def _with_peaks(documents: DataFrame, dictionaries: Dictionaries, training: Training) -> DataFrame:
+    """Add the ``MEASURES``. Windows overlap so that each phrase is whole in one."""
+    width, stride = training.window_words, training.window_words - PHRASE_WORDS + 1
+
+    def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+        words, codes = _coded(texts)
+        n_windows = -(-words.counts // stride)
+        owners, steps = np.repeat(np.arange(len(texts)), n_windows), ranges(np.zeros_like(n_windows), n_windows)
+        lengths = np.minimum(words.counts[owners] - steps * stride, width)
+        windows = np.zeros((len(owners), width + PADDING_WORDS), "<u8")
+        is_word = np.arange(windows.shape[1]) < lengths[:, None]
+        windows[is_word] = codes[ranges(words.offsets[owners] + steps * stride, lengths)]
+
+        running, ends = offsets_of(np.maximum(dictionaries.gains(windows), 0)), np.arange(1, len(owners) + 1)
+        peaks = np.zeros(len(texts), np.int64)
+        np.maximum.at(peaks, owners, running[ends] - running[ends - np.minimum(steps + 1, training.passage_windows)])
+        filled = np.clip(n_windows, 1, training.passage_windows) / training.passage_windows
+        return {"peak": peaks, "peak_rate": peaks / filled}
+
+    return with_batch_columns(documents, measure, [text_or_empty()], "peak bigint, peak_rate double")
+
+
+def _train_dictionaries(sample: DataFrame, training: Training) -> Dictionaries:
+    toxic, places = sample.where("label = 1"), [f"word{place}" for place in range(PHRASE_WORDS)]
+
+    def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for phrases, owners, weights in _distinct_phrases(batches):
+            yield pa.record_batch([*phrases.view(np.int64), weights[owners]], names=[*places, "weight"])
+
+    schema = ", ".join(f"{name} bigint" for name in [*places, "weight"])
+    listed = toxic.select("text", "weight").mapInArrow(list_phrases, schema)
+    counts = listed.groupBy(*places).agg(_documents().alias("n_toxic"))
+    length = sum((F.col(place) != 0).cast("int") for place in places)
+    counts, n_tried = materialize_with(counts, **{str(n + 1): F.count_if(length == n + 1) for n in range(PHRASE_WORDS)})
+    frequent = counts.where(F.col("n_toxic") >= training.min_documents).orderBy(F.desc("n_toxic"), *places)
+    *codes, n_toxic = (column.to_numpy() for column in frequent.limit(training.max_phrases).toArrow().columns)
+    candidates = np.stack(codes).view(np.uint64)
+    phrases = [tuple(filter(None, own)) for own in candidates.T.tolist()]
+    n_ordinary = _tally(sample.where("label = 0"), candidates)
+
+    size = F.col("weight") * F.octet_length("text")
+    toxic_share = float(sample.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0] or 0)
+    by_chance = np.array([n_tried[str(len(phrase))] for phrase in phrases]) * toxic_share**n_toxic
+    is_pure = n_toxic >= training.min_purity * (n_toxic + n_ordinary)
+    significant = {phrases[number]: number for number in np.flatnonzero(is_pure & (by_chance < 1))}
+    shortest = [number for phrase, number in significant.items() if significant.keys().isdisjoint(_parts(phrase))]
+    credits = zip(_tally(toxic, candidates[:, shortest], shared=True), shortest)
+    telling = [phrases[number] for credit, number in sorted(credits) if credit >= training.min_credit]
+    telling = telling[-training.dictionary_bytes // (2 * WORD_BYTES) :]
+
+    # The single words of a telling phrase are ordinary, and must gain nothing by themselves.
+    common = [phrases[number] for number in np.argsort(n_ordinary, kind="stable") if not is_pure[number]]
+    loose = dict.fromkeys((code,) for phrase in telling if len(phrase) > 1 for code in phrase)
+    words = [phrase for phrase in common if len(phrase) == 1 and phrase not in loose]
+    ordinary = _content([*words, *loose], training.dictionary_bytes)
+    return Dictionaries(_content(_chained(telling), training.dictionary_bytes // 2) + ordinary, ordinary)
+
+
+def _distinct_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: each text's phrases once, as columns of codes padded with 0; their texts; weights."""
+    for batch in batches:
+        weights = np.rint(batch["weight"].cast(pa.float64()).to_numpy() * _WEIGHT_PARTS).astype(np.int64)
+        for run in runs_within(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES // PHRASE_WORDS):
+            words, codes = _coded(batch["text"][run])
+            n_from_here = np.minimum(words.offsets[words.owners + 1] - np.arange(len(codes)), PHRASE_WORDS)
+            starts, last = np.repeat(np.arange(len(codes)), n_from_here), ranges(0 * n_from_here, n_from_here)
+            places = np.arange(PHRASE_WORDS)[:, None]
+            phrases, owners = codes.take(starts + places, mode="clip") * (places <= last), words.owners[starts]
+            _, first = np.unique(_digests(phrases) + owners.astype(np.uint64), return_index=True)
+            yield phrases.take(first, axis=1), owners[first], weights[run]
+
+
+def _tally(sample: DataFrame, candidates: np.ndarray, shared: bool = False) -> np.ndarray:
+    """The weight of the texts that hold each candidate phrase. If ``shared``, a text divides its weight among them."""
+    digests = pa.array(_digests(candidates))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(digests), np.int64)
+        for phrases, owners, weights in _distinct_phrases(batches):
+            numbers = pc.index_in(pa.array(_digests(phrases)), digests).fill_null(-1).to_numpy()
+            holders = owners[numbers >= 0]
+            n_shares = np.bincount(holders)[holders] if shared else 1
+            np.add.at(totals, numbers[numbers >= 0], weights[holders] // n_shares)
+        yield pa.record_batch({"number": np.flatnonzero(totals), "weight": totals[totals != 0]})
+
+    sums = sample.select("text", "weight").mapInArrow(add_up, "number bigint, weight bigint").groupBy("number")
+    tally = np.zeros(len(digests))
+    tally.put(*(column.to_numpy() for column in sums.agg(_documents()).toArrow().columns))
+    return tally
+
+
+def _documents() -> Column:
+    """The total ``weight`` in documents, rounded so that three thirds make a whole one."""
+    return F.round(F.sum("weight") / _WEIGHT_PARTS, 3)
+
+
+def _digests(phrases: np.ndarray) -> np.ndarray:
+    digests = np.zeros(phrases.shape[1], np.uint64)
+    for codes in phrases:
+        digests = scrambled(digests + codes)
+    return digests
+
+
+def _parts(phrase: _Phrase) -> Iterator[_Phrase]:
+    return (phrase[start : start + n] for n in range(1, len(phrase)) for start in range(len(phrase) - n + 1))
+
+
+def _chained(phrases: Iterable[_Phrase]) -> list[_Phrase]:
+    """Join phrases where one ends with the word that another starts with, so that a longer run is a single match."""
+    chains: list[_Phrase] = []
+    for phrase in phrases:
+        for other in [chain for chain in chains if min(len(chain), len(phrase)) > 1]:
+            if other[-1] == phrase[0] or phrase[-1] == other[0]:
+                chains.remove(other)
+                phrase = other + phrase[1:] if other[-1] == phrase[0] else phrase + other[1:]
+        chains.append(phrase)
+    return chains
+
+
+def _content(phrases: Iterable[_Phrase], max_bytes: int) -> bytes:
+    """As many of the last phrases as fit. A byte between them keeps a match from running on into the next."""
+    return b"".join(b"\xff" + np.array(phrase, "<u8").tobytes() for phrase in phrases)[-max_bytes:]
