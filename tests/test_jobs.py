@@ -25,6 +25,7 @@ from tilewright.plans.joins import Sized
 from tilewright.sources.filesystem import FileSystem
 from tilewright.sources.store import TableStore
 
+WIDTH = "spark.sql.shuffle.partitions"
 CHANGES = "change_id bigint, point_id bigint, changed_ts timestamp_ntz, is_delete boolean, x double, y double"
 
 
@@ -171,8 +172,7 @@ def test_a_window_over_more_tiles_than_can_be_listed(lattice, tmp_path):
 
 
 def test_many_scattered_rectangles_are_joined_on_the_stored_tiles_and_still_skip_files(spark, lattice, tmp_path):
-    small_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}
-    with settings(spark, small_files):
+    with mock.patch.object(point_index, "_LEAST_POINTS_PER_TASK", 1), settings(spark, {WIDTH: "20"}):
         index = PointIndex.build(lattice, str(tmp_path), EqualTiling.over(Box(0, 0, 10, 10), 40))
     along_two_sides = lattice.where("x < 1.5 OR x > 8")
     rects = along_two_sides.selectExpr("point_id AS rect_id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException

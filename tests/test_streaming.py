@@ -3,7 +3,6 @@
 import itertools
 from collections import defaultdict
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest

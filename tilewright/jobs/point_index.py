@@ -1,8 +1,8 @@
 """Points stored by position, so that a query reads only the data near its target.
 
 The index is a Parquet table with a folder per *region*, a square of tiles. Within a region the files are split
-and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count,
-bounds and files. A batch of changes rewrites the regions that its points leave or enter, and no others.
+and sorted by tile, so Parquet's statistics skip the other tiles. A catalogue beside it holds each tile's count
+and bounds in each file. A batch of changes rewrites the regions that its points leave or enter, and no others.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import (
-    BOUNDS,
     Box,
     is_finite,
     located,
     point_bounds,
+    rect_bounds,
     squared_distance_to_far_corner,
     squared_distance_to_rect,
 )
@@ -37,6 +37,7 @@ CATALOGUE = "catalogue"
 
 _POINTS_PER_TILE = 1024
 _POINTS_PER_REGION = 4_000_000
+_LEAST_POINTS_PER_TASK = 1 << 16
 _MIN_REGIONS_PER_AXIS, _MAX_REGIONS_PER_AXIS = 3, 64
 # The region of rows without a position.
 _NOWHERE = -1
@@ -66,15 +67,11 @@ class IndexShape:
 
         Tiles without end could not cover a large rectangle, so they give way to those of an ordinary index.
         """
-        stored = self.tiling if self.tiling.x_axis.bounded and self.tiling.y_axis.bounded else _tiling_for(self.spread)
+        stored = self.tiling if self.tiling.n_tiles else _tiling_for(self.spread)
         axes = (stored.x_axis, stored.y_axis)
         halvings = max(round(math.log2(strips_for(n_tiles) / max(axis.count for axis in axes))), 0)
         return EqualTiling(*(replace(axis, count=axis.count << halvings) for axis in axes))
 
-    @property
-    def layout(self) -> Layout:
-        return Layout(F.col("region"), sort_by=(*TILE, "x", "y"), clustered=True)
-
     def place(self, points: DataFrame) -> DataFrame:
         """Add each point's tile and ``region``. A tile belongs to the region that holds its lower corner."""
         placed = is_finite("x", "y")
@@ -104,13 +101,13 @@ class PointIndex:
         shape = IndexShape(tiling or _tiling_for(spread), spread)
         with TableStore(points.sparkSession, path).commit(afresh=True) as draft:
             draft.properties["shape"] = astuple(shape)
-            draft.replace(POINTS, shape.place(points), shape.layout)
+            draft.replace(POINTS, shape.place(points), _layout_for(spread.n_points))
             draft.replace(CATALOGUE, _catalogue_of(draft.read(POINTS)))
         return cls(points.sparkSession, path)
 
     def catalogue(self) -> DataFrame:
         """One row per non-empty tile, with ``n_points`` and the bounds of those points."""
-        return self._store.read(CATALOGUE).drop("region", "files")
+        return self._store.read(CATALOGUE).groupBy(*TILE).agg(F.sum("n_points").alias("n_points"), *rect_bounds())
 
     def points(self) -> DataFrame:
         """All points that have a position, with their tile."""
@@ -135,12 +132,12 @@ class PointIndex:
         ):
             inner &= (F.col(tile) > axis.step_of(F.lit(low))) & (F.col(tile) < axis.step_of(F.lit(high)))
         along_edges = self._read_tiles(window.meets_rect() & ~inner).where(window.holds_point() & ~inner)
-        terms = self.catalogue().where(inner).select("n_points").union(along_edges.select(F.lit(1)))
+        terms = self._store.read(CATALOGUE).where(inner).select("n_points").union(along_edges.select(F.lit(1)))
         return terms.agg(F.coalesce(F.sum("n_points"), F.lit(0)).alias("n_points"))
 
     def nearest_points(self, x: float, y: float, k: int, ties: Sequence[str] = ("x", "y")) -> DataFrame:
         """The ``k`` nearest points, read only from tiles no farther than some tiles that are known to hold ``k``."""
-        tiles = self.catalogue().select(squared_distance_to_far_corner(x, y).alias("far"), "n_points")
+        tiles = self._store.read(CATALOGUE).select(squared_distance_to_far_corner(x, y).alias("far"), "n_points")
         bound, found = math.inf, 0
         for far, n_points in tiles.orderBy("far").take(k):
             found += n_points
@@ -170,7 +167,8 @@ class PointIndex:
             regions = touched.agg(F.collect_set("region")).first()[0]
             moved = Sized.at_most(moves.rows.select("point_id"), moves.n_rows)
             staying = skew_safe_join(draft.read(POINTS, regions), moved, ["point_id"], "left_anti")
-            draft.replace(POINTS, staying.unionByName(arrivals, allowMissingColumns=True), self.shape.layout, regions)
+            layout = _layout_for(draft.read(POINTS, regions).count() + moves.n_rows)
+            draft.replace(POINTS, staying.unionByName(arrivals, allowMissingColumns=True), layout, regions)
             untouched = draft.read(CATALOGUE).where(~F.col("region").isin(regions))
             draft.replace(CATALOGUE, untouched.unionByName(_catalogue_of(draft.read(POINTS, regions))))
 
@@ -179,17 +177,17 @@ class PointIndex:
 
     def _read_listed(self, tiles: DataFrame) -> DataFrame:
         """The points of some rows of the catalogue, from only the files that hold them."""
-        tiles = tiles.select(*TILE, "files")
+        tiles = tiles.select(*TILE, "file")
         listed = tiles.take(_LISTED_TILES + 1)
         if len(listed) <= _LISTED_TILES:
             strips = defaultdict(list)
             for tile_x, tile_y in sorted({tile[:2] for tile in listed}):
                 strips[tile_x].append(str(tile_y))
             wanted = " OR ".join(f"tile_x = {strip} AND tile_y IN ({', '.join(own)})" for strip, own in strips.items())
-            files = sorted({file for tile in listed for file in tile.files})
+            files = sorted({tile.file for tile in listed})
             return self._store.read_paths(POINTS, files).where(wanted or "false").drop("region")
         stored, extremes = Sized.store(tiles), [extreme(name) for name in TILE for extreme in (F.min, F.max)]
-        files, *ends = stored.rows.withColumn("file", F.explode("files")).agg(F.collect_set("file"), *extremes).first()
+        files, *ends = stored.rows.agg(F.collect_set("file"), *extremes).first()
         in_range = F.col("tile_x").between(*ends[:2]) & F.col("tile_y").between(*ends[2:])
         points = self._store.read_paths(POINTS, sorted(files)).where(in_range).drop("region")
         return skew_safe_join(points, Sized.at_most(stored.rows.select(*TILE), stored.n_rows), TILE, "left_semi")
@@ -199,9 +197,12 @@ def _tiling_for(spread: Spread) -> EqualTiling:
     return EqualTiling.over(spread.box, strips_for(spread.n_points / _POINTS_PER_TILE))
 
 
+def _layout_for(n_points: int) -> Layout:
+    return Layout(F.col("region"), sort_by=(*TILE, "x", "y"), max_ranges=n_points // _LEAST_POINTS_PER_TASK + 1)
+
+
 def _catalogue_of(stored: DataFrame) -> DataFrame:
     """Files are named by table, write, part and file, so that an index can be moved."""
     file = F.substring_index(F.input_file_name(), "/", -4)
     placed = stored.where(F.col("region") != _NOWHERE).withColumn("file", file)
-    summary = [F.count("*").alias("n_points"), *point_bounds(), F.collect_set("file").alias("files")]
-    return placed.groupBy("region", *TILE).agg(*summary)
+    return placed.groupBy("region", *TILE, "file").agg(F.count("*").alias("n_points"), *point_bounds())

@@ -28,7 +28,10 @@ class RectLookup:
 
     def __init__(self, rects: Sized, tiling: Tiling | None = None) -> None:
         self._tiling = tiling or EdgeTiling.fit(rects)
-        self._tiles = sized_tiles(self._tiling.spans(rects.rows))
+        spans, n_tiles = self._tiling.spans(rects.rows), self._tiling.n_tiles
+        # Measuring is needless if a copy of every rectangle in every tile would still be few.
+        at_worst = n_tiles and Sized(tiles_of_spans(spans), rects.n_rows * n_tiles, 2 * rects.n_bytes * n_tiles)
+        self._tiles = at_worst if at_worst and at_worst.broadcastable else sized_tiles(spans)
 
     def match(self, points: DataFrame) -> DataFrame:
         """One row per rectangle and point inside it, with the columns of both."""

@@ -10,7 +10,6 @@ others, once too large for that, are joined by a shuffle in which popular patche
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame

@@ -54,6 +54,11 @@ class Tiling(ABC):
     def _with_tiles_in_strip(self, rows: DataFrame, **y_columns: str) -> DataFrame:
         """For each ``result=y`` pair of names, add the tile of y in strip ``tile_x``."""
 
+    @property
+    def n_tiles(self) -> int | None:
+        """How many tiles there are, if that is known."""
+        return None
+
     def label(self, points: DataFrame) -> DataFrame:
         """Add each point's ``tile_x`` and ``tile_y``. Coordinates must be finite."""
         return self._with_tiles_in_strip(self._with_strips(points, tile_x="x"), tile_y="y")
@@ -126,6 +131,10 @@ class EqualTiling(Tiling):
         axis = EqualAxis(0.0, side, 1, bounded=False)
         return cls(axis, axis)
 
+    @property
+    def n_tiles(self) -> int | None:
+        return self.x_axis.count * self.y_axis.count if self.x_axis.bounded and self.y_axis.bounded else None
+
     def _with_strips(self, rows: DataFrame, **x_columns: str) -> DataFrame:
         return rows.withColumns({result: self.x_axis.step_of(F.col(x)) for result, x in x_columns.items()})
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilewright.plans.joins import Sized, row_spread
+from tilewright.plans.joins import Sized, row_spread, shuffle_width
 from tilewright.plans.scratch import materialize_with
 from tilewright.sources.filesystem import FileSystem
 
@@ -43,8 +43,8 @@ class Layout:
     part: Column
     """A non-null integer or date with at most some thousands of values."""
     sort_by: Sequence[str] = ()
-    clustered: bool = False
-    """Whether the files of a part also hold separate ranges of ``sort_by``, which takes a sampling pass."""
+    max_ranges: int | None = None
+    """If given, a part's files also hold separate ranges of ``sort_by``. More than one takes a sampling pass."""
 
 
 def layout_by_id(name: str) -> Layout:
@@ -208,8 +208,10 @@ def _arranged(rows: DataFrame, layout: Layout, copied: DataFrame | None) -> Data
         raise ValueError("the column name 'part' is reserved for a table's folders")
     order = ["part", *layout.sort_by]
     gathered = rows.withColumn("part", layout.part)
-    if layout.clustered:
-        gathered = gathered.withColumn("_tie", row_spread(rows)).repartitionByRange(*order, "_tie").drop("_tie")
+    if layout.max_ranges:
+        n_ranges = min(layout.max_ranges, shuffle_width(rows.sparkSession))
+        tied = gathered.withColumn("_tie", row_spread(rows))
+        gathered = tied.repartitionByRange(n_ranges, *order, "_tie").drop("_tie")
     else:
         gathered = gathered.hint("rebalance", "part")
     if copied is not None:
