@@ -25,7 +25,9 @@ from tests.support import frame, rows_of
 from tilewright.llm import queries, toxicity
 from tilewright.llm.labelled import collect_within, family_sample, labelled_sample
 from tilewright.llm.quality_classifier import FactorisationMachine, Features, train_quality_model, with_quality_scores
+from tilewright.llm.text_statistics import statistic_vectors, text_counts
 from tilewright.llm.toxicity import Training, train_toxicity_model, with_toxicity_scores
+from tilewright.llm.words import Words
 
 INSULTS = ["zorgnix", "Blarp!", "quazzle,", "WUMPF"]
 
@@ -99,6 +101,23 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
         assert margin == pytest.approx(sum(model.weights[i] * x for i, x in own) + sum(pairs))
 
 
+def test_quality_scores_equal_a_plain_loop_over_the_features_of_each_text(spark):
+    rng, texts = np.random.default_rng(0), [*ODD_TEXTS, prose(0), prose(1, 5) * 9]
+    model = FactorisationMachine(rng.normal(0, 0.3, 57), rng.normal(0, 0.3, (57, 3)), 0.5, 2.0)
+
+    def plain_score(text):
+        array = pa.array([text or ""])
+        [statistics] = statistic_vectors(text_counts(array, Words.of(array), Words.of(array).distinct()[1]))
+        words = set(words_of(text))
+        own = [(0, 1), *enumerate((statistics - 0.5) / 2, 1)]
+        own += [(7 + xxhash.xxh3_64_intdigest(word.encode()) % 50, len(words) ** -0.5) for word in words]
+        pairs = (model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in itertools.combinations(own, 2))
+        return 1 / (1 + np.exp(-sum(model.weights[i] * x for i, x in own) - sum(pairs)))
+
+    scores = dict(rows_of(with_quality_scores(documents(spark, texts), model), "doc_id", "score"))
+    assert list(scores.values()) == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
 def test_an_interaction_of_a_word_and_metadata_is_learnt(spark):
     """No linear model can tell these four cases apart."""
     known = frame(spark, DOCUMENTS, [(i, ["ping", "pong"][i % 2], [None, "xx"][i // 2 % 2], None) for i in range(48)])
