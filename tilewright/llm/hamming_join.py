@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.plans.joins import Sized, salted_join, skew_safe_join
 from tilewright.plans.scratch import materialize
 
 N_BITS = 64
@@ -121,19 +121,16 @@ def hamming_pairs(fingerprints: DataFrame, hamming: Hamming = Hamming()) -> Data
     probes = materialize(fingerprints.mapInArrow(probe, "fingerprint bigint, part int, key bigint"))
     keys = ", ".join(f"fingerprint & {_mask(part)}L" for part in partitioning.parts)
     entries = fingerprints.selectExpr("fingerprint", f"posexplode(array({keys})) AS (part, key)")
-    n_entries = partitioning.n_rows * len(partitioning.parts)
     bucket = ["part", "key"]
     crowded = Sized.store(entries.groupBy(*bucket).count().where(F.col("count") > hamming.bucket_rows))
     if crowded.n_rows:
         masks = [_crowd_masks(part, hamming.max_distance) for part in partitioning.parts]
         probes, entries = (_with_divided_crowds(rows, crowded, masks) for rows in (probes, entries))
-        n_entries += crowded.rows.agg(F.sum("count")).first()[0] * len(masks[0])
         bucket.append("division")
 
-    index = Sized.at_most(entries.withColumnRenamed("fingerprint", "other"), n_entries)
     distance = F.expr("bit_count(fingerprint ^ other)")
     is_link = F.expr("fingerprint < other") & (distance <= hamming.max_distance)
-    found = skew_safe_join(probes, index, bucket, condition=is_link)
+    found = salted_join(probes, entries.withColumnRenamed("fingerprint", "other"), bucket, condition=is_link)
     return found.select("fingerprint", "other", distance.alias("distance")).distinct()
 
 
