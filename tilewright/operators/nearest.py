@@ -3,8 +3,8 @@
 The results have the columns of both sides except their coordinates, and ``rank`` from 1 and ``dist``. Both sides need
 a unique key, and equal distances are ordered by that of the side being searched.
 
-A probe is routed through ``Patches`` of the other side. At each level, its nearest patches that hold k sites bound its
-k-th distance by their far corners, and the patches that begin beyond that bound are dropped.
+The sites of a probe's home patch bound its k-th distance. It is then routed through the ``Patches`` within that bound.
+At each level, the far corners of its nearest patches that hold k sites may tighten the bound.
 """
 
 from __future__ import annotations
@@ -138,7 +138,8 @@ def _nearest_sites(
         bound = F.least("_bound", F.min(F.expr("IF(_enough, _far, NULL)")).over(everywhere))
         return enough.withColumn("_bound", bound).where(near <= F.col("_bound"))
 
-    visits = patches.route(probes, [probe_key], near <= F.col("_bound"), within_bound)
+    bounded = within_bound(patches.at_home(probes, [probe_key])).select(*probes.columns).dropDuplicates([probe_key])
+    visits = patches.route(bounded, [probe_key], near <= F.col("_bound"), within_bound)
     pairs = visits.select(*of_probe, *(F.col("site")[name].alias(name) for name in of_site), "_k", near.alias("_near"))
     if skip_self:
         pairs = pairs.where(F.col(probe_key) != F.col(site_key))

@@ -20,7 +20,7 @@ from tilewright.operators.tiling import Spread
 from tilewright.plans.expressions import with_columns_once
 from tilewright.plans.joins import Sized, row_spread, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
-from tilewright.plans.windows import with_row_numbers
+from tilewright.plans.windows import with_row_numbers, with_totals_in_order
 
 PATCH_ROWS_SETTING = "spark.tilewright.patchRows"
 DEFAULT_PATCH_ROWS = 16
@@ -32,11 +32,12 @@ class Patches:
     def __init__(
         self, sites: DataFrame, lowest: Mapping[str, Column], highest: Mapping[str, Column] | None = None
     ) -> None:
-        highest = highest or {}
+        lowest, highest = {**lowest, "_index": F.col("_index")}, highest or {}
         self._n_parts = n_parts = int(sites.sparkSession.conf.get(PATCH_ROWS_SETTING, str(DEFAULT_PATCH_ROWS)))
         if n_parts < 2:
             raise ValueError(f"{PATCH_ROWS_SETTING} must be at least 2, but is {n_parts}")
-        on_curve = with_columns_once(sites, _index=hilbert_index(Spread.of(sites).box), _tie=row_spread(sites))
+        self._curve = hilbert_index(Spread.of(sites).box)
+        on_curve = with_columns_once(sites, _index=self._curve, _tie=row_spread(sites))
         numbered = with_row_numbers(on_curve, ["_index", "_tie"], "_part")
         self.n_sites = numbered.n_rows
 
@@ -49,6 +50,17 @@ class Patches:
             parts = self.levels[0].rows.groupBy(F.expr(f"_part DIV {n_parts} AS _part"))
             self.levels.insert(0, Sized.store(parts.agg(*summary)))
 
+    def at_home(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Pair each probe with the summaries of the sites in the one patch where it falls on the curve.
+
+        Those sites are nearly always close to it, so they give a search a good first bound.
+        """
+        marks = self.levels[-1].rows.where(f"_part > 0 AND _part % {self._n_parts} = 0").select("_index", "_part")
+        in_line = materialize(probes.withColumn("_index", self._curve)).unionByName(marks, allowMissingColumns=True)
+        placed = with_totals_in_order(in_line, ["_index"], _patch=F.isnotnull("_part").cast("int"))
+        homes = placed.where("_part IS NULL").select(*probes.columns, "_patch")
+        return self._into_parts(_by_probe(homes, key), self.levels[-1])
+
     def route(
         self, probes: DataFrame, key: Sequence[str], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -57,18 +69,22 @@ class Patches:
         A site counts as a patch of one. At each level, a probe is joined to the patches whose summary is ``wanted``.
         Then ``narrow`` may drop some of these visits, or change the probe's columns, in the light of its other visits.
         """
-
-        def by_probe(rows: DataFrame) -> DataFrame:
-            return rows.repartition(shuffle_width(rows.sparkSession), *key)
-
         coarsest, *finer = self.levels
         every_patch = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1).cast("bigint")))
-        visits = by_probe(probes).withColumn("_part", every_patch).join(F.broadcast(coarsest.rows), "_part")
-        visits = narrow(visits.where(wanted))
+        visits = _by_probe(probes, key).withColumn("_part", every_patch)
+        visits = narrow(visits.join(F.broadcast(coarsest.rows), "_part").where(wanted))
         for level in finer:
             onward = visits.select(*probes.columns, F.col("_part").alias("_patch"))
-            parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
-            # A salted join reads its input twice.
-            onward = onward if parts.broadcastable else materialize(onward)
-            visits = narrow(skew_safe_join(onward, parts, ["_patch"], condition=wanted))
+            visits = narrow(self._into_parts(onward, level, wanted))
         return visits.drop("_patch", "_part")
+
+    def _into_parts(self, visits: DataFrame, level: Sized, wanted: Column | None = None) -> DataFrame:
+        parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
+        # A salted join reads its input twice.
+        visits = visits if parts.broadcastable else materialize(visits)
+        return skew_safe_join(visits, parts, ["_patch"], condition=wanted)
+
+
+def _by_probe(probes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle the probes before they fan out, so that windows over their visits need no shuffle of their own."""
+    return probes.repartition(shuffle_width(probes.sparkSession), *key)
