@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 import sys
 from dataclasses import dataclass
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
-_CURVE_BITS = 30
+# The curve has this many bits per axis, and takes so many of them in one look-up.
+_CURVE_BITS, _STEP_BITS = 28, 4
 
 
 @dataclass(frozen=True)
@@ -139,9 +142,26 @@ def hilbert_index(focus: Box) -> Column:
     scale = max(focus.xmax / 2 - focus.xmin / 2, focus.ymax / 2 - focus.ymin / 2) or 1.0
     centre = {"x": focus.xmin / 2 + focus.xmax / 2, "y": focus.ymin / 2 + focus.ymax / 2}
     u, v = (f"floor((atan(({a} - {c!r}D) / {scale!r}D) / 4 + 0.5D) * {1 << _CURVE_BITS})" for a, c in centre.items())
-    # In the two lower quarters the curve is turned, which swaps the axes, and in the last one also mirrored.
-    quarter = "(3 * getbit(s.u, bit)) ^ getbit(s.v, bit)"
-    turned = "IF(getbit(s.v, bit) = 1, s.{0}, IF(getbit(s.u, bit) = 1, ~s.{1}, s.{1})) AS {0}"
-    step = f"struct({turned.format('u', 'v')}, {turned.format('v', 'u')}, s.place * 4 + ({quarter}) AS place)"
-    start = f"struct({u} AS u, {v} AS v, 0L AS place)"
-    return F.expr(f"aggregate(sequence({_CURVE_BITS - 1}, 0), {start}, (s, bit) -> {step}, s -> s.place)")
+    u_bits, v_bits = (f"(shiftright(cell.{axis}, shift) & {(1 << _STEP_BITS) - 1})" for axis in "uv")
+    entry = f"int(shiftleft(shiftleft(so_far & 3, {_STEP_BITS}) | {u_bits}, {_STEP_BITS}) | {v_bits})"
+    step = f"shiftleft(so_far & ~3, {2 * _STEP_BITS}) | CAST(split('{_curve_steps()}', ',') AS ARRAY<BIGINT>)[{entry}]"
+    place = f"aggregate(sequence({_CURVE_BITS - _STEP_BITS}, 0, -{_STEP_BITS}), 0L, (so_far, shift) -> {step})"
+    return F.expr(f"transform(array(struct({u} AS u, {v} AS v)), cell -> {place})[0] DIV 4")
+
+
+@functools.cache
+def _curve_steps() -> str:
+    """For each of the curve's four orientations and cell of a small grid: 4 times its place, plus its own orientation.
+
+    In the two lower quarters of a square the axes swap, and in the last one they are also mirrored.
+    """
+    entries, cells = [], range(1 << _STEP_BITS)
+    for swapped, mirrored, u, v in itertools.product((0, 1), (0, 1), cells, cells):
+        place = 0
+        for bit in reversed(range(_STEP_BITS)):
+            right, upper = (((value >> bit) & 1) ^ mirrored for value in ((v, u) if swapped else (u, v)))
+            place = 4 * place + ((3 * right) ^ upper)
+            if not upper:
+                swapped, mirrored = swapped ^ 1, mirrored ^ right
+        entries.append(4 * place + 2 * swapped + mirrored)
+    return ",".join(map(str, entries))
