@@ -33,6 +33,9 @@ def best_in_band(
     for step in excess:
         most, lowest = np.maximum(most, step - lowest), np.minimum(lowest, step)
     most = np.square(most + rounding) / np.maximum(span_totals, 1)
+    # No period, and no rest of time around one, has a smaller share of the events than the quietest step.
+    if 1.5 * most.max(initial=0) * total < least * np.diff(np.unique(step_totals)).min():
+        return
 
     for duration in range(1, len(step_totals)):
         in_period = step_totals[duration:] - step_totals[:-duration]
