@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from tilewright.functions.sampling import in_sample
+from tilewright.functions.sampling import sample_level
 from tilewright.operators import autocorrelation, histories, hotspots, significance
 from tilewright.operators.cube import Axis, Cube
 from tilewright.operators.forecast import HALF_LIVES, choose_half_life, forecast_counts
@@ -109,13 +109,10 @@ def test_a_sample_is_used_only_if_the_hot_spots_stand_out(spark, power, uses_sam
     events = spark.range(400_000).selectExpr(
         "id", *(f"CAST(pow(pmod(xxhash64('{name}', id), 1000) / 1000, {power}) * 8 AS INT) AS {name}" for name in "ijt")
     )
-
-    def to_cube(rows):
-        return Cube.of(rows, [Axis(name, 8) for name in "ijt"])
-
-    exact = {row[:3]: row for row in hotspots.score_all_cells(to_cube(events)).collect()}
-    samples = (events.where(in_sample(size / events.count(), "id")) for size in (400, 40_000))
-    preview = hotspots.hottest_cells_from_samples(samples, events, to_cube, k=5).collect()
+    axes = [Axis(name, 8) for name in "ijt"]
+    exact = {row[:3]: row for row in hotspots.score_all_cells(Cube.of(events, axes)).collect()}
+    levels = Cube.of(events.withColumn("level", sample_level("id")), axes, by=["level"]).stored()
+    preview = hotspots.hottest_cells_from_samples(levels, min_events=400, k=5).collect()
     assert len(preview) == 5 and all(row.z == pytest.approx(exact[row[:3]].z, rel=0.1) for row in preview)
     assert all((row.neighbor_sum < exact[row[:3]].neighbor_sum) == uses_sample for row in preview)
 
