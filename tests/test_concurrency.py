@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import distance2
 from tests.support import assert_same_rows, frame, rows_of, settings
-from tilewright.operators.concurrency import MAX_SLOTS_PER_INTERVAL, concurrent_pairs, count_concurrent, in_time_slots
+from tilewright.operators.concurrency import (
+    MAX_SLOTS_PER_INTERVAL,
+    concurrent_pairs,
+    count_concurrent,
+    count_overlapping,
+    count_under_way,
+    in_time_slots,
+)
 from tilewright.operators.encounters import CROWD_SETTING
+from tilewright.operators.loads import load_steps, peak_loads
 
 INTERVALS = "ride bigint, x double, y double, began timestamp_ntz, ended timestamp_ntz"
 COLUMNS = ("ride", "began", "ended")
@@ -82,3 +90,48 @@ def test_a_terminal_is_counted_without_its_billions_of_pairs(spark):
     found = count_concurrent(timetable(spark, 100_000, 30_000), 1.0, *COLUMNS)
     is_right = F.expr("n_concurrent = least(ride, 29999) + least(99999 - ride, 29999)")
     assert rows_of(found.groupBy(is_right).count()) == [(True, 100_000)]
+
+
+@pytest.mark.parametrize("crowd", ["1e9", "15"], ids=["by pairs", "by running totals"])
+def test_counts_between_two_tables_equal_brute_force(spark, rides, crowd):
+    own, others = [*rides[::2], (None, *rides[0][1:]), (5000, 9.0, 9.0, at(0), at(600))], rides[1::2] + rides[:50]
+    with settings(spark, {CROWD_SETTING: crowd}):
+        tables = (frame(spark, INTERVALS, rows) for rows in (own, others))
+        found = count_overlapping(*tables, 0.625, *COLUMNS).collect()
+
+    def meet(a, b):
+        return a[3] < b[4] and b[3] < a[4] and distance2(a[1:3], b[1:3]) <= 0.625**2
+
+    assert_same_rows(found, [(a[0], sum(meet(a, b) for b in others)) for a in own])
+
+
+def test_an_event_falls_in_an_interval_from_its_start_until_just_before_its_end(spark):
+    calls = [(call, 3, 4, ts) for call, ts in enumerate([at(130) - TICK, at(130), at(140) - TICK, at(140), None])]
+    events = frame(spark, "call bigint, x double, y double, ts timestamp_ntz", calls)
+    intervals = frame(spark, INTERVALS, [(1, 0, 0, at(130), at(140))] * 2 + [(2, 0, -1, at(0), at(200))])
+    found = count_under_way(events, intervals, 5.0, "call", "began", "ended")
+    assert rows_of(found) == [(0, 0), (1, 2), (2, 2), (3, 0)]
+
+
+def test_intervals_that_only_touch_make_one_spell_and_no_peak(spark):
+    rows = [(1, 0, 0, at(100), at(130)), (1, 0, 0, at(130), at(190)), (1, 0, 0, at(190) + TICK, at(200) + TICK)]
+    rows += [(None, 0, 0, at(0), at(1))] * 2 + [(2, 0, 0, at(5), at(5)), (2, 0, 0, at(5), None)]
+    found = peak_loads(frame(spark, INTERVALS, rows), ["ride"], "began", "ended")
+    assert rows_of(found) == [(None, 2, 2, at(0), 1, 60.0), (1, 3, 1, at(100), 2, 6000.0)]
+
+
+def test_loads_equal_brute_force_when_a_group_spans_many_tasks(spark, rides):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = frame(spark, INTERVALS, rides)
+        steps, peaks = (operator(table, ["x"], "began", "ended").collect() for operator in (load_steps, peak_loads))
+    expected_steps, expected_peaks = [], []
+    for x in {ride[1] for ride in rides}:
+        spans = [ride[3:] for ride in rides if ride[1] == x]
+        loads = {ts: sum(began <= ts < ended for began, ended in spans) for ts in sorted(set(sum(spans, ())))}
+        starts, ends = map(Counter, zip(*spans))
+        expected_steps += [(x, ts, starts[ts], ends[ts], load) for ts, load in loads.items()]
+        busy = sum((later - ts).total_seconds() for ts, later in itertools.pairwise(loads) if loads[ts])
+        peak_ts = max(loads, key=loads.get)
+        expected_peaks.append((x, len(spans), loads[peak_ts], peak_ts, list(loads.values()).count(0), busy))
+    assert_same_rows(steps, expected_steps)
+    assert_same_rows(peaks, expected_peaks)

@@ -41,14 +41,39 @@ def count_concurrent(intervals: DataFrame, radius: float, key: str, start: str,
     another starts does not overlap it.
     """
     slotted = in_time_slots(intervals, key, start, end)
-    met = find_encounters(slotted, slotted.drop("key"), radius, slots=_SLOTS)
-    terms = met.pairs.where(_OVERLAP).select("key", F.lit(1).alias("n"))
-    if met.takes is not None:
-        terms = terms.unionByName(_counts_in_crowds(met))
+    terms = _overlap_terms(slotted, slotted, radius)
     # Every interval meets itself, so none is missing.
     return terms.groupBy(F.col("key").alias(key)).agg((F.sum("n") - 1).alias("n_concurrent"))
 
 
+def count_overlapping(
+    intervals: DataFrame, others: DataFrame, radius: float, key: str, start: str, end: str
+) -> DataFrame:
+    """``count_concurrent`` between two tables: each unique ``key`` with ``n_overlapping``, its number of ``others``.
+
+    The others need the same two time columns but no key, and repeated ones each count.
+    """
+    own = ["x", "y", start, end]
+    # Both sides must be cut into the same slots. As a struct, the key is null only for the others.
+    keyed = intervals.select(F.struct(key).alias("_key"), *own)
+    slotted = in_time_slots(keyed.unionByName(others.select(*own), allowMissingColumns=True), "_key", start, end)
+    seekers, members = slotted.where("key IS NOT NULL"), slotted.where("key IS NULL")
+    terms = _overlap_terms(seekers, members, radius).unionByName(seekers.selectExpr("key", "0 AS n"))
+    return terms.groupBy(F.col("key")[key].alias(key)).agg(F.sum("n").alias("n_overlapping"))
+
+
+def count_under_way(
+    events: DataFrame, intervals: DataFrame, radius: float, key: str, start: str, end: str
+) -> DataFrame:
+    """Each event's unique ``key`` with ``n_under_way``: the intervals within ``radius`` that hold its time ``ts``.
+
+    Events without a position or a time are left out.
+    """
+    instants = events.withColumns({start: F.col("ts"), end: F.expr("ts + INTERVAL 1 MICROSECOND")})
+    counts = count_overlapping(instants, intervals, radius, key, start, end)
+    return counts.withColumnRenamed("n_overlapping", "n_under_way")
+
+
 def concurrent_pairs(intervals: DataFrame, radius: float, key: str, start: str, end: str) -> DataFrame:
     """The pairs behind ``count_concurrent``, each once: ``key``, the higher ``other_id``, ``dist`` and ``seconds``.
 
@@ -88,6 +113,13 @@ def _slot_cuts(intervals: Sized) -> list[float]:
         n_slots = (n_slots + 1) // 2
 
 
+def _overlap_terms(seekers: DataFrame, members: DataFrame, radius: float) -> DataFrame:
+    """Terms ``n`` that add up to the number of members that each seeker's ``key`` meets."""
+    met = find_encounters(seekers, members.drop("key"), radius, slots=_SLOTS)
+    terms = met.pairs.where(_OVERLAP).select("key", F.lit(1).alias("n"))
+    return terms if met.takes is None else terms.unionByName(_counts_in_crowds(met))
+
+
 def _counts_in_crowds(met: Encounters) -> DataFrame:
     """Two terms ``n`` for each ``key`` and crowd that it takes.
 

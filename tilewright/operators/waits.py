@@ -12,6 +12,7 @@ from tilewright.plans.windows import exact_medians, with_previous
 
 LONGEST_WAIT_SECONDS = 4 * 60 * 60
 _MICROSECONDS = 1_000_000
+_DROPOFF_PLACE = ("dropoff_lat", "dropoff_lon")
 
 
 def waits_by_zone(trips: DataFrame, zones: DataFrame, longest_wait: int = LONGEST_WAIT_SECONDS) -> DataFrame:
@@ -21,12 +22,7 @@ def waits_by_zone(trips: DataFrame, zones: DataFrame, longest_wait: int = LONGES
     with their ``mean_wait`` and exact ``median_wait``. ``trips`` has one row per trip. Trips without a cab or with
     impossible times are left out. Neither a busy cab nor a busy zone is ever gathered in one task.
     """
-    end = ["dropoff_ts", "dropoff_lat", "dropoff_lon"]
-    timed = trips.where("cab_id IS NOT NULL AND dropoff_ts >= pickup_ts")
-    usable = timed.select("cab_id", "pickup_ts", "trip_id", *end)
-    steps = with_previous(Sized.store(usable), "cab_id", ["pickup_ts", "trip_id"], end).where("previous IS NOT NULL")
-    gap = ((F.col("pickup_ts") - F.col("previous.dropoff_ts")).cast("decimal(19, 6)") * _MICROSECONDS).cast("bigint")
-    zoned = with_zones(steps.select("previous.*", gap.alias("gap")), zones, "zone_id", {"zone_id": tuple(end[1:])})
+    zoned = with_zones(_gaps(trips), zones, "zone_id", {"zone_id": _DROPOFF_PLACE})
     # As a struct, the null zone is a key like any other.
     gaps = materialize(zoned.select(F.struct("zone_id").alias("zone"), "gap"))
 
@@ -40,3 +36,21 @@ def waits_by_zone(trips: DataFrame, zones: DataFrame, longest_wait: int = LONGES
     medians = exact_medians(gaps.where(is_wait), "zone", "gap", step=1 << 17)
     median_wait = (F.col("median") / _MICROSECONDS).alias("median_wait")
     return totals.join(medians, "zone", "left").select("zone.zone_id", *totals.columns[1:], median_wait)
+
+
+def idle_spells(trips: DataFrame, longest_wait: int = LONGEST_WAIT_SECONDS) -> DataFrame:
+    """The waits of ``waits_by_zone`` as intervals at the drop-off, with ``cab_id``, ``idle_from``, ``idle_until``."""
+    waits = _gaps(trips).where(F.col("gap").between(0, longest_wait * _MICROSECONDS))
+    return waits.select("cab_id", "dropoff_ts", "pickup_ts", *_DROPOFF_PLACE).toDF(
+        "cab_id", "idle_from", "idle_until", "x", "y"
+    )
+
+
+def _gaps(trips: DataFrame) -> DataFrame:
+    """Each drop-off with its cab's next ``pickup_ts``, and the ``gap`` between them in microseconds."""
+    end = ["dropoff_ts", *_DROPOFF_PLACE]
+    timed = trips.where("cab_id IS NOT NULL AND dropoff_ts >= pickup_ts")
+    usable = timed.select("cab_id", "pickup_ts", "trip_id", *end)
+    steps = with_previous(Sized.store(usable), "cab_id", ["pickup_ts", "trip_id"], end).where("previous IS NOT NULL")
+    gap = ((F.col("pickup_ts") - F.col("previous.dropoff_ts")).cast("decimal(19, 6)") * _MICROSECONDS).cast("bigint")
+    return steps.select("cab_id", "previous.*", "pickup_ts", gap.alias("gap"))

@@ -7,11 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewright.operators.concurrency import count_concurrent
+from tilewright.operators.concurrency import count_concurrent, count_under_way
 from tilewright.operators.grid import CITY_AREA, CITY_GRID, trip_events
 from tilewright.operators.heavy_hitters import heavy_hitters
 from tilewright.operators.hulls import convex_hulls
+from tilewright.operators.loads import peak_loads
 from tilewright.operators.versions import current_trips
+from tilewright.operators.waits import idle_spells
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
@@ -38,6 +40,55 @@ WHERE {sql.distance2('a', 'b')} <= 0.005e0 * 0.005e0 GROUP BY a.trip_id
 """
 
 
+def idle_cabs_at_pickups(spark: SparkSession, data_dir: str, radius: float = NEARBY_DEGREES) -> DataFrame:
+    """The spare supply at every current pickup in the city: the cabs that had dropped off nearby and still waited."""
+    trips = current_trips(read_table(spark, data_dir, "taxi_trips"))
+    pickups = trip_events(trips).where(CITY_AREA.holds_point())
+    counts = count_under_way(pickups, idle_spells(trips), radius, "trip_id", "idle_from", "idle_until")
+    return counts.withColumnRenamed("n_under_way", "n_idle_cabs")
+
+
+IDLE_CABS_AT_PICKUPS_SQL = f"""
+WITH trips AS (SELECT DISTINCT ON (trip_id) * FROM taxi_trips ORDER BY trip_id, revision DESC),
+pickups AS (
+    SELECT trip_id, pickup_lat AS x, pickup_lon AS y, pickup_ts FROM trips
+    WHERE {sql.in_city()} AND pickup_ts IS NOT NULL),
+waits AS (
+    SELECT dropoff_lat AS x, dropoff_lon AS y, dropoff_ts AS idle_from,
+           lead(pickup_ts) OVER (PARTITION BY cab_id ORDER BY pickup_ts, trip_id) AS idle_until
+    FROM trips WHERE cab_id IS NOT NULL AND dropoff_ts >= pickup_ts QUALIFY idle_until <= idle_from + INTERVAL 4 HOUR),
+nearby AS (
+    SELECT trip_id, count(*) AS n FROM pickups JOIN waits ON idle_from <= pickup_ts AND pickup_ts < idle_until
+    WHERE {sql.distance2('pickups', 'waits')} <= 0.005e0 * 0.005e0 GROUP BY trip_id)
+SELECT trip_id, coalesce(n, 0) AS n_idle_cabs FROM pickups LEFT JOIN nearby USING (trip_id)
+"""
+
+
+def cell_peak_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cabs each city cell keeps busy: the most of its trips under way at once, when, and how long any was."""
+    trips = CITY_GRID.bin(trip_events(current_trips(read_table(spark, data_dir, "taxi_trips"))))
+    return peak_loads(trips, CITY_GRID.names, "pickup_ts", "dropoff_ts").withColumnRenamed("n_intervals", "n_trips")
+
+
+CELL_PEAK_LOADS_SQL = f"""
+WITH trips AS (
+    SELECT trip_id, {sql.place()}, pickup_ts, dropoff_ts
+    FROM (SELECT DISTINCT ON (trip_id) * FROM taxi_trips ORDER BY trip_id, revision DESC)
+    WHERE {sql.in_city()} AND dropoff_ts > pickup_ts),
+loads AS (
+    SELECT a.trip_id, count(*) AS n FROM trips a JOIN trips b USING (lat_idx, lon_idx)
+    WHERE b.pickup_ts <= a.pickup_ts AND a.pickup_ts < b.dropoff_ts GROUP BY a.trip_id),
+steps AS (
+    SELECT *, max(dropoff_ts) OVER (PARTITION BY lat_idx, lon_idx ORDER BY pickup_ts, trip_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+    FROM trips JOIN loads USING (trip_id))
+SELECT lat_idx, lon_idx, count(*) AS n_trips, max(n) AS peak, first(pickup_ts ORDER BY n DESC, pickup_ts) AS peak_ts,
+       count(*) FILTER ((busy_until < pickup_ts) IS NOT FALSE) AS n_spells,
+       sum(greatest(epoch_us(dropoff_ts) - epoch_us(greatest(pickup_ts, busy_until)), 0)) / 1e6 AS busy_seconds
+FROM steps GROUP BY lat_idx, lon_idx
+"""
+
+
 def cab_service_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territory of each cab: the corners of the convex hull of its pickups in microdegrees, and the hull's area."""
     pickups = inputs.pickups(spark, data_dir).where(CITY_AREA.holds_point() & F.isnotnull("cab_id"))
