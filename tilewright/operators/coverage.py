@@ -38,16 +38,8 @@ def covered_areas(rects: DataFrame, label: str, pieces_per_tile: int = PIECES_PE
     Areas are sums of positive terms, so they are exactly 0 where there is no such ground. Rectangles without four
     finite bounds are left out. Long thin rectangles that cross each other cost in proportion to their crossings.
     """
-    if pieces_per_tile < 1:
-        raise ValueError(f"pieces_per_tile must be positive, but is {pieces_per_tile}")
-    # As JSON, null is a label like any other. Adding 0 turns -0.0 into 0.0.
-    labelled = rects.where(is_finite(*BOUNDS)).select(
-        F.col(label).alias("value"),
-        F.to_json(F.array(F.col(label).cast("string"))).alias("label"),
-        *((F.col(name) + 0.0).alias(name) for name in BOUNDS),
-    )
-    solid = Sized.store(labelled.where(_HAS_AREA).drop("value").distinct())
-    ground = sole_ground(small_tiles(_first_tiles(solid, pieces_per_tile), pieces_per_tile))
+    labelled = _labelled(rects, label)
+    ground = _swept(labelled, pieces_per_tile).selectExpr("scope", "label", "(xmax - xmin) * (ymax - ymin) AS area")
 
     def area(wanted: Column) -> Column:
         return F.coalesce(F.sum(F.when(wanted, F.col("area"))), F.lit(0.0))
@@ -62,6 +54,17 @@ def covered_areas(rects: DataFrame, label: str, pieces_per_tile: int = PIECES_PE
     return terms.groupBy(F.col("label").alias("_label")).agg(*totals).drop("_label")
 
 
+def disjoint_ground(rects: DataFrame, label: str, pieces_per_tile: int = PIECES_PER_TILE) -> DataFrame:
+    """The ground behind ``covered_areas``, as rectangles with their ``label`` and ``is_exclusive``.
+
+    Those without that mark make up the label's union, and those with it the part that no other label covers. Neither
+    kind overlap among themselves. Where the ground is cut depends on the tiles.
+    """
+    value = F.from_json("label", "array<string>")[0].cast(rects.schema[label].dataType)
+    ground = _swept(_labelled(rects, label), pieces_per_tile)
+    return ground.select(value.alias(label), (F.col("scope") == _ALL_LABELS).alias("is_exclusive"), *BOUNDS)
+
+
 def small_tiles(pieces: DataFrame, pieces_per_tile: int) -> DataFrame:
     """Cut and thin out the tiles until none has over ``pieces_per_tile`` pieces. No label's sole ground changes."""
     fills = F.expr(" AND ".join(f"{bound} = {edge}" for bound, edge in zip(BOUNDS, _FRAME)))
@@ -87,7 +90,7 @@ def small_tiles(pieces: DataFrame, pieces_per_tile: int) -> DataFrame:
 
 
 def sole_ground(pieces: DataFrame) -> DataFrame:
-    """Terms of ``area`` for the ground that only one ``label`` covers in each ``scope``, from tiles of few pieces.
+    """Disjoint rectangles of the ground that only one ``label`` covers in each ``scope``, from tiles of few pieces.
 
     The pieces' x edges cut a tile into *slabs*. Along y in a slab, each piece is trimmed to what its label has not
     covered yet. Where just one piece is then open, it is the one that reaches farthest of all opened so far.
@@ -99,7 +102,7 @@ def sole_ground(pieces: DataFrame) -> DataFrame:
         pieces.repartition(shuffle_width(pieces.sparkSession), *_TILE)
         .withColumn("edges", edges)
         .selectExpr("*", slabs)
-        .selectExpr(*_TILE, "slab", "edges[slab] - edges[slab - 1] AS width", "label", "ymin", "ymax")
+        .selectExpr(*_TILE, "slab", "edges[slab - 1] AS xmin", "edges[slab] AS xmax", "label", "ymin", "ymax")
     )
     earlier = slab.partitionBy(*_TILE, "slab", "label").orderBy("ymin").rowsBetween(Window.unboundedPreceding, -1)
     trimmed = in_slabs.withColumn("ymin", F.greatest("ymin", F.max("ymax").over(earlier))).where("ymin < ymax")
@@ -108,12 +111,31 @@ def sole_ground(pieces: DataFrame) -> DataFrame:
     so_far = sweep.rowsBetween(Window.unboundedPreceding, 0)
     steps = trimmed.selectExpr("*", "stack(2, ymin, 1, ymax, -1) AS (y, opens)").select(
         "scope",
-        "width",
+        "xmin",
+        "xmax",
+        "y",
         F.sum("opens").over(so_far).alias("n_open"),
         F.max_by("label", "ymax").over(so_far).alias("label"),
-        (F.lead("y").over(sweep) - F.col("y")).alias("length"),
+        F.lead("y").over(sweep).alias("next_y"),
     )
-    return steps.where("n_open = 1 AND length > 0").selectExpr("scope", "label", "width * length AS area")
+    alone = steps.where("n_open = 1 AND y < next_y")
+    return alone.selectExpr("scope", "label", "xmin", "y AS ymin", "xmax", "next_y AS ymax")
+
+
+def _labelled(rects: DataFrame, label: str) -> DataFrame:
+    # As JSON, null is a label like any other. Adding 0 turns -0.0 into 0.0.
+    return rects.where(is_finite(*BOUNDS)).select(
+        F.col(label).alias("value"),
+        F.to_json(F.array(F.col(label).cast("string"))).alias("label"),
+        *((F.col(name) + 0.0).alias(name) for name in BOUNDS),
+    )
+
+
+def _swept(labelled: DataFrame, pieces_per_tile: int) -> DataFrame:
+    if pieces_per_tile < 1:
+        raise ValueError(f"pieces_per_tile must be positive, but is {pieces_per_tile}")
+    solid = Sized.store(labelled.where(_HAS_AREA).drop("value").distinct())
+    return sole_ground(small_tiles(_first_tiles(solid, pieces_per_tile), pieces_per_tile))
 
 
 def _first_tiles(rects: Sized, pieces_per_tile: int) -> DataFrame:

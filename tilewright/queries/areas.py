@@ -9,6 +9,7 @@ from tilewright.operators import areas, overlap
 from tilewright.operators.containment import count_in_rects
 from tilewright.operators.coverage import covered_areas
 from tilewright.operators.nearest import nearest_rects_from_outside
+from tilewright.operators.outlines import dissolve
 from tilewright.queries import inputs, sql
 from tilewright.sources.tables import read_table
 
@@ -138,8 +139,8 @@ def postal_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return covered_areas(inputs.postal_areas(spark, data_dir, "postal_code"), "postal_code")
 
 
-POSTAL_CODE_COVERAGE_SQL = f"""
-WITH {sql.AREAS},
+# The plane is cut into cells at all edges. Each cell is claimed once by every code that covers it.
+_CLAIMS_SQL = f"""{sql.AREAS},
 slabs AS (
     SELECT x AS x_from, lead(x) OVER (ORDER BY x) AS x_to FROM (SELECT DISTINCT unnest([xmin, xmax]) AS x FROM rects)),
 strips AS (SELECT x_from, x_to, postal_code, ymin, ymax FROM slabs JOIN rects ON xmin <= x_from AND x_to <= xmax),
@@ -147,10 +148,45 @@ cells AS (
     SELECT x_from, y AS y_from, lead(y) OVER (PARTITION BY x_from ORDER BY y) AS y_to
     FROM (SELECT DISTINCT x_from, unnest([ymin, ymax]) AS y FROM strips)),
 claims AS (
-    SELECT postal_code, max((x_to - x_from) * (y_to - y_from)) AS area,
+    SELECT postal_code, x_from, y_from, x_to, y_to, (x_to - x_from) * (y_to - y_from) AS area,
            count(*) OVER (PARTITION BY x_from, y_from) AS n_codes
-    FROM cells JOIN strips USING (x_from) WHERE ymin <= y_from AND y_to <= ymax GROUP BY postal_code, x_from, y_from)
+    FROM cells JOIN strips USING (x_from) WHERE ymin <= y_from AND y_to <= ymax GROUP BY 1, 2, 3, 4, 5)"""
+
+POSTAL_CODE_COVERAGE_SQL = f"""
+WITH {_CLAIMS_SQL}
 SELECT postal_code, count(*) FILTER (n_codes = 0) AS n_rects, sum(area) AS covered_area,
        sum(if(n_codes = 1, area, 0)) AS exclusive_area
-FROM (FROM claims UNION ALL SELECT postal_code, 0, 0 FROM rects) GROUP BY postal_code
+FROM (FROM claims UNION ALL BY NAME SELECT postal_code, 0 AS area, 0 AS n_codes FROM rects) GROUP BY postal_code
+"""
+
+
+def postal_code_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polygons to map each postal code by: all of its ground, what it has to itself, and what other codes claim too."""
+    return dissolve(inputs.postal_areas(spark, data_dir, "postal_code"), "postal_code")
+
+
+POSTAL_CODE_OUTLINES_SQL = f"""
+WITH RECURSIVE {_CLAIMS_SQL},
+weights AS (
+    SELECT postal_code, part, if(i = 0, x_from, x_to) AS x, if(j = 0, y_from, y_to) AS y,
+           sum(if(i = j, 1, -1))::INT AS weight
+    FROM (SELECT *, unnest(['covered', if(n_codes = 1, 'exclusive', 'shared')]) AS part FROM claims),
+         range(2) across(i), range(2) along(j)
+    GROUP BY ALL),
+corners AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY postal_code, part, x, y, twin) - 1 AS node,
+           row_number() OVER (ORDER BY postal_code, part, y, x, twin * weight) - 1 AS place
+    FROM (SELECT *, unnest(range(abs(weight))) AS twin FROM weights)),
+links AS MATERIALIZED (
+    SELECT a.node, if(a.weight > 0, b.node, xor(a.node, 1)) AS onward
+    FROM corners a JOIN corners b ON b.place = xor(a.place, 1)),
+walks(origin, node, onward, corner_no) AS (
+    SELECT node, node, onward, 1::BIGINT FROM links
+    UNION ALL
+    SELECT origin, links.node, links.onward, corner_no + 1 FROM walks JOIN links ON links.node = walks.onward
+    WHERE links.node > origin)
+SELECT ring.postal_code, ring.part, ring.x AS ring_x, ring.y AS ring_y, ring.weight < 0 AS is_hole, corner_no,
+       own.x, own.y
+FROM walks JOIN corners own ON own.node = walks.node JOIN corners ring ON ring.node = origin
+WHERE origin IN (SELECT origin FROM walks WHERE onward = origin)
 """
