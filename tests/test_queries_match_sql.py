@@ -80,6 +80,9 @@ def test_streaming_query(spark, data_dir, name):
         "join_equal_grid_indexed",
         "category_colocation",
         "postal_code_coverage",
+        "postal_code_outlines",
+        "idle_cabs_at_pickups",
+        "cell_peak_loads",
         "spatial_skyline",
     ],
 )
