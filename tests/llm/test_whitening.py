@@ -72,6 +72,22 @@ def test_odd_rows_and_a_much_copied_vector_do_not_disturb_the_fit(spark):
     assert np.allclose(whitened[200:300], whitened[0], rtol=1e-12) and whitened[300:] == [None] * len(UNUSABLE)
 
 
+@pytest.mark.parametrize("largest", [127, 128, 32_768, 2**24 + 1])
+def test_entries_at_the_limits_of_the_stored_types_stay_exact(spark, largest):
+    rows = np.random.default_rng(4).integers(largest - 200, largest, (20_000, 3), endpoint=True).astype(float)
+    model = fit_whitening(spark.createDataFrame(table_of(rows.tolist())), "embedding", n_components=3)
+    assert model.sums.tolist() == np.unique(rows, axis=0).sum(axis=0).tolist()
+    assert model.deviations**2 == pytest.approx(eigenpairs(rows)[0], rel=1e-12)
+
+
+def test_every_row_of_a_block_of_wide_vectors_counts_once(spark):
+    random = np.random.default_rng(5)
+    rows = (random.integers(-99, 99, (300, 2)) @ random.integers(-9, 9, (2, 1000))).astype(float)
+    model = fit_whitening(spark.createDataFrame(table_of(rows.tolist())), "embedding", n_components=2)
+    assert model.sums.tolist() == np.unique(rows, axis=0).sum(axis=0).tolist()
+    assert model.deviations**2 == pytest.approx(eigenpairs(rows)[0][:2], rel=1e-12)
+
+
 @pytest.mark.parametrize(
     "vectors, n_components",
     [

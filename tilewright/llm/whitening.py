@@ -28,6 +28,8 @@ from tilewright.plans.scratch import materialize_with
 _TASK_BYTES = 64 << 20
 # Each task of a pass returns one vector, so this bounds what is collected.
 _MAX_TASKS = 4096
+# So many doubles stay in a core's cache between the two products of a step.
+_SLICE_VALUES = 1 << 15
 _TOLERANCE = 4 * np.finfo(float).eps
 # A variance below this share of the total cannot be told from rounding.
 _LEAST_VARIANCE_SHARE = 1e-11
@@ -150,15 +152,12 @@ def bidiagonalise(
 
 
 class _RowBlocks:
-    """A tall matrix, stored once in blocks of rows so that the many passes over it decode nothing."""
+    """A tall matrix, stored once in blocks of rows so that the many passes over it read little and decode nothing."""
 
     def __init__(self, vectors: DataFrame) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                block = _padded(batch["vector"], batch["vector"].value_lengths().to_numpy().max(initial=0))
-                with np.errstate(over="ignore"):
-                    narrow = block.astype(np.float32)
-                block = narrow if np.array_equal(narrow, block) else block
+                block = _narrowed(_padded(batch["vector"], batch["vector"].value_lengths().to_numpy().max(initial=0)))
                 row = {"n_rows": len(block), "width": block.shape[1], "kind": block.dtype.str, "data": block.tobytes()}
                 yield pa.RecordBatch.from_pylist([row])
 
@@ -170,17 +169,19 @@ class _RowBlocks:
         self._blocks = blocks.coalesce(min(max((seen["n_bytes"] or 0) // _TASK_BYTES, n_cores), _MAX_TASKS))
 
     def total(self, of_block: Callable[[np.ndarray], np.ndarray], n_values: int) -> np.ndarray:
-        """The sum over all blocks of a function that gives ``n_values`` numbers."""
-        width = self.width
+        """The sum over all rows, a few at a time, of a function that gives ``n_values`` numbers."""
+        width, height = self.width, _SLICE_VALUES // max(self.width, 1) + 1
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(n_values)
             for batch in batches:
                 for n_rows, own_width, kind, data in zip(*batch.columns):
                     stored = np.frombuffer(data.as_buffer(), kind.as_py()).reshape(n_rows.as_py(), own_width.as_py())
-                    block = np.zeros((len(stored), width))
-                    block[:, : stored.shape[1]] = stored
-                    sums += of_block(block)
+                    doubles = np.zeros((height, width))
+                    for start in range(0, len(stored), height):
+                        block = doubles[: len(stored) - start]
+                        block[:, : stored.shape[1]] = stored[start : start + height]
+                        sums += of_block(block)
             yield pa.record_batch({"sums": [sums.tobytes()]})
 
         partial_sums = self._blocks.mapInArrow(add_up, "sums binary").collect()
@@ -207,6 +208,13 @@ def _bidiagonal(diagonal: list[float], above: list[float]) -> np.ndarray:
     return np.diag(diagonal) + np.diag(above[:-1], 1)
 
 
+def _narrowed(block: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them all exactly. Quantised embeddings need one or two bytes."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        copies = (block.astype(kind) for kind in (np.int8, np.int16, np.float32))
+        return next((copy for copy in copies if np.array_equal(copy, block)), block)
+
+
 def _padded(vectors: pa.Array, width: int) -> np.ndarray:
     values, offsets = list_parts(vectors)
     lengths = np.minimum(np.diff(offsets), width)
