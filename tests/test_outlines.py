@@ -86,3 +86,9 @@ def test_cycles_of_every_length_are_numbered_from_their_lowest_node(spark):
         expected += [(node, min(cycle), (i - cycle.index(min(cycle))) % length) for i, node in enumerate(cycle)]
     found = with_cycle_positions(frame(spark, "id bigint, before bigint", links), "id", "before")
     assert rows_of(found, "id", "first.id", "position") == sorted(expected)
+
+
+def test_one_long_cycle_is_numbered_in_many_passes(spark):
+    ring = spark.range(70_000).selectExpr("id", "pmod(id - 3, 70000) AS before")
+    found = with_cycle_positions(ring, "id", "before")
+    assert found.where("first.id = 0 AND id = 3 * position % 70000 AND position < 70000").count() == 70_000

@@ -1,7 +1,7 @@
 """The order of the nodes around cycles of any length, by pointer doubling (Wyllie, 1979).
 
 Each node knows the lowest node in a stretch of its cycle that ends at itself, and which node comes just before that
-stretch. A pass joins it to that node, which doubles the stretch. No two nodes ask for the same one, so the join has no
+stretch. A pass brings it to that node, which doubles the stretch. No two nodes ask for the same one, so there is no
 hot key, even if one cycle holds most of the nodes. A cycle of n nodes drops out after about log2(n) passes.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewright.plans.scratch import materialize, materialize_with
@@ -24,6 +24,8 @@ def with_cycle_positions(rows: DataFrame, node: str, previous: str, *of_first: s
     alone = {"_before": F.col(previous), "first": F.struct(node, *of_first), "position": F.lit(0).cast("bigint")}
     pending, stretch, done = materialize(rows.withColumns(alone)), 1, []
     own, earlier = F.col("first")[node], F.col("_earlier.first")[node]
+    # A self-join would square Spark's size estimate in every pass, until planning took longer than the work.
+    of_partner = F.first("_earlier", ignorenulls=True).over(Window.partitionBy("_before"))
     while True:
         stretches = pending.select(F.col(node).alias("_before"), F.struct(*alone).alias("_earlier"))
         doubled = {
@@ -34,7 +36,8 @@ def with_cycle_positions(rows: DataFrame, node: str, previous: str, *of_first: s
             # nodes, so those that cannot tell yet learn it in the next pass, if only by finding their partner gone.
             "_is_open": F.coalesce(earlier != own, F.lit(False)),
         }
-        joined = pending.join(stretches.hint("merge"), "_before", "left").withColumns(doubled).drop("_earlier")
+        met = pending.unionByName(stretches, allowMissingColumns=True).withColumn("_earlier", of_partner)
+        joined = met.where(F.isnotnull(node)).withColumns(doubled).drop("_earlier")
         passed, seen = materialize_with(joined, n_open=F.count_if("_is_open"))
         done.append(passed.where("NOT _is_open").drop("_before", "_is_open"))
         if not seen["n_open"]:
