@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_clutter_is_intact, documents, pro
 from tests.support import assert_same_rows, frame
 from tilewright.llm import queries
 from tilewright.llm.hamming_join import Hamming, Partitioning, allocate_thresholds, cheapest_part_count, hamming_pairs
-from tilewright.llm.simhash import SimHashJoin, with_fingerprints
+from tilewright.llm.simhash import SimHashJoin, drop_linked_documents, with_fingerprints
 
 
 def fingerprint_of(text, shingle_words):
@@ -111,8 +111,21 @@ def test_components_equal_brute_force_on_odd_rows(spark):
     assert_same_rows(join.components().collect(), components_of(rows, 5, 2))
 
 
+def test_one_whole_row_of_each_component_stays(spark):
+    original = prose(1, 400)
+    texts = [*ODD_TEXTS, prose(2, 200_000), *[original] * 9, *(f"{original} {prose(i, 2)}" for i in range(20))]
+    leaders = [(own, texts[own]) for own, _, lowest in components_of(enumerate(texts), 5, 2) if own == lowest]
+    copies, unlinked = [(10, original), (None, original.replace("a", "A"))], [(10, prose(3)), (None, prose(4))]
+    table = frame(spark, "doc_id bigint, text string", [*enumerate(texts), *copies, *unlinked])
+    kept = drop_linked_documents(with_clutter(table, "fingerprint", "component_id")).collect()
+    assert_clutter_is_intact(kept)
+    assert_same_rows([row[:2] for row in kept], leaders + unlinked)
+    assert len(leaders) < 20 and {row.fingerprint for row in kept} == {"fingerprint"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert not SimHashJoin(documents(spark, [])).components().collect()
+    assert not drop_linked_documents(documents(spark, [])).collect()
 
 
 def test_the_query_equals_brute_force(spark, sample_tables):

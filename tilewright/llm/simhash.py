@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tilewright.llm.arrays import lists_from, offsets_of, ranges
 from tilewright.llm.columns import text_or_empty, with_batch_columns
 from tilewright.llm.hamming_join import N_BITS, Hamming, hamming_pairs
+from tilewright.llm.lookups import RowKeys, look_up
 from tilewright.llm.words import Words
 from tilewright.operators.components import connected_components
 from tilewright.plans.joins import Sized, skew_safe_join
@@ -84,6 +85,22 @@ class SimHashJoin:
         return hamming_pairs(self._distinct.select("fingerprint"), self._hamming)
 
 
+def drop_linked_documents(
+    documents: DataFrame, shingle_words: int = 5, hamming: Hamming = Hamming(), seed: int = 42
+) -> DataFrame:
+    """Keep one whole row of each component of a ``SimHashJoin``: that of the lowest ``doc_id``, with null last.
+
+    Only the texts link rows, so different texts under one id both stay, and of repeated rows one does. Null, empty and
+    blank texts share a fingerprint, so one of them stays. All columns stay as they are, and no rows give no rows.
+    """
+    keys = RowKeys(documents, "doc_id")
+    join = SimHashJoin(keys.rows.select(keys.key.alias("doc_id"), "text"), shingle_words, hamming, seed)
+    members = keys.as_ids(join.components().withColumn("key", F.col("doc_id")), "doc_id")
+    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("key")
+    kept = Sized.store(members.groupBy("component_id").agg(first).select("key"))
+    return keys.without_keys(look_up(keys.rows, keys.key, kept, "left_semi"))
+
+
 def _fingerprints(words: Words, shingle_words: int, seed: int) -> np.ndarray:
     n_shingles = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
     starts, widths = ranges(words.offsets[:-1], n_shingles), np.minimum(words.counts, shingle_words)
