@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tilewright.kernels.leaders import propose_leaders
 from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.plans.scratch import materialize_as_table
 
 LINKS_PER_TASK = 1_000_000
 
@@ -56,7 +57,7 @@ def _merge_into_leaders(shares: DataFrame, seed: int) -> Sized:
     proposals = _proposed_leaders(shares, priority("a"), priority("b"))
     groups = Sized.store(proposals.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("group")))
     names = groups.narrowed(groups.rows.groupBy("group").agg(F.min("node").alias("leader")))
-    return Sized.store(skew_safe_join(groups.rows, names, ["group"]).select("node", "leader"))
+    return groups.narrowed(materialize_as_table(skew_safe_join(groups.rows, names, ["group"]).select("node", "leader")))
 
 
 def _renamed(rows: DataFrame, column: str, merge: Sized) -> DataFrame:

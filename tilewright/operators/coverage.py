@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tilewright.functions.geometry import BOUNDS, is_finite
 from tilewright.operators.tiling import EdgeTiling
 from tilewright.plans.joins import Sized, shuffle_width, skew_safe_join
-from tilewright.plans.scratch import materialize_with
+from tilewright.plans.scratch import materialize_as_table, materialize_with
 
 PIECES_PER_TILE = 64
 
@@ -86,7 +86,7 @@ def small_tiles(pieces: DataFrame, pieces_per_tile: int) -> DataFrame:
         done.append(kept.where("n_pieces IS NULL").select(*pieces.columns))
         if not seen["n_crowded"]:
             return functools.reduce(DataFrame.unionByName, done)
-        pieces = _cut(kept.where("n_pieces IS NOT NULL"))
+        pieces = materialize_as_table(_cut(kept.where("n_pieces IS NOT NULL")))
 
 
 def sole_ground(pieces: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tilewright.functions.geometry import (
     squared_distance_to_rect,
 )
 from tilewright.plans.joins import Sized, skew_safe_join
-from tilewright.plans.scratch import materialize
+from tilewright.plans.scratch import materialize, materialize_as_table
 
 CROWD_SETTING = "spark.tilewright.crowdComparisons"
 DEFAULT_CROWD_COMPARISONS = 512
@@ -94,6 +94,7 @@ def find_encounters(
         crowded = None if list_all else _crowded_boxes(_by_slot(visits, slots), _by_slot(placed, slots), box, depth)
         if crowded is None or not crowded.n_rows:
             break
+        crowded = crowded.narrowed(materialize_as_table(crowded.rows))
         comparing.append(skew_safe_join(visits, crowded, box, "left_anti"))
         compared.append(skew_safe_join(placed, crowded, box, "left_anti"))
         visits = materialize(skew_safe_join(visits, crowded, box, condition=is_whole | is_cut))

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tilewright.sources.filesystem import FileSystem
+from tilewright.sources.filesystem import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +46,14 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` into Parquet, whose size Spark takes from the files.
+
+    A checkpoint keeps the estimate of the plan behind it, and a join multiplies estimates. So in a loop that joins its
+    own results, the estimate's digits grow exponentially and stall the planning, unless each pass goes through a table.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'pass')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
