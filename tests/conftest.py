@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import made_up_tables
 from tests.support import database, settings
+from tilewright.plans import joins
 from tilewright.plans.joins import BROADCAST_BYTES_SETTING
 from tilewright.session import build_session
 
@@ -62,3 +63,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: no broadcasts."""
     with settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
         yield
+
+
+@pytest.fixture
+def join_sizes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The row counts of both sides and of the result of every keyed join that is built."""
+    join, sizes = joins._join, []
+
+    def join_and_count(left, right, *arguments):
+        joined = join(left, right, *arguments)
+        sizes.extend(rows.count() for rows in (left, right, joined))
+        return joined
+
+    monkeypatch.setattr(joins, "_join", join_and_count)
+    return sizes

@@ -44,6 +44,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def strewn_points(spark: SparkSession, count: int) -> DataFrame:
+    """Numbered points, spread evenly over the unit square."""
+    axes = (f"pmod(xxhash64(id, '{axis}'), 1000000) / 1e6 AS {axis}" for axis in "xy")
+    return spark.range(count).selectExpr("id AS point_id", *axes)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as tuples, in a fixed order."""
     return sorted((tuple(row) for row in result.select(*columns or "*").collect()), key=_sort_key)

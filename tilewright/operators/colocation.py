@@ -1,8 +1,11 @@
 """Which kinds of points occur together, by the participation index (Huang, Shekhar and Xiong, 2004).
 
-Close pairs of points are never listed. The plane is cut into squares so small that all points in one are close, which
-settles every label that a point's own square has. A dense square has them all. Only for the other labels does a point
-ask the squares around it, and there it stops at the first close point.
+Close pairs of points are never listed. The plane is cut into squares so small that all points in one are close, and the
+points of one label in one square form a *group*. A point meets the bounds of the groups around it, whose number does
+not grow with a crowd. The bounds nearly always tell whether a label is close. Only where they leave a doubt does the
+point ask the group's own points, and there it stops at the first close one.
+
+Points and groups meet in tiles of many squares, so that only the groups near a tile's edge are copied.
 """
 
 from __future__ import annotations
@@ -17,14 +20,20 @@ from tilewright.functions.geometry import (
     located,
     point_bounds,
     power_of_two_below,
+    reach_of,
     snapped,
     squared_distance,
+    squared_distance_to_far_corner,
     squared_distance_to_rect,
 )
-from tilewright.plans.joins import Sized, skew_safe_join
+from tilewright.plans.joins import salted_join
 from tilewright.plans.scratch import materialize
 
 _SQUARE = ["square_x", "square_y"]
+# A radius is under three squares, so the squares around a point can be told apart by the bits of one integer.
+_MAX_STEPS = 3
+_SQUARES_ACROSS = 2 * _MAX_STEPS + 1
+_SQUARES_PER_TILE = 8
 
 
 def participation(points: DataFrame, radius: float) -> DataFrame:
@@ -35,13 +44,11 @@ def participation(points: DataFrame, radius: float) -> DataFrame:
     """
     side = power_of_two_below(radius / math.sqrt(2))
     distinct = located(points).where("label IS NOT NULL").groupBy("x", "y", "label").agg(F.count("*").alias("n"))
-    sites = Sized.measure(materialize(distinct.withColumns({f"square_{v}": snapped(v, side) for v in "xy"})))
-    per_square = sites.rows.groupBy(*_SQUARE, "label").agg(F.sum("n").alias("n"), *point_bounds())
-    groups = Sized.measure(materialize(per_square))
-
-    labels_here = groups.narrowed(groups.rows.select(*_SQUARE, F.col("label").alias("other")))
-    in_own_square = skew_safe_join(groups.rows, labels_here, _SQUARE).select("label", "other", "n")
-    near = in_own_square.union(_near_other_squares(sites, groups, radius, side))
+    sites = materialize(distinct)
+    verdicts = materialize(_judged_by_bounds(sites, radius, side))
+    settled = verdicts.where("doubt IS NULL").select("label", "other", "n")
+    doubts = verdicts.where("doubt IS NOT NULL").select("label", "other", "n", "doubt.*")
+    near = settled.union(_confirmed(doubts, sites, radius, side))
     counts = materialize(near.groupBy("label", "other").agg(F.sum("n").alias("near")))
 
     # Every point is close to its own label, so that count is the label's total.
@@ -56,21 +63,44 @@ def participation(points: DataFrame, radius: float) -> DataFrame:
     return pairs.agg(*figures).withColumn("participation", F.expr("least(near_a / n_a, near_b / n_b)"))
 
 
-def _near_other_squares(sites: Sized, groups: Sized, radius: float, side: float) -> DataFrame:
-    """``label``, ``other`` and ``n`` once for each site and each label that is close to it but not in its square."""
-    limit, reach = radius * radius, math.floor(radius / side) + 1
-    offers = groups.rows.selectExpr("square_x AS from_x", "square_y AS from_y", "label AS other", *BOUNDS)
+def _judged_by_bounds(sites: DataFrame, radius: float, side: float) -> DataFrame:
+    """The number ``n`` of points with a ``label`` that are close to an ``other`` label, or that may be.
+
+    The latter have a row per site, with a ``doubt``: its ``x``, ``y`` and a bit for each of the ``squares`` to ask.
+    """
+    limit, x, y = radius * radius, F.col("x"), F.col("y")
+    reach, tile_side = reach_of(F.lit(limit)), side * _SQUARES_PER_TILE
+    groups = _in_squares(sites, side).groupBy(*_SQUARE, F.col("label").alias("other")).agg(*point_bounds())
+    offers = materialize(groups.drop(*_SQUARE))
     for v in "xy":
-        shifted = (F.col(f"from_{v}") + step * side for step in range(-reach, reach + 1))
-        offers = offers.withColumn(f"square_{v}", F.explode(F.array(*shifted)))
-    occupied = groups.narrowed(groups.rows.select(*_SQUARE, F.col("label").alias("other")))
-    to_occupied = skew_safe_join(offers, occupied.narrowed(occupied.rows.select(*_SQUARE)), _SQUARE, "left_semi")
-    wanted = Sized.store(skew_safe_join(to_occupied, occupied, [*_SQUARE, "other"], "left_anti"))
-
-    in_reach = squared_distance_to_rect(F.col("x"), F.col("y")) <= limit
-    askers = skew_safe_join(sites.rows, wanted, _SQUARE, condition=in_reach)
-    names = {"square_x": "from_x", "square_y": "from_y", "label": "other", "x": "to_x", "y": "to_y"}
-    asked = sites.rows.select(*names).withColumnsRenamed(names)
-    is_close = squared_distance(F.col("to_x"), F.col("to_y")) <= limit
-    found = skew_safe_join(askers, sites.narrowed(asked), ["from_x", "from_y", "other"], "left_semi", is_close)
+        offers = offers.withColumns({"start": F.col(f"{v}min") - reach, "end": F.col(f"{v}max") + reach})
+        tiles = F.array(*(snapped(name, tile_side) for name in ("start", f"{v}min", "end")))
+        offers = offers.withColumn(f"tile_{v}", F.explode(F.array_distinct(tiles)))
+    # With a key of doubles, Spark would shuffle again after the join. Tiles that share a hash only cost comparisons.
+    offers = offers.select(F.xxhash64("tile_x", "tile_y").alias("tile"), "other", *BOUNDS)
+    placed = sites.withColumn("tile", F.xxhash64(*(snapped(v, tile_side) for v in "xy")))
+    met = salted_join(placed, offers, ["tile"], condition=squared_distance_to_rect(x, y) <= limit)
+
+    column, row = ((snapped(f"{v}min", side) - snapped(v, side)) / side + _MAX_STEPS for v in "xy")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (column * _SQUARES_ACROSS + row).cast("int"))
+    per_label = met.groupBy("tile", "x", "y", "label", "n", "other").agg(
+        F.bool_or(squared_distance_to_far_corner(x, y) <= limit).alias("is_close"), F.bit_or(bit).alias("squares")
+    )
+    doubt = F.when(~F.col("is_close"), F.struct("x", "y", "squares"))
+    return per_label.groupBy("label", "other", doubt.alias("doubt")).agg(F.sum("n").alias("n"))
+
+
+def _confirmed(doubts: DataFrame, sites: DataFrame, radius: float, side: float) -> DataFrame:
+    """``label``, ``other`` and ``n`` once for each doubt whose squares hold a close point of the other label."""
+    bits = F.expr(f"explode(filter(sequence(0, {_SQUARES_ACROSS**2 - 1}), bit -> getbit(squares, bit) = 1))")
+    steps = {"x": F.expr(f"bit DIV {_SQUARES_ACROSS}"), "y": F.col("bit") % _SQUARES_ACROSS}
+    squares = {f"square_{v}": snapped(v, side) + (step - _MAX_STEPS) * side for v, step in steps.items()}
+    askers = doubts.withColumn("bit", bits).withColumns(squares).drop("squares", "bit")
+    asked = _in_squares(sites, side).selectExpr(*_SQUARE, "label AS other", "x AS to_x", "y AS to_y")
+    is_close = squared_distance(F.col("to_x"), F.col("to_y")) <= radius * radius
+    found = salted_join(askers, asked, [*_SQUARE, "other"], "left_semi", is_close)
     return found.select("x", "y", "label", "other", "n").distinct().drop("x", "y")
+
+
+def _in_squares(sites: DataFrame, side: float) -> DataFrame:
+    return sites.withColumns({name: snapped(axis, side) for name, axis in zip(_SQUARE, "xy")})
