@@ -1,14 +1,17 @@
 """Nearest neighbours, fixed radii, linked groups and skylines against brute force, on points that are hard on them."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import distance2, hard_points, lowest_connected
-from tests.support import POINTS, RECTS, frame, rows_of, settings
+from tests.support import POINTS, RECTS, final_plan, frame, rows_of, settings, strewn_points
 from tilewright.functions.geometry import Box, hilbert_index, squared_distance
 from tilewright.operators import nearest, proximity
 from tilewright.operators.encounters import CROWD_SETTING, find_encounters
+from tilewright.operators.patches import PATCH_ROWS_SETTING
 from tilewright.operators.skyline import skyline, unbeaten_by_witnesses
 
 PROBES = "probe_id bigint, x double, y double"
@@ -36,6 +39,21 @@ def test_nearest_other_points(spark):
     assert rows_of(found, "point_id", "rank", "neighbor_id") == [row[:3] for row in sum(expected, [])]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_neighbor_graph_shuffles_a_few_rows_per_point_and_only_the_best_candidates(spark, join_sizes):
+    plan = final_plan(nearest.nearest_other_points(strewn_points(spark, 3000), 5))
+    assert max(join_sizes) < 3 * 3000
+    assert re.search(r"WindowGroupLimit \[point_id.*, 5, Partial", plan)
+
+
+def test_more_neighbors_than_a_bundle_holds(spark):
+    points = hard_points(150)
+    with settings(spark, {PATCH_ROWS_SETTING: "3"}):
+        found = nearest.nearest_other_points(frame(spark, POINTS, points), 12)
+    expected = [ranked(i, [(distance2(p, s), j) for j, *s in points if j != i], 12) for i, *p in points]
+    assert rows_of(found, "point_id", "rank", "neighbor_id") == [row[:3] for row in sum(expected, [])]
+
+
 def test_nearest_rectangles(spark):
     points, corners = hard_points(200), zip(hard_points(300, seed=1), hard_points(300, seed=2))
     rects = [(a[0], *np.minimum(a[1:], b[1:]).tolist(), *np.maximum(a[1:], b[1:]).tolist()) for a, b in corners]

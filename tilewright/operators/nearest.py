@@ -4,12 +4,15 @@ The results have the columns of both sides except their coordinates, and ``rank`
 a unique key, and equal distances are ordered by that of the side being searched.
 
 The sites of a probe's home patch bound its k-th distance. It is then routed through the ``Patches`` within that bound.
-At each level, the far corners of its nearest patches that hold k sites may tighten the bound.
+At each level, the far corners of its nearest patches that hold k sites may tighten the bound. It meets single sites
+only inside their bundles, and each task passes on no more than its k nearest.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,10 +141,21 @@ def _nearest_sites(
         bound = F.least("_bound", F.min(F.expr("IF(_enough, _far, NULL)")).over(everywhere))
         return enough.withColumn("_bound", bound).where(near <= F.col("_bound"))
 
-    bounded = within_bound(patches.at_home(probes, [probe_key])).select(*probes.columns).dropDuplicates([probe_key])
-    visits = patches.route(bounded, [probe_key], near <= F.col("_bound"), within_bound)
-    pairs = visits.select(*of_probe, *(F.col("site")[name].alias(name) for name in of_site), "_k", near.alias("_near"))
+    def squared_distance_to(site: Column) -> Column:
+        gaps = [F.greatest(site[low] - F.col(v), F.lit(0.0), F.col(v) - site[high]) for v, (low, high) in space.items()]
+        return functools.reduce(operator.add, (gap * gap for gap in gaps))
+
+    # Of twice as many sites as needed, the nearer half lies around the probe rather than along the curve.
+    n_needed = F.col("_k") + int(skip_self)
+    homes = patches.at_home(probes, 2.0 * n_needed)
+    last_needed = F.least(n_needed - 1, F.size("_home")).cast("int")
+    home_bound = F.get(F.sort_array(F.transform("_home", squared_distance_to)), last_needed)
+    bounded = homes.withColumn("_bound", F.least("_bound", home_bound)).drop("_home")
+
+    visits = patches.route_to_bundles(bounded, [probe_key], near <= F.col("_bound"), within_bound)
+    close = visits.withColumn("_near", squared_distance_to(F.col("site"))).where("_near <= _bound")
+    pairs = close.select(*of_probe, *(F.col("site")[name].alias(name) for name in of_site), "_k", "_near")
     if skip_self:
         pairs = pairs.where(F.col(probe_key) != F.col(site_key))
-    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(probe_key).orderBy("_near", site_key)))
+    ranked = top_rows(pairs, ["_near", site_key], max(largest_k, 0), by=[probe_key])
     return ranked.where("rank <= _k").select(*of_probe, *of_site, "rank", F.sqrt("_near").alias("dist"))

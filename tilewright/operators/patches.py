@@ -6,21 +6,25 @@ the summaries of these, keeps the patches that could matter to it, and is joined
 
 Patches are cut by row number, so no crowd can overfill one. The coarse summaries are small and are broadcast. The
 others, once too large for that, are joined by a shuffle in which popular patches are salted.
+
+A probe fans out most in the two finest levels. So these can be nested in *bundles*, one row for each run of patches
+with all their sites. A probe is then shuffled once per bundle that it visits, and fans out only within the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewright.functions.geometry import hilbert_index
 from tilewright.operators.tiling import Spread
-from tilewright.plans.expressions import with_columns_once
+from tilewright.plans.expressions import with_columns_once, with_count_at_or_below
 from tilewright.plans.joins import Sized, row_spread, shuffle_width, skew_safe_join
 from tilewright.plans.scratch import materialize
-from tilewright.plans.windows import with_row_numbers, with_totals_in_order
+from tilewright.plans.windows import with_row_numbers
 
 PATCH_ROWS_SETTING = "spark.tilewright.patchRows"
 DEFAULT_PATCH_ROWS = 16
@@ -43,23 +47,35 @@ class Patches:
 
         own = [value.alias(name) for name, value in {**lowest, **highest, "n_sites": F.lit(1).cast("bigint")}.items()]
         summary = [F.min(name).alias(name) for name in lowest] + [F.max(name).alias(name) for name in highest]
-        summary.append(F.sum("n_sites").alias("n_sites"))
+        self._summary = [*summary, F.sum("n_sites").alias("n_sites")]
         self.levels = [Sized.store(numbered.rows.select("_part", *own, F.struct(*sites.columns).alias("site")))]
         """From the coarsest patches to the single sites. Part ``p`` lies in patch ``p DIV n`` of the level before."""
         while self.levels[0].n_rows > n_parts:
             parts = self.levels[0].rows.groupBy(F.expr(f"_part DIV {n_parts} AS _part"))
-            self.levels.insert(0, Sized.store(parts.agg(*summary)))
+            self.levels.insert(0, Sized.store(parts.agg(*self._summary)))
 
-    def at_home(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Pair each probe with the summaries of the sites in the one patch where it falls on the curve.
+    def at_home(self, probes: DataFrame, n_sites: Column) -> DataFrame:
+        """Add ``_home``, the sites of the patches where a probe falls on the curve: ``n_sites`` if a bundle has them.
 
         Those sites are nearly always close to it, so they give a search a good first bound.
         """
-        marks = self.levels[-1].rows.where(f"_part > 0 AND _part % {self._n_parts} = 0").select("_index", "_part")
-        in_line = materialize(probes.withColumn("_index", self._curve)).unionByName(marks, allowMissingColumns=True)
-        placed = with_totals_in_order(in_line, ["_index"], _patch=F.isnotnull("_part").cast("int"))
-        homes = placed.where("_part IS NULL").select(*probes.columns, "_patch")
-        return self._into_parts(_by_probe(homes, key), self.levels[-1])
+        n_parts = self._n_parts
+
+        def placed_among(visits: DataFrame, parts: Sized) -> DataFrame:
+            return with_count_at_or_below(_look_up(visits, parts), "_starts", n_parts, _n_started="_index")
+
+        homes = with_columns_once(probes, _index=self._curve, _patch=F.lit(0).cast("bigint"))
+        for level in self.levels[:-2]:
+            runs = level.rows.groupBy(F.expr(f"_part DIV {n_parts} AS _patch"))
+            starts = level.narrowed(runs.agg(F.sort_array(F.collect_list("_index")).alias("_starts")))
+            part = F.expr(f"_patch * {n_parts} + greatest(_n_started - 1, 0) AS _patch")
+            homes = placed_among(homes, starts).select(*probes.columns, "_index", part)
+        bundles = self._bundles.rows.selectExpr("_patch", "_parts._index AS _starts", "_parts._sites")
+        n_patches = F.least(F.ceil(n_sites / n_parts), F.size("_sites")).cast("int")
+        first = F.least(F.col("_n_started") - F.shiftright(n_patches, 1), F.size("_sites") - n_patches + 1)
+        home = F.flatten(F.slice("_sites", F.greatest(first, F.lit(1)), n_patches))
+        in_bundles = placed_among(homes, self._bundles.narrowed(bundles))
+        return with_columns_once(in_bundles, _home=home).select(*probes.columns, "_home")
 
     def route(
         self, probes: DataFrame, key: Sequence[str], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
@@ -69,20 +85,57 @@ class Patches:
         A site counts as a patch of one. At each level, a probe is joined to the patches whose summary is ``wanted``.
         Then ``narrow`` may drop some of these visits, or change the probe's columns, in the light of its other visits.
         """
-        coarsest, *finer = self.levels
+        return self._descend(_by_probe(probes, key), self.levels, wanted, narrow).drop("_patch", "_part")
+
+    def route_to_bundles(
+        self, probes: DataFrame, key: Sequence[str], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``route`` one probe per ``key`` as far as the bundles, and pair it with each ``site`` of a wanted patch.
+
+        The pairs lie where their bundles are, so the caller can cut them down before they are shuffled.
+        """
+        visits = _by_probe(probes, key).dropDuplicates(list(key))
+        if coarse := self.levels[:-2]:
+            visits = self._descend(visits, coarse, wanted, narrow)
+        else:
+            visits = with_columns_once(visits, _part=F.lit(0).cast("bigint"))
+        in_bundles = _look_up(visits.select(*probes.columns, F.col("_part").alias("_patch")), self._bundles)
+        in_patches = in_bundles.select(*probes.columns, F.inline("_parts")).where(wanted)
+        return in_patches.select(*probes.columns, F.explode("_sites").alias("site"))
+
+    @cached_property
+    def _bundles(self) -> Sized:
+        """For each patch two levels above the sites, its ``_parts`` in order: their summaries and ``_sites``."""
+        sites = self.levels[-1]
+        gathered = sites.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts**2}")).repartition("_patch")
+        per_part = gathered.groupBy("_patch", F.expr(f"_part DIV {self._n_parts} AS _part"))
+        parts = per_part.agg(*self._summary, F.collect_list("site").alias("_sites"))
+        nested = F.collect_list(F.struct(*parts.drop("_patch").columns))
+        in_order = F.array_sort(nested, lambda a, b: (a["_part"] - b["_part"]).cast("int"))
+        return Sized.store(parts.groupBy("_patch").agg(in_order.alias("_parts")))
+
+    def _descend(
+        self, probes: DataFrame, levels: Sequence[Sized], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        coarsest, *finer = levels
         every_patch = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1).cast("bigint")))
-        visits = _by_probe(probes, key).withColumn("_part", every_patch)
-        visits = narrow(visits.join(F.broadcast(coarsest.rows), "_part").where(wanted))
+        visits = narrow(probes.withColumn("_part", every_patch).join(F.broadcast(coarsest.rows), "_part").where(wanted))
         for level in finer:
             onward = visits.select(*probes.columns, F.col("_part").alias("_patch"))
-            visits = narrow(self._into_parts(onward, level, wanted))
-        return visits.drop("_patch", "_part")
-
-    def _into_parts(self, visits: DataFrame, level: Sized, wanted: Column | None = None) -> DataFrame:
-        parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
-        # A salted join reads its input twice.
-        visits = visits if parts.broadcastable else materialize(visits)
-        return skew_safe_join(visits, parts, ["_patch"], condition=wanted)
+            parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
+            visits = narrow(_join_on_patch(onward, parts, "inner", wanted))
+        return visits
+
+
+def _look_up(visits: DataFrame, patches: Sized) -> DataFrame:
+    """Add the one row of each visit's patch. An inner join might slice that row, and copy the visits to each slice."""
+    return _join_on_patch(visits, patches, "left")
+
+
+def _join_on_patch(visits: DataFrame, parts: Sized, how: str, wanted: Column | None = None) -> DataFrame:
+    # A salted join reads its input twice.
+    visits = visits if parts.broadcastable else materialize(visits)
+    return skew_safe_join(visits, parts, ["_patch"], how, wanted)
 
 
 def _by_probe(probes: DataFrame, key: Sequence[str]) -> DataFrame:
