@@ -211,6 +211,16 @@ def test_sites_that_no_cut_can_part_are_still_searched_exactly(spark):
     assert found == [(i, abs(i - 1)) for i in range(200)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_nearest_other_point_is_found_without_a_row_for_each_site_of_its_patch(spark, join_sizes):
+    points, positions = scattered(spark, 3000)
+    squared = ((positions[:, None] - positions) ** 2).sum(axis=2)
+    np.fill_diagonal(squared, np.inf)
+    found = rows_of(nearest.nearest_other_points(points, 1, keep_unmatched=True), "point_id", "neighbor_id")
+    assert found == list(enumerate(squared.argmin(axis=1)))
+    assert max(join_sizes) < 3 * 3000
+
+
 @pytest.mark.parametrize("position", [(0.5, 0.5), (-40.0, 0.3)])
 def test_a_lone_probe_finds_its_neighbors_among_many_patches(spark, position):
     points, positions = scattered(spark, 3000)
