@@ -3,6 +3,7 @@
 import itertools
 from collections import defaultdict
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import POINTS, RECTS, arrow_table, frame, rows_of, settings, stopped_at_commit, write_lines
 from tilewright.jobs.point_history import HISTORY
 from tilewright.sources.csv_files import read_points
-from tilewright.sources.replay import replay_parquet
+from tilewright.sources.replay import replay_in_order, replay_parquet
 from tilewright.sources.store import Snapshot, TableStore
 from tilewright.sources.tables import SCHEMAS, table_path
 from tilewright.streaming import corrections, points, shifts, trips
@@ -177,6 +178,19 @@ def test_corrections_are_audited_once_across_stops_and_old_records_are_forgotten
     assert held == [[(False,)], []]
 
 
+def test_the_state_metrics_of_a_replay_grow_no_faster_than_its_feed(spark):
+    def n_state_partitions(n_rows):
+        start = mock.Mock()
+        with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+            replay_in_order(spark.range(n_rows), "id", 1, start)
+        [stream] = start.call_args.args
+        return int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # Each partition's task reports a metric for every partition.
+    short, long = (n_state_partitions(n_rows) ** 2 for n_rows in (100_000, 1_000_000))
+    assert short < long <= 10 * short
+
+
 def test_window_counts_take_each_file_once(spark, tmp_path):
     windows = frame(spark, RECTS, [(1, 0, 0, 1, 1), (2, 5, 5, 6, 6)]).withColumnRenamed("rect_id", "window_id")
 

@@ -42,7 +42,7 @@ def replay_in_order(rows: DataFrame, time: str, n_batches: int, start: Callable[
     Spark orders files only by their modification times. So a job that relies on a watermark must not be shown a later
     delivery before it has finished the earlier one. ``start`` gets the stream, and resumes from its own checkpoint.
     """
-    n_partitions = min(rows.count() // _ROWS_PER_STATE_PARTITION + 2, shuffle_width(rows.sparkSession))
+    n_partitions = min(_state_partitions(rows.count()), shuffle_width(rows.sparkSession))
     settings = {**SESSION_WINDOW_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
     spark = session_with(rows.sparkSession, settings)
     folder, deliveries = scratch_folder(rows.sparkSession, "replay"), split_by_time(rows, time, n_batches)
@@ -62,6 +62,15 @@ def split_by_time(rows: DataFrame, time: str, n_batches: int) -> list[DataFrame]
     return [rows.where(~start & end) for start, end in itertools.pairwise([F.lit(False), *before, F.lit(True)])]
 
 
+def _state_partitions(n_rows: int) -> int:
+    """A count that grows with the root of the feed's length.
+
+    Each task of a stateful operator reports a metric for every partition of the state, not only for its own. So what
+    a batch sends back grows with the square of this count, and that square must not outgrow the feed.
+    """
+    return math.isqrt(n_rows // _ROWS_PER_STATE_PARTITION) + 2
+
+
 def _copy_in_pieces(rows: DataFrame, file_format: str, n_batches: int) -> str:
     folder = f"{scratch_folder(rows.sparkSession, 'replay')}/files"
     rows_per_file = math.ceil(rows.count() / (_FILES_PER_BATCH * n_batches))
