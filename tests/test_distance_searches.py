@@ -11,8 +11,9 @@ from tests.support import POINTS, RECTS, final_plan, frame, rows_of, settings, s
 from tilewright.functions.geometry import Box, hilbert_index, squared_distance
 from tilewright.operators import nearest, proximity
 from tilewright.operators.encounters import CROWD_SETTING, find_encounters
-from tilewright.operators.patches import PATCH_ROWS_SETTING
+from tilewright.operators.patches import PATCH_ROWS_SETTING, Patches
 from tilewright.operators.skyline import skyline, unbeaten_by_witnesses
+from tilewright.plans.joins import SORT_BYTES_SETTING
 
 PROBES = "probe_id bigint, x double, y double"
 
@@ -46,6 +47,25 @@ def test_a_neighbor_graph_shuffles_a_few_rows_per_point_and_only_the_best_candid
     assert re.search(r"WindowGroupLimit \[point_id.*, 5, Partial", plan)
 
 
+@pytest.mark.parametrize("k", [1, 8])
+def test_only_probes_and_candidates_are_sorted_however_many_levels_lie_between(spark, k):
+    points = hard_points(400)
+    with settings(spark, {PATCH_ROWS_SETTING: "3"}):
+        found = nearest.nearest_other_points(frame(spark, POINTS, points), k)
+    assert final_plan(found).count("Sort [point_id") == 2
+    expected = [ranked(i, [(distance2(p, s), j) for j, *s in points if j != i], k) for i, *p in points]
+    assert rows_of(found, "point_id", "rank", "neighbor_id") == [row[:3] for row in sum(expected, [])]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_more_probes_meet_their_bundles_in_more_tasks_and_not_in_larger_ones(spark):
+    points = strewn_points(spark, 40_000)
+    with settings(spark, {PATCH_ROWS_SETTING: "8", SORT_BYTES_SETTING: str(256 << 10)}):
+        homes = Patches(points, lowest={}).at_home(points, F.lit(2))
+    loads = [count for _, count in rows_of(homes.where("size(_home) = 8").groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 40_000 and max(loads) < 2500
+
+
 def test_more_neighbors_than_a_bundle_holds(spark):
     points = hard_points(150)
     with settings(spark, {PATCH_ROWS_SETTING: "3"}):

@@ -58,6 +58,14 @@ def test_salting_spreads_a_third_of_identical_rows(spark):
     assert sum(loads) == 90_000 and max(loads) < 90_000 / 4
 
 
+@pytest.mark.parametrize("key", ["id", "IF(id % 3 = 0, 0, id)"])
+def test_a_salted_join_can_be_wider_than_the_session(spark, key):
+    left = spark.range(90_000).selectExpr("id", f"{key} AS key")
+    joined = salted_join(left, spark.range(90_000).toDF("key"), ["key"], width=30)
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 90_000 and len(loads) == 30 and max(loads) < 90_000 / 12
+
+
 @pytest.mark.parametrize("k", [0, 2, 1500])
 def test_top_rows_per_group(spark, k):
     rows = spark.range(4000).selectExpr("id", "id < 3 AS small")

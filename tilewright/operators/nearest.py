@@ -132,13 +132,16 @@ def _nearest_sites(
 
     near = squared("greatest(_low_{0} - {0}, 0D, {0} - _high_{0})")
     far = squared("greatest({0} - _low_{0}, _high_{0} - {0})")
-    outwards = Window.partitionBy(probe_key).orderBy("_far")
+    n_needed = F.col("_k") + int(skip_self)
+    of_same_probe = Window.partitionBy(probe_key)
 
     def within_bound(visits: DataFrame) -> DataFrame:
-        n_passed = F.sum("n_sites").over(outwards.rowsBetween(Window.unboundedPreceding, 0))
-        enough = visits.withColumn("_far", far).withColumn("_enough", n_passed >= F.col("_k") + int(skip_self))
-        everywhere = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bound = F.least("_bound", F.min(F.expr("IF(_enough, _far, NULL)")).over(everywhere))
+        n_passed = F.col("n_sites")
+        # Adding up patches sorts all visits at every level, which is needless while a single one holds enough sites.
+        if largest_k + skip_self > patches.sites_per_bundle:
+            n_passed = F.sum(n_passed).over(of_same_probe.orderBy("_far").rowsBetween(Window.unboundedPreceding, 0))
+        enough = visits.withColumn("_far", far).withColumn("_enough", n_passed >= n_needed)
+        bound = F.least("_bound", F.min(F.expr("IF(_enough, _far, NULL)")).over(of_same_probe))
         return enough.withColumn("_bound", bound).where(near <= F.col("_bound"))
 
     def squared_distance_to(site: Column) -> Column:
@@ -146,7 +149,6 @@ def _nearest_sites(
         return functools.reduce(operator.add, (gap * gap for gap in gaps))
 
     # Of twice as many sites as needed, the nearer half lies around the probe rather than along the curve.
-    n_needed = F.col("_k") + int(skip_self)
     homes = patches.at_home(probes, 2.0 * n_needed)
     last_needed = F.least(n_needed - 1, F.size("_home")).cast("int")
     home_bound = F.get(F.sort_array(F.transform("_home", squared_distance_to)), last_needed)

@@ -9,6 +9,9 @@ others, once too large for that, are joined by a shuffle in which popular patche
 
 A probe fans out most in the two finest levels. So these can be nested in *bundles*, one row for each run of patches
 with all their sites. A probe is then shuffled once per bundle that it visits, and fans out only within the task.
+
+The visits outnumber the probes, so they are not sorted on the way to the bundles: the probes are sorted once, and
+broadcast joins keep that order. A shuffle join of visits gets as many tasks as it needs to sort them in memory.
 """
 
 from __future__ import annotations
@@ -22,9 +25,16 @@ from pyspark.sql import functions as F
 from tilewright.functions.geometry import hilbert_index
 from tilewright.operators.tiling import Spread
 from tilewright.plans.expressions import with_columns_once, with_count_at_or_below
-from tilewright.plans.joins import Sized, row_spread, shuffle_width, skew_safe_join
-from tilewright.plans.scratch import materialize
-from tilewright.plans.windows import with_row_numbers
+from tilewright.plans.joins import (
+    Sized,
+    row_spread,
+    salted_join,
+    shuffle_width,
+    shuffled_by,
+    skew_safe_join,
+    sort_width,
+)
+from tilewright.plans.windows import first_rows, with_row_numbers
 
 PATCH_ROWS_SETTING = "spark.tilewright.patchRows"
 DEFAULT_PATCH_ROWS = 16
@@ -40,6 +50,7 @@ class Patches:
         self._n_parts = n_parts = int(sites.sparkSession.conf.get(PATCH_ROWS_SETTING, str(DEFAULT_PATCH_ROWS)))
         if n_parts < 2:
             raise ValueError(f"{PATCH_ROWS_SETTING} must be at least 2, but is {n_parts}")
+        self.sites_per_bundle = n_parts**2
         self._curve = hilbert_index(Spread.of(sites).box)
         on_curve = with_columns_once(sites, _index=self._curve, _tie=row_spread(sites))
         numbered = with_row_numbers(on_curve, ["_index", "_tie"], "_part")
@@ -92,13 +103,12 @@ class Patches:
     ) -> DataFrame:
         """``route`` one probe per ``key`` as far as the bundles, and pair it with each ``site`` of a wanted patch.
 
+        ``narrow`` gets the visits in the order of ``key``, so a window that asks for no further order costs no sort.
         The pairs lie where their bundles are, so the caller can cut them down before they are shuffled.
         """
-        visits = _by_probe(probes, key).dropDuplicates(list(key))
+        visits = first_rows(_by_probe(probes, key), key, by=key)
         if coarse := self.levels[:-2]:
             visits = self._descend(visits, coarse, wanted, narrow)
-        else:
-            visits = with_columns_once(visits, _part=F.lit(0).cast("bigint"))
         in_bundles = _look_up(visits.select(*probes.columns, F.col("_part").alias("_patch")), self._bundles)
         in_patches = in_bundles.select(*probes.columns, F.inline("_parts")).where(wanted)
         return in_patches.select(*probes.columns, F.explode("_sites").alias("site"))
@@ -107,7 +117,8 @@ class Patches:
     def _bundles(self) -> Sized:
         """For each patch two levels above the sites, its ``_parts`` in order: their summaries and ``_sites``."""
         sites = self.levels[-1]
-        gathered = sites.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts**2}")).repartition("_patch")
+        labelled = sites.rows.withColumn("_patch", F.expr(f"_part DIV {self.sites_per_bundle}"))
+        gathered = shuffled_by(labelled, ["_patch"], sort_width(sites))
         per_part = gathered.groupBy("_patch", F.expr(f"_part DIV {self._n_parts} AS _part"))
         parts = per_part.agg(*self._summary, F.collect_list("site").alias("_sites"))
         nested = F.collect_list(F.struct(*parts.drop("_patch").columns))
@@ -117,13 +128,14 @@ class Patches:
     def _descend(
         self, probes: DataFrame, levels: Sequence[Sized], wanted: Column, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        coarsest, *finer = levels
-        every_patch = F.explode(F.sequence(F.lit(0), F.lit(self._n_parts - 1).cast("bigint")))
-        visits = narrow(probes.withColumn("_part", every_patch).join(F.broadcast(coarsest.rows), "_part").where(wanted))
-        for level in finer:
-            onward = visits.select(*probes.columns, F.col("_part").alias("_patch"))
-            parts = level.narrowed(level.rows.withColumn("_patch", F.expr(f"_part DIV {self._n_parts}")))
-            visits = narrow(_join_on_patch(onward, parts, "inner", wanted))
+        def onward(visits: DataFrame) -> DataFrame:
+            return visits.select(*probes.columns).withColumnRenamed("_part", "_patch")
+
+        parent = F.expr(f"_part DIV {self._n_parts}")
+        coarsest, *finer = (level.narrowed(level.rows.withColumn("_patch", parent)) for level in levels)
+        visits = narrow(onward(probes).join(F.broadcast(coarsest.rows), "_patch").where(wanted))
+        for parts in finer:
+            visits = narrow(_join_on_patch(onward(visits), parts, "inner", wanted))
         return visits
 
 
@@ -133,11 +145,17 @@ def _look_up(visits: DataFrame, patches: Sized) -> DataFrame:
 
 
 def _join_on_patch(visits: DataFrame, parts: Sized, how: str, wanted: Column | None = None) -> DataFrame:
+    if parts.broadcastable:
+        return skew_safe_join(visits, parts, ["_patch"], how, wanted)
     # A salted join reads its input twice.
-    visits = visits if parts.broadcastable else materialize(visits)
-    return skew_safe_join(visits, parts, ["_patch"], how, wanted)
+    stored = Sized.store(visits)
+    return salted_join(stored.rows, parts.rows, ["_patch"], how, wanted, width=sort_width(stored, parts))
 
 
 def _by_probe(probes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle the probes before they fan out, so that windows over their visits need no shuffle of their own."""
-    return probes.repartition(shuffle_width(probes.sparkSession), *key)
+    """Shuffle the probes before they fan out, so that windows over their visits need no shuffle of their own.
+
+    Each starts in ``_part`` 0, which holds all the coarsest patches.
+    """
+    at_start = with_columns_once(probes, _part=F.lit(0).cast("bigint"))
+    return at_start.repartition(shuffle_width(probes.sparkSession), *key)

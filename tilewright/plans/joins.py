@@ -18,6 +18,8 @@ from tilewright.plans.scratch import materialize_with
 
 BROADCAST_BYTES_SETTING = "spark.tilewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+SORT_BYTES_SETTING = "spark.tilewright.sortBytes"
+DEFAULT_SORT_BYTES = 32 << 20
 FIELD_BYTES = 8
 
 _ONE_TASK_BYTES = 1 << 20
@@ -91,6 +93,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sort_width(*sides: Sized) -> int:
+    """The number of tasks that can sort these rows together without spilling, and at least the session's."""
+    spark = sides[0].rows.sparkSession
+    per_task = int(spark.conf.get(SORT_BYTES_SETTING, str(DEFAULT_SORT_BYTES)))
+    if per_task < 1:
+        raise ValueError(f"{SORT_BYTES_SETTING} must be positive, but is {per_task}")
+    return max(shuffle_width(spark), math.ceil(sum(side.n_bytes for side in sides) / per_task))
+
+
+def shuffled_by(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Spread the keys over ``width`` tasks. At the session's own width, adaptive execution may merge small ones."""
+    return rows.repartition(*keys) if width == shuffle_width(rows.sparkSession) else rows.repartition(width, *keys)
+
+
 def skew_safe_join(
     left: DataFrame, right: Sized, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
@@ -110,17 +126,21 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     sample_fraction: float = 0.01,
+    width: int | None = None,
 ) -> DataFrame:
-    """A shuffle join in which no key overloads a task.
+    """A shuffle join in which no key overloads a task. It has ``width`` tasks, or as many as the session's shuffles.
 
     A sample of each side finds the keys with more than one task's share of its rows. The rows of such a key are
     dealt into slices, and the other side's rows are copied to each slice. The sample only steers the load;
     the result is the same whatever it finds. Only an inner join may slice its right side.
     """
-    left_slices = _slices_per_hot_key(left, keys, sample_fraction)
-    right_slices = _slices_per_hot_key(right, keys, sample_fraction) if how == "inner" else {}
+    width = width or shuffle_width(left.sparkSession)
+    left_slices = _slices_per_hot_key(left, keys, sample_fraction, width)
+    right_slices = _slices_per_hot_key(right, keys, sample_fraction, width) if how == "inner" else {}
     hot = sorted(left_slices.keys() | right_slices.keys())
     if not hot:
+        if width != shuffle_width(left.sparkSession):
+            left, right = left.repartition(width, *keys), right.repartition(width, *keys)
         return _join(left, right.hint("merge"), keys, how, condition)
 
     table = {
@@ -139,7 +159,7 @@ def salted_join(
         }
         sliced = rows.withColumn("_key", F.xxhash64(*keys)).join(slices, "_key", "left").withColumns(salts)
         # Equal rows compress so well that adaptive execution would merge the slices again, unless their number is set.
-        return sliced.drop(*table).repartition(shuffle_width(rows.sparkSession), *keys, *salt_keys)
+        return sliced.drop(*table).repartition(width, *keys, *salt_keys)
 
     partner = salted(right, "right", "left").hint("merge")
     return _join(salted(left, "left", "right"), partner, [*keys, *salt_keys], how, condition).drop(*salt_keys)
@@ -158,8 +178,7 @@ def row_spread(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
-def _slices_per_hot_key(rows: DataFrame, keys: Sequence[str], sample_fraction: float) -> dict[int, int]:
-    width = shuffle_width(rows.sparkSession)
+def _slices_per_hot_key(rows: DataFrame, keys: Sequence[str], sample_fraction: float, width: int) -> dict[int, int]:
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(sample_fraction, seed=0)
     # The roll-up adds the size of the whole sample under the key None.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(width + 1).collect())
