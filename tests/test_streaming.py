@@ -13,7 +13,7 @@ from tests.support import POINTS, RECTS, arrow_table, frame, rows_of, settings,
 from tilewright.jobs.point_history import HISTORY
 from tilewright.sources.csv_files import read_points
 from tilewright.sources.replay import replay_in_order, replay_parquet
-from tilewright.sources.store import Snapshot, TableStore
+from tilewright.sources.store import Layout, Snapshot, TableStore
 from tilewright.sources.tables import SCHEMAS, table_path
 from tilewright.streaming import corrections, points, shifts, trips
 
@@ -157,6 +157,47 @@ def test_a_trip_that_comes_after_a_stop_unites_two_shifts(spark, trip_feed):
     assert trip_feed.stored(shifts.SHIFTS) == finished
 
 
+def rows_scanned(result):
+    """Run a query and add up the rows that its scans of files gave."""
+
+    def scanned(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.mark.usefixtures("few_state_partitions")
+def test_a_shift_of_weeks_is_counted_without_reading_all_trips_of_the_other_cabs(spark, trip_feed):
+    endless = [ride(-hour, 5000, hour, hour + 1, hour + 1) for hour in range(0, 500, 4)]
+    others = [ride(i, i % 4000, i // 20_000 * 100, i // 20_000 * 100 + 1, i // 20_000 * 100) for i in range(1, 80_000)]
+    trip_feed.deliver(*endless, *others, ride(0, 7, 496, 497, 497))
+    shifts.track_shifts(trip_feed.stream, trip_feed.store).awaitTermination()
+    found, finished = shifts.all_shifts(spark, trip_feed.store), trip_feed.stored(shifts.SHIFTS)
+    assert rows_scanned(found) - len(finished) < len(others) / 10
+    assert rows_of(found) == sorted([*finished, (7, hours(496), hours(497), 1), (5000, hours(0), hours(497), 125)])
+    assert len(finished) == 16_000 and sum(n_trips for *_, n_trips in finished) == len(others)
+
+
+@pytest.mark.usefixtures("few_state_partitions")
+def test_shifts_count_odd_records_and_trips_stored_without_their_day(spark, trip_feed):
+    endless = {**ride(3, 2, 0, 1, 1), "dropoff_ts": datetime(2100, 1, 1)}
+    trip_feed.deliver(*[ride(1, 1, 0, 1, 1)] * 2, ride(2, None, 0, 1, 1), ride(None, -1, 0, 1, 1), endless)
+    shifts.track_shifts(trip_feed.stream, trip_feed.store).awaitTermination()
+    with TableStore(spark, trip_feed.store).commit() as draft:
+        by_week = Layout(shifts._week_of("pickup_ts"))
+        draft.replace(shifts.SHIFT_TRIPS, draft.read(shifts.SHIFT_TRIPS).drop("day"), by_week)
+    assert rows_of(shifts.all_shifts(spark, trip_feed.store), "cab_id", "n_trips") == [(-1, 0), (1, 1), (2, 1)]
+
+    trip_feed.deliver(ride(1, 1, 2, 3, 3), ride(4, 1, 3, 4, 4), ride(5, 2, 400, 401, 401))
+    shifts.track_shifts(trip_feed.stream, trip_feed.store).awaitTermination()
+    assert rows_of(shifts.all_shifts(spark, trip_feed.store), "cab_id", "n_trips") == [(-1, 0), (1, 2), (2, 2)]
+
+
 @pytest.mark.usefixtures("few_state_partitions")
 def test_corrections_are_audited_once_across_stops_and_old_records_are_forgotten(spark, trip_feed):
     def start():

@@ -6,13 +6,14 @@ emitted just when no record that is still on time can reach it.
 
 The state is one short row per open shift. The trips themselves go to a table by week, and are counted from there when
 their shift ends. So a cab number that many meters share, and that never takes a break, cannot outgrow the state store.
+The files are sorted by day and cab, so counting such a shift passes over the other cabs' trips of all those weeks.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +28,7 @@ SHIFTS = "shifts"
 SHIFT_TRIPS = "shift_trips"
 
 _SHIFT = ("cab_id", "shift_start", "shift_end")
-_HOUR, _WEEK = (length // MICROSECOND for length in (timedelta(hours=1), timedelta(weeks=1)))
+_HOUR, _DAY, _WEEK = (length // MICROSECOND for length in (timedelta(hours=1), timedelta(days=1), timedelta(weeks=1)))
 
 
 def track_shifts(
@@ -62,8 +63,9 @@ def track_shifts(
 
     def store_batch(sessions: DataFrame, records: DataFrame, draft: Draft) -> None:
         draft.append(LATE_TRIPS, records.where(is_late))
-        own_trips = records.where(is_used).select("cab_id", "trip_id", "pickup_ts")
-        draft.append(SHIFT_TRIPS, own_trips, Layout(_week_of("pickup_ts"), sort_by=["pickup_ts"]))
+        # Spark does not skip Parquet pages by a wall-clock time, but it does by a number.
+        own_trips = records.where(is_used).select("cab_id", "trip_id", "pickup_ts", _day_of("pickup_ts").alias("day"))
+        draft.append(SHIFT_TRIPS, own_trips, Layout(_week_of("pickup_ts"), sort_by=["day", "cab_id"]))
         draft.append(SHIFTS, _with_trip_counts(sessions, draft))
 
     return stream_results_into(_as_shifts(finished), trips, store_path, store_batch, max_disorder, interval)
@@ -81,15 +83,42 @@ def _as_shifts(sessions: DataFrame) -> DataFrame:
     return sessions.drop("session_window").toDF(*_SHIFT)
 
 
+def _day_of(ts: str) -> Column:
+    return F.call_function("div", micros_of(ts), F.lit(_DAY))
+
+
 def _week_of(ts: str) -> Column:
     return F.call_function("div", micros_of(ts), F.lit(_WEEK))
 
 
 def _with_trip_counts(shifts: DataFrame, store: Snapshot) -> DataFrame:
-    """Count each shift's stored trips, reading only the weeks that the shifts span."""
+    """Count each shift's stored trips, reading only the days and cabs that the shifts span.
+
+    Shifts of over a week have an extent of their own. Otherwise one of them would stretch the days read for all cabs.
+    """
     weeks = F.explode(F.sequence(_week_of("shift_start"), _week_of("shift_end")))
-    by_week, seen = materialize_with(shifts.withColumn("week", weeks), n=F.count("*"), weeks=F.collect_set("week"))
+    is_long = micros_of("shift_end") - micros_of("shift_start") > _WEEK
+    summary = {"n": F.count("*"), "weeks": F.collect_set("week"), "short": _extent(~is_long), "long": _extent(is_long)}
+    by_week, seen = materialize_with(shifts.withColumn("week", weeks), **summary)
     trips = store.read(SHIFT_TRIPS, seen["weeks"]).withColumn("week", _week_of("pickup_ts"))
+    # A store that is resumed may hold trips that were written without their day.
+    if "day" in trips.columns:
+        trips = trips.where(_lies_in(seen["short"]) | _lies_in(seen["long"]) | F.isnull("day"))
     is_own = F.expr("pickup_ts BETWEEN shift_start AND shift_end")
     own = skew_safe_join(trips, Sized.at_most(by_week, seen["n"]), ["cab_id", "week"], condition=is_own)
     return own.groupBy(*_SHIFT).agg(F.count_distinct("trip_id").alias("n_trips"))
+
+
+def _extent(is_chosen: Column) -> Column:
+    """The outermost days and cabs of the chosen shifts, which are null if there is none."""
+    return F.struct(
+        F.min(F.when(is_chosen, _day_of("shift_start"))).alias("first_day"),
+        F.max(F.when(is_chosen, _day_of("shift_end"))).alias("last_day"),
+        F.min(F.when(is_chosen, F.col("cab_id"))).alias("first_cab"),
+        F.max(F.when(is_chosen, F.col("cab_id"))).alias("last_cab"),
+    )
+
+
+def _lies_in(extent: Row) -> Column:
+    in_days = F.col("day").between(extent.first_day, extent.last_day)
+    return in_days & F.col("cab_id").between(extent.first_cab, extent.last_cab)
