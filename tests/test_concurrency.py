@@ -65,6 +65,17 @@ def test_counts_equal_brute_force(spark, rides, crowd):
     assert found == sorted((ride, partners[ride]) for ride, *_ in rides)
 
 
+@pytest.mark.parametrize("crowd", ["1e9", "30"], ids=["by pairs", "by running totals"])
+def test_rows_with_a_repeated_or_null_key_add_up_under_that_key(spark, rides, crowd):
+    rows = [*rides[:400], *rides[:30], *((None, *ride[1:]) for ride in rides[20:40]), (7, *rides[0][1:])]
+    met = Counter()
+    for a, b in itertools.product(rows, rows):
+        met[a[0]] += a[3] < b[4] and b[3] < a[4] and distance2(a[1:3], b[1:3]) <= 0.625**2
+    with settings(spark, {CROWD_SETTING: crowd}):
+        found = count_concurrent(frame(spark, INTERVALS, [*rows, (None,) * 5]), 0.625, *COLUMNS).collect()
+    assert_same_rows(found, [(ride, n - 1) for ride, n in met.items()])
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_each_pair_is_listed_once(spark, rides):
     found = concurrent_pairs(frame(spark, INTERVALS, rides), 0.625, *COLUMNS)
@@ -86,6 +97,12 @@ def test_intervals_get_few_slots_however_long_they_are(spark, minutes):
     assert copies <= MAX_SLOTS_PER_INTERVAL + 0.5 and last >= 3
 
 
+def test_an_interval_visits_the_boxes_around_it_in_only_one_of_its_slots(spark, join_sizes):
+    count_concurrent(timetable(spark, 3000, 100), 1.0, *COLUMNS)
+    n_visits, n_members, _ = join_sizes
+    assert n_visits == 4 * 3000 and n_members > 1.4 * 3000
+
+
 def test_a_terminal_is_counted_without_its_billions_of_pairs(spark):
     found = count_concurrent(timetable(spark, 100_000, 30_000), 1.0, *COLUMNS)
     is_right = F.expr("n_concurrent = least(ride, 29999) + least(99999 - ride, 29999)")

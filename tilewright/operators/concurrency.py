concurrent_trips: find each overlapping pair once and count it for both

Symptom: Counting concurrent trips shuffled 536 MB for 67 MB of input (1.2 million trips).
Evidence: Every trip was copied to four boxes in each of its time slots, so each pair was found from both sides. Those 8.1 million copies took 270 MB in the join alone.
Fix: A trip looks around only in the slot where it starts, and an earlier trip that it finds under way counts for both. Crowds credit both sides from their running totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 887 s, shuffle 6.48 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 268 -> 285 MB; at 6 GB of input CPU 8521 -> 7720 s, shuffle 59.73 -> 33.05 GB, spill 5.90 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 956 -> 638 MB; with hot keys, at 1 GB of input CPU 1081 -> 1081 s, shuffle 6.49 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 268 -> 285 MB.

@@ -6,6 +6,9 @@ Time is cut into *slots* that equally many intervals start in, and an interval i
 through. Two intervals are compared only in the first slot that they share, so each pair is found once. Slots are short
 at rush hour and span any empty years, which keeps the copies few even of an interval that starts on a reset clock.
 
+Of two intervals that overlap, one starts while the other is under way. So to count within one table, an interval looks
+around only in the slot where it starts, and what it finds there counts for both.
+
 Where a place is too crowded for pairs, as at a terminal, an interval counts all of a crowd at once: those that start
 before its end, less those that have ended by its start. Both come from running totals.
 """
@@ -41,7 +44,7 @@ def count_concurrent(intervals: DataFrame, radius: float, key: str, start: str,
     another starts does not overlap it.
     """
     slotted = in_time_slots(intervals, key, start, end)
-    terms = _overlap_terms(slotted, slotted, radius)
+    terms = _overlap_terms(slotted, slotted, radius, mutual=True)
     # Every interval meets itself, so none is missing.
     return terms.groupBy(F.col("key").alias(key)).agg((F.sum("n") - 1).alias("n_concurrent"))
 
@@ -113,22 +116,37 @@ def _slot_cuts(intervals: Sized) -> list[float]:
         n_slots = (n_slots + 1) // 2
 
 
-def _overlap_terms(seekers: DataFrame, members: DataFrame, radius: float) -> DataFrame:
-    """Terms ``n`` that add up to the number of members that each seeker's ``key`` meets."""
-    met = find_encounters(seekers, members.drop("key"), radius, slots=_SLOTS)
-    terms = met.pairs.where(_OVERLAP).select("key", F.lit(1).alias("n"))
-    return terms if met.takes is None else terms.unionByName(_counts_in_crowds(met))
+def _overlap_terms(seekers: DataFrame, members: DataFrame, radius: float, mutual: bool = False) -> DataFrame:
+    """Terms ``n`` that add up to the number of members that each seeker's ``key`` meets.
+
+    ``mutual`` says that both sides are the same rows. A seeker then lasts only for the instant of its start, and also
+    counts for the members that started earlier. Those that start with it find it themselves.
+    """
+    if mutual:
+        starts = seekers.withColumns({"end": F.col("start") + 1, "last_slot": F.col("first_slot")})
+        met = find_encounters(starts, members, radius, slots=_SLOTS)
+        under_way = met.pairs.where("member.start <= start AND start < member.end")
+        terms = under_way.selectExpr("stack(2, key, 1, member.key, IF(member.start < start, 1, 0)) AS (key, n)")
+    else:
+        met = find_encounters(seekers, members.drop("key"), radius, slots=_SLOTS)
+        terms = met.pairs.where(_OVERLAP).select("key", F.lit(1).alias("n"))
+    return terms if met.takes is None else terms.unionByName(_counts_in_crowds(met, mutual))
 
 
-def _counts_in_crowds(met: Encounters) -> DataFrame:
-    """Two terms ``n`` for each ``key`` and crowd that it takes.
+def _counts_in_crowds(met: Encounters, mutual: bool) -> DataFrame:
+    """Two terms ``n`` for each ``key`` and crowd that it takes and, if ``mutual``, for each crowd that it belongs to.
 
     The totals run on from one crowd to the next. Each earlier crowd has as many starts as ends, so they cancel.
     At one instant, members end first, then the totals are read, and then members start.
     """
-    moves = met.crowds.selectExpr("crowd", "stack(2, end, 0, start, 3) AS (time, turn)")
+    moves = met.crowds.selectExpr("crowd", "stack(2, end, 0, start, 3) AS (time, turn)", *(["key"] if mutual else []))
     readings = met.takes.selectExpr("crowd", "stack(2, start, 1, end, 2) AS (time, turn)", "key")
     timeline = moves.unionByName(readings, allowMissingColumns=True)
     tallies = {"ended": F.expr("IF(turn = 0, 1, 0)"), "started": F.expr("IF(turn = 3, 1, 0)")}
-    totals = with_totals_in_order(timeline, ["crowd", "time", "turn"], **tallies)
-    return totals.where("turn IN (1, 2)").selectExpr("key", "IF(turn = 1, -ended, started) AS n")
+    if not mutual:
+        totals = with_totals_in_order(timeline, ["crowd", "time", "turn"], **tallies)
+        return totals.where("turn IN (1, 2)").selectExpr("key", "IF(turn = 1, -ended, started) AS n")
+    # A member counts the seekers that arrive before its end, less those that have arrived by its start.
+    totals = with_totals_in_order(timeline, ["crowd", "time", "turn"], **tallies, arrived=F.expr("IF(turn = 1, 1, 0)"))
+    term = "CASE turn WHEN 0 THEN arrived WHEN 1 THEN -ended WHEN 2 THEN started ELSE -arrived END"
+    return totals.selectExpr("key", f"{term} AS n")
