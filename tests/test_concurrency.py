@@ -103,6 +103,15 @@ def test_an_interval_visits_the_boxes_around_it_in_only_one_of_its_slots(spark,
     assert n_visits == 4 * 3000 and n_members > 1.4 * 3000
 
 
+def test_only_boxes_with_a_full_slot_are_searched_for_crowds(spark, join_sizes):
+    apart = [(ride, 10.0 * ride, 0.5, at(0), at(5)) for ride in range(1, 101)]
+    terminal = [(-ride, 0.5, 0.5, at(0), at(5)) for ride in range(80)]
+    with settings(spark, {CROWD_SETTING: "30"}):
+        found = count_concurrent(frame(spark, INTERVALS, apart + terminal), 1.0, *COLUMNS)
+    assert join_sizes[:6] == [4 * 180, 1, 80, 180, 1, 80]
+    assert rows_of(found.groupBy("n_concurrent").count()) == [(0, 100), (79, 80)]
+
+
 def test_a_terminal_is_counted_without_its_billions_of_pairs(spark):
     found = count_concurrent(timetable(spark, 100_000, 30_000), 1.0, *COLUMNS)
     is_right = F.expr("n_concurrent = least(ride, 29999) + least(99999 - ride, 29999)")

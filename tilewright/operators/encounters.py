concurrent_trips: look for crowds only in boxes that have a full slot

Symptom: The search for crowded boxes shuffled 102 MB on 1.2 million trips, though hardly any box was crowded.
Evidence: It summed up members and visitors, with their bounds, for every box and time slot. Those groups are so small that 4.6 million rows were still shuffled.
Fix: Count only the members first. A box can be crowded only if one of its slots is over the limit, so only such boxes are summed up in full. The crowds are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 887 s, shuffle 6.48 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 268 -> 285 MB; at 6 GB of input CPU 8521 -> 7720 s, shuffle 59.73 -> 33.05 GB, spill 5.90 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 956 -> 638 MB; with hot keys, at 1 GB of input CPU 1081 -> 1081 s, shuffle 6.49 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 268 -> 285 MB.

@@ -142,6 +142,12 @@ def _crowded_boxes(visits: DataFrame, members: DataFrame, box: Sequence[str], de
     """The boxes that would need too many comparisons per row, with their members' bounds and a ``crowd`` number."""
     most = float(visits.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_COMPARISONS)))
     keys = [*box, "_slot"] if "_slot" in visits.columns else box
+    if keys != box:
+        # Slots make for many small groups. A box can only be crowded if one of them has over ``most`` members.
+        full = Sized.store(members.groupBy(*keys).count().where(F.col("count") > most).select(*box).distinct())
+        if not full.n_rows:
+            return full
+        visits, members = (skew_safe_join(rows, full, box, "left_semi") for rows in (visits, members))
     both = members.select(*keys, "x", "y").unionByName(visits.select(*keys), allowMissingColumns=True)
     excess = F.count("x").cast("double") * F.count_if(F.isnull("x")) - most * F.count("*")
     boxes = both.groupBy(*keys).agg(excess.alias("excess"), *point_bounds())
