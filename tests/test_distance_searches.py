@@ -13,7 +13,7 @@ from tilewright.operators import nearest, proximity
 from tilewright.operators.encounters import CROWD_SETTING, find_encounters
 from tilewright.operators.patches import PATCH_ROWS_SETTING, Patches
 from tilewright.operators.skyline import skyline, unbeaten_by_witnesses
-from tilewright.plans.joins import SORT_BYTES_SETTING
+from tilewright.plans.joins import SORT_BYTES_SETTING, shuffled_by
 
 PROBES = "probe_id bigint, x double, y double"
 
@@ -66,6 +66,28 @@ def test_more_probes_meet_their_bundles_in_more_tasks_and_not_in_larger_ones(spa
     assert sum(loads) == 40_000 and max(loads) < 2500
 
 
+def test_sites_reach_their_bundles_with_one_summary_for_each_patch(spark, monkeypatch):
+    shuffled = []
+
+    def count_and_shuffle(rows, *arguments):
+        shuffled.extend(rows.agg(F.count("site"), F.count("_index")).first())
+        return shuffled_by(rows, *arguments)
+
+    monkeypatch.setattr("tilewright.operators.patches.shuffled_by", count_and_shuffle)
+    points = strewn_points(spark, 1600)
+    homes = Patches(points, lowest={}).at_home(points, F.lit(2))
+    assert shuffled == [1600, 100]
+    assert homes.where("size(_home) = 16 AND array_contains(_home.point_id, point_id)").count() == 1600
+
+
+@pytest.mark.parametrize("count", [3, 40], ids=["one patch", "several patches"])
+def test_repeated_points_and_points_without_a_position_do_not_disturb_the_others(spark, count):
+    points = [(i, float(i), 0.0) for i in range(count)]
+    odd = [points[1], (-1, None, 0.0), (-2, float("nan"), 0.0)]
+    found = nearest.nearest_other_points(frame(spark, POINTS, points + odd), 1).where("point_id != 1")
+    assert rows_of(found, "point_id", "neighbor_id") == [(i, abs(i - 1)) for i in range(count) if i != 1]
+
+
 def test_more_neighbors_than_a_bundle_holds(spark):
     points = hard_points(150)
     with settings(spark, {PATCH_ROWS_SETTING: "3"}):

@@ -117,10 +117,13 @@ class Patches:
     def _bundles(self) -> Sized:
         """For each patch two levels above the sites, its ``_parts`` in order: their summaries and ``_sites``."""
         sites = self.levels[-1]
-        labelled = sites.rows.withColumn("_patch", F.expr(f"_part DIV {self.sites_per_bundle}"))
-        gathered = shuffled_by(labelled, ["_patch"], sort_width(sites))
-        per_part = gathered.groupBy("_patch", F.expr(f"_part DIV {self._n_parts} AS _part"))
-        parts = per_part.agg(*self._summary, F.collect_list("site").alias("_sites"))
+        parent = F.expr(f"_part DIV {self._n_parts}")
+        contents = sites.rows.withColumn("_part", parent)
+        if len(self.levels) > 1:
+            # The next level has one summary for each patch, so its sites need not carry theirs through the shuffle.
+            contents = contents.select("_part", "site").unionByName(self.levels[-2].rows, allowMissingColumns=True)
+        gathered = shuffled_by(contents.withColumn("_patch", parent), ["_patch"], sort_width(sites))
+        parts = gathered.groupBy("_patch", "_part").agg(*self._summary, F.collect_list("site").alias("_sites"))
         nested = F.collect_list(F.struct(*parts.drop("_patch").columns))
         in_order = F.array_sort(nested, lambda a, b: (a["_part"] - b["_part"]).cast("int"))
         return Sized.store(parts.groupBy("_patch").agg(in_order.alias("_parts")))
